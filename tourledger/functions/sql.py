@@ -1,0 +1,62 @@
+"""Putting Python values into expression text safely."""
+
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime, timezone
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Value = str | int | float | date | datetime | None
+
+# The dollar sign is escaped because Spark substitutes ${...} even inside quotes.
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
+
+def in_utc(moment: datetime) -> datetime:
+    """The same instant in UTC; a time without a zone is taken to be UTC already."""
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def literal(value: Value) -> str:
+    """The SQL literal for a value."""
+    match value:
+        case None:
+            return "NULL"
+        case str():
+            return f"'{value.translate(_ESCAPES)}'"
+        case datetime():
+            return f"TIMESTAMP '{in_utc(value).isoformat()}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+        case float():
+            return f"double('{value}')"
+        case int():
+            return str(value)
+    raise TypeError(f"no SQL literal for {value!r}")
+
+
+def array_of(values: Iterable[Value]) -> str:
+    """A literal array."""
+    return f"array({', '.join(map(literal, values))})"
+
+
+def one_of(expression: str, values: Iterable[Value]) -> str:
+    """Whether the expression equals one of the values; false if there are none."""
+    listed = ", ".join(map(literal, values))
+    return f"{expression} IN ({listed})" if listed else "false"
+
+
+def mapped(expression: str, mapping: Mapping[Value, Value], default: str) -> str:
+    """The value that `mapping` gives for the expression, else the expression `default`."""
+    branches = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in mapping.items())
+    return f"CASE {expression} {branches} ELSE {default} END"
+
+
+def struct_of(expressions: Iterable[str]) -> str:
+    """A struct of the expressions; structs compare field by field."""
+    return f"struct({', '.join(expressions)})"
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Columns for methods such as `agg`, which don't take expression text."""
+    return [F.expr(expression) for expression in expressions]

@@ -1,0 +1,50 @@
+"""Scopes: the parts of a table that a job reads or replaces.
+
+A scope gives values for the first few of a table's scope columns. For rankings, `("singles",)` is
+one ranking type, `("singles", "2024-01-01")` one list, and `()` everything.
+"""
+
+from collections import defaultdict
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+
+from tourledger.functions.sql import literal, one_of
+from tourledger.sources.tables import Table
+
+Scope = tuple[str | int, ...]
+
+WHOLE_TABLE: frozenset[Scope] = frozenset({()})
+
+# A batch that touches more scopes than this is treated as touching the whole table.
+MAX_SCOPES = 10_000
+
+
+def scopes_of(table: Table, rows: DataFrame, depth: int | None = None) -> frozenset[Scope]:
+    """The scopes of the table that the rows fall into: the narrowest, or those of `depth` columns."""
+    found = rows.selectExpr(*table.scope_columns[:depth]).distinct().take(MAX_SCOPES + 1)
+    return frozenset(map(tuple, found)) if len(found) <= MAX_SCOPES else WHOLE_TABLE
+
+
+def is_within(scope: Scope, scopes: Collection[Scope]) -> bool:
+    """Whether the scope equals, or is part of, one of the scopes."""
+    return any(scope[:depth] in scopes for depth in range(len(scope) + 1))
+
+
+def overlap(first: Collection[Scope], second: Collection[Scope]) -> frozenset[Scope]:
+    """The scopes that lie in both sets."""
+    return frozenset(scope for scope in (*first, *second) if is_within(scope, first) and is_within(scope, second))
+
+
+def in_scopes(table: Table, scopes: Collection[Scope]) -> str:
+    """A condition for the rows in any of the scopes, in a form that Parquet scans can push down."""
+    if () in scopes:
+        return "true"
+    last_values = defaultdict(list)
+    for scope in sorted(scopes):
+        last_values[scope[:-1]].append(scope[-1])
+    alternatives = []
+    for leading, values in last_values.items():
+        equalities = [f"{column} = {literal(value)}" for column, value in zip(table.scope_columns, leading)]
+        alternatives.append(" AND ".join([*equalities, one_of(table.scope_columns[len(leading)], values)]))
+    return f"({' OR '.join(alternatives) or 'false'})"

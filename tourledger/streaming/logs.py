@@ -1,0 +1,211 @@
+"""Streams of the service's logs into throttle decisions, chart views, visits and job outcomes."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tourledger.analytics.job_logs import job_outcomes
+from tourledger.analytics.requests import ADMIN_PREFIX, CHART_PATH, DASHBOARD_PATH, SEARCH_PATH, chart_mentions
+from tourledger.functions.dates import micros, period_number, period_start
+from tourledger.functions.sql import exprs, literal
+from tourledger.functions.urls import client_key
+from tourledger.operators.joins import lookup, union_all
+from tourledger.operators.throttle import RateLimit, admit_requests
+from tourledger.sources.scopes import WHOLE_TABLE, Scope, in_scopes, scopes_of
+from tourledger.sources.store import Store, Transaction
+from tourledger.sources.tables import JOB_LINES, JOB_RUNS, PLAYERS, Table
+from tourledger.streaming.runtime import merge_stream
+
+SESSION_GAP = timedelta(minutes=30)
+
+_DAY = timedelta(days=1)
+# Jobs are saved in blocks of consecutive ids, so the few that are running share a block or two.
+_JOB_BLOCK = "shiftright(job_id, 12) AS job_block"
+
+
+def _daily(name: str, key: tuple[str, ...], **columns: str) -> Table:
+    return Table(name, {"day_no": "bigint"} | columns, key, scope_columns=("day_no",))
+
+
+THROTTLE_DECISIONS = _daily(
+    "throttle_decisions",
+    ("request_id",),
+    request_id="bigint",
+    client_key="string",
+    requested_at="timestamp",
+    hits_before="bigint",
+    admitted="boolean",
+)
+CHART_VIEWS = _daily(
+    "chart_views",
+    ("hour_start", "player_id"),
+    hour_start="timestamp",
+    player_id="string",
+    player_name="string",
+    view_count="bigint",
+    viewer_count="bigint",
+)
+# A session is filed under the day on which it ends.
+VISITOR_SESSIONS = _daily(
+    "visitor_sessions",
+    ("client_key", "session_start"),
+    client_key="string",
+    session_start="timestamp",
+    session_end="timestamp",
+    request_count="bigint",
+    chart_count="bigint",
+    search_count="bigint",
+)
+JOB_OUTCOMES = Table(
+    "job_outcomes",
+    {"job_block": "bigint", "job_id": "bigint", "completed_at": "timestamp", "exit_code": "bigint"}
+    | {"job_status": "string", "item_count": "bigint", "error_text": "string"},
+    key=("job_id",),
+    scope_columns=("job_block",),
+)
+
+_SEEN_MENTIONS = _daily(
+    "seen_mentions", ("request_id", "player_id"), request_id="bigint", player_id="string", hour_start="timestamp", client_key="string"
+)
+_SEEN_VISITS = _daily(
+    "seen_visits", ("request_id",), request_id="bigint", client_key="string", requested_at="timestamp", url_path="string"
+)
+_SEEN_LINES = Table("seen_lines", {"job_block": "bigint"} | JOB_LINES.columns, JOB_LINES.key, ("job_block",))
+
+
+def _with_client_and_day(requests: DataFrame) -> DataFrame:
+    return requests.selectExpr("*", f"{client_key()} AS client_key", f"{period_number('requested_at', _DAY)} AS day_no")
+
+
+def _record_unseen(transaction: Transaction, seen: Table, batch: DataFrame, scopes: frozenset[Scope]) -> DataFrame:
+    """Add the rows that weren't delivered before to a table of seen rows, and return just those."""
+    fresh = batch.distinct().join(transaction.read(seen, scopes), list(seen.key), "left_anti")
+    return transaction.append(seen, fresh.selectExpr(*seen.columns), scopes)
+
+
+def _days_from(transaction: Transaction, table: Table, days: frozenset[Scope], reach: timedelta) -> frozenset[Scope]:
+    """The days of a batch, and every saved day from `reach` before the first of them on."""
+    known = days | transaction.written_scopes(table)
+    if () in known:
+        return WHOLE_TABLE
+    first = min(days)[0] + (-reach // _DAY)
+    return frozenset(scope for scope in known if scope[0] >= first)
+
+
+def throttle_admin_requests(
+    requests: DataFrame, store: Store, rule: RateLimit = RateLimit(), every: str | None = None
+) -> StreamingQuery:
+    """Keep `THROTTLE_DECISIONS`: whether the rate limit admits each admin request.
+
+    A late request can change any later decision, but no earlier one. So a batch is replayed together
+    with the saved requests from its earliest time on, after the admitted ones of the window before that.
+    """
+    columns = ("day_no", "request_id", "client_key", "requested_at")
+
+    def merge(transaction: Transaction, batch: DataFrame) -> None:
+        if not (batch_days := scopes_of(THROTTLE_DECISIONS, batch)):
+            return
+        days = _days_from(transaction, THROTTLE_DECISIONS, batch_days, rule.window)
+        start = batch.selectExpr("min(unix_micros(requested_at))").first()[0]
+        is_open = f"requested_at >= timestamp_micros({start})"
+        saved = transaction.read(THROTTLE_DECISIONS, days)
+        again = saved.where(f"{is_open} OR admitted AND requested_at >= timestamp_micros({start - micros(rule.window)})")
+        decided = admit_requests(batch.union(again.selectExpr(*columns)).distinct(), rule)
+        transaction.overwrite(THROTTLE_DECISIONS, saved.where(f"NOT {is_open}").union(decided.where(is_open)), days)
+
+    guarded = requests.where(f"startswith(url_path, {literal(ADMIN_PREFIX)}) AND url_path != {literal(DASHBOARD_PATH)}")
+    return merge_stream(_with_client_and_day(guarded).selectExpr(*columns), store, "admin_throttle", merge, every)
+
+
+def count_chart_views(requests: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep `CHART_VIEWS`: for each UTC hour and player of the store, the chart views and the distinct viewers."""
+
+    def merge(transaction: Transaction, batch: DataFrame) -> None:
+        days = scopes_of(CHART_VIEWS, batch)
+        hour = f"{period_start('requested_at', timedelta(hours=1))} AS hour_start"
+        mentions = chart_mentions(batch, ["day_no", "client_key", hour])
+        _record_unseen(transaction, _SEEN_MENTIONS, mentions.selectExpr(*_SEEN_MENTIONS.columns), days)
+        counts = (
+            transaction.read(_SEEN_MENTIONS, days)
+            .groupBy("day_no", "hour_start", "player_id")
+            .agg(*exprs("count(*) AS view_count", "count(DISTINCT client_key) AS viewer_count"))
+            .join(transaction.read(PLAYERS), "player_id")
+        )
+        transaction.overwrite(CHART_VIEWS, counts.selectExpr(*CHART_VIEWS.columns), days)
+
+    links = _with_client_and_day(requests.where(f"url_path = {literal(CHART_PATH)}"))
+    return merge_stream(links, store, "chart_views", merge, every)
+
+
+def _join_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Join each client's partial sessions wherever they overlap or lie at most `gap` apart."""
+    in_order = "PARTITION BY client_key ORDER BY session_start, session_end"
+    reached = f"max(unix_micros(session_end)) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        pieces.selectExpr("*", f"unix_micros(session_start) - {reached} > {micros(gap)} AS after_gap")
+        .selectExpr("*", f"count_if(after_gap) OVER ({in_order}) AS session_no")
+        .groupBy("client_key", "session_no")
+        .agg(
+            *exprs("min(session_start) AS session_start", "max(session_end) AS session_end"),
+            *(F.expr(f"sum({name}) AS {name}") for name in ("request_count", "chart_count", "search_count")),
+        )
+        .selectExpr(f"{period_number('session_end', _DAY)} AS day_no", "* EXCEPT (session_no)")
+    )
+
+
+def group_visitor_sessions(
+    requests: DataFrame, store: Store, gap: timedelta = SESSION_GAP, every: str | None = None
+) -> StreamingQuery:
+    """Keep `VISITOR_SESSIONS`: each client's public requests, split wherever a pause exceeds `gap`.
+
+    Requests within one period of length `gap` always share a session, so they are summed first;
+    however busy a client is, that leaves one piece per period. New pieces then join the saved
+    sessions they could touch, which lets a late request bridge two of them.
+    """
+    if gap <= timedelta(0):
+        raise ValueError("the gap must be positive")
+
+    def merge(transaction: Transaction, batch: DataFrame) -> None:
+        if not (batch_days := scopes_of(_SEEN_VISITS, batch)):
+            return
+        pieces = (
+            _record_unseen(transaction, _SEEN_VISITS, batch, batch_days)
+            .groupBy("client_key", F.expr(f"{period_number('requested_at', gap)} AS period"))
+            .agg(
+                *exprs(
+                    "min(requested_at) AS session_start",
+                    "max(requested_at) AS session_end",
+                    "count(*) AS request_count",
+                    f"count_if(url_path = {literal(CHART_PATH)}) AS chart_count",
+                    f"count_if(url_path = {literal(SEARCH_PATH)}) AS search_count",
+                )
+            )
+        )
+        days = _days_from(transaction, VISITOR_SESSIONS, batch_days, gap)
+        sessions = _join_sessions(union_all([transaction.read(VISITOR_SESSIONS, days), pieces]), gap)
+        transaction.overwrite(VISITOR_SESSIONS, sessions, days)
+
+    public = _with_client_and_day(requests.where(f"NOT startswith(url_path, {literal(ADMIN_PREFIX)})"))
+    return merge_stream(public.selectExpr(*_SEEN_VISITS.columns), store, "visitor_sessions", merge, every)
+
+
+def update_job_outcomes(transaction: Transaction, blocks: frozenset[Scope] = frozenset()) -> None:
+    """Redo `JOB_OUTCOMES` for some blocks of jobs, and for any of the store's runs that began or ended since."""
+    runs = transaction.read(JOB_RUNS).selectExpr(_JOB_BLOCK, "job_id", "completed_at", "exit_code")
+    changed = lookup(runs, transaction.read(JOB_OUTCOMES).select(*runs.columns), runs.columns, "left_anti")
+    blocks |= scopes_of(JOB_OUTCOMES, changed)
+    outcomes = job_outcomes(runs.where(in_scopes(JOB_OUTCOMES, blocks)), transaction.read(_SEEN_LINES, blocks))
+    transaction.overwrite(JOB_OUTCOMES, outcomes, blocks)
+
+
+def follow_job_logs(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep `JOB_OUTCOMES`: the outcome of each of the store's `job_runs`, from the log lines seen so far."""
+
+    def merge(transaction: Transaction, batch: DataFrame) -> None:
+        blocks = scopes_of(_SEEN_LINES, batch)
+        _record_unseen(transaction, _SEEN_LINES, batch, blocks)
+        update_job_outcomes(transaction, blocks)
+
+    return merge_stream(lines.selectExpr(_JOB_BLOCK, "*"), store, "job_outcomes", merge, every)
