@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -57,11 +58,16 @@ def checked_parameters(spark: SparkSession, job_type: str, params_json: str) ->
 
 
 def run_job(store: Store, pages_dir: str, job_type: str, params_json: str, now: datetime) -> dict:
-    """Run one refresh job. Gives `ok` with the job's `result` or its `error`, and never raises."""
+    """Check a request, run its job on the pages in a folder, and return the job's counters."""
+    params = checked_parameters(store.spark, job_type, params_json)
+    job = {"rankings": _rankings, "tournaments": _tournaments, "players": _players}[job_type]
+    return job(store, pages_dir, params, now)
+
+
+def reported(job: Callable[[], dict]) -> dict:
+    """Run a job and give its result line: `ok`, with the `result` or the `error`. This never raises."""
     try:
-        params = checked_parameters(store.spark, job_type, params_json)
-        job = {"rankings": _rankings, "tournaments": _tournaments, "players": _players}[job_type]
-        return {"ok": True, "result": job(store, pages_dir, params, now)}
+        return {"ok": True, "result": job()}
     except Exception as error:
-        logger.error("the %s job failed: %s", job_type, error, exc_info=not isinstance(error, RejectedJobError))
+        logger.error("the job failed: %s", error, exc_info=not isinstance(error, RejectedJobError))
         return {"ok": False, "error": str(error) or type(error).__name__}

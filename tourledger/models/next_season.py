@@ -1,8 +1,8 @@
 """Forecasts of a player's next singles season: their peak points, and their chance of a title.
 
-Both models learn from rows of (player_id, season, features, label), where the features use nothing
-after that season and the label comes from the following one. A model for season S is fitted on the
-seasons before S, so nothing dated after S can influence what it predicts.
+Both models learn from rows of (player_id, season, features, label, trusted). The features use nothing
+after that season, the label comes from the following one, and only trusted labels are learned from.
+A model for season S is fitted on the seasons before S, so nothing dated after S influences it.
 """
 
 import logging
@@ -29,8 +29,12 @@ _RIDGE = 1e-4
 # Predictions are rounded so that the order in which sums were added up doesn't show in them.
 _DECIMALS = 6
 
+# A peak seen on fewer lists than this, as on a one-off list in full depth, says little about the season.
+_MIN_WEEKS_TO_LEARN = 4
+
 _SEASONS = "PARTITION BY player_id ORDER BY season"
 _SEASON_BEFORE = f"{_SEASONS} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+_SEASON_AFTER = f"{_SEASONS} RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING"
 
 # Features of both models: how established the player is, how late in the year they were listed, and their age.
 _CAREER_FEATURES = (
@@ -81,7 +85,8 @@ def peak_examples(rankings: DataFrame, players: DataFrame) -> DataFrame:
     ).selectExpr(
         "*",
         f"max(level) OVER ({_SEASON_BEFORE}) AS level_before",
-        f"max(level) OVER ({_SEASONS} RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING) - level AS label",
+        f"max(level) OVER ({_SEASON_AFTER}) - level AS label",
+        f"least(weeks, coalesce(max(weeks) OVER ({_SEASON_AFTER}), 0)) >= {_MIN_WEEKS_TO_LEARN} AS trusted",
     )
     features = _features(
         "level",
@@ -92,7 +97,7 @@ def peak_examples(rankings: DataFrame, players: DataFrame) -> DataFrame:
         "coalesce(level_before - level, 0)",
         "greatest(closing - opening, 0)",
     )
-    return seasons.selectExpr("player_id", "season", "peak", features, "label")
+    return seasons.selectExpr("player_id", "season", "peak", features, "label", "trusted")
 
 
 def title_examples(rankings: DataFrame, tournaments: DataFrame, players: DataFrame) -> DataFrame:
@@ -115,13 +120,13 @@ def title_examples(rankings: DataFrame, tournaments: DataFrame, players: DataFra
     )
     features = _features("best", "opening", "closing", "level", "log1p(coalesce(won, 0))", "log1p(coalesce(won_before, 0))")
     return seasons.join(titles, ["player_id", "season"], "left").selectExpr(
-        "player_id", "season", "best_rank", features, "if(won_next > 0, 1D, 0D) AS label"
+        "player_id", "season", "best_rank", features, "if(won_next > 0, 1D, 0D) AS label", "true AS trusted"
     )
 
 
 def fit_before(examples: DataFrame, season: int, family: str, model_path: str) -> Model | None:
-    """Fit and save a linear model on the labelled seasons before `season`; None if there are none."""
-    past = examples.where(f"season < {season:d} AND label IS NOT NULL")
+    """Fit and save a linear model on the trusted examples before `season`; None if there are none."""
+    past = examples.where(f"season < {season:d} AND trusted")
     if past.isEmpty():
         logger.warning("no season before %d to learn from", season)
         return None

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tourledger.ingest.worklists import SeasonRange
@@ -19,10 +20,23 @@ REFRESH_SEASONS = SeasonRange(2015, AS_OF.year)
 REFRESH_PLAYERS = 500
 
 
+def _load_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    try:
+        return table.load(spark, data_dir)
+    except AnalysisException as error:
+        if table not in STORED_TABLES or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return Store(spark, data_dir).read(table)
+
+
 def load(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """The tables of a folder, in a session that has the recommended settings."""
+    """The tables of a folder, in a session that has the recommended settings.
+
+    Rankings, players and tournaments may also come from a store in that folder, and are empty if
+    they don't exist yet. Any other missing table, and any unreadable one, is an error.
+    """
     apply_recommended_settings(spark)
-    return [table.load(spark, data_dir) for table in tables]
+    return [_load_table(spark, data_dir, table) for table in tables]
 
 
 def snapshot(spark: SparkSession, data_dir: str) -> Snapshot:

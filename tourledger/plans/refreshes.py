@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tourledger.domain import LIST_KEY, TOURNAMENT_TYPES
 from tourledger.functions.sql import exprs
 from tourledger.ingest.worklists import BIO_COOLDOWN, SeasonRange
 from tourledger.jobs import feeds, refresh
-from tourledger.jobs.runner import run_job
+from tourledger.jobs.runner import reported, run_job
 from tourledger.plans.inputs import AS_OF, REFRESH_PLAYERS, REFRESH_SEASONS, load, working_store
 from tourledger.sources.scopes import in_scopes
 from tourledger.sources.tables import (
@@ -103,7 +104,7 @@ def run_refresh_jobs(
     store = working_store(spark, data_dir, STORED_TABLES)
     rows = []
     for step_no, (job_type, params) in enumerate(jobs, start=1):
-        report = run_job(store, data_dir, job_type, json.dumps(params), now)
+        report = reported(partial(run_job, store, data_dir, job_type, json.dumps(params), now))
         step = {"step_no": step_no, "job_type": job_type, "ok": report["ok"], "error_text": report.get("error")}
         rows.append(step | report.get("result", {}))
     return spark.createDataFrame(pa.Table.from_pylist(rows, _JOB_REPORT))

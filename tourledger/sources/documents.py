@@ -19,7 +19,7 @@ WEEK_CACHE_HOURS = 12
 
 _POINTER = "CURRENT"
 _WEEK_CACHE = Table("week_cache", {"fetched_at": "decimal(20,6)", "dates": "array<string>", "ranking_type": "string"})
-_HISTORY_EXPORT = Table("history_export", {"history_json": "string", "ranking_type": "string"})
+_HISTORY_EXPORT = Table("history_export", {"history_json": "string"})
 
 
 @contextmanager
@@ -49,10 +49,13 @@ def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
 def write_week_cache(published: DataFrame, path: str) -> None:
     """Write one document per ranking type, from rows of (ranking_type, fetched_at, weeks)."""
     documents = published.selectExpr(
-        "ranking_type", "cast(unix_micros(fetched_at) * 0.000001 AS decimal(20, 6)) AS fetched_at", "weeks AS dates"
+        "ranking_type AS type",
+        "ranking_type",
+        "cast(unix_micros(fetched_at) * 0.000001 AS decimal(20, 6)) AS fetched_at",
+        "weeks AS dates",
     )
     with new_edition(published.sparkSession, path) as edition:
-        documents.write.partitionBy("ranking_type").json(edition)
+        documents.write.partitionBy("type").json(edition)
 
 
 def read_week_cache(
@@ -60,7 +63,7 @@ def read_week_cache(
 ) -> DataFrame:
     """The cached weeks, numbered in their order. An expired, missing or malformed document gives none."""
     edition = current_edition(spark, path)
-    reader = spark.read.schema(_WEEK_CACHE.schema).option("mode", "DROPMALFORMED")
+    reader = spark.read.schema(_WEEK_CACHE.schema).options(mode="DROPMALFORMED", recursiveFileLookup=True)
     documents = reader.json(edition) if edition else _WEEK_CACHE.empty(spark)
     age_hours = f"double(unix_micros({literal(now)}) - fetched_at * 1000000) / 3.6e9"
     return (
@@ -73,13 +76,16 @@ def read_week_cache(
 def write_history_export(documents: DataFrame, path: str) -> None:
     """Write each `history_json` as one UTF-8 line, in one folder per ranking type."""
     with new_edition(documents.sparkSession, path) as edition:
-        documents.selectExpr(*_HISTORY_EXPORT.columns).write.partitionBy("ranking_type").text(edition)
+        documents.select("ranking_type", "history_json").write.partitionBy("ranking_type").text(edition)
 
 
 def read_history_export(spark: SparkSession, path: str) -> DataFrame:
     """The documents of the current export, with the player and the number of rows in each."""
     edition = current_edition(spark, path)
-    lines = spark.read.schema(_HISTORY_EXPORT.schema).text(edition) if edition else _HISTORY_EXPORT.empty(spark)
-    return lines.selectExpr("*", "from_json(history_json, 'array<struct<player_id: string>>') AS history").selectExpr(
-        "ranking_type", "history[0].player_id AS player_id", "bigint(size(history)) AS row_count", "history_json"
+    reader = spark.read.schema(_HISTORY_EXPORT.schema).options(recursiveFileLookup=True)
+    lines = reader.text(edition) if edition else _HISTORY_EXPORT.empty(spark)
+    # The members before the first rank name the career; a quote inside a value is escaped and can't match.
+    first = """concat(substring_index(substr(history_json, 2), ',"player_rank":', 1), '}')"""
+    return lines.selectExpr("*", f"from_json({first}, 'ranking_type string, player_id string') AS career").selectExpr(
+        "career.*", "bigint(json_array_length(history_json)) AS row_count", "history_json"
     )

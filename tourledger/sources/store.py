@@ -33,6 +33,10 @@ class Segment:
     holds: frozenset[Scope]
     replaced: frozenset[Scope] = frozenset()
 
+    def location(self, root: str) -> str:
+        """The folder's full address. A store's own folders are relative to it, so that it can be moved."""
+        return self.path if ":" in self.path else f"{root}/{self.path}"
+
     def current_in(self, scopes: Collection[Scope]) -> frozenset[Scope]:
         """Which of the scopes may still have current rows in this folder."""
         return frozenset(scope for scope in overlap(self.holds, scopes) if not is_within(scope, self.replaced))
@@ -48,13 +52,12 @@ class Snapshot:
 
     @classmethod
     def of_folder(cls, spark: SparkSession, path: str, tables: Sequence[Table] = STORED_TABLES) -> Snapshot:
-        """A plain folder of `NAME.parquet` tables, seen as a snapshot."""
+        """The tables in a folder: each from `NAME.parquet` if that exists, else from the store there, if any."""
         folder = Folder(spark, path)
-        present = [table for table in tables if folder.exists(table.path_in("."))]
-        return cls(spark, folder.uri, {t.name: [Segment(t.path_in(folder.uri), WHOLE_TABLE)] for t in present})
-
-    def _location(self, segment: Segment) -> str:
-        return segment.path if ":" in segment.path else f"{self.root}/{segment.path}"
+        plain = [table for table in tables if folder.exists(table.file_name)]
+        stored = _load(folder, _newest_version(folder)) if len(plain) < len(tables) else {}
+        segments = {table.name: stored[table.name] for table in tables if table.name in stored}
+        return cls(spark, folder.uri, segments | {table.name: [Segment(table.file_name, WHOLE_TABLE)] for table in plain})
 
     def _segments_in(self, table: Table, scopes: Collection[Scope]) -> list[Segment]:
         wanted = frozenset(scopes)
@@ -62,7 +65,7 @@ class Snapshot:
 
     def folders(self, table: Table, scopes: Collection[Scope] = WHOLE_TABLE) -> list[str]:
         """The folders that reading these scopes opens; none if they were never written."""
-        return [self._location(segment) for segment in self._segments_in(table, scopes)]
+        return [segment.location(self.root) for segment in self._segments_in(table, scopes)]
 
     def written_scopes(self, table: Table) -> frozenset[Scope]:
         """Scopes that together cover all of the table's rows, known without reading it."""
@@ -73,7 +76,7 @@ class Snapshot:
         # Folders that need the same filter share a scan, so one scan covers all untouched folders.
         scans = defaultdict(list)
         for segment in self._segments_in(table, scopes):
-            scans[overlap(segment.replaced, frozenset(scopes))].append(self._location(segment))
+            scans[overlap(segment.replaced, frozenset(scopes))].append(segment.location(self.root))
         parts = [
             table.read(self.spark, *paths).where(f"{in_scopes(table, scopes)} AND NOT {in_scopes(table, replaced)}")
             for replaced, paths in scans.items()
@@ -112,9 +115,9 @@ class Transaction(Snapshot):
         checked = rows.where(f"if({in_scopes(table, scopes)}, true, raise_error('a row is outside the scopes written'))")
         # Sorted files let Parquet statistics skip the scopes that a reader doesn't want.
         ordered = checked.sortWithinPartitions(*table.scope_columns) if table.scope_columns else checked
-        ordered.write.parquet(self._location(segment))
+        ordered.write.parquet(segment.location(self.root))
         self.segments[table.name] = [*kept, segment]
-        return self.spark.read.schema(rows.schema).parquet(self._location(segment))
+        return self.spark.read.schema(rows.schema).parquet(segment.location(self.root))
 
 
 class Store:
@@ -128,7 +131,7 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The newest version."""
-        return Snapshot(self.spark, self.root, self._load(self._newest_version()))
+        return Snapshot(self.spark, self.root, _load(self._folder, _newest_version(self._folder)))
 
     def read(self, table: Table, scopes: Collection[Scope] = WHOLE_TABLE) -> DataFrame:
         """A table, or some scopes of it, in the newest version."""
@@ -142,17 +145,19 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Read and write as the only writer; the writes are published if the block ends normally."""
         with self.locked():
-            version = self._newest_version()
-            before = self._load(version)
+            version = _newest_version(self._folder)
+            before = _load(self._folder, version)
             transaction = Transaction(self.spark, self.root, dict(before))
             yield transaction
             if transaction.segments != before:
-                self._save(version + 1, transaction.segments)
+                _save(self._folder, version + 1, transaction.segments)
 
     def adopt(self, path: str, tables: Sequence[Table] = STORED_TABLES) -> Store:
-        """Take a plain folder's tables as the current version, without copying or ever changing them."""
+        """Take another folder's tables as the current version, without copying or ever changing them."""
+        source = Snapshot.of_folder(self.spark, path, tables)
         with self.transaction() as transaction:
-            transaction.segments.update(Snapshot.of_folder(self.spark, path, tables).segments)
+            for name, segments in source.segments.items():
+                transaction.segments[name] = [replace(s, path=s.location(source.root)) for s in segments]
         return self
 
     def unused_folders(self, table: Table) -> list[str]:
@@ -162,26 +167,26 @@ class Store:
             names = self._folder.modification_times(f"{table.name}/*")
         return sorted({f"{self.root}/{table.name}/{name}" for name in names} - used)
 
-    def _newest_version(self) -> int:
-        name = self._folder.last_name("_versions/*.json")
-        return int(name.removesuffix(".json")) if name else 0
-
-    def _load(self, version: int) -> dict[str, list[Segment]]:
-        tables = json.loads(self._folder.read_text(_version_file(version))) if version else {}
-        return {
-            name: [Segment(s["path"], _scope_set(s["holds"]), _scope_set(s["replaced"])) for s in segments]
-            for name, segments in tables.items()
-        }
 
-    def _save(self, version: int, tables: dict[str, list[Segment]]) -> None:
-        document = {name: [vars(segment) for segment in segments] for name, segments in tables.items()}
-        draft = f"_versions/{uuid.uuid4().hex}.draft"
-        self._folder.publish_text(_version_file(version), json.dumps(document, default=sorted), draft)
+def _newest_version(folder: Folder) -> int:
+    name = folder.last_name("_versions/*.json")
+    return int(name.removesuffix(".json")) if name else 0
 
 
 def _version_file(version: int) -> str:
     return f"_versions/{version:012}.json"
 
 
-def _scope_set(scopes: list[list]) -> frozenset[Scope]:
-    return frozenset(map(tuple, scopes))
+def _load(folder: Folder, version: int) -> dict[str, list[Segment]]:
+    def segment(path: str, holds: list[list], replaced: list[list]) -> Segment:
+        return Segment(path, frozenset(map(tuple, holds)), frozenset(map(tuple, replaced)))
+
+    tables = json.loads(folder.read_text(_version_file(version))) if version else {}
+    return {name: [segment(**entry) for entry in entries] for name, entries in tables.items()}
+
+
+def _save(folder: Folder, version: int, tables: dict[str, list[Segment]]) -> None:
+    """Publish a version. This fails if the number is taken, so a writer that lost its lease does no harm."""
+    document = {name: [vars(segment) for segment in segments] for name, segments in tables.items()}
+    draft = f"_versions/{uuid.uuid4().hex}.draft"
+    folder.publish_text(_version_file(version), json.dumps(document, default=sorted), draft)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,15 +12,13 @@ class Table:
     """A table's name and layout.
 
     `key` identifies a row, with nulls equal to each other. `scope_columns` are the never-null
-    columns by which a store reads and replaces parts of the table. An `optional` table reads as
-    empty where it doesn't exist yet.
+    columns by which a store reads and replaces parts of the table.
     """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     scope_columns: tuple[str, ...] = ()
-    optional: bool = False
 
     @property
     def schema(self) -> str:
@@ -32,9 +29,14 @@ class Table:
         """The same table with further columns, which read as null from files that lack them."""
         return replace(self, columns=self.columns | columns)
 
+    @property
+    def file_name(self) -> str:
+        """The name of the table's file, or folder of files, in a plain folder of tables."""
+        return f"{self.name}.parquet"
+
     def path_in(self, folder: str) -> str:
-        """Where the table lies in a plain folder of Parquet tables."""
-        return f"{str(folder).rstrip('/')}/{self.name}.parquet"
+        """Where the table lies in a plain folder of tables."""
+        return f"{str(folder).rstrip('/')}/{self.file_name}"
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, with the declared schema."""
@@ -52,13 +54,8 @@ class Table:
         return spark.read.schema(self.schema).parquet(*paths)
 
     def load(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The table from a plain folder. Only absence is forgiven; unreadable files are an error."""
-        try:
-            return self.read(spark, self.path_in(folder))
-        except AnalysisException as error:
-            if self.optional and error.getCondition() == "PATH_NOT_FOUND":
-                return self.empty(spark)
-            raise
+        """The table from a plain folder of tables."""
+        return self.read(spark, self.path_in(folder))
 
 
 def _of_type(kind: str, *names: str) -> dict[str, str]:
@@ -71,7 +68,6 @@ RANKINGS = Table(
     | _of_type("bigint", "player_rank", "points", "points_move", "tournaments_played", "dropping", "next_best"),
     key=("ranking_type", "week_date", "player_id"),
     scope_columns=("ranking_type", "week_date"),
-    optional=True,
 )
 
 PLAYERS = Table(
@@ -80,7 +76,6 @@ PLAYERS = Table(
     | _of_type("bigint", "weight_kg", "height_cm", "turned_pro")
     | _of_type("string", "country", "birthplace", "handedness", "backhand", "coach", "scrape_attempted_at"),
     key=("player_id",),
-    optional=True,
 )
 
 TOURNAMENTS = Table(
@@ -90,7 +85,6 @@ TOURNAMENTS = Table(
     | _of_type("string", "singles_winner_id", "singles_winner_name", "doubles_winner_ids", "doubles_winner_names"),
     key=("season", "tournament_type", "tournament_name", "start_date"),
     scope_columns=("season", "tournament_type"),
-    optional=True,
 )
 
 STORED_TABLES = (RANKINGS, PLAYERS, TOURNAMENTS)
