@@ -154,43 +154,48 @@ def _type_set(types: str) -> str:
     return " + ".join(f"{1 << tier} * int(array_contains({types}, '{name}'))" for tier, name in enumerate(TOURNAMENT_TYPES))
 
 
+def _in_window(type_set: str, window: int) -> str:
+    """A set of tournament types, moved to the bits that belong to one window."""
+    return f"shiftleft({type_set}, {window * len(TOURNAMENT_TYPES)})"
+
+
 def _line_counts(rankings: DataFrame, births: DataFrame, tournaments: DataFrame, now: datetime) -> DataFrame:
-    """For each line, how many points and markers it has in every window: the date ranges, then the age axis.
+    """For each line, its points and title markers in every window: the date ranges, then the age axis.
 
-    `points` is indexed by window, and `markers` by set of title types and then by window. A title
-    shows in a window if the line has a point there on or before the final, and one on or after it.
+    `points` has one count per window. `markers` counts the marked weeks by `shown`, which has one bit
+    for each window and tournament type. A title shows in a window if the line has a point there on
+    or before the final, and one on or after it.
     """
-    windows = [(name, "true") for name in DATE_RANGES] + [("All", "{day} >= born_on")]
 
-    def shown(first_day: str, day: str) -> list[str]:
-        return [f"{_in_range(first_day, name, now)} AND {rule.format(day=day)}" for name, rule in windows]
+    def in_each_window(first_day: str, day: str, born_on: str) -> list[str]:
+        ranges = [_in_range(first_day, name, now) for name in DATE_RANGES]
+        return [*ranges, f"{_in_range(first_day, 'All', now)} AND {day} >= {born_on}"]
+
+    points = _line_points(rankings).join(births, "player_id")
+    counts = ", ".join(f"count_if({inside})" for inside in in_each_window("day", "day", "born_on"))
+    point_counts = points.groupBy(*_LINE_KEY).agg(F.expr(f"array({counts}) AS points"))
 
-    points = _line_points(rankings)
-    point_counts = (
-        points.join(births, "player_id")
-        .groupBy(*_LINE_KEY, "born_on")
-        .agg(F.expr(f"array({', '.join(f'count_if({rule})' for rule in shown('day', 'day'))}) AS points"))
-    )
     title_days = (
         titles(tournaments.where(one_of("tournament_type", TOURNAMENT_TYPES)))
         .groupBy(*CAREER_KEY, F.expr(f"{valid_date('end_date')} AS day"))
         .agg(F.expr(f"bit_or(shiftleft(1, {type_tier('tournament_type')})) AS types"))
         .selectExpr("*", f"explode({array_of(METRIC_COLUMNS)}) AS metric")
     )
-    marks = (
+    shown = " | ".join(
+        f"if({inside}, {_in_window('types', window)}, 0)"
+        for window, inside in enumerate(in_each_window("before.day", "after.day", "after.born_on"))
+    )
+    markers = (
         bracket(title_days, points, _LINE_KEY, "day")
         .where("before IS NOT NULL AND after IS NOT NULL")
+        .groupBy(*_LINE_KEY, "after.day")
+        .agg(F.expr(f"bit_or({shown}) AS shown"))
+        .groupBy(*_LINE_KEY, "shown")
+        .agg(F.expr("count(*) AS weeks"))
         .groupBy(*_LINE_KEY)
-        .agg(F.expr("collect_list(struct(before.day AS since, after.day AS week, types)) AS marks"))
-    )
-    marked_weeks = ", ".join(
-        f"size(array_distinct(filter(marks, mark -> mark.types & wanted != 0 AND {rule}).week))"
-        for rule in shown("mark.since", "mark.week")
-    )
-    markers = f"transform(sequence(0, {2 ** len(TOURNAMENT_TYPES) - 1}), wanted -> array({marked_weeks}))"
-    return point_counts.join(marks, list(_LINE_KEY), "left").selectExpr(
-        *_LINE_KEY, "points", f"nvl2(marks, {markers}, NULL) AS markers"
+        .agg(F.expr("collect_list(struct(shown, weeks)) AS markers"))
     )
+    return point_counts.join(markers, list(_LINE_KEY), "left")
 
 
 def resolve_link_charts(
@@ -212,11 +217,16 @@ def resolve_link_charts(
         "explode_outer(array_distinct(player_ids)) AS player_id",
     ).join(births.selectExpr("*", "true AS known"), "player_id", "left")
 
-    def summed(counts: str) -> str:
-        return f"array({', '.join(f'coalesce(sum({counts}[{n}]), 0)' for n in range(len(DATE_RANGES) + 1))})"
+    def marked_weeks(window: int) -> str:
+        visible = f"marker.shown & {_in_window('wanted', window)} != 0"
+        return f"aggregate(markers, 0L, (total, marker) -> total + if({visible}, marker.weeks, 0))"
+
+    windows = range(len(DATE_RANGES) + 1)
+    points = ", ".join(f"sum(points[{window}])" for window in windows)
+    markers = ", ".join(f"sum({marked_weeks(window)})" for window in windows)
 
     def final(counts: str) -> str:
-        return f"if(by_age, {counts}[{len(DATE_RANGES)}], {_count_in(counts, 'range_used')})"
+        return f"coalesce(if(by_age, {counts}[{windows[-1]}], {_count_in(counts, 'range_used')}), 0)"
 
     return (
         lookup(asked, _line_counts(rankings, births, tournaments, now), _LINE_KEY, "left")
@@ -225,8 +235,8 @@ def resolve_link_charts(
             *exprs(
                 "count(known) AS selected_count",
                 "count(born_on) AS with_birthdate",
-                f"{summed('points')} AS points",
-                f"{summed('markers[wanted]')} AS markers",
+                f"array({points}) AS points",
+                f"array({markers}) AS markers",
             )
         )
         .selectExpr(

@@ -39,15 +39,19 @@ def bracket(probes: DataFrame, series: DataFrame, by: Sequence[str], on: str) ->
     """
     payload = struct_of(name for name in series.columns if name not in by)
     timeline = union_all([probes, series.selectExpr(*by, on, f"{payload} AS _row")])
-
-    def nearest(direction: str) -> str:
-        window = f"PARTITION BY {', '.join(by)} ORDER BY {on} {direction} NULLS FIRST, _row IS NULL"
-        return f"last(_row, true) OVER ({window} ROWS UNBOUNDED PRECEDING)"
-
+    in_order = f"PARTITION BY {', '.join(by)} ORDER BY {on}, _row IS NULL"
     return (
-        timeline.selectExpr("*", f"{nearest('ASC')} AS before", f"{nearest('DESC')} AS after")
+        timeline.selectExpr(
+            "*",
+            f"lag(_row) IGNORE NULLS OVER ({in_order}) AS before",
+            f"lead(_row) IGNORE NULLS OVER ({in_order}) AS next",
+        )
         .where("_row IS NULL")
-        .selectExpr(*probes.columns, "before", "after")
+        .selectExpr(
+            *probes.columns,
+            "before",
+            f"CASE WHEN before.{on} = {on} THEN before WHEN {on} IS NOT NULL THEN next END AS after",
+        )
     )
 
 
