@@ -16,7 +16,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
             # No result may depend on the session's zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tourledger.sources import tables
 from tourledger.sources.tables import Table
 
-ALL_TABLES = [table for table in vars(tables).values() if isinstance(table, Table)]
+ALL_TABLES = [
+    table for name, table in vars(tables).items() if isinstance(table, Table) and not name.startswith("TRACED_")
+]
 
 _ARROW_TYPES = {
     "string": pa.string(),

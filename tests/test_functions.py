@@ -8,11 +8,12 @@ from urllib.parse import parse_qsl
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tests.helpers import at, small_frame
 from tests.odd_tables import ACUTE, NBSP
 from tourledger.functions import bios, dates, numbers, text, urls
-from tourledger.functions.sql import literal
 from tourledger.functions.strict_json import is_json_object
 
 HREF = "https://tour.example/en/players/ana-lee/a1b2/overview"
@@ -37,9 +38,9 @@ EXAMPLES = {
 }
 
 
-def evaluate(spark, expression: str, values) -> list:
+def evaluate(spark, expression: Column, values) -> list:
     rows = spark.createDataFrame(pa.table({"x": list(values)}))
-    return [row[0] for row in rows.selectExpr(expression).collect()]
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -59,7 +60,7 @@ def test_event_dates_in_all_spellings(spark):
         "from 3 - 9 May, 2024": [None, None],
         "": [None, None],
     }
-    assert evaluate(spark, "array({}, {})".format(*dates.event_dates("x")), examples) == list(examples.values())
+    assert evaluate(spark, F.array(*dates.event_dates("x")), examples) == list(examples.values())
 
 
 def test_slugs_fold_accents_however_they_are_written(spark):
@@ -70,13 +71,14 @@ def test_slugs_fold_accents_however_they_are_written(spark):
 
 def test_percentages_round_exact_halves_to_even(spark):
     expected = [float(round(Fraction(100 * part, 2000), 1)) for part in range(2001)]
-    assert evaluate(spark, numbers.rounded_percent("x", "2000"), range(2001)) == expected
+    assert evaluate(spark, numbers.rounded_percent("x", F.lit(2000)), range(2001)) == expected
     assert evaluate(spark, numbers.rounded_percent("x", "x"), [0]) == [0]
 
 
-def test_literals_survive_any_text(spark):
-    awkward = "it's \\n ${env:HOME} \\% \n 𝒳"
-    assert evaluate(spark, literal(awkward), [1]) == [awkward]
+def test_utc_text_is_right_in_an_hour_that_the_session_zone_skips(spark, settings):
+    settings({"spark.sql.session.timeZone": "America/New_York"})
+    instant = datetime.fromisoformat("2025-03-09T02:30:00.12Z")
+    assert evaluate(spark, dates.utc_text("x"), [instant]) == ["2025-03-09T02:30:00.120000"]
 
 
 @pytest.mark.parametrize(
@@ -98,7 +100,7 @@ def test_parameters_agree_with_the_standard_library(spark):
     rng = random.Random(3)
     queries = ["".join(rng.choices(tokens, k=rng.randrange(12))) for _ in range(3000)]
     values = [[value for name, value in parse_qsl(query, keep_blank_values=True) if name == "q"] for query in queries]
-    both = f"array({urls.first_parameter('x', 'q')}, {urls.last_parameter('x', 'q')})"
+    both = F.array(urls.first_parameter("x", "q"), urls.last_parameter("x", "q"))
     assert evaluate(spark, both, queries) == [[found[0], found[-1]] if found else [None, None] for found in values]
 
 

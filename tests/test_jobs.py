@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, at, collected, frame, read_table, small_frame, write_table
+from tests.helpers import assert_same_rows, at, frame, read_table, small_frame, write_table
 from tourledger.cli import main
 from tourledger.ingest.worklists import SeasonRange
 from tourledger.jobs import feeds, refresh, reports

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance, throttled
 from tests.helpers import assert_same_rows, at, collected, small_frame
-from tourledger.operators import graphs
+from tourledger.operators import graphs, joins
 from tourledger.operators.joins import asof_join, lookup
 from tourledger.operators.merge import upsert
 from tourledger.operators.neighbours import nearest_neighbours
@@ -79,7 +79,7 @@ def test_quantiles_are_exact_across_bands(spark, rng):
     values = [rng.choice([3, rng.randrange(-400_000, 400_000)]) for _ in range(302)]
     histogram = small_frame(spark, "g value", [(1, v) for v in values]).groupBy("g", "value").agg(F.count("*").alias("frequency"))
     shares = (0.0, 0.1, 0.25, 0.5, 0.99, 1.0)
-    found = accumulate(histogram, ["g"], "value").selectExpr(*(exact_quantile("value", share) for share in shares)).first()
+    found = accumulate(histogram, ["g"], "value").select(*(exact_quantile("value", share) for share in shares)).first()
     assert list(found) == pytest.approx(np.quantile(values, shares))
 
 
@@ -134,7 +134,7 @@ def test_nearest_sources_along_a_chain_prefer_the_least_on_a_tie(spark):
 def test_pagerank_is_the_same_without_a_broadcast(spark, rng, monkeypatch):
     members = small_frame(spark, "group_id node", list({(rng.randrange(30), rng.choice("aaabcdefg")) for _ in range(90)}))
     with_broadcast = collected(graphs.group_pagerank(members, 3, 0.85))
-    monkeypatch.setattr(graphs, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert_same_rows(graphs.group_pagerank(members, 3, 0.85), with_broadcast)
     assert sum(row["score"] for row in with_broadcast) == pytest.approx(1)
 

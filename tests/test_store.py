@@ -100,6 +100,12 @@ def test_adopted_files_are_never_changed_and_compacting_lets_go_of_them(spark, s
     assert listed(*load(spark, store.root, RANKINGS)) == ["singles w1 b", "singles w2 a"]
 
 
+def test_scopes_may_hold_any_text(spark):
+    awkward = "it's \\n ${env:HOME} $1 \\% \n 𝒳"
+    rows = frame(spark, RANKINGS, [{"ranking_type": awkward, "week_date": week} for week in (awkward, "other")])
+    assert rows.where(scopes.in_scopes(RANKINGS, {(awkward, awkward)})).count() == 1
+
+
 def test_too_many_scopes_become_the_whole_table(spark, monkeypatch):
     monkeypatch.setattr(scopes, "MAX_SCOPES", 1)
     assert scopes.scopes_of(RANKINGS, rankings(spark, "singles w1 a", "singles w2 a")) == scopes.WHOLE_TABLE

@@ -11,7 +11,7 @@ from tests.helpers import as_arrow, at, collected, frame
 from tourledger.operators.throttle import RateLimit
 from tourledger.sources import store as store_module
 from tourledger.sources.tables import BIO_FEED, EVENT_FEED, JOB_LINES, JOB_RUNS, PLAYERS, RANKING_FEED, RANKINGS, WEB_REQUESTS
-from tourledger.streaming import feeds, logs
+from tourledger.streaming import feeds, job_logs, markers, traffic
 from tourledger.streaming.runtime import read_files
 
 
@@ -78,8 +78,8 @@ def test_each_bio_field_comes_from_the_earliest_attempt_that_has_it(store, deliv
 
 def test_corrections_move_and_withdraw_a_marker(store, deliver):
     def step(events: list[dict], rankings: list[dict]) -> list[tuple]:
-        feeds.mark_titles(deliver(EVENT_FEED, *events), deliver(RANKING_FEED, *rankings), store).awaitTermination()
-        return saved(store, feeds.TITLE_MARKERS, "player_id", "week_date", "player_rank")
+        markers.mark_titles(deliver(EVENT_FEED, *events), deliver(RANKING_FEED, *rankings), store).awaitTermination()
+        return saved(store, markers.TITLE_MARKERS, "player_id", "week_date", "player_rank")
 
     event = {"row_id": 1, "fetched_at": at(), "season": 2024, "tournament_type": "ch", "date_text": "6 - 13 May, 2024"}
     assert step([event | {"singles_href": "/players/s/a/"}], [ranking(1, "a", "9", "2024-06-11")]) == [("a", None, None)]
@@ -91,8 +91,8 @@ def test_corrections_move_and_withdraw_a_marker(store, deliver):
 def test_a_late_request_revises_later_decisions_across_midnight(store, deliver):
     def step(*seconds: int) -> list[tuple]:
         rows = [request(second, 86_400 + second, "/admin/jobs") for second in seconds]
-        logs.throttle_admin_requests(deliver(WEB_REQUESTS, *rows), store, RateLimit(1, timedelta(seconds=10))).awaitTermination()
-        return saved(store, logs.THROTTLE_DECISIONS, "request_id", "admitted")
+        traffic.throttle_admin_requests(deliver(WEB_REQUESTS, *rows), store, RateLimit(1, timedelta(seconds=10))).awaitTermination()
+        return saved(store, traffic.THROTTLE_DECISIONS, "request_id", "admitted")
 
     assert step(-5) == [(-5, True)]
     assert step(5, 6) == [(-5, True), (5, False), (6, True)]
@@ -103,14 +103,14 @@ def test_a_repeated_link_counts_once_and_a_late_one_in_its_own_hour(store, deliv
     fill(store, PLAYERS, {"player_id": "a", "player_name": "A"})
     link = {"query_string": "players=a,a,ghost"}
     for rows in ([request(1, 10, **link), request(2, 90_000, **link)], [request(1, 10, **link), request(3, 3599, **link)]):
-        logs.count_chart_views(deliver(WEB_REQUESTS, *rows), store).awaitTermination()
-    assert saved(store, logs.CHART_VIEWS, "hour_start", "view_count", "viewer_count") == [(at(), 2, 1), (at(hours=25), 1, 1)]
+        traffic.count_chart_views(deliver(WEB_REQUESTS, *rows), store).awaitTermination()
+    assert saved(store, traffic.CHART_VIEWS, "hour_start", "view_count", "viewer_count") == [(at(), 2, 1), (at(hours=25), 1, 1)]
 
 
 def test_a_late_request_bridges_two_sessions_even_if_its_batch_is_replayed(store, deliver, monkeypatch):
     midnight = 86_400
     first = [request(1, midnight - 1800), request(2, midnight + 1800), request(3, midnight + 3600.000001)]
-    logs.group_visitor_sessions(deliver(WEB_REQUESTS, *first), store).awaitTermination()
+    traffic.group_visitor_sessions(deliver(WEB_REQUESTS, *first), store).awaitTermination()
 
     publish = store_module._save
 
@@ -121,9 +121,9 @@ def test_a_late_request_bridges_two_sessions_even_if_its_batch_is_replayed(store
     stream = deliver(WEB_REQUESTS, request(4, midnight), first[0])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(store_module, "_save", publish_and_stop)
-        logs.group_visitor_sessions(stream, store).awaitTermination()
-    logs.group_visitor_sessions(stream, store).awaitTermination()
-    assert saved(store, logs.VISITOR_SESSIONS, "session_start", "request_count") == [
+        traffic.group_visitor_sessions(stream, store).awaitTermination()
+    traffic.group_visitor_sessions(stream, store).awaitTermination()
+    assert saved(store, traffic.VISITOR_SESSIONS, "session_start", "request_count") == [
         (at(midnight - 1800), 3),
         (at(midnight + 3600.000001), 1),
     ]
@@ -132,8 +132,8 @@ def test_a_late_request_bridges_two_sessions_even_if_its_batch_is_replayed(store
 def test_outcomes_follow_late_lines_and_runs_that_end(store, deliver):
     def step(line_no: int, text: str) -> list[tuple]:
         line = {"job_id": 1, "line_no": line_no, "logged_at": at(), "log_channel": "stdout", "line_text": text}
-        logs.follow_job_logs(deliver(JOB_LINES, line), store).awaitTermination()
-        return saved(store, logs.JOB_OUTCOMES, "job_id", "job_status", "error_text")
+        job_logs.follow_job_logs(deliver(JOB_LINES, line), store).awaitTermination()
+        return saved(store, job_logs.JOB_OUTCOMES, "job_id", "job_status", "error_text")
 
     ended = {"completed_at": at(), "exit_code": 7}
     fill(store, JOB_RUNS, {"job_id": 1} | ended, {"job_id": 99_999})

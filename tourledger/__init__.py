@@ -1,3 +1,10 @@
 """Keep the ranking history of a tennis tour on Spark, and answer questions about it."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run inside tasks travel with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,74 +1,76 @@
 """Questions about careers: summaries, streaks, form, absences, ageing and cohorts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tourledger.analytics.history import CAREER_ORDER, TRAILING_DAYS, birthdays, dated_rows, with_list_numbers
+from tourledger.analytics.history import (
+    TRAILING_DAYS,
+    birthdays,
+    career_order,
+    careers_as_arrays,
+    dated_rows,
+    with_list_numbers,
+)
 from tourledger.analytics.titles import titles
 from tourledger.domain import CAREER_KEY
-from tourledger.functions.dates import age_in_years
-from tourledger.functions.sql import exprs, struct_of
+from tourledger.functions.dates import age_in_years, season_of
+from tourledger.functions.strict_json import to_json_with_nulls
 from tourledger.operators.ordering import accumulate, exact_quantile
+from tourledger.operators.partitioning import spread
+from tourledger.scratch import checkpoint
 from tourledger.sources.tables import RANKINGS
 
 
 def history_documents(rankings: DataFrame) -> DataFrame:
     """Each career as the JSON that the service returns: an array of all its rows by date, nulls written out."""
-    # The first field is the same throughout a career, so the structs sort by the second: the date.
-    history = f"sort_array(collect_list({struct_of(RANKINGS.columns)}))"
-    return (
-        rankings.where("player_id IS NOT NULL")
-        .repartition(*CAREER_KEY)
-        .groupBy(*CAREER_KEY)
-        .agg(*exprs("count(*) AS row_count", f"to_json({history}, map('ignoreNullFields', 'false')) AS history_json"))
-    )
+    # The first column is the same throughout a career, so its rows sort by the second: the date.
+    careers = careers_as_arrays(rankings.where("player_id IS NOT NULL"), *RANKINGS.columns)
+    return careers.select(*CAREER_KEY, to_json_with_nulls("weeks").alias("history_json"))
 
 
 def career_summary(rankings: DataFrame, players: DataFrame, tournaments: DataFrame) -> DataFrame:
     """One row per career: its span, its peak, weeks at the top, the age at the peak, and titles won."""
+    rank = F.col("player_rank")
     careers = (
-        dated_rows(rankings, ["player_id", "player_rank"])
-        .groupBy(*CAREER_KEY)
+        spread(dated_rows(rankings, ["player_id", "player_rank"]), "player_id")
+        .groupBy("player_id", "ranking_type")
         .agg(
-            *exprs(
-                "string(min(day)) AS first_week",
-                "string(max(day)) AS last_week",
-                "count(*) AS weeks_ranked",
-                "count_if(player_rank = 1) AS weeks_at_one",
-                "count_if(player_rank <= 10) AS weeks_top_ten",
-                "min(player_rank) AS best_rank",
-                "string(min(struct(player_rank, day)).day) AS best_week",
-                "max(points) AS peak_points",
-            )
+            F.min("day").cast("string").alias("first_week"),
+            F.max("day").cast("string").alias("last_week"),
+            F.count("*").alias("weeks_ranked"),
+            F.count_if(rank == 1).alias("weeks_at_one"),
+            F.count_if(rank <= 10).alias("weeks_top_ten"),
+            F.min(rank).alias("best_rank"),
+            F.min(F.struct(rank, "day"))["day"].cast("string").alias("best_week"),
+            F.max("points").alias("peak_points"),
         )
     )
-    won = titles(tournaments).groupBy(*CAREER_KEY).agg(F.expr("count(*) AS titles"))
+    won = titles(tournaments).groupBy(*CAREER_KEY).agg(F.count("*").alias("titles"))
     return (
-        careers.join(won, list(CAREER_KEY), "left")
-        .join(birthdays(players), "player_id", "left")
-        .selectExpr(
-            *careers.columns,
-            f"{age_in_years('born_on', 'date(best_week)')} AS age_at_best",
-            "coalesce(titles, 0) AS title_count",
+        careers.join(birthdays(players), "player_id", "left")
+        .join(won, ["player_id", "ranking_type"], "left")
+        .select(
+            *CAREER_KEY,
+            *(name for name in careers.columns if name not in CAREER_KEY),
+            age_in_years("born_on", F.to_date("best_week")).alias("age_at_best"),
+            F.zeroifnull("titles").alias("title_count"),
         )
     )
 
 
 def top_streaks(rankings: DataFrame, worst_rank: int = 10) -> DataFrame:
     """Every unbroken run of lists in which a player was ranked `worst_rank` or better."""
-    at_top = rankings.where(f"player_id IS NOT NULL AND player_rank <= {worst_rank:d}")
+    at_top = rankings.where(F.isnotnull("player_id") & (F.col("player_rank") <= worst_rank))
     return (
         with_list_numbers(at_top, rankings)
-        .selectExpr("*", f"list_no - row_number() OVER ({CAREER_ORDER}) AS lists_missed")
+        .withColumn("lists_missed", F.col("list_no") - F.row_number().over(career_order("list_no")))
         .groupBy(*CAREER_KEY, "lists_missed")
         .agg(
-            *exprs(
-                "min(week_date) AS start_week",
-                "max(week_date) AS end_week",
-                "count(*) AS list_count",
-                "min(player_rank) AS best_rank",
-                "bool_or(is_last_list) AS ongoing",
-            )
+            F.min("week_date").alias("start_week"),
+            F.max("week_date").alias("end_week"),
+            F.count("*").alias("list_count"),
+            F.min("player_rank").alias("best_rank"),
+            F.bool_or("is_last_list").alias("ongoing"),
         )
         .drop("lists_missed")
     )
@@ -76,97 +78,113 @@ def top_streaks(rankings: DataFrame, worst_rank: int = 10) -> DataFrame:
 
 def rolling_year_form(rankings: DataFrame) -> DataFrame:
     """For every row, the player's form over the trailing 52 weeks, and whether the rank is a new career high."""
-    career = "PARTITION BY ranking_type, player_id ORDER BY day"
-    year = f"({career} RANGE BETWEEN {TRAILING_DAYS} PRECEDING AND CURRENT ROW)"
-    best_before = f"min(player_rank) OVER ({career} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return dated_rows(rankings, ["player_id"]).selectExpr(
-        *CAREER_KEY,
-        "week_date",
-        "player_rank",
-        f"count(*) OVER {year} AS weeks_listed",
-        f"min(player_rank) OVER {year} AS best_rank_52w",
-        f"avg(points) OVER {year} AS mean_points_52w",
-        f"coalesce(player_rank < {best_before}, player_rank IS NOT NULL) AS career_high",
+    career, rank = career_order("day_no"), F.col("player_rank")
+    trailing_year = career.rangeBetween(-TRAILING_DAYS, Window.currentRow)
+    best_before = F.min(rank).over(career.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        dated_rows(rankings, ["player_id"])
+        .withColumn("day_no", F.unix_date("day"))
+        .select(
+            *CAREER_KEY,
+            "week_date",
+            rank,
+            F.count("*").over(trailing_year).alias("weeks_listed"),
+            F.min(rank).over(trailing_year).alias("best_rank_52w"),
+            F.avg("points").over(trailing_year).alias("mean_points_52w"),
+            F.coalesce(rank < best_before, rank.isNotNull()).alias("career_high"),
+        )
     )
 
 
 def ranking_absences(rankings: DataFrame, min_lists: int = 8) -> DataFrame:
     """Every gap of at least `min_lists` lists in a career, and when the rank held before it was regained."""
-    careers = (
-        with_list_numbers(rankings.where("player_id IS NOT NULL"), rankings)
-        .repartition(*CAREER_KEY)
-        .groupBy(*CAREER_KEY)
-        .agg(
-            *exprs(
-                "sort_array(collect_list(struct(list_no, week_date, player_rank))) AS weeks",
-                "max(list_no) - min(list_no) + 1 - count(*) AS missed_in_all",
-            )
+    listed = with_list_numbers(rankings.where("player_id IS NOT NULL"), rankings)
+    gone, back = F.col("gone"), F.col("back")
+    lists_missed = back["list_no"] - gone["list_no"] - 1
+
+    def is_recovery(week: Column) -> Column:
+        return (week["list_no"] >= back["list_no"]) & (week["player_rank"] <= gone["player_rank"])
+
+    return (
+        careers_as_arrays(listed, "list_no", "week_date", "player_rank")
+        .select("*", F.posexplode("weeks").alias("position", "back"))
+        .withColumn("gone", F.get("weeks", F.col("position") - 1))
+        .where(lists_missed >= min_lists)
+        .select(
+            *CAREER_KEY,
+            gone["week_date"].alias("left_week"),
+            back["week_date"].alias("return_week"),
+            lists_missed.cast("bigint").alias("lists_missed"),
+            gone["player_rank"].alias("rank_before"),
+            back["player_rank"].alias("rank_after"),
+            F.get(F.filter("weeks", is_recovery), 0)["week_date"].alias("recovered_week"),
         )
-        .where(f"missed_in_all >= {min_lists:d}")
-    )
-    after_gap = f"weeks[n].list_no - weeks[n - 1].list_no > {min_lists:d}"
-    gaps = f"transform(filter(sequence(1, size(weeks) - 1), n -> {after_gap}), n -> struct(weeks[n - 1], weeks[n]))"
-    regained = "week.list_no >= back.list_no AND week.player_rank <= gone.player_rank"
-    return careers.selectExpr("*", f"inline({gaps}) AS (gone, back)").selectExpr(
-        *CAREER_KEY,
-        "gone.week_date AS left_week",
-        "back.week_date AS return_week",
-        "back.list_no - gone.list_no - 1L AS lists_missed",
-        "gone.player_rank AS rank_before",
-        "back.player_rank AS rank_after",
-        f"get(filter(weeks, week -> {regained}), 0).week_date AS recovered_week",
     )
 
 
 def rank_by_age_curve(rankings: DataFrame, players: DataFrame) -> DataFrame:
-    """The typical career: exact rank quartiles and mean points for each completed year of age."""
+    """The typical career: exact rank quartiles and mean points for each completed year of age.
+
+    All figures come from one histogram of ranks, so no age's rows are ever sorted together.
+    """
     group = ["ranking_type", "age_years"]
-    aged = (
+    histogram = (
         dated_rows(rankings, ["player_rank"])
         .join(birthdays(players), "player_id")
         .where("day >= born_on")
-        .selectExpr("*", f"floor({age_in_years('born_on', 'day')}) AS age_years")
-    )
-    totals = aged.groupBy(*group).agg(
-        *exprs("count(*) AS row_count", "count(DISTINCT player_id) AS player_count", "avg(points) AS mean_points")
+        .withColumn("age_years", F.floor(age_in_years("born_on", "day")))
+        .withColumn("first_at_age", ~F.equal_null("age_years", F.lag("age_years").over(career_order("age_years"))))
+        .groupBy(*group, "player_rank")
+        .agg(
+            F.count("*").alias("frequency"),
+            F.count_if("first_at_age").alias("players"),
+            F.count("points").alias("with_points"),
+            F.sum(F.col("points").cast("double")).alias("points"),
+        )
     )
-    histogram = aged.groupBy(*group, "player_rank").agg(F.expr("count(*) AS frequency"))
-    shares = {"rank_q1": 0.25, "rank_median": 0.5, "rank_q3": 0.75}
-    quartiles = (
-        accumulate(histogram, group, "player_rank")
+    quartiles = {"rank_q1": 0.25, "rank_median": 0.5, "rank_q3": 0.75}
+    return (
+        accumulate(checkpoint(histogram), group, "player_rank")
         .groupBy(*group)
-        .agg(*(F.expr(f"{exact_quantile('player_rank', share)} AS {name}") for name, share in shares.items()))
+        .agg(
+            F.sum("frequency").alias("row_count"),
+            F.sum("players").alias("player_count"),
+            *(exact_quantile("player_rank", share).alias(name) for name, share in quartiles.items()),
+            F.try_divide(F.sum("points"), F.sum("with_points")).alias("mean_points"),
+        )
     )
-    return totals.join(quartiles, group).selectExpr(*group, "row_count", "player_count", *shares, "mean_points")
 
 
 def debut_cohort_retention(rankings: DataFrame) -> DataFrame:
     """For each year's newcomers: how many are ranked in each later year, and how many have been in the top 100."""
-    cohort = ["ranking_type", "debut_season"]
-    yearly = (
+    cohort, season, debut = ["ranking_type", "debut_season"], F.col("season"), F.col("debut_season")
+    career = Window.partitionBy("player_id", "ranking_type")
+    milestones = {
+        "debut_season": F.min(season).over(career),
+        "breakthrough": F.min(F.when(F.col("best_rank") <= 100, season)).over(career),
+    }
+    yearly_counts = F.struct(F.count("*").alias("active"), F.count_if(season == F.col("breakthrough")).alias("arrived"))
+    cohorts = (
         dated_rows(rankings, ["player_id", "player_rank"])
-        .groupBy(*CAREER_KEY, F.expr("bigint(year(day)) AS season"))
-        .agg(F.expr("min(player_rank) <= 100 AS in_top_100"))
-        .selectExpr(
-            "*",
-            "min(season) OVER (PARTITION BY ranking_type, player_id) AS debut_season",
-            "min(if(in_top_100, season, NULL)) OVER (PARTITION BY ranking_type, player_id) AS breakthrough",
-        )
-        .groupBy(*cohort, "season")
-        .agg(F.expr("struct(count(*) AS active, count_if(season = breakthrough) AS arrived) AS counts"))
+        .groupBy(*CAREER_KEY, season_of("day").alias("season"))
+        .agg(F.min("player_rank").alias("best_rank"))
+        .withColumns(milestones)
+        .groupBy(*cohort, season)
+        .agg(yearly_counts.alias("counts"))
+        .groupBy(*cohort)
+        .agg(F.map_from_entries(F.collect_list(F.struct(season, "counts"))).alias("years"), F.max(season).alias("last"))
     )
+    years = F.col("years")
+    size, active = years[debut]["active"], F.zeroifnull(years[season]["active"])
     return (
-        yearly.groupBy(*cohort)
-        .agg(*exprs("map_from_entries(collect_list(struct(season - debut_season, counts))) AS years", "max(season) AS last"))
-        .selectExpr("*", "max(last) OVER (PARTITION BY ranking_type) - debut_season AS span")
-        .selectExpr(*cohort, "years", "explode(sequence(0, span)) AS years_since")
-        .selectExpr("*", "years[0].active AS cohort_size", "try_element_at(years, years_since) AS counts")
-        .selectExpr(
+        cohorts.withColumn("last", F.max("last").over(Window.partitionBy("ranking_type")))
+        .withColumn("season", F.explode(F.sequence(debut, "last")))
+        .select(
             *cohort,
-            "years_since",
-            "cohort_size",
-            "coalesce(counts.active, 0) AS active_count",
-            "coalesce(counts.active, 0) / cohort_size AS active_share",
-            "sum(counts.arrived) OVER (PARTITION BY ranking_type, debut_season ORDER BY years_since) AS reached_top_100",
+            (season - debut).alias("years_since"),
+            size.alias("cohort_size"),
+            active.alias("active_count"),
+            (active / size).alias("active_share"),
+            F.sum(years[season]["arrived"]).over(Window.partitionBy(*cohort).orderBy(season)).alias("reached_top_100"),
         )
     )

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.analytics.history import birthdays, dated_rows, with_series_label
+from tourledger.analytics.history import careers_as_arrays, dated_rows, of_ranking_types, with_series_label
 from tourledger.analytics.titles import titles
 from tourledger.domain import (
+    AXES,
     CAREER_KEY,
     DATE_RANGES,
     DEFAULT_DATE_RANGE,
@@ -18,15 +19,10 @@ from tourledger.domain import (
     TOURNAMENT_TYPES,
     check_choices,
 )
-from tourledger.functions.dates import age_in_years, birth_date, range_start, valid_date
+from tourledger.functions.columns import first_case
+from tourledger.functions.dates import age_in_years, birth_date, range_start
 from tourledger.functions.labels import series_label, type_of_tier, type_tier
-from tourledger.functions.sql import array_of, exprs, literal, one_of
-from tourledger.operators.joins import asof_join, bracket, lookup
-
-AXES = ("date", "age")
-
-# One line of a chart.
-_LINE_KEY = (*CAREER_KEY, "metric")
+from tourledger.operators.joins import bracket
 
 
 @dataclass(frozen=True)
@@ -48,8 +44,19 @@ class ChartView:
         check_choices("tournament type", self.title_types, TOURNAMENT_TYPES)
 
 
-def _in_range(day: str, date_range: str, now: datetime) -> str:
-    return f"{day} >= {literal(range_start(date_range, now))}"
+def _markers(won: DataFrame, points: DataFrame) -> DataFrame:
+    """For each (player_id, day) of the points that titles attach to: those `titles`, most prestigious first."""
+    title = F.struct(
+        type_tier("tournament_type").alias("tier"), "day", F.coalesce("tournament_name", F.lit("")).alias("name")
+    )
+    # A player's titles of one day share a marker, so they cross the timeline as one row.
+    finals = won.groupBy("player_id", "day").agg(F.collect_list(title).alias("titles"))
+    return (
+        bracket(finals, points.select("player_id", "day"), ["player_id"], "day")
+        .where("before IS NOT NULL AND after IS NOT NULL")
+        .groupBy("player_id", F.col("after.day").alias("day"))
+        .agg(F.sort_array(F.flatten(F.collect_list("titles"))).alias("titles"))
+    )
 
 
 def career_chart(
@@ -61,38 +68,27 @@ def career_chart(
     then. `title_names` and `primary_type` put the most prestigious first. The age axis drops
     players without a valid birthdate, and points dated before birth.
     """
-    selected = "true" if view.player_ids is None else one_of("player_id", view.player_ids)
-    shown = _in_range("day", "All" if view.axis == "age" else view.date_range, now)
-    points = dated_rows(rankings, ["player_id", METRIC_COLUMNS[view.metric]]).where(
-        f"ranking_type = {literal(view.ranking_type)} AND {selected} AND {shown}"
-    )
-    won = (
-        titles(tournaments.where(one_of("tournament_type", view.title_types)), [view.ranking_type])
-        .selectExpr("*", f"{valid_date('end_date')} AS day", f"{type_tier('tournament_type')} AS tier")
-        .where(f"{selected} AND {shown}")
-    )
-    markers = (
-        asof_join(won, points.select("player_id", "day"), ["player_id"], "day")
-        .where("before IS NOT NULL AND after IS NOT NULL")
-        .groupBy("player_id", F.expr("string(after.day) AS week_date"))
-        .agg(F.expr("sort_array(collect_list(struct(tier, day, coalesce(tournament_name, '') AS name))) AS titles"))
-    )
-    people = players.where(selected).selectExpr(
-        "player_id", f"{series_label()} AS series_label", f"{birth_date('birthdate')} AS born_on"
+    selected = F.lit(True) if view.player_ids is None else F.col("player_id").isin(list(view.player_ids))
+    shown = selected & (F.col("day") >= range_start("All" if view.axis == "age" else view.date_range, now))
+    rankings = of_ranking_types(rankings, [view.ranking_type])
+    points = dated_rows(rankings, ["player_id", METRIC_COLUMNS[view.metric]]).where(shown)
+    won = titles(tournaments, [view.ranking_type]).where(shown & F.col("tournament_type").isin(list(view.title_types)))
+    people = players.where(selected).select(
+        "player_id", series_label().alias("series_label"), birth_date("birthdate").alias("born_on")
     )
     chart = (
         points.join(people, "player_id")
-        .join(markers, ["player_id", "week_date"], "left")
-        .selectExpr(
+        .join(_markers(won, points), ["player_id", "day"], "left")
+        .select(
             "player_id",
             "week_date",
             "series_label",
-            f"{age_in_years('born_on', 'day')} AS age_years",
+            age_in_years("born_on", "day").alias("age_years"),
             "player_rank",
             "points",
-            "bigint(coalesce(array_size(titles), 0)) AS title_count",
-            "coalesce(titles.name, array()) AS title_names",
-            f"{type_of_tier('get(titles, 0).tier')} AS primary_type",
+            F.zeroifnull(F.array_size("titles")).cast("bigint").alias("title_count"),
+            F.coalesce("titles.name", F.array()).alias("title_names"),
+            type_of_tier(F.get("titles.tier", 0)).alias("primary_type"),
         )
     )
     return chart.where("age_years IS NOT NULL") if view.axis == "age" else chart
@@ -101,157 +97,42 @@ def career_chart(
 def career_series(rankings: DataFrame, players: DataFrame, date_range: str, now: datetime) -> DataFrame:
     """Each career's ranked weeks within a date range, as one ordered array that is ready to plot."""
     check_choices("date range", [date_range], DATE_RANGES)
-    series = (
-        dated_rows(rankings, ["player_id", "player_rank"])
-        .where(_in_range("day", date_range, now))
-        .repartition("player_id")
-        .groupBy(*CAREER_KEY)
-        .agg(F.expr("sort_array(collect_list(struct(week_date, player_rank, points))) AS series_points"))
-    )
-    return with_series_label(series, players).selectExpr(
-        *CAREER_KEY, "series_label", "bigint(size(series_points)) AS point_count", "series_points"
+    points = dated_rows(rankings, ["player_id", "player_rank"]).where(F.col("day") >= range_start(date_range, now))
+    series = careers_as_arrays(points, "week_date", "player_rank", "points")
+    return with_series_label(series, players).select(
+        *CAREER_KEY,
+        "series_label",
+        F.size("weeks").cast("bigint").alias("point_count"),
+        F.col("weeks").alias("series_points"),
     )
 
 
-def _line_points(rankings: DataFrame) -> DataFrame:
-    """The day of every point of every line that a chart could draw."""
-    metrics = ", ".join(f"{literal(metric)}, {column}" for metric, column in METRIC_COLUMNS.items())
-    return (
-        dated_rows(rankings, ["player_id"])
-        .selectExpr(*CAREER_KEY, "day", f"stack({len(METRIC_COLUMNS)}, {metrics}) AS (metric, value)")
-        .where("value IS NOT NULL")
-        .drop("value")
-    )
-
-
-def _count_in(counts: str, date_range: str) -> str:
-    """Pick a range's entry from an array that starts with one count per date range."""
-    return f"try_element_at({counts}, int(array_position({array_of(DATE_RANGES)}, {date_range})))"
-
-
-def _widened(counts: str, date_range: str) -> str:
-    """The given range if it holds a point, else the first range that does, else the widest."""
-    others = " ".join(f"WHEN {counts}[{n}] > 0 THEN {literal(name)}" for n, name in enumerate(DATE_RANGES))
-    return f"CASE WHEN {_count_in(counts, date_range)} > 0 THEN {date_range} {others} ELSE 'All' END"
+def widened_range(points_by_range: Column, date_range: Column) -> Column:
+    """Given a map from each date range to its points: `date_range` if it has any, else the first that has."""
+    candidates = [date_range, *map(F.lit, DATE_RANGES)]
+    return first_case((points_by_range[name] > 0, name) for name in candidates).otherwise(DATE_RANGES[-1])
 
 
 def points_per_range(players: DataFrame, rankings: DataFrame, now: datetime) -> DataFrame:
     """For each player, ranking type and metric: the points in each date range, and the range a chart opens with."""
-    per_range = ", ".join(f"count_if({_in_range('day', name, now)})" for name in DATE_RANGES)
-    counted = _line_points(rankings).groupBy(*_LINE_KEY).agg(F.expr(f"array({per_range}) AS counts"))
-    lines = players.selectExpr("player_id", f"explode({array_of(RANKING_TYPES)}) AS ranking_type").selectExpr(
-        "*", f"explode({array_of(METRIC_COLUMNS)}) AS metric"
-    )
-    return lines.join(counted, list(_LINE_KEY), "left").selectExpr(
-        *lines.columns,
-        *(f"coalesce(counts[{n}], 0) AS count_{name.lower()}" for n, name in enumerate(DATE_RANGES)),
-        f"{_widened('counts', literal(DEFAULT_DATE_RANGE))} AS range_used",
-    )
-
-
-def _type_set(types: str) -> str:
-    """An array of tournament types as a number, with one bit per type."""
-    return " + ".join(f"{1 << tier} * int(array_contains({types}, '{name}'))" for tier, name in enumerate(TOURNAMENT_TYPES))
-
+    in_ranges = [F.col("day") >= range_start(name, now) for name in DATE_RANGES]
 
-def _in_window(type_set: str, window: int) -> str:
-    """A set of tournament types, moved to the bits that belong to one window."""
-    return f"shiftleft({type_set}, {window * len(TOURNAMENT_TYPES)})"
+    def counted(metric: Column) -> Column:
+        counts = (F.count(F.when(inside, metric)) for inside in in_ranges)
+        return F.map_from_arrays(F.lit(list(DATE_RANGES)), F.array(*counts))
 
-
-def _line_counts(rankings: DataFrame, births: DataFrame, tournaments: DataFrame, now: datetime) -> DataFrame:
-    """For each line, its points and title markers in every window: the date ranges, then the age axis.
-
-    `points` has one count per window. `markers` counts the marked weeks by `shown`, which has one bit
-    for each window and tournament type. A title shows in a window if the line has a point there on
-    or before the final, and one on or after it.
-    """
-
-    def in_each_window(first_day: str, day: str, born_on: str) -> list[str]:
-        ranges = [_in_range(first_day, name, now) for name in DATE_RANGES]
-        return [*ranges, f"{_in_range(first_day, 'All', now)} AND {day} >= {born_on}"]
-
-    points = _line_points(rankings).join(births, "player_id")
-    counts = ", ".join(f"count_if({inside})" for inside in in_each_window("day", "day", "born_on"))
-    point_counts = points.groupBy(*_LINE_KEY).agg(F.expr(f"array({counts}) AS points"))
-
-    title_days = (
-        titles(tournaments.where(one_of("tournament_type", TOURNAMENT_TYPES)))
-        .groupBy(*CAREER_KEY, F.expr(f"{valid_date('end_date')} AS day"))
-        .agg(F.expr(f"bit_or(shiftleft(1, {type_tier('tournament_type')})) AS types"))
-        .selectExpr("*", f"explode({array_of(METRIC_COLUMNS)}) AS metric")
-    )
-    shown = " | ".join(
-        f"if({inside}, {_in_window('types', window)}, 0)"
-        for window, inside in enumerate(in_each_window("before.day", "after.day", "after.born_on"))
-    )
-    markers = (
-        bracket(title_days, points, _LINE_KEY, "day")
-        .where("before IS NOT NULL AND after IS NOT NULL")
-        .groupBy(*_LINE_KEY, "after.day")
-        .agg(F.expr(f"bit_or({shown}) AS shown"))
-        .groupBy(*_LINE_KEY, "shown")
-        .agg(F.expr("count(*) AS weeks"))
-        .groupBy(*_LINE_KEY)
-        .agg(F.expr("collect_list(struct(shown, weeks)) AS markers"))
+    careers = (
+        dated_rows(rankings, ["player_id"])
+        .groupBy(*CAREER_KEY)
+        .agg(*(counted(F.col(column)).alias(metric) for metric, column in METRIC_COLUMNS.items()))
     )
-    return point_counts.join(markers, list(_LINE_KEY), "left")
-
-
-def resolve_link_charts(
-    links: DataFrame, rankings: DataFrame, players: DataFrame, tournaments: DataFrame, now: datetime
-) -> DataFrame:
-    """What each parsed chart link ends up showing: its players, axis, range, points and title markers.
-
-    The age axis falls back to dates if no selected player has a birthdate, and an empty range widens
-    unless the link pins it. Counts are worked out once per line and then summed per link, so a
-    popular player's history is never copied for each link that names them.
-    """
-    births = birthdays(players)
-    settings = ("request_id", "axis", "date_range", "range_pinned")
-    asked = links.selectExpr(
-        *settings,
-        "ranking_type",
-        "metric",
-        f"{_type_set('title_types')} AS wanted",
-        "explode_outer(array_distinct(player_ids)) AS player_id",
-    ).join(births.selectExpr("*", "true AS known"), "player_id", "left")
-
-    def marked_weeks(window: int) -> str:
-        visible = f"marker.shown & {_in_window('wanted', window)} != 0"
-        return f"aggregate(markers, 0L, (total, marker) -> total + if({visible}, marker.weeks, 0))"
-
-    windows = range(len(DATE_RANGES) + 1)
-    points = ", ".join(f"sum(points[{window}])" for window in windows)
-    markers = ", ".join(f"sum({marked_weeks(window)})" for window in windows)
-
-    def final(counts: str) -> str:
-        return f"coalesce(if(by_age, {counts}[{windows[-1]}], {_count_in(counts, 'range_used')}), 0)"
-
+    by_metric = F.map_from_arrays(F.lit(list(METRIC_COLUMNS)), F.array(*METRIC_COLUMNS))
+    by_range = F.col("by_range")
     return (
-        lookup(asked, _line_counts(rankings, births, tournaments, now), _LINE_KEY, "left")
-        .groupBy(*settings)
-        .agg(
-            *exprs(
-                "count(known) AS selected_count",
-                "count(born_on) AS with_birthdate",
-                f"array({points}) AS points",
-                f"array({markers}) AS markers",
-            )
-        )
-        .selectExpr(
-            "*",
-            "axis = 'age' AND with_birthdate > 0 AS by_age",
-            f"""CASE WHEN by_age THEN 'All' WHEN range_pinned THEN date_range
-                     ELSE {_widened('points', 'date_range')} END AS range_used""",
-        )
-        .selectExpr(
-            "request_id",
-            "selected_count",
-            "if(by_age, with_birthdate, selected_count) AS eligible_count",
-            "if(by_age, 'age', 'date') AS axis_used",
-            "range_used",
-            f"{final('points')} AS point_count",
-            f"{final('markers')} AS marker_count",
-        )
+        players.select("player_id", F.explode(F.lit(list(RANKING_TYPES))).alias("ranking_type"))
+        .join(careers, ["player_id", "ranking_type"], "left")
+        .select("player_id", "ranking_type", F.explode(by_metric).alias("metric", "by_range"))
+        .withColumns({f"count_{name.lower()}": F.zeroifnull(by_range[name]) for name in DATE_RANGES})
+        .withColumn("range_used", widened_range(by_range, F.lit(DEFAULT_DATE_RANGE)))
+        .drop("by_range")
     )

@@ -1,79 +1,64 @@
 """The players that visitors chart together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tourledger.analytics.history import careers_as_arrays, numbered_lists
 from tourledger.domain import CAREER_KEY, LIST_KEY
-from tourledger.functions.sql import exprs
 from tourledger.operators.graphs import group_pagerank, pairs_in_array
 from tourledger.operators.joins import lookup
 
 
-def _rank_tracks(ranked: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Each career as a `track`: its first week's number, and one rank, or null, for each week from there on."""
-    skipped = "coalesce(week.week_no - get(weeks, n - 1).week_no - 1, 0)"
-    ranks = f"flatten(transform(weeks, (week, n) -> array_append(array_repeat(bigint(NULL), {skipped}), week.player_rank)))"
-    return (
-        ranked.join(F.broadcast(weeks), list(LIST_KEY))
-        .repartition(*CAREER_KEY)
-        .groupBy(*CAREER_KEY)
-        .agg(F.expr("sort_array(collect_list(struct(week_no, player_rank))) AS weeks"))
-        .selectExpr(*CAREER_KEY, f"struct(weeks[0].week_no AS start, {ranks} AS ranks) AS track")
+def _rank_tracks(numbered_rows: DataFrame) -> DataFrame:
+    """Each career as a `track`: the number of its `first` list, and one of `ranks`, or null, per list from there."""
+
+    def after_its_gap(week: Column, position: Column) -> Column:
+        skipped = F.zeroifnull(week["list_no"] - F.get("weeks", position - 1)["list_no"] - 1)
+        return F.array_append(F.array_repeat(F.lit(None).cast("bigint"), skipped), week["player_rank"])
+
+    track = F.struct(
+        F.get("weeks", 0)["list_no"].alias("first"), F.flatten(F.transform("weeks", after_its_gap)).alias("ranks")
     )
+    return careers_as_arrays(numbered_rows, "list_no", "player_rank").select(*CAREER_KEY, track.alias("track"))
 
 
 def head_to_head(links: DataFrame, rankings: DataFrame) -> DataFrame:
     """For every two players in a parsed chart link: the weeks both were ranked, and who was ahead in them.
 
-    Each pair meets its two careers as aligned arrays and compares them in its own row, so the
-    shuffles move one row per pair and not one per pair and week.
+    Each pair meets its two careers as arrays and is summed up where it meets them, so the shuffles
+    move one row per pair and not one per pair and week.
     """
-    selections = (
-        links.groupBy("ranking_type", F.expr("sort_array(array_distinct(player_ids)) AS ids"))
-        .agg(F.expr("count(*) AS links"))
-    )
-    pairs = pairs_in_array(selections, "ids").groupBy("ranking_type", "a", "b").agg(F.expr("sum(links) AS link_count"))
+    pair = ["ranking_type", "player_a", "player_b"]
+    selections = links.groupBy("ranking_type", F.sort_array(F.array_distinct("player_ids")).alias("ids")).count()
+    pairs = pairs_in_array(selections, "ids").groupBy("ranking_type", "a", "b").sum("count").toDF(*pair, "link_count")
 
     ranked = rankings.where("player_id IS NOT NULL AND player_rank IS NOT NULL")
-    # One row per published list, whatever the number of players, so it is broadcast.
-    weeks = (
-        ranked.select(*LIST_KEY)
-        .distinct()
-        .selectExpr("*", "row_number() OVER (PARTITION BY ranking_type ORDER BY week_date) AS week_no")
-    )
-    tracks = _rank_tracks(ranked, weeks)
+    lists = numbered_lists(ranked)
+    tracks = _rank_tracks(ranked.join(lists, list(LIST_KEY)))
     for side in "ab":
-        pairs = lookup(pairs, tracks.toDF("ranking_type", side, f"track_{side}"), ["ranking_type", side], "left")
+        key = ["ranking_type", f"player_{side}"]
+        pairs = lookup(pairs, tracks.toDF(*key, f"track_{side}"), key, "left")
 
-    def overlap(track: str) -> str:
-        return f"slice({track}.ranks, start - {track}.start + 1, greatest(stop - start, 0))"
-
-    def weeks_with(lead: str) -> str:
-        return f"bigint(length(leads) - length(replace(leads, '{lead}')))"
-
-    # One letter per week: who leads, '=' for equal ranks, or a blank if either has no rank.
-    lead = "CASE WHEN x < y THEN 'a' WHEN x > y THEN 'b' WHEN x = y THEN '=' ELSE ' ' END"
-    compared = pairs.selectExpr(
-        "*",
-        "greatest(track_a.start, track_b.start) AS start",
-        "least(track_a.start + array_size(track_a.ranks), track_b.start + array_size(track_b.ranks)) AS stop",
-        f"rtrim(concat_ws('', zip_with({overlap('track_a')}, {overlap('track_b')}, (x, y) -> {lead}))) AS leads",
-    ).selectExpr(
-        "ranking_type",
-        "a AS player_a",
-        "b AS player_b",
-        "link_count",
-        f"length(leads) - {weeks_with(' ')} AS common_weeks",
-        f"{weeks_with('a')} AS a_ahead",
-        f"{weeks_with('b')} AS b_ahead",
-        "if(leads = '', NULL, start + length(leads) - 1) AS week_no",
-    )
-    return compared.join(F.broadcast(weeks), ["ranking_type", "week_no"], "left").select(
-        *exprs("* EXCEPT (week_no, week_date)", "week_date AS last_common_week")
+    list_no = F.col("track_a.first") + F.col("position")
+    rank_a, rank_b = F.col("rank_a"), F.get("track_b.ranks", list_no - F.col("track_b.first"))
+    both_ranked = rank_a.isNotNull() & rank_b.isNotNull()
+    compared = (
+        pairs.select("*", F.posexplode_outer("track_a.ranks").alias("position", "rank_a"))
+        .groupBy(*pair, "link_count")
+        .agg(
+            F.count_if(both_ranked).alias("common_weeks"),
+            F.count_if(rank_a < rank_b).alias("a_ahead"),
+            F.count_if(rank_a > rank_b).alias("b_ahead"),
+            F.max(F.when(both_ranked, list_no)).alias("list_no"),
+        )
     )
+    dated = lookup(compared, lists.drop("is_last_list"), ["ranking_type", "list_no"], "left")
+    return dated.drop("list_no").withColumnRenamed("week_date", "last_common_week")
 
 
-def comparison_pagerank(mentions: DataFrame, players: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def comparison_pagerank(
+    mentions: DataFrame, players: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """How central each known player is, where two players are tied once for each link that holds both."""
-    known = mentions.join(players, "player_id", "left_semi").selectExpr("request_id AS group_id", "player_id AS node")
-    return group_pagerank(known, iterations, damping).withColumnRenamed("node", "player_id")
+    known = mentions.join(players, "player_id", "left_semi").select("request_id", "player_id")
+    return group_pagerank(known.toDF("group_id", "node"), iterations, damping).withColumnRenamed("node", "player_id")

@@ -1,10 +1,10 @@
 """Estimates from mergeable sketches, which take one pass and shuffle only the sketches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourledger.analytics.history import TRAILING_DAYS, dated_rows
-from tourledger.functions.sql import exprs
+from tourledger.functions.dates import season_of
 
 # 2 ** 14 registers give a standard error of about 0.8%.
 _DISTINCT_PRECISION = 14
@@ -13,33 +13,34 @@ _QUANTILE_ACCURACY = 5000
 # With this many counters a frequency is off by less than 0.03% of the total.
 _TRACKED_PLAYERS = 10_000
 
+_POINTS_QUANTILES = {"points_p50": 0.5, "points_p90": 0.9, "points_p99": 0.99}
+
 
 def approx_distinct_players(rankings: DataFrame) -> DataFrame:
     """For every list, about how many different players were listed in the trailing 52 weeks, and ever."""
     # Ids are hashed first because the sketch would skip an empty string.
-    sketch = f"hll_sketch_agg(xxhash64(player_id), {_DISTINCT_PRECISION})"
-    lists = dated_rows(rankings, ["player_id"]).groupBy("ranking_type", "day").agg(F.expr(f"{sketch} AS sketch"))
+    sketch = F.hll_sketch_agg(F.xxhash64("player_id"), _DISTINCT_PRECISION)
+    lists = dated_rows(rankings, ["player_id"]).groupBy("day", "ranking_type").agg(sketch.alias("sketch"))
+    by_day = Window.partitionBy("ranking_type").orderBy("day_no")
 
-    def since(start: str) -> str:
-        window = f"PARTITION BY ranking_type ORDER BY day RANGE BETWEEN {start} PRECEDING AND CURRENT ROW"
-        return f"hll_sketch_estimate(hll_union_agg(sketch) OVER ({window}))"
+    def players_since(start: int) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_day.rangeBetween(start, Window.currentRow)))
 
-    return lists.selectExpr(
+    return lists.withColumn("day_no", F.unix_date("day")).select(
         "ranking_type",
-        "string(day) AS week_date",
-        f"{since(str(TRAILING_DAYS))} AS players_52w",
-        f"{since('UNBOUNDED')} AS players_ever",
+        F.col("day").cast("string").alias("week_date"),
+        players_since(-TRAILING_DAYS).alias("players_52w"),
+        players_since(Window.unboundedPreceding).alias("players_ever"),
     )
 
 
 def approx_points_quantiles(rankings: DataFrame) -> DataFrame:
     """For each year, about how many points it took to be in the upper half, tenth and hundredth."""
-    cuts = f"percentile_approx(points, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
+    cuts = F.percentile_approx("points", list(_POINTS_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         dated_rows(rankings, ["points"])
-        .groupBy("ranking_type", F.expr("bigint(year(day)) AS season"))
-        .agg(*exprs("count(*) AS value_count", f"{cuts} AS cuts"))
-        .selectExpr("* EXCEPT (cuts)", "cuts[0] AS points_p50", "cuts[1] AS points_p90", "cuts[2] AS points_p99")
+        .groupBy("ranking_type", season_of("day").alias("season"))
+        .agg(F.count("*").alias("value_count"), *(cuts[n].alias(name) for n, name in enumerate(_POINTS_QUANTILES)))
     )
 
 
@@ -48,8 +49,9 @@ def approx_popular_players(mentions: DataFrame, min_share: float = 0.0045) -> Da
     if not 1 / _TRACKED_PLAYERS <= min_share <= 1:
         raise ValueError(f"the share must be between {1 / _TRACKED_PLAYERS} and 1")
     most = min(2 * round(1 / min_share), _TRACKED_PLAYERS)
+    top = F.call_function("approx_top_k", F.col("player_id"), F.lit(most), F.lit(_TRACKED_PLAYERS))
     return (
-        mentions.agg(*exprs(f"approx_top_k(player_id, {most}, {_TRACKED_PLAYERS}) AS top", "count(*) AS total_mentions"))
-        .selectExpr("inline(top) AS (player_id, estimated_mentions)", "total_mentions")
-        .where(f"estimated_mentions >= {min_share}D * total_mentions")
+        mentions.agg(top.alias("top"), F.count("*").alias("total_mentions"))
+        .select(F.inline("top").alias("player_id", "estimated_mentions"), "total_mentions")
+        .where(F.col("estimated_mentions") >= min_share * F.col("total_mentions"))
     )

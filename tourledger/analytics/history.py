@@ -6,45 +6,84 @@ career are therefore safe at any scale; a list has no such bound and is never se
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tourledger.domain import LIST_KEY
+from tourledger.domain import LIST_KEY, RANKING_TYPES, check_choices
+from tourledger.functions.columns import ColumnOrName, all_of
 from tourledger.functions.dates import birth_date, valid_date
 from tourledger.functions.labels import series_label
-
-CAREER_ORDER = "PARTITION BY ranking_type, player_id ORDER BY week_date"
+from tourledger.operators.joins import broadcast_if_small
+from tourledger.sources.scopes import WHOLE_TABLE, in_scopes, scopes_of
+from tourledger.sources.tables import RANKINGS
 
 # A trailing year is 52 weekly lists: the current one and those up to this many days before it.
 TRAILING_DAYS = 363
 
 
+def career_order(*order: ColumnOrName) -> WindowSpec:
+    """A window over one career. The id comes first because that makes the sort quicker."""
+    return Window.partitionBy("player_id", "ranking_type").orderBy(*order)
+
+
+def list_order() -> WindowSpec:
+    """A window over a type's lists by date, for frames that have one row per list."""
+    return Window.partitionBy("ranking_type").orderBy("week_date")
+
+
+def of_ranking_types(rows: DataFrame, ranking_types: Sequence[str] | None) -> DataFrame:
+    """The rows of some ranking types, or all rows for None. An unknown type is a ValueError."""
+    if ranking_types is None:
+        return rows
+    check_choices("ranking type", ranking_types, RANKING_TYPES)
+    return rows.where(F.col("ranking_type").isin(list(ranking_types)))
+
+
 def dated_rows(rankings: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """The rankings rows with a valid date, given as `day`, and with values in the required columns."""
-    conditions = " AND ".join(f"{name} IS NOT NULL" for name in (*required, "day"))
-    return rankings.selectExpr("*", f"{valid_date('week_date')} AS day").where(conditions)
+    return rankings.withColumn("day", valid_date("week_date")).where(all_of(map(F.isnotnull, [*required, "day"])))
+
+
+def list_sizes(rankings: DataFrame) -> DataFrame:
+    """One row per list, with its `row_count`."""
+    return rankings.groupBy(*LIST_KEY).agg(F.count("*").alias("row_count"))
+
+
+def numbered_lists(rankings: DataFrame) -> DataFrame:
+    """One row per list, with `list_no` (from 1 within a type) and `is_last_list`, ready to be joined."""
+    numbers = {
+        "list_no": F.row_number().over(list_order()),
+        "is_last_list": F.lead("week_date").over(list_order()).isNull(),
+    }
+    return broadcast_if_small(rankings.select(*LIST_KEY).distinct().withColumns(numbers))
 
 
 def with_list_numbers(rows: DataFrame, rankings: DataFrame) -> DataFrame:
-    """Keep the rows of validly dated lists, adding `list_no` (from 1 within a type) and `is_last_list`.
+    """Keep the rows of validly dated lists, adding the columns of `numbered_lists`."""
+    return rows.join(numbered_lists(dated_rows(rankings)), list(LIST_KEY))
+
+
+def rows_of_lists(rankings: DataFrame, lists: DataFrame) -> DataFrame:
+    """The rows of some lists. Unless those are very many, they become a filter that lets the scan skip the rest."""
+    scopes = scopes_of(RANKINGS, lists)
+    if scopes == WHOLE_TABLE:
+        return rankings.join(lists.select(*LIST_KEY), list(LIST_KEY), "left_semi").select(*rankings.columns)
+    return rankings.where(in_scopes(RANKINGS, scopes))
+
 
-    The numbering has at most one row per type and calendar day, whatever the number of players, so
-    it is broadcast.
-    """
-    in_order = "PARTITION BY ranking_type ORDER BY week_date"
-    lists = dated_rows(rankings).select(*LIST_KEY).distinct()
-    numbered = lists.selectExpr(
-        "*", f"row_number() OVER ({in_order}) AS list_no", f"lead(week_date) OVER ({in_order}) IS NULL AS is_last_list"
-    )
-    return rows.join(F.broadcast(numbered), list(LIST_KEY))
+def careers_as_arrays(rows: DataFrame, *fields: str) -> DataFrame:
+    """One row per career, with `weeks`: a struct of the fields for each of its rows, in ascending order."""
+    # Collecting shrinks nothing, so the rows are shuffled as they are instead of being sorted on both sides.
+    weeks = F.sort_array(F.collect_list(F.struct(*fields)))
+    return rows.repartition("player_id").groupBy("player_id", "ranking_type").agg(weeks.alias("weeks"))
 
 
 def birthdays(players: DataFrame) -> DataFrame:
     """Each player's id and `born_on`, which is null without a valid birthdate."""
-    return players.selectExpr("player_id", f"{birth_date('birthdate')} AS born_on")
+    return players.select("player_id", birth_date("birthdate").alias("born_on"))
 
 
 def with_series_label(rows: DataFrame, players: DataFrame) -> DataFrame:
     """Add the `series_label` under which a chart shows each row's player."""
-    named = rows.join(players.select("player_id", "player_name"), "player_id", "left")
-    return named.selectExpr(*rows.columns, f"{series_label()} AS series_label")
+    with_name = rows.join(players.select("player_id", "player_name"), "player_id", "left")
+    return with_name.select(*rows.columns, series_label().alias("series_label"))

@@ -1,120 +1,162 @@
-"""Submitted refresh jobs: whether each request was valid, and how each run ended."""
+"""Submitted refresh jobs: whether each request was valid, how each run ended, and which ran at the same time."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.domain import RANKING_TYPES, TOURNAMENT_TYPES
-from tourledger.functions.sql import array_of, exprs, literal, one_of
+from tourledger.domain import FIRST_SEASON, LAST_SEASON, RANKING_TYPES, TOURNAMENT_TYPES
+from tourledger.functions.columns import first_case
+from tourledger.functions.dates import micros, utc_text
 from tourledger.functions.strict_json import (
     as_integer,
     as_string,
     as_strings,
-    is_falsy,
     is_json_object,
     is_missing,
+    is_truthy,
     json_members,
 )
-from tourledger.functions.text import SPACE, blank_to_null, matches, trimmed
+from tourledger.functions.text import SPACE, blank_to_null, trimmed
 from tourledger.operators.joins import lookup, union_all
-from tourledger.operators.ordering import top_per_group
+from tourledger.operators.ordering import running_total, top_rows
+from tourledger.scratch import checkpoint
 
-# The refresh jobs, the counter that each reports, and the bounds of their parameters.
+# The refresh jobs, the counter that each reports, and the most weeks or players that one may ask for.
 JOB_COUNTERS = {"rankings": "weeks_scraped", "tournaments": "tournaments_scraped", "players": "players_updated"}
 MAX_JOB_ITEMS = 500
-FIRST_SEASON, LAST_SEASON = 1990, 2030
 
 # What the job list shows for a failure without an error text, and for a job without a result line.
 UNKNOWN_ERROR = "Unknown scrape error"
 NO_RESULT_PREFIX = "Scrape subprocess failed: "
 
-_PARAMETERS = ("ranking_type", "max_weeks", "start_year", "end_year", "types", "num_players")
+# What a result line says.
+PAYLOAD_TYPE = "struct<ok:boolean,item_count:bigint,error:string>"
 
+# A run whose end was never recorded is taken to have died after this long.
+LOST_AFTER = timedelta(days=1)
 
-def _request_rules() -> list[tuple[str, str, str]]:
-    """(job type, verdict, what must hold to escape that verdict), in the order they are tried."""
+_PARAMETERS = ("ranking_type", "max_weeks", "start_year", "end_year", "types", "num_players")
 
-    def between(name: str, low: int, high: int) -> str:
-        return f"{as_integer(f'params.{name}')} BETWEEN {low} AND {high}"
 
-    years = " AND ".join(between(name, FIRST_SEASON, LAST_SEASON) for name in ("start_year", "end_year"))
-    unknown_types = f"array_except({as_strings('params.types')}, {array_of(TOURNAMENT_TYPES)})"
+def _request_rules(params: Column) -> list[tuple[str, str, Column]]:
+    """(job type, verdict, what must hold to escape that verdict), in the order they are tried."""
+    weeks, players = as_integer(params["max_weeks"]), as_integer(params["num_players"])
+    start, end = as_integer(params["start_year"]), as_integer(params["end_year"])
+    unknown_types = F.array_except(as_strings(params["types"]), F.lit(list(TOURNAMENT_TYPES)))
     return [
-        ("rankings", "bad_ranking_type", one_of(as_string("params.ranking_type"), RANKING_TYPES)),
-        ("rankings", "bad_limit", f"{is_missing('params.max_weeks')} OR {between('max_weeks', 1, MAX_JOB_ITEMS)}"),
-        ("tournaments", "bad_year", years),
-        ("tournaments", "bad_types", f"array_size({unknown_types}) = 0"),
-        ("tournaments", "year_order", f"{as_integer('params.start_year')} <= {as_integer('params.end_year')}"),
-        ("players", "bad_limit", between("num_players", 1, MAX_JOB_ITEMS)),
+        ("rankings", "bad_ranking_type", as_string(params["ranking_type"]).isin(*RANKING_TYPES)),
+        ("rankings", "bad_limit", is_missing(params["max_weeks"]) | weeks.between(1, MAX_JOB_ITEMS)),
+        ("tournaments", "bad_year", start.between(FIRST_SEASON, LAST_SEASON) & end.between(FIRST_SEASON, LAST_SEASON)),
+        ("tournaments", "bad_types", F.array_size(unknown_types) == 0),
+        ("tournaments", "year_order", start <= end),
+        ("players", "bad_limit", players.between(1, MAX_JOB_ITEMS)),
     ]
 
 
 def validate_job_requests(requests: DataFrame) -> DataFrame:
     """To rows with `job_type` and `params_json`, add a `verdict`: 'ok', or the first reason for rejection."""
-    members = json_members("params_json", ", ".join(f"{name} variant" for name in _PARAMETERS))
-    rejections = " ".join(
-        f"WHEN job_type = {literal(job_type)} AND ({holds}) IS NOT TRUE THEN {literal(verdict)}"
-        for job_type, verdict, holds in _request_rules()
+    job_type = F.col("job_type")
+    params = json_members("params_json", ", ".join(f"{name} variant" for name in _PARAMETERS))
+    rejections = [(~job_type.isin(*JOB_COUNTERS), "unknown_type"), (~is_json_object("params_json"), "bad_json")]
+    for name, verdict, holds in _request_rules(F.col("params")):
+        rejections.append(((job_type == name) & ~holds.eqNullSafe(True), verdict))
+    parsed = requests.withColumn("params", params)
+    return parsed.withColumn("verdict", first_case(rejections).otherwise("ok")).drop("params")
+
+
+def with_payload(lines: DataFrame) -> DataFrame:
+    """Add `payload` to log lines: null, except on a stdout line that is a JSON object with a member `ok`."""
+    text, members = F.col("text"), F.col("members")
+    counters = ", ".join(f"{name}: variant" for name in JOB_COUNTERS.values())
+    has_ok = is_json_object(text) & F.array_contains(F.json_object_keys(text), "ok")
+    payload = F.struct(
+        is_truthy(members["ok"]).alias("ok"),
+        F.coalesce(*(as_integer(members["result"][name]) for name in JOB_COUNTERS.values())).alias("item_count"),
+        blank_to_null(as_string(members["error"])).alias("error"),
     )
-    return requests.selectExpr("*", f"{members} AS params").selectExpr(
-        *requests.columns,
-        f"""CASE WHEN NOT {one_of('job_type', JOB_COUNTERS)} THEN 'unknown_type'
-                 WHEN NOT {is_json_object('params_json')} THEN 'bad_json'
-                 {rejections} ELSE 'ok' END AS verdict""",
+    result = json_members(text, f"ok variant, error variant, result struct<{counters}>")
+    return (
+        lines.withColumn("text", F.when(F.col("log_channel") == "stdout", trimmed("line_text")))
+        .withColumn("members", F.when(has_ok, result))
+        .select(*lines.columns, F.when(members.isNotNull(), payload).alias("payload"))
     )
 
 
 def _log_digests(lines: DataFrame) -> DataFrame:
-    """Per job: its last result line, read into a `payload`, and the channel that best explains a crash."""
-    counters = ", ".join(f"{name}: variant" for name in JOB_COUNTERS.values())
-    members = json_members("text", f"ok variant, error variant, result struct<{counters}>")
-    is_result = f"log_channel = 'stdout' AND {is_json_object('text')} AND array_contains(json_object_keys(text), 'ok')"
-    item_count = ", ".join(as_integer(f"members.result.{name}") for name in JOB_COUNTERS.values())
-    payload = f"""struct(NOT {is_falsy('members.ok')} AS ok, coalesce({item_count}) AS item_count,
-                         {blank_to_null(as_string('members.error'))} AS error)"""
-
-    def has_text(channel: str) -> str:
-        return f"bool_or(log_channel = '{channel}' AND {matches('line_text', f'[^{SPACE}]')})"
-
-    return (
-        lines.selectExpr("*", f"{trimmed('line_text')} AS text")
-        .selectExpr("*", f"CASE WHEN {is_result} THEN {members} END AS members")
-        .groupBy("job_id")
-        .agg(
-            *exprs(
-                f"max_by({payload}, line_no) FILTER (WHERE members IS NOT NULL) AS payload",
-                f"CASE WHEN {has_text('stderr')} THEN 'stderr' WHEN {has_text('stdout')} THEN 'stdout' END AS log_channel",
-            )
-        )
+    """Per job: the `payload` of its last result line, and the `log_channel` that best explains a crash."""
+    has_text = F.col("line_text").rlike(f"[^{SPACE}]")
+    channels = ((F.bool_or(has_text & (F.col("log_channel") == name)), name) for name in ("stderr", "stdout"))
+    return lines.groupBy("job_id").agg(
+        F.max_by("payload", F.when(F.isnotnull("payload"), F.col("line_no"))).alias("payload"),
+        first_case(channels).alias("log_channel"),
     )
 
 
 def job_outcomes(runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """To each run add `job_status`, `item_count` and `error_text`, from its last result line.
+    """To each run add `job_status`, `item_count` and `error_text`, from log lines `with_payload`.
 
     A finished job without a result line has crashed, and its error text is its whole log of one
     channel. Only those logs are put together; any other is reduced line by line where it is read.
     """
-    jobs = runs.join(_log_digests(lines), "job_id", "left")
+    jobs = checkpoint(runs.join(_log_digests(lines), "job_id", "left"))
     crashed = jobs.where("completed_at IS NOT NULL AND payload IS NULL").select("job_id", "log_channel")
+    in_order = F.sort_array(F.collect_set(F.struct("line_no", "line_text")))["line_text"]
     logs = (
-        lookup(lines, crashed, ["job_id", "log_channel"], "left_semi")
+        lookup(lines, crashed, ["log_channel", "job_id"], "left_semi")
         .groupBy("job_id")
-        .agg(F.expr(r"array_join(sort_array(collect_set(struct(line_no, line_text))).line_text, '\n') AS log"))
+        .agg(trimmed(F.array_join(in_order, "\n")).alias("log"))
     )
-    detail = f"coalesce({trimmed('log')}, concat('exit ', coalesce(string(exit_code), 'unknown')))"
-    return jobs.join(logs, "job_id", "left").selectExpr(
+    exit_text = F.concat(F.lit("exit "), F.coalesce(F.col("exit_code").cast("string"), F.lit("unknown")))
+    reported_error = F.coalesce("payload.error", F.lit(UNKNOWN_ERROR))
+    error = F.nvl2("payload", reported_error, F.concat(F.lit(NO_RESULT_PREFIX), F.coalesce("log", exit_text)))
+    status = F.when(F.isnull("completed_at"), "running").when(F.col("payload.ok"), "completed").otherwise("failed")
+    return jobs.join(logs, "job_id", "left").select(
         *runs.columns,
-        "CASE WHEN completed_at IS NULL THEN 'running' WHEN payload.ok THEN 'completed' ELSE 'failed' END AS job_status",
-        "CASE WHEN job_status = 'completed' THEN payload.item_count END AS item_count",
-        f"""CASE WHEN job_status != 'failed' THEN NULL
-                 WHEN payload IS NULL THEN concat({literal(NO_RESULT_PREFIX)}, {detail})
-                 ELSE coalesce(payload.error, {literal(UNKNOWN_ERROR)}) END AS error_text""",
+        status.alias("job_status"),
+        F.when(status == "completed", F.col("payload.item_count")).alias("item_count"),
+        F.when(status == "failed", error).alias("error_text"),
     )
 
 
 def recent_jobs(runs: DataFrame, lines: DataFrame, count: int = 20) -> DataFrame:
     """Every running job, and the latest finished ones placed from the newest, each with its outcome."""
-    finished = top_per_group(runs.where("completed_at IS NOT NULL"), [], "completed_at DESC, job_id DESC", count)
-    their_lines = lines.join(finished, "job_id", "left_semi")
-    listed = job_outcomes(union_all([finished, runs.where("completed_at IS NULL")]), their_lines)
-    return listed.selectExpr("job_id", "place", "job_type", "started_at", "completed_at", "job_status", "item_count", "error_text")
+    finished = top_rows(runs.where("completed_at IS NOT NULL"), [F.desc("completed_at"), F.desc("job_id")], count)
+    their_lines = with_payload(lines.join(finished, "job_id", "left_semi"))
+    return job_outcomes(union_all([finished, runs.where("completed_at IS NULL")]), their_lines).select(
+        "job_id", "place", "job_type", "started_at", "completed_at", "job_status", "item_count", "error_text"
+    )
+
+
+def job_health(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each job type and UTC month of submission: how the runs ended, what they loaded and how long they took."""
+    seconds = (F.unix_micros("completed_at") - F.unix_micros("started_at")) / 1e6
+    statuses = ("completed", "failed", "running")
+    return (
+        job_outcomes(runs, with_payload(lines))
+        .groupBy("job_type", F.substring(utc_text("started_at"), 1, 7).alias("start_month"))
+        .agg(
+            F.count("*").alias("run_count"),
+            *(F.count_if(F.col("job_status") == status).alias(f"{status}_count") for status in statuses),
+            F.try_sum("item_count").alias("item_total"),
+            F.avg(seconds).alias("mean_seconds"),
+        )
+    )
+
+
+def overlapping_jobs(runs: DataFrame, lost_after: timedelta = LOST_AFTER) -> DataFrame:
+    """For each run, how many earlier ones were still going when it started; only one should write at a time.
+
+    Starts and ends form one sequence whose running total is the answer, so runs are never paired.
+    A run that ends at the instant another starts doesn't overlap it.
+    """
+    start = F.unix_micros("started_at")
+    end = F.coalesce(F.unix_micros("completed_at"), start + micros(lost_after))
+    occupies = (end > start).cast("bigint")
+    steps = F.stack(F.lit(2), start, F.lit(True), occupies, end, F.lit(False), -occupies)
+    events = runs.select("job_id", "job_type", "started_at", steps.alias("moment", "is_start", "change"))
+    return (
+        running_total(events, ["moment", "is_start", "job_id"], "change", "jobs_running")
+        .where("is_start")
+        .select("job_id", "job_type", "started_at", "jobs_running", (F.col("jobs_running") > 0).alias("store_busy"))
+    )

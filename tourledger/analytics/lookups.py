@@ -3,18 +3,17 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tourledger.analytics.history import CAREER_ORDER
-from tourledger.analytics.standings import of_ranking_types
-from tourledger.domain import CAREER_KEY, check_limit
+from tourledger.analytics.history import career_order, of_ranking_types
+from tourledger.domain import check_limit
 from tourledger.functions import bios
-from tourledger.functions.sql import array_of, exprs, literal, one_of
-from tourledger.functions.text import matches
 from tourledger.operators.joins import union_all
+from tourledger.operators.ordering import place_in
 from tourledger.operators.text_joins import substring_join
+from tourledger.scratch import materialize
 
 MAX_LISTED_PLAYERS = 500
 
@@ -22,21 +21,21 @@ MAX_LISTED_PLAYERS = 500
 _DOLLAR_OR_LITERAL = re.compile(r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\$", re.DOTALL)
 
 
+def _anchored_to_the_very_end(pattern: str) -> str:
+    """On the JVM `$` also matches before a final line break; a search means the end of the text."""
+    return _DOLLAR_OR_LITERAL.sub(lambda found: r"\z" if found[0] == "$" else found[0], pattern)
+
+
 def _matching(rows: DataFrame, column: str, pattern: str) -> DataFrame:
     """The rows whose lower-cased column matches the lower-cased regular expression anywhere."""
     if not pattern:
         raise ValueError("the search pattern is empty")
     pattern = _anchored_to_the_very_end(pattern.lower())
     try:
-        rows.sparkSession.sparkContext._jvm.java.util.regex.Pattern.compile(pattern)
-    except IllegalArgumentException as error:
+        rows.sparkSession.sql("SELECT text RLIKE ? FROM VALUES ('') AS sample(text)", args=[pattern]).first()
+    except SparkRuntimeException as error:
         raise ValueError(f"invalid search pattern {pattern!r}") from error
-    return rows.where(matches(f"lower({column})", pattern))
-
-
-def _anchored_to_the_very_end(pattern: str) -> str:
-    """On the JVM `$` also matches before a final line break; a search means the end of the text."""
-    return _DOLLAR_OR_LITERAL.sub(lambda found: r"\z" if found[0] == "$" else found[0], pattern)
+    return rows.where(F.lower(column).rlike(pattern))
 
 
 def search_players(players: DataFrame, pattern: str) -> DataFrame:
@@ -52,54 +51,58 @@ def filter_players(
     if country:
         players = _matching(players, "country", country)
     if has_bio is not None:
-        players = players.where(bios.has_bio() if has_bio else f"NOT {bios.has_bio()}")
+        players = players.where(bios.has_bio() if has_bio else ~bios.has_bio())
     return players.orderBy("player_id").limit(limit) if limit else players
 
 
-def filter_tournaments(tournaments: DataFrame, season: int | None = None, tournament_type: str | None = None) -> DataFrame:
+def filter_tournaments(
+    tournaments: DataFrame, season: int | None = None, tournament_type: str | None = None
+) -> DataFrame:
     """Tournaments by season, by type, or both. Zero, empty text and None don't filter."""
     for column, value in (("season", season), ("tournament_type", tournament_type)):
         if value:
-            tournaments = tournaments.where(f"{column} = {literal(value)}")
+            tournaments = tournaments.where(F.col(column) == value)
     return tournaments
 
 
 def lookup_players(id_lists: DataFrame, players: DataFrame) -> DataFrame:
     """Answer rows of (request_id, player_ids) with the known players, placed in the order asked for."""
-    asked = id_lists.selectExpr("request_id", "posexplode(player_ids) AS (position, player_id)")
-    return asked.join(players, "player_id").selectExpr(
-        "request_id", "bigint(row_number() OVER (PARTITION BY request_id ORDER BY position)) AS place", *players.columns
-    )
+    asked = id_lists.select("request_id", F.posexplode_outer("player_ids").alias("position", "player_id"))
+    as_asked = Window.partitionBy("request_id").orderBy("position")
+    return asked.join(players, "player_id").select("request_id", place_in(as_asked), *players.columns)
 
 
 def players_by_ids(players: DataFrame, player_ids: Sequence[str]) -> DataFrame:
     """Some players in the order asked for: unknown ids vanish and repeated ones repeat."""
-    request = players.sparkSession.sql(f"SELECT 0 AS request_id, cast({array_of(player_ids)} AS array<string>) AS player_ids")
-    found = lookup_players(request, players.where(one_of("player_id", player_ids)))
+    ids = list(player_ids)
+    request = players.sparkSession.range(1).select("id", F.lit(ids).cast("array<string>"))
+    found = lookup_players(request.toDF("request_id", "player_ids"), players.where(F.col("player_id").isin(ids)))
     return found.orderBy("place").drop("request_id", "place")
 
 
-def _in_date_order(rankings: DataFrame) -> DataFrame:
-    return rankings.selectExpr("*", f"bigint(row_number() OVER ({CAREER_ORDER})) AS place")
-
-
 def player_histories(rankings: DataFrame, ranking_type: str, player_ids: Sequence[str]) -> DataFrame:
     """The full histories of some players, with `place` counting each one's rows by date."""
-    return _in_date_order(of_ranking_types(rankings, [ranking_type]).where(one_of("player_id", player_ids)))
+    rows = of_ranking_types(rankings, [ranking_type]).where(F.col("player_id").isin(list(player_ids)))
+    return rows.select("*", place_in(career_order("week_date")))
 
 
 def requested_histories(requests: DataFrame, rankings: DataFrame) -> DataFrame:
     """Like `player_histories`, for everyone named in rows of (ranking_type, player_ids), each once."""
-    careers = requests.selectExpr("ranking_type", "explode(player_ids) AS player_id").distinct()
-    return _in_date_order(rankings.join(careers, list(CAREER_KEY), "left_semi").selectExpr(*rankings.columns))
+    careers = requests.select(F.explode_outer("player_ids").alias("player_id"), "ranking_type").distinct()
+    rows = rankings.join(careers, careers.columns, "left_semi")
+    return rows.select(*rankings.columns, place_in(career_order("week_date")))
 
 
 def search_term_matches(searches: DataFrame, players: DataFrame) -> DataFrame:
     """For each lower-case `term` searched for: how often, and how many players' names contain it literally."""
-    terms = searches.groupBy("term").agg(F.expr("count(*) AS requests"))
-    names = players.selectExpr("player_id", "lower(player_name) AS name")
+    terms = materialize(searches.groupBy("term").agg(F.count("*").alias("requests")), "search-terms")
+    names = players.select("player_id", F.lower("player_name").alias("name"))
     return (
         union_all([terms, substring_join(names, "name", terms).drop("name")])
         .groupBy("term")
-        .agg(*exprs("max(requests) AS request_count", "count(player_id) AS match_count", "min(player_id) AS first_player_id"))
+        .agg(
+            F.max("requests").alias("request_count"),
+            F.count("player_id").alias("match_count"),
+            F.min("player_id").alias("first_player_id"),
+        )
     )

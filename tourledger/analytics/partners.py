@@ -3,38 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.analytics.titles import WINNER_IDS
+from tourledger.analytics.titles import winner_ids
 from tourledger.domain import TOURNAMENT_TYPES
 from tourledger.functions.labels import type_of_tier, type_tier
-from tourledger.functions.sql import exprs, literal
-from tourledger.operators.graphs import connected_components, nearest_sources, pairs_in_array
+from tourledger.operators.graphs import both_ways, connected_components, nearest_sources, pairs_in_array
 from tourledger.operators.joins import lookup, union_all
-from tourledger.scratch import materialize
+from tourledger.scratch import checkpoint
 
 
 def _teams(tournaments: DataFrame) -> DataFrame:
-    return tournaments.where("doubles_winner_ids IS NOT NULL").selectExpr(
-        "season", "tournament_type", f"sort_array({WINNER_IDS['doubles']}) AS team"
-    )
+    with_team = tournaments.where("doubles_winner_ids IS NOT NULL")
+    return with_team.select("season", "tournament_type", F.sort_array(winner_ids("doubles")).alias("team"))
 
 
 def _members(teams: DataFrame) -> DataFrame:
-    return teams.selectExpr("explode(team) AS node")
+    return teams.select(F.explode("team").alias("node"))
+
+
+def _edges(teams: DataFrame) -> DataFrame:
+    return pairs_in_array(teams.select("team"), "team").distinct()
 
 
 def doubles_partnerships(tournaments: DataFrame) -> DataFrame:
     """Every pair that won a doubles title together, with their record."""
     return (
         pairs_in_array(_teams(tournaments), "team")
-        .groupBy(*exprs("a AS player_a", "b AS player_b"))
+        .groupBy(F.col("a").alias("player_a"), F.col("b").alias("player_b"))
         .agg(
-            *exprs(
-                "count(*) AS title_count",
-                "min(season) AS first_season",
-                "max(season) AS last_season",
-                "count(DISTINCT season) AS season_count",
-                f"{type_of_tier(f'min({type_tier("tournament_type")})')} AS best_type",
-            )
+            F.count("*").alias("title_count"),
+            F.min("season").alias("first_season"),
+            F.max("season").alias("last_season"),
+            F.count_distinct("season").alias("season_count"),
+            type_of_tier(F.min(type_tier("tournament_type"))).alias("best_type"),
         )
     )
 
@@ -42,26 +42,20 @@ def doubles_partnerships(tournaments: DataFrame) -> DataFrame:
 def partner_circles(tournaments: DataFrame) -> DataFrame:
     """Each champion's circle (everyone a chain of partnerships leads to), named by its least id."""
     teams = _teams(tournaments)
-    edges = pairs_in_array(teams.select("team"), "team").distinct()
+    edges = checkpoint(_edges(teams))
     champions = (
-        union_all([_members(teams), edges.selectExpr("stack(2, a, b, b, a) AS (node, partner)")])
-        .groupBy("node")
-        .agg(F.expr("count(partner) AS partner_count"))
+        union_all([_members(teams), both_ways(edges)]).groupBy("node").agg(F.count("neighbour").alias("partner_count"))
     )
-    members = materialize(
-        champions.join(connected_components(edges), "node", "left").selectExpr(
-            "node AS player_id", "coalesce(component, node) AS component", "partner_count"
-        ),
-        "circles",
+    grouped = champions.join(connected_components(edges), "node", "left")
+    members = checkpoint(grouped.withColumn("component", F.coalesce("component", "node")))
+    circles = members.groupBy("component").agg(F.min("node").alias("circle_id"), F.count("*").alias("circle_size"))
+    return lookup(members, circles, ["component"]).select(
+        F.col("node").alias("player_id"), "circle_id", "circle_size", "partner_count"
     )
-    circles = members.groupBy("component").agg(*exprs("min(player_id) AS circle_id", "count(*) AS circle_size"))
-    return lookup(members, circles, ["component"]).select("player_id", "circle_id", "circle_size", "partner_count")
 
 
 def partner_distance(tournaments: DataFrame, source_type: str = TOURNAMENT_TYPES[0]) -> DataFrame:
     """How many partnerships lie between each champion and the nearest champion of one tournament type."""
     teams = _teams(tournaments)
-    sources = _members(teams.where(f"tournament_type = {literal(source_type)}"))
-    reached = nearest_sources(sources, pairs_in_array(teams.select("team"), "team").distinct())
-    champions = _members(teams).distinct()
-    return champions.join(reached, "node", "left").selectExpr("node AS player_id", "hops", "source AS nearest_source_id")
+    reached = nearest_sources(_members(teams.where(F.col("tournament_type") == source_type)), _edges(teams))
+    return _members(teams).distinct().join(reached, "node", "left").toDF("player_id", "hops", "nearest_source_id")

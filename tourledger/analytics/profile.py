@@ -1,5 +1,6 @@
 """What the store holds: size, coverage, freshness, distributions and leaderboards."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,10 @@ from tourledger.domain import BIO_FIELDS, RANKING_TYPES
 from tourledger.functions.bios import has_bio
 from tourledger.functions.dates import valid_date
 from tourledger.functions.numbers import rounded_percent
-from tourledger.functions.sql import exprs, literal
+from tourledger.functions.text import blank_to_null
 from tourledger.operators.joins import labelled, union_all
-from tourledger.operators.ordering import accumulate, exact_quantile, top_per_group
+from tourledger.operators.ordering import accumulate, exact_quantile, top_per_group, top_rows
+from tourledger.scratch import checkpoint
 
 # A ranking history that is more than this many days old is in danger, or worth a warning.
 STALE_DANGER_DAYS = 14
@@ -32,124 +34,121 @@ _NUMERIC_COLUMNS = {
 
 
 def _rankings_summary(rankings: DataFrame, today: date) -> DataFrame:
-    # Wrapping a value in a struct makes null count as one more distinct value.
-    players = rankings.agg(F.expr("count(DISTINCT struct(player_id))"))
-    weeks = rankings.groupBy("week_date").agg(F.expr("count(*) AS size"))
-    return (
-        weeks.agg(
-            *exprs(
-                "coalesce(sum(size), 0) AS row_count",
-                "count(*) AS unique_weeks",
-                "concat(min(week_date), ' to ', max(week_date)) AS date_range",
-                "max(week_date) AS latest_date",
-            )
-        )
-        .select("row_count", players.scalar().alias("unique_players"), "unique_weeks", "date_range", "latest_date")
-        .selectExpr(
-            "*",
-            f"bigint(datediff({literal(today)}, {valid_date('left(latest_date, 10)')})) AS stale_days",
-            f"""CASE WHEN stale_days > {STALE_DANGER_DAYS} THEN 'danger'
-                     WHEN stale_days > {STALE_WARNING_DAYS} THEN 'warn' END AS stale_class""",
-        )
+    # One pass gives a row per player and a row per week; a null id is a player like any other.
+    groups = rankings.groupingSets([["player_id"], ["week_date"]], "player_id", "week_date").agg(
+        (F.grouping("player_id") == 1).alias("is_week"), F.count("*").alias("size")
+    )
+    is_week, latest = F.col("is_week"), F.max("week_date")
+    stale_days = F.datediff(F.lit(today), valid_date(F.substring(latest, 1, 10))).cast("bigint")
+    stale_class = F.when(stale_days > STALE_DANGER_DAYS, "danger").when(stale_days > STALE_WARNING_DAYS, "warn")
+    return groups.agg(
+        F.zeroifnull(F.sum(F.when(is_week, F.col("size")))).alias("row_count"),
+        F.count_if(~is_week).alias("unique_players"),
+        F.count_if(is_week).alias("unique_weeks"),
+        F.concat(F.min("week_date"), F.lit(" to "), latest).alias("date_range"),
+        latest.alias("latest_date"),
+        stale_days.alias("stale_days"),
+        stale_class.alias("stale_class"),
     )
 
 
 def _players_summary(players: DataFrame) -> DataFrame:
-    with_bio = f"count_if({has_bio()})"
+    everyone, with_bio, with_birthdate = F.count("*"), F.count_if(has_bio()), F.count("birthdate")
     return players.agg(
-        *exprs(
-            "count(*) AS row_count",
-            f"{with_bio} AS with_bio",
-            f"{rounded_percent(with_bio, 'count(*)')} AS bio_pct",
-            "count(birthdate) AS with_birthdate",
-            f"{rounded_percent('count(birthdate)', 'count(*)')} AS birthdate_pct",
-            "count(DISTINCT country) AS countries",
-        )
+        everyone.alias("row_count"),
+        with_bio.alias("with_bio"),
+        rounded_percent(with_bio, everyone).alias("bio_pct"),
+        with_birthdate.alias("with_birthdate"),
+        rounded_percent(with_birthdate, everyone).alias("birthdate_pct"),
+        F.count_distinct("country").alias("countries"),
     )
 
 
 def _tournaments_summary(tournaments: DataFrame) -> DataFrame:
     types = tournaments.groupBy("tournament_type").agg(
-        *exprs("count(*) AS size", "count(singles_winner_name) AS winners", "min(season) AS first", "max(season) AS last")
+        F.count("*").alias("size"),
+        F.count("singles_winner_name").alias("winners"),
+        F.min("season").alias("first"),
+        F.max("season").alias("last"),
     )
-    type_counts = "transform(sort_array(collect_list(struct(tournament_type, size))), t -> concat(t.tournament_type, ':', t.size))"
+    entry = F.struct("tournament_type", F.concat_ws(":", "tournament_type", "size").alias("text"))
+    events, with_winners = F.zeroifnull(F.sum("size")), F.zeroifnull(F.sum("winners"))
     return types.agg(
-        *exprs(
-            "coalesce(sum(size), 0) AS row_count",
-            "concat(min(first), '-', max(last)) AS year_range",
-            f"nullif(array_join({type_counts}, ','), '') AS type_counts",
-            "coalesce(sum(winners), 0) AS with_winners",
-        )
-    ).selectExpr("*", f"{rounded_percent('with_winners', 'row_count')} AS winner_pct")
+        events.alias("row_count"),
+        F.concat(F.min("first"), F.lit("-"), F.max("last")).alias("year_range"),
+        blank_to_null(F.array_join(F.sort_array(F.collect_list(entry))["text"], ",")).alias("type_counts"),
+        with_winners.alias("with_winners"),
+        rounded_percent(with_winners, events).alias("winner_pct"),
+    )
 
 
 def data_summary(datasets: dict[str, DataFrame], today: date) -> DataFrame:
     """One row per dataset with its size, coverage and freshness; figures of other datasets are null."""
-    summaries = {name: _rankings_summary(datasets[name], today) for name in _RANKING_DATASETS} | {
+    summaries = {
+        **{name: _rankings_summary(datasets[name], today) for name in _RANKING_DATASETS},
         "players": _players_summary(datasets["players"]),
         "tournaments": _tournaments_summary(datasets["tournaments"]),
     }
     return labelled("dataset", summaries)
 
 
+def _filled_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    counts = rows.agg(F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in columns))
+    return counts.unpivot("row_count", list(columns), "column_name", "filled_count")
+
+
 def column_completeness(datasets: dict[str, DataFrame]) -> DataFrame:
     """How many rows have a value in each optional column, in one pass per dataset."""
+    counts = {name: _filled_counts(datasets[name], columns) for name, columns in _OPTIONAL_COLUMNS.items()}
+    percent = F.zeroifnull(F.try_divide(100.0 * F.col("filled_count"), "row_count"))
+    return labelled("dataset", counts).select(
+        "dataset", "column_name", "row_count", "filled_count", percent.alias("filled_pct")
+    )
 
-    def counted(name: str, columns: tuple[str, ...]) -> DataFrame:
-        counts = ", ".join(f"struct({literal(column)}, count(*), count({column}))" for column in columns)
-        totals = datasets[name].agg(F.expr(f"array({counts}) AS counts"))
-        return totals.selectExpr("inline(counts) AS (column_name, row_count, filled_count)")
 
-    return labelled("dataset", {name: counted(name, columns) for name, columns in _OPTIONAL_COLUMNS.items()}).selectExpr(
-        "*", "coalesce(try_divide(100D * filled_count, row_count), 0) AS filled_pct"
-    )
+def _column_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column and value. A further row without `present` keeps each column of an empty dataset."""
+    values = rows.unpivot([], list(columns), "column_name", "value").withColumn("present", F.lit(True))
+    names = rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
+    return union_all([values, names])
 
 
 def numeric_profile(datasets: dict[str, DataFrame]) -> DataFrame:
     """Count, extremes, mean and exact median of each numeric column, all from one histogram."""
-
-    def values(name: str, columns: tuple[str, ...]) -> DataFrame:
-        pairs = ", ".join(f"{literal(column)}, {column}" for column in columns)
-        return datasets[name].selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)", "1 AS weight")
-
-    # A weightless row per column keeps an empty dataset in the result.
-    listed = ", ".join(f"('{name}', '{column}', 0)" for name, columns in _NUMERIC_COLUMNS.items() for column in columns)
-    placeholders = datasets["players"].sparkSession.sql(f"VALUES {listed} AS columns(dataset, column_name, weight)")
-    stacked = labelled("dataset", {name: values(name, columns) for name, columns in _NUMERIC_COLUMNS.items()})
     group = ["dataset", "column_name"]
+    values = {name: _column_values(datasets[name], columns) for name, columns in _NUMERIC_COLUMNS.items()}
     histogram = (
-        union_all([stacked, placeholders])
+        labelled("dataset", values)
         .groupBy(*group, "value")
-        .agg(*exprs("sum(weight) AS rows", "count(value) AS frequency"))
+        .agg(F.count("present").alias("rows"), F.count("value").alias("frequency"))
     )
+    exact_sum = F.sum(F.col("value").cast("decimal(19, 0)") * F.col("frequency"))
     return (
-        accumulate(histogram, group, "value")
+        accumulate(checkpoint(histogram), group, "value")
         .groupBy(*group)
         .agg(
-            *exprs(
-                "sum(rows) AS row_count",
-                "sum(frequency) AS value_count",
-                "min(value) AS min_value",
-                "max(value) AS max_value",
-                "try_divide(double(sum(cast(value AS decimal(19, 0)) * frequency)), sum(frequency)) AS mean_value",
-                f"{exact_quantile('value', 0.5)} AS median_value",
-            )
+            F.sum("rows").alias("row_count"),
+            F.sum("frequency").alias("value_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.try_divide(exact_sum.cast("double"), F.sum("frequency")).alias("mean_value"),
+            exact_quantile("value", 0.5).alias("median_value"),
         )
     )
 
 
 def _value_counts(rows: DataFrame, column: str, name: str) -> DataFrame:
-    return rows.where(f"{column} IS NOT NULL").groupBy(F.expr(f"{column} AS {name}")).agg(F.expr("count(*) AS row_count"))
+    return rows.where(F.isnotnull(column)).groupBy(column).count().toDF(name, "row_count")
 
 
 def category_counts(players: DataFrame, tournaments: DataFrame, recent_seasons: int = 5) -> DataFrame:
     """Rows per playing hand, backhand and tournament type, and tournaments in each of the latest seasons."""
-    seasons = _value_counts(tournaments, "season", "season").orderBy(F.desc("season")).limit(recent_seasons)
+    seasons = _value_counts(tournaments, "season", "category").orderBy(F.desc("category")).limit(recent_seasons)
     breakdowns = {
         "handedness": _value_counts(players, "handedness", "category"),
         "backhand": _value_counts(players, "backhand", "category"),
         "tournament_type": _value_counts(tournaments, "tournament_type", "category"),
-        "recent_season": seasons.selectExpr("string(season) AS category", "row_count"),
+        "recent_season": seasons.withColumn("category", F.col("category").cast("string")),
     }
     return labelled("breakdown", breakdowns)
 
@@ -159,10 +158,10 @@ def top_players_by_points(rankings: DataFrame, count: int = 10) -> DataFrame:
     peaks = (
         rankings.where("player_id IS NOT NULL AND points IS NOT NULL")
         .groupBy("ranking_type", "player_id")
-        .agg(F.expr("max(points) AS max_points"))
+        .agg(F.max("points").alias("max_points"))
     )
-    top = top_per_group(peaks, ["ranking_type"], "max_points DESC, player_id", count)
-    return top.selectExpr("ranking_type", "place", "player_id", "max_points")
+    top = top_per_group(peaks, ["ranking_type"], [F.desc("max_points"), "player_id"], count)
+    return top.select("ranking_type", "place", "player_id", "max_points")
 
 
 def top_countries(players: DataFrame, tournaments: DataFrame, count: int = 10) -> DataFrame:
@@ -171,17 +170,18 @@ def top_countries(players: DataFrame, tournaments: DataFrame, count: int = 10) -
         "players": _value_counts(players, "country", "country"),
         "tournaments": _value_counts(tournaments, "country_code", "country"),
     }
-    top = top_per_group(labelled("dataset", counts), ["dataset"], "row_count DESC, country", count)
-    return top.selectExpr("dataset", "place", "country", "row_count")
+    top = top_per_group(labelled("dataset", counts), ["dataset"], [F.desc("row_count"), "country"], count)
+    return top.select("dataset", "place", "country", "row_count")
 
 
 def top_title_winners(tournaments: DataFrame, count: int = 10) -> DataFrame:
     """The most frequent singles champions. An id listed under two names counts as two champions."""
     champions = (
         tournaments.where("singles_winner_id IS NOT NULL")
-        .groupBy(*exprs("singles_winner_id AS player_id", "singles_winner_name AS name"))
-        .agg(F.expr("count(*) AS title_count"))
-    )
-    return top_per_group(champions, [], "title_count DESC, player_id, name", count).selectExpr(
-        "place", "player_id", "if(name != '', name, concat('ID: ', player_id)) AS display_name", "title_count"
+        .groupBy("singles_winner_id", "singles_winner_name")
+        .count()
+        .toDF("player_id", "name", "title_count")
     )
+    display_name = F.coalesce(blank_to_null("name"), F.concat(F.lit("ID: "), "player_id"))
+    top = top_rows(champions, [F.desc("title_count"), "player_id", "name"], count)
+    return top.select("place", "player_id", display_name.alias("display_name"), "title_count")

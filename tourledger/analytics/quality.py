@@ -1,76 +1,75 @@
 """Faults in the stored tables that nothing else would report."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.analytics.history import dated_rows
+from tourledger.analytics.history import dated_rows, list_order, list_sizes
 from tourledger.analytics.titles import titles
 from tourledger.functions.dates import birth_date, valid_date
-from tourledger.functions.sql import literal, struct_of
+from tourledger.functions.strict_json import to_json_with_nulls
 from tourledger.functions.text import folded
-from tourledger.operators.joins import lookup, union_all
+from tourledger.operators.joins import labelled, lookup, union_all
 from tourledger.operators.text_joins import near_text_pairs
 from tourledger.scratch import materialize
-from tourledger.sources.tables import PLAYERS, RANKINGS, TOURNAMENTS, Table
-
-# For each table, its rules and the condition under which a row breaks each. `matched` is null for a
-# ranking without a player and a player without a ranking, and true for a tournament with an unknown winner.
-_RULES = {
-    RANKINGS.name: {
-        "ranking_no_id": "player_id IS NULL",
-        "ranking_unknown_player": "player_id IS NOT NULL AND matched IS NULL",
-        "ranking_bad_date": f"{valid_date('week_date')} IS NULL",
-        "ranking_missing_metric": "player_rank IS NULL OR points IS NULL",
-    },
-    PLAYERS.name: {
-        "player_never_ranked": "matched IS NULL",
-        "player_bad_birthdate": f"birthdate IS NOT NULL AND {birth_date('birthdate')} IS NULL",
-    },
-    TOURNAMENTS.name: {
-        "tournament_bad_date": f"{valid_date('start_date')} IS NULL OR {valid_date('end_date')} IS NULL",
-        "tournament_reversed": f"{valid_date('end_date')} < {valid_date('start_date')}",
-        "tournament_unknown_winner": "matched",
-    },
-}
-
-
-def _offences(table: Table, rows: DataFrame, matches: DataFrame) -> DataFrame:
-    rules = _RULES[table.name]
-    verdicts = ", ".join(f"{literal(name)}, {condition}" for name, condition in rules.items())
+from tourledger.sources.tables import PLAYERS, RANKINGS, STORED_TABLES, TOURNAMENTS, Table
+
+
+def _rules(table: Table) -> dict[str, Column]:
+    """A table's rules, each with the condition under which a row breaks it.
+
+    `listed` is true for a ranking of a known player, for a player with a ranking, and for a
+    tournament with an unknown winner.
+    """
+    listed = F.isnotnull("listed")
+    if table == RANKINGS:
+        return {
+            "ranking_no_id": F.isnull("player_id"),
+            "ranking_unknown_player": F.isnotnull("player_id") & ~listed,
+            "ranking_bad_date": valid_date("week_date").isNull(),
+            "ranking_missing_metric": F.isnull("player_rank") | F.isnull("points"),
+        }
+    if table == PLAYERS:
+        return {
+            "player_never_ranked": ~listed,
+            "player_bad_birthdate": F.isnotnull("birthdate") & birth_date("birthdate").isNull(),
+        }
+    start, end = valid_date("start_date"), valid_date("end_date")
+    return {
+        "tournament_bad_date": start.isNull() | end.isNull(),
+        "tournament_reversed": end < start,
+        "tournament_unknown_winner": listed,
+    }
+
+
+def _offences(table: Table, rows: DataFrame, listed: DataFrame) -> DataFrame:
+    broken = F.array(*(F.when(condition, name) for name, condition in _rules(table).items()))
     return (
-        lookup(rows, matches.selectExpr("*", "true AS matched"), matches.columns, "left")
-        .selectExpr(*table.key, f"stack({len(rules)}, {verdicts}) AS (rule_name, broken)")
-        .where("broken")
-        .selectExpr(
-            f"{literal(table.name)} AS table_name",
-            "rule_name",
-            f"to_json({struct_of(table.key)}, map('ignoreNullFields', 'false')) AS row_key",
-        )
+        lookup(rows, listed.withColumn("listed", F.lit(True)), listed.columns, "left")
+        .withColumn("rule_name", F.explode(broken))
+        .where("rule_name IS NOT NULL")
+        .select("rule_name", to_json_with_nulls(F.struct(*table.key)).alias("row_key"))
     )
 
 
 def integrity_offences(rankings: DataFrame, players: DataFrame, tournaments: DataFrame) -> DataFrame:
     """One row for each stored row and rule that it breaks, with the row's key as a JSON object."""
     unknown_winners = titles(tournaments).join(players, "player_id", "left_anti")
-    return union_all(
-        [
-            _offences(RANKINGS, rankings, players.select("player_id")),
-            _offences(PLAYERS, players, rankings.select("player_id").distinct()),
-            _offences(TOURNAMENTS, tournaments, unknown_winners.select(*TOURNAMENTS.key).distinct()),
-        ]
-    )
+    offences = {
+        RANKINGS.name: _offences(RANKINGS, rankings, players.select("player_id")),
+        PLAYERS.name: _offences(PLAYERS, players, rankings.select("player_id").distinct()),
+        TOURNAMENTS.name: _offences(TOURNAMENTS, tournaments, unknown_winners.select(*TOURNAMENTS.key).distinct()),
+    }
+    return labelled("table_name", offences)
 
 
 def count_offences(offences: DataFrame, rankings: DataFrame, players: DataFrame, tournaments: DataFrame) -> DataFrame:
     """For every rule, how many rows were checked and how many of them break it."""
     checked = union_all(
-        rows.agg(F.expr("count(*) AS checked_rows")).selectExpr(
-            f"explode(array({', '.join(map(literal, _RULES[table.name]))})) AS rule_name", "checked_rows"
-        )
-        for table, rows in ((RANKINGS, rankings), (PLAYERS, players), (TOURNAMENTS, tournaments))
+        rows.groupBy().count().select(F.explode(F.lit(list(_rules(table)))), "count").toDF("rule_name", "checked_rows")
+        for table, rows in zip(STORED_TABLES, (rankings, players, tournaments))
     )
-    broken = offences.groupBy("rule_name").agg(F.expr("count(*) AS broken"))
-    return checked.join(broken, "rule_name", "left").selectExpr("rule_name", "checked_rows", "coalesce(broken, 0) AS bad_rows")
+    broken = offences.groupBy("rule_name").agg(F.count("*").alias("bad_rows"))
+    return checked.join(broken, "rule_name", "left").fillna({"bad_rows": 0})
 
 
 def truncated_lists(rankings: DataFrame, neighbours: int = 4) -> DataFrame:
@@ -78,42 +77,37 @@ def truncated_lists(rankings: DataFrame, neighbours: int = 4) -> DataFrame:
 
     A refresh never fetches such a list again, because one stored row is enough to cover a week.
     """
-
-    def sizes(frame: str) -> str:
-        return f"collect_list(row_count) OVER (PARTITION BY ranking_type ORDER BY week_date ROWS BETWEEN {frame})"
-
-    earlier, later = sizes(f"{neighbours:d} PRECEDING AND 1 PRECEDING"), sizes(f"1 FOLLOWING AND {neighbours:d} FOLLOWING")
+    earlier, later = (
+        F.collect_list("row_count").over(list_order().rowsBetween(*span))
+        for span in ((-neighbours, -1), (1, neighbours))
+    )
+    middle = (F.size("around") - 1) / 2
+    lower, upper = (F.get("around", rounded(middle).cast("int")) for rounded in (F.floor, F.ceil))
     return (
-        dated_rows(rankings)
-        .groupBy("ranking_type", "week_date")
-        .agg(F.expr("count(*) AS row_count"))
-        .selectExpr("*", f"sort_array(concat({earlier}, {later})) AS around")
-        .selectExpr(
-            "* EXCEPT (around)",
-            "(get(around, (size(around) - 1) div 2) + get(around, size(around) div 2)) / 2 AS typical_count",
-            "coalesce(row_count < typical_count / 2, false) AS suspect",
-        )
+        list_sizes(dated_rows(rankings))
+        .withColumn("around", F.sort_array(F.concat(earlier, later)))
+        .withColumn("typical_count", (lower + upper) / 2)
+        .withColumn("suspect", F.coalesce(F.col("row_count") < F.col("typical_count") / 2, F.lit(False)))
+        .drop("around")
     )
 
 
 def duplicate_player_candidates(players: DataFrame) -> DataFrame:
     """All pairs of players born on the same day whose names, reduced to a-z, are at most two edits apart."""
-    people = materialize(
-        players.selectExpr("player_id", "player_name", f"string({birth_date('birthdate')}) AS born_on")
-        .where("born_on IS NOT NULL")
-        .select("player_id", "born_on", F.regexp_replace(folded("player_name"), "[^a-z]", "").alias("name")),
-        "folded-names",
-    ).where("name != ''")
+    born = players.withColumn("born_on", birth_date("birthdate").cast("string")).where("born_on IS NOT NULL")
+    letters = F.regexp_replace(folded("player_name"), "[^a-z]", "")
+    people = materialize(born.select("player_id", "born_on", letters.alias("name")), "folded-names").where("name != ''")
     shared_names = (
         people.groupBy("born_on", "name")
-        .agg(F.expr("count(*) AS bearers"))
-        .where("bearers > 1")
-        .selectExpr("born_on", "name AS text_a", "name AS text_b", "0L AS edit_distance")
+        .count()
+        .where("count > 1")
+        .select("born_on", "name", "name", F.lit(0))
+        .toDF("born_on", "text_a", "text_b", "edit_distance")
     )
     # Names are compared once each; only pairs of names that match are expanded to their bearers.
     pairs = union_all([shared_names, near_text_pairs(people, "born_on", "name")])
     for side in "ab":
         pairs = lookup(people.toDF(side, "born_on", f"text_{side}"), pairs, ["born_on", f"text_{side}"])
-    return pairs.where("edit_distance > 0 OR a < b").selectExpr(
-        "least(a, b) AS player_a", "greatest(a, b) AS player_b", "born_on", "edit_distance"
+    return pairs.where("edit_distance > 0 OR a < b").select(
+        F.least("a", "b").alias("player_a"), F.greatest("a", "b").alias("player_b"), "born_on", "edit_distance"
     )

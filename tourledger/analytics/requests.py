@@ -5,69 +5,152 @@ The log may deliver a request more than once, always as an exact copy, so `disti
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from tourledger.domain import DATE_RANGES, DEFAULT_DATE_RANGE, RANKING_TYPES, TOURNAMENT_TYPES
-from tourledger.functions.sql import array_of, literal, one_of
-from tourledger.functions.text import blank_to_null, comma_pieces
-from tourledger.functions.urls import first_parameter, last_parameter
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tourledger.analytics.history import of_ranking_types
+from tourledger.analytics.lookups import MAX_LISTED_PLAYERS
+from tourledger.analytics.standings import MAX_LISTING_ROWS
+from tourledger.domain import AXES, DATE_RANGES, DEFAULT_DATE_RANGE, METRIC_COLUMNS, RANKING_TYPES, TOURNAMENT_TYPES
+from tourledger.functions.columns import first_case
+from tourledger.functions.text import blank_to_null, comma_pieces, trimmed
+from tourledger.functions.urls import first_parameter, last_parameter, query_string
+from tourledger.operators.partitioning import spread
 
 # The service's paths.
 CHART_PATH = "/"
 SEARCH_PATH = "/players/search"
 PLAYERS_PATH = "/players"
 HISTORY_PATH = "/rankings/stored"
+TOURNAMENTS_PATH = "/tournaments"
 ADMIN_PREFIX = "/admin/"
 DASHBOARD_PATH = "/admin/dashboard"
 
+# For each chart setting: its parameter in a link, the values that it accepts, and its default.
+_CHOICES = {
+    "ranking_type": ("type", RANKING_TYPES, "singles"),
+    "axis": ("axis", AXES, "date"),
+    "metric": ("metric", tuple(METRIC_COLUMNS), "rank"),
+    "date_range": ("range", DATE_RANGES, DEFAULT_DATE_RANGE),
+}
+
+# The spellings of true and false that the service accepts, in any case.
+_FLAGS = ("1", "0", "true", "false", "t", "f", "yes", "no", "y", "n", "on", "off")
+
+
+def requests_to(requests: DataFrame, *paths: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The id and query string of each request for some paths, once, with the further columns in `keep`."""
+    wanted = requests.where(F.col("url_path").isin(*paths)).select("request_id", "query_string", *keep)
+    return spread(wanted, "request_id").distinct()
+
+
+def _given(name: str) -> Column:
+    """A chart link's parameter; null if it is absent or empty."""
+    return blank_to_null(first_parameter("query_string", name))
 
-def requests_to(requests: DataFrame, path: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The id and query string of each request for a path, once, with the further expressions in `keep`."""
-    return requests.where(f"url_path = {literal(path)}").selectExpr("request_id", "query_string", *keep).distinct()
 
+def linked_player_ids() -> Column:
+    """The ids that a chart link names, in order and with repeats."""
+    return comma_pieces(F.coalesce(_given("players"), _given("p"), F.lit("")))
 
-def parse_share_links(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+
+def parse_share_links(requests: DataFrame) -> DataFrame:
     """The chart settings that each logged link stands for; what is absent or unknown takes its default."""
-    links = requests_to(requests, CHART_PATH, keep)
-    names = ("players", "p", "type", "axis", "metric", "range", "titles")
-    given = links.selectExpr("*", *(f"{blank_to_null(first_parameter('query_string', name))} AS _{name}" for name in names))
-    all_types = array_of(TOURNAMENT_TYPES)
-    return given.selectExpr(
-        *(name for name in links.columns if name != "query_string"),
-        f"""{comma_pieces("coalesce(_players, _p, '')")} AS player_ids""",
-        "if(_type = 'doubles', 'doubles', 'singles') AS ranking_type",
-        "if(_axis = 'age', 'age', 'date') AS axis",
-        "if(_metric = 'points', 'points', 'rank') AS metric",
-        f"if({one_of('_range', DATE_RANGES)}, _range, {literal(DEFAULT_DATE_RANGE)}) AS date_range",
-        "_range IS NOT NULL AS range_pinned",
-        f"if(_titles != 'all', array_intersect({all_types}, {comma_pieces('lower(_titles)')}), {all_types}) AS title_types",
+    given = {setting: _given(parameter) for setting, (parameter, _, _) in _CHOICES.items()}
+    links = requests_to(requests, CHART_PATH).withColumns({**given, "titles": _given("titles")})
+    settings = (
+        F.when(F.col(setting).isin(*accepted), F.col(setting)).otherwise(default).alias(setting)
+        for setting, (_, accepted, default) in _CHOICES.items()
+    )
+    all_types = F.lit(list(TOURNAMENT_TYPES))
+    named_types = F.array_intersect(all_types, comma_pieces(F.lower("titles")))
+    return links.select(
+        "request_id",
+        linked_player_ids().alias("player_ids"),
+        *settings,
+        F.isnotnull("date_range").alias("range_pinned"),
+        F.when(F.col("titles") != "all", named_types).otherwise(all_types).alias("title_types"),
+    )
+
+
+def share_query() -> Column:
+    """The one spelling of a parsed link that the chart page shares: settings in a fixed order, defaults left out."""
+    types = F.coalesce(blank_to_null(F.array_join("title_types", ",")), F.lit("none"))
+    return query_string(
+        {
+            "players": blank_to_null(F.array_join("player_ids", ",")),
+            **{parameter: F.nullif(setting, F.lit(default)) for setting, (parameter, _, default) in _CHOICES.items()},
+            "titles": F.when(F.size("title_types") < len(TOURNAMENT_TYPES), types),
+        }
+    )
+
+
+def canonical_share_links(links: DataFrame) -> DataFrame:
+    """One row per different chart among parsed links: the link to share it by, and how often it was opened."""
+    return links.groupBy(share_query().alias("share_query")).agg(
+        F.max(F.size(F.array_distinct("player_ids"))).cast("bigint").alias("player_count"),
+        F.count("*").alias("request_count"),
+        F.min("request_id").alias("first_request_id"),
     )
 
 
 def chart_mentions(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The parsed links with one row per distinct `player_id` in each."""
-    return parse_share_links(requests, keep).selectExpr("*", "explode(array_distinct(player_ids)) AS player_id")
+    """One row per chart link and distinct `player_id` in it."""
+    mention = F.explode(F.array_distinct(linked_player_ids())).alias("player_id")
+    return requests_to(requests, CHART_PATH, keep=keep).select("request_id", mention, *keep)
 
 
 def name_searches(requests: DataFrame) -> DataFrame:
     """The lower-cased `term` of each logged name search that has one."""
-    searches = requests_to(requests, SEARCH_PATH)
-    return searches.selectExpr("request_id", f"lower({last_parameter('query_string', 'q')}) AS term").where("term != ''")
+    term = F.lower(last_parameter("query_string", "q")).alias("term")
+    return requests_to(requests, SEARCH_PATH).select("request_id", term).where("term != ''")
 
 
 def player_lookups(requests: DataFrame) -> DataFrame:
     """The `player_ids` of each logged lookup, in order and with repeats."""
-    lookups = requests_to(requests, PLAYERS_PATH)
-    return lookups.selectExpr("request_id", f"{comma_pieces(last_parameter('query_string', 'ids'))} AS player_ids")
+    player_ids = comma_pieces(last_parameter("query_string", "ids")).alias("player_ids")
+    return requests_to(requests, PLAYERS_PATH).select("request_id", player_ids)
 
 
 def history_requests(requests: DataFrame) -> DataFrame:
-    """The `ranking_type` and `player_ids` of the logged history requests that the service would accept."""
+    """The `ranking_type` and `player_ids` of the logged history requests for a known ranking type."""
+    asked = requests.where(F.col("url_path") == HISTORY_PATH).select(
+        F.coalesce(last_parameter("query_string", "ranking_type"), F.lit("singles")).alias("ranking_type"),
+        comma_pieces(last_parameter("query_string", "player_ids")).alias("player_ids"),
+    )
+    return of_ranking_types(asked, RANKING_TYPES)
+
+
+def _read_faults() -> list[tuple[str, str, Column]]:
+    """(path, verdict, the fault that earns it), in the order they are tried. An absent parameter is null."""
+
+    def no_integer(name: str) -> Column:
+        return ~trimmed(name).rlike(r"^[+-]?[0-9]+\z")
+
+    def bad_limit(most: int) -> Column:
+        return no_integer("limit") | (trimmed("limit").try_cast("double") > most)
+
+    def no_flag(name: str) -> Column:
+        return ~F.lower(name).isin(*_FLAGS)
+
+    return [
+        (SEARCH_PATH, "no_search_text", F.isnull(blank_to_null("q"))),
+        (HISTORY_PATH, "bad_ranking_type", ~F.col("ranking_type").isin(*RANKING_TYPES)),
+        (HISTORY_PATH, "bad_limit", bad_limit(MAX_LISTING_ROWS)),
+        (HISTORY_PATH, "bad_flag", no_flag("latest_only")),
+        (PLAYERS_PATH, "bad_limit", bad_limit(MAX_LISTED_PLAYERS)),
+        (PLAYERS_PATH, "bad_flag", no_flag("has_bio")),
+        (TOURNAMENTS_PATH, "bad_year", no_integer("year")),
+    ]
+
+
+def validate_read_requests(requests: DataFrame) -> DataFrame:
+    """Each logged search, listing and history request with a `verdict`: 'ok', or why its parameters are refused."""
+    faults, path = _read_faults(), F.col("url_path")
+    parameters = ("q", "ranking_type", "limit", "latest_only", "has_bio", "year")
+    verdict = first_case(((path == where) & fault, name) for where, name, fault in faults).otherwise("ok")
     return (
-        requests.where(f"url_path = {literal(HISTORY_PATH)}")
-        .selectExpr(
-            f"coalesce({last_parameter('query_string', 'ranking_type')}, 'singles') AS ranking_type",
-            f"{comma_pieces(last_parameter('query_string', 'player_ids'))} AS player_ids",
-        )
-        .where(one_of("ranking_type", RANKING_TYPES))
+        requests_to(requests, *sorted({where for where, _, _ in faults}), keep=["url_path"])
+        .withColumns({name: last_parameter("query_string", name) for name in parameters})
+        .select("request_id", path, verdict.alias("verdict"))
     )

@@ -2,37 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tourledger.analytics.history import CAREER_ORDER, dated_rows, with_list_numbers, with_series_label
-from tourledger.domain import CAREER_KEY, LIST_KEY, RANKING_TYPES, check_choices, check_limit
-from tourledger.functions.sql import exprs, literal, one_of
+from tourledger.analytics.history import (
+    career_order,
+    dated_rows,
+    list_order,
+    list_sizes,
+    of_ranking_types,
+    rows_of_lists,
+    with_list_numbers,
+    with_series_label,
+)
+from tourledger.domain import CAREER_KEY, LIST_KEY, check_limit
+from tourledger.functions.dates import season_of
 from tourledger.operators.joins import lookup
 from tourledger.operators.merge import keep_last
-from tourledger.operators.ordering import accumulate, number_rows, top_per_group
+from tourledger.operators.ordering import accumulate, number_rows, sum_before, top_per_group
+from tourledger.operators.partitioning import spread
 
 DEFAULT_LISTING_ROWS = 1000
 MAX_LISTING_ROWS = 5000
 
 
-def of_ranking_types(rows: DataFrame, ranking_types: Sequence[str] | None) -> DataFrame:
-    """The rows of some ranking types, or all rows for None. An unknown type is a ValueError."""
-    if ranking_types is None:
-        return rows
-    check_choices("ranking type", ranking_types, RANKING_TYPES)
-    return rows.where(one_of("ranking_type", ranking_types))
-
-
 def latest_standings(
     rankings: DataFrame, ranking_types: Sequence[str] | None = None, limit: int | None = None
 ) -> DataFrame:
     """Each player's newest row, however old, placed by rank within its type with nulls first."""
     check_limit(limit, MAX_LISTING_ROWS)
     latest = keep_last(of_ranking_types(rankings, ranking_types), CAREER_KEY, ["week_date"])
+    order = ["player_rank", "player_id"]
     if limit:
-        return top_per_group(latest, ["ranking_type"], "player_rank, player_id", limit)
-    return number_rows(latest, ["ranking_type"], ["player_rank", "player_id"], "place")
+        return top_per_group(latest, ["ranking_type"], order, limit)
+    return number_rows(latest, ["ranking_type"], order, "place")
 
 
 def earliest_rankings(
@@ -40,90 +43,70 @@ def earliest_rankings(
 ) -> DataFrame:
     """The first rows of each type by date and id.
 
-    Counting the lists first shows which of them are needed, so that only those are sorted. There
-    are at most `limit` of them per type.
+    Counting the lists first shows which of them are needed, so that only those are read in full.
     """
     check_limit(limit, MAX_LISTING_ROWS)
     rankings = of_ranking_types(rankings, ranking_types)
-    needed = (
-        rankings.groupBy(*LIST_KEY)
-        .agg(F.expr("count(*) AS size"))
-        .selectExpr("*", "sum(size) OVER (PARTITION BY ranking_type ORDER BY week_date) - size AS rows_before")
-        .where(f"rows_before < {limit:d}")
-    )
-    early = rankings.join(F.broadcast(needed), list(LIST_KEY), "left_semi").selectExpr(*rankings.columns)
-    return top_per_group(early, ["ranking_type"], "week_date, player_id", limit)
+    lists = list_sizes(rankings).withColumn("rows_before", sum_before("row_count", list_order()))
+    early = rows_of_lists(rankings, lists.where(F.col("rows_before") < limit))
+    return top_per_group(early, ["ranking_type"], ["week_date", "player_id"], limit)
 
 
 def week_cross_section(rankings: DataFrame, players: DataFrame, week_date: str) -> DataFrame:
     """Everyone's standing in one week, with a place by rank and one by points; a null metric has no place."""
-    week = rankings.where(f"week_date = {literal(week_date)} AND player_id IS NOT NULL")
+    standing, by_rank = [*CAREER_KEY, "player_rank", "points"], F.col("by_rank")
+    week = rankings.where((F.col("week_date") == week_date) & F.isnotnull("player_id"))
     # Both orders are numbered in one pass. Inverting the bits reverses the order and can't overflow.
-    orders = week.selectExpr(
-        *CAREER_KEY, "player_rank", "points", "stack(2, true, player_rank, false, ~points) AS (by_rank, sort_value)"
-    )
+    both_orders = F.stack(F.lit(2), F.lit(True), "player_rank", F.lit(False), F.bitwise_not("points"))
+    doubled = week.select(*standing, both_orders.alias("by_rank", "sort_value"))
+    place = F.when(F.isnotnull("sort_value"), F.col("place"))
     placed = (
-        number_rows(orders, ["ranking_type", "by_rank"], [F.asc_nulls_last("sort_value"), "player_id"], "place")
-        .groupBy(*CAREER_KEY, "player_rank", "points")
+        number_rows(doubled, ["ranking_type", "by_rank"], [F.asc_nulls_last("sort_value"), "player_id"], "place")
+        .groupBy(*standing)
         .agg(
-            *exprs(
-                "max(place) FILTER (WHERE by_rank AND sort_value IS NOT NULL) AS place_by_rank",
-                "max(place) FILTER (WHERE NOT by_rank AND sort_value IS NOT NULL) AS place_by_points",
-            )
+            F.max(F.when(by_rank, place)).alias("place_by_rank"),
+            F.max(F.when(~by_rank, place)).alias("place_by_points"),
         )
     )
-    return with_series_label(placed, players).selectExpr(
+    return with_series_label(placed, players).select(
         *CAREER_KEY,
         "series_label",
         "player_rank",
         "points",
-        "format_number(points, 0) AS points_label",
+        F.format_number("points", 0).alias("points_label"),
         "place_by_rank",
         "place_by_points",
     )
 
 
+def _with_rank_gain(rows: DataFrame, step: str) -> DataFrame:
+    """Add `previous_rank`, from the career's row whose `step` is exactly one less, and `rank_gain` since then."""
+    in_order = career_order(step)
+    previous = F.when(F.lag(step).over(in_order) == F.col(step) - 1, F.lag("player_rank").over(in_order))
+    return rows.withColumn("previous_rank", previous).withColumn("rank_gain", F.expr("previous_rank - player_rank"))
+
+
 def weekly_rank_movers(rankings: DataFrame, count: int = 10) -> DataFrame:
     """The biggest risers and fallers of every list against the list just before it."""
     ranked = with_list_numbers(rankings.where("player_id IS NOT NULL AND player_rank IS NOT NULL"), rankings)
+    gain = F.col("rank_gain")
     moves = (
-        ranked.selectExpr("*", f"lag(struct(list_no, player_rank)) OVER ({CAREER_ORDER}) AS previous")
-        .where("previous.list_no = list_no - 1 AND previous.player_rank != player_rank")
-        .selectExpr(
-            *LIST_KEY,
-            "player_id",
-            "player_rank",
-            "previous.player_rank AS previous_rank",
-            "previous_rank - player_rank AS rank_gain",
-            "if(rank_gain > 0, 'up', 'down') AS direction",
-        )
+        _with_rank_gain(ranked, "list_no")
+        .where(gain != 0)
+        .withColumn("direction", F.when(gain > 0, "up").otherwise("down"))
     )
-    top = top_per_group(moves, [*LIST_KEY, "direction"], "abs(rank_gain) DESC, player_rank, player_id", count)
-    return top.selectExpr(*LIST_KEY, "direction", "place", "player_id", "player_rank", "previous_rank", "rank_gain")
+    order = [F.abs(gain).desc(), "player_rank", "player_id"]
+    top = top_per_group(moves, ["ranking_type", "direction", "list_no"], order, count)
+    return top.select(*LIST_KEY, "direction", "place", "player_id", "player_rank", "previous_rank", gain)
 
 
 def season_end_standings(rankings: DataFrame) -> DataFrame:
     """The closing list of every year, with each player's change from the closing list of the year before."""
-    # One row per type and calendar year, so it is broadcast.
-    closing = (
-        dated_rows(rankings)
-        .groupBy("ranking_type", F.expr("bigint(year(day)) AS season"))
-        .agg(F.expr("string(max(day)) AS week_date"))
-    )
-    year_before = "PARTITION BY ranking_type, player_id ORDER BY season RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    return (
-        rankings.where("player_id IS NOT NULL")
-        .join(F.broadcast(closing), list(LIST_KEY))
-        .selectExpr(
-            "ranking_type",
-            "season",
-            "player_id",
-            "week_date",
-            "player_rank",
-            "points",
-            f"max(player_rank) OVER ({year_before}) AS previous_rank",
-        )
-        .selectExpr("*", "previous_rank - player_rank AS rank_gain")
+    dated = dated_rows(rankings).withColumn("season", season_of("day"))
+    closing = dated.groupBy("ranking_type", "season").agg(F.max("day").cast("string").alias("week_date"))
+    standings = rows_of_lists(dated, closing).where("player_id IS NOT NULL")
+    return _with_rank_gain(
+        standings.select("ranking_type", "season", "player_id", "week_date", "player_rank", "points"), "season"
     )
 
 
@@ -133,37 +116,42 @@ def rerank_by_points(rankings: DataFrame) -> DataFrame:
     The ranks come from a histogram of each list's points, so neither a huge list nor a huge tie is sorted.
     """
     scored = rankings.where("points IS NOT NULL")
-    histogram = scored.groupBy(*LIST_KEY, "points").agg(F.expr("count(*) AS frequency"))
-    return lookup(scored, accumulate(histogram, LIST_KEY, "points"), [*LIST_KEY, "points"]).selectExpr(
+    histogram = scored.groupBy(*LIST_KEY, "points").agg(F.count("*").alias("frequency"))
+    total, below, tied = F.col("total"), F.col("below"), F.col("frequency")
+    points_rank = total - below - tied + 1
+    return lookup(scored, accumulate(histogram, LIST_KEY, "points"), [*LIST_KEY, "points"]).select(
         *LIST_KEY,
         "player_id",
         "player_rank",
         "points",
-        "total - below - frequency + 1 AS points_rank",
-        "frequency AS tied_count",
-        "below / total AS share_below",
-        "player_rank - points_rank AS rank_gap",
+        points_rank.alias("points_rank"),
+        tied.alias("tied_count"),
+        (below / total).alias("share_below"),
+        (F.col("player_rank") - points_rank).alias("rank_gap"),
     )
 
 
 def country_strength(rankings: DataFrame, players: DataFrame) -> DataFrame:
     """Each country's depth, points and best player on every list; unknown countries count as one."""
+    ranked = spread(rankings.where("player_id IS NOT NULL AND player_rank IS NOT NULL"), "player_id")
+    list_points = F.sum(F.col("total_points").cast("double")).over(Window.partitionBy("week_date", "ranking_type"))
     return (
-        rankings.where("player_id IS NOT NULL AND player_rank IS NOT NULL")
-        .join(players.select("player_id", "country"), "player_id", "left")
-        .groupBy(*LIST_KEY, "country")
+        ranked.join(players.select("player_id", "country"), "player_id", "left")
+        .groupBy("country", "week_date", "ranking_type")
         .agg(
-            *exprs(
-                "count(*) AS player_count",
-                "count_if(player_rank <= 100) AS top_100_count",
-                "sum(coalesce(points, 0)) AS total_points",
-                "min(struct(player_rank, player_id)) AS best",
-            )
+            F.count("*").alias("player_count"),
+            F.count_if(F.col("player_rank") <= 100).alias("top_100_count"),
+            F.zeroifnull(F.sum("points")).alias("total_points"),
+            F.min(F.struct("player_rank", "player_id")).alias("best"),
         )
-        .selectExpr(
-            "* EXCEPT (best)",
-            "try_divide(total_points, sum(total_points) OVER (PARTITION BY ranking_type, week_date)) AS points_share",
-            "best.player_rank AS best_rank",
-            "best.player_id AS best_player_id",
+        .select(
+            *LIST_KEY,
+            "country",
+            "player_count",
+            "top_100_count",
+            "total_points",
+            F.try_divide("total_points", list_points).alias("points_share"),
+            F.col("best.player_rank").alias("best_rank"),
+            F.col("best.player_id").alias("best_player_id"),
         )
     )

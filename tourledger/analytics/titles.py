@@ -2,38 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourledger.analytics.history import dated_rows, with_series_label
-from tourledger.domain import CAREER_KEY, RANKING_TYPES
+from tourledger.domain import CAREER_KEY, RANKING_TYPES, UNIT_KEY
 from tourledger.functions.dates import valid_date
 from tourledger.functions.labels import short_type_label, type_label
-from tourledger.functions.sql import exprs, literal
 from tourledger.functions.text import comma_pieces
 from tourledger.operators.joins import asof_join
 from tourledger.sources.tables import TOURNAMENTS
 
-# The distinct winners of a tournaments row, as an array.
-WINNER_IDS = {
-    "singles": "if(singles_winner_id != '', array(singles_winner_id), NULL)",
-    "doubles": f"array_distinct({comma_pieces('doubles_winner_ids')})",
-}
+
+def winner_ids(ranking_type: str) -> Column:
+    """The distinct singles or doubles winners of a tournaments row, as an array."""
+    if ranking_type == "doubles":
+        return F.array_distinct(comma_pieces("doubles_winner_ids"))
+    return F.when(F.col("singles_winner_id") != "", F.array("singles_winner_id"))
 
 
 def titles(tournaments: DataFrame, ranking_types: Sequence[str] = RANKING_TYPES) -> DataFrame:
-    """One row per winner of each tournament, with `ranking_type` and `player_id`."""
-    draws = ", ".join(f"{literal(name)}, {WINNER_IDS[name]}" for name in ranking_types)
-    return tournaments.selectExpr("*", f"stack({len(ranking_types)}, {draws}) AS (ranking_type, winners)").selectExpr(
-        *TOURNAMENTS.key, "ranking_type", "explode(winners) AS player_id", "end_date", "venue"
+    """One row per winner of each tournament, with `ranking_type`, `player_id` and the valid `day` of the final."""
+    draws = F.map_from_arrays(F.lit(list(ranking_types)), F.array(*map(winner_ids, ranking_types)))
+    return tournaments.select("*", F.explode(draws).alias("ranking_type", "winners")).select(
+        *TOURNAMENTS.key,
+        "ranking_type",
+        F.explode("winners").alias("player_id"),
+        "end_date",
+        "venue",
+        valid_date("end_date").alias("day"),
     )
 
 
 def title_winners(tournaments: DataFrame, players: DataFrame) -> DataFrame:
     """Every title with the labels of its winner and its tournament type."""
-    return with_series_label(titles(tournaments), players).selectExpr(
-        "*", f"{type_label('tournament_type')} AS type_label", f"{short_type_label('tournament_type')} AS type_short"
-    )
+    labels = {"type_label": type_label("tournament_type"), "type_short": short_type_label("tournament_type")}
+    return with_series_label(titles(tournaments).drop("day"), players).withColumns(labels)
 
 
 def _ranked_weeks(rankings: DataFrame) -> DataFrame:
@@ -46,56 +50,56 @@ def titles_to_ranking_week(tournaments: DataFrame, rankings: DataFrame) -> DataF
     Only a title won within the span of the ranking history attaches; `match_status` says why another
     doesn't: 'bad_date', 'no_series', 'before_first' or 'after_last'.
     """
-    won = titles(tournaments).selectExpr("*", f"{valid_date('end_date')} AS day")
-    status = """CASE WHEN day IS NULL THEN 'bad_date'
-                     WHEN before IS NULL AND after IS NULL THEN 'no_series'
-                     WHEN before IS NULL THEN 'before_first'
-                     WHEN after IS NULL THEN 'after_last' ELSE 'matched' END"""
-    return (
-        asof_join(won, _ranked_weeks(rankings), CAREER_KEY, "day")
-        .selectExpr("*", f"{status} AS match_status", "if(match_status = 'matched', after, NULL) AS week")
-        .selectExpr(
-            *TOURNAMENTS.key,
-            *CAREER_KEY,
-            "end_date",
-            "match_status",
-            "string(week.day) AS week_date",
-            "week.player_rank",
-            "bigint(datediff(week.day, day)) AS lag_days",
-        )
+    before, after = F.col("before"), F.col("after")
+    status = (
+        F.when(F.isnull("day"), "bad_date")
+        .when(before.isNull() & after.isNull(), "no_series")
+        .when(before.isNull(), "before_first")
+        .when(after.isNull(), "after_last")
+        .otherwise("matched")
+    )
+    week = F.when(before.isNotNull(), after)
+    return asof_join(titles(tournaments), _ranked_weeks(rankings), CAREER_KEY, "day").select(
+        *TOURNAMENTS.key,
+        *CAREER_KEY,
+        "end_date",
+        status.alias("match_status"),
+        week["day"].cast("string").alias("week_date"),
+        week["player_rank"].alias("player_rank"),
+        F.datediff(week["day"], "day").cast("bigint").alias("lag_days"),
     )
 
 
 def title_rank_impact(tournaments: DataFrame, rankings: DataFrame, max_days: int = 28) -> DataFrame:
     """By season and type, how many places singles champions gained from just before to just after a title."""
-    title_key = ("season", "tournament_type", "player_id", "starts_on", "ends_on")
-    won = (
-        tournaments.selectExpr(
-            "season",
-            "tournament_type",
-            "singles_winner_id AS player_id",
-            f"{valid_date('start_date')} AS starts_on",
-            f"{valid_date('end_date')} AS ends_on",
-        )
+    day, gain = F.col("day"), F.col("gain")
+    dates = {"starts_on": valid_date("start_date"), "ends_on": valid_date("end_date")}
+    # Each title asks twice: for the eve of the event, and for the day of the final.
+    probes = (
+        tournaments.withColumns({"player_id": F.col("singles_winner_id"), **dates})
         .where("player_id IS NOT NULL AND starts_on <= ends_on")
-        .selectExpr("*", "explode(array(starts_on - 1, ends_on)) AS day")
+        .withColumn("day", F.explode(F.array(F.date_sub("starts_on", 1), "ends_on")))
     )
     series = _ranked_weeks(rankings).where("ranking_type = 'singles'").drop("ranking_type")
-    rank_before = f"max(before.player_rank) FILTER (WHERE day < starts_on AND before.day >= starts_on - {max_days:d})"
-    rank_after = f"max(after.player_rank) FILTER (WHERE day = ends_on AND after.day <= ends_on + {max_days:d})"
+    is_final = day == F.col("ends_on")
+    rank_before = F.when(~is_final & (F.datediff("starts_on", "before.day") <= max_days), F.col("before.player_rank"))
+    rank_after = F.when(is_final & (F.datediff("after.day", day) <= max_days), F.col("after.player_rank"))
+
+    def titles_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("titles")).otherwise(0))
+
+    measured = titles_with(gain.isNotNull())
     return (
-        asof_join(won, series, ["player_id"], "day")
-        .groupBy(*title_key)
-        .agg(*exprs("count_if(day = ends_on) AS titles", f"{rank_before} - {rank_after} AS gain"))
-        .groupBy("season", "tournament_type")
+        asof_join(probes, series, ["player_id"], "day")
+        .groupBy(*UNIT_KEY, "player_id", *dates)
+        .agg(F.count_if(is_final).alias("titles"), (F.max(rank_before) - F.max(rank_after)).alias("gain"))
+        .groupBy(*UNIT_KEY)
         .agg(
-            *exprs(
-                "sum(titles) AS title_count",
-                "sum(nvl2(gain, titles, 0)) AS measured_count",
-                "sum(if(gain > 0, titles, 0)) AS improved_count",
-                "try_divide(sum(double(gain) * titles), sum(nvl2(gain, titles, 0))) AS mean_gain",
-                "max(gain) AS max_gain",
-            )
+            F.sum("titles").alias("title_count"),
+            measured.alias("measured_count"),
+            titles_with(gain > 0).alias("improved_count"),
+            F.try_divide(F.sum(gain.cast("double") * F.col("titles")), measured).alias("mean_gain"),
+            F.max(gain).alias("max_gain"),
         )
     )
 
@@ -105,14 +109,11 @@ def titles_cube(tournaments: DataFrame) -> DataFrame:
 
     `total_level` adds 4, 2 and 1 for a total over seasons, types and countries respectively.
     """
-    dimensions = ("season", "tournament_type", "country_code")
-    cube = tournaments.cube(*dimensions).agg(
+    cube = tournaments.cube("season", "tournament_type", "country_code").agg(
+        F.count("*").alias("event_count"),
+        F.count("singles_winner_id").alias("singles_titles"),
+        F.count("doubles_winner_ids").alias("doubles_titles"),
+        F.count_distinct("singles_winner_id").alias("distinct_champions"),
         F.grouping_id().alias("total_level"),
-        *exprs(
-            "count(*) AS event_count",
-            "count(singles_winner_id) AS singles_titles",
-            "count(doubles_winner_ids) AS doubles_titles",
-            "count(DISTINCT singles_winner_id) AS distinct_champions",
-        ),
     )
-    return cube.selectExpr("total_level", "* EXCEPT (total_level)")
+    return cube.select("total_level", *cube.columns[:-1])

@@ -17,7 +17,7 @@ from tourledger.sources import tables
 from tourledger.sources.documents import current_edition, publish_parquet, write_history_export
 from tourledger.sources.store import Store
 from tourledger.streaming import feeds as feed_streams
-from tourledger.streaming import logs as log_streams
+from tourledger.streaming import job_logs, markers, traffic
 from tourledger.streaming.runtime import read_files
 
 Arguments = argparse.Namespace
@@ -30,13 +30,14 @@ _UPSERTS = {
 }
 _STREAMS = {
     "rankings": (feed_streams.ingest_rankings, [tables.RANKING_FEED]),
+    "tournaments": (feed_streams.ingest_tournaments, [tables.EVENT_FEED]),
     "players": (feed_streams.register_ranked_players, [tables.RANKING_FEED]),
     "bios": (feed_streams.update_bios, [tables.BIO_FEED]),
-    "title-markers": (feed_streams.mark_titles, [tables.EVENT_FEED, tables.RANKING_FEED]),
-    "admin-throttle": (log_streams.throttle_admin_requests, [tables.WEB_REQUESTS]),
-    "chart-views": (log_streams.count_chart_views, [tables.WEB_REQUESTS]),
-    "visitor-sessions": (log_streams.group_visitor_sessions, [tables.WEB_REQUESTS]),
-    "job-outcomes": (log_streams.follow_job_logs, [tables.JOB_LINES]),
+    "title-markers": (markers.mark_titles, [tables.EVENT_FEED, tables.RANKING_FEED]),
+    "admin-throttle": (traffic.throttle_admin_requests, [tables.WEB_REQUESTS]),
+    "chart-views": (traffic.count_chart_views, [tables.WEB_REQUESTS]),
+    "visitor-sessions": (traffic.group_visitor_sessions, [tables.WEB_REQUESTS]),
+    "job-outcomes": (job_logs.follow_job_logs, [tables.JOB_LINES]),
 }
 
 
@@ -47,7 +48,7 @@ def _refresh(store: Store, args: Arguments) -> dict:
 
 def _publish(store: Store, args: Arguments) -> None:
     """Replace the store's rankings, players and tournaments by those of a folder."""
-    publish.publish(store, *(table.read(store.spark, table.path_in(args.data)) for table in tables.STORED_TABLES))
+    publish.publish(store, *(table.load(store.spark, args.data) for table in tables.STORED_TABLES))
 
 
 def _upsert(store: Store, args: Arguments) -> None:
@@ -66,9 +67,11 @@ def _stream(store: Store, args: Arguments) -> None:
 
 
 def _compact(store: Store, _args: Arguments) -> dict:
-    """Rewrite the stored tables in one piece each, and list the folders that are then unused."""
-    publish.compact(store)
-    return {"unused_folders": [path for table in tables.STORED_TABLES for path in store.unused_folders(table)]}
+    """Rewrite the store's tables in one piece each, and list the folders that are then unused."""
+    kept_by_streams = (*markers.TABLES, *traffic.TABLES, *job_logs.TABLES)
+    publish.compact(store, kept_by_streams)
+    unused = [path for table in (*tables.STORED_TABLES, *kept_by_streams) for path in store.unused_folders(table)]
+    return {"unused_folders": unused}
 
 
 def _summary(store: Store, args: Arguments) -> None:

@@ -7,12 +7,19 @@ RANKING_TYPES = ("singles", "doubles")
 # Tournament types, from the most to the least prestigious.
 TOURNAMENT_TYPES = ("gs", "atp", "ch", "fu")
 
+# The seasons that a refresh may ask for.
+FIRST_SEASON, LAST_SEASON = 1990, 2030
+
 # Date ranges of a chart, in the order in which an empty chart tries them.
 DATE_RANGES = ("YTD", "1Y", "3Y", "5Y", "All")
 DEFAULT_DATE_RANGE = "1Y"
 
-# What a chart can plot, and the rankings column that holds it.
+# What a chart can plot, with the rankings column that holds it, and what it can plot that against.
 METRIC_COLUMNS = {"rank": "player_rank", "points": "points"}
+AXES = ("date", "age")
+
+# What a ranking list says about a player.
+NAME_FIELDS = ("player_name", "player_slug")
 
 # The fields of a bio, and those of them that decide whether a bio is present or complete.
 BIO_FIELDS = (
@@ -31,6 +38,8 @@ CORE_BIO_FIELDS = ("birthdate", "weight_kg", "height_cm", "country", "handedness
 # A list is one week's ranking of one type; a career is one player's rows of one type.
 LIST_KEY = ("ranking_type", "week_date")
 CAREER_KEY = ("ranking_type", "player_id")
+# A unit is one season's tournaments of one type, which the results archive lists together.
+UNIT_KEY = ("season", "tournament_type")
 
 
 def check_choices(what: str, values: Collection[str], allowed: Collection[str]) -> None:

@@ -1,5 +1,4 @@
-"""Scalar rules as Spark SQL expression text, for `selectExpr`, `where` and `expr`.
+"""Scalar rules as column expressions.
 
-Each function takes expressions (usually column names) and returns an expression. None of them
-raises on dirty input or depends on the session's time zone or ANSI mode.
+None of them raises on dirty input, or depends on the session's time zone or ANSI mode.
 """

@@ -1,12 +1,17 @@
 """The texts on a player's page, read as typed bio fields."""
 
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tourledger.domain import CORE_BIO_FIELDS
-from tourledger.functions.sql import literal
+from tourledger.functions.columns import ColumnOrName, any_of, as_column, first_case
 from tourledger.functions.text import SPACE, blank_to_null, first_match, trimmed
 
 # Unit conversions, and how the pages write each measure.
-KG_PER_POUND = "0.453592"
-CM_PER_INCH = "2.54"
+KG_PER_POUND = Decimal("0.453592")
+CM_PER_INCH = Decimal("2.54")
 _KILOGRAMS = r"\(([0-9]+)kg\)"
 _POUNDS = rf"(?<![0-9])([0-9]+){SPACE}*lbs"
 _CENTIMETRES = r"\(([0-9]+)cm\)"
@@ -18,56 +23,56 @@ _HANDS = {"Right-Handed": "Right-Handed", "Left-Handed": "Left-Handed"}
 _BACKHANDS = {"Two-Handed Backhand": "Two-Handed", "One-Handed Backhand": "One-Handed"}
 
 
-def _exact(digits: str) -> str:
-    return f"try_cast({digits} AS decimal(22, 0))"
+def _exact(digits: Column) -> Column:
+    return digits.try_cast("decimal(22, 0)")
 
 
-def _metric_or_converted(metric_digits: str, converted: str) -> str:
-    return f"try_cast(nvl2({metric_digits}, {_exact(metric_digits)}, bround({converted})) AS bigint)"
+def _metric_or_converted(metric_digits: Column, converted: Column) -> Column:
+    return F.nvl2(metric_digits, _exact(metric_digits), F.bround(converted)).try_cast("bigint")
 
 
-def _first_phrase(text: str, phrases: dict[str, str]) -> str:
-    branches = (f"WHEN contains({text}, {literal(phrase)}) THEN {literal(value)}" for phrase, value in phrases.items())
-    return f"CASE {' '.join(branches)} END"
+def _first_phrase(text: ColumnOrName, phrases: dict[str, str]) -> Column:
+    text = as_column(text)
+    return first_case((text.contains(phrase), value) for phrase, value in phrases.items())
 
 
-def birthdate_text(text: str) -> str:
+def birthdate_text(text: ColumnOrName) -> Column:
     """The first YYYY/MM/DD in the text, not validated."""
     return first_match(text, _BIRTHDATE)
 
 
-def weight_kg(text: str) -> str:
+def weight_kg(text: ColumnOrName) -> Column:
     """Kilograms from '194 lbs (88kg)'; converted from pounds if only those are given."""
     pounds = _exact(first_match(text, _POUNDS))
-    return _metric_or_converted(first_match(text, _KILOGRAMS), f"{pounds} * {KG_PER_POUND}")
+    return _metric_or_converted(first_match(text, _KILOGRAMS), pounds * KG_PER_POUND)
 
 
-def height_cm(text: str) -> str:
+def height_cm(text: ColumnOrName) -> Column:
     """Centimetres from 6'4" (192cm); converted from feet and inches if only those are given."""
     feet, inches = (_exact(first_match(text, _FEET_AND_INCHES, group)) for group in (1, 2))
-    return _metric_or_converted(first_match(text, _CENTIMETRES), f"({feet} * 12 + {inches}) * {CM_PER_INCH}")
+    return _metric_or_converted(first_match(text, _CENTIMETRES), (feet * 12 + inches) * CM_PER_INCH)
 
 
-def first_line(text: str) -> str:
+def first_line(text: ColumnOrName) -> Column:
     """The first line, trimmed; null if it is empty."""
-    return blank_to_null(trimmed(rf"substring_index({text}, '\n', 1)"))
+    return blank_to_null(trimmed(F.substring_index(text, "\n", 1)))
 
 
-def handedness(text: str) -> str:
+def handedness(text: ColumnOrName) -> Column:
     """The playing hand named in a playing style."""
     return _first_phrase(text, _HANDS)
 
 
-def backhand(text: str) -> str:
+def backhand(text: ColumnOrName) -> Column:
     """The backhand named in a playing style."""
     return _first_phrase(text, _BACKHANDS)
 
 
-def has_bio() -> str:
+def has_bio() -> Column:
     """Whether a players row has any of the core bio fields."""
-    return f"({' OR '.join(f'{field} IS NOT NULL' for field in CORE_BIO_FIELDS)})"
+    return any_of(map(F.isnotnull, CORE_BIO_FIELDS))
 
 
-def lacks_bio_field() -> str:
+def lacks_bio_field() -> Column:
     """Whether a players row lacks any of the core bio fields."""
-    return f"({' OR '.join(f'{field} IS NULL' for field in CORE_BIO_FIELDS)})"
+    return any_of(map(F.isnull, CORE_BIO_FIELDS))

@@ -1,14 +1,17 @@
 """Dates, which the tables hold as unvalidated text, and instants in UTC."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
-from tourledger.functions.sql import in_utc, literal, mapped
-from tourledger.functions.text import SPACE, first_match, matches, trimmed
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tourledger.functions.columns import ColumnOrName, as_column
+from tourledger.functions.text import SPACE, first_match, trimmed
 
 DAYS_PER_YEAR = 365.25
 
 # Month names as the results archive spells them.
-MONTHS = (
+MONTHS = [
     "January",
     "February",
     "March",
@@ -21,7 +24,7 @@ MONTHS = (
     "October",
     "November",
     "December",
-)
+]
 
 _YEARS_BACK = {"1Y": 1, "3Y": 3, "5Y": 5}
 
@@ -32,46 +35,50 @@ _EVENT_DATES = (
 )
 
 
-def valid_date(text: str) -> str:
+def valid_date(text: ColumnOrName) -> Column:
     """The day, if the text is a real calendar day written exactly YYYY-MM-DD; else null."""
-    well_formed = matches(text, r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
-    return f"CASE WHEN {well_formed} THEN try_cast({text} AS date) END"
+    text = as_column(text)
+    return F.when(text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
-def birth_date(text: str) -> str:
+def birth_date(text: ColumnOrName) -> Column:
     """Like `valid_date`, but padding is ignored and slashes may stand for dashes."""
-    return valid_date(f"replace({trimmed(text)}, '/', '-')")
+    return valid_date(F.replace(trimmed(text), F.lit("/"), F.lit("-")))
 
 
-def age_in_years(born_on: str, day: str) -> str:
+def age_in_years(born_on: ColumnOrName, day: ColumnOrName) -> Column:
     """The fractional age on a day; null before birth."""
-    return f"CASE WHEN {day} >= {born_on} THEN datediff({day}, {born_on}) / {DAYS_PER_YEAR}D END"
+    days = F.datediff(day, born_on)
+    return F.when(days >= 0, days / DAYS_PER_YEAR)
+
+
+def season_of(day: ColumnOrName) -> Column:
+    """The season that a day belongs to: its calendar year."""
+    return F.year(day).cast("bigint")
 
 
-def event_dates(text: str) -> tuple[str, str]:
+def event_dates(text: ColumnOrName) -> tuple[Column, Column]:
     """The start and end, as YYYY-MM-DD text, of a span such as '28 April - 4 May, 2021'.
 
     Days aren't validated and an unknown month counts as January. Unreadable text gives nulls.
     """
-    month_numbers = {name: f"{number:02}" for number, name in enumerate(MONTHS, start=1)}
+    months, dash = F.lit(MONTHS), F.lit("-")
 
-    def iso(day: str, month: str, year: str) -> str:
-        padded_day = f"lpad({day}, greatest(length({day}), 2), '0')"
-        return f"concat({year}, '-', {mapped(month, month_numbers, literal('01'))}, '-', {padded_day})"
+    def iso(day: Column, month: Column, year: Column) -> Column:
+        month_no = F.greatest(F.array_position(months, month), F.lit(1)).cast("string")
+        return F.concat(year, dash, F.lpad(month_no, 2, "0"), dash, F.regexp_replace(day, "^.$", "0$0"))
 
     day, month, year, end_day, end_month, end_year = (first_match(text, _EVENT_DATES, n) for n in range(1, 7))
-    start = iso(day, f"coalesce({month}, {end_month})", f"coalesce({year}, {end_year})")
+    start = iso(day, F.coalesce(month, end_month), F.coalesce(year, end_year))
     return start, iso(end_day, end_month, end_year)
 
 
-def _utc_wall_clock(instant: str) -> str:
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-
-
-def utc_text(instant: str) -> str:
-    """An instant as ISO text in UTC, with six fraction digits."""
-    layout = literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return f"date_format({_utc_wall_clock(instant)}, {layout})"
+def utc_text(instant: ColumnOrName) -> Column:
+    """An instant as ISO text in UTC, with six fraction digits. `date_format` would use the session's zone."""
+    since_epoch = F.unix_micros(instant)
+    wall_clock = F.timestamp_add("MICROSECOND", since_epoch, F.lit("1970-01-01").cast("timestamp_ntz"))
+    to_the_second = F.translate(F.substring_index(wall_clock.cast("string"), ".", 1), " ", "T")
+    return F.concat(to_the_second, F.lit("."), F.lpad(F.pmod(since_epoch, F.lit(1_000_000)).cast("string"), 6, "0"))
 
 
 def micros(duration: timedelta) -> int:
@@ -79,14 +86,20 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
-def period_number(instant: str, period: timedelta) -> str:
+def period_number(instant: ColumnOrName, period: timedelta) -> Column:
     """Which period since 1970-01-01 UTC an instant falls into."""
-    return f"((unix_micros({instant}) - pmod(unix_micros({instant}), {micros(period)})) div {micros(period)})"
+    since_epoch, length = F.unix_micros(instant), F.lit(micros(period))
+    return F.call_function("div", since_epoch - F.pmod(since_epoch, length), length)
 
 
-def period_start(instant: str, period: timedelta) -> str:
+def period_start(instant: ColumnOrName, period: timedelta) -> Column:
     """The start of the UTC period, such as the hour, that an instant falls into."""
-    return f"timestamp_micros({period_number(instant, period)} * {micros(period)})"
+    return F.timestamp_micros(period_number(instant, period) * micros(period))
+
+
+def in_utc(moment: datetime) -> datetime:
+    """The same instant in UTC; a time without a zone is taken to be UTC already."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def range_start(date_range: str, now: datetime) -> date:

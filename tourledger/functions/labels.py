@@ -1,33 +1,37 @@
 """How players and tournament types are shown and ordered."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tourledger.domain import TOURNAMENT_TYPES
-from tourledger.functions.sql import array_of, mapped
+from tourledger.functions.columns import ColumnOrName, translated
+from tourledger.functions.text import blank_to_null
 
 # Display names of the tournament types; any other type is shown in upper case.
 _TYPE_LABELS = {"gs": "Grand Slam", "ch": "Challenger", "fu": "ITF"}
 _SHORT_TYPE_LABELS = {"ch": "Ch", "fu": "ITF"}
 
 
-def series_label() -> str:
+def series_label() -> Column:
     """A player's name, or their id if the name is unknown or empty."""
-    return "if(player_name != '', player_name, player_id)"
+    return F.coalesce(blank_to_null("player_name"), "player_id")
 
 
-def type_label(tournament_type: str) -> str:
+def type_label(tournament_type: ColumnOrName) -> Column:
     """The full display name of a tournament type."""
-    return mapped(tournament_type, _TYPE_LABELS, f"upper({tournament_type})")
+    return F.coalesce(translated(tournament_type, _TYPE_LABELS), F.upper(tournament_type))
 
 
-def short_type_label(tournament_type: str) -> str:
+def short_type_label(tournament_type: ColumnOrName) -> Column:
     """The display name of a tournament type where space is short."""
-    return mapped(tournament_type, _SHORT_TYPE_LABELS, f"upper({tournament_type})")
+    return F.coalesce(translated(tournament_type, _SHORT_TYPE_LABELS), F.upper(tournament_type))
 
 
-def type_tier(tournament_type: str) -> str:
+def type_tier(tournament_type: ColumnOrName) -> Column:
     """0 for the most prestigious tournament type, 1 for the next and so on; null if unknown."""
-    return mapped(tournament_type, {name: tier for tier, name in enumerate(TOURNAMENT_TYPES)}, "NULL")
+    return translated(tournament_type, {name: tier for tier, name in enumerate(TOURNAMENT_TYPES)})
 
 
-def type_of_tier(tier: str) -> str:
+def type_of_tier(tier: ColumnOrName) -> Column:
     """The inverse of `type_tier`."""
-    return f"get({array_of(TOURNAMENT_TYPES)}, {tier})"
+    return F.get(F.lit(list(TOURNAMENT_TYPES)), tier)

@@ -1,45 +1,51 @@
 """Reading numbers from table cells, and writing them for people."""
 
-from tourledger.functions.text import matches, trimmed
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_SIZE_UNITS = (("GB", 1024**3), ("MB", 1024**2), ("KB", 1024))
+from tourledger.functions.columns import ColumnOrName, as_column, first_case
+from tourledger.functions.text import trimmed
 
+_SIZE_UNITS = {"GB": 1024**3, "MB": 1024**2, "KB": 1024}
 
-def _integer_if(text: str, pattern: str) -> str:
-    return f"CASE WHEN {matches(text, pattern)} THEN try_cast({text} AS bigint) END"
 
+def _without(text: ColumnOrName, character: str) -> Column:
+    return F.replace(text, F.lit(character))
 
-def parse_digits(text: str) -> str:
+
+def _integer_if(text: ColumnOrName, pattern: str) -> Column:
+    return F.regexp_substr(text, F.lit(pattern)).try_cast("bigint")
+
+
+def parse_digits(text: ColumnOrName) -> Column:
     """The number if the text is digits only and fits 64 bits, else null."""
     return _integer_if(text, r"^[0-9]+\z")
 
 
-def parse_rank(text: str) -> str:
+def parse_rank(text: ColumnOrName) -> Column:
     """A rank cell, in which a capital T marks a tie: '7', 'T7' and '7T' all give 7."""
-    return parse_digits(f"replace({text}, 'T')")
+    return parse_digits(_without(text, "T"))
 
 
-def parse_count(text: str) -> str:
+def parse_count(text: ColumnOrName) -> Column:
     """A numeric cell such as '1,234' or '+12'; null for '-' and anything malformed."""
-    return _integer_if(f"replace(replace({trimmed(text)}, ','), 'T')", r"^[+-]?[0-9]+\z")
+    return _integer_if(_without(_without(trimmed(text), ","), "T"), r"^[+-]?[0-9]+\z")
 
 
-def _tenths(numerator: str, denominator: str) -> str:
-    """The ratio of two counts in whole tenths, halves to even. Integer arithmetic keeps ties exact."""
-    floor = f"(10 * {numerator} div {denominator})"
-    twice_rest = f"2 * (10 * {numerator} % {denominator})"
-    return f"({floor} + int({twice_rest} + {floor} % 2 > {denominator}))"
+def _exact(count: ColumnOrName) -> Column:
+    """A count as a decimal, whose quotients keep the exact halves that binary fractions lose."""
+    return as_column(count).cast("decimal(19, 0)")
 
 
-def rounded_percent(part: str, whole: str) -> str:
+def rounded_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """A percentage with one decimal, halves to even; 0 if the whole is 0."""
-    return f"if({whole} = 0, 0D, {_tenths(f'100 * {part}', whole)} / 10D)"
+    return F.zeroifnull(F.bround(F.try_divide(_exact(part) * 100, whole), 1).cast("double"))
 
 
-def size_text(size: str) -> str:
+def size_text(size: ColumnOrName) -> Column:
     """A number of bytes as '512 B', '1.2 KB', '3.0 MB' or '4.5 GB'."""
-    branches = " ".join(
-        f"WHEN {size} >= {unit} THEN format_string('%.1f {name}', {_tenths(size, str(unit))} / 10D)"
-        for name, unit in _SIZE_UNITS
+    size = _exact(size)
+    in_units = first_case(
+        (size >= unit, F.concat(F.bround(size / unit, 1), F.lit(f" {name}"))) for name, unit in _SIZE_UNITS.items()
     )
-    return f"CASE {branches} ELSE concat({size}, ' B') END"
+    return in_units.otherwise(F.concat(size, F.lit(" B")))

@@ -1,55 +1,65 @@
 """JSON read by the letter of the standard, with the type of each member kept."""
 
-from tourledger.functions.sql import literal
-from tourledger.functions.text import matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from tourledger.functions.columns import ColumnOrName, as_column
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def is_json_object(text: str) -> str:
+# False, null, zero and the empty values, as Spark writes them.
+_FALSY = ("false", "null", "0", "0.0", "-0.0", '""', "[]", "{}")
+
+
+def is_json_object(text: ColumnOrName) -> Column:
     """Whether the text is exactly one well-formed JSON object; false for null.
 
     Spark's reader ignores whatever follows the first value. So the text is read as the first of two
     array elements; the second, a digest of the text, is reached only if the first is well-formed.
     """
-    wrapped = f"""concat('[', {text}, ',"', md5({text}), '"]')"""
-    rest = f"slice(from_json({wrapped}, 'array<string>', {_STRICT}), 2, 2)"
-    opens_object = matches(text, r"^[ \t\r\n]*\{")
-    return f"CASE WHEN {opens_object} THEN {rest} <=> array(md5({text})) ELSE false END"
+    digest = F.md5(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    rest = F.slice(F.from_json(wrapped, "array<string>", _STRICT), 2, 2)
+    return F.when(as_column(text).rlike(r"^[ \t\r\n]*\{"), rest.eqNullSafe(F.array(digest))).otherwise(False)
 
 
-def json_members(text: str, schema: str) -> str:
+def json_members(text: ColumnOrName, schema: str) -> Column:
     """An object's members as a struct; of repeated members the last counts.
 
     Declare members as `variant` to tell their types apart with the functions below.
     """
-    return f"from_json({text}, {literal(schema)}, {_STRICT})"
+    return F.from_json(text, schema, _STRICT)
 
 
-def _if_type(member: str, sql_type: str) -> str:
-    return f"CASE WHEN schema_of_variant({member}) = '{sql_type}' THEN try_cast({member} AS {sql_type}) END"
+def _if_type(member: Column, sql_type: str) -> Column:
+    return F.when(F.schema_of_variant(member) == sql_type, member.try_cast(sql_type))
 
 
-def as_integer(member: str) -> str:
+def as_integer(member: Column) -> Column:
     """The member if it is a number without fraction or exponent, else null."""
     return _if_type(member, "BIGINT")
 
 
-def as_string(member: str) -> str:
+def as_string(member: Column) -> Column:
     """The member if it is a string, else null."""
     return _if_type(member, "STRING")
 
 
-def as_strings(member: str) -> str:
+def as_strings(member: Column) -> Column:
     """The member if it is an array of at least one string, and otherwise only nulls; else null."""
     return _if_type(member, "ARRAY<STRING>")
 
 
-def is_missing(member: str) -> str:
+def is_missing(member: Column) -> Column:
     """Whether the member is absent or JSON null."""
-    return f"({member} IS NULL OR is_variant_null({member}))"
+    return member.isNull() | F.is_variant_null(member)
+
+
+def is_truthy(member: Column) -> Column:
+    """Whether a member that is known to be present is anything but false, JSON null, zero or empty."""
+    return F.coalesce(~F.to_json(member).isin(*_FALSY), F.lit(True))
 
 
-def is_falsy(member: str) -> str:
-    """Whether the member is false, JSON null, zero or empty."""
-    return f"""coalesce(to_json({member}) IN ('false', 'null', '0', '0.0', '-0.0', '""', '[]', '{{}}'), false)"""
+def to_json_with_nulls(value: ColumnOrName) -> Column:
+    """A struct or array as JSON in which null members are written out."""
+    return F.to_json(value, {"ignoreNullFields": "false"})

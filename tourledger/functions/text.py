@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tourledger.functions.sql import literal
+from tourledger.functions.columns import ColumnOrName
 
 # The characters with Unicode's White_Space property, and the same set as a regular expression.
 WHITE_SPACE = (
@@ -16,51 +16,39 @@ WHITE_SPACE = (
 SPACE = r"\p{IsWhite_Space}"
 
 
-def trimmed(text: str) -> str:
+def trimmed(text: ColumnOrName) -> Column:
     """The text without Unicode white space at either end."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def blank_to_null(text: str) -> str:
+def blank_to_null(text: ColumnOrName) -> Column:
     """Null for empty text."""
-    return f"nullif({text}, '')"
+    return F.nullif(text, F.lit(""))
 
 
-def matches(text: str, pattern: str) -> str:
-    """Whether the regular expression matches anywhere in the text."""
-    return f"({text} RLIKE {literal(pattern)})"
-
-
-def first_match(text: str, pattern: str, group: int = 1) -> str:
+def first_match(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     """A group of the pattern's first match; null if there is none or it is empty."""
-    return blank_to_null(f"regexp_extract({text}, {literal(pattern)}, {group})")
-
+    return blank_to_null(F.regexp_extract(text, pattern, group))
 
-def replaced(text: str, pattern: str, replacement: str = "") -> str:
-    """The text with every match of the pattern replaced."""
-    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
 
-
-def comma_pieces(text: str) -> str:
+def comma_pieces(text: ColumnOrName) -> Column:
     """The trimmed, non-empty pieces of a comma-separated list, in order and with repeats."""
-    piece = rf"[^,{SPACE}](?:[^,]*[^,{SPACE}])?"
-    return f"regexp_extract_all({text}, {literal(piece)}, 0)"
+    return F.regexp_extract_all(text, F.lit(rf"[^,{SPACE}](?:[^,]*[^,{SPACE}])?"), 0)
 
 
-def folded(column: str) -> Column:
-    """A text column in lower-case ASCII: decomposed by NFKD, with all other characters dropped.
+def _fold_to_ascii(texts: pa.Array) -> pa.Array:
+    decomposed = pc.utf8_normalize(texts, form="NFKD")
+    return pc.ascii_lower(pc.replace_substring_regex(decomposed, r"[^\x00-\x7f]+", ""))
 
-    Spark has no Unicode normalisation, so this one rule runs as Arrow kernels and gives a Column.
-    """
 
-    @F.arrow_udf(StringType())
-    def fold_to_ascii(texts: pa.Array) -> pa.Array:
-        decomposed = pc.utf8_normalize(texts, form="NFKD")
-        return pc.ascii_lower(pc.replace_substring_regex(decomposed, r"[^\x00-\x7f]+", ""))
+def folded(text: ColumnOrName) -> Column:
+    """The text in lower-case ASCII: decomposed by NFKD, with all other characters dropped.
 
-    return fold_to_ascii(column)
+    Spark has no Unicode normalisation, so this one rule runs as Arrow kernels.
+    """
+    return F.arrow_udf(_fold_to_ascii, StringType())(text)
 
 
-def slug_from_name(column: str) -> Column:
-    """A name as it would stand in a page address: 'João Sousa' gives 'joao-sousa'."""
-    return F.translate(F.regexp_replace(folded(column), "[^a-z0-9 -]", ""), " ", "-")
+def slug_from_name(name: ColumnOrName) -> Column:
+    """A name as it would stand in a page address: 'Élvo Dorn' gives 'elvo-dorn'."""
+    return F.translate(F.regexp_replace(folded(name), "[^a-z0-9 -]", ""), " ", "-")

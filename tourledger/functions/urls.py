@@ -2,8 +2,11 @@
 
 import re
 
-from tourledger.functions.sql import literal
-from tourledger.functions.text import blank_to_null, first_match, replaced, trimmed
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tourledger.functions.columns import ColumnOrName
+from tourledger.functions.text import blank_to_null, first_match, trimmed
 
 # A player's page address holds the slug and then the id.
 _PLAYER_LINK = "/players/([^/]+)/([^/]+)/"
@@ -11,41 +14,45 @@ _PLAYER_LINK = "/players/([^/]+)/([^/]+)/"
 UNKNOWN_CLIENT = "unknown"
 
 
-def link_slug(href: str) -> str:
+def link_slug(href: ColumnOrName) -> Column:
     """The slug in a link to a player's page, else null."""
     return first_match(href, _PLAYER_LINK, 1)
 
 
-def link_id(href: str) -> str:
+def link_id(href: ColumnOrName) -> Column:
     """The player id in a link to a player's page, else null."""
     return first_match(href, _PLAYER_LINK, 2)
 
 
-def form_decoded(text: str) -> str:
+def form_decoded(text: ColumnOrName) -> Column:
     """Form-encoded text as a browser reads it: malformed escapes stay, bad bytes become U+FFFD."""
-    escaped = replaced(text, "%(?![0-9A-Fa-f]{2})", "%25")
+    escaped = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
     # An encoded surrogate is three bad bytes to a browser, but only one to the JVM.
-    return f"url_decode({replaced(escaped, '(?i)%ED(?=%[AB])', '%FF')})"
+    return F.url_decode(F.regexp_replace(escaped, "(?i)%ED(?=%[AB])", "%FF"))
 
 
-def _parameter(query: str, name: str, position: int) -> str:
+def _parameter(query: ColumnOrName, name: str, position: int) -> Column:
     any_spelling = "".join(f"(?:{re.escape(letter)}|(?i:%{ord(letter):02x}))" for letter in name)
-    pattern = rf"(?:^\??|&){any_spelling}(?:=([^&]*))?(?=&|\z)"
-    return form_decoded(f"try_element_at(regexp_extract_all({query}, {literal(pattern)}, 1), {position})")
+    values = F.regexp_extract_all(query, F.lit(rf"(?:^\??|&){any_spelling}(?:=([^&]*))?(?=&|\z)"))
+    return form_decoded(F.try_element_at(values, F.lit(position)))
 
 
-def first_parameter(query: str, name: str) -> str:
+def first_parameter(query: ColumnOrName, name: str) -> Column:
     """The decoded value of the first parameter of that name, as the chart page reads it; null if absent."""
     return _parameter(query, name, 1)
 
 
-def last_parameter(query: str, name: str) -> str:
+def last_parameter(query: ColumnOrName, name: str) -> Column:
     """The decoded value of the last parameter of that name, as the service reads it; null if absent."""
     return _parameter(query, name, -1)
 
 
-def client_key() -> str:
+def query_string(parameters: dict[str, Column]) -> Column:
+    """The parameters that aren't null, form-encoded in the order given."""
+    return F.concat_ws("&", *(F.concat(F.lit(f"{name}="), F.url_encode(value)) for name, value in parameters.items()))
+
+
+def client_key() -> Column:
     """Who sent a logged request: the first forwarded address, else the peer, else 'unknown'."""
-    forwarded = trimmed("substring_index(forwarded_for, ',', 1)")
-    address = f"if(forwarded_for != '', {forwarded}, peer_ip)"
-    return f"coalesce({blank_to_null(address)}, {literal(UNKNOWN_CLIENT)})"
+    forwarded = trimmed(F.substring_index(blank_to_null("forwarded_for"), ",", 1))
+    return F.coalesce(blank_to_null(F.coalesce(forwarded, "peer_ip")), F.lit(UNKNOWN_CLIENT))

@@ -5,18 +5,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tourledger.domain import NAME_FIELDS
 from tourledger.functions import bios
 from tourledger.functions.dates import event_dates
 from tourledger.functions.numbers import parse_count, parse_digits, parse_rank
-from tourledger.functions.sql import array_of, one_of
 from tourledger.functions.text import blank_to_null
 from tourledger.functions.urls import link_id, link_slug
 
-# Of two feed rows about the same thing, the greater in this order is the later one.
-FEED_ORDER = ("fetched_at", "row_id")
-
 _COUNT_CELLS = {
     "points": "points_text",
     "points_move": "move_text",
@@ -38,62 +36,73 @@ _BIO_RULES = {
     "coach": (("Coach",), blank_to_null),
 }
 
-BIO_LABELS = tuple(dict.fromkeys(label for labels, _ in _BIO_RULES.values() for label in labels))
+BIO_LABELS = sorted({label for labels, _ in _BIO_RULES.values() for label in labels})
 
 
 def normalize_ranking_rows(cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rankings rows from table cells, with the player's name and slug. Unreadable cells become null."""
-    return cells.selectExpr(
+    return cells.select(
         *keep,
-        f"{link_id('player_href')} AS player_id",
+        link_id("player_href").alias("player_id"),
         "week_date",
         "ranking_type",
-        f"{parse_rank('rank_text')} AS player_rank",
-        *(f"{parse_count(cell)} AS {column}" for column, cell in _COUNT_CELLS.items()),
-        f"{blank_to_null('player_name')} AS player_name",
-        f"{link_slug('player_href')} AS player_slug",
+        parse_rank("rank_text").alias("player_rank"),
+        *(parse_count(cell).alias(column) for column, cell in _COUNT_CELLS.items()),
+        blank_to_null("player_name").alias("player_name"),
+        link_slug("player_href").alias("player_slug"),
     )
 
 
 def player_sightings(ranking_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The id, name and slug of those normalized ranking rows that have both an id and a name."""
-    named = ranking_rows.where("player_id IS NOT NULL AND player_name IS NOT NULL")
-    return named.selectExpr(*keep, "player_id", "player_name", "player_slug")
+    with_name = ranking_rows.where("player_id IS NOT NULL AND player_name IS NOT NULL")
+    return with_name.select(*keep, "player_id", *NAME_FIELDS)
 
 
 def normalize_event_rows(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Tournaments rows from archive events. An event without any winner isn't finished and is dropped."""
     start_date, end_date = event_dates("date_text")
-    doubles_ids = f"array_join(transform(doubles_hrefs, href -> {link_id('href')}), ',')"
-    doubles_names = "array_join(doubles_names, ',')"
-    return events.where(f"{link_id('singles_href')} IS NOT NULL OR size(doubles_hrefs) > 0").selectExpr(
+    singles_id = link_id("singles_href")
+    return events.where(singles_id.isNotNull() | (F.size("doubles_hrefs") > 0)).select(
         *keep,
         "season",
         "tournament_type",
         "tournament_name",
         "venue",
         "country_code",
-        f"{start_date} AS start_date",
-        f"{end_date} AS end_date",
-        f"{link_id('singles_href')} AS singles_winner_id",
-        "singles_name AS singles_winner_name",
-        f"{blank_to_null(doubles_ids)} AS doubles_winner_ids",
-        f"{blank_to_null(doubles_names)} AS doubles_winner_names",
+        start_date.alias("start_date"),
+        end_date.alias("end_date"),
+        singles_id.alias("singles_winner_id"),
+        F.col("singles_name").alias("singles_winner_name"),
+        blank_to_null(F.array_join(F.transform("doubles_hrefs", link_id), ",")).alias("doubles_winner_ids"),
+        blank_to_null(F.array_join("doubles_names", ",")).alias("doubles_winner_names"),
     )
 
 
+def known_bio_items() -> Column:
+    """Those of the `bio_items` whose label feeds a field."""
+    return F.filter("bio_items", lambda item: item["item_label"].isin(BIO_LABELS))
+
+
+def fetch_outcome(item_count: Column) -> Column:
+    """'ok' if a fetch gave usable items, 'empty' if it gave none, and 'failed' if their count is null."""
+    return F.when(item_count > 0, "ok").when(item_count == 0, "empty").otherwise("failed")
+
+
+def _last_text(labels: Sequence[str]) -> Column:
+    labelled_so = F.filter("bio_items", lambda item: item["item_label"].isin(*labels))
+    return F.try_element_at(labelled_so, F.lit(-1))["item_text"]
+
+
 def parse_bio_fields(attempts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One typed row from each attempt's `bio_items`; the last item for a field counts, even if unreadable.
+    """One typed row with an `outcome` from each attempt's `bio_items`.
 
-    `outcome` is 'failed' without items, 'empty' without a known label, and otherwise 'ok'.
+    The last item for a field counts, even if it is unreadable.
     """
-    outcome = f"""CASE WHEN bio_items IS NULL THEN 'failed'
-                       WHEN arrays_overlap(bio_items.item_label, {array_of(BIO_LABELS)}) THEN 'ok'
-                       ELSE 'empty' END"""
-    last_texts = (
-        f"try_element_at(filter(bio_items, item -> {one_of('item.item_label', labels)}), -1).item_text AS {field}"
-        for field, (labels, _) in _BIO_RULES.items()
-    )
-    return attempts.selectExpr(*keep, "player_id", *last_texts, f"{outcome} AS outcome").selectExpr(
-        *keep, "player_id", *(f"{rule(field)} AS {field}" for field, (_, rule) in _BIO_RULES.items()), "outcome"
+    texts = attempts.select(
+        *keep,
+        "player_id",
+        *(_last_text(labels).alias(field) for field, (labels, _) in _BIO_RULES.items()),
+        fetch_outcome(F.array_size(known_bio_items())).alias("outcome"),
     )
+    return texts.withColumns({field: rule(field) for field, (_, rule) in _BIO_RULES.items()})

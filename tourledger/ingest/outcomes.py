@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.functions.sql import literal, one_of
-from tourledger.ingest.normalize import BIO_LABELS
-from tourledger.operators.joins import lookup, union_all
-from tourledger.scratch import materialize
+from tourledger.ingest.normalize import fetch_outcome, known_bio_items
+from tourledger.operators.joins import labelled, lookup
+from tourledger.scratch import checkpoint
 from tourledger.sources.pages import ARCHIVE_PAGE, RANKING_PAGE, with_bio_items, with_items, with_offered_weeks
 
 
@@ -16,20 +15,21 @@ def page_fetch_outcomes(ranking_pages: DataFrame, archive_pages: DataFrame, bio_
         "index": (with_offered_weeks(ranking_pages), "weeks"),
         "ranking": (with_items(ranking_pages.where("week_date IS NOT NULL"), RANKING_PAGE), "items"),
         "archive": (with_items(archive_pages, ARCHIVE_PAGE), "items"),
-        "bio": (with_bio_items(bio_pages), f"filter(bio_items, item -> {one_of('item.item_label', BIO_LABELS)})"),
+        "bio": (with_bio_items(bio_pages), known_bio_items()),
     }
-    counted = union_all(
-        pages.selectExpr(f"{literal(kind)} AS page_kind", "page_id", "url", f"array_size({items}) AS found")
+    counts = {
+        kind: pages.select("page_id", "url", F.array_size(items).cast("bigint").alias("found"))
         for kind, (pages, items) in usable_items.items()
-    )
-    # The counts are needed twice, and are far cheaper to write than to read from the pages again.
-    counted = materialize(counted, "page-counts")
-    addresses = counted.groupBy("page_kind", "url").agg(F.expr("count_if(found > 0) = 0 AS needs_refetch"))
-    return lookup(counted, addresses, ["page_kind", "url"]).selectExpr(
+    }
+    # The counts are needed twice, and are far cheaper to keep than to read from the pages again.
+    counted = checkpoint(labelled("page_kind", counts))
+    found = F.col("found")
+    addresses = counted.groupBy("page_kind", "url").agg((F.count_if(found > 0) == 0).alias("needs_refetch"))
+    return lookup(counted, addresses, ["page_kind", "url"]).select(
         "page_kind",
         "page_id",
         "url",
-        "bigint(coalesce(found, 0)) AS item_count",
-        "CASE WHEN found > 0 THEN 'ok' WHEN found = 0 THEN 'empty' ELSE 'failed' END AS outcome",
+        F.zeroifnull(found).alias("item_count"),
+        fetch_outcome(found).alias("outcome"),
         "needs_refetch",
     )

@@ -2,29 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.domain import BIO_FIELDS
+from tourledger.domain import BIO_FIELDS, NAME_FIELDS
+from tourledger.functions.columns import sum_of
 from tourledger.functions.dates import utc_text
-from tourledger.functions.sql import struct_of
-from tourledger.ingest.normalize import FEED_ORDER, normalize_ranking_rows, player_sightings
+from tourledger.ingest.normalize import normalize_ranking_rows, player_sightings
 from tourledger.operators.ordering import value_runs
-from tourledger.sources.tables import PLAYERS
-
-NAME_FIELDS = ("player_name", "player_slug")
-
-# The players table with, for each value that a feed row gave, the (fetched_at, row_id) of that row.
-TRACED_PLAYERS = PLAYERS.with_columns(
-    **{
-        f"{field}_from": "struct<fetched_at:timestamp,row_id:bigint>"
-        for field in (*NAME_FIELDS, *BIO_FIELDS, "scrape_attempted_at")
-    }
-)
-
-
-def _updated(joined: DataFrame, columns: Sequence[str], changes: dict[str, str], *extra: str) -> DataFrame:
-    return joined.selectExpr(*(f"{changes.get(name, name)} AS {name}" for name in columns), *extra)
+from tourledger.sources.tables import FEED_ORDER
 
 
 def register_players(players: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -32,74 +18,73 @@ def register_players(players: DataFrame, sightings: DataFrame) -> DataFrame:
 
     `merge_action` is 'added', 'slug_filled' or 'kept'.
     """
-    seen = sightings.selectExpr("player_id", f"{struct_of(NAME_FIELDS)} AS seen")
-    return _updated(
-        players.selectExpr("*", "true AS known").join(seen, "player_id", "full"),
-        players.columns,
-        {
-            "player_name": "if(known, player_name, seen.player_name)",
-            "player_slug": "coalesce(player_slug, seen.player_slug)",
-        },
-        """CASE WHEN known IS NULL THEN 'added'
-                WHEN player_slug IS NULL AND seen.player_slug IS NOT NULL THEN 'slug_filled'
-                ELSE 'kept' END AS merge_action""",
-    )
+    seen = sightings.select("player_id", F.struct(*NAME_FIELDS).alias("seen"))
+    is_new = F.isnull("known")
+    gains_slug = F.isnull("player_slug") & F.isnotnull("seen.player_slug")
+    changes = {
+        "player_name": F.when(is_new, F.col("seen.player_name")).otherwise(F.col("player_name")),
+        "player_slug": F.coalesce("player_slug", "seen.player_slug"),
+        "merge_action": F.when(is_new, "added").when(gains_slug, "slug_filled").otherwise("kept"),
+    }
+    joined = players.withColumn("known", F.lit(True)).join(seen, "player_id", "full")
+    return joined.withColumns(changes).drop("known", "seen")
 
 
 def fill_bios(players: DataFrame, attempts: DataFrame) -> DataFrame:
     """Fill null bio fields from at most one parsed attempt per id, and record its `attempted_at`.
 
-    Adds `fields_filled` and the attempt's `outcome`. Attempts for unknown ids are ignored.
+    Adds the attempt's `outcome` and `fields_filled`. Attempts for unknown ids are ignored.
     """
-    found = attempts.selectExpr("player_id", "attempted_at", "outcome", f"{struct_of(BIO_FIELDS)} AS found")
-    filled = " + ".join(f"bigint({field} IS NULL AND found.{field} IS NOT NULL)" for field in BIO_FIELDS)
-    return _updated(
-        players.join(found, "player_id", "left"),
-        players.columns,
-        {field: f"coalesce({field}, found.{field})" for field in BIO_FIELDS}
-        | {"scrape_attempted_at": "coalesce(attempted_at, scrape_attempted_at)"},
-        f"{filled} AS fields_filled",
-        "outcome",
-    )
-
-
-def _earliest_offer(field: str) -> str:
-    """An aggregate: the field's earliest non-null value, with the feed row it came from."""
-    offer = f"struct({struct_of(FEED_ORDER)} AS source, {field} AS value)"
-    return f"min({offer}) FILTER (WHERE {field} IS NOT NULL) AS {field}_offer"
-
-
-def _accepted(field: str, condition: str) -> dict[str, str]:
-    return {
-        field: f"if({condition}, {field}_offer.value, {field})",
-        f"{field}_from": f"if({condition}, {field}_offer.source, {field}_from)",
+    found = attempts.select("player_id", "outcome", F.struct("attempted_at", *BIO_FIELDS).alias("found"))
+    gains = (F.isnull(field) & F.isnotnull(f"found.{field}") for field in BIO_FIELDS)
+    changes = {
+        **{field: F.coalesce(field, f"found.{field}") for field in BIO_FIELDS},
+        "scrape_attempted_at": F.coalesce("found.attempted_at", "scrape_attempted_at"),
+        "fields_filled": sum_of(gain.cast("bigint") for gain in gains),
     }
+    return players.join(found, "player_id", "left").withColumns(changes).drop("found")
 
 
-def _accepted_if_earlier(fields: Sequence[str]) -> dict[str, str]:
+def _earliest_offers(fields: Sequence[str]) -> Column:
+    """An aggregate: for each field its earliest non-null `value`, with the feed row it came from as `source`."""
+    source = F.struct(*FEED_ORDER).alias("source")
+
+    def earliest(value: Column) -> Column:
+        return F.min(F.when(value.isNotNull(), F.struct(source, value.alias("value"))))
+
+    return F.struct(*(earliest(F.col(field)).alias(field) for field in fields)).alias("offers")
+
+
+def _accept_earlier_offers(fields: Sequence[str]) -> dict[str, Column]:
     """An offer fills a null, or displaces a value from a later feed row; any other value stays."""
     changes = {}
     for field in fields:
-        changes |= _accepted(field, f"{field} IS NULL OR {field}_offer.source < {field}_from")
+        value, source = F.col(field), F.col(f"{field}_from")
+        offered_value, offered_source = F.col(f"offers.{field}.value"), F.col(f"offers.{field}.source")
+        accepted = value.isNull() | (offered_source < source)
+        changes[field] = F.when(accepted, offered_value).otherwise(value)
+        changes[f"{field}_from"] = F.when(accepted, offered_source).otherwise(source)
     return changes
 
 
 def register_first_sightings(traced_players: DataFrame, sightings: DataFrame) -> DataFrame:
     """Like `register_players`, but each id's earliest sighting wins, in whichever batch it arrives."""
-    offers = sightings.groupBy("player_id").agg(*(F.expr(_earliest_offer(field)) for field in NAME_FIELDS))
+    offers = sightings.groupBy("player_id").agg(_earliest_offers(NAME_FIELDS))
     joined = traced_players.join(offers, "player_id", "full")
-    return _updated(joined, traced_players.columns, _accepted_if_earlier(NAME_FIELDS))
+    return joined.withColumns(_accept_earlier_offers(NAME_FIELDS)).drop("offers")
 
 
 def fill_bios_in_fetch_order(traced_players: DataFrame, attempts: DataFrame) -> DataFrame:
     """Apply parsed attempts as if all of them, earlier batches too, had arrived in fetch order."""
-    newest = f"max(struct({struct_of(FEED_ORDER)} AS source, {utc_text('fetched_at')} AS value))"
-    offers = attempts.groupBy("player_id").agg(
-        *(F.expr(_earliest_offer(field)) for field in BIO_FIELDS), F.expr(f"{newest} AS scrape_attempted_at_offer")
-    )
-    is_newer = "coalesce(scrape_attempted_at_offer.source > scrape_attempted_at_from, scrape_attempted_at_offer IS NOT NULL)"
-    changes = _accepted_if_earlier(BIO_FIELDS) | _accepted("scrape_attempted_at", is_newer)
-    return _updated(traced_players.join(offers, "player_id", "left"), traced_players.columns, changes)
+    offers = attempts.groupBy("player_id").agg(_earliest_offers(BIO_FIELDS), F.max(F.struct(*FEED_ORDER)).alias("last"))
+    newest = F.greatest("last", "scrape_attempted_at_from")
+    attempted_at = F.when(F.col("last") == newest, utc_text("last.fetched_at"))
+    changes = {
+        **_accept_earlier_offers(BIO_FIELDS),
+        "scrape_attempted_at": F.coalesce(attempted_at, "scrape_attempted_at"),
+        "scrape_attempted_at_from": newest,
+    }
+    return traced_players.join(offers, "player_id", "left").withColumns(changes).drop("offers", "last")
 
 
 def name_history(ranking_feed: DataFrame) -> DataFrame:

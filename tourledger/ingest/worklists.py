@@ -3,28 +3,39 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tourledger.domain import LIST_KEY, RANKING_TYPES, TOURNAMENT_TYPES, check_choices
+from tourledger.domain import LIST_KEY, RANKING_TYPES, TOURNAMENT_TYPES, UNIT_KEY, check_choices
 from tourledger.functions.bios import lacks_bio_field
-from tourledger.functions.sql import array_of, exprs, in_utc, literal
+from tourledger.functions.dates import in_utc
 from tourledger.functions.text import blank_to_null, slug_from_name
 from tourledger.functions.urls import link_id, link_slug
-from tourledger.ingest.normalize import FEED_ORDER
-from tourledger.operators.joins import union_all
+from tourledger.operators.joins import labelled
 from tourledger.operators.merge import keep_last
-from tourledger.operators.ordering import top_per_group
+from tourledger.operators.ordering import place_in, top_rows
+from tourledger.operators.partitioning import spread
 from tourledger.sources.pages import with_offered_weeks
+from tourledger.sources.tables import FEED_ORDER
 
 BIO_COOLDOWN = timedelta(days=7)
 
-# For each kind of page: the columns that name a unit of work, and the path of its page with their values.
-_PAGE_ADDRESSES = {
-    "ranking": ("ranking_type, week_date", "'rankings/%s?rankRange=0-5000&dateWeek=%s', ranking_type, week_date"),
-    "archive": ("season, tournament_type", "'scores/results-archive?year=%s&tournamentType=%s', season, tournament_type"),
-    "bio": ("player_id", "'players/%s/%s/overview', slug, player_id"),
+
+class _Address(NamedTuple):
+    """The columns that name a unit of work, the path of its page, and the columns that fill that in."""
+
+    unit: Sequence[str]
+    path: str
+    arguments: Sequence[str]
+
+
+# Where the tour's site keeps each kind of page.
+_ADDRESSES = {
+    "ranking": _Address(LIST_KEY, "rankings/%s?rankRange=0-5000&dateWeek=%s", LIST_KEY),
+    "archive": _Address(UNIT_KEY, "scores/results-archive?year=%s&tournamentType=%s", UNIT_KEY),
+    "bio": _Address(["player_id"], "players/%s/%s/overview", ["slug", "player_id"]),
 }
 
 
@@ -47,8 +58,7 @@ class SeasonRange:
 def published_weeks(ranking_pages: DataFrame) -> DataFrame:
     """Per ranking type, the `weeks` and `fetched_at` of the newest index page that offers any."""
     usable = with_offered_weeks(ranking_pages).where("size(weeks) > 0")
-    newest = keep_last(usable.drop("url", "week_date"), ["ranking_type"], ["fetched_at", "page_id"])
-    return newest.drop("page_id")
+    return keep_last(usable, ["ranking_type"], ["fetched_at", "page_id"]).select("ranking_type", "fetched_at", "weeks")
 
 
 def missing_weeks(ranking_pages: DataFrame, rankings: DataFrame, max_weeks: int | None = None) -> DataFrame:
@@ -58,29 +68,28 @@ def missing_weeks(ranking_pages: DataFrame, rankings: DataFrame, max_weeks: int
     """
     if max_weeks is not None and max_weeks < 0:
         raise ValueError("max_weeks must not be negative")
-    offered = published_weeks(ranking_pages).selectExpr("ranking_type", "explode(array_distinct(weeks)) AS week_date")
-    missing = offered.join(rankings.select(*LIST_KEY).distinct(), list(LIST_KEY), "left_anti")
+    offered = published_weeks(ranking_pages).select("ranking_type", F.explode(F.array_distinct("weeks")))
+    missing = offered.toDF(*LIST_KEY).join(rankings.select(*LIST_KEY).distinct(), list(LIST_KEY), "left_anti")
     # One index page bounds a type's rows here.
-    placed = missing.selectExpr("*", "bigint(row_number() OVER (PARTITION BY ranking_type ORDER BY week_date DESC)) AS place")
-    return placed.where(f"place <= {max_weeks:d}") if max_weeks else placed
+    placed = missing.select("*", place_in(Window.partitionBy("ranking_type").orderBy(F.desc("week_date"))))
+    return placed.where(F.col("place") <= max_weeks) if max_weeks else placed
 
 
 def tournament_units(tournaments: DataFrame, seasons: SeasonRange, current_year: int) -> DataFrame:
     """Every unit of the range with its stored counts. It is `pending` unless past and with a singles winner."""
-    grid = tournaments.sparkSession.range(seasons.start_year, seasons.end_year + 1, numPartitions=1).selectExpr(
-        "id AS season", f"explode(array_distinct({array_of(seasons.types)})) AS tournament_type"
-    )
+    season, with_winner = F.col("season"), F.zeroifnull("winners")
+    years = tournaments.sparkSession.range(seasons.start_year, seasons.end_year + 1, numPartitions=1)
+    grid = years.select("id", F.explode(F.lit(sorted(set(seasons.types))))).toDF(*UNIT_KEY)
     stored = (
-        tournaments.where(f"season BETWEEN {seasons.start_year:d} AND {seasons.end_year:d}")
-        .groupBy("season", "tournament_type")
-        .agg(*exprs("count(*) AS events", "count(singles_winner_id) AS winners"))
+        tournaments.where(season.between(seasons.start_year, seasons.end_year))
+        .groupBy(*UNIT_KEY)
+        .agg(F.count("*").alias("events"), F.count("singles_winner_id").alias("winners"))
     )
-    return grid.join(stored, ["season", "tournament_type"], "left").selectExpr(
-        "season",
-        "tournament_type",
-        "coalesce(events, 0) AS stored_events",
-        "coalesce(winners, 0) AS with_winner",
-        f"season >= {current_year:d} OR with_winner = 0 AS pending",
+    return grid.join(stored, list(UNIT_KEY), "left").select(
+        *UNIT_KEY,
+        F.zeroifnull("events").alias("stored_events"),
+        with_winner.alias("with_winner"),
+        ((season >= current_year) | (with_winner == 0)).alias("pending"),
     )
 
 
@@ -89,24 +98,22 @@ def with_best_ranks(players: DataFrame, rankings: DataFrame) -> DataFrame:
 
     `best_rank` and `best_rank_date` are the singles pair whenever there is one, else the doubles pair.
     """
+    ranked = rankings.where("player_id IS NOT NULL AND player_rank IS NOT NULL")
+    standing, ranking_type = F.struct("player_rank", "week_date"), F.col("ranking_type")
     peaks = (
-        rankings.where("player_id IS NOT NULL AND player_rank IS NOT NULL")
+        spread(ranked, "player_id")
         .groupBy("player_id")
-        .agg(
-            *(
-                F.expr(f"min(struct(player_rank, week_date)) FILTER (WHERE ranking_type = '{name}') AS {name}")
-                for name in RANKING_TYPES
-            )
-        )
+        .agg(*(F.min(F.when(ranking_type == name, standing)).alias(name) for name in RANKING_TYPES))
     )
-    return players.join(peaks, "player_id", "left").selectExpr(
+    preferred = F.coalesce("singles", "doubles")
+    return players.join(peaks, "player_id", "left").select(
         *players.columns,
-        "singles.player_rank AS best_singles_rank",
-        "singles.week_date AS best_singles_date",
-        "doubles.player_rank AS best_doubles_rank",
-        "doubles.week_date AS best_doubles_date",
-        "coalesce(singles, doubles).player_rank AS best_rank",
-        "coalesce(singles, doubles).week_date AS best_rank_date",
+        F.col("singles.player_rank").alias("best_singles_rank"),
+        F.col("singles.week_date").alias("best_singles_date"),
+        F.col("doubles.player_rank").alias("best_doubles_rank"),
+        F.col("doubles.week_date").alias("best_doubles_date"),
+        preferred["player_rank"].alias("best_rank"),
+        preferred["week_date"].alias("best_rank_date"),
     )
 
 
@@ -120,39 +127,48 @@ def players_due(players: DataFrame, now: datetime, cooldown: timedelta = BIO_COO
     incomplete = players.where(lacks_bio_field())
     if cooldown <= timedelta(0):
         return incomplete
-    return incomplete.where(f"scrape_attempted_at IS NULL OR scrape_attempted_at < {literal(attempt_text(now - cooldown))}")
+    attempted_at = F.col("scrape_attempted_at")
+    return incomplete.where(attempted_at.isNull() | (attempted_at < attempt_text(now - cooldown)))
 
 
 def best_ranked(players: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
     """The `count` best-ranked of some players, with their `place`; a more recent peak breaks a tie."""
     if count < 1:
         raise ValueError("choose at least one player")
-    order = "best_rank NULLS LAST, best_rank_date DESC NULLS LAST, player_id"
-    return top_per_group(with_best_ranks(players, rankings), [], order, count)
+    order = [F.asc_nulls_last("best_rank"), F.desc_nulls_last("best_rank_date"), "player_id"]
+    return top_rows(with_best_ranks(players, rankings), order, count)
 
 
 def with_slug(players: DataFrame) -> DataFrame:
     """Add `generated_slug`, folded from the name, and `slug`: the stored one if there is one, else that."""
-    return players.withColumn("generated_slug", slug_from_name("player_name")).selectExpr(
-        "*", f"coalesce({blank_to_null('player_slug')}, generated_slug) AS slug"
-    )
+    generated = players.withColumn("generated_slug", slug_from_name("player_name"))
+    return generated.withColumn("slug", F.coalesce(blank_to_null("player_slug"), "generated_slug"))
 
 
 def resolve_slugs(players: DataFrame, ranking_feed: DataFrame) -> DataFrame:
     """Each player's slug and where it came from: their newest link, the stored value, or their name."""
-    links = ranking_feed.selectExpr(
-        f"{link_id('player_href')} AS player_id", f"{link_slug('player_href')} AS link_slug", *FEED_ORDER
-    )
+    links = ranking_feed.withColumns({"player_id": link_id("player_href"), "link_slug": link_slug("player_href")})
+    newest = keep_last(links, ["player_id"], FEED_ORDER).select("player_id", "link_slug")
+    source = F.when(F.isnotnull("link_slug"), "link").when(F.col("player_slug") != "", "stored").otherwise("generated")
     return (
         with_slug(players)
-        .join(keep_last(links, ["player_id"], FEED_ORDER), "player_id", "left")
-        .selectExpr(
-            "player_id",
-            "generated_slug",
-            "coalesce(link_slug, slug) AS slug",
-            """CASE WHEN link_slug IS NOT NULL THEN 'link' WHEN player_slug != '' THEN 'stored'
-                    ELSE 'generated' END AS slug_source""",
-        )
+        .join(newest, "player_id", "left")
+        .withColumns({"slug": F.coalesce("link_slug", "slug"), "slug_source": source})
+        .select("player_id", "generated_slug", "slug", "slug_source")
+    )
+
+
+def _addressed(units: DataFrame, pages: DataFrame, address: _Address, site: str) -> DataFrame:
+    held = (
+        pages.where("html IS NOT NULL")
+        .groupBy(*address.unit)
+        .agg(F.count("*").alias("held"), F.max("fetched_at").alias("last_fetched_at"))
+    )
+    return units.join(held, list(address.unit), "left").select(
+        F.concat_ws("/", *address.unit).alias("unit_key"),
+        F.concat(F.lit(site), F.format_string(address.path, *address.arguments)).alias("url"),
+        F.zeroifnull("held").alias("pages_held"),
+        "last_fetched_at",
     )
 
 
@@ -162,26 +178,4 @@ def fetch_worklist(units: dict[str, DataFrame], pages: dict[str, DataFrame], sit
     Both arguments are keyed by page kind: 'ranking' (missing weeks), 'archive' (pending tournament
     units) and 'bio' (players with a `slug`).
     """
-
-    def addressed(kind: str) -> DataFrame:
-        key, path = _PAGE_ADDRESSES[kind]
-        key_columns = key.split(", ")
-        held = (
-            pages[kind]
-            .where("html IS NOT NULL")
-            .groupBy(*key_columns)
-            .agg(*exprs("count(*) AS held", "max(fetched_at) AS last_fetched_at"))
-        )
-        return (
-            units[kind]
-            .join(held, key_columns, "left")
-            .selectExpr(
-                f"{literal(kind)} AS page_kind",
-                f"concat_ws('/', {key}) AS unit_key",
-                f"concat({literal(site)}, format_string({path})) AS url",
-                "coalesce(held, 0) AS pages_held",
-                "last_fetched_at",
-            )
-        )
-
-    return union_all(map(addressed, units))
+    return labelled("page_kind", {kind: _addressed(units[kind], pages[kind], _ADDRESSES[kind], site) for kind in units})

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tourledger.domain import LIST_KEY
 from tourledger.functions.dates import utc_text
-from tourledger.functions.sql import exprs
-from tourledger.ingest.normalize import FEED_ORDER, normalize_event_rows, normalize_ranking_rows, parse_bio_fields
+from tourledger.ingest.normalize import normalize_event_rows, normalize_ranking_rows, parse_bio_fields
 from tourledger.ingest.players import fill_bios
 from tourledger.operators.merge import keep_last, upsert
+from tourledger.operators.partitioning import spread
 from tourledger.sources.scopes import Scope, in_scopes, scopes_of
 from tourledger.sources.store import Store, Transaction
-from tourledger.sources.tables import PLAYERS, RANKINGS, TOURNAMENTS
+from tourledger.sources.tables import FEED_ORDER, PLAYERS, RANKINGS, TOURNAMENTS
 
 logger = logging.getLogger(__name__)
 
@@ -31,38 +31,42 @@ class RankingsUpsert:
 def upsert_rankings(store: Store, ranking_feed: DataFrame) -> RankingsUpsert:
     """Merge scraped rows and corrections into the history. Only the lists in the batch are rewritten."""
     lists = scopes_of(RANKINGS, ranking_feed)
-    incoming = normalize_ranking_rows(ranking_feed, FEED_ORDER)
+    incoming = normalize_ranking_rows(spread(ranking_feed, "row_id"), FEED_ORDER)
     with store.transaction() as transaction:
         merged = upsert(transaction.read(RANKINGS, lists), incoming, RANKINGS.key, FEED_ORDER)
         saved = transaction.overwrite(RANKINGS, merged, lists)
     weeks = ranking_feed.select("week_date").distinct().count()
     logger.info("upserted %d weeks", weeks)
 
-    received = ranking_feed.groupBy(*LIST_KEY).agg(F.expr("count(DISTINCT row_id) AS feed_rows"))
+    received = ranking_feed.groupBy(*LIST_KEY).agg(F.count_distinct("row_id").alias("feed_rows"))
     changes = saved.groupBy(*LIST_KEY).agg(
-        *(F.expr(f"count_if(merge_action = '{action}') AS {action}") for action in ("inserted", "updated", "unchanged")),
-        *exprs("count(*) AS rows_after", "max(points) AS max_points_after"),
+        *(F.count_if(F.col("merge_action") == action).alias(action) for action in ("inserted", "updated", "unchanged")),
+        F.count("*").alias("rows_after"),
+        F.max("points").alias("max_points_after"),
     )
     return RankingsUpsert(weeks, received.join(changes, list(LIST_KEY)))
 
 
-def merge_tournaments(transaction: Transaction, events: DataFrame, order: Sequence[str], units: frozenset[Scope]) -> DataFrame:
+def merge_tournaments(
+    transaction: Transaction, events: DataFrame, order: Sequence[str], units: frozenset[Scope]
+) -> DataFrame:
     """Upsert typed events, rewriting only their units. Returns the whole table with `merge_action`."""
-    untouched = transaction.read(TOURNAMENTS).where(f"NOT {in_scopes(TOURNAMENTS, units)}")
+    untouched = transaction.read(TOURNAMENTS).where(~in_scopes(TOURNAMENTS, units))
     merged = upsert(transaction.read(TOURNAMENTS, units), events, TOURNAMENTS.key, order)
-    return transaction.overwrite(TOURNAMENTS, merged, units).union(untouched.selectExpr("*", "'kept'"))
+    return transaction.overwrite(TOURNAMENTS, merged, units).union(untouched.select("*", F.lit("kept")))
 
 
 def upsert_tournaments(store: Store, event_feed: DataFrame) -> DataFrame:
     """Merge scraped events into the tournaments, and return the saved table with each row's `merge_action`."""
     units = scopes_of(TOURNAMENTS, event_feed)
+    events = normalize_event_rows(spread(event_feed, "row_id"), FEED_ORDER)
     with store.transaction() as transaction:
-        return merge_tournaments(transaction, normalize_event_rows(event_feed, FEED_ORDER), FEED_ORDER, units)
+        return merge_tournaments(transaction, events, FEED_ORDER, units)
 
 
 def apply_bio_updates(store: Store, bio_feed: DataFrame) -> DataFrame:
     """Apply each player's newest bio attempt, and return the saved players with `fields_filled`."""
     newest = parse_bio_fields(keep_last(bio_feed, ["player_id"], FEED_ORDER), ["fetched_at"])
-    attempts = newest.selectExpr("*", f"{utc_text('fetched_at')} AS attempted_at")
+    attempts = newest.withColumn("attempted_at", utc_text("fetched_at"))
     with store.transaction() as transaction:
         return transaction.overwrite(PLAYERS, fill_bios(transaction.read(PLAYERS), attempts).drop("outcome"))

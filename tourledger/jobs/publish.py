@@ -1,16 +1,27 @@
 """Writing whole tables to a store, and seeing what they take on disk."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourledger.domain import RANKING_TYPES, check_choices
 from tourledger.functions.numbers import size_text
-from tourledger.functions.sql import exprs
 from tourledger.operators.joins import labelled, union_all
+from tourledger.session import side_by_side
 from tourledger.sources.files import list_data_files
 from tourledger.sources.scopes import WHOLE_TABLE, in_scopes, scopes_of
 from tourledger.sources.store import Snapshot, Store
-from tourledger.sources.tables import PLAYERS, RANKINGS, TOURNAMENTS
+from tourledger.sources.tables import (
+    PLAYERS,
+    RANKINGS,
+    TOURNAMENTS,
+    TRACED_PLAYERS,
+    TRACED_RANKINGS,
+    TRACED_TOURNAMENTS,
+    Table,
+)
 
 # The datasets that operators see: a table, or one ranking type of it.
 DATASETS = {
@@ -32,13 +43,13 @@ def absent_datasets(snapshot: Snapshot) -> list[str]:
 
 def publish(store: Store, rankings: DataFrame, players: DataFrame, tournaments: DataFrame) -> None:
     """Replace all three tables at once. Each ranking type gets files of its own."""
-    rankings = RANKINGS.conform(rankings)
+    writes = [(PLAYERS, players, WHOLE_TABLE), (TOURNAMENTS, tournaments, WHOLE_TABLE)]
+    for scope in scopes_of(RANKINGS, rankings, depth=1):
+        writes.append((RANKINGS, rankings.where(in_scopes(RANKINGS, {scope})), {scope}))
     with store.transaction() as transaction:
         transaction.drop(RANKINGS)
-        for scope in sorted(scopes_of(RANKINGS, rankings, depth=1)):
-            transaction.overwrite(RANKINGS, rankings.where(in_scopes(RANKINGS, {scope})), {scope})
-        transaction.overwrite(PLAYERS, PLAYERS.conform(players))
-        transaction.overwrite(TOURNAMENTS, TOURNAMENTS.conform(tournaments))
+        actions = [partial(transaction.overwrite, table, table.conform(rows), scopes) for table, rows, scopes in writes]
+        side_by_side(store.spark, actions)
 
 
 def read_rankings(store: Store, ranking_type: str) -> DataFrame:
@@ -54,10 +65,19 @@ def replace_rankings(store: Store, ranking_type: str, rows: DataFrame) -> None:
         transaction.overwrite(RANKINGS, RANKINGS.conform(rows), {(ranking_type,)})
 
 
-def compact(store: Store) -> None:
-    """Rewrite the tables without their replaced rows, after many small writes have piled up."""
-    with store.locked():
-        publish(store, *(store.read(table) for table in (RANKINGS, PLAYERS, TOURNAMENTS)))
+def compact(store: Store, further_tables: Sequence[Table] = ()) -> None:
+    """Rewrite the stored tables, and any further ones, after many small writes have piled up.
+
+    The record of which feed row each value came from is kept, so running streams aren't affected.
+    """
+    with store.transaction() as transaction:
+        rankings = transaction.read(TRACED_RANKINGS)
+        transaction.drop(RANKINGS)
+        for scope in scopes_of(RANKINGS, rankings, depth=1):
+            of_type = rankings.where(in_scopes(RANKINGS, {scope})).hint("rebalance", "week_date")
+            transaction.overwrite(TRACED_RANKINGS, of_type, {scope})
+        for table in (TRACED_PLAYERS, TRACED_TOURNAMENTS, *further_tables):
+            transaction.compact(table)
 
 
 def data_files(snapshot: Snapshot) -> DataFrame:
@@ -68,18 +88,16 @@ def data_files(snapshot: Snapshot) -> DataFrame:
 
 def file_inventory(snapshot: Snapshot) -> DataFrame:
     """One row per dataset: its rows, and the number, total size and latest change of its files."""
-    rows = labelled("dataset", {name: rows.agg(F.expr("count(*) AS rows")) for name, rows in read_datasets(snapshot).items()})
-    size = "coalesce(sum(size_bytes), 0)"
+    row_counts = labelled("dataset", {name: rows.groupBy().count() for name, rows in read_datasets(snapshot).items()})
+    size = F.zeroifnull(F.sum("size_bytes"))
     return (
-        union_all([rows, data_files(snapshot)])
+        union_all([row_counts, data_files(snapshot)])
         .groupBy("dataset")
         .agg(
-            *exprs(
-                "sum(rows) AS row_count",
-                "count(path) AS file_count",
-                f"{size} AS size_bytes",
-                f"{size_text(size)} AS size_text",
-                "max(modified_at) AS modified_at",
-            )
+            F.sum("count").alias("row_count"),
+            F.count("path").alias("file_count"),
+            size.alias("size_bytes"),
+            size_text(size).alias("size_text"),
+            F.max("modified_at").alias("modified_at"),
         )
     )

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tourledger.analytics.standings import of_ranking_types
-from tourledger.domain import RANKING_TYPES, check_choices
-from tourledger.functions.sql import literal
+from tourledger.analytics.history import of_ranking_types
+from tourledger.domain import RANKING_TYPES, UNIT_KEY, check_choices
 from tourledger.ingest.normalize import normalize_event_rows, normalize_ranking_rows, parse_bio_fields, player_sightings
 from tourledger.ingest.players import fill_bios, register_players
 from tourledger.ingest.worklists import (
@@ -23,10 +23,11 @@ from tourledger.ingest.worklists import (
     tournament_units,
 )
 from tourledger.jobs.feeds import merge_tournaments
+from tourledger.operators.joins import broadcast_if_small
 from tourledger.operators.merge import keep_last
-from tourledger.scratch import materialize
+from tourledger.scratch import checkpoint, materialize
 from tourledger.sources.pages import extract_archive_events, extract_ranking_rows, with_bio_items
-from tourledger.sources.scopes import Scope, in_scopes, overlap, scopes_of
+from tourledger.sources.scopes import Scope, describe, in_scopes, overlap, scopes_of
 from tourledger.sources.store import Store
 from tourledger.sources.tables import PLAYERS, RANKINGS, TOURNAMENTS
 
@@ -113,32 +114,35 @@ def refresh_rankings(
         rows = materialize(rows.sortWithinPartitions("week_date"), "page-rows")
         loaded = overlap(missing, scopes_of(RANKINGS, rows))
         if failed := missing - loaded:
-            logger.warning("%d weeks gave no rows and stay missing: %s", len(failed), _listed(failed))
+            logger.warning("%d weeks gave no rows and stay missing: %s", len(failed), describe(failed))
 
         players = save_ranked_players(store, rows)
         for chunk in _newest_first_chunks(loaded, chunk_weeks):
-            winners = keep_last(rows.where(in_scopes(RANKINGS, chunk)).drop("player_name", "player_slug"), RANKINGS.key, _ROW_ORDER)
+            winners = keep_last(rows.where(in_scopes(RANKINGS, chunk)), RANKINGS.key, _ROW_ORDER)
             with store.transaction() as transaction:
-                transaction.append(RANKINGS, winners.drop(*_ROW_ORDER), chunk)
-            logger.info("saved %s", _listed(chunk))
+                transaction.append(RANKINGS, RANKINGS.conform(winners), chunk)
+            logger.info("saved %s", describe(chunk))
     logger.info("loaded %d weeks", len(loaded))
     return RankingsRefresh(loaded, failed, players)
 
 
-def refresh_tournaments(store: Store, archive_pages: DataFrame, seasons: SeasonRange, current_year: int) -> TournamentsRefresh:
+def refresh_tournaments(
+    store: Store, archive_pages: DataFrame, seasons: SeasonRange, current_year: int
+) -> TournamentsRefresh:
     """Upsert the events of every unit (season, type) in the range that isn't complete yet."""
     with store.transaction() as transaction:
+        # The range bounds what is collected here: one row per unit.
         units = tournament_units(transaction.read(TOURNAMENTS), seasons, current_year).collect()
         pending = frozenset((unit.season, unit.tournament_type) for unit in units if unit.pending)
         found = extract_archive_events(archive_pages.where(in_scopes(TOURNAMENTS, pending)))
-        events = materialize(normalize_event_rows(found, _EVENT_ORDER), "page-events")
-        sizes = {(season, kind): size for season, kind, size in events.groupBy(*TOURNAMENTS.scope_columns).count().collect()}
+        events = checkpoint(normalize_event_rows(found, _EVENT_ORDER))
+        sizes = {tuple(unit): size for *unit, size in events.groupBy(*UNIT_KEY).count().collect()}
         saved = merge_tournaments(transaction, events, _EVENT_ORDER, frozenset(sizes))
-    result = TournamentsRefresh(sum(sizes.values()), saved.count(), len(units) - len(pending), pending - set(sizes), saved)
-    if result.failed:
-        logger.warning("%d units gave no events: %s", len(result.failed), _listed(result.failed))
-    logger.info("loaded %d events, skipped %d units; %d rows stored", result.events_loaded, result.units_skipped, result.total_rows)
-    return result
+    loaded, total, skipped = sum(sizes.values()), saved.count(), len(units) - len(pending)
+    if failed := pending.difference(sizes):
+        logger.warning("%d units gave no events: %s", len(failed), describe(failed))
+    logger.info("loaded %d events and skipped %d units; %d rows are stored", loaded, skipped, total)
+    return TournamentsRefresh(loaded, total, skipped, failed, saved)
 
 
 def refresh_player_bios(
@@ -151,15 +155,12 @@ def refresh_player_bios(
     with store.transaction() as transaction:
         players = transaction.read(PLAYERS)
         due = players_due(players, now, cooldown).select("player_id")
-        chosen = materialize(best_ranked(due, transaction.read(RANKINGS), count).select("player_id"), "chosen-players")
-        newest = keep_last(bio_pages.join(chosen, "player_id", "left_semi"), ["player_id"], ["fetched_at", "page_id"])
+        chosen = checkpoint(best_ranked(due, transaction.read(RANKINGS), count).select("player_id"))
+        their_pages = bio_pages.join(broadcast_if_small(chosen, count), "player_id", "left_semi")
+        newest = keep_last(their_pages, ["player_id"], ["fetched_at", "page_id"])
         attempts = parse_bio_fields(with_bio_items(chosen.join(newest, "player_id", "left")))
-        stamped = attempts.selectExpr("*", f"{literal(attempt_text(now))} AS attempted_at")
-        saved = transaction.overwrite(PLAYERS, fill_bios(players, stamped).drop("fields_filled"))
+        stamped = attempts.withColumn("attempted_at", F.lit(attempt_text(now)))
+        saved = transaction.overwrite(PLAYERS, fill_bios(players, broadcast_if_small(stamped, count)))
     updated = saved.where("outcome = 'ok'").count()
     logger.info("found %d bios", updated)
-    return BioRefresh(updated, saved)
-
-
-def _listed(scopes: Collection[Scope]) -> str:
-    return ", ".join("/".join(map(str, scope)) for scope in sorted(scopes))
+    return BioRefresh(updated, saved.drop("fields_filled"))

@@ -1,17 +1,20 @@
 """Reports for operators. Only finished aggregates, of a size that people can read, are collected."""
 
 import json
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tourledger.analytics import profile
 from tourledger.analytics.quality import count_offences, integrity_offences
+from tourledger.functions.dates import in_utc
 from tourledger.functions.numbers import size_text
-from tourledger.functions.sql import in_utc
 from tourledger.jobs.publish import absent_datasets, data_files, read_datasets
+from tourledger.session import side_by_side
 from tourledger.sources.documents import new_edition, publish_parquet
 from tourledger.sources.files import write_text
 from tourledger.sources.store import Snapshot
@@ -58,26 +61,40 @@ def _render(title: str, table: pa.Table) -> str:
     return "\n".join([title, "-" * len(title), *lines])
 
 
-def write_profile_report(snapshot: Snapshot, path: str, now: datetime) -> DataFrame:
-    """Write the full statistical report as one text file, and return its numeric section."""
-    datasets = read_datasets(snapshot)
+class _Section(NamedTuple):
+    """How to compute a section's rows, and the columns they are listed by."""
+
+    rows: Callable[[], DataFrame]
+    order: list[str]
+
+    def head(self) -> pa.Table:
+        """The rows that fit into the report, and one more if there are more."""
+        return self.rows().orderBy(*self.order).limit(MAX_SECTION_ROWS + 1).toArrow()
+
+
+def _sections(snapshot: Snapshot, now: datetime) -> dict[str, _Section]:
+    datasets, rankings = read_datasets(snapshot), snapshot.read(RANKINGS)
     players, tournaments = datasets["players"], datasets["tournaments"]
-    files = data_files(snapshot).selectExpr("dataset", f"{size_text('size_bytes')} AS size", "modified_at", "path")
-    # For each section: its rows, and the columns they are listed by.
-    sections = {
-        "Datasets": (profile.data_summary(datasets, in_utc(now).date()), ["dataset"]),
-        "Numeric columns": (profile.numeric_profile(datasets), ["dataset", "column_name"]),
-        "Completeness": (profile.column_completeness(datasets), ["dataset"]),
-        "Categories": (profile.category_counts(players, tournaments), ["breakdown", "category"]),
-        "Highest points": (profile.top_players_by_points(snapshot.read(RANKINGS)), ["ranking_type", "place"]),
-        "Top countries": (profile.top_countries(players, tournaments), ["dataset", "place"]),
-        "Most singles titles": (profile.top_title_winners(tournaments), ["place"]),
-        "Data files": (files, ["dataset", "path"]),
+
+    def files() -> DataFrame:
+        return data_files(snapshot).select("dataset", size_text("size_bytes").alias("size"), "modified_at", "path")
+
+    return {
+        "Datasets": _Section(partial(profile.data_summary, datasets, in_utc(now).date()), ["dataset"]),
+        "Numeric columns": _Section(partial(profile.numeric_profile, datasets), ["dataset", "column_name"]),
+        "Completeness": _Section(partial(profile.column_completeness, datasets), ["dataset", "column_name"]),
+        "Categories": _Section(partial(profile.category_counts, players, tournaments), ["breakdown", "category"]),
+        "Highest points": _Section(partial(profile.top_players_by_points, rankings), ["ranking_type", "place"]),
+        "Top countries": _Section(partial(profile.top_countries, players, tournaments), ["dataset", "place"]),
+        "Most singles titles": _Section(partial(profile.top_title_winners, tournaments), ["place"]),
+        "Data files": _Section(files, ["dataset", "path"]),
     }
-    # The sections are independent jobs, so they share the cluster instead of queueing.
-    with ThreadPoolExecutor(len(sections)) as pool:
-        heads = pool.map(lambda section: section[0].orderBy(*section[1]).limit(MAX_SECTION_ROWS + 1).toArrow(), sections.values())
-        tables = dict(zip(sections, heads))
+
+
+def write_profile_report(snapshot: Snapshot, path: str, now: datetime) -> DataFrame:
+    """Write the full statistical report as one text file, and return its numeric section."""
+    sections = _sections(snapshot, now)
+    tables = dict(zip(sections, side_by_side(snapshot.spark, [section.head for section in sections.values()])))
 
     absent = absent_datasets(snapshot)
     parts = [f"Profile of {snapshot.root} at {in_utc(now):%Y-%m-%d %H:%M} UTC"]
@@ -88,7 +105,7 @@ def write_profile_report(snapshot: Snapshot, path: str, now: datetime) -> DataFr
         parts.append(_render(title, table.slice(0, MAX_SECTION_ROWS)))
         if table.num_rows > MAX_SECTION_ROWS:
             with new_edition(snapshot.spark, f"{path}.{title.lower().replace(' ', '-')}") as appendix:
-                sections[title][0].write.csv(appendix, header=True)
+                sections[title].rows().write.csv(appendix, header=True)
             parts.append(f"The whole of this section is in {appendix}")
     write_text(snapshot.spark, path, "\n\n".join(parts) + "\n")
     return snapshot.spark.createDataFrame(tables["Numeric columns"])

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tourledger.analytics.job_logs import validate_job_requests
-from tourledger.functions.sql import in_utc
+from tourledger.functions.dates import in_utc
 from tourledger.ingest.worklists import SeasonRange
 from tourledger.jobs.refresh import refresh_player_bios, refresh_rankings, refresh_tournaments
 from tourledger.sources.store import Store
@@ -50,7 +50,7 @@ def _players(store: Store, pages_dir: str, params: dict, now: datetime) -> dict:
 
 def checked_parameters(spark: SparkSession, job_type: str, params_json: str) -> dict:
     """The parameters of a request, if it passes the same rules that the log of requests is audited by."""
-    request = spark.sql("SELECT ? AS job_type, string(?) AS params_json", args=[job_type, params_json])
+    request = spark.sql("VALUES (?, string(?)) AS request(job_type, params_json)", args=[job_type, params_json])
     verdict = validate_job_requests(request).first().verdict
     if verdict != "ok":
         raise RejectedJobError(f"{verdict}: can't run {job_type!r} with {params_json}")

@@ -2,13 +2,14 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourledger.analytics.history import dated_rows
-from tourledger.functions.sql import exprs
+from tourledger.functions.columns import sum_of
+from tourledger.operators.joins import broadcast_if_small
 from tourledger.operators.neighbours import nearest_neighbours
-from tourledger.scratch import materialize, materialize_if_any
+from tourledger.scratch import checkpoint, checkpoint_and_count
 from tourledger.sources.documents import publish_parquet
 
 PERIODS = 8
@@ -18,40 +19,45 @@ MIN_WEEKS = 26
 
 def singles_points(rankings: DataFrame) -> DataFrame:
     """The validly dated singles rows that have a player and points of at least 0."""
-    return dated_rows(rankings, ["player_id"]).where("ranking_type = 'singles' AND points >= 0")
+    return dated_rows(rankings.where("ranking_type = 'singles' AND points >= 0"), ["player_id"])
 
 
 def career_vectors(rankings: DataFrame) -> DataFrame:
     """For each player with enough singles weeks: ln(1 + best points) in each period from their debut."""
-    peaks = (f"log1p(coalesce(max(points) FILTER (WHERE period = {period}), 0))" for period in range(PERIODS))
+    debut, period, points = F.min("day").over(Window.partitionBy("player_id")), F.col("period"), F.col("points")
+    peaks = (F.log1p(F.max(F.when(period == number, points).otherwise(0))) for number in range(PERIODS))
     return (
         singles_points(rankings)
-        .selectExpr("player_id", "points", f"datediff(day, min(day) OVER (PARTITION BY player_id)) div {PERIOD_DAYS} AS period")
+        .withColumn("period", F.floor(F.datediff("day", debut) / PERIOD_DAYS))
         .groupBy("player_id")
-        .agg(*exprs("count(*) AS weeks", f"array({', '.join(peaks)}) AS career_vector"))
-        .where(f"weeks >= {MIN_WEEKS}")
+        .agg(F.count("*").alias("weeks"), F.array(*peaks).alias("career_vector"))
+        .where(F.col("weeks") >= MIN_WEEKS)
         .drop("weeks")
     )
 
 
 def similar_careers(vectors: DataFrame, count: int = 5) -> DataFrame:
     """For each player, the others whose career vectors lie nearest. The search is exact."""
-    points = materialize(vectors.selectExpr("player_id AS id", "career_vector AS vector"), "career-vectors")
-    return nearest_neighbours(points, PERIODS, count).toDF("player_id", "place", "neighbour_id", "vector_distance")
+    neighbours = nearest_neighbours(checkpoint(vectors.toDF("id", "vector")), PERIODS, count)
+    return neighbours.toDF("player_id", "place", "neighbour_id", "vector_distance")
 
 
 def cluster_careers(vectors: DataFrame, centres_path: str, clusters: int = 6, seed: int = 1) -> DataFrame:
-    """Group career vectors by k-means, write each cluster's mean and size, and give each player's distance to theirs."""
-    if stored := materialize_if_any(vectors, "career-vectors"):
-        features = stored.withColumn("features", array_to_vector("career_vector"))
-        model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02).fit(features)
-        assigned = model.transform(features).selectExpr(*vectors.columns, "bigint(prediction) AS cluster_no")
+    """Group career vectors by k-means, and give each player's distance to the mean of their cluster.
+
+    Each cluster's mean vector and size are written to `centres_path`.
+    """
+    vectors, player_count = checkpoint_and_count(vectors)
+    if player_count:
+        features = vectors.withColumn("features", array_to_vector("career_vector"))
+        predicted = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02).fit(features).transform(features)
     else:
-        assigned = vectors.selectExpr("*", "0L AS cluster_no")
-
-    means = ", ".join(f"avg(career_vector[{period}])" for period in range(PERIODS))
-    centres = assigned.groupBy("cluster_no").agg(*exprs(f"array({means}) AS centre", "count(*) AS player_count"))
-    saved = publish_parquet(centres, centres_path)
-    squares = " + ".join(f"pow(career_vector[{period}] - centre[{period}], 2)" for period in range(PERIODS))
-    # One row per cluster, so it is broadcast.
-    return assigned.join(F.broadcast(saved), "cluster_no").selectExpr(*assigned.columns, f"sqrt({squares}) AS centre_distance")
+        predicted = vectors.withColumn("prediction", F.lit(0))
+    assigned = predicted.select(*vectors.columns, F.col("prediction").cast("bigint").alias("cluster_no"))
+
+    vector, centre = F.col("career_vector"), F.col("centre")
+    means = F.array(*(F.avg(vector[period]) for period in range(PERIODS)))
+    centres = assigned.groupBy("cluster_no").agg(means.alias("centre"), F.count("*").alias("player_count"))
+    saved = broadcast_if_small(publish_parquet(centres, centres_path), clusters)
+    distance = F.sqrt(sum_of((vector[period] - centre[period]) ** 2 for period in range(PERIODS)))
+    return assigned.join(saved, "cluster_no").select(*assigned.columns, distance.alias("centre_distance"))

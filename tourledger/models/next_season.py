@@ -10,15 +10,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tourledger.analytics.history import birthdays, dated_rows
 from tourledger.functions.dates import age_in_years
-from tourledger.functions.sql import exprs
 from tourledger.models.career_shapes import singles_points
 from tourledger.operators.ordering import accumulate
-from tourledger.scratch import materialize
+from tourledger.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -28,24 +27,13 @@ Model = GeneralizedLinearRegressionModel
 _RIDGE = 1e-4
 # Predictions are rounded so that the order in which sums were added up doesn't show in them.
 _DECIMALS = 6
+# A forecast of ln(1 + points) is held below this, which is beyond any 64-bit count.
+_MAX_LEVEL = 44.0
 
 # A peak seen on fewer lists than this, as on a one-off list in full depth, says little about the season.
 _MIN_WEEKS_TO_LEARN = 4
-
-_SEASONS = "PARTITION BY player_id ORDER BY season"
-_SEASON_BEFORE = f"{_SEASONS} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-_SEASON_AFTER = f"{_SEASONS} RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING"
-
-# Features of both models: how established the player is, how late in the year they were listed, and their age.
-_CAREER_FEATURES = (
-    "least(seasons_listed, 4)",
-    "int(seasons_listed = 1)",
-    "weeks / 52",
-    "last_day / 365",
-    "int(age IS NULL)",
-    "coalesce(age - 25, 0) / 5",
-    "pow(coalesce(age - 25, 0) / 5, 2)",
-)
+_PLAUSIBLE_AGES = (14, 50)
+_PRIME_AGE = 25
 
 
 @dataclass(frozen=True)
@@ -56,77 +44,103 @@ class Forecast:
     scores: dict[str, float | None]
 
 
-def _player_seasons(rows: DataFrame, players: DataFrame, *figures: str) -> DataFrame:
+def _by_season() -> WindowSpec:
+    return Window.partitionBy("player_id").orderBy("season")
+
+
+def _in_season(column: str, offset: int) -> Column:
+    """The player's value exactly `offset` seasons away; null if they weren't listed then."""
+    return F.max(column).over(_by_season().rangeBetween(offset, offset))
+
+
+def _player_seasons(rows: DataFrame, players: DataFrame, *figures: Column) -> DataFrame:
     """One row per player and season with the given aggregates; an implausible age counts as unknown."""
-    age = age_in_years("born_on", "make_date(season, 12, 31)")
+    age = age_in_years("born_on", F.make_date("season", F.lit(12), F.lit(31)))
     return (
-        rows.groupBy("player_id", F.expr("year(day) AS season"))
-        .agg(*exprs("count(*) AS weeks", "dayofyear(max(day)) AS last_day", *figures))
+        rows.groupBy("player_id", F.year("day").alias("season"))
+        .agg(F.count("*").alias("weeks"), F.dayofyear(F.max("day")).alias("last_day"), *figures)
         .join(birthdays(players), "player_id", "left")
-        .selectExpr("*", f"row_number() OVER ({_SEASONS}) AS seasons_listed", f"if({age} BETWEEN 14 AND 50, {age}, NULL) AS age")
+        .withColumn("age", F.when(age.between(*_PLAUSIBLE_AGES), age))
+        .withColumn("seasons_listed", F.row_number().over(_by_season()))
     )
 
 
-def _features(*features: str) -> str:
-    return f"cast(array({', '.join((*_CAREER_FEATURES, *features))}) AS array<double>) AS features"
+def _features(*specific: Column | str) -> Column:
+    """Those of both models (experience, how late in the year the player was listed, age), then the specific ones."""
+    from_prime = F.zeroifnull(F.col("age") - _PRIME_AGE) / 5
+    shared = (
+        F.least("seasons_listed", F.lit(4)),
+        (F.col("seasons_listed") == 1).cast("int"),
+        F.col("weeks") / 52,
+        F.col("last_day") / 365,
+        F.isnull("age").cast("int"),
+        from_prime,
+        from_prime**2,
+    )
+    return F.array(*shared, *specific).alias("features")
 
 
 def peak_examples(rankings: DataFrame, players: DataFrame) -> DataFrame:
     """Player seasons with their `peak`; the label is the change in ln(1 + peak) to the next season, if listed."""
+    weekly_level = F.log1p("points")
     seasons = _player_seasons(
         singles_points(rankings),
         players,
-        "max(points) AS peak",
-        "log1p(max(points)) AS level",
-        "log1p(min_by(points, day)) AS opening",
-        "log1p(max_by(points, day)) AS closing",
-        "avg(log1p(points)) AS typical",
-        "avg(log1p(points)) FILTER (WHERE quarter(day) = 4) AS autumn",
-    ).selectExpr(
-        "*",
-        f"max(level) OVER ({_SEASON_BEFORE}) AS level_before",
-        f"max(level) OVER ({_SEASON_AFTER}) - level AS label",
-        f"least(weeks, coalesce(max(weeks) OVER ({_SEASON_AFTER}), 0)) >= {_MIN_WEEKS_TO_LEARN} AS trusted",
+        F.max("points").alias("peak"),
+        F.max(weekly_level).alias("level"),
+        F.min_by(weekly_level, "day").alias("opening"),
+        F.max_by(weekly_level, "day").alias("closing"),
+        F.avg(weekly_level).alias("typical"),
+        F.avg(F.when(F.quarter("day") == 4, weekly_level)).alias("autumn"),
     )
+    level, opening, closing = F.col("level"), F.col("opening"), F.col("closing")
     features = _features(
-        "level",
-        "opening - level",
-        "closing - level",
-        "typical - level",
-        "coalesce(autumn, closing) - level",
-        "coalesce(level_before - level, 0)",
-        "greatest(closing - opening, 0)",
+        level,
+        opening - level,
+        closing - level,
+        F.col("typical") - level,
+        F.coalesce("autumn", closing) - level,
+        F.zeroifnull(_in_season("level", -1) - level),
+        F.greatest(closing - opening, F.lit(0)),
     )
-    return seasons.selectExpr("player_id", "season", "peak", features, "label", "trusted")
+    trusted = F.least("weeks", F.zeroifnull(_in_season("weeks", 1))) >= _MIN_WEEKS_TO_LEARN
+    label = _in_season("level", 1) - level
+    return seasons.select("player_id", "season", "peak", features, label.alias("label"), trusted.alias("trusted"))
 
 
 def title_examples(rankings: DataFrame, tournaments: DataFrame, players: DataFrame) -> DataFrame:
     """Player seasons with their `best_rank`; the label is 1 for a singles title in the next season, else 0."""
-    ranked = dated_rows(rankings, ["player_id", "player_rank"]).where("ranking_type = 'singles'")
+    log_rank = F.ln(F.greatest("player_rank", F.lit(1)))
     seasons = _player_seasons(
-        ranked,
+        dated_rows(rankings.where("ranking_type = 'singles'"), ["player_id", "player_rank"]),
         players,
-        "min(player_rank) AS best_rank",
-        "ln(greatest(min(player_rank), 1)) AS best",
-        "ln(greatest(min_by(player_rank, day), 1)) AS opening",
-        "ln(greatest(max_by(player_rank, day), 1)) AS closing",
-        "log1p(greatest(max(points), 0)) AS level",
+        F.min("player_rank").alias("best_rank"),
+        F.min(log_rank).alias("best"),
+        F.min_by(log_rank, "day").alias("opening"),
+        F.max_by(log_rank, "day").alias("closing"),
+        F.log1p(F.greatest(F.max("points"), F.lit(0))).alias("level"),
     )
     # A title is a label of the season before it, and a feature of its own season and the next.
+    roles = {"won_next": -1, "won": 0, "won_before": 1}
     titles = (
-        tournaments.selectExpr("singles_winner_id AS player_id", "season", "explode(array(-1, 0, 1)) AS years_ago")
-        .groupBy("player_id", F.expr("try_add(season, years_ago) AS season"))
-        .agg(*exprs("count_if(years_ago = -1) AS won_next", "count_if(years_ago = 0) AS won", "count_if(years_ago = 1) AS won_before"))
+        tournaments.withColumn("offset", F.explode(F.lit(list(roles.values()))))
+        .groupBy(F.col("singles_winner_id").alias("player_id"), F.try_add("season", "offset").alias("season"))
+        .agg(*(F.count_if(F.col("offset") == offset).alias(role) for role, offset in roles.items()))
     )
-    features = _features("best", "opening", "closing", "level", "log1p(coalesce(won, 0))", "log1p(coalesce(won_before, 0))")
-    return seasons.join(titles, ["player_id", "season"], "left").selectExpr(
-        "player_id", "season", "best_rank", features, "if(won_next > 0, 1D, 0D) AS label", "true AS trusted"
+    record = (F.log1p(F.zeroifnull(role)) for role in ("won", "won_before"))
+    return seasons.join(titles, ["player_id", "season"], "left").select(
+        "player_id",
+        "season",
+        "best_rank",
+        _features("best", "opening", "closing", "level", *record),
+        F.signum(F.zeroifnull("won_next")).alias("label"),
+        F.lit(True).alias("trusted"),
     )
 
 
 def fit_before(examples: DataFrame, season: int, family: str, model_path: str) -> Model | None:
     """Fit and save a linear model on the trusted examples before `season`; None if there are none."""
-    past = examples.where(f"season < {season:d} AND trusted")
+    past = examples.where((F.col("season") < season) & F.col("trusted"))
     if past.isEmpty():
         logger.warning("no season before %d to learn from", season)
         return None
@@ -138,45 +152,46 @@ def fit_before(examples: DataFrame, season: int, family: str, model_path: str) -
 
 def score_season(model: Model | None, examples: DataFrame, season: int) -> DataFrame:
     """One season's examples with a `prediction`. A saved model, from `Model.load`, scores later seasons too."""
-    current = examples.where(f"season = {season:d}")
+    current = examples.where(F.col("season") == season)
     if model is None:
-        return current.selectExpr("*", "0D AS prediction")
+        return current.withColumn("prediction", F.lit(0.0))
     return model.transform(current.withColumn("vector", array_to_vector("features"))).drop("vector")
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
     """The exact area under the ROC curve of (prediction, label), ties counting half; None with one class."""
-    histogram = scored.groupBy(*exprs("true AS everyone", f"bigint(round(prediction * 1e{_DECIMALS})) AS score")).agg(
-        *exprs("count_if(label = 0) AS frequency", "double(count_if(label = 1)) AS winners")
+    score = F.round(F.col("prediction") * 10**_DECIMALS).cast("bigint")
+    histogram = scored.groupBy(score.alias("score")).agg(
+        F.count_if(F.col("label") == 0).alias("frequency"), F.sum("label").alias("winners")
     )
-    area = "try_divide(sum(winners * (below + frequency / 2)), sum(winners) * max(total))"
-    return accumulate(histogram, ["everyone"], "score").selectExpr(area).first()[0]
+    losers_beaten = F.col("below") + F.col("frequency") / 2
+    area = F.try_divide(F.sum(F.col("winners") * losers_beaten), F.sum("winners") * F.max("total"))
+    return accumulate(checkpoint(histogram), [], "score").agg(area).first()[0]
 
 
 def forecast_peak_points(rankings: DataFrame, players: DataFrame, season: int, model_path: str) -> Forecast:
     """Forecast the next peak of everyone listed in a season. The baseline repeats that season's peak."""
-    examples = materialize(peak_examples(rankings, players), "peak-examples")
-    scored = score_season(fit_before(examples, season, "gaussian", model_path), examples, season).selectExpr(
-        "*", f"round(expm1(least(greatest(log1p(peak) + prediction, 0), 44)), {_DECIMALS}) AS predicted_peak"
-    )
-    errors = scored.selectExpr(
-        "sqrt(avg(pow(log1p(predicted_peak) - log1p(peak) - label, 2))) AS model_rmse",
-        "sqrt(avg(pow(label, 2))) AS baseline_rmse",
-    )
+    examples = checkpoint(peak_examples(rankings, players))
+    level = F.least(F.greatest(F.log1p("peak") + F.col("prediction"), F.lit(0.0)), F.lit(_MAX_LEVEL))
+    scored = score_season(fit_before(examples, season, "gaussian", model_path), examples, season)
+    scored = scored.withColumn("predicted_peak", F.round(F.expm1(level), _DECIMALS))
+
+    def error_of(forecast: str) -> Column:
+        return F.sqrt(F.avg((F.log1p(forecast) - F.log1p("peak") - F.col("label")) ** 2))
+
+    errors = scored.agg(error_of("predicted_peak").alias("model_rmse"), error_of("peak").alias("baseline_rmse"))
     scores = errors.first().asDict()
     logger.info("error of the forecast for %d, in ln(1 + points): %s", season + 1, scores)
-    return Forecast(scored.selectExpr("player_id", f"peak AS peak_{season:d}", "predicted_peak"), scores)
+    return Forecast(scored.select("player_id", F.col("peak").alias(f"peak_{season}"), "predicted_peak"), scores)
 
 
 def predict_title_winners(
     rankings: DataFrame, tournaments: DataFrame, players: DataFrame, season: int, model_path: str
 ) -> Forecast:
     """Give everyone ranked in a season their chance of a singles title in the next, by logistic regression."""
-    examples = materialize(title_examples(rankings, tournaments, players), "title-examples")
+    examples = checkpoint(title_examples(rankings, tournaments, players))
     scored = score_season(fit_before(examples, season, "binomial", model_path), examples, season)
     scores = {"area_under_roc": area_under_roc(scored)}
     logger.info("title predictions for %d: %s", season + 1, scores)
-    predictions = scored.selectExpr(
-        "player_id", f"best_rank AS best_rank_{season:d}", f"round(prediction, {_DECIMALS}) AS title_probability"
-    )
-    return Forecast(predictions, scores)
+    predictions = scored.select("player_id", "best_rank", F.round("prediction", _DECIMALS))
+    return Forecast(predictions.toDF("player_id", f"best_rank_{season}", "title_probability"), scores)

@@ -1,8 +1,8 @@
 """Which players to suggest to a visitor for their next comparison.
 
-The model is a set of association rules: visitors who chart one player tend to chart another shortly
-before or after. A visitor is offered what the rules say about the players they have charted, and
-the most popular players where the rules run out.
+The model is a set of association rules: visitors who chart one player tend to put another next to
+them. A visitor is offered what the rules say about the players they have charted, and the most
+popular players where the rules run out.
 """
 
 import logging
@@ -12,16 +12,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.analytics.requests import parse_share_links
-from tourledger.functions.sql import exprs, literal
+from tourledger.analytics.requests import CHART_PATH, linked_player_ids
+from tourledger.functions.dates import in_utc
 from tourledger.functions.urls import UNKNOWN_CLIENT, client_key
+from tourledger.operators.graphs import both_ways, pairs_in_array
 from tourledger.operators.joins import labelled, lookup, union_all
 from tourledger.operators.ordering import number_rows, top_per_group
-from tourledger.scratch import materialize
+from tourledger.operators.partitioning import spread
+from tourledger.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 
-# Two players are associated if a visitor first charted them within this many steps of each other.
+# Two players are associated if a link names them within this many steps of each other.
 _STEPS = 2
 # A rule's confidence is damped as if its player had this many further, unrelated associations.
 _PRIOR_ASSOCIATIONS = 20
@@ -37,60 +39,71 @@ class Suggestions:
     baseline_hits: int
 
 
-def _interests(requests: DataFrame, players: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per visitor and known player: when they were `first` charted before the cutoff, and whether `later`."""
-    is_early = f"requested_at < {literal(cutoff)}"
+def _visitor_links(requests: DataFrame, cutoff: datetime) -> DataFrame:
+    """The distinct `ids` of each identified visitor's links, and whether the link is `early`. Repeats don't matter."""
+    links = spread(requests.where(F.col("url_path") == CHART_PATH), "request_id").select(
+        client_key().alias("client_key"),
+        (F.col("requested_at") < in_utc(cutoff)).alias("early"),
+        F.array_distinct(linked_player_ids()).alias("ids"),
+    )
+    return links.where(F.col("client_key") != UNKNOWN_CLIENT)
+
+
+def _interests(links: DataFrame, players: DataFrame) -> DataFrame:
+    """Per visitor and known player: whether they were `charted` before the cutoff, and whether `later`."""
     return (
-        parse_share_links(requests, ["requested_at", f"{client_key()} AS client_key"])
-        .where(f"client_key != {literal(UNKNOWN_CLIENT)}")
-        .selectExpr("client_key", "requested_at", "request_id", "posexplode(player_ids) AS (position, player_id)")
+        links.withColumn("player_id", F.explode("ids"))
         .join(players, "player_id", "left_semi")
         .groupBy("client_key", "player_id")
-        .agg(
-            *exprs(
-                f"min(struct(requested_at, request_id, position)) FILTER (WHERE {is_early}) AS first",
-                f"bool_or(NOT {is_early}) AS later",
-            )
-        )
+        .agg(F.bool_or("early").alias("charted"), F.bool_or(~F.col("early")).alias("later"))
     )
 
 
-def _rules(charted: DataFrame) -> DataFrame:
-    """Rows of (player_id, suggested, confidence). Each step of a visitor's trail meets only the next few."""
-    trail = number_rows(charted, [], ["client_key", "first"], "step")
-    ahead = trail.selectExpr("client_key", "player_id AS other", f"explode(sequence(step - {_STEPS}, step - 1)) AS step")
+def _rules(links: DataFrame) -> DataFrame:
+    """Rows of (player_id, suggested, confidence). The work for a link grows with its length, not with its square."""
     together = (
-        trail.join(ahead, ["client_key", "step"])
-        .selectExpr("stack(2, player_id, other, other, player_id) AS (player_id, suggested)")
-        .groupBy("player_id", "suggested")
-        .agg(F.expr("count(*) AS visitors"))
-    )
-    totals = together.groupBy("player_id").agg(F.expr(f"sum(visitors) + {_PRIOR_ASSOCIATIONS} AS total"))
-    rules = lookup(together, totals, ["player_id"]).selectExpr("player_id", "suggested", "visitors / total AS confidence")
-    return rules.where(f"confidence >= {_MIN_CONFIDENCE}")
-
-
-def _candidates(charted: DataFrame, count: int) -> DataFrame:
-    """Each visitor's uncharted players with a rule or near the top in popularity, with `score` and `popularity`."""
-    audiences = charted.groupBy("player_id").agg(F.expr("count(*) AS visitors"))
-    popular = number_rows(audiences, [], [F.desc("visitors"), "player_id"], "popularity").drop("visitors")
-    # Whatever a visitor has charted, this many of the most popular players hold `count` others.
-    fallback = (
-        charted.groupBy("client_key")
-        .agg(F.expr(f"count(*) + {count:d} AS depth"))
-        .selectExpr("client_key", "explode(sequence(1, depth)) AS popularity")
-        .join(popular, "popularity")
+        both_ways(pairs_in_array(links, "ids", _STEPS))
+        .groupBy(F.col("node").alias("player_id"), F.col("neighbour").alias("suggested"))
+        .agg(F.count_distinct("client_key").alias("visitors"))
     )
+    totals = together.groupBy("player_id").agg((F.sum("visitors") + _PRIOR_ASSOCIATIONS).alias("total"))
     # Decimal sums don't depend on the order of adding, so ties fall the same way in every run.
-    by_rule = lookup(charted, _rules(charted), ["player_id"]).selectExpr(
-        "client_key", "suggested AS player_id", "cast(confidence AS decimal(8, 7)) AS score"
-    )
+    confidence = (F.col("visitors") / F.col("total")).cast("decimal(8, 7)")
+    rules = lookup(together, totals, ["player_id"]).select("player_id", "suggested", confidence.alias("confidence"))
+    return rules.where(F.col("confidence") >= _MIN_CONFIDENCE)
+
+
+def _popular_places(charted: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """For each visitor, places in `popularity` among which are the first `count` that they haven't charted.
+
+    Such a place is at most `count` after the top or after a charted place, so each charted player
+    proposes its own few and a visitor's trail is never gathered.
+    """
+    trails = charted.groupBy("client_key").agg(F.count("*").alias("length"))
+    taken = lookup(charted.join(popular, "player_id"), trails, ["client_key"])
+    place = F.col("popularity")
+    starts = union_all([trails.withColumn("popularity", F.lit(0)), taken.where(place < F.col("length") + count)])
+    return starts.select("client_key", F.explode(F.sequence(place + 1, place + count)).alias("popularity"))
+
+
+def _candidates(links: DataFrame, interests: DataFrame, count: int) -> DataFrame:
+    """Each visitor's uncharted players with a rule's `score` or a high `popularity`, and whether charted `later`."""
+    charted = interests.where("charted").select("client_key", "player_id")
+    audiences = charted.groupBy("player_id").count()
+    popular = number_rows(audiences, [], [F.desc("count"), "player_id"], "popularity").drop("count")
+    rules = _rules(links.where("early")).join(popular.toDF("suggested", "popularity"), "suggested", "left_semi")
+    by_rule = lookup(charted, rules, ["player_id"]).drop("player_id").withColumnRenamed("suggested", "player_id")
+    by_popularity = _popular_places(charted, popular, count).join(popular, "popularity")
     return (
-        union_all([by_rule, fallback.drop("popularity"), charted.selectExpr("client_key", "player_id", "true AS seen")])
+        union_all([by_rule, by_popularity, interests])
         .groupBy("client_key", "player_id")
-        .agg(*exprs("coalesce(sum(score), 0) AS score", "count(seen) AS seen"))
-        .where("seen = 0")
-        .join(popular, "player_id")
+        .agg(
+            F.sum("confidence").alias("score"),
+            F.min("popularity").alias("popularity"),
+            F.bool_or("charted").alias("charted"),
+            F.bool_or("later").alias("later"),
+        )
+        .where("charted IS NOT TRUE AND (score IS NOT NULL OR popularity IS NOT NULL)")
     )
 
 
@@ -99,12 +112,20 @@ def recommend_comparisons(requests: DataFrame, players: DataFrame, cutoff: datet
 
     The baseline offers each visitor the most popular players that they haven't charted.
     """
-    interests = materialize(_interests(requests, players, cutoff), "interests")
-    candidates = _candidates(interests.where("first IS NOT NULL").drop("later"), count)
-    both = candidates.selectExpr("client_key", "player_id", "popularity", "stack(2, true, score, false, NULL) AS (by_model, score)")
-    offers = materialize(top_per_group(both, ["client_key", "by_model"], "score DESC, popularity", count), "suggestions")
-
-    taken = offers.join(interests.where("later"), ["client_key", "player_id"]).select("client_key", "by_model").distinct()
-    model_hits, baseline_hits = taken.selectExpr("count_if(by_model)", "count_if(NOT by_model)").first()
+    links = checkpoint(_visitor_links(requests, cutoff))
+    # A number sorts far quicker than addresses that all begin alike.
+    visitor = ["client_key", "client_hash"]
+    candidates = _candidates(links, checkpoint(_interests(links, players)), count)
+    candidates = candidates.withColumn("client_hash", F.xxhash64("client_key"))
+    order = [F.desc("score"), F.asc_nulls_last("popularity"), "player_id"]
+    choices = {
+        "model": top_per_group(candidates, visitor, order, count),
+        "baseline": top_per_group(candidates.where("popularity IS NOT NULL"), visitor, ["popularity"], count),
+    }
+    offers = checkpoint(labelled("chooser", choices))
+
+    hits = dict(offers.where("later").groupBy("chooser").agg(F.count_distinct("client_key")).collect())
+    model_hits, baseline_hits = hits.get("model", 0), hits.get("baseline", 0)
     logger.info("visitors who took a suggestion: %d with the model, %d with the baseline", model_hits, baseline_hits)
-    return Suggestions(offers.where("by_model").select("client_key", "place", "player_id"), model_hits, baseline_hits)
+    rows = offers.where("chooser = 'model'").select("client_key", "place", "player_id")
+    return Suggestions(rows, model_hits, baseline_hits)

@@ -3,14 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from tourledger.functions.sql import literal
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
-_PLAUSIBLE_HEIGHT = "height_cm BETWEEN 140 AND 230"
-_PLAUSIBLE_WEIGHT = "weight_kg BETWEEN 40 AND 150"
+# The least and the greatest measure that is believed.
+_PLAUSIBLE = {"height_cm": (140, 230), "weight_kg": (40, 150)}
 
 
 @dataclass(frozen=True)
@@ -22,22 +21,27 @@ class WeightLine:
     players: int
 
 
+def _is_plausible(measure: str) -> Column:
+    return F.isnotnull(measure) & F.col(measure).between(*_PLAUSIBLE[measure])
+
+
 def fit_weight_line(players: DataFrame) -> WeightLine:
     """The least-squares line over players with plausible measures; flat if their heights are all equal."""
-    slope = "coalesce(regr_slope(weight_kg, height_cm), 0)"
-    complete = players.where(f"{_PLAUSIBLE_HEIGHT} AND {_PLAUSIBLE_WEIGHT}")
-    line = WeightLine(*complete.selectExpr(slope, f"avg(weight_kg) - {slope} * avg(height_cm)", "count(*)").first())
+    slope = F.zeroifnull(F.regr_slope("weight_kg", "height_cm"))
+    complete = players.where(_is_plausible("height_cm") & _is_plausible("weight_kg"))
+    line = WeightLine(*complete.agg(slope, F.avg("weight_kg") - slope * F.avg("height_cm"), F.count("*")).first())
     logger.info("fitted %s", line)
     return line
 
 
 def impute_weights(players: DataFrame, line: WeightLine) -> DataFrame:
     """For players with a plausible height: the line's weight, which is `final_kg` where theirs isn't plausible."""
-    return players.where(_PLAUSIBLE_HEIGHT).selectExpr(
+    predicted, imputed = F.lit(line.intercept) + line.slope * F.col("height_cm"), ~_is_plausible("weight_kg")
+    return players.where(_is_plausible("height_cm")).select(
         "player_id",
         "height_cm",
         "weight_kg",
-        f"{literal(line.intercept)} + {literal(line.slope)} * height_cm AS predicted_kg",
-        f"({_PLAUSIBLE_WEIGHT}) IS NOT TRUE AS imputed",
-        "if(imputed, predicted_kg, weight_kg) AS final_kg",
+        predicted.alias("predicted_kg"),
+        imputed.alias("imputed"),
+        F.when(imputed, predicted).otherwise(F.col("weight_kg")).alias("final_kg"),
     )

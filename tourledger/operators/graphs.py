@@ -1,113 +1,174 @@
 """Graph algorithms as repeated joins.
 
-Every loop writes its state to the shared checkpoint folder, which keeps plans short and lets a job
+Every loop checkpoints its state in the shared folder, which keeps plans short and lets a job
 survive lost executors. Hubs are handled by map-side aggregation and by joins that can be split.
+Before each shuffle a task first follows the edges that it happens to hold as far as they lead,
+much as it would pre-aggregate a sum. That saves iterations, and no result depends on it.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tourledger.functions.sql import exprs
-from tourledger.operators.joins import lookup, union_all
-from tourledger.scratch import materialize, materialize_if_any
+from tourledger.operators.joins import broadcast_if_small, lookup
+from tourledger.operators.merge import keep_first
+from tourledger.scratch import checkpoint, checkpoint_and_count
 
-# Scores are 16 bytes per node; up to this many nodes they are broadcast, beyond it shuffled.
-MAX_BROADCAST_NODES = 1_000_000
+# A task holds at most this many Arrow batches of edges at a time, however large its partition is.
+_BATCHES_PER_BLOCK = 100
 
-_ITERATIONS_PER_CHECKPOINT = 5
+_UNREACHED = np.iinfo(np.int64).max
 
 
-def pairs_in_array(rows: DataFrame, members: str) -> DataFrame:
-    """Replace a sorted array of distinct members by its pairs, as `a` < `b`.
+def pairs_in_array(rows: DataFrame, members: str, reach: int | None = None) -> DataFrame:
+    """Replace an array by its pairs, as `a` before `b`; with `reach`, only those at most that far apart.
 
-    This is for results that are defined per pair. Pairs never reach beyond one row's own array.
+    This is for results that are defined per pair. Pairs never go beyond one row's own array.
     """
+    later = F.slice(members, F.col("position") + 2, reach or F.size(members))
     return (
-        rows.selectExpr("*", f"posexplode({members}) AS (position, a)")
-        .selectExpr("*", f"explode(slice({members}, position + 2, size({members}))) AS b")
+        rows.select("*", F.posexplode(members).alias("position", "a"))
+        .withColumn("b", F.explode(later))
         .drop(members, "position")
     )
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge (a, b) as two links (node, neighbour), keeping any other columns."""
+    return edges.select("*", F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")).drop("a", "b")
+
+
+class _Block:
+    """Some links (node, neighbour) inside one task, with their ends numbered from 0."""
+
+    def __init__(self, batches: tuple[pa.RecordBatch, ...]):
+        self.links = pa.Table.from_batches(batches)
+        ends = pa.concat_arrays(self.links["node"].chunks + self.links["neighbour"].chunks).dictionary_encode()
+        self.nodes = ends.dictionary
+        self.tails, self.heads = np.split(ends.indices.to_numpy(), 2)
+
+
+def _lower_labels(labels: np.ndarray, tails: np.ndarray, heads: np.ndarray, step: int) -> np.ndarray:
+    """Lower labels until no link's head has a label greater than its tail's plus `step`."""
+    labels, by_tail = labels.copy(), np.argsort(tails)
+    first_link = np.searchsorted(tails[by_tail], np.arange(len(labels) + 1))
+    active = np.flatnonzero(labels != _UNREACHED)
+    while active.size:
+        degrees = first_link[active + 1] - first_link[active]
+        links = np.repeat(first_link[active + 1] - np.cumsum(degrees), degrees) + np.arange(degrees.sum())
+        targets, offers = heads[by_tail[links]], np.repeat(labels[active] + step, degrees)
+        active = np.unique(targets[offers < labels[targets]])
+        np.minimum.at(labels, targets, offers)
+    return labels
+
+
+def _roots_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a block: the `root`, the node with the least draw that the block connects it to."""
+    for block in map(_Block, batched(batches, _BATCHES_PER_BLOCK)):
+        draws = np.empty(len(block.nodes), np.int64)
+        draws[block.tails], draws[block.heads] = block.links["node_draw"], block.links["neighbour_draw"]
+        by_draw = np.argsort(draws)
+        forth, back = np.append(block.tails, block.heads), np.append(block.heads, block.tails)
+        least = _lower_labels(np.argsort(by_draw), forth, back, step=0)
+        yield pa.record_batch({"node": block.nodes, "root": block.nodes.take(by_draw[least])})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` that an edge (a, b) links to another a `component`: one node that stands for them all.
 
-    In each step every node merges into the neighbour, or itself, that comes first in a fresh
+    In each step every node merges into the node within its reach that comes first in a fresh
     pseudo-random order. That shrinks any graph, long chains too, by a constant factor on average
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    components = edges.selectExpr("a AS node", "a AS component").limit(0)
+    merge_schema = edges.select("a", "b").toDF("node", "root").schema.toNullable()
+    components = edges.select("a", "b").toDF("node", "component").limit(0)
     merges = []
-    for step in count():
-        simple = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        if (edges := materialize_if_any(simple, "edges")) is None:
+    for step in map(F.lit, count()):
+        simple = edges.where("a != b").select(F.least("a", "b"), F.greatest("a", "b")).distinct()
+        links, link_count = checkpoint_and_count(simple.toDF("node", "neighbour"))
+        if not link_count:
             break
-        ends = (f"struct(xxhash64({step}, {end}) AS draw, {end} AS target)" for end in "ab")
-        merged = (
-            edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS choice")
-            .groupBy("node")
-            .agg(F.expr("min(choice).target AS target"))
-        )
+        drawn = links.withColumns({f"{end}_draw": F.xxhash64(step, end) for end in links.columns})
+        stars = checkpoint(drawn.mapInArrow(_roots_within_blocks, merge_schema))
+        merged = checkpoint(stars.groupBy("node").agg(F.min_by("root", F.xxhash64(step, "root")).alias("target")))
         merges.append(merged)
-        half_moved = lookup(edges.toDF("node", "b"), merged, ["node"]).selectExpr("target AS a", "b AS node")
-        edges = lookup(half_moved, merged, ["node"]).selectExpr("a", "target AS b")
+        edges = stars.join(merged.toDF("node", "a"), "node").join(merged.toDF("root", "b"), "root")
 
     # Going backwards, from the smallest graph to the largest, keeps the total work linear.
     for merged in reversed(merges):
         followed = lookup(merged, components.toDF("target", "component"), ["target"], "left")
-        components = followed.selectExpr("node", "coalesce(component, target) AS component")
+        components = followed.select("node", F.coalesce("component", "target").alias("component"))
     return components
 
 
+def _offers_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The least (hops, source) with which a block's links reach each node from those that have one."""
+    for block in map(_Block, batched(batches, _BATCHES_PER_BLOCK)):
+        seeds = block.links.append_column("tail", pa.array(block.tails)).drop_null().sort_by("source")
+        if not seeds.num_rows:
+            continue
+        # One number orders by hops and then by source: its remainder is the seed's place in source order.
+        labels = np.full(len(block.nodes), _UNREACHED)
+        labels[seeds["tail"].to_numpy()] = seeds["hops"].to_numpy() * seeds.num_rows + np.arange(seeds.num_rows)
+        lowered = _lower_labels(labels, block.tails, block.heads, step=seeds.num_rows)
+        reached = np.flatnonzero(lowered < labels)
+        hops, seed = np.divmod(lowered[reached], seeds.num_rows)
+        offers = pa.table({"node": block.nodes.take(reached), "hops": hops, "source": seeds["source"].take(seed)})
+        yield from offers.to_batches()
+
+
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """For each `node` that edges (a, b) connect with a source: `hops` to the nearest, and the least such `source`.
 
-    A breadth-first search from all sources at once, with no limit on depth. Edges are undirected,
-    so a step only has to avoid the two levels before it and never rereads all that was reached.
+    A search from all sources at once, with no limit on depth. Each iteration continues from the
+    nodes whose answer improved in the one before, until there are none.
     """
-    links = materialize(edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)"), "links")
-    frontier = sources.distinct().selectExpr("node", "0L AS hops", "node AS source")
-    levels = []
-    while frontier is not None:
-        levels.append(frontier)
-        offers = links.join(frontier, "node").selectExpr("neighbour AS node", "hops + 1 AS hops", "source")
-        best = union_all([offers, *levels[-2:]]).groupBy("node").agg(F.expr("min(struct(hops, source)) AS best"))
-        frontier = materialize_if_any(best.selectExpr("node", "best.*").where(f"hops = {len(levels)}"), "frontier")
-    return union_all(levels)
+    links = checkpoint(both_ways(edges))
+    reached, improved_count = checkpoint_and_count(
+        sources.distinct().withColumns({"hops": F.lit(0).cast("bigint"), "source": F.col("node"), "new": F.lit(True)})
+    )
+    while improved_count:
+        frontier = reached.where("new").drop("new")
+        seeded = links.join(broadcast_if_small(frontier, improved_count), "node", "left")
+        offers = seeded.mapInArrow(_offers_within_blocks, frontier.schema.toNullable()).withColumn("new", F.lit(True))
+        best = keep_first(reached.withColumn("new", F.lit(False)).union(offers), ["node"], ["hops", "source", "new"])
+        reached, improved_count = checkpoint_and_count(best, flag="new")
+    return reached.drop("new")
 
 
 def group_pagerank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank where two nodes are tied once for every group that holds both.
 
-    Takes distinct rows of (group_id, node) and gives (node, total_weight, score) for the nodes with
-    a tie. The pairs are never formed: what a node receives through a group is what all members
-    give, less its own part, so a group of n members costs n rows and not n squared.
+    Takes distinct rows of (group_id, node), where a group is no larger than one row's array, and
+    gives (node, total_weight, score) for the nodes with a tie. The pairs are never formed: what a
+    node receives through a group is what all members give, less its own part, so a group of n
+    members costs n rows and not n squared.
     """
-    members = materialize(
-        memberships.selectExpr("*", "count(*) OVER (PARTITION BY group_id) - 1 AS ties").where("ties > 0"), "members"
-    )
-    nodes = materialize(
-        members.groupBy("node")
-        .agg(F.expr("sum(ties) AS total_weight"))
-        .selectExpr("*", "monotonically_increasing_id() AS node_no"),
-        "nodes",
+    whole_group, share, weight = Window.partitionBy("group_id"), F.col("share"), F.col("total_weight")
+    tied = checkpoint(memberships.withColumn("ties", F.count("*").over(whole_group) - 1).where("ties > 0"))
+    weights = tied.groupBy("node").agg(F.sum("ties").alias("total_weight"))
+    nodes, node_count = checkpoint_and_count(weights.withColumn("node_no", F.monotonically_increasing_id()))
+    # Kept in group order, so an iteration whose scores can be broadcast neither shuffles nor sorts them.
+    members = (
+        tied.join(broadcast_if_small(nodes, node_count), "node")
+        .select("group_id", "node_no", weight)
+        .repartition(max(tied.rdd.getNumPartitions(), 1), "group_id")
+        .sortWithinPartitions("group_id")
+        .persist()
     )
-    node_count = nodes.count()
-    members = members.join(nodes, "node").select("group_id", "node_no", "total_weight").repartition("group_id")
 
     # Scores are kept multiplied by the number of nodes; `share` is what a node gives per tie.
-    shares = nodes.selectExpr("node_no", "1D / total_weight AS share")
-    for iteration in range(1, iterations + 1):
-        given = lookup(members, F.broadcast(shares) if node_count <= MAX_BROADCAST_NODES else shares, ["node_no"])
-        shares = (
-            given.selectExpr("node_no", "total_weight", "sum(share) OVER (PARTITION BY group_id) - share AS received")
-            .groupBy("node_no")
-            .agg(*exprs(f"(1 - {damping}D + {damping}D * sum(received)) / max(total_weight) AS share"))
-        )
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            shares = materialize(shares, "shares")
-    return nodes.join(shares, "node_no").selectExpr(
-        "node", "total_weight", f"share * total_weight / {max(node_count, 1)} AS score"
-    )
+    shares = nodes.select("node_no", (1 / weight).alias("share"))
+    received = (F.sum(share).over(whole_group) - share).alias("received")
+    next_share = ((1 - damping + damping * F.sum("received")) / F.max(weight)).alias("share")
+    try:
+        for _ in range(iterations):
+            given = members.join(broadcast_if_small(shares, node_count), "node_no")
+            shares = checkpoint(given.select("node_no", weight, received).groupBy("node_no").agg(next_share))
+    finally:
+        members.unpersist()
+    return nodes.join(shares, "node_no").select("node", weight, (share * weight / max(node_count, 1)).alias("score"))

@@ -3,10 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tourledger.functions.sql import literal, struct_of
+from tourledger.functions.columns import all_of
+from tourledger.scratch import checkpoint_and_count
+
+# A table of a few narrow columns is broadcast up to this many rows, and shuffled beyond it.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,7 +20,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def labelled(column: str, frames: dict[str, DataFrame]) -> DataFrame:
     """All rows of several frames, told apart by a first column that holds each frame's name."""
-    return union_all(rows.selectExpr(f"{literal(name)} AS {column}", "*") for name, rows in frames.items())
+    return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if there are few enough; they are counted unless `row_count` is known.
+
+    The planner sizes an aggregate by its input, and would shuffle the other side of a join before
+    it learned how small the aggregate is.
+    """
+    if row_count is None:
+        rows, row_count = checkpoint_and_count(rows)
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,9 +41,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     that was just grouped by the key would skip that shuffle and pin the hot key to one task. The
     null-safe condition hashes differently, so the table is always shuffled and the key can be split.
     """
-    renamed = table.selectExpr(*(f"{name} AS _{name}" if name in key else name for name in table.columns))
-    condition = " AND ".join(f"{name} <=> _{name}" for name in key)
-    return rows.join(renamed, F.expr(condition), how).drop(*(f"_{name}" for name in key))
+    renamed = {name: f"_{name}" for name in key}
+    same_key = all_of(F.equal_null(name, other) for name, other in reversed(renamed.items()))
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def bracket(probes: DataFrame, series: DataFrame, by: Sequence[str], on: str) -> DataFrame:
@@ -37,22 +52,17 @@ def bracket(probes: DataFrame, series: DataFrame, by: Sequence[str], on: str) ->
     Both sides are sorted into one timeline per `by`, so each must have few rows per value of `on`.
     For probes that may repeat without bound, use `asof_join`.
     """
-    payload = struct_of(name for name in series.columns if name not in by)
-    timeline = union_all([probes, series.selectExpr(*by, on, f"{payload} AS _row")])
-    in_order = f"PARTITION BY {', '.join(by)} ORDER BY {on}, _row IS NULL"
-    return (
-        timeline.selectExpr(
-            "*",
-            f"lag(_row) IGNORE NULLS OVER ({in_order}) AS before",
-            f"lead(_row) IGNORE NULLS OVER ({in_order}) AS next",
-        )
-        .where("_row IS NULL")
-        .selectExpr(
-            *probes.columns,
-            "before",
-            f"CASE WHEN before.{on} = {on} THEN before WHEN {on} IS NOT NULL THEN next END AS after",
-        )
-    )
+    payload = F.struct(*(name for name in series.columns if name not in by))
+    timeline = union_all([probes, series.select(*by, on, payload.alias("series_row"))])
+    is_probe = F.isnull("series_row")
+    in_order = Window.partitionBy(*reversed(by)).orderBy(on, is_probe)
+    neighbours = {
+        "before": F.expr("lag(series_row) IGNORE NULLS").over(in_order),
+        "next": F.expr("lead(series_row) IGNORE NULLS").over(in_order),
+    }
+    before, moment = F.col("before"), F.col(on)
+    after = F.when(before[on] == moment, before).when(moment.isNotNull(), F.col("next"))
+    return timeline.withColumns(neighbours).where(is_probe).select(*probes.columns, before, after.alias("after"))
 
 
 def asof_join(rows: DataFrame, series: DataFrame, by: Sequence[str], on: str) -> DataFrame:
@@ -61,5 +71,5 @@ def asof_join(rows: DataFrame, series: DataFrame, by: Sequence[str], on: str) ->
     Only the distinct (by, on) of the rows enter the timeline, which the calendar therefore bounds,
     however many rows one key has. No row is ever paired with more than its two neighbours.
     """
-    key = [*by, on]
-    return lookup(rows, bracket(rows.selectExpr(*key).distinct(), series, by, on), key)
+    key = [on, *by]
+    return lookup(rows, bracket(rows.select(*key).distinct(), series, by, on), key)

@@ -5,14 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.functions.sql import struct_of
+from tourledger.functions.columns import all_of
+from tourledger.operators.ordering import top_per_group
+
+
+def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the whole row that is least in `order`. Each task sends one row per key to the shuffle."""
+    return top_per_group(rows, key, order, 1).drop("place")
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row that is greatest in `order`. Each task reduces its rows before the shuffle."""
-    payload = struct_of(name for name in rows.columns if name not in key)
-    latest = rows.groupBy(*key).agg(F.expr(f"max_by({payload}, {struct_of(order)}) AS _row"))
-    return latest.selectExpr(*(name if name in key else f"_row.{name}" for name in rows.columns))
+    """Like `keep_first`, for the row that is greatest in `order`; null is less than any value."""
+    return top_per_group(rows, key, [F.desc(name) for name in order], 1).drop("place")
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -20,15 +24,17 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Se
 
     Per key, the incoming row that is greatest in `order` replaces the stored row whole, or is added.
     The result has the stored columns and `merge_action`: 'inserted', 'updated', 'unchanged', or
-    'kept' if nothing came in. Choosing among the incoming rows and merging take one shuffle together.
+    'kept' if nothing came in.
     """
-    payload = struct_of(name for name in stored.columns if name not in key)
-    sides = stored.selectExpr(*key, f"{payload} AS old", "NULL AS new", "NULL AS arrival").union(
-        incoming.selectExpr(*key, "NULL", payload, struct_of(order))
+    whole_row, old, new = F.struct(*stored.columns), F.col("old"), F.col("new")
+    winners = keep_last(incoming, key, order).select(whole_row.alias("new"))
+    same_key = all_of(old[name].eqNullSafe(new[name]) for name in reversed(key))
+    action = (
+        F.when(new.isNull(), "kept").when(old.isNull(), "inserted").when(new == old, "unchanged").otherwise("updated")
     )
-    paired = sides.groupBy(*key).agg(F.expr("any_value(old, true) AS old"), F.expr("max_by(new, arrival) AS new"))
-    return paired.selectExpr(
-        *(name if name in key else f"coalesce(new, old).{name} AS {name}" for name in stored.columns),
-        """CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted'
-                WHEN new = old THEN 'unchanged' ELSE 'updated' END AS merge_action""",
+    return (
+        stored.select(whole_row.alias("old"))
+        .join(winners, same_key, "full")
+        .select(F.coalesce(new, old).alias("merged"), action.alias("merge_action"))
+        .select("merged.*", "merge_action")
     )

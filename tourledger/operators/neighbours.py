@@ -2,81 +2,134 @@
 
 Space is cut at quantiles until every cell is small, however the vectors cluster. The neighbours in
 a vector's own cell give it a radius, and it then visits only the other cells that reach into that
-radius. The tree is a set of DataFrames, so no step holds more than one cell's vectors together.
+radius. The tree is a set of DataFrames, and no step holds the vectors of more than two cells together.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.functions.sql import array_of, exprs
+from tourledger.functions.columns import sum_of
 from tourledger.operators.joins import lookup, union_all
 from tourledger.operators.ordering import top_per_group
 from tourledger.operators.partitioning import spread
-from tourledger.scratch import materialize
+from tourledger.scratch import checkpoint_and_count, materialize
 
-CELL_SIZE = 256
+CELL_SIZE = 1024
 
 _FAN_OUT = 16
+_QUANTILE_ACCURACY = 200
+# Relative to the vectors' squared lengths, far more than a matrix product can be off by.
+_ROUNDING = 1e-12
+
+
+def _describe_cells(points: DataFrame, dimensions: int, cell_size: int) -> DataFrame:
+    """Each cell's bounding box from `low` to `high`, whether it is `crowded`, and the `axis` to cut it along."""
+    coordinates = [F.col("vector")[axis] for axis in range(dimensions)]
+    lows, highs = [F.min(value) for value in coordinates], [F.max(value) for value in coordinates]
+    spreads = F.array(*(F.when(low < high, F.var_pop(value)) for low, high, value in zip(lows, highs, coordinates)))
+    return points.groupBy("parent", "cell").agg(
+        F.array(*lows).alias("low"),
+        F.array(*highs).alias("high"),
+        F.count("*").alias("size"),
+        (F.count("*") > cell_size).alias("crowded"),
+        (F.array_position(spreads, F.array_max(spreads)) - 1).cast("int").alias("axis"),
+    )
 
 
-def _sum_of_squares(term: str, dimensions: int) -> str:
-    return " + ".join(f"({term}) * ({term})".format(axis) for axis in range(dimensions))
-
-
-def _describe_cells(points: DataFrame, dimensions: int) -> DataFrame:
-    """Each cell's size and bounding box, with its widest `axis` and the `cuts` that would divide it there."""
-
-    def per_axis(aggregate: str) -> str:
-        return f"array({', '.join(aggregate.format(f'vector[{axis}]') for axis in range(dimensions))})"
-
-    shares = array_of(step / _FAN_OUT for step in range(1, _FAN_OUT))
-    return (
-        points.groupBy("parent", "cell")
-        .agg(
-            *exprs(
-                "count(*) AS size",
-                f"{per_axis('min({})')} AS low",
-                f"{per_axis('max({})')} AS high",
-                f"{per_axis('var_pop({})')} AS spread",
-                f"{per_axis(f'percentile_approx({{}}, {shares}, 200)')} AS quantiles",
-            )
-        )
-        .selectExpr("*", "int(array_position(spread, array_max(spread))) - 1 AS axis")
-        .selectExpr("*", "filter(quantiles[axis], cut -> cut < high[axis]) AS inner")
-        .selectExpr("* EXCEPT (spread, quantiles, inner)", "if(size(inner) > 0, inner, array(low[axis])) AS cuts")
+def _cut(points: DataFrame, crowded: DataFrame, cell_size: int) -> DataFrame:
+    """Move the points of crowded cells to child cells, leaving out cuts that would make those needlessly small."""
+    placed = points.join(crowded.drop("parent"), "cell").withColumn("value", F.get("vector", "axis"))
+    quantiles = F.percentile_approx("value", [step / _FAN_OUT for step in range(1, _FAN_OUT)], _QUANTILE_ACCURACY)
+    stride = F.greatest(F.floor(0.9 * _FAN_OUT * cell_size / F.col("size")), F.lit(1))
+    # A cut at the greatest value divides nothing. Where no other is left, that value gets a cell of its own.
+    useful = F.filter("quantiles", lambda cut, n: ((n + 1) % stride == 0) & (cut < F.col("greatest")))
+    cuts = (
+        placed.groupBy("cell", "size")
+        .agg(quantiles.alias("quantiles"), F.max("value").alias("greatest"))
+        .select("cell", "greatest", F.when(F.size(useful) > 0, useful).alias("cuts"))
+    )
+    value = F.col("value")
+    cuts_passed = F.array_size(F.filter("cuts", lambda cut: value > cut))
+    child = F.coalesce(cuts_passed, (value == F.col("greatest")).cast("int"))
+    return lookup(placed, cuts, ["cell"]).select(
+        "id", "vector", "place", F.col("cell").alias("parent"), F.concat_ws("/", "cell", child).alias("cell")
     )
 
 
 def _build_tree(points: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
     """The points with their leaf `cell`, and for each depth the cells with their boxes."""
-    points = points.selectExpr("*", "'' AS parent", "'/' AS cell")
+    points = points.withColumns({"parent": F.lit(""), "cell": F.lit("root")})
     settled, levels = [], []
     while True:
         points = materialize(points, "cell-points")
-        cells = materialize(_describe_cells(points, dimensions), "cells").selectExpr("*", f"size <= {cell_size} AS is_leaf")
+        cells, crowded_count = checkpoint_and_count(_describe_cells(points, dimensions, cell_size), flag="crowded")
         levels.append(cells)
-        if cells.where("NOT is_leaf").isEmpty():
+        if not crowded_count:
             return union_all([*settled, points]).drop("parent"), levels
-        placed = points.join(cells.select("cell", "is_leaf", "axis", "cuts"), "cell")
-        settled.append(placed.where("is_leaf").selectExpr(*points.columns))
-        points = placed.where("NOT is_leaf").selectExpr(
-            "* EXCEPT (parent, cell, is_leaf, axis, cuts)",
-            "cell AS parent",
-            "concat(cell, size(filter(cuts, cut -> vector[axis] > cut)), '/') AS cell",
-        )
+        settled.append(points.join(cells.where("crowded"), "cell", "left_anti"))
+        points = _cut(points, cells.where("crowded"), cell_size)
 
 
 def _cells_in_reach(queries: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
     """Pair each query with the leaves, other than its own, whose box lies within its squared `reach`."""
-    box_distance = _sum_of_squares("greatest(low[{0}] - query[{0}], query[{0}] - high[{0}], 0D)", dimensions)
-    visits, open_cells = [], queries.selectExpr("*", "'' AS parent")
+    query, low, high = F.col("query"), F.col("low"), F.col("high")
+    gaps = (F.greatest(low[axis] - query[axis], query[axis] - high[axis], F.lit(0.0)) for axis in range(dimensions))
+    within_reach = sum_of(gap * gap for gap in gaps) <= F.col("reach") * (1 + _ROUNDING)
+    visits, open_cells = [], queries.withColumn("parent", F.lit(""))
     for cells in levels:
-        reached = open_cells.join(cells, "parent").where(f"{box_distance} <= reach")
-        visits.append(reached.where("is_leaf AND cell != own_cell").selectExpr(*queries.columns, "cell"))
-        open_cells = reached.where("NOT is_leaf").selectExpr(*queries.columns, "cell AS parent")
+        reached = open_cells.join(cells, "parent").where(within_reach)
+        visits.append(reached.where("NOT crowded AND cell != own_cell").select(*queries.columns, "cell"))
+        open_cells = reached.where("crowded").select(*queries.columns, F.col("cell").alias("parent"))
     return union_all(visits)
 
 
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _nearest_in_cells(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """For rows of (visitors, residents): each visitor's `count` nearest residents within reach, and their ties."""
+    for batch in batches:
+        for visiting, residing in zip(batch["visitors"], batch["residents"]):
+            visitors, residents = visiting.values, residing.values
+            queries, vectors = _matrix(visitors.field("query")), _matrix(residents.field("vector"))
+            # A matrix product finds the few that matter, whose distances are then worked out exactly.
+            lengths = np.square(queries).sum(axis=1)[:, None] + np.square(vectors).sum(axis=1)
+            rough = lengths - 2 * queries @ vectors.T
+            last = min(count, len(vectors)) - 1
+            cutoff = np.minimum(np.partition(rough, last)[:, last], visitors.field("reach").to_numpy())
+            visitor, resident = np.nonzero(rough <= cutoff[:, None] + _ROUNDING * lengths.max())
+            yield pa.record_batch(
+                {
+                    "query": visitors.field("query").take(visitor),
+                    "own_cell": visitors.field("own_cell").take(visitor),
+                    "squared": np.square(queries[visitor] - vectors[resident]).sum(axis=1),
+                    "id": residents.field("id").take(resident),
+                }
+            )
+
+
+def _search(visits: DataFrame, leaves: DataFrame, count: int) -> DataFrame:
+    """Answer rows of (query, own_cell, reach, cell) with rows of (query, own_cell, squared, id).
+
+    Visitors travel in one party per home cell, so even a cell that everyone visits gets small parties.
+    """
+    visitor = F.struct("query", "own_cell", "reach")
+    parties = visits.groupBy("cell", "own_cell").agg(F.collect_list(visitor).alias("visitors"))
+    homes = leaves.groupBy("cell").agg(F.collect_list(F.struct("id", "vector")).alias("residents"))
+    schema = f"query array<double>, own_cell string, squared double, id {dict(leaves.dtypes)['id']}"
+    return lookup(parties, homes, ["cell"]).mapInArrow(partial(_nearest_in_cells, count=count), schema)
+
+
+def _closest(count: int) -> Column:
+    return F.slice(F.sort_array(F.collect_list(F.struct("squared", "id"))), 1, count).alias("found")
+
+
 def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_size: int = CELL_SIZE) -> DataFrame:
     """For rows of (id, vector), each id's `count` nearest others: (id, place, neighbour_id, distance).
 
@@ -84,31 +137,27 @@ def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_size
     """
     # Of equal vectors, one searches for all, and only the first few can ever be someone's neighbour.
     wanted = count + 1
-    leaves, levels = _build_tree(top_per_group(points, ["vector"], "id", wanted), dimensions, max(cell_size, wanted))
-    queries = leaves.where("place = 1").selectExpr("id AS query_id", "vector AS query", "cell")
-    squared = f"{_sum_of_squares('query[{0}] - vector[{0}]', dimensions)} AS squared"
-    closest = f"slice(sort_array(collect_list(struct(squared, id))), 1, {wanted}) AS found"
-
-    at_home = materialize(
-        spread(queries)
-        .join(leaves, "cell")
-        .selectExpr("query_id", "query", "cell AS own_cell", "id", squared)
-        .groupBy("query_id", "own_cell")
-        .agg(*exprs("any_value(query) AS query", closest)),
-        "own-cell",
-    )
-    reaches = spread(at_home).selectExpr(
-        "query", "own_cell", f"coalesce(get(found, {count}).squared, double('infinity')) AS reach"
-    )
-    abroad = (
-        _cells_in_reach(reaches, levels, dimensions)
-        .join(leaves, "cell")
-        .selectExpr("query", "reach", "id", squared)
-        .where("squared <= reach")
+    leaves, levels = _build_tree(top_per_group(points, ["vector"], ["id"], wanted), dimensions, max(cell_size, wanted))
+    unlimited = F.lit(float("inf"))
+    queries = leaves.where("place = 1").select(
+        F.col("vector").alias("query"), F.col("cell").alias("own_cell"), unlimited.alias("reach"), "cell"
     )
-    best = union_all([at_home.selectExpr("query", "inline(found)"), abroad]).groupBy(F.expr("query AS vector")).agg(F.expr(closest))
+    at_home = materialize(_search(queries, leaves, wanted).groupBy("query", "own_cell").agg(_closest(wanted)), "nearby")
+
+    reach = F.coalesce(F.get("found", count)["squared"], unlimited)
+    travellers = spread(at_home.select("query", "own_cell", reach.alias("reach")), "query")
+    abroad = _search(_cells_in_reach(travellers, levels, dimensions), leaves, wanted)
+    candidates = union_all([at_home.select("query", F.inline("found")), abroad])
+    best = candidates.groupBy(F.col("query").alias("vector")).agg(_closest(wanted))
+
+    others = F.slice(F.filter("found", lambda other: other["id"] != F.col("id")), 1, count)
     return (
         lookup(points, best, ["vector"])
-        .selectExpr("id", f"posexplode(slice(filter(found, other -> other.id != id), 1, {count})) AS (position, other)")
-        .selectExpr("id", "position + 1L AS place", "other.id AS neighbour_id", "sqrt(other.squared) AS distance")
+        .select("id", F.posexplode(others).alias("position", "other"))
+        .select(
+            "id",
+            (F.col("position") + 1).cast("bigint").alias("place"),
+            F.col("other.id").alias("neighbour_id"),
+            F.sqrt("other.squared").alias("distance"),
+        )
     )

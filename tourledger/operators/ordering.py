@@ -2,42 +2,69 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tourledger.functions.sql import exprs, struct_of
-from tourledger.operators.joins import lookup
+from tourledger.functions.columns import ColumnOrName
+from tourledger.operators.joins import broadcast_if_small, lookup
 from tourledger.operators.partitioning import split_into_ranges
 
 # A band of a histogram spans 2 ** 16 consecutive integers.
 _BAND_BITS = 16
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: str, limit: int) -> DataFrame:
-    """Each group's first rows by an ORDER BY list, numbered in `place`.
+def place_in(window: WindowSpec) -> Column:
+    """The column `place`: a row's number in a window, from 1."""
+    return F.row_number().over(window).cast("bigint").alias("place")
+
+
+def sum_before(value: str, window: WindowSpec) -> Column:
+    """The sum over the earlier rows of a window whose order has no ties."""
+    return F.sum(value).over(window) - F.col(value)
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:
+    """Each group's first rows, numbered in `place`.
 
     Spark applies the limit in every task before the shuffle, so a group's size doesn't matter.
     """
-    partition = f"PARTITION BY {', '.join(group)}" if group else ""
-    placed = rows.selectExpr("*", f"row_number() OVER ({partition} ORDER BY {order}) AS place")
-    return placed.where(f"place <= {limit:d}").selectExpr(*rows.columns, "bigint(place) AS place")
+    # Keys run from coarse to fine, and a sort is quickest when its first column tells most rows apart.
+    number = F.row_number().over(Window.partitionBy(*reversed(group)).orderBy(*order))
+    place = F.col("place")
+    return rows.withColumn("place", number).where(place <= limit).withColumn("place", place.cast("bigint"))
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
+    """The first rows of the whole table, numbered in `place`. Only those few ever meet in one task."""
+    return rows.orderBy(*order).limit(limit).select("*", place_in(Window.orderBy(*order)))
+
+
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows of each of a few, huge groups from 1, without sending a group to one task.
 
     The rows are sorted into ranges, and each range learns how many rows of its group come before it.
-    Those offsets are broadcast: there are at most as many as shuffle partitions and groups together.
     """
     ranged = split_into_ranges(rows, [*group, *order])
-    partition = f"PARTITION BY {', '.join(group)}" if group else ""
+    rows_before = sum_before("size", Window.partitionBy(*group).orderBy("range_no"))
     offsets = (
         ranged.groupBy(*group, "range_no")
-        .agg(*exprs("count(*) AS size", "min(position) AS first"))
-        .selectExpr(*group, "range_no", f"sum(size) OVER ({partition} ORDER BY range_no) - size - first AS shift")
+        .agg(F.count("*").alias("size"), F.min("position").alias("first"))
+        .select(*group, "range_no", (rows_before + 1 - F.col("first")).alias("shift"))
     )
-    shifted = lookup(ranged, F.broadcast(offsets), [*group, "range_no"])
-    return shifted.selectExpr(*rows.columns, f"position + shift + 1 AS {name}")
+    shifted = lookup(ranged, broadcast_if_small(offsets), [*group, "range_no"])
+    return shifted.select(*rows.columns, (F.col("position") + F.col("shift")).alias(name))
+
+
+def running_total(rows: DataFrame, order: Sequence[ColumnOrName], value: str, name: str) -> DataFrame:
+    """Add the sum of `value` over all earlier rows of the whole table, by ranges as in `number_rows`."""
+    ranged = split_into_ranges(rows, order)
+    offsets = (
+        ranged.groupBy("range_no")
+        .agg(F.sum(value).alias("subtotal"))
+        .select("range_no", sum_before("subtotal", Window.orderBy("range_no")).alias("carried"))
+    )
+    in_range = ranged.withColumn("in_range", sum_before(value, Window.partitionBy("range_no").orderBy("position")))
+    return in_range.join(offsets, "range_no").select(*rows.columns, (F.col("carried") + F.col("in_range")).alias(name))
 
 
 def accumulate(histogram: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -46,35 +73,33 @@ def accumulate(histogram: DataFrame, group: Sequence[str], value: str) -> DataFr
     Sums run within bands of neighbouring values and then across the bands, so a group may have any
     number of distinct values.
     """
-    groups = ", ".join(group)
-    banded = histogram.selectExpr("*", f"shiftright({value}, {_BAND_BITS}) AS band")
-    in_band = banded.selectExpr(
-        "*", f"sum(frequency) OVER (PARTITION BY {groups}, band ORDER BY {value}) - frequency AS below_in_band"
-    )
+    banded = histogram.withColumn("band", F.shiftright(value, _BAND_BITS))
+    whole_group = Window.partitionBy(*group)
     bands = (
         banded.groupBy(*group, "band")
-        .agg(F.expr("sum(frequency) AS size"))
-        .selectExpr(
+        .agg(F.sum("frequency").alias("size"))
+        .select(
             *group,
             "band",
-            f"sum(size) OVER (PARTITION BY {groups} ORDER BY band) - size AS below_band",
-            f"sum(size) OVER (PARTITION BY {groups}) AS total",
+            sum_before("size", whole_group.orderBy("band")).alias("below_band"),
+            F.sum("size").over(whole_group).alias("total"),
         )
     )
-    return lookup(in_band, bands, [*group, "band"]).selectExpr(
-        *histogram.columns, "below_band + below_in_band AS below", "total"
+    in_band = banded.withColumn("in_band", sum_before("frequency", Window.partitionBy(*group, "band").orderBy(value)))
+    return lookup(in_band, bands, [*group, "band"]).select(
+        *histogram.columns, (F.col("below_band") + F.col("in_band")).alias("below"), "total"
     )
 
 
-def exact_quantile(value: str, share: float) -> str:
+def exact_quantile(value: str, share: float) -> Column:
     """An aggregate over the rows of `accumulate`: the exact quantile, interpolated linearly."""
-    position = f"{share}D * (total - 1)"
+    position = (F.col("total") - 1) * float(share)
 
-    def value_at(index: str) -> str:
-        return f"double(max({value}) FILTER (WHERE frequency > 0 AND below <= {index}))"
+    def value_at(index: Column) -> Column:
+        return F.max(F.when(F.col("below") <= index, F.col(value))).cast("double")
 
-    lower, upper = value_at(f"floor({position})"), value_at(f"ceil({position})")
-    return f"({lower} + ({upper} - {lower}) * max({position} - floor({position})))"
+    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+    return lower + (upper - lower) * F.max(position - F.floor(position))
 
 
 def value_runs(rows: DataFrame, key: str, time: str, tiebreak: str, values: Sequence[str]) -> DataFrame:
@@ -84,34 +109,40 @@ def value_runs(rows: DataFrame, key: str, time: str, tiebreak: str, values: Sequ
     and `row_count`. Runs are found within sorted ranges and then stitched together, so the only
     window over a whole key sees one row per range.
     """
-    in_range = f"PARTITION BY {key}, range_no ORDER BY {time}, {tiebreak}"
+    order = [key, time, tiebreak]
+    in_range = Window.partitionBy(key, "range_no").orderBy("position")
     pieces = (
-        split_into_ranges(rows.selectExpr(key, time, tiebreak, f"{struct_of(values)} AS value"), [key, time, tiebreak])
-        .selectExpr("*", f"NOT value <=> lag(value) OVER ({in_range}) AS changed")
-        .selectExpr("*", f"count_if(changed) OVER ({in_range}) AS piece_no")
+        split_into_ranges(rows.select(*order, F.struct(*values).alias("value")), order)
+        .withColumn("changed", ~F.equal_null("value", F.lag("value").over(in_range)))
+        .withColumn("piece_no", F.count_if("changed").over(in_range))
         .groupBy(key, "range_no", "piece_no", "value")
-        .agg(*exprs(f"min({time}) AS valid_from", "count(*) AS row_count"))
+        .agg(F.min(time).alias("valid_from"), F.count("*").alias("row_count"))
     )
-    across = f"PARTITION BY {key} ORDER BY range_no"
+    across = Window.partitionBy(key).orderBy("range_no")
+    runs_so_far = F.sum(F.col("pieces") - F.col("continued")).over(across)
     offsets = (
         pieces.groupBy(key, "range_no")
-        .agg(*exprs("count(*) AS pieces", "min_by(value, piece_no) AS first", "max_by(value, piece_no) AS last"))
-        .selectExpr("*", f"int(first <=> lag(last) OVER ({across})) AS continued")
-        .selectExpr(key, "range_no", f"sum(pieces - continued) OVER ({across}) - pieces AS shift")
+        .agg(
+            F.count("*").alias("pieces"),
+            F.min_by("value", "piece_no").alias("first"),
+            F.max_by("value", "piece_no").alias("last"),
+        )
+        .withColumn("continued", F.equal_null("first", F.lag("last").over(across)).cast("int"))
+        .select(key, "range_no", (runs_so_far - F.col("pieces")).alias("shift"))
     )
     # Each piece counts for its own run, and tells the run before it when that one ended.
+    own, valid_from = F.col("own"), F.col("valid_from")
     return (
         pieces.join(offsets, [key, "range_no"])
-        .selectExpr("*", "explode(array(true, false)) AS own")
-        .groupBy(key, F.expr("piece_no + shift - int(NOT own) AS run_no"))
+        .withColumn("own", F.explode(F.lit([True, False])))
+        .withColumn("run_no", F.col("piece_no") + F.col("shift") - (~own).cast("int"))
+        .where("run_no > 0")
+        .groupBy(key, "run_no")
         .agg(
-            *exprs(
-                "any_value(value) FILTER (WHERE own) AS value",
-                "min(valid_from) FILTER (WHERE own) AS valid_from",
-                "min(valid_from) FILTER (WHERE NOT own) AS valid_to",
-                "sum(row_count) FILTER (WHERE own) AS row_count",
-            )
+            F.max_by("value", own).alias("value"),
+            F.min(F.when(own, valid_from)).alias("valid_from"),
+            F.min(F.when(~own, valid_from)).alias("valid_to"),
+            F.sum(F.when(own, F.col("row_count"))).alias("row_count"),
         )
-        .where("run_no > 0")
-        .selectExpr(key, "run_no", "value.*", "valid_from", "valid_to", "row_count")
+        .select(key, "run_no", "value.*", "valid_from", "valid_to", "row_count")
     )

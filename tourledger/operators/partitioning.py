@@ -2,31 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tourledger.functions.columns import ColumnOrName
 from tourledger.scratch import materialize
 
+# Spark cuts no file into pieces smaller than this.
+_MIN_SPLIT_BYTES = 4 * 1024**2
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share before expensive per-row work.
 
-    A table of few, well-compressed files would otherwise keep one task busy. A table with as many
-    files as there are cores is left alone, so large input is never shuffled for this.
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Give every core a share, by a key without hot values, before work that is expensive per row.
+
+    A small, well-compressed table would otherwise keep one task busy. Input that is large enough to
+    occupy the cores by itself is left alone, so it is never shuffled for this.
     """
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows._jdf.inputFiles()) < cores else rows
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores, *key) if estimated_bytes < cores * _MIN_SPLIT_BYTES else rows
 
 
-def split_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def split_into_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort the rows into ranges of about equal size, however few values the leading columns have.
 
     Adds `range_no`, and `position`, which rises by one from row to row within a range. The result
     is written, so both stay the same for every later reader, even if executors are lost.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
-        ranged.selectExpr("*", "spark_partition_id() AS range_no", "monotonically_increasing_id() AS position"),
-        "ranges",
-    )
+    numbered = ranged.withColumns({"range_no": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
+    return materialize(numbered, "ranges")

@@ -1,8 +1,10 @@
 """Joins on 'contains' and on edit distance, both turned into equality joins."""
 
+import json
 from itertools import combinations
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourledger.operators.joins import lookup
@@ -21,50 +23,67 @@ def substring_join(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     for each length that terms with this anchor have, and the pieces are joined to the terms. The
     work per text depends on its length, not on the number of terms.
     """
-    anchors = terms.groupBy(F.expr(f"left(term, {_ANCHOR_LENGTH}) AS anchor")).agg(
-        F.expr("collect_set(length(term)) AS lengths")
+    anchors = terms.groupBy(F.substring("term", 1, _ANCHOR_LENGTH).alias("anchor")).agg(
+        F.collect_set(F.length("term")).alias("lengths")
     )
+    one, start = F.lit(1), F.col("start")
+    letters_left = F.length(text) - start + 1
+    piece = F.substr(text, start, "width")
     starts = (
-        spread(rows.where(f"{text} != ''"))
-        .selectExpr("*", f"explode(sequence(1, length({text}))) AS start")
-        .selectExpr("*", f"explode(sequence(1, least({_ANCHOR_LENGTH}, length({text}) - start + 1))) AS width")
-        .selectExpr("*", f"substr({text}, start, width) AS anchor")
+        spread(rows.where(F.length(text) > 0), *rows.columns)
+        .withColumn("start", F.explode(F.sequence(one, F.length(text))))
+        .withColumn("width", F.explode(F.sequence(one, F.least(F.lit(_ANCHOR_LENGTH), letters_left))))
+        .withColumn("anchor", piece)
     )
     pieces = (
         lookup(starts, anchors, ["anchor"])
-        .selectExpr(*rows.columns, "start", "explode(lengths) AS width")
-        .selectExpr("*", f"substr({text}, start, width) AS term")
-        .where(f"length(term) = width AND instr({text}, term) = start")
-        .selectExpr(*rows.columns, "term")
+        .select(*rows.columns, start, F.explode("lengths").alias("width"))
+        .where(F.col("width") <= letters_left)
+        .select(*rows.columns, start, piece.alias("term"))
     )
-    return lookup(pieces, terms.select("term"), ["term"], "left_semi")
+    first_occurrences = pieces.where(F.position("term", text) == start).drop("start")
+    return lookup(first_occurrences, terms.select("term"), ["term"], "left_semi")
 
 
-def _edit_layouts() -> list[tuple[int, int, int, int]]:
-    """Every way for two edits to fall into two segments, as (first, second, growth after first, growth in all)."""
+class _Layout(NamedTuple):
+    """The two segments that edits fall into, and the letters gained by the first edit and by both."""
+
+    first: int
+    second: int
+    shift: int
+    growth: int
+
+
+def _edit_layouts() -> list[_Layout]:
+    """Every way for two edits to turn a text into one that is at least as long."""
     layouts = set()
     for first, second in combinations(range(_SEGMENTS), 2):
+        nothing_between = second == first + 1
         for shift, growth in ((-1, 0), (0, 0), (1, 0), (0, 1), (1, 1), (0, 2), (1, 2), (2, 2)):
-            nothing_between = second == first + 1
-            layouts.add((first, second, 0 if nothing_between else shift, growth))
+            layouts.add(_Layout(first, second, 0 if nothing_between else shift, growth))
     return sorted(layouts)
 
 
-def _signatures(texts: DataFrame, block: str, text: str, layouts: list[tuple[int, int, int, int]]) -> DataFrame:
-    """For each layout, a hash of everything in the text that the layout leaves untouched."""
+def _signatures(texts: DataFrame, text: str, layouts: list[_Layout]) -> DataFrame:
+    """Each row once per layout, with a `signature`: a hash of all that the layout leaves untouched."""
+    listed = F.from_json(
+        F.lit(json.dumps([layout._asdict() for layout in layouts])),
+        "array<struct<first: int, second: int, shift: int, growth: int>>",
+    )
+    first, second, size = F.col("first"), F.col("second"), F.col("size")
 
-    def edge(segment: str) -> str:
-        return f"int(({segment}) * size div {_SEGMENTS})"
+    def letters_before(segment: Column) -> Column:
+        return (segment * size / _SEGMENTS).cast("int")
 
-    head = f"left({text}, {edge('first')})"
-    middle = f"substr({text}, {edge('first + 1')} + shift + 1, {edge('second')} - {edge('first + 1')})"
-    tail = f"right({text}, size - {edge('second + 1')})"
-    listed = ", ".join(f"struct{layout}" for layout in layouts)
+    middle_start = letters_before(first + 1)
+    head = F.left(text, letters_before(first))
+    middle = F.substr(text, middle_start + F.col("shift") + 1, letters_before(second) - middle_start)
+    tail = F.right(text, size - letters_before(second + 1))
     return (
-        texts.selectExpr(block, text, f"inline(array({listed})) AS (first, second, shift, growth)")
-        .selectExpr("*", f"length({text}) - growth AS size")
-        .where("size >= 0")
-        .selectExpr(block, text, f"xxhash64(size, first, second, {head}, {middle}, {tail}) AS signature")
+        texts.select("*", F.inline(listed))
+        .withColumn("size", F.length(text) - F.col("growth"))
+        .where(size >= 0)
+        .select(*texts.columns, F.xxhash64(size, first, second, head, middle, tail).alias("signature"))
     )
 
 
@@ -75,16 +94,17 @@ def near_text_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
     segments, of which two edits leave at least three intact. Only texts that agree on three whole
     segments are compared, so a crowded block isn't compared with itself, and no pair is missed.
     """
-    distinct = texts.selectExpr(block, text).distinct()
+    distinct = spread(texts.select(block, text).distinct(), text, block)
     layouts = _edit_layouts()
-    unedited = [layout for layout in layouts if layout[2:] == (0, 0)]
-    shorter = _signatures(distinct, block, text, unedited).withColumnRenamed(text, "text_a")
-    longer = _signatures(spread(distinct), block, text, layouts).withColumnRenamed(text, "text_b")
+    unedited = [layout for layout in layouts if layout.shift == layout.growth == 0]
+    shorter = _signatures(distinct, text, unedited).withColumnRenamed(text, "text_a")
+    longer = _signatures(distinct, text, layouts).withColumnRenamed(text, "text_b")
+    edits = F.levenshtein("text_a", "text_b", MAX_EDITS).cast("bigint")
     # The planner sizes both sides by their input and can't see how much the signatures multiply them.
     return (
         longer.join(shorter.hint("merge"), ["signature", block])
         .where("length(text_a) < length(text_b) OR text_a < text_b")
-        .selectExpr(block, "text_a", "text_b", f"bigint(levenshtein(text_a, text_b, {MAX_EDITS})) AS edit_distance")
+        .select(block, "text_a", "text_b", edits.alias("edit_distance"))
         .where("edit_distance > 0")
         .distinct()
     )

@@ -4,9 +4,10 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -35,22 +36,41 @@ def _stretches(slotted: DataFrame, limit: int) -> DataFrame:
     requests are then admitted whatever came earlier, so the next slot starts a stretch that needs
     nothing but this one as its lead-in (`leads_in`). A gap starts a stretch without any.
     """
-    by_slot = "PARTITION BY client_key ORDER BY slot"
+    by_slot = Window.partitionBy("client_key").orderBy("slot")
+    slot, follows, calm = F.col("slot"), F.col("follows"), F.col("calm")
+    size_before = F.when(follows, F.lag("size").over(by_slot)).otherwise(0)
     return (
-        slotted.groupBy("client_key", "slot")
-        .agg(F.expr("count(*) AS size"))
-        .selectExpr("*", f"lag(slot) OVER ({by_slot}) <=> slot - 1 AS follows")
-        .selectExpr("*", f"size + if(follows, lag(size) OVER ({by_slot}), 0) <= {limit:d} AS calm")
-        .selectExpr("*", f"NOT follows OR lag(calm) OVER ({by_slot}) AS starts")
-        .selectExpr(
+        slotted.groupBy("client_key", slot)
+        .agg(F.count("*").alias("size"))
+        .withColumn("follows", F.lag(slot).over(by_slot).eqNullSafe(slot - 1))
+        .withColumn("calm", F.col("size") + size_before <= limit)
+        .withColumn("starts", ~follows | F.lag(calm).over(by_slot))
+        .select(
             "client_key",
-            "slot",
-            f"max(if(starts, slot, NULL)) OVER ({by_slot}) AS own_stretch",
-            f"calm AND lead(follows, 1, false) OVER ({by_slot}) AS leads_in",
+            slot,
+            F.max(F.when(F.col("starts"), slot)).over(by_slot).alias("own_stretch"),
+            (calm & F.lead(follows, 1, False).over(by_slot)).alias("leads_in"),
         )
     )
 
 
+def _replay(batches: Iterator[pa.RecordBatch], limit: int, window: int) -> Iterator[pa.RecordBatch]:
+    """Add `hits_before` to requests that arrive sorted by client, stretch and time."""
+    current, admitted = None, deque()
+    for batch in batches:
+        hits = []
+        stretches = zip(batch["client_key"].to_pylist(), batch["stretch"].to_numpy().tolist())
+        for stretch, moment in zip(stretches, batch["moment"].to_numpy().tolist()):
+            if stretch != current:
+                current, admitted = stretch, deque()
+            while admitted and moment - admitted[0] > window:
+                admitted.popleft()
+            hits.append(len(admitted))
+            if len(admitted) < limit:
+                admitted.append(moment)
+        yield batch.append_column("hits_before", pa.array(hits, pa.int64()))
+
+
 def admit_requests(requests: DataFrame, rule: RateLimit) -> DataFrame:
     """To distinct rows with (client_key, requested_at, request_id), add `hits_before` and `admitted`.
 
@@ -59,30 +79,22 @@ def admit_requests(requests: DataFrame, rule: RateLimit) -> DataFrame:
     function can state it. Each stretch of overload is therefore replayed in order, on its own. Its
     rows stream through in batches, and no more than `limit` times are remembered.
     """
-    limit, window = rule.limit, micros(rule.window)
-
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, admitted = None, deque()
-        for batch in batches:
-            hits = []
-            stretches = zip(batch["client_key"].to_pylist(), batch["stretch"].to_numpy().tolist())
-            for stretch, moment in zip(stretches, batch["moment"].to_numpy().tolist()):
-                if stretch != current:
-                    current, admitted = stretch, deque()
-                while admitted and moment - admitted[0] > window:
-                    admitted.popleft()
-                hits.append(len(admitted))
-                if len(admitted) < limit:
-                    admitted.append(moment)
-            yield batch.append_column("hits_before", pa.array(hits, pa.int64()))
-
-    slotted = requests.selectExpr("*", f"{period_number('requested_at', rule.window)} AS slot")
+    slotted = requests.withColumn("slot", period_number("requested_at", rule.window))
+    stretches = F.array_compact(F.array("own_stretch", F.when(F.col("leads_in"), F.col("slot") + 1)))
     ordered = (
-        lookup(slotted, _stretches(slotted, limit), ["client_key", "slot"])
-        .selectExpr("*", "explode(if(leads_in, array(own_stretch, slot + 1), array(own_stretch))) AS stretch")
-        .selectExpr(*requests.columns, "stretch", "stretch = own_stretch AS own", "unix_micros(requested_at) AS moment")
+        lookup(slotted, _stretches(slotted, rule.limit), ["client_key", "slot"])
+        .select(
+            *requests.columns,
+            "own_stretch",
+            F.explode(stretches).alias("stretch"),
+            F.unix_micros("requested_at").alias("moment"),
+        )
         .repartition("client_key", "stretch")
         .sortWithinPartitions("client_key", "stretch", "moment", "request_id")
     )
-    replayed = ordered.mapInArrow(replay, StructType([*ordered.schema, StructField("hits_before", LongType())]))
-    return replayed.where("own").selectExpr(*requests.columns, "hits_before", f"hits_before < {limit:d} AS admitted")
+    replay = partial(_replay, limit=rule.limit, window=micros(rule.window))
+    return (
+        ordered.mapInArrow(replay, StructType([*ordered.schema, StructField("hits_before", LongType())]))
+        .where("stretch = own_stretch")
+        .select(*requests.columns, "hits_before", (F.col("hits_before") < rule.limit).alias("admitted"))
+    )

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tourledger.analytics import charts, requests, titles
+from tourledger.analytics import charts, link_charts, requests, titles
 from tourledger.analytics.charts import ChartView
 from tourledger.plans.inputs import AS_OF, load
 from tourledger.sources.tables import PLAYERS, RANKINGS, STORED_TABLES, TOURNAMENTS, WEB_REQUESTS
@@ -19,7 +19,7 @@ def career_chart(spark: SparkSession, data_dir: str, view: ChartView = ChartView
 def career_chart_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole doubles careers laid over each other: points against age, with team titles marked."""
     chart = career_chart(spark, data_dir, ChartView("doubles", "points", "age"))
-    return chart.selectExpr("player_id", "week_date", "age_years", "points", "player_rank", "title_count", "primary_type")
+    return chart.select("player_id", "week_date", "age_years", "points", "player_rank", "title_count", "primary_type")
 
 
 def career_series(spark: SparkSession, data_dir: str, date_range: str = "5Y", now: datetime = AS_OF) -> DataFrame:
@@ -37,9 +37,15 @@ def parse_share_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.parse_share_links(*load(spark, data_dir, WEB_REQUESTS))
 
 
+def canonical_share_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every different chart that visitors opened, under the one link that stands for it, to key a cache by."""
+    return requests.canonical_share_links(parse_share_links(spark, data_dir))
+
+
 def shared_link_charts(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """What every logged link ends up showing: players, axis, range, points and title markers."""
-    return charts.resolve_link_charts(parse_share_links(spark, data_dir), *load(spark, data_dir, *STORED_TABLES), now)
+    links = parse_share_links(spark, data_dir)
+    return link_charts.resolve_link_charts(links, *load(spark, data_dir, *STORED_TABLES), now)
 
 
 def title_winners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tourledger.analytics.job_logs import FIRST_SEASON, LAST_SEASON
+from tourledger.domain import FIRST_SEASON, LAST_SEASON
 from tourledger.ingest import normalize, outcomes, worklists
 from tourledger.ingest.players import name_history
 from tourledger.ingest.worklists import SeasonRange
+from tourledger.operators.partitioning import spread
 from tourledger.plans.inputs import AS_OF, REFRESH_PLAYERS, REFRESH_SEASONS, load
 from tourledger.scratch import scratch_path
 from tourledger.sources import pages
@@ -29,6 +30,12 @@ from tourledger.sources.tables import (
 logger = logging.getLogger(__name__)
 
 SITE = "https://tour.example/en/"
+ALL_SEASONS = SeasonRange(FIRST_SEASON, LAST_SEASON)
+
+
+def _once_each(feed: DataFrame) -> DataFrame:
+    """A feed without the copies of rows that were delivered again."""
+    return spread(feed, "row_id").distinct()
 
 
 def extract_ranking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,20 +60,17 @@ def page_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_ranking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scraped ranking cells as typed rows, with the player's id and slug taken from the link."""
-    (feed,) = load(spark, data_dir, RANKING_FEED)
-    return normalize.normalize_ranking_rows(feed.distinct(), ["row_id"])
+    return normalize.normalize_ranking_rows(_once_each(*load(spark, data_dir, RANKING_FEED)), ["row_id"])
 
 
 def normalize_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scraped events as tournament rows, with dates parsed and winners' ids taken from the links."""
-    (feed,) = load(spark, data_dir, EVENT_FEED)
-    return normalize.normalize_event_rows(feed.distinct(), ["row_id"])
+    return normalize.normalize_event_rows(_once_each(*load(spark, data_dir, EVENT_FEED)), ["row_id"])
 
 
 def parse_bio_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attempt to read a bio as one typed row, with units converted and an outcome."""
-    (feed,) = load(spark, data_dir, BIO_FEED)
-    return normalize.parse_bio_fields(feed, ["row_id"]).distinct()
+    return normalize.parse_bio_fields(_once_each(*load(spark, data_dir, BIO_FEED)), ["row_id"])
 
 
 def resolve_player_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +96,7 @@ def missing_weeks(spark: SparkSession, data_dir: str, max_weeks: int | None = No
 
 
 def pending_tournament_units(
-    spark: SparkSession, data_dir: str, seasons: SeasonRange = SeasonRange(FIRST_SEASON, LAST_SEASON), now: datetime = AS_OF
+    spark: SparkSession, data_dir: str, seasons: SeasonRange = ALL_SEASONS, now: datetime = AS_OF
 ) -> DataFrame:
     """Which seasons and tournament types are complete, and which must still be fetched."""
     units = worklists.tournament_units(*load(spark, data_dir, TOURNAMENTS), seasons, now.year)
@@ -106,11 +110,13 @@ def best_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return worklists.with_best_ranks(players.select("player_id"), rankings)
 
 
-def bio_refresh_worklist(spark: SparkSession, data_dir: str, count: int = REFRESH_PLAYERS, now: datetime = AS_OF) -> DataFrame:
+def bio_refresh_worklist(
+    spark: SparkSession, data_dir: str, count: int = REFRESH_PLAYERS, now: datetime = AS_OF
+) -> DataFrame:
     """The players whose bios to fetch next: incomplete, outside the cooldown, best-ranked first."""
     players, rankings = load(spark, data_dir, PLAYERS, RANKINGS)
     chosen = worklists.best_ranked(worklists.players_due(players, now), rankings, count)
-    return worklists.with_slug(chosen).selectExpr("player_id", "place", "slug", "best_rank", "best_rank_date")
+    return worklists.with_slug(chosen).select("player_id", "place", "slug", "best_rank", "best_rank_date")
 
 
 def fetch_worklist(

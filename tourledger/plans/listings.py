@@ -48,7 +48,8 @@ def search_term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_players_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all logged lookups of players by id, each in the order asked for."""
     log, players = load(spark, data_dir, WEB_REQUESTS, PLAYERS)
-    return lookups.lookup_players(requests.player_lookups(log), players.select("player_id", "player_name", "birthdate", "country"))
+    cards = players.select("player_id", "player_name", "birthdate", "country")
+    return lookups.lookup_players(requests.player_lookups(log), cards)
 
 
 def requested_histories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +58,11 @@ def requested_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.requested_histories(requests.history_requests(log), rankings)
 
 
+def validate_read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged search, listing and history request with 'ok' or the reason why its parameters are refused."""
+    return requests.validate_read_requests(*load(spark, data_dir, WEB_REQUESTS))
+
+
 def latest_standings(
     spark: SparkSession, data_dir: str, ranking_types: Sequence[str] | None = None, limit: int | None = None
 ) -> DataFrame:
@@ -65,7 +71,10 @@ def latest_standings(
 
 
 def earliest_rankings(
-    spark: SparkSession, data_dir: str, ranking_types: Sequence[str] | None = None, limit: int = standings.DEFAULT_LISTING_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    ranking_types: Sequence[str] | None = None,
+    limit: int = standings.DEFAULT_LISTING_ROWS,
 ) -> DataFrame:
     """The default history listing: the first rows of each ranking type by date."""
     return standings.earliest_rankings(*load(spark, data_dir, RANKINGS), ranking_types, limit)

@@ -89,3 +89,13 @@ def validate_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every running job and the 20 that finished last, with their outcomes."""
     return job_logs.recent_jobs(*load(spark, data_dir, JOB_RUNS, JOB_LINES))
+
+
+def refresh_job_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each job type and month: how many runs completed or failed, what they loaded and how long they took."""
+    return job_logs.job_health(*load(spark, data_dir, JOB_RUNS, JOB_LINES))
+
+
+def overlapping_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every submitted job, how many others were still running, and so whether it found the store busy."""
+    return job_logs.overlapping_jobs(*load(spark, data_dir, JOB_RUNS))

@@ -2,14 +2,15 @@
 
 import json
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import datetime, timedelta
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tourledger.domain import LIST_KEY, TOURNAMENT_TYPES
-from tourledger.functions.sql import exprs
+from tourledger.domain import LIST_KEY
 from tourledger.ingest.worklists import BIO_COOLDOWN, SeasonRange
 from tourledger.jobs import feeds, refresh
 from tourledger.jobs.runner import reported, run_job
@@ -32,15 +33,20 @@ from tourledger.sources.tables import (
 STANDARD_JOBS = (
     ("rankings", {"ranking_type": "singles", "max_weeks": 10}),
     ("rankings", {"ranking_type": "doubles", "max_weeks": 10}),
-    ("tournaments", {"start_year": REFRESH_SEASONS.start_year, "end_year": REFRESH_SEASONS.end_year, "types": TOURNAMENT_TYPES}),
+    ("tournaments", asdict(REFRESH_SEASONS)),
     ("players", {"num_players": REFRESH_PLAYERS}),
     ("matches", {}),
 )
 
+_COUNTERS = ("weeks_scraped", "tournaments_scraped", "total_tournaments", "skipped", "players_updated")
 _JOB_REPORT = pa.schema(
-    {"step_no": pa.int64(), "job_type": pa.string(), "ok": pa.bool_()}
-    | dict.fromkeys(("weeks_scraped", "tournaments_scraped", "total_tournaments", "skipped", "players_updated"), pa.int64())
-    | {"error_text": pa.string()}
+    {
+        "step_no": pa.int64(),
+        "job_type": pa.string(),
+        "ok": pa.bool_(),
+        **dict.fromkeys(_COUNTERS, pa.int64()),
+        "error_text": pa.string(),
+    }
 )
 
 
@@ -50,7 +56,7 @@ def refresh_rankings(
     """Load the published weeks that the store lacks, and return the saved history with `is_new`."""
     store = working_store(spark, data_dir, [RANKINGS, PLAYERS])
     result = refresh.refresh_rankings(store, *load(spark, data_dir, RANKING_PAGES), ranking_types, max_weeks)
-    return store.read(RANKINGS).selectExpr("*", f"{in_scopes(RANKINGS, result.loaded)} AS is_new")
+    return store.read(RANKINGS).withColumn("is_new", in_scopes(RANKINGS, result.loaded))
 
 
 def refresh_ranked_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,15 +73,13 @@ def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
     result = refresh.refresh_rankings(store, *load(spark, data_dir, RANKING_PAGES))
     return (
         store.read(RANKINGS)
-        .join(result.players.selectExpr("player_id", "true AS registered"), "player_id", "left")
+        .join(result.players.select("player_id", F.lit(True).alias("registered")), "player_id", "left")
         .groupBy(*LIST_KEY)
         .agg(
-            *exprs(
-                "count(*) AS row_count",
-                "count(player_rank) AS ranked_count",
-                "max(points) AS max_points",
-                "count(registered) AS registered_count",
-            )
+            F.count("*").alias("row_count"),
+            F.count("player_rank").alias("ranked_count"),
+            F.max("points").alias("max_points"),
+            F.count("registered").alias("registered_count"),
         )
     )
 
@@ -86,7 +90,7 @@ def refresh_tournaments(
     """Load the seasons and types that aren't complete, and return the saved tournaments with `from_page`."""
     store = working_store(spark, data_dir, [TOURNAMENTS])
     result = refresh.refresh_tournaments(store, *load(spark, data_dir, ARCHIVE_PAGES), seasons, now.year)
-    return result.tournaments.selectExpr("* EXCEPT (merge_action)", "merge_action != 'kept' AS from_page")
+    return result.tournaments.withColumn("from_page", F.col("merge_action") != "kept").drop("merge_action")
 
 
 def refresh_player_bios(

@@ -4,63 +4,80 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourledger.operators.throttle import RateLimit
 from tourledger.plans.inputs import working_store
-from tourledger.sources.tables import BIO_FEED, EVENT_FEED, JOB_LINES, JOB_RUNS, PLAYERS, RANKING_FEED, RANKINGS, WEB_REQUESTS
-from tourledger.streaming import feeds, logs
+from tourledger.sources.tables import (
+    BIO_FEED,
+    EVENT_FEED,
+    JOB_LINES,
+    JOB_RUNS,
+    PLAYERS,
+    RANKING_FEED,
+    RANKINGS,
+    TOURNAMENTS,
+    WEB_REQUESTS,
+)
+from tourledger.streaming import feeds, job_logs, markers, traffic
 from tourledger.streaming.runtime import replay_table
 
 
 def stream_ranking_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking history after the ranking feed has streamed into it."""
     store = working_store(spark, data_dir, [RANKINGS])
-    feeds.ingest_rankings(replay_table(spark, RANKING_FEED, data_dir, "row_id"), store).awaitTermination()
+    feeds.ingest_rankings(replay_table(spark, RANKING_FEED, data_dir), store).awaitTermination()
     return store.read(RANKINGS)
 
 
+def stream_tournament_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tournaments after the event feed has streamed into them."""
+    store = working_store(spark, data_dir, [TOURNAMENTS])
+    feeds.ingest_tournaments(replay_table(spark, EVENT_FEED, data_dir), store).awaitTermination()
+    return store.read(TOURNAMENTS)
+
+
 def stream_player_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players after the ranking feed has registered new ones and filled missing slugs."""
     store = working_store(spark, data_dir, [PLAYERS])
-    feeds.register_ranked_players(replay_table(spark, RANKING_FEED, data_dir, "row_id"), store).awaitTermination()
+    feeds.register_ranked_players(replay_table(spark, RANKING_FEED, data_dir), store).awaitTermination()
     return store.read(PLAYERS)
 
 
 def stream_bio_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players after the bio feed has filled their missing fields."""
     store = working_store(spark, data_dir, [PLAYERS])
-    feeds.update_bios(replay_table(spark, BIO_FEED, data_dir, "row_id"), store).awaitTermination()
+    feeds.update_bios(replay_table(spark, BIO_FEED, data_dir), store).awaitTermination()
     return store.read(PLAYERS)
 
 
 def stream_title_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each singles title of the event feed, marked on its winner's next week in the ranking feed."""
     store = working_store(spark, data_dir)
-    events, rankings = (replay_table(spark, table, data_dir, "row_id") for table in (EVENT_FEED, RANKING_FEED))
-    feeds.mark_titles(events, rankings, store).awaitTermination()
-    return store.read(feeds.TITLE_MARKERS)
+    events, rankings = (replay_table(spark, table, data_dir) for table in (EVENT_FEED, RANKING_FEED))
+    markers.mark_titles(events, rankings, store).awaitTermination()
+    return store.read(markers.TITLE_MARKERS)
 
 
-def stream_admin_throttle(spark: SparkSession, data_dir: str, rule: RateLimit = RateLimit()) -> DataFrame:
+def stream_admin_throttle(spark: SparkSession, data_dir: str, rule: RateLimit = traffic.ADMIN_RATE_LIMIT) -> DataFrame:
     """For each admin request, whether the rate limit admits it."""
     store = working_store(spark, data_dir)
-    logs.throttle_admin_requests(replay_table(spark, WEB_REQUESTS, data_dir, "request_id"), store, rule).awaitTermination()
-    return store.read(logs.THROTTLE_DECISIONS).drop("day_no")
+    traffic.throttle_admin_requests(replay_table(spark, WEB_REQUESTS, data_dir), store, rule).awaitTermination()
+    return store.read(traffic.THROTTLE_DECISIONS).drop("day_no")
 
 
 def stream_chart_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly chart views and distinct viewers for each known player."""
     store = working_store(spark, data_dir, [PLAYERS])
-    logs.count_chart_views(replay_table(spark, WEB_REQUESTS, data_dir, "request_id"), store).awaitTermination()
-    return store.read(logs.CHART_VIEWS).drop("day_no")
+    traffic.count_chart_views(replay_table(spark, WEB_REQUESTS, data_dir), store).awaitTermination()
+    return store.read(traffic.CHART_VIEWS).drop("day_no")
 
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public requests grouped into visits, with the charts and searches in each."""
     store = working_store(spark, data_dir)
-    logs.group_visitor_sessions(replay_table(spark, WEB_REQUESTS, data_dir, "request_id"), store).awaitTermination()
-    return store.read(logs.VISITOR_SESSIONS).drop("day_no")
+    traffic.group_visitor_sessions(replay_table(spark, WEB_REQUESTS, data_dir), store).awaitTermination()
+    return store.read(traffic.VISITOR_SESSIONS).drop("day_no")
 
 
 def stream_job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job's outcome, derived from its log lines as they stream in."""
     store = working_store(spark, data_dir, [JOB_RUNS])
-    logs.follow_job_logs(replay_table(spark, JOB_LINES, data_dir, "logged_at"), store).awaitTermination()
-    return store.read(logs.JOB_OUTCOMES).selectExpr("job_id", "job_status", "item_count", "error_text")
+    job_logs.follow_job_logs(replay_table(spark, JOB_LINES, data_dir), store).awaitTermination()
+    return store.read(job_logs.JOB_OUTCOMES).select("job_id", "job_status", "item_count", "error_text")

@@ -9,21 +9,26 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path under `spark.checkpoint.dir`. Only a local session may leave that unset."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names. Only a session on one machine may leave that unset."""
+    context = spark.sparkContext
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
+    if not context.getCheckpointDir():
+        if not named and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="tourledger-")
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/tourledger/{purpose}-{uuid.uuid4().hex}"
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tourledger-"))
+    return named or context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new, unused path in the shared folder."""
+    return f"{_shared_folder(spark).rstrip('/')}/tourledger/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows once and read them back.
+    """Write the rows once as a table, and read them back.
 
-    This cuts the lineage, fixes anything non-deterministic, and shows the planner the true size.
+    Beyond what `checkpoint` does, later steps can prune its columns and the planner sees its true size.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
@@ -31,8 +36,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_if_any(rows: DataFrame, purpose: str) -> DataFrame | None:
-    """Like `materialize`, but None if there are no rows, which ends a loop without a further job."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.expr("count(*) AS row_count")), purpose)
-    return stored if written.get["row_count"] else None
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage, which also fixes anything non-deterministic in them."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_and_count(rows: DataFrame, flag: str | None = None) -> tuple[DataFrame, int]:
+    """Like `checkpoint`, and in the same job count the rows, or those for which the column `flag` is true."""
+    seen = Observation()
+    stored = checkpoint(rows.observe(seen, (F.count_if(flag) if flag else F.count("*")).alias("row_count")))
+    return stored, seen.get["row_count"]

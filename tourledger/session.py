@@ -1,13 +1,21 @@
 """Spark sessions, and the settings that the library's plans are designed for."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# None of these changes a result; each keeps a plan fast on large or skewed input.
+# Results don't depend on these; each keeps a plan fast on large or skewed input.
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Cut every top-k listing down before its shuffle, up to the longest listing served.
     "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
+    # Unlike the legacy default, this encoding has statistics, so filters on time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM's Unicode case mapping spares each executor the seconds it takes to build ICU's tables.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
@@ -35,3 +43,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         builder = builder.master(master)
     return apply_recommended_settings(builder.getOrCreate())
+
+
+def side_by_side[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at once, so that small ones don't leave the cluster idle in turn."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]

@@ -9,9 +9,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tourledger.functions.sql import literal
+from tourledger.functions.columns import ColumnOrName, counted_from_one
+from tourledger.functions.dates import in_utc
 from tourledger.sources.files import Folder
 from tourledger.sources.tables import Table
 
@@ -46,13 +48,17 @@ def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(edition)
 
 
+def _epoch_seconds(instant: ColumnOrName) -> Column:
+    return (F.unix_micros(instant).cast("decimal(20, 0)") / 1_000_000).cast("decimal(20, 6)")
+
+
 def write_week_cache(published: DataFrame, path: str) -> None:
     """Write one document per ranking type, from rows of (ranking_type, fetched_at, weeks)."""
-    documents = published.selectExpr(
-        "ranking_type AS type",
+    documents = published.select(
+        F.col("ranking_type").alias("type"),
         "ranking_type",
-        "cast(unix_micros(fetched_at) * 0.000001 AS decimal(20, 6)) AS fetched_at",
-        "weeks AS dates",
+        _epoch_seconds("fetched_at").alias("fetched_at"),
+        F.col("weeks").alias("dates"),
     )
     with new_edition(published.sparkSession, path) as edition:
         documents.write.partitionBy("type").json(edition)
@@ -65,11 +71,12 @@ def read_week_cache(
     edition = current_edition(spark, path)
     reader = spark.read.schema(_WEEK_CACHE.schema).options(mode="DROPMALFORMED", recursiveFileLookup=True)
     documents = reader.json(edition) if edition else _WEEK_CACHE.empty(spark)
-    age_hours = f"double(unix_micros({literal(now)}) - fetched_at * 1000000) / 3.6e9"
+    age_seconds = _epoch_seconds(F.lit(in_utc(now))) - F.col("fetched_at")
     return (
-        documents.selectExpr("ranking_type", f"{age_hours} AS age_hours", "posexplode(dates) AS (position, week_date)")
-        .where(f"age_hours <= {literal(max_age_hours)}")
-        .selectExpr("ranking_type", "position + 1L AS week_no", "week_date", "age_hours")
+        documents.withColumn("age_hours", age_seconds.cast("double") / 3600)
+        .where(F.col("age_hours") <= max_age_hours)
+        .select("ranking_type", "age_hours", F.posexplode("dates").alias("position", "week_date"))
+        .select("ranking_type", counted_from_one("position").alias("week_no"), "week_date", "age_hours")
     )
 
 
@@ -84,8 +91,11 @@ def read_history_export(spark: SparkSession, path: str) -> DataFrame:
     edition = current_edition(spark, path)
     reader = spark.read.schema(_HISTORY_EXPORT.schema).options(recursiveFileLookup=True)
     lines = reader.text(edition) if edition else _HISTORY_EXPORT.empty(spark)
-    # The members before the first rank name the career; a quote inside a value is escaped and can't match.
-    first = """concat(substring_index(substr(history_json, 2), ',"player_rank":', 1), '}')"""
-    return lines.selectExpr("*", f"from_json({first}, 'ranking_type string, player_id string') AS career").selectExpr(
-        "career.*", "bigint(json_array_length(history_json)) AS row_count", "history_json"
+    # Each row has this member once, after those that name the career. Inside a value its quotes would be escaped.
+    rank_member = ',"player_rank":'
+    opening = F.concat(F.substring_index("history_json", rank_member, 1), F.lit("}]"))
+    return lines.select(
+        F.inline(F.from_json(opening, "array<struct<ranking_type: string, player_id: string>>")),
+        F.regexp_count("history_json", F.lit(rank_member)).cast("bigint").alias("row_count"),
+        "history_json",
     )

@@ -27,9 +27,13 @@ class Folder:
         """Whether the named entry, or without a name the folder itself, exists."""
         return self._fs.exists(self._path(name))
 
-    def size(self) -> int:
-        """The bytes of all files at or under this path."""
-        return self._fs.getContentSummary(self._path("")).getLength()
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead of a folder."""
+        return self._fs.isFile(self._path(""))
+
+    def file_count(self) -> int:
+        """The number of files at this path or directly under it, without markers and checksums."""
+        return 1 if self.is_file() else len(self._fs.globStatus(self._path("[^_.]*")))
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
@@ -97,4 +101,4 @@ def list_data_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not present:
         return DATA_FILES.empty(spark)
     listing = spark.read.load(present, format="binaryFile", recursiveFileLookup=True)
-    return listing.selectExpr("path", "length AS size_bytes", "modificationTime AS modified_at")
+    return listing.select("path", "length", "modificationTime").toDF(*DATA_FILES.columns)

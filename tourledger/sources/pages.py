@@ -5,24 +5,18 @@ and typing are column expressions on those items. A page that is missing, blocke
 simply has no items.
 """
 
-import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tourledger.functions.text import SPACE, blank_to_null, first_match, replaced, trimmed
+from tourledger.functions.columns import counted_from_one
+from tourledger.functions.text import SPACE, blank_to_null, first_match, trimmed
 from tourledger.operators.partitioning import spread
-from tourledger.sources import markup
-from tourledger.sources.markup import Element, Selector, selector
-
-# The readers travel with their tasks, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(markup)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tourledger.sources.markup import Element, Selector, parse, selector
 
 # Where things are on the tour's pages.
 _WEEK_OPTION = selector("select#dateWeek-filter option")
@@ -104,7 +98,7 @@ def with_items(pages: DataFrame, kind: PageKind) -> DataFrame:
     """Replace `html` by `items`: the raw items in document order, null if the fetch failed."""
 
     def read_page(html: str | None) -> list[dict] | None:
-        page = markup.parse(html or "")
+        page = parse(html or "")
         if not page.first(kind.landmark):
             return None
         return [item for item in map(kind.read_item, page.select(kind.item)) if item]
@@ -116,73 +110,83 @@ def with_items(pages: DataFrame, kind: PageKind) -> DataFrame:
         return pa.array([read_page(html.as_py()) for html in htmls], items_type)
 
     # Marked non-deterministic only so that a later filter on the items never reads a page twice.
-    return spread(pages).withColumn("items", read_pages.asNondeterministic()("html")).drop("html")
+    return spread(pages, "page_id").withColumn("items", read_pages.asNondeterministic()("html")).drop("html")
 
 
 def with_offered_weeks(ranking_pages: DataFrame) -> DataFrame:
     """The index pages, each with `weeks`: the ranking weeks it offers, null if the fetch failed."""
-    week = f"if(option.value = 'Current Week', replace({trimmed('option.text')}, '.', '-'), option.value)"
+
+    def week(option: Column) -> Column:
+        from_text = F.translate(trimmed(option["text"]), ".", "-")
+        return F.when(option["value"] == "Current Week", from_text).otherwise(option["value"])
+
     pages = with_items(ranking_pages.where("week_date IS NULL"), INDEX_PAGE)
-    return pages.selectExpr("* EXCEPT (items)", f"array_remove(transform(items, option -> {week}), '') AS weeks")
+    return pages.withColumn("weeks", F.array_remove(F.transform("items", week), "")).drop("items")
 
 
 def with_bio_items(bio_pages: DataFrame) -> DataFrame:
     """The player pages, each with `bio_items`: its labels and texts, null if the fetch failed."""
-    item = f"struct({trimmed('item.label')} AS item_label, {trimmed('item.text')} AS item_text)"
-    pages = with_items(bio_pages, BIO_PAGE)
-    return pages.selectExpr("* EXCEPT (items)", f"transform(items, item -> {item}) AS bio_items")
+
+    def tidied(item: Column) -> Column:
+        return F.struct(trimmed(item["label"]).alias("item_label"), trimmed(item["text"]).alias("item_text"))
+
+    return with_items(bio_pages, BIO_PAGE).withColumn("bio_items", F.transform("items", tidied)).drop("items")
 
 
 def extract_bio_items(bio_pages: DataFrame) -> DataFrame:
     """One row per label and text on a player page, numbered in page order."""
-    items = with_bio_items(bio_pages).selectExpr("page_id", "player_id", "posexplode(bio_items) AS (position, item)")
-    return items.selectExpr("page_id", "position + 1L AS item_no", "player_id", "item.*")
+    items = with_bio_items(bio_pages).select("*", F.posexplode("bio_items").alias("position", "item"))
+    return items.select("page_id", counted_from_one("position").alias("item_no"), "player_id", "item.*")
 
 
 def extract_ranking_rows(ranking_pages: DataFrame) -> DataFrame:
     """One row of trimmed, untyped cells per row of a ranking table, numbered in page order."""
-    rows = with_items(ranking_pages, RANKING_PAGE).selectExpr(
-        "page_id", "fetched_at", "ranking_type", "week_date", "posexplode(items) AS (position, cells)"
-    )
-    rank, *other_cells = (f"{trimmed(f'cells.{name}')} AS {name}" for name in _RANKING_CELLS)
-    return rows.selectExpr(
+    rows = with_items(ranking_pages, RANKING_PAGE).select("*", F.posexplode("items").alias("position", "cells"))
+    rank, *other_cells = (trimmed(f"cells.{name}").alias(name) for name in _RANKING_CELLS)
+    return rows.select(
         "page_id",
-        "position + 1L AS row_no",
+        counted_from_one("position").alias("row_no"),
         "fetched_at",
         "ranking_type",
         "week_date",
         rank,
-        f"{blank_to_null('cells.player_href')} AS player_href",
+        blank_to_null("cells.player_href").alias("player_href"),
         *other_cells,
     )
 
 
+def _is_singles(block: Column) -> Column:
+    return block["label"].contains("Singles") & (F.size(block["links"]) > 0)
+
+
+def _is_doubles(block: Column) -> Column:
+    return block["label"].contains("Doubles") & ~_is_singles(block)
+
+
+def _winner_links(is_draw: Callable[[Column], Column]) -> Column:
+    """The links of an event's last winner block for one draw; null without such a block."""
+    return F.try_element_at(F.filter("event.winners", is_draw), F.lit(-1))["links"]
+
+
 def extract_archive_events(archive_pages: DataFrame) -> DataFrame:
-    """One row of untyped fields per event of a results page; of several winner blocks the last counts."""
-    is_singles = "contains(block.label, 'Singles') AND size(block.links) > 0"
-    is_doubles = f"contains(block.label, 'Doubles') AND NOT ({is_singles})"
+    """One row of untyped fields per event of a results page, numbered in page order."""
     events = (
         with_items(archive_pages, ARCHIVE_PAGE)
-        .selectExpr("page_id", "fetched_at", "season", "tournament_type", "posexplode(items) AS (position, event)")
-        .selectExpr(
-            "*",
-            f"get(try_element_at(filter(event.winners, block -> {is_singles}), -1).links, 0) AS singles",
-            f"try_element_at(filter(event.winners, block -> {is_doubles}), -1).links AS doubles",
-        )
+        .select("*", F.posexplode("items").alias("position", "event"))
+        .withColumns({"singles": F.get(_winner_links(_is_singles), 0), "doubles": _winner_links(_is_doubles)})
     )
-    venue = replaced(trimmed("event.venue"), rf"(?<!{SPACE}){SPACE}*\|\z")
-    return events.selectExpr(
+    return events.select(
         "page_id",
-        "position + 1L AS event_no",
+        counted_from_one("position").alias("event_no"),
         "fetched_at",
         "season",
         "tournament_type",
-        f"{trimmed('event.tournament_name')} AS tournament_name",
-        f"{venue} AS venue",
-        f"{trimmed('event.date_text')} AS date_text",
-        f"upper({first_match('event.flag_href', '#flag-([a-z]+)')}) AS country_code",
-        f"{trimmed('singles.text')} AS singles_name",
-        "singles.href AS singles_href",
-        f"transform(doubles, link -> {trimmed('link.text')}) AS doubles_names",
-        "doubles.href AS doubles_hrefs",
+        trimmed("event.tournament_name").alias("tournament_name"),
+        F.regexp_replace(trimmed("event.venue"), rf"(?<!{SPACE}){SPACE}*\|\z", "").alias("venue"),
+        trimmed("event.date_text").alias("date_text"),
+        F.upper(first_match("event.flag_href", "#flag-([a-z]+)")).alias("country_code"),
+        trimmed("singles.text").alias("singles_name"),
+        F.col("singles.href").alias("singles_href"),
+        F.transform("doubles.text", trimmed).alias("doubles_names"),
+        F.col("doubles.href").alias("doubles_hrefs"),
     )

@@ -7,9 +7,9 @@ one ranking type, `("singles", "2024-01-01")` one list, and `()` everything.
 from collections import defaultdict
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tourledger.functions.sql import literal, one_of
 from tourledger.sources.tables import Table
 
 Scope = tuple[str | int, ...]
@@ -19,10 +19,13 @@ WHOLE_TABLE: frozenset[Scope] = frozenset({()})
 # A batch that touches more scopes than this is treated as touching the whole table.
 MAX_SCOPES = 10_000
 
+# The dollar sign is escaped because Spark substitutes ${...} even inside quotes.
+_SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\044"})
+
 
 def scopes_of(table: Table, rows: DataFrame, depth: int | None = None) -> frozenset[Scope]:
     """The scopes of the table that the rows fall into: the narrowest, or those of `depth` columns."""
-    found = rows.selectExpr(*table.scope_columns[:depth]).distinct().take(MAX_SCOPES + 1)
+    found = rows.select(*table.scope_columns[:depth]).distinct().take(MAX_SCOPES + 1)
     return frozenset(map(tuple, found)) if len(found) <= MAX_SCOPES else WHOLE_TABLE
 
 
@@ -36,15 +39,29 @@ def overlap(first: Collection[Scope], second: Collection[Scope]) -> frozenset[Sc
     return frozenset(scope for scope in (*first, *second) if is_within(scope, first) and is_within(scope, second))
 
 
-def in_scopes(table: Table, scopes: Collection[Scope]) -> str:
-    """A condition for the rows in any of the scopes, in a form that Parquet scans can push down."""
-    if () in scopes:
-        return "true"
+def _is_in(column: str, values: list[str | int]) -> str:
+    literals = (f"'{value.translate(_SQL_ESCAPES)}'" if isinstance(value, str) else f"{value:d}" for value in values)
+    return f"{column} IN ({', '.join(literals)})"
+
+
+def in_scopes(table: Table, scopes: Collection[Scope]) -> Column:
+    """A condition for the rows in any of the scopes, in a form that Parquet scans can push down.
+
+    It is put together as text because `Column.isin` calls the JVM several times for each value.
+    """
+    if () in scopes or not scopes:
+        return F.lit(bool(scopes))
     last_values = defaultdict(list)
-    for scope in sorted(scopes):
-        last_values[scope[:-1]].append(scope[-1])
-    alternatives = []
-    for leading, values in last_values.items():
-        equalities = [f"{column} = {literal(value)}" for column, value in zip(table.scope_columns, leading)]
-        alternatives.append(" AND ".join([*equalities, one_of(table.scope_columns[len(leading)], values)]))
-    return f"({' OR '.join(alternatives) or 'false'})"
+    for *leading, last in sorted(scopes):
+        last_values[tuple(leading)].append(last)
+    alternatives = (
+        " AND ".join(map(_is_in, table.scope_columns, [*([value] for value in leading), values]))
+        for leading, values in last_values.items()
+    )
+    return F.expr(" OR ".join(alternatives))
+
+
+def describe(scopes: Collection[Scope], most: int = 20) -> str:
+    """Some scopes as text for a log line."""
+    names = ["/".join(map(str, scope)) for scope in sorted(scopes, reverse=True)]
+    return ", ".join(names[:most]) + (f" and {len(names) - most} more" if len(names) > most else "")

@@ -10,20 +10,25 @@ readers are safe; `Store.unused_folders` tells a retention policy what it may re
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tourledger.operators.joins import union_all
 from tourledger.sources.files import Folder
 from tourledger.sources.lock import WriterLock
 from tourledger.sources.scopes import WHOLE_TABLE, Scope, in_scopes, is_within, overlap
 from tourledger.sources.tables import STORED_TABLES, Table
 
+# Appending to scopes that are spread over this many folders first gathers them into one.
+MAX_APPENDS = 32
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -41,6 +46,10 @@ class Segment:
         """Which of the scopes may still have current rows in this folder."""
         return frozenset(scope for scope in overlap(self.holds, scopes) if not is_within(scope, self.replaced))
 
+    def without(self, scopes: Collection[Scope]) -> Segment:
+        """The same folder once the scopes have been replaced."""
+        return replace(self, replaced=self.replaced | self.current_in(scopes))
+
 
 class Snapshot:
     """The tables of one version of a store. Later writes don't change what it reads."""
@@ -57,7 +66,8 @@ class Snapshot:
         plain = [table for table in tables if folder.exists(table.file_name)]
         stored = _load(folder, _newest_version(folder)) if len(plain) < len(tables) else {}
         segments = {table.name: stored[table.name] for table in tables if table.name in stored}
-        return cls(spark, folder.uri, segments | {table.name: [Segment(table.file_name, WHOLE_TABLE)] for table in plain})
+        segments |= {table.name: [Segment(table.file_name, WHOLE_TABLE)] for table in plain}
+        return cls(spark, folder.uri, segments)
 
     def _segments_in(self, table: Table, scopes: Collection[Scope]) -> list[Segment]:
         wanted = frozenset(scopes)
@@ -77,15 +87,21 @@ class Snapshot:
         scans = defaultdict(list)
         for segment in self._segments_in(table, scopes):
             scans[overlap(segment.replaced, frozenset(scopes))].append(segment.location(self.root))
-        parts = [
-            table.read(self.spark, *paths).where(f"{in_scopes(table, scopes)} AND NOT {in_scopes(table, replaced)}")
-            for replaced, paths in scans.items()
-        ]
-        return reduce(lambda rows, part: rows.union(part), parts) if parts else table.empty(self.spark)
+        if not scans:
+            return table.empty(self.spark)
+        parts = (table.read(self.spark, *paths).where(~in_scopes(table, gone)) for gone, paths in scans.items())
+        return union_all(parts).where(in_scopes(table, scopes))
 
 
 class Transaction(Snapshot):
-    """Writes that become visible together, or not at all. Its reads see its own writes."""
+    """Writes that become visible together, or not at all. Its reads see its own writes.
+
+    Several threads may write different tables or scopes at once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, segments: dict[str, list[Segment]]):
+        super().__init__(spark, root, segments)
+        self._recording = threading.Lock()
 
     def overwrite(self, table: Table, rows: DataFrame, scopes: Collection[Scope] = WHOLE_TABLE) -> DataFrame:
         """Replace the scopes by the rows, which must lie within them and may be computed from them.
@@ -93,30 +109,37 @@ class Transaction(Snapshot):
         Returns the rows as written. Columns beyond the declared ones, such as a merge action, are
         kept there for reporting, but are no part of the table.
         """
-        scopes = frozenset(scopes)
-        older = (replace(s, replaced=s.replaced | s.current_in(scopes)) for s in self.segments.get(table.name, []))
-        return self._write(table, rows, scopes, [segment for segment in older if segment.current_in(WHOLE_TABLE)])
+        return self._write(table, rows, frozenset(scopes), replacing=frozenset(scopes))
 
     def append(self, table: Table, rows: DataFrame, scopes: Collection[Scope]) -> DataFrame:
         """Add rows, which must lie within the scopes, and return them as written."""
-        return self._write(table, rows, frozenset(scopes), self.segments.get(table.name, []))
+        if len(self.folders(table, scopes)) >= MAX_APPENDS:
+            self.compact(table, scopes)
+        return self._write(table, rows, frozenset(scopes), replacing=frozenset())
+
+    def compact(self, table: Table, scopes: Collection[Scope] = WHOLE_TABLE) -> None:
+        """Rewrite the scopes as one folder of evenly sized files, without the rows replaced so far."""
+        written = overlap(self.written_scopes(table), frozenset(scopes))
+        self.overwrite(table, self.read(table, written).hint("rebalance", *table.scope_columns), written)
 
     def drop(self, table: Table) -> None:
         """Make the table absent. Its files stay for readers of earlier versions."""
         self.segments.pop(table.name, None)
 
-    def _write(self, table: Table, rows: DataFrame, scopes: frozenset[Scope], kept: list[Segment]) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, scopes: frozenset[Scope], replacing: frozenset[Scope]) -> DataFrame:
         types = dict(rows.dtypes)
         if wrong := [name for name, kind in table.columns.items() if types.get(name) != kind]:
             raise ValueError(f"rows for {table.name} lack or mistype {', '.join(wrong)}; conform them first")
         if not scopes:
             return rows.limit(0)
         segment = Segment(f"{table.name}/{uuid.uuid4().hex}", scopes)
-        checked = rows.where(f"if({in_scopes(table, scopes)}, true, raise_error('a row is outside the scopes written'))")
+        checked = rows.where(F.assert_true(in_scopes(table, scopes), "a row is outside the scopes written").isNull())
         # Sorted files let Parquet statistics skip the scopes that a reader doesn't want.
         ordered = checked.sortWithinPartitions(*table.scope_columns) if table.scope_columns else checked
         ordered.write.parquet(segment.location(self.root))
-        self.segments[table.name] = [*kept, segment]
+        with self._recording:
+            older = (part.without(replacing) for part in self.segments.get(table.name, []))
+            self.segments[table.name] = [*(part for part in older if part.current_in(WHOLE_TABLE)), segment]
         return self.spark.read.schema(rows.schema).parquet(segment.location(self.root))
 
 
@@ -157,7 +180,7 @@ class Store:
         source = Snapshot.of_folder(self.spark, path, tables)
         with self.transaction() as transaction:
             for name, segments in source.segments.items():
-                transaction.segments[name] = [replace(s, path=s.location(source.root)) for s in segments]
+                transaction.segments[name] = [replace(part, path=part.location(source.root)) for part in segments]
         return self
 
     def unused_folders(self, table: Table) -> list[str]:

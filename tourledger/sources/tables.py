@@ -5,6 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tourledger.domain import BIO_FIELDS, NAME_FIELDS
 
 
 @dataclass(frozen=True)
@@ -25,7 +28,7 @@ class Table:
         """The columns as a DDL string."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    def with_columns(self, **columns: str) -> Table:
+    def with_columns(self, columns: dict[str, str]) -> Table:
         """The same table with further columns, which read as null from files that lack them."""
         return replace(self, columns=self.columns | columns)
 
@@ -39,15 +42,18 @@ class Table:
         return f"{str(folder).rstrip('/')}/{self.file_name}"
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        """No rows, with the declared schema."""
-        return self.conform(spark.sql("SELECT 1 AS _nothing WHERE false"))
+        """No rows, with the declared schema. The limit lets the planner see that there are none."""
+        return spark.createDataFrame([], self.schema).limit(0)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns, matched by name: missing ones become typed nulls, extra ones go."""
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *(f"cast({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        )
+        present = dict(rows.dtypes)
+        repaired = {
+            name: (F.col(name) if name in present else F.lit(None)).cast(kind)
+            for name, kind in self.columns.items()
+            if present.get(name) != kind
+        }
+        return rows.withColumns(repaired).select(*self.columns)
 
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
         """Parquet files as one table, conformed in the scan whichever layout each was written in."""
@@ -58,31 +64,61 @@ class Table:
         return self.read(spark, self.path_in(folder))
 
 
-def _of_type(kind: str, *names: str) -> dict[str, str]:
-    return dict.fromkeys(names, kind)
-
-
+# One player on one weekly list. Dates are text as it was published, and need not be valid.
 RANKINGS = Table(
     "rankings",
-    _of_type("string", "player_id", "week_date", "ranking_type")
-    | _of_type("bigint", "player_rank", "points", "points_move", "tournaments_played", "dropping", "next_best"),
+    {
+        "player_id": "string",
+        "week_date": "string",
+        "ranking_type": "string",
+        "player_rank": "bigint",
+        "points": "bigint",
+        "points_move": "bigint",
+        "tournaments_played": "bigint",
+        "dropping": "bigint",
+        "next_best": "bigint",
+    },
     key=("ranking_type", "week_date", "player_id"),
     scope_columns=("ranking_type", "week_date"),
 )
 
+# One player with their bio. The slug is the name as it stands in page addresses.
 PLAYERS = Table(
     "players",
-    _of_type("string", "player_id", "player_name", "player_slug", "birthdate")
-    | _of_type("bigint", "weight_kg", "height_cm", "turned_pro")
-    | _of_type("string", "country", "birthplace", "handedness", "backhand", "coach", "scrape_attempted_at"),
+    {
+        "player_id": "string",
+        "player_name": "string",
+        "player_slug": "string",
+        "birthdate": "string",
+        "weight_kg": "bigint",
+        "height_cm": "bigint",
+        "turned_pro": "bigint",
+        "country": "string",
+        "birthplace": "string",
+        "handedness": "string",
+        "backhand": "string",
+        "coach": "string",
+        "scrape_attempted_at": "string",
+    },
     key=("player_id",),
 )
 
+# One finished event. The doubles winners are joined with commas.
 TOURNAMENTS = Table(
     "tournaments",
-    {"season": "bigint"}
-    | _of_type("string", "tournament_type", "tournament_name", "venue", "country_code", "start_date", "end_date")
-    | _of_type("string", "singles_winner_id", "singles_winner_name", "doubles_winner_ids", "doubles_winner_names"),
+    {
+        "season": "bigint",
+        "tournament_type": "string",
+        "tournament_name": "string",
+        "venue": "string",
+        "country_code": "string",
+        "start_date": "string",
+        "end_date": "string",
+        "singles_winner_id": "string",
+        "singles_winner_name": "string",
+        "doubles_winner_ids": "string",
+        "doubles_winner_names": "string",
+    },
     key=("season", "tournament_type", "tournament_name", "start_date"),
     scope_columns=("season", "tournament_type"),
 )
@@ -91,51 +127,108 @@ STORED_TABLES = (RANKINGS, PLAYERS, TOURNAMENTS)
 
 
 def _pages(name: str, **subject: str) -> Table:
+    """A table with one row per fetch; `html` is null if the fetch failed."""
     fetch = {"url": "string", "fetched_at": "timestamp", "html": "string"}
     return Table(name, {"page_id": "bigint"} | subject | fetch, key=("page_id",))
 
 
+# A ranking page without a week is an index page, which offers the published weeks.
 RANKING_PAGES = _pages("ranking_pages", ranking_type="string", week_date="string")
 ARCHIVE_PAGES = _pages("archive_pages", season="bigint", tournament_type="string")
 BIO_PAGES = _pages("bio_pages", player_id="string")
 
+# Feeds hold text that is already lifted from pages. Their rows may come late, and again as exact copies.
+FEED_COLUMNS = {"fetched_at": "timestamp", "row_id": "bigint"}
+# Of two feed rows about the same thing, the greater in this order is the later one.
+FEED_ORDER = tuple(FEED_COLUMNS)
 
-def _feed(name: str, columns: dict[str, str]) -> Table:
-    return Table(name, {"row_id": "bigint", "fetched_at": "timestamp"} | columns, key=("row_id",))
-
-
-RANKING_FEED = _feed(
+RANKING_FEED = Table(
     "ranking_feed",
-    _of_type("string", "ranking_type", "week_date", "rank_text", "player_href", "player_name")
-    | _of_type("string", "points_text", "move_text", "played_text", "dropping_text", "next_best_text"),
+    {
+        **FEED_COLUMNS,
+        "ranking_type": "string",
+        "week_date": "string",
+        "rank_text": "string",
+        "player_href": "string",
+        "player_name": "string",
+        "points_text": "string",
+        "move_text": "string",
+        "played_text": "string",
+        "dropping_text": "string",
+        "next_best_text": "string",
+    },
+    key=("row_id",),
 )
 
-EVENT_FEED = _feed(
+EVENT_FEED = Table(
     "event_feed",
-    {"season": "bigint"}
-    | _of_type("string", "tournament_type", "tournament_name", "venue", "date_text", "country_code")
-    | _of_type("string", "singles_name", "singles_href")
-    | _of_type("array<string>", "doubles_names", "doubles_hrefs"),
+    {
+        **FEED_COLUMNS,
+        "season": "bigint",
+        "tournament_type": "string",
+        "tournament_name": "string",
+        "venue": "string",
+        "date_text": "string",
+        "country_code": "string",
+        "singles_name": "string",
+        "singles_href": "string",
+        "doubles_names": "array<string>",
+        "doubles_hrefs": "array<string>",
+    },
+    key=("row_id",),
+)
+
+BIO_FEED = Table(
+    "bio_feed",
+    {**FEED_COLUMNS, "player_id": "string", "bio_items": "array<struct<item_label:string,item_text:string>>"},
+    key=("row_id",),
 )
 
-BIO_FEED = _feed("bio_feed", {"player_id": "string", "bio_items": "array<struct<item_label:string,item_text:string>>"})
+# The stored tables as streams see them: with the feed row that each row or value came from, so that
+# a late row can be told from a newer one. What came from elsewhere has none.
+TRACED_RANKINGS = RANKINGS.with_columns(FEED_COLUMNS)
+TRACED_TOURNAMENTS = TOURNAMENTS.with_columns(FEED_COLUMNS)
+TRACED_PLAYERS = PLAYERS.with_columns(
+    {
+        f"{field}_from": "struct<fetched_at:timestamp,row_id:bigint>"
+        for field in (*NAME_FIELDS, *BIO_FIELDS, "scrape_attempted_at")
+    }
+)
 
 WEB_REQUESTS = Table(
     "web_requests",
-    {"request_id": "bigint", "requested_at": "timestamp"}
-    | _of_type("string", "peer_ip", "forwarded_for", "url_path", "query_string"),
+    {
+        "request_id": "bigint",
+        "requested_at": "timestamp",
+        "peer_ip": "string",
+        "forwarded_for": "string",
+        "url_path": "string",
+        "query_string": "string",
+    },
     key=("request_id",),
 )
 
 JOB_RUNS = Table(
     "job_runs",
-    {"job_id": "bigint", "job_type": "string", "params_json": "string"}
-    | {"started_at": "timestamp", "completed_at": "timestamp", "exit_code": "bigint"},
+    {
+        "job_id": "bigint",
+        "job_type": "string",
+        "params_json": "string",
+        "started_at": "timestamp",
+        "completed_at": "timestamp",
+        "exit_code": "bigint",
+    },
     key=("job_id",),
 )
 
 JOB_LINES = Table(
     "job_lines",
-    {"job_id": "bigint", "line_no": "bigint", "logged_at": "timestamp", "log_channel": "string", "line_text": "string"},
+    {
+        "job_id": "bigint",
+        "line_no": "bigint",
+        "logged_at": "timestamp",
+        "log_channel": "string",
+        "line_text": "string",
+    },
     key=("job_id", "line_no"),
 )

@@ -1,66 +1,44 @@
-"""Streams of scraped rows into rankings, players and title markers."""
-
-from datetime import date, timedelta
+"""Streams of scraped rows into rankings, tournaments and players."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tourledger.analytics.history import dated_rows
-from tourledger.functions.dates import valid_date
-from tourledger.functions.sql import literal
-from tourledger.ingest.normalize import (
-    FEED_ORDER,
-    normalize_event_rows,
-    normalize_ranking_rows,
-    parse_bio_fields,
-    player_sightings,
-)
-from tourledger.ingest.players import TRACED_PLAYERS, fill_bios_in_fetch_order, register_first_sightings
-from tourledger.operators.joins import asof_join, labelled, union_all
+from tourledger.ingest.normalize import normalize_event_rows, normalize_ranking_rows, parse_bio_fields, player_sightings
+from tourledger.ingest.players import fill_bios_in_fetch_order, register_first_sightings
 from tourledger.operators.merge import keep_last
-from tourledger.sources.scopes import WHOLE_TABLE, Scope, in_scopes, scopes_of
+from tourledger.operators.partitioning import spread
+from tourledger.sources.scopes import Scope, scopes_of
 from tourledger.sources.store import Store, Transaction
-from tourledger.sources.tables import RANKINGS, TOURNAMENTS, Table
+from tourledger.sources.tables import FEED_ORDER, TRACED_PLAYERS, TRACED_RANKINGS, TRACED_TOURNAMENTS, Table
 from tourledger.streaming.runtime import merge_stream
 
-# A title waits this many days for its winner's next ranking.
-MARKER_DAYS = 28
-
-_FETCH = {"fetched_at": "timestamp", "row_id": "bigint"}
-_EVENT = {name: TOURNAMENTS.columns[name] for name in (*TOURNAMENTS.key, "end_date")} | {"player_id": "string"}
-
-# Rankings with the feed row that each came from. Rows from elsewhere have none, and count as older.
-TRACED_RANKINGS = RANKINGS.with_columns(**_FETCH)
 
-TITLE_MARKERS = Table(
-    "title_markers", _EVENT | {"week_date": "string", "player_rank": "bigint"}, TOURNAMENTS.key, TOURNAMENTS.scope_columns
-)
-_MARKER_EVENTS = Table("marker_events", _EVENT | {"day": "date"} | _FETCH, TOURNAMENTS.key, TOURNAMENTS.scope_columns)
-_MARKER_RANKS = Table(
-    "marker_ranks",
-    {"week_date": "string", "player_id": "string", "day": "date", "player_rank": "bigint"} | _FETCH,
-    key=("week_date", "player_id"),
-    scope_columns=("week_date",),
-)
-
-
-def _keep_newest_fetch(transaction: Transaction, table: Table, batch: DataFrame) -> frozenset[Scope]:
-    """Merge a batch so that each key keeps its newest fetch, and return the scopes that it touched."""
-    scopes = scopes_of(table, batch)
-    candidates = transaction.read(table, scopes).union(batch.selectExpr(*table.columns))
+def keep_newest_fetch(transaction: Transaction, table: Table, rows: DataFrame, scopes: frozenset[Scope]) -> None:
+    """Merge feed rows, which lie within the scopes, so that each key keeps its newest fetch."""
+    candidates = transaction.read(table, scopes).union(rows.select(*table.columns))
     transaction.overwrite(table, keep_last(candidates, table.key, FEED_ORDER), scopes)
-    return scopes
 
 
 def ingest_rankings(ranking_feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Upsert ranking rows into the stored history. A late, older fetch never overwrites a newer one."""
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
-        _keep_newest_fetch(transaction, TRACED_RANKINGS, normalize_ranking_rows(batch, FEED_ORDER))
+        rows = normalize_ranking_rows(spread(batch, "row_id"), FEED_ORDER)
+        keep_newest_fetch(transaction, TRACED_RANKINGS, rows, scopes_of(TRACED_RANKINGS, batch))
 
     return merge_stream(ranking_feed, store, "rankings", merge, every)
 
 
+def ingest_tournaments(event_feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Upsert finished events into the stored tournaments. A late, older fetch never overwrites a newer one."""
+
+    def merge(transaction: Transaction, batch: DataFrame) -> None:
+        rows = normalize_event_rows(spread(batch, "row_id"), FEED_ORDER)
+        keep_newest_fetch(transaction, TRACED_TOURNAMENTS, rows, scopes_of(TRACED_TOURNAMENTS, batch))
+
+    return merge_stream(event_feed, store, "tournaments", merge, every)
+
+
 def register_ranked_players(ranking_feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Add new players and fill null slugs from each player's earliest sighting."""
 
@@ -78,44 +56,3 @@ def update_bios(bio_feed: DataFrame, store: Store, every: str | None = None) ->
         transaction.overwrite(TRACED_PLAYERS, fill_bios_in_fetch_order(transaction.read(TRACED_PLAYERS), attempts))
 
     return merge_stream(parse_bio_fields(bio_feed, FEED_ORDER).drop("outcome"), store, "bios", merge, every)
-
-
-def _awaits_one_of(weeks: frozenset[Scope]) -> str:
-    """A condition for the events whose marker could fall on one of these weeks."""
-    if weeks == WHOLE_TABLE:
-        return "true"
-    days = {date.fromisoformat(week).toordinal() - back for (week,) in weeks for back in range(MARKER_DAYS + 1)}
-    return f"day IN ({', '.join(literal(date.fromordinal(day)) for day in sorted(days) if day > 0)})" if days else "false"
-
-
-def _merge_markers(transaction: Transaction, batch: DataFrame) -> None:
-    weeks = _keep_newest_fetch(transaction, _MARKER_RANKS, batch.where("side = 'ranking'"))
-    units = _keep_newest_fetch(transaction, _MARKER_EVENTS, batch.where("side = 'event'"))
-    if weeks:
-        units |= scopes_of(TITLE_MARKERS, transaction.read(_MARKER_EVENTS).where(_awaits_one_of(weeks)))
-
-    titles = transaction.read(_MARKER_EVENTS, units).where("player_id IS NOT NULL AND day IS NOT NULL")
-    first, last = titles.selectExpr("min(day)", "max(day)").first()
-    ranks = transaction.read(_MARKER_RANKS).where(
-        f"player_rank IS NOT NULL AND day BETWEEN {literal(first)} AND date_add({literal(last)}, {MARKER_DAYS})"
-    )
-    markers = (
-        asof_join(titles, ranks.drop(*FEED_ORDER), ["player_id"], "day")
-        .selectExpr("*", f"if(datediff(after.day, day) <= {MARKER_DAYS}, after, NULL) AS week")
-        .selectExpr(*_EVENT, "week.week_date", "week.player_rank")
-    )
-    transaction.overwrite(TITLE_MARKERS, markers, units)
-
-
-def mark_titles(event_feed: DataFrame, ranking_feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep `TITLE_MARKERS`: each singles title with its winner's next ranked week, once that has arrived.
-
-    Either side may come first, and a correction may move or withdraw a marker, which an append-only
-    stream join can't do. So both sides are saved, and the units that a batch could affect are redone.
-    """
-    events = normalize_event_rows(event_feed, FEED_ORDER).selectExpr(
-        "*", "singles_winner_id AS player_id", f"{valid_date('end_date')} AS day"
-    )
-    ranks = dated_rows(normalize_ranking_rows(ranking_feed.where("ranking_type = 'singles'"), FEED_ORDER), ["player_id"])
-    both = labelled("side", {"event": _MARKER_EVENTS.conform(events), "ranking": _MARKER_RANKS.conform(ranks)})
-    return merge_stream(both, store, "title_markers", _merge_markers, every)

@@ -1,6 +1,7 @@
 """Reading files as a stream, and merging a stream into a store."""
 
 import math
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,25 +14,28 @@ from tourledger.sources.tables import Table
 
 Merge = Callable[[Transaction, DataFrame], None]
 
-_REPLAY_FILE_BYTES = 2 * 1024**2
-
 
 def read_files(spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the table's declared schema."""
+    """The Parquet files that land in a folder, or a single file, as a stream with the table's declared schema."""
+    if Folder(spark, path).is_file():
+        # Spark streams only folders and patterns, and braces turn a name into a pattern.
+        parent, name = posixpath.split(str(path))
+        path = posixpath.join(parent, f"{{{name}}}")
     reader = spark.readStream.schema(table.schema)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(path))
 
 
-def replay_table(spark: SparkSession, table: Table, folder: str, arrival: str, batches: int = 3) -> DataFrame:
-    """A saved table as a stream of several batches, for a backfill.
+def replay_table(spark: SparkSession, table: Table, folder: str, batches: int = 3) -> DataFrame:
+    """A saved table as a stream of about that many batches, for a backfill.
 
-    Its rows are landed unchanged in the shared scratch folder, in files cut along the `arrival` column.
+    Its files are read where they lie. A batch takes whole files, though, so a table with too few
+    of them is first copied, unchanged, into smaller ones in the shared scratch folder.
     """
-    size = Folder(spark, table.path_in(folder)).size()
-    files_per_batch = min(math.ceil((size + 1) / batches / _REPLAY_FILE_BYTES), 4 * spark.sparkContext.defaultParallelism)
-    landing = scratch_path(spark, f"{table.name}-landing")
-    table.load(spark, folder).repartitionByRange(batches * files_per_batch, arrival).write.parquet(landing)
-    return read_files(spark, table, landing, files_per_batch)
+    path = table.path_in(folder)
+    if Folder(spark, path).file_count() < batches:
+        rows, path = table.read(spark, path), scratch_path(spark, f"{table.name}-landing")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+    return read_files(spark, table, path, max(round(Folder(spark, path).file_count() / batches), 1))
 
 
 def merge_stream(stream: DataFrame, store: Store, name: str, merge: Merge, every: str | None) -> StreamingQuery:
