@@ -69,10 +69,11 @@ def career_chart(
     players without a valid birthdate, and points dated before birth.
     """
     selected = F.lit(True) if view.player_ids is None else F.col("player_id").isin(list(view.player_ids))
-    shown = selected & (F.col("day") >= range_start("All" if view.axis == "age" else view.date_range, now))
-    rankings = of_ranking_types(rankings, [view.ranking_type])
-    points = dated_rows(rankings, ["player_id", METRIC_COLUMNS[view.metric]]).where(shown)
-    won = titles(tournaments, [view.ranking_type]).where(shown & F.col("tournament_type").isin(list(view.title_types)))
+    since = range_start("All" if view.axis == "age" else view.date_range, now)
+    lines = of_ranking_types(rankings, [view.ranking_type]).where(selected)
+    points = dated_rows(lines, ["player_id", METRIC_COLUMNS[view.metric]], since)
+    shown_events = tournaments.where(F.col("tournament_type").isin(list(view.title_types)))
+    won = titles(shown_events, [view.ranking_type]).where(selected & (F.col("day") >= since))
     people = players.where(selected).select(
         "player_id", series_label().alias("series_label"), birth_date("birthdate").alias("born_on")
     )
@@ -97,7 +98,7 @@ def career_chart(
 def career_series(rankings: DataFrame, players: DataFrame, date_range: str, now: datetime) -> DataFrame:
     """Each career's ranked weeks within a date range, as one ordered array that is ready to plot."""
     check_choices("date range", [date_range], DATE_RANGES)
-    points = dated_rows(rankings, ["player_id", "player_rank"]).where(F.col("day") >= range_start(date_range, now))
+    points = dated_rows(rankings, ["player_id", "player_rank"], range_start(date_range, now))
     series = careers_as_arrays(points, "week_date", "player_rank", "points")
     return with_series_label(series, players).select(
         *CAREER_KEY,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.analytics.history import careers_as_arrays, numbered_lists
+from tourledger.analytics.history import careers_as_arrays, list_sizes, numbered_lists
 from tourledger.domain import CAREER_KEY, LIST_KEY
 from tourledger.operators.graphs import group_pagerank, pairs_in_array
 from tourledger.operators.joins import lookup
@@ -33,7 +33,7 @@ def head_to_head(links: DataFrame, rankings: DataFrame) -> DataFrame:
     pairs = pairs_in_array(selections, "ids").groupBy("ranking_type", "a", "b").sum("count").toDF(*pair, "link_count")
 
     ranked = rankings.where("player_id IS NOT NULL AND player_rank IS NOT NULL")
-    lists = numbered_lists(ranked)
+    lists = numbered_lists(list_sizes(rankings))
     tracks = _rank_tracks(ranked.join(lists, list(LIST_KEY)))
     for side in "ab":
         key = ["ranking_type", f"player_{side}"]

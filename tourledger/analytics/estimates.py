@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tourledger.analytics.history import TRAILING_DAYS, dated_rows
+from tourledger.analytics.history import TRAILING_DAYS, dated_lists, dated_rows
 from tourledger.functions.dates import season_of
 
 # 2 ** 14 registers give a standard error of about 0.8%.
@@ -20,15 +20,16 @@ def approx_distinct_players(rankings: DataFrame) -> DataFrame:
     """For every list, about how many different players were listed in the trailing 52 weeks, and ever."""
     # Ids are hashed first because the sketch would skip an empty string.
     sketch = F.hll_sketch_agg(F.xxhash64("player_id"), _DISTINCT_PRECISION)
-    lists = dated_rows(rankings, ["player_id"]).groupBy("day", "ranking_type").agg(sketch.alias("sketch"))
+    lists = rankings.where("player_id IS NOT NULL").groupBy("week_date", "ranking_type").agg(sketch.alias("sketch"))
     by_day = Window.partitionBy("ranking_type").orderBy("day_no")
 
     def players_since(start: int) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_day.rangeBetween(start, Window.currentRow)))
 
-    return lists.withColumn("day_no", F.unix_date("day")).select(
+    dated = dated_lists(lists).withColumn("day_no", F.unix_date("day"))
+    return dated.select(
         "ranking_type",
-        F.col("day").cast("string").alias("week_date"),
+        "week_date",
         players_since(-TRAILING_DAYS).alias("players_52w"),
         players_since(Window.unboundedPreceding).alias("players_ever"),
     )

@@ -5,15 +5,17 @@ career are therefore safe at any scale; a list has no such bound and is never se
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tourledger.domain import LIST_KEY, RANKING_TYPES, check_choices
 from tourledger.functions.columns import ColumnOrName, all_of
-from tourledger.functions.dates import birth_date, valid_date
+from tourledger.functions.dates import birth_date, is_valid_date
 from tourledger.functions.labels import series_label
 from tourledger.operators.joins import broadcast_if_small
+from tourledger.scratch import checkpoint
 from tourledger.sources.scopes import WHOLE_TABLE, in_scopes, scopes_of
 from tourledger.sources.tables import RANKINGS
 
@@ -39,9 +41,15 @@ def of_ranking_types(rows: DataFrame, ranking_types: Sequence[str] | None) -> Da
     return rows.where(F.col("ranking_type").isin(list(ranking_types)))
 
 
-def dated_rows(rankings: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """The rankings rows with a valid date, given as `day`, and with values in the required columns."""
-    return rankings.withColumn("day", valid_date("week_date")).where(all_of(map(F.isnotnull, [*required, "day"])))
+def dated_rows(rankings: DataFrame, required: Sequence[str] = (), since: date | None = None) -> DataFrame:
+    """The rows with a valid date, given as `day`, and with values in the required columns.
+
+    Valid dates sort like their text, so `since` is applied to the text, where the scan can use it.
+    """
+    if since:
+        rankings = rankings.where(F.col("week_date") >= since.isoformat())
+    usable = rankings.where(all_of([*map(F.isnotnull, required), is_valid_date("week_date")]))
+    return usable.withColumn("day", F.col("week_date").try_cast("date"))
 
 
 def list_sizes(rankings: DataFrame) -> DataFrame:
@@ -49,18 +57,24 @@ def list_sizes(rankings: DataFrame) -> DataFrame:
     return rankings.groupBy(*LIST_KEY).agg(F.count("*").alias("row_count"))
 
 
-def numbered_lists(rankings: DataFrame) -> DataFrame:
-    """One row per list, with `list_no` (from 1 within a type) and `is_last_list`, ready to be joined."""
-    numbers = {
-        "list_no": F.row_number().over(list_order()),
-        "is_last_list": F.lead("week_date").over(list_order()).isNull(),
-    }
-    return broadcast_if_small(rankings.select(*LIST_KEY).distinct().withColumns(numbers))
+def dated_lists(per_list: DataFrame) -> DataFrame:
+    """`dated_rows` for an aggregate by list. The checkpoint keeps the planner from checking every row instead."""
+    return dated_rows(checkpoint(per_list))
+
+
+def numbered_lists(lists: DataFrame) -> DataFrame:
+    """Each list with `list_no` (from 1 within a type) and `is_last_list`, ready to be joined to its rows."""
+    numbered = lists.select(
+        *LIST_KEY,
+        F.row_number().over(list_order()).alias("list_no"),
+        F.lead("week_date").over(list_order()).isNull().alias("is_last_list"),
+    )
+    return broadcast_if_small(numbered)
 
 
 def with_list_numbers(rows: DataFrame, rankings: DataFrame) -> DataFrame:
     """Keep the rows of validly dated lists, adding the columns of `numbered_lists`."""
-    return rows.join(numbered_lists(dated_rows(rankings)), list(LIST_KEY))
+    return rows.join(numbered_lists(dated_lists(list_sizes(rankings))), list(LIST_KEY))
 
 
 def rows_of_lists(rankings: DataFrame, lists: DataFrame) -> DataFrame:

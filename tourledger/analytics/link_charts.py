@@ -34,7 +34,7 @@ def _timelines(rankings: DataFrame, tournaments: DataFrame, now: datetime) -> Da
         .groupBy(*CAREER_KEY, day)
         .agg(F.bit_or(translated("tournament_type", _TYPE_BITS)).alias("types"))
     )
-    weeks = dated_rows(rankings, ["player_id"]).select(*CAREER_KEY, day, *METRIC_COLUMNS.values())
+    weeks = dated_rows(rankings, ["player_id"], range_start("All", now))
     earlier = career_order(day, F.isnull("types")).rowsBetween(Window.unboundedPreceding, -1)
     latest_day_with = {
         **{f"last_{name}": _has_any("types", bit) for name, bit in _TYPE_BITS.items()},
@@ -42,7 +42,6 @@ def _timelines(rankings: DataFrame, tournaments: DataFrame, now: datetime) -> Da
     }
     return (
         union_all([weeks, finals])
-        .where(day >= range_start("All", now))
         .repartition("player_id")
         .withColumns({name: F.max(F.when(holds, day)).over(earlier) for name, holds in latest_day_with.items()})
     )

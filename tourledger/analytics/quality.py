@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.analytics.history import dated_rows, list_order, list_sizes
+from tourledger.analytics.history import dated_lists, list_order, list_sizes
 from tourledger.analytics.titles import titles
 from tourledger.functions.dates import birth_date, valid_date
 from tourledger.functions.strict_json import to_json_with_nulls
@@ -84,11 +84,11 @@ def truncated_lists(rankings: DataFrame, neighbours: int = 4) -> DataFrame:
     middle = (F.size("around") - 1) / 2
     lower, upper = (F.get("around", rounded(middle).cast("int")) for rounded in (F.floor, F.ceil))
     return (
-        list_sizes(dated_rows(rankings))
+        dated_lists(list_sizes(rankings))
         .withColumn("around", F.sort_array(F.concat(earlier, later)))
         .withColumn("typical_count", (lower + upper) / 2)
         .withColumn("suspect", F.coalesce(F.col("row_count") < F.col("typical_count") / 2, F.lit(False)))
-        .drop("around")
+        .drop("day", "around")
     )
 
 

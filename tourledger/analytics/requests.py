@@ -101,9 +101,9 @@ def chart_mentions(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def name_searches(requests: DataFrame) -> DataFrame:
-    """The lower-cased `term` of each logged name search that has one."""
+    """The lower-cased `term` of each logged name search; null or empty if it has none."""
     term = F.lower(last_parameter("query_string", "q")).alias("term")
-    return requests_to(requests, SEARCH_PATH).select("request_id", term).where("term != ''")
+    return requests_to(requests, SEARCH_PATH).select("request_id", term)
 
 
 def player_lookups(requests: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tourledger.analytics.history import (
     career_order,
+    dated_lists,
     dated_rows,
     list_order,
     list_sizes,
@@ -102,12 +103,13 @@ def weekly_rank_movers(rankings: DataFrame, count: int = 10) -> DataFrame:
 
 def season_end_standings(rankings: DataFrame) -> DataFrame:
     """The closing list of every year, with each player's change from the closing list of the year before."""
-    dated = dated_rows(rankings).withColumn("season", season_of("day"))
-    closing = dated.groupBy("ranking_type", "season").agg(F.max("day").cast("string").alias("week_date"))
-    standings = rows_of_lists(dated, closing).where("player_id IS NOT NULL")
-    return _with_rank_gain(
-        standings.select("ranking_type", "season", "player_id", "week_date", "player_rank", "points"), "season"
+    season = season_of("day").alias("season")
+    lists = dated_lists(list_sizes(rankings))
+    closing = lists.groupBy("ranking_type", season).agg(F.max("week_date").alias("week_date"))
+    standings = dated_rows(rows_of_lists(rankings, closing), ["player_id"]).select(
+        "ranking_type", season, "player_id", "week_date", "player_rank", "points"
     )
+    return _with_rank_gain(standings, "season")
 
 
 def rerank_by_points(rankings: DataFrame) -> DataFrame:

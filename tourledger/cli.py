@@ -1,15 +1,19 @@
 """The command line. Every command ends with one JSON line that holds `ok` and a result or an error."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from tourledger.analytics.careers import history_documents
-from tourledger.jobs import feeds, publish, reports
+from tourledger.domain import FIRST_SEASON
+from tourledger.functions.dates import in_utc
+from tourledger.ingest.worklists import SeasonRange
+from tourledger.jobs import feeds, publish, refresh, reports
 from tourledger.jobs.runner import reported, run_job
 from tourledger.plans.catalog import all_queries
 from tourledger.session import build_session
@@ -66,6 +70,13 @@ def _stream(store: Store, args: Arguments) -> None:
     start(*streams, store, every=args.every).awaitTermination()
 
 
+def _worklist(store: Store, args: Arguments) -> dict:
+    """Write the addresses of all pages that a full refresh needs."""
+    seasons = SeasonRange(args.since, in_utc(args.now).year)
+    refresh.write_fetch_worklist(store.snapshot(), args.data, seasons, args.site, args.now, args.out)
+    return {"written": current_edition(store.spark, args.out)}
+
+
 def _compact(store: Store, _args: Arguments) -> dict:
     """Rewrite the store's tables in one piece each, and list the folders that are then unused."""
     kept_by_streams = (*markers.TABLES, *traffic.TABLES, *job_logs.TABLES)
@@ -97,7 +108,9 @@ def _export(store: Store, args: Arguments) -> dict:
 
 def _query(spark: SparkSession, args: Arguments) -> dict | None:
     """Run a ready-made query on a folder of tables or a store; write the result, or show its first rows."""
-    rows = all_queries()[args.name](spark, args.data)
+    query = all_queries()[args.name]
+    clock = {"now": args.now} if "now" in inspect.signature(query).parameters else {}
+    rows = query(spark, args.data, **clock, **args.params)
     if not args.out:
         rows.show(truncate=False)
         return None
@@ -113,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         "data": {"required": True, "help": "the folder of input tables, each named TABLE.parquet"},
         "out": {"required": True, "help": "where to write"},
         "wait": {"type": float, "default": 3600, "help": "seconds to wait for another writer"},
-        "now": {"type": datetime.fromisoformat, "default": datetime.now(timezone.utc), "help": "the run time, in UTC"},
+        "now": {"type": datetime.fromisoformat, "default": datetime.now(UTC), "help": "the run time, in UTC"},
     }
 
     def command(name: str, run: Callable, *option_names: str) -> argparse.ArgumentParser:
@@ -123,9 +136,12 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option}", **options[option])
         return subparser
 
-    refresh = command("refresh", _refresh, "store", "data", "wait", "now")
-    refresh.add_argument("job_type", help="rankings, tournaments or players")
-    refresh.add_argument("params_json", help="the job's parameters as a JSON object")
+    job = command("refresh", _refresh, "store", "data", "wait", "now")
+    job.add_argument("job_type", help="rankings, tournaments or players")
+    job.add_argument("params_json", help="the job's parameters as a JSON object")
+    worklist = command("worklist", _worklist, "store", "data", "out", "now")
+    worklist.add_argument("--site", required=True, help="what every address begins with")
+    worklist.add_argument("--since", type=int, default=FIRST_SEASON, help="the first season of tournaments")
     command("publish", _publish, "store", "data", "wait")
     command("upsert", _upsert, "store", "data", "wait").add_argument("feed", choices=_UPSERTS)
     stream = command("stream", _stream, "store", "data", "wait")
@@ -137,8 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report, "store", "out", "now")
     command("audit", _audit, "store", "out")
     command("export", _export, "store", "out")
-    query = command("query", _query, "data")
+    query = command("query", _query, "data", "now")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--params", type=json.loads, default={}, help="further arguments as a JSON object")
     query.add_argument("--out", help="where to write the result as Parquet")
     return parser
 

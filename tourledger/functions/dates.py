@@ -41,6 +41,12 @@ def valid_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
+def is_valid_date(text: ColumnOrName) -> Column:
+    """Whether `valid_date` gives a day. Up to the 28th of a month the text alone tells, which spares a conversion."""
+    in_any_month = as_column(text).rlike(r"^[1-9][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])\z")
+    return in_any_month | valid_date(text).isNotNull()
+
+
 def birth_date(text: ColumnOrName) -> Column:
     """Like `valid_date`, but padding is ignored and slashes may stand for dashes."""
     return valid_date(F.replace(trimmed(text), F.lit("/"), F.lit("-")))

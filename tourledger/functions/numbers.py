@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tourledger.functions.columns import ColumnOrName, as_column, first_case
-from tourledger.functions.text import trimmed
+from tourledger.functions.text import SPACE, blank_to_null, first_match
 
 _SIZE_UNITS = {"GB": 1024**3, "MB": 1024**2, "KB": 1024}
 
@@ -13,13 +13,9 @@ def _without(text: ColumnOrName, character: str) -> Column:
     return F.replace(text, F.lit(character))
 
 
-def _integer_if(text: ColumnOrName, pattern: str) -> Column:
-    return F.regexp_substr(text, F.lit(pattern)).try_cast("bigint")
-
-
 def parse_digits(text: ColumnOrName) -> Column:
     """The number if the text is digits only and fits 64 bits, else null."""
-    return _integer_if(text, r"^[0-9]+\z")
+    return first_match(text, r"^([0-9]+)\z").try_cast("bigint")
 
 
 def parse_rank(text: ColumnOrName) -> Column:
@@ -28,8 +24,9 @@ def parse_rank(text: ColumnOrName) -> Column:
 
 
 def parse_count(text: ColumnOrName) -> Column:
-    """A numeric cell such as '1,234' or '+12'; null for '-' and anything malformed."""
-    return _integer_if(_without(_without(trimmed(text), ","), "T"), r"^[+-]?[0-9]+\z")
+    """A padded numeric cell such as '1,234' or '+12'; null for '-' and anything malformed."""
+    number = F.regexp_extract(text, rf"^{SPACE}*+([,T]*+[+-]?[,T]*+[0-9][0-9,T]*+){SPACE}*\z", 1)
+    return blank_to_null(_without(_without(number, ","), "T")).try_cast("bigint")
 
 
 def _exact(count: ColumnOrName) -> Column:

@@ -14,6 +14,11 @@ _PLAYER_LINK = "/players/([^/]+)/([^/]+)/"
 UNKNOWN_CLIENT = "unknown"
 
 
+def is_player_link(href: ColumnOrName) -> Column:
+    """Whether a link leads to a player's page."""
+    return F.rlike(href, F.lit(_PLAYER_LINK))
+
+
 def link_slug(href: ColumnOrName) -> Column:
     """The slug in a link to a player's page, else null."""
     return first_match(href, _PLAYER_LINK, 1)

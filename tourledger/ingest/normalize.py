@@ -8,12 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.domain import NAME_FIELDS
 from tourledger.functions import bios
 from tourledger.functions.dates import event_dates
 from tourledger.functions.numbers import parse_count, parse_digits, parse_rank
 from tourledger.functions.text import blank_to_null
-from tourledger.functions.urls import link_id, link_slug
+from tourledger.functions.urls import is_player_link, link_id, link_slug
 
 _COUNT_CELLS = {
     "points": "points_text",
@@ -53,10 +52,11 @@ def normalize_ranking_rows(cells: DataFrame, keep: Sequence[str] = ()) -> DataFr
     )
 
 
-def player_sightings(ranking_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The id, name and slug of those normalized ranking rows that have both an id and a name."""
-    with_name = ranking_rows.where("player_id IS NOT NULL AND player_name IS NOT NULL")
-    return with_name.select(*keep, "player_id", *NAME_FIELDS)
+def player_sightings(cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The id, name and slug from those rows of table cells that have both a player's link and a name."""
+    return cells.where((F.col("player_name") != "") & is_player_link("player_href")).select(
+        *keep, link_id("player_href").alias("player_id"), "player_name", link_slug("player_href").alias("player_slug")
+    )
 
 
 def normalize_event_rows(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

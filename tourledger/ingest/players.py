@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tourledger.domain import BIO_FIELDS, NAME_FIELDS
 from tourledger.functions.columns import sum_of
 from tourledger.functions.dates import utc_text
-from tourledger.ingest.normalize import normalize_ranking_rows, player_sightings
+from tourledger.ingest.normalize import player_sightings
 from tourledger.operators.ordering import value_runs
+from tourledger.operators.partitioning import spread
 from tourledger.sources.tables import FEED_ORDER
 
 
@@ -89,6 +90,6 @@ def fill_bios_in_fetch_order(traced_players: DataFrame, attempts: DataFrame) ->
 
 def name_history(ranking_feed: DataFrame) -> DataFrame:
     """The names and slugs under which each player was listed, one row per unbroken period."""
-    sightings = player_sightings(normalize_ranking_rows(ranking_feed, FEED_ORDER), FEED_ORDER).distinct()
+    sightings = player_sightings(spread(ranking_feed, "row_id"), FEED_ORDER).distinct()
     runs = value_runs(sightings, "player_id", *FEED_ORDER, NAME_FIELDS)
     return runs.withColumnsRenamed({"run_no": "version_no", "row_count": "sightings"})

@@ -147,8 +147,8 @@ def with_slug(players: DataFrame) -> DataFrame:
 
 def resolve_slugs(players: DataFrame, ranking_feed: DataFrame) -> DataFrame:
     """Each player's slug and where it came from: their newest link, the stored value, or their name."""
-    links = ranking_feed.withColumns({"player_id": link_id("player_href"), "link_slug": link_slug("player_href")})
-    newest = keep_last(links, ["player_id"], FEED_ORDER).select("player_id", "link_slug")
+    links = keep_last(ranking_feed.withColumn("player_id", link_id("player_href")), ["player_id"], FEED_ORDER)
+    newest = links.select("player_id", link_slug("player_href").alias("link_slug"))
     source = F.when(F.isnotnull("link_slug"), "link").when(F.col("player_slug") != "", "stored").otherwise("generated")
     return (
         with_slug(players)

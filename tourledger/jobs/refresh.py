@@ -1,4 +1,4 @@
-"""Loading what a store lacks from pages that a fetcher has saved."""
+"""Telling a fetcher what a store lacks, and loading that from the pages it has saved."""
 
 import logging
 from collections import defaultdict
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tourledger.analytics.history import of_ranking_types
 from tourledger.domain import RANKING_TYPES, UNIT_KEY, check_choices
+from tourledger.functions.dates import in_utc
 from tourledger.ingest.normalize import normalize_event_rows, normalize_ranking_rows, parse_bio_fields, player_sightings
 from tourledger.ingest.players import fill_bios, register_players
 from tourledger.ingest.worklists import (
@@ -18,18 +19,21 @@ from tourledger.ingest.worklists import (
     SeasonRange,
     attempt_text,
     best_ranked,
+    fetch_worklist,
     missing_weeks,
     players_due,
     tournament_units,
+    with_slug,
 )
 from tourledger.jobs.feeds import merge_tournaments
 from tourledger.operators.joins import broadcast_if_small
 from tourledger.operators.merge import keep_last
 from tourledger.scratch import checkpoint, materialize
+from tourledger.sources.documents import publish_parquet
 from tourledger.sources.pages import extract_archive_events, extract_ranking_rows, with_bio_items
 from tourledger.sources.scopes import Scope, describe, in_scopes, overlap, scopes_of
-from tourledger.sources.store import Store
-from tourledger.sources.tables import PLAYERS, RANKINGS, TOURNAMENTS
+from tourledger.sources.store import Snapshot, Store
+from tourledger.sources.tables import ARCHIVE_PAGES, BIO_PAGES, PLAYERS, RANKING_PAGES, RANKINGS, TOURNAMENTS
 
 logger = logging.getLogger(__name__)
 
@@ -68,6 +72,20 @@ class BioRefresh:
     players: DataFrame
 
 
+def write_fetch_worklist(
+    stored: Snapshot, pages_dir: str, seasons: SeasonRange, site: str, now: datetime, path: str
+) -> DataFrame:
+    """Write the address of every missing week, pending unit and due bio, and return the rows as written."""
+    tables = {"ranking": RANKING_PAGES, "archive": ARCHIVE_PAGES, "bio": BIO_PAGES}
+    pages = {kind: table.load(stored.spark, pages_dir) for kind, table in tables.items()}
+    units = {
+        "ranking": missing_weeks(pages["ranking"], stored.read(RANKINGS)),
+        "archive": tournament_units(stored.read(TOURNAMENTS), seasons, in_utc(now).year).where("pending"),
+        "bio": with_slug(players_due(stored.read(PLAYERS), now)),
+    }
+    return publish_parquet(fetch_worklist(units, pages, site), path)
+
+
 def _newest_first_chunks(lists: Collection[Scope], chunk_weeks: int) -> list[list[Scope]]:
     """Chunks that each take the next `chunk_weeks` weeks of every ranking type."""
     taken, chunks = defaultdict(int), defaultdict(list)
@@ -80,11 +98,11 @@ def _newest_first_chunks(lists: Collection[Scope], chunk_weeks: int) -> list[lis
 def read_missing_weeks(
     store: Store, ranking_pages: DataFrame, ranking_types: Sequence[str] | None = None, max_weeks: int | None = None
 ) -> tuple[frozenset[Scope], DataFrame]:
-    """The lists that the store lacks, and the typed rows on all their pages."""
+    """The lists that the store lacks, and the rows of cells on all their pages."""
     pages, stored = (of_ranking_types(rows, ranking_types) for rows in (ranking_pages, store.read(RANKINGS)))
     # One index page per type bounds what is collected here.
     missing = frozenset(map(tuple, missing_weeks(pages, stored, max_weeks).drop("place").collect()))
-    return missing, normalize_ranking_rows(extract_ranking_rows(pages.where(in_scopes(RANKINGS, missing))), _ROW_ORDER)
+    return missing, extract_ranking_rows(pages.where(in_scopes(RANKINGS, missing)))
 
 
 def save_ranked_players(store: Store, page_rows: DataFrame) -> DataFrame:
@@ -118,7 +136,8 @@ def refresh_rankings(
 
         players = save_ranked_players(store, rows)
         for chunk in _newest_first_chunks(loaded, chunk_weeks):
-            winners = keep_last(rows.where(in_scopes(RANKINGS, chunk)), RANKINGS.key, _ROW_ORDER)
+            typed = normalize_ranking_rows(rows.where(in_scopes(RANKINGS, chunk)), _ROW_ORDER)
+            winners = keep_last(typed, RANKINGS.key, _ROW_ORDER)
             with store.transaction() as transaction:
                 transaction.append(RANKINGS, RANKINGS.conform(winners), chunk)
             logger.info("saved %s", describe(chunk))

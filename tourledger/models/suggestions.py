@@ -16,10 +16,10 @@ from tourledger.analytics.requests import CHART_PATH, linked_player_ids
 from tourledger.functions.dates import in_utc
 from tourledger.functions.urls import UNKNOWN_CLIENT, client_key
 from tourledger.operators.graphs import both_ways, pairs_in_array
-from tourledger.operators.joins import labelled, lookup, union_all
+from tourledger.operators.joins import lookup, union_all
 from tourledger.operators.ordering import number_rows, top_per_group
 from tourledger.operators.partitioning import spread
-from tourledger.scratch import checkpoint
+from tourledger.scratch import checkpoint, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -59,73 +59,73 @@ def _interests(links: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def _rules(links: DataFrame) -> DataFrame:
-    """Rows of (player_id, suggested, confidence). The work for a link grows with its length, not with its square."""
+def _rules(links: DataFrame, popular: DataFrame) -> DataFrame:
+    """Rows of (player_id, confidence, `popularity` of the player suggested), in work linear in a link's length."""
     together = (
         both_ways(pairs_in_array(links, "ids", _STEPS))
-        .groupBy(F.col("node").alias("player_id"), F.col("neighbour").alias("suggested"))
+        .groupBy(F.col("node").alias("player_id"), "neighbour")
         .agg(F.count_distinct("client_key").alias("visitors"))
     )
     totals = together.groupBy("player_id").agg((F.sum("visitors") + _PRIOR_ASSOCIATIONS).alias("total"))
     # Decimal sums don't depend on the order of adding, so ties fall the same way in every run.
-    confidence = (F.col("visitors") / F.col("total")).cast("decimal(8, 7)")
-    rules = lookup(together, totals, ["player_id"]).select("player_id", "suggested", confidence.alias("confidence"))
-    return rules.where(F.col("confidence") >= _MIN_CONFIDENCE)
+    return (
+        lookup(together, totals, ["player_id"])
+        .withColumn("confidence", (F.col("visitors") / F.col("total")).cast("decimal(8, 7)"))
+        .where(F.col("confidence") >= _MIN_CONFIDENCE)
+        .transform(lookup, popular.toDF("neighbour", "popularity"), ["neighbour"])
+        .select("player_id", "confidence", "popularity")
+    )
 
 
-def _popular_places(charted: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+def _popular_places(charted: DataFrame, count: int) -> DataFrame:
     """For each visitor, places in `popularity` among which are the first `count` that they haven't charted.
 
     Such a place is at most `count` after the top or after a charted place, so each charted player
     proposes its own few and a visitor's trail is never gathered.
     """
-    trails = charted.groupBy("client_key").agg(F.count("*").alias("length"))
-    taken = lookup(charted.join(popular, "player_id"), trails, ["client_key"])
     place = F.col("popularity")
-    starts = union_all([trails.withColumn("popularity", F.lit(0)), taken.where(place < F.col("length") + count)])
+    trails = charted.groupBy("client_key").agg(F.count("*").alias("length"))
+    near_the_top = lookup(charted, trails, ["client_key"]).where(place < F.col("length") + count)
+    starts = union_all([trails.withColumn("popularity", F.lit(0)), near_the_top])
     return starts.select("client_key", F.explode(F.sequence(place + 1, place + count)).alias("popularity"))
 
 
-def _candidates(links: DataFrame, interests: DataFrame, count: int) -> DataFrame:
-    """Each visitor's uncharted players with a rule's `score` or a high `popularity`, and whether charted `later`."""
-    charted = interests.where("charted").select("client_key", "player_id")
-    audiences = charted.groupBy("player_id").count()
-    popular = number_rows(audiences, [], [F.desc("count"), "player_id"], "popularity").drop("count")
-    rules = _rules(links.where("early")).join(popular.toDF("suggested", "popularity"), "suggested", "left_semi")
-    by_rule = lookup(charted, rules, ["player_id"]).drop("player_id").withColumnRenamed("suggested", "player_id")
-    by_popularity = _popular_places(charted, popular, count).join(popular, "popularity")
-    return (
-        union_all([by_rule, by_popularity, interests])
-        .groupBy("client_key", "player_id")
-        .agg(
-            F.sum("confidence").alias("score"),
-            F.min("popularity").alias("popularity"),
-            F.bool_or("charted").alias("charted"),
-            F.bool_or("later").alias("later"),
-        )
-        .where("charted IS NOT TRUE AND (score IS NOT NULL OR popularity IS NOT NULL)")
+def _offers(interests: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """Each visitor's best uncharted players by `popularity`, with their `place` and whether charted `later`."""
+    charted = interests.where("charted")
+    by_rule = lookup(charted.select("client_key", "player_id"), rules, ["player_id"])
+    candidates = (
+        union_all([by_rule, _popular_places(charted, count), interests])
+        .groupBy("client_key", "popularity")
+        .agg(F.sum("confidence").alias("score"), *(F.bool_or(flag).alias(flag) for flag in ("charted", "later")))
+        .where("charted IS NOT TRUE")
+        # A number sorts far quicker than addresses that all begin alike.
+        .withColumn("client_hash", F.xxhash64("client_key"))
     )
+    return top_per_group(candidates, ["client_key", "client_hash"], [F.desc("score"), "popularity"], count)
 
 
-def recommend_comparisons(requests: DataFrame, players: DataFrame, cutoff: datetime, count: int = 5) -> Suggestions:
-    """Suggest players from the chart links before `cutoff`, and judge that by the links from then on.
+def _baseline_hits(interests: DataFrame, count: int) -> int:
+    """How many visitors later charted one of the `count` most popular players that they hadn't charted before."""
+    taken_up = interests.where("NOT charted").groupBy("client_key").agg(F.min("popularity").alias("best"))
+    charted_above = F.count_if(F.col("popularity") < F.col("best"))
+    visitors = lookup(interests, taken_up, ["client_key"]).groupBy("client_key", "best")
+    return visitors.agg((F.col("best") - charted_above <= count).alias("hit")).where("hit").count()
 
-    The baseline offers each visitor the most popular players that they haven't charted.
-    """
+
+def recommend_comparisons(requests: DataFrame, players: DataFrame, cutoff: datetime, count: int = 5) -> Suggestions:
+    """Suggest players from the chart links before `cutoff`, and judge that by the links from then on."""
     links = checkpoint(_visitor_links(requests, cutoff))
-    # A number sorts far quicker than addresses that all begin alike.
-    visitor = ["client_key", "client_hash"]
-    candidates = _candidates(links, checkpoint(_interests(links, players)), count)
-    candidates = candidates.withColumn("client_hash", F.xxhash64("client_key"))
-    order = [F.desc("score"), F.asc_nulls_last("popularity"), "player_id"]
-    choices = {
-        "model": top_per_group(candidates, visitor, order, count),
-        "baseline": top_per_group(candidates.where("popularity IS NOT NULL"), visitor, ["popularity"], count),
-    }
-    offers = checkpoint(labelled("chooser", choices))
-
-    hits = dict(offers.where("later").groupBy("chooser").agg(F.count_distinct("client_key")).collect())
-    model_hits, baseline_hits = hits.get("model", 0), hits.get("baseline", 0)
+    interests = materialize(_interests(links, players), "interests")
+    audiences = interests.where("charted").groupBy("player_id").count()
+    # A player's place in popularity breaks ties, and stands for the player while candidates are many.
+    popular = materialize(number_rows(audiences, [], [F.desc("count"), "player_id"], "popularity"), "popularity")
+    popular = popular.drop("count")
+    interests = spread(interests, "client_key", "player_id").join(popular, "player_id")
+
+    offers = checkpoint(_offers(interests, _rules(links.where("early"), popular), count))
+    model_hits = offers.where("later").select("client_key").distinct().count()
+    baseline_hits = _baseline_hits(interests, count)
     logger.info("visitors who took a suggestion: %d with the model, %d with the baseline", model_hits, baseline_hits)
-    rows = offers.where("chooser = 'model'").select("client_key", "place", "player_id")
+    rows = offers.join(popular, "popularity").select("client_key", "place", "player_id")
     return Suggestions(rows, model_hits, baseline_hits)

@@ -31,7 +31,7 @@ def pairs_in_array(rows: DataFrame, members: str, reach: int | None = None) -> D
     """
     later = F.slice(members, F.col("position") + 2, reach or F.size(members))
     return (
-        rows.select("*", F.posexplode(members).alias("position", "a"))
+        rows.select("*", F.posexplode_outer(members).alias("position", "a"))
         .withColumn("b", F.explode(later))
         .drop(members, "position")
     )

@@ -19,9 +19,10 @@ from tourledger.operators.ordering import top_per_group
 from tourledger.operators.partitioning import spread
 from tourledger.scratch import checkpoint_and_count, materialize
 
-CELL_SIZE = 1024
+CELL_SIZE = 4096
 
 _FAN_OUT = 16
+_VISITORS_AT_ONCE = 256
 _QUANTILE_ACCURACY = 200
 # Relative to the vectors' squared lengths, far more than a matrix product can be off by.
 _ROUNDING = 1e-12
@@ -92,26 +93,31 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def _nearest(visitors: pa.StructArray, residents: pa.StructArray, count: int) -> pa.RecordBatch:
+    """Each visitor's `count` nearest residents within its reach, and any that tie with them."""
+    queries, vectors = _matrix(visitors.field("query")), _matrix(residents.field("vector"))
+    # A matrix product finds the few that matter, whose distances are then worked out exactly.
+    lengths = np.square(queries).sum(axis=1)[:, None] + np.square(vectors).sum(axis=1)
+    rough = lengths - 2 * queries @ vectors.T
+    last = min(count, len(vectors)) - 1
+    cutoff = np.minimum(np.partition(rough, last)[:, last], visitors.field("reach").to_numpy())
+    visitor, resident = np.nonzero(rough <= cutoff[:, None] + _ROUNDING * lengths.max())
+    return pa.record_batch(
+        {
+            "query": visitors.field("query").take(visitor),
+            "own_cell": visitors.field("own_cell").take(visitor),
+            "squared": np.square(queries[visitor] - vectors[resident]).sum(axis=1),
+            "id": residents.field("id").take(resident),
+        }
+    )
+
+
 def _nearest_in_cells(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """For rows of (visitors, residents): each visitor's `count` nearest residents within reach, and their ties."""
+    """`_nearest` for rows of (visitors, residents), in pieces that keep the matrix small."""
     for batch in batches:
-        for visiting, residing in zip(batch["visitors"], batch["residents"]):
-            visitors, residents = visiting.values, residing.values
-            queries, vectors = _matrix(visitors.field("query")), _matrix(residents.field("vector"))
-            # A matrix product finds the few that matter, whose distances are then worked out exactly.
-            lengths = np.square(queries).sum(axis=1)[:, None] + np.square(vectors).sum(axis=1)
-            rough = lengths - 2 * queries @ vectors.T
-            last = min(count, len(vectors)) - 1
-            cutoff = np.minimum(np.partition(rough, last)[:, last], visitors.field("reach").to_numpy())
-            visitor, resident = np.nonzero(rough <= cutoff[:, None] + _ROUNDING * lengths.max())
-            yield pa.record_batch(
-                {
-                    "query": visitors.field("query").take(visitor),
-                    "own_cell": visitors.field("own_cell").take(visitor),
-                    "squared": np.square(queries[visitor] - vectors[resident]).sum(axis=1),
-                    "id": residents.field("id").take(resident),
-                }
-            )
+        for visitors, residents in zip(batch["visitors"], batch["residents"]):
+            for start in range(0, len(visitors), _VISITORS_AT_ONCE):
+                yield _nearest(visitors.values.slice(start, _VISITORS_AT_ONCE), residents.values, count)
 
 
 def _search(visits: DataFrame, leaves: DataFrame, count: int) -> DataFrame:

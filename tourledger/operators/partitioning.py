@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tourledger.functions.columns import ColumnOrName
 from tourledger.scratch import materialize
 
-# Spark cuts no file into pieces smaller than this.
+# Spark cuts no file into pieces smaller than the first size; less than the second isn't worth a task.
 _MIN_SPLIT_BYTES = 4 * 1024**2
+_MIN_TASK_BYTES = 64 * 1024
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -20,7 +21,8 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores, *key) if estimated_bytes < cores * _MIN_SPLIT_BYTES else rows
+    tasks = min(cores, estimated_bytes // _MIN_TASK_BYTES)
+    return rows.repartition(tasks, *key) if tasks > 1 and estimated_bytes < cores * _MIN_SPLIT_BYTES else rows
 
 
 def split_into_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -9,8 +9,9 @@ from tourledger.domain import FIRST_SEASON, LAST_SEASON
 from tourledger.ingest import normalize, outcomes, worklists
 from tourledger.ingest.players import name_history
 from tourledger.ingest.worklists import SeasonRange
+from tourledger.jobs.refresh import write_fetch_worklist
 from tourledger.operators.partitioning import spread
-from tourledger.plans.inputs import AS_OF, REFRESH_PLAYERS, REFRESH_SEASONS, load
+from tourledger.plans.inputs import AS_OF, REFRESH_PLAYERS, REFRESH_SEASONS, load, snapshot
 from tourledger.scratch import scratch_path
 from tourledger.sources import pages
 from tourledger.sources.documents import publish_parquet, read_week_cache, write_week_cache
@@ -23,7 +24,6 @@ from tourledger.sources.tables import (
     RANKING_FEED,
     RANKING_PAGES,
     RANKINGS,
-    STORED_TABLES,
     TOURNAMENTS,
 )
 
@@ -123,12 +123,5 @@ def fetch_worklist(
     spark: SparkSession, data_dir: str, site: str = SITE, now: datetime = AS_OF, path: str | None = None
 ) -> DataFrame:
     """Write the addresses of all pages that a full refresh needs, showing which are held already."""
-    rankings, players, tournaments = load(spark, data_dir, *STORED_TABLES)
-    held = dict(zip(("ranking", "archive", "bio"), load(spark, data_dir, RANKING_PAGES, ARCHIVE_PAGES, BIO_PAGES)))
-    seasons = SeasonRange(REFRESH_SEASONS.start_year, now.year)
-    units = {
-        "ranking": worklists.missing_weeks(held["ranking"], rankings),
-        "archive": worklists.tournament_units(tournaments, seasons, now.year).where("pending"),
-        "bio": worklists.with_slug(worklists.players_due(players, now)),
-    }
-    return publish_parquet(worklists.fetch_worklist(units, held, site), path or scratch_path(spark, "fetch-worklist"))
+    seasons, path = SeasonRange(REFRESH_SEASONS.start_year, now.year), path or scratch_path(spark, "fetch-worklist")
+    return write_fetch_worklist(snapshot(spark, data_dir), data_dir, seasons, site, now, path)

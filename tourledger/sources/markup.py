@@ -1,27 +1,33 @@
 """Finding elements in one HTML page, the way a browser with scripts off would.
 
-This is the only per-page Python in the library. It supports what the page readers need: selectors
-of tags, classes and ids joined by spaces, text content, and attributes. No input makes it raise.
+Spark's XML functions reject real pages, so this is the library's one per-page helper in Python. It
+supports what the page readers need: selectors of tags, classes and ids joined by spaces, text
+content, and attributes. No input makes it raise.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from html import unescape
 
-_TAG_BODY = r"""(?:=\s*+"[^"]*+"?|=\s*+'[^']*+'?|[^>=]++|=)*+"""
-_TOKEN = re.compile(
-    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
-    rf"|(script|style|title|textarea|template|iframe)(?=[\s/>]){_TAG_BODY}>(.*?)(?:</\1(?=[\s/>])[^>]*>?|\Z)"
-    rf"|(/?[a-z][^\s/>]*+)({_TAG_BODY})(>?)"
-    r"|[!?/][^>]*>?)"
-    r"|(.[^<]*)",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
+_TAG_BODY = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
+_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
+# A comment; a whole element whose content is text and not markup; a tag; or a declaration.
+_MARKUP = re.compile(
+    r"(<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|(script|style|title|textarea|template|iframe)(?=[\s/>]){_TAG_BODY}>(.*?)(?:</\2(?=[\s/>])[^>]*>?|\Z)"
+    rf"|/?[a-z]{_TAG_BODY}>?"
+    r"|[!?/][^>]*>?))",
+    _FLAGS,
 )
+_TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_TAG_BODY})>", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In an attribute, '&copy=1' is part of an address and not an entity.
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;|(?:amp|lt|gt|quot|nbsp)(?![\w=]))", re.ASCII)
+_WORD = re.compile(r"\S+", re.ASCII)
+# Python refuses to convert thousands of digits; no such number is a character anyway.
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _TABLE_PARTS = frozenset("table thead tbody tfoot tr td th".split())
@@ -38,6 +44,8 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"})),
 }
 
+_MAX_CACHED_TAGS = 10_000
+
 Selector = list[frozenset[str]]
 
 
@@ -46,34 +54,123 @@ def selector(text: str) -> Selector:
     return [frozenset(re.findall(r"[.#]?[^.#]+", step)) for step in text.split()]
 
 
+def _decode(text: str) -> str:
+    return unescape(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
+class _Tag:
+    """A piece of markup. Only a complete tag has a `name`, and only a start tag the `marks` that selectors test."""
+
+    __slots__ = ("name", "is_end", "closes_itself", "attributes", "marks")
+
+    def __init__(self, markup: str):
+        slash, name, body = found.groups() if (found := _TAG.fullmatch(markup)) else ("", "", "")
+        self.name, self.is_end, self.closes_itself = name.lower(), bool(slash), body.endswith("/")
+        # Of repeated attributes the first counts.
+        self.attributes = {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(body))}
+        classes = [f".{word}" for word in _WORD.findall(self.attribute("class") or "")]
+        self.marks = frozenset(() if slash else [self.name, f"#{self.attribute('id') or ''}", *classes])
+
+    def attribute(self, name: str) -> str | None:
+        value = self.attributes.get(name)
+        return _ATTRIBUTE_ENTITY.sub(lambda entity: _decode(entity[0]), value) if value and "&" in value else value
+
+
+class _TagCache(dict):
+    """A site's pages repeat the same few tags, so each spelling is taken apart only once."""
+
+    def __missing__(self, markup: str) -> _Tag:
+        if len(self) >= _MAX_CACHED_TAGS:
+            self.clear()
+        tag = _Tag(markup)
+        return self.setdefault(markup, tag) if tag.name else tag
+
+
+_TAGS = _TagCache()
+
+
+class _Page:
+    """A page as lists with one entry per piece of markup. An element is the position of its start tag; 0 is the root."""
+
+    def __init__(self, html: str):
+        pieces = _MARKUP.split("<!>" + html.replace("\r\n", "\n").replace("\r", "\n"))
+        self.tags = tags = [_TAGS[markup] for markup in pieces[1::4]]
+        self.raw_names, self.raw_texts, self.texts_after = pieces[2::4], pieces[3::4], pieces[4::4]
+        self.parents, self.ends = parents, ends = [0] * len(tags), [len(tags)] * len(tags)
+        current = 0
+        for position, tag in enumerate(tags.copy()):
+            name = tag.name
+            if tag.is_end and name == tags[current].name:
+                ends[current], current = position, parents[current]
+            elif tag.is_end:
+                current = self._close(current, position, (name,), ("table",) if name in _TABLE_PARTS else _TABLE_PARTS)
+            elif name:
+                if name in _IMPLIED_ENDS:
+                    current = self._close(current, position, *_IMPLIED_ENDS[name])
+                    if name == "tr" and tags[current].name == "table":
+                        current = self._imply_body(current)
+                parents[position] = current
+                if not (name in _VOID_TAGS or (tag.closes_itself and "svg" in (name, tags[current].name))):
+                    current = position
+                else:
+                    ends[position] = position
+
+    def _close(self, current: int, position: int, names: Container[str], barriers: Container[str]) -> int:
+        """End the innermost open element with one of the names, and return the element then open."""
+        target = current
+        while (name := self.tags[target].name) not in names:
+            if name in barriers or not target:
+                return current
+            target = self.parents[target]
+        while current != self.parents[target]:
+            self.ends[current], current = position, self.parents[current]
+        return current
+
+    def _imply_body(self, table: int) -> int:
+        """Open the tbody that a table left out. It lies past the page's end, so it serves only as an ancestor."""
+        self.tags.append(_TAGS["<tbody>"])
+        self.parents.append(table)
+        self.ends.append(0)
+        return len(self.tags) - 1
+
+
 class Element:
-    """One element. Its descendants and its text are slices of two lists shared by the whole page."""
+    """One element of a page."""
 
-    __slots__ = ("tag", "attributes", "_marks", "parent", "_page", "_first", "_last", "_first_text", "_last_text")
+    __slots__ = ("_page", "_start")
 
-    def __init__(self, tag: str, attributes: dict[str, str], marks: frozenset[str], parent: Element | None):
-        self.tag, self.attributes, self._marks, self.parent = tag, attributes, marks, parent
-        self._page = elements, texts = parent._page if parent else ([], [])
-        elements.append(self)
-        self._first, self._first_text = len(elements), len(texts)
-        self._last = self._last_text = None
+    def __init__(self, page: _Page, start: int):
+        self._page, self._start = page, start
 
     @property
     def text(self) -> str:
         """All text inside the element, untrimmed."""
-        return "".join(self._page[1][self._first_text : self._last_text])
+        page, parts = self._page, []
+        for position in range(self._start, page.ends[self._start]):
+            if page.raw_names[position] and page.raw_names[position].lower() != "template":
+                parts.append(page.raw_texts[position])
+            parts.append(_decode(page.texts_after[position]))
+        return "".join(parts)
+
+    def attribute(self, name: str) -> str | None:
+        """The decoded value of an attribute."""
+        return self._page.tags[self._start].attribute(name)
 
     def select(self, steps: Selector) -> Iterator[Element]:
         """The descendants that match a selector, in document order."""
-        wanted = steps[-1]
-        for element in self._page[0][self._first : self._last]:
-            if wanted <= element._marks:
-                unmatched, ancestor = len(steps) - 1, element.parent
+        tags, parents, wanted = self._page.tags, self._page.parents, steps[-1]
+        for position in range(self._start + 1, self._page.ends[self._start]):
+            if wanted <= tags[position].marks:
+                unmatched, ancestor = len(steps) - 1, parents[position]
                 while unmatched and ancestor:
-                    unmatched -= steps[unmatched - 1] <= ancestor._marks
-                    ancestor = ancestor.parent
+                    unmatched -= steps[unmatched - 1] <= tags[ancestor].marks
+                    ancestor = parents[ancestor]
                 if not unmatched:
-                    yield element
+                    yield Element(self._page, position)
+
+    def children(self, steps: Selector) -> list[Element]:
+        """The direct children that match a selector."""
+        return [found for found in self.select(steps) if self._page.parents[found._start] == self._start]
 
     def first(self, steps: Selector) -> Element | None:
         """The first descendant that matches a selector."""
@@ -87,58 +184,9 @@ class Element:
     def href_of(self, steps: Selector) -> str | None:
         """The href of the first match."""
         found = self.first(steps)
-        return found and found.attributes.get("href")
-
-
-def _close(current: Element, tags, barriers) -> Element:
-    """End the innermost open element with one of the tags, and return the element then open."""
-    target = current
-    while target.tag not in tags:
-        if target.tag in barriers or not target.parent:
-            return current
-        target = target.parent
-    elements, texts = current._page
-    while current is not target.parent:
-        current._last, current._last_text = len(elements), len(texts)
-        current = current.parent
-    return current
-
-
-def _read_start_tag(tag: str, body: str) -> tuple[dict[str, str], frozenset[str]]:
-    attributes = {}
-    for name, *spellings in _ATTRIBUTE.findall(body):
-        attributes.setdefault(name.lower(), _ATTRIBUTE_ENTITY.sub(lambda m: _decode(m[0]), "".join(spellings)))
-    classes = re.findall(r"\S+", attributes.get("class", ""), re.ASCII)
-    return attributes, frozenset([tag, f"#{attributes.get('id', '')}", *(f".{name}" for name in classes)])
-
-
-def _decode(text: str) -> str:
-    # Python refuses to convert thousands of digits; no such number is a character anyway.
-    return unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text)) if "&" in text else text
+        return found and found.attribute("href")
 
 
 def parse(html: str) -> Element:
     """Read a page and return its root. Elements left open end where the page does."""
-    current = root = Element("", {}, frozenset(), None)
-    texts = root._page[1]
-    start_tags = {}
-    for raw_tag, raw_text, tag, body, complete, text in _TOKEN.findall(re.sub("\r\n?", "\n", html)):
-        tag = tag.lower()
-        if text:
-            texts.append(_decode(text))
-        elif raw_tag and raw_tag.lower() != "template":
-            texts.append(raw_text)
-        elif complete and tag[0] == "/":
-            tag = tag[1:]
-            current = _close(current, (tag,), ("table",) if tag in _TABLE_PARTS else _TABLE_PARTS)
-        elif complete:
-            if tag in _IMPLIED_ENDS:
-                current = _close(current, *_IMPLIED_ENDS[tag])
-            if tag == "tr" and current.tag == "table":
-                current = Element("tbody", {}, frozenset({"tbody"}), current)
-            if (tag, body) not in start_tags:
-                start_tags[tag, body] = _read_start_tag(tag, body)
-            current = Element(tag, *start_tags[tag, body], current)
-            if tag in _VOID_TAGS or (body.endswith("/") and "svg" in (tag, current.parent.tag)):
-                current = _close(current, (tag,), ())
-    return root
+    return Element(_Page(html), 0)

@@ -54,7 +54,8 @@ class PageKind:
 
 
 def _read_week_option(option: Element) -> dict:
-    return {"value": option.attributes.get("value", option.text.strip()), "text": option.text}
+    value, text = option.attribute("value"), option.text
+    return {"value": text.strip() if value is None else value, "text": text}
 
 
 def _read_ranking_row(row: Element) -> dict:
@@ -69,7 +70,7 @@ def _read_event(event: Element) -> dict | None:
     winners = [
         {
             "label": block.text_of(_WINNER_LABEL),
-            "links": [{"text": link.text, "href": link.attributes.get("href")} for link in block.select(_LINK)],
+            "links": [{"text": link.text, "href": link.attribute("href")} for link in block.select(_LINK)],
         }
         for block in event.select(_WINNER_BLOCK)
     ]
@@ -78,7 +79,7 @@ def _read_event(event: Element) -> dict | None:
 
 
 def _read_bio_item(item: Element) -> dict | None:
-    spans = [span for span in item.select(_SPAN) if span.parent is item]
+    spans = item.children(_SPAN)
     return {"label": spans[0].text, "text": spans[1].text} if len(spans) >= 2 else None
 
 
