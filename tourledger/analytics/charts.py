@@ -45,17 +45,23 @@ class ChartView:
 
 
 def _markers(won: DataFrame, points: DataFrame) -> DataFrame:
-    """For each (player_id, day) of the points that titles attach to: those `titles`, most prestigious first."""
-    title = F.struct(
-        type_tier("tournament_type").alias("tier"), "day", F.coalesce("tournament_name", F.lit("")).alias("name")
-    )
+    """For each (player_id, day) of the points that titles attach to: how many, their best `tier`, and their `names`.
+
+    The three are separate aggregates, so a caller that drops the names never gathers them.
+    """
+    title = F.struct("tier", "day", F.coalesce("tournament_name", F.lit("")).alias("name"))
     # A player's titles of one day share a marker, so they cross the timeline as one row.
-    finals = won.groupBy("player_id", "day").agg(F.collect_list(title).alias("titles"))
+    finals = (
+        won.withColumn("tier", type_tier("tournament_type"))
+        .groupBy("player_id", "day")
+        .agg(F.count("*").alias("wins"), F.min("tier").alias("tier"), F.collect_list(title).alias("titles"))
+    )
+    names = F.sort_array(F.flatten(F.collect_list("titles")))["name"]
     return (
         bracket(finals, points.select("player_id", "day"), ["player_id"], "day")
         .where("before IS NOT NULL AND after IS NOT NULL")
         .groupBy("player_id", F.col("after.day").alias("day"))
-        .agg(F.sort_array(F.flatten(F.collect_list("titles"))).alias("titles"))
+        .agg(F.sum("wins").alias("wins"), F.min("tier").alias("tier"), names.alias("names"))
     )
 
 
@@ -87,9 +93,9 @@ def career_chart(
             age_in_years("born_on", "day").alias("age_years"),
             "player_rank",
             "points",
-            F.zeroifnull(F.array_size("titles")).cast("bigint").alias("title_count"),
-            F.coalesce("titles.name", F.array()).alias("title_names"),
-            type_of_tier(F.get("titles.tier", 0)).alias("primary_type"),
+            F.zeroifnull("wins").alias("title_count"),
+            F.coalesce("names", F.array()).alias("title_names"),
+            type_of_tier("tier").alias("primary_type"),
         )
     )
     return chart.where("age_years IS NOT NULL") if view.axis == "age" else chart

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourledger.analytics.history import of_ranking_types
-from tourledger.domain import RANKING_TYPES, UNIT_KEY, check_choices
+from tourledger.domain import LIST_KEY, RANKING_TYPES, UNIT_KEY, check_choices
 from tourledger.functions.dates import in_utc
 from tourledger.ingest.normalize import normalize_event_rows, normalize_ranking_rows, parse_bio_fields, player_sightings
 from tourledger.ingest.players import fill_bios, register_players
@@ -31,7 +31,7 @@ from tourledger.operators.merge import keep_last
 from tourledger.scratch import checkpoint, materialize
 from tourledger.sources.documents import publish_parquet
 from tourledger.sources.pages import extract_archive_events, extract_ranking_rows, with_bio_items
-from tourledger.sources.scopes import Scope, describe, in_scopes, overlap, scopes_of
+from tourledger.sources.scopes import Scope, describe, in_scopes
 from tourledger.sources.store import Snapshot, Store
 from tourledger.sources.tables import ARCHIVE_PAGES, BIO_PAGES, PLAYERS, RANKING_PAGES, RANKINGS, TOURNAMENTS
 
@@ -95,13 +95,17 @@ def _newest_first_chunks(lists: Collection[Scope], chunk_weeks: int) -> list[lis
     return list(chunks.values())
 
 
+def _offered_lists(rows: DataFrame) -> frozenset[Scope]:
+    """The lists of some rows. All are offered by their type's index page, which bounds what is collected."""
+    return frozenset(map(tuple, rows.select(*LIST_KEY).distinct().collect()))
+
+
 def read_missing_weeks(
     store: Store, ranking_pages: DataFrame, ranking_types: Sequence[str] | None = None, max_weeks: int | None = None
 ) -> tuple[frozenset[Scope], DataFrame]:
     """The lists that the store lacks, and the rows of cells on all their pages."""
     pages, stored = (of_ranking_types(rows, ranking_types) for rows in (ranking_pages, store.read(RANKINGS)))
-    # One index page per type bounds what is collected here.
-    missing = frozenset(map(tuple, missing_weeks(pages, stored, max_weeks).drop("place").collect()))
+    missing = _offered_lists(missing_weeks(pages, stored, max_weeks))
     return missing, extract_ranking_rows(pages.where(in_scopes(RANKINGS, missing)))
 
 
@@ -130,7 +134,7 @@ def refresh_rankings(
     with store.locked():
         missing, rows = read_missing_weeks(store, ranking_pages, ranking_types, max_weeks)
         rows = materialize(rows.sortWithinPartitions("week_date"), "page-rows")
-        loaded = overlap(missing, scopes_of(RANKINGS, rows))
+        loaded = _offered_lists(rows)
         if failed := missing - loaded:
             logger.warning("%d weeks gave no rows and stay missing: %s", len(failed), describe(failed))
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.functions.columns import sum_of
+from tourledger.functions.columns import counted_from_one, sum_of
 from tourledger.operators.joins import lookup, union_all
 from tourledger.operators.ordering import top_per_group
 from tourledger.operators.partitioning import spread
@@ -77,12 +77,12 @@ def _build_tree(points: DataFrame, dimensions: int, cell_size: int) -> tuple[Dat
 
 
 def _cells_in_reach(queries: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
-    """Pair each query with the leaves, other than its own, whose box lies within its squared `reach`."""
+    """Walk down from the root, pairing each query with the other leaves whose box is within its squared `reach`."""
     query, low, high = F.col("query"), F.col("low"), F.col("high")
     gaps = (F.greatest(low[axis] - query[axis], query[axis] - high[axis], F.lit(0.0)) for axis in range(dimensions))
-    within_reach = sum_of(gap * gap for gap in gaps) <= F.col("reach") * (1 + _ROUNDING)
-    visits, open_cells = [], queries.withColumn("parent", F.lit(""))
-    for cells in levels:
+    within_reach = sum_of(gap**2 for gap in gaps) <= F.col("reach") * (1 + _ROUNDING)
+    visits, open_cells = [], queries.withColumn("parent", F.substring_index("own_cell", "/", 1))
+    for cells in levels[1:]:
         reached = open_cells.join(cells, "parent").where(within_reach)
         visits.append(reached.where("NOT crowded AND cell != own_cell").select(*queries.columns, "cell"))
         open_cells = reached.where("crowded").select(*queries.columns, F.col("cell").alias("parent"))
@@ -148,21 +148,21 @@ def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_size
     queries = leaves.where("place = 1").select(
         F.col("vector").alias("query"), F.col("cell").alias("own_cell"), unlimited.alias("reach"), "cell"
     )
-    at_home = materialize(_search(queries, leaves, wanted).groupBy("query", "own_cell").agg(_closest(wanted)), "nearby")
+    best = materialize(_search(queries, leaves, wanted).groupBy("query", "own_cell").agg(_closest(wanted)), "nearby")
 
-    reach = F.coalesce(F.get("found", count)["squared"], unlimited)
-    travellers = spread(at_home.select("query", "own_cell", reach.alias("reach")), "query")
-    abroad = _search(_cells_in_reach(travellers, levels, dimensions), leaves, wanted)
-    candidates = union_all([at_home.select("query", F.inline("found")), abroad])
-    best = candidates.groupBy(F.col("query").alias("vector")).agg(_closest(wanted))
+    if len(levels) > 1:
+        reach = F.coalesce(F.get("found", count)["squared"], unlimited)
+        travellers = spread(best.select("query", "own_cell", reach.alias("reach")), "query")
+        abroad = _search(_cells_in_reach(travellers, levels, dimensions), leaves, wanted)
+        best = union_all([best.select("query", F.inline("found")), abroad]).groupBy("query").agg(_closest(wanted))
 
     others = F.slice(F.filter("found", lambda other: other["id"] != F.col("id")), 1, count)
     return (
-        lookup(points, best, ["vector"])
+        lookup(points, best.withColumnRenamed("query", "vector"), ["vector"])
         .select("id", F.posexplode(others).alias("position", "other"))
         .select(
             "id",
-            (F.col("position") + 1).cast("bigint").alias("place"),
+            counted_from_one("position").alias("place"),
             F.col("other.id").alias("neighbour_id"),
             F.sqrt("other.squared").alias("distance"),
         )

@@ -36,13 +36,15 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnO
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first rows of the whole table, numbered in `place`. Only those few ever meet in one task."""
-    return rows.orderBy(*order).limit(limit).select("*", place_in(Window.orderBy(*order)))
+    first = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
+    return first.withColumn("place", F.monotonically_increasing_id() + 1)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows of each of a few, huge groups from 1, without sending a group to one task.
 
-    The rows are sorted into ranges, and each range learns how many rows of its group come before it.
+    The rows are sorted into ranges, and each range learns how many rows of its group come before it
+    from a window that has one row per range.
     """
     ranged = split_into_ranges(rows, [*group, *order])
     rows_before = sum_before("size", Window.partitionBy(*group).orderBy("range_no"))

@@ -14,7 +14,7 @@ from tourledger.operators.partitioning import spread
 from tourledger.plans.inputs import AS_OF, REFRESH_PLAYERS, REFRESH_SEASONS, load, snapshot
 from tourledger.scratch import scratch_path
 from tourledger.sources import pages
-from tourledger.sources.documents import publish_parquet, read_week_cache, write_week_cache
+from tourledger.sources.documents import read_week_cache, write_week_cache
 from tourledger.sources.tables import (
     ARCHIVE_PAGES,
     BIO_FEED,

@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join without sorting where every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Cut every top-k listing down before its shuffle, up to the longest listing served.
     "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
     # Unlike the legacy default, this encoding has statistics, so filters on time skip row groups.
