@@ -96,7 +96,9 @@ def _typed(rows: list[dict], feed: tables.Table, query: str) -> list[dict]:
 
 
 def extract_ranking_rows(folder: str) -> list[dict]:
-    cells = {"rank_text": ".rank", "player_name": ".player a span", "points_text": ".points", "move_text": ".pointsMove"}
+    cells = {
+        "rank_text": ".rank", "player_name": ".player a span", "points_text": ".points", "move_text": ".pointsMove"
+    }
     cells |= {"played_text": ".tourns", "dropping_text": ".drop", "next_best_text": ".best"}
     return [
         _only(page, "page_id", "ranking_type", "week_date")
@@ -194,7 +196,9 @@ def missing_weeks(folder: str) -> list[dict]:
     return [
         {"ranking_type": ranking_type, "week_date": week, "place": place}
         for ranking_type, page in _newest_indexes(folder).items()
-        for place, (_, week) in enumerate(sorted({(ranking_type, week) for week in _weeks(page)} - stored, reverse=True), start=1)
+        for place, (_, week) in enumerate(
+            sorted({(ranking_type, week) for week in _weeks(page)} - stored, reverse=True), start=1
+        )
     ]
 
 
@@ -243,12 +247,18 @@ def bootstrap_store(folder: str) -> list[dict]:
 
 def _pending_units(folder: str) -> set[tuple]:
     units = by_sql(folder, "pending_tournament_units")
-    return {(unit["season"], unit["tournament_type"]) for unit in units if unit["pending"] and 2015 <= unit["season"] <= 2025}
+    return {
+        (unit["season"], unit["tournament_type"])
+        for unit in units
+        if unit["pending"] and 2015 <= unit["season"] <= 2025
+    }
 
 
 def _page_events(folder: str) -> list[dict]:
     pending = _pending_units(folder)
-    events = [event for event in extract_archive_events(folder) if (event["season"], event["tournament_type"]) in pending]
+    events = [
+        event for event in extract_archive_events(folder) if (event["season"], event["tournament_type"]) in pending
+    ]
     return _typed(events, tables.EVENT_FEED, "normalize_event_rows")
 
 
@@ -268,12 +278,22 @@ def _generated_slug(player: dict) -> str:
 
 def resolve_player_slugs(folder: str) -> list[dict]:
     feed = sorted(read_table(folder, tables.RANKING_FEED), key=lambda row: (row["fetched_at"], row["row_id"]))
-    links = {link[2]: link[1] for row in feed if (link := re.search("/players/([^/]+)/([^/]+)/", row["player_href"] or ""))}
+    links = {
+        link[2]: link[1] for row in feed if (link := re.search("/players/([^/]+)/([^/]+)/", row["player_href"] or ""))
+    }
     rows = []
     for player in read_table(folder, tables.PLAYERS):
-        slugs = {"link": links.get(player["player_id"]), "stored": player["player_slug"], "generated": _generated_slug(player)}
+        slugs = {
+            "link": links.get(player["player_id"]),
+            "stored": player["player_slug"],
+            "generated": _generated_slug(player),
+        }
         source = next(filter(slugs.get, slugs), "generated")
-        rows.append(_only(player, "player_id") | {"generated_slug": slugs["generated"], "slug": slugs[source], "slug_source": source})
+        rows.append(
+            _only(player, "player_id") | {
+                "generated_slug": slugs["generated"], "slug": slugs[source], "slug_source": source
+            }
+        )
     return rows
 
 
@@ -287,7 +307,9 @@ def _due_slugs(folder: str) -> dict[str, str]:
 
 def bio_refresh_worklist(folder: str) -> list[dict]:
     slugs = _due_slugs(folder)
-    due = sorted((row for row in by_sql(folder, "best_ranks") if row["player_id"] in slugs), key=lambda row: row["player_id"])
+    due = sorted(
+        (row for row in by_sql(folder, "best_ranks") if row["player_id"] in slugs), key=lambda row: row["player_id"]
+    )
     due.sort(key=lambda row: row["best_rank_date"] or "", reverse=True)
     due.sort(key=lambda row: (row["best_rank"] is None, row["best_rank"]))
     return [
@@ -298,7 +320,10 @@ def bio_refresh_worklist(folder: str) -> list[dict]:
 
 def refresh_player_bios(folder: str) -> list[dict]:
     newest = {page["player_id"]: page for page in _oldest_first(folder, tables.BIO_PAGES)}
-    attempts = [row | {"bio_items": _bio_items(newest.get(row["player_id"], {"html": None}))} for row in bio_refresh_worklist(folder)]
+    attempts = [
+        row | {"bio_items": _bio_items(newest.get(row["player_id"], {"html": None}))}
+        for row in bio_refresh_worklist(folder)
+    ]
     players = {row["player_id"]: row | {"outcome": None} for row in read_table(folder, tables.PLAYERS)}
     for bio in _typed(attempts, tables.BIO_FEED, "parse_bio_fields"):
         player = players[bio["player_id"]]
@@ -311,7 +336,9 @@ def fetch_worklist(folder: str) -> list[dict]:
     weeks = [(row["ranking_type"], row["week_date"]) for row in missing_weeks(folder)]
     paths = {
         "ranking": {unit: "rankings/{}?rankRange=0-5000&dateWeek={}".format(*unit) for unit in weeks},
-        "archive": {unit: "scores/results-archive?year={}&tournamentType={}".format(*unit) for unit in _pending_units(folder)},
+        "archive": {
+            unit: "scores/results-archive?year={}&tournamentType={}".format(*unit) for unit in _pending_units(folder)
+        },
         "bio": {(player_id,): f"players/{slug}/{player_id}/overview" for player_id, slug in _due_slugs(folder).items()},
     }
     rows = []

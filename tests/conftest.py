@@ -8,15 +8,19 @@ from tests.odd_tables import write_odd_tables
 from tourledger.session import build_session
 from tourledger.sources.store import Store
 
+# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it gains.
+QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[4]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.buffer.pageSize": "1m",
             # No result may depend on the session's zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

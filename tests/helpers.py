@@ -57,6 +57,11 @@ def collected(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once the rows have been collected, as it was executed."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
@@ -92,11 +97,15 @@ def _without_floats(value):
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """The same rows, equally often, in any order; floats may differ by rounding."""
     got, wanted = (
-        Counter(map(_comparable, collected(rows) if isinstance(rows, DataFrame) else rows)) for rows in (actual, expected)
+        Counter(
+            map(_comparable, collected(rows) if isinstance(rows, DataFrame) else rows)
+        ) for rows in (actual, expected)
     )
     extra, missing = (
         sorted(rows.elements(), key=lambda row: repr(_without_floats(row))) for rows in (got - wanted, wanted - got)
     )
     different = [pair for pair in zip(extra, missing) if not _close(*pair)]
-    assert len(extra) == len(missing), f"{len(extra)} unexpected, as {extra[:2]}; {len(missing)} missing, as {missing[:2]}"
+    assert len(extra) == len(missing), (
+        f"{len(extra)} unexpected, as {extra[:2]}; {len(missing)} missing, as {missing[:2]}"
+    )
     assert not different, f"{len(different)} rows differ, as {different[0][0]} from {different[0][1]}"

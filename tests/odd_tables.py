@@ -4,6 +4,7 @@ import json
 import random
 from datetime import date, timedelta
 from html import escape
+from itertools import product
 from pathlib import Path
 from urllib.parse import quote
 
@@ -26,8 +27,12 @@ NEW_WEEKS = [str(date(2025, 6, 30) - timedelta(weeks=n)) for n in range(7)] + ["
 
 TYPES = ["singles", "singles", "doubles"]
 KINDS = ["gs", "atp", "ch", "fu", "fu", "GS", "cup"]
-NUMBERS = ["7", "7", "12", "T7", "7T", "1,204", "+3", "-4", " 7", f"{NBSP}8\n", "-", "--5", "12.5", "٣", "9" * 20, "", None]
-DATE_TEXTS = ["3 - 9 May, 2024", "3-9 May 2024 (final)", "28 April - 4 June, 2025", "30 December, 2023 - 5 January, 2024"]
+NUMBERS = [
+    "7", "7", "12", "T7", "7T", "1,204", "+3", "-4", " 7", f"{NBSP}8\n", "-", "--5", "12.5", "٣", "9" * 20, "", None
+]
+DATE_TEXTS = [
+    "3 - 9 May, 2024", "3-9 May 2024 (final)", "28 April - 4 June, 2025", "30 December, 2023 - 5 January, 2024"
+]
 DATE_TEXTS += [f" 1{NBSP}-\n 8  June,  2025", "10 - 16 June, 2024", "3 - 9 Sep, 2024", "30 - 31 February, 2025"]
 DATE_TEXTS += ["100 - 101 May, 2024", "3 – 9 May, 2024", "soon", "", None]
 BIO_TEXTS = {
@@ -52,10 +57,14 @@ RESULT_LINES = [
     '{"ok": null, "error": "a\\nb"}',
     '{"ok": "", "result": {"weeks_scraped": 3}}',
 ]
-OTHER_LINES = ['{"ok": true} x', '{"ok": true', "{'ok': true}", '{"OK": true}', '["ok"]', '{"a": {"ok": 1}}', " hm ", "", NBSP]
+OTHER_LINES = [
+    '{"ok": true} x', '{"ok": true', "{'ok': true}", '{"OK": true}', '["ok"]', '{"a": {"ok": 1}}', " hm ", "", NBSP
+]
 
 
 class _Maker(random.Random):
+    """Draws rows for each table; a value that is listed several times is that much likelier."""
+
     def pick(self, *values):
         return self.choice(values)
 
@@ -67,7 +76,9 @@ class _Maker(random.Random):
 
     def href(self):
         player = self.choice([*PLAYER_IDS[:12], "new1", "new2", "é"])
-        return self.pick(*[f"/en/players/{self.pick('one', 'one', 'two')}/{player}/overview"] * 7, "/en/players/x/p1", "", None)
+        return self.pick(
+            *[f"/en/players/{self.pick('one', 'one', 'two')}/{player}/overview"] * 7, "/en/players/x/p1", "", None
+        )
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.choices(rows, k=len(rows) // 8)
@@ -118,11 +129,15 @@ class _Maker(random.Random):
                 "tournament_name": self.pick("Open", "Cup", "Éclat", "", None),
                 "venue": self.pick("Here", None),
                 "country_code": self.pick("KEX", "kex", "ORW", None),
-                "start_date": self.pick(*[str(end - timedelta(days=days)) for days in (6, 6, 7, 0, -2)], "2024-05-03", None),
+                "start_date": self.pick(
+                    *[str(end - timedelta(days=days)) for days in (6, 6, 7, 0, -2)], "2024-05-03", None
+                ),
                 "end_date": self.pick(*[str(end)] * 7, "2024-02-30", None),
                 "singles_winner_id": self.pick(self.choice(ANY_IDS), self.choice(ANY_IDS), "p1", " p1", None),
                 "singles_winner_name": self.pick("Tor", "", None),
-                "doubles_winner_ids": self.pick(",", f" ,{NBSP}", ",,").join(self.some(ANY_IDS, self.pick(1, 1, 1, 3))) or None,
+                "doubles_winner_ids": self.pick(",", f" ,{NBSP}", ",,").join(
+                    self.some(ANY_IDS, self.pick(1, 1, 1, 3))
+                ) or None,
             }
             if row["season"] == 2022:
                 row["singles_winner_id"] = None
@@ -153,18 +168,28 @@ class _Maker(random.Random):
         }
 
     def bio(self) -> dict:
-        items = [{"item_label": label, "item_text": self.choice(BIO_TEXTS[label])} for label in self.some(list(BIO_TEXTS), 9)]
+        items = [
+            {"item_label": label, "item_text": self.choice(BIO_TEXTS[label])} for label in self.some(list(BIO_TEXTS), 9)
+        ]
         unlabelled = [{"item_label": None, "item_text": "x"}, None]
-        return {"player_id": self.choice(ANY_IDS), "bio_items": self.pick(items, items, items + unlabelled, unlabelled, None)}
+        return {
+            "player_id": self.choice(ANY_IDS),
+            "bio_items": self.pick(items, items, items + unlabelled, unlabelled, None),
+        }
 
     def query_string(self):
         def ids() -> str:
             return self.pick(",", "%2C", "+,%c2%a0").join(quote(name) for name in self.some(ANY_IDS, 4))
 
         pairs = [f"{name}={ids()}" for name in ("players", "players", "p", "%70layers", "ids", "ids", "player_ids")]
-        pairs += ["type=doubles", "type=Doubles", "axis=age", "axis=age", "metric=points", "players", "", "=", "ref=100%"]
+        pairs += [
+            "type=doubles", "type=Doubles", "axis=age", "axis=age", "metric=points", "players", "", "=", "ref=100%"
+        ]
         pairs += [f"range={self.pick('YTD', '3Y', '5Y', 'All', 'all', '')}", "p=p1%zz,%FF,%E2%82,%ED%A0%80,a=b"]
-        pairs += [f"titles={self.pick('FU,+gs,gs', 'ch', 'none', 'all', 'ALL', '')}", f"ranking_type={self.pick('doubles', 'mixed', '')}"]
+        pairs += [
+            f"titles={self.pick('FU,+gs,gs', 'ch', 'none', 'all', 'ALL', '')}",
+            f"ranking_type={self.pick('doubles', 'mixed', '')}",
+        ]
         pairs += [f"q={quote(self.pick('AN', 'ana', 'a', 'Él', 'bavund', 'a lee', 'бан', '.*', ' ', ''))}"] * 2
         return self.pick(*[self.pick("", "", "?", "??") + "&".join(self.some(pairs, 12))] * 9, None)
 
@@ -177,7 +202,9 @@ class _Maker(random.Random):
                 "request_id": request_id * 7919 % 900,
                 "requested_at": at(seconds, microseconds=self.pick(0, 0, 0, 1)),
                 "peer_ip": self.pick("192.0.2.1", "192.0.2.2", " 192.0.2.2", "", None),
-                "forwarded_for": self.pick(*["192.0.2.1"] * 12 * is_admin, f"{NBSP}192.0.2.3 , 192.0.2.9", " ,x", "", None),
+                "forwarded_for": self.pick(
+                    *["192.0.2.1"] * 12 * is_admin, f"{NBSP}192.0.2.3 , 192.0.2.9", " ,x", "", None
+                ),
                 "url_path": self.pick(*["/admin/jobs"] * 12, "/admin/dashboard") if is_admin else self.choice(paths),
                 "query_string": self.query_string(),
             }
@@ -190,14 +217,20 @@ class _Maker(random.Random):
                 "num_players": self.pick("10", "10", "501", "1e2", "null", "9" * 20),
                 "start_year": self.pick("1990", "2020", "2020", "2030", "1989"),
                 "end_year": self.pick("2020", "2020", "2020", "2030", '"2020"'),
-                "types": json.dumps(self.pick(["gs"], ["gs"], ["fu", "fu"], [], ["gs", None], ["gs", 1], "gs", [["gs"]])),
+                "types": json.dumps(
+                    self.pick(["gs"], ["gs"], ["fu", "fu"], [], ["gs", None], ["gs", 1], "gs", [["gs"]])
+                ),
             }
-            text = "{" + ", ".join(f'"{name}": {value}' for name, value in members.items() if self.random() < 0.93) + "}"
+            text = "{" + ", ".join(
+                f'"{name}": {value}' for name, value in members.items() if self.random() < 0.93
+            ) + "}"
             twice = '{"num_players": 0, "ranking_type": 1, ' + text[1:]
             yield {
                 "job_id": job_id * 100 - 300,
                 "job_type": self.pick(*["rankings", "tournaments", "tournaments", "players"] * 3, "Players"),
-                "params_json": self.pick(*[text] * 12, twice, f" {text}\n", text + "}", text[:-1], f"[{text}]", NBSP + text, None),
+                "params_json": self.pick(
+                    *[text] * 12, twice, f" {text}\n", text + "}", text[:-1], f"[{text}]", NBSP + text, None
+                ),
                 "started_at": at(job_id),
                 "completed_at": self.pick(*[at(hours=self.randrange(9))] * 6, None),
                 "exit_code": self.pick(0, 7, None),
@@ -215,7 +248,9 @@ class _Maker(random.Random):
                 }
 
     def element(self, tag: str, css_class: str, text: str | None) -> str:
-        opening = self.pick(f'{tag} class="x {css_class}"', f"{tag.upper()} CLASS='{css_class}'", f"{tag} class={css_class}")
+        opening = self.pick(
+            f'{tag} class="x {css_class}"', f"{tag.upper()} CLASS='{css_class}'", f"{tag} class={css_class}"
+        )
         return "" if text is None else f"<{opening}>&nbsp;<b>{escape(text)}</b>\n</{tag}>"
 
     def link(self, href: str | None, text: str | None) -> str:
@@ -234,8 +269,9 @@ class _Maker(random.Random):
         classes = {"rank_text": "rank", "points_text": "points", "move_text": "pointsMove", "played_text": "tourns"}
         rows = ""
         for cells in (self.ranking_cells() for _ in range(self.randrange(7))):
-            player = f'<td class="player"><span>2</span><img src=x>{self.link(cells["player_href"], cells["player_name"])}</td>'
-            rows += f'<tr class="lower-row">{player}{"".join(self.element("td", css, cells[cell]) for cell, css in classes.items())}</tr>'
+            link = self.link(cells["player_href"], cells["player_name"])
+            numbers = "".join(self.element("td", css, cells[cell]) for cell, css in classes.items())
+            rows += f'<tr class="lower-row"><td class="player"><span>2</span><img src=x>{link}</td>{numbers}</tr>'
         table = f'<table class="desktop-table"><thead><tr class="lower-row"></tr></thead><tbody>{rows}</tbody></table>'
         return self.page(table) | {"ranking_type": self.choice(TYPES), "week_date": self.choice(NEW_WEEKS + WEEKS[:1])}
 
@@ -249,11 +285,13 @@ class _Maker(random.Random):
         items = '<li class="promo">Tickets</li>'
         for event in (self.event() for _ in range(self.randrange(6))):
             info = f'<svg class="tour-flag"><use href="/s.svg#flag-{self.pick("kex", "ab1", "")}"></use></svg>'
-            info += "".join(self.element("span", *field) for field in zip(("name", "venue", "Date"), list(event.values())[2:]))
-            blocks = "".join(
-                f'<dl class="winner"><dt>{label}</dt><dd>{"".join(self.link(self.href(), name) for name in self.some("AB", 2))}</dd></dl>'
-                for label in self.some(["Singles Winner", "Doubles Winners", "Singles and Doubles", "singles"], 3)
+            info += "".join(
+                self.element("span", *field) for field in zip(("name", "venue", "Date"), list(event.values())[2:])
             )
+            blocks = ""
+            for label in self.some(["Singles Winner", "Doubles Winners", "Singles and Doubles", "singles"], 3):
+                links = "".join(self.link(self.href(), name) for name in self.some("AB", 2))
+                blocks += f'<dl class="winner"><dt>{label}</dt><dd>{links}</dd></dl>'
             items += f'<li><div class="tournament-info">{info}</div><div class="cta-holder">{blocks}</div></li>'
         unit = {name: value for name, value in self.event().items() if name in ("season", "tournament_type")}
         return self.page(f'<ul class="events">{items}</ul>') | unit
@@ -265,6 +303,17 @@ class _Maker(random.Random):
         return self.page(f'<div class="pd_content"><ul>{items}</ul></div>') | {"player_id": self.choice(ANY_IDS)}
 
 
+def _listing_requests() -> list[dict]:
+    """Every listing with each parameter at, beyond and outside its bounds."""
+    queries = ["limit=500", "limit=501", "limit=5001", "limit=", "limit=+7+", "limit=1.5", f"limit={'9' * 25}"]
+    queries += ["year=2024", "year=last", "has_bio=TRUE", "has_bio=maybe", "latest_only=", "latest_only=off"]
+    asked = product(["/players", "/rankings/stored", "/tournaments"], queries)
+    return [
+        {"request_id": request_id, "requested_at": at(), "url_path": path, "query_string": query}
+        for request_id, (path, query) in enumerate(asked, start=1000)
+    ]
+
+
 def _numbered(pages: list[dict]) -> list[dict]:
     return [page | {"page_id": page_id} for page_id, page in enumerate(pages)]
 
@@ -279,10 +328,13 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         (tables.RANKING_FEED, make.feed(400, make.ranking_cells)),
         (tables.EVENT_FEED, make.feed(300, make.event)),
         (tables.BIO_FEED, make.feed(120, make.bio)),
-        (tables.WEB_REQUESTS, make.with_copies(list(make.requests()))),
+        (tables.WEB_REQUESTS, make.with_copies(list(make.requests())) + _listing_requests()),
         (tables.JOB_RUNS, make.job_runs()),
         (tables.JOB_LINES, make.with_copies(list(make.job_lines()))),
-        (tables.RANKING_PAGES, _numbered([make.ranking_page() for _ in range(40)] + [make.index_page() for _ in range(12)])),
+        (
+            tables.RANKING_PAGES,
+            _numbered([make.ranking_page() for _ in range(40)] + [make.index_page() for _ in range(12)]),
+        ),
         (tables.ARCHIVE_PAGES, _numbered([make.archive_page() for _ in range(40)])),
         (tables.BIO_PAGES, _numbered([make.bio_page() for _ in range(50)])),
     ]

@@ -72,7 +72,8 @@ def test_points_quantile_estimates(spark, folder, dated):
         assert row["value_count"] == len(values)
         for percent in (50, 90, 99):
             value, position, slack = row[f"points_p{percent}"], percent / 100 * len(values), 0.001 * len(values) + 1
-            assert value in values and bisect_left(values, value) - slack <= position <= bisect_right(values, value) + slack
+            assert value in values
+            assert bisect_left(values, value) - slack <= position <= bisect_right(values, value) + slack
 
 
 def test_popular_player_estimates(spark, folder):
@@ -89,14 +90,18 @@ def test_similar_careers_are_the_true_nearest(spark, folder, vectors):
     expected = [
         {"player_id": player, "place": place + 1, "neighbour_id": other, "vector_distance": distance}
         for player, own in vectors.items()
-        for place, (distance, other) in enumerate(sorted((math.dist(own, vectors[p]), p) for p in vectors if p != player)[:5])
+        for place, (distance, other) in enumerate(
+            sorted((math.dist(own, vectors[p]), p) for p in vectors if p != player)[:5]
+        )
     ]
     assert_same_rows(predictions.similar_careers(spark, folder), expected)
 
 
 def test_clusters_are_tight_and_their_centres_are_written(spark, folder, vectors, tmp_path):
     rows = collected(predictions.career_shape_clusters(spark, folder, str(tmp_path)))
-    points, labels = np.array([vectors[row["player_id"]] for row in rows]), np.array([row["cluster_no"] for row in rows])
+    points, labels = np.array([vectors[row["player_id"]] for row in rows]), np.array(
+        [row["cluster_no"] for row in rows]
+    )
     assert len(rows) == len(vectors) and np.allclose(points, [row["career_vector"] for row in rows])
     means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(6)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)
@@ -121,10 +126,14 @@ def test_the_peak_forecast_beats_repeating_the_peak_without_seeing_the_future(sp
     assert forecast.scores == pytest.approx({"model_rmse": model, "baseline_rmse": baseline})
     assert model <= 0.9 * baseline
 
-    blind = next_season.forecast_peak_points(rankings.where("week_date < '2024'"), players, 2023, str(tmp_path / "blind"))
+    blind = next_season.forecast_peak_points(
+        rankings.where("week_date < '2024'"), players, 2023, str(tmp_path / "blind")
+    )
     assert_same_rows(blind.predictions, forecast.predictions)
     saved = next_season.Model.load(str(tmp_path / "model"))
-    assert next_season.score_season(saved, next_season.peak_examples(rankings, players), 2024).first().prediction is not None
+    assert next_season.score_season(
+        saved, next_season.peak_examples(rankings, players), 2024
+    ).first().prediction is not None
 
 
 def test_title_chances_rank_and_count_winners_without_seeing_the_future(spark, folder, tmp_path):
@@ -132,7 +141,9 @@ def test_title_chances_rank_and_count_winners_without_seeing_the_future(spark, f
     forecast = next_season.predict_title_winners(rankings, tournaments, players, 2023, str(tmp_path / "model"))
     winners = {row["singles_winner_id"] for row in read_table(folder, TOURNAMENTS) if row["season"] == 2024}
     rows = collected(forecast.predictions)
-    chances, won = np.array([row["title_probability"] for row in rows]), np.array([row["player_id"] in winners for row in rows])
+    chances, won = np.array([row["title_probability"] for row in rows]), np.array(
+        [row["player_id"] in winners for row in rows]
+    )
     area = np.mean(np.sign(chances[won][:, None] - chances[~won]) / 2 + 0.5)
     assert forecast.scores["area_under_roc"] == pytest.approx(area) and area >= 0.8
     assert 0.5 <= chances.mean() / won.mean() <= 2
@@ -160,7 +171,11 @@ def test_suggestions_are_new_to_each_visitor_and_beat_popularity(spark, folder):
         offered[row["client_key"]].add(row["player_id"])
     assert set(offered) == set(before)
     assert all(len(offered[client] & set(audience) - before[client]) == 5 for client in before)
-    baseline = {client: [player for player in popular if player not in charted][:5] for client, charted in before.items()}
+    baseline = {
+        client: [player for player in popular if player not in charted][:5] for client, charted in before.items()
+    }
     assert result.baseline_hits == sum(bool(after[client].intersection(baseline[client])) for client in before)
     assert result.model_hits == sum(bool(after[client] & offered[client]) for client in before) >= result.baseline_hits
-    assert_same_rows(suggestions.recommend_comparisons(log.where(log.requested_at < cutoff), players, cutoff).rows, result.rows)
+    assert_same_rows(
+        suggestions.recommend_comparisons(log.where(log.requested_at < cutoff), players, cutoff).rows, result.rows
+    )

@@ -2,8 +2,10 @@
 
 import json
 import random
+import re
 from datetime import date, datetime
 from fractions import Fraction
+from itertools import product
 from urllib.parse import parse_qsl
 
 import pyarrow as pa
@@ -21,7 +23,9 @@ HREF = "https://tour.example/en/players/ana-lee/a1b2/overview"
 EXAMPLES = {
     text.trimmed: {f"{NBSP}\n a b\N{IDEOGRAPHIC SPACE}": "a b", "\x1fa": "\x1fa", " ": ""},
     text.comma_pieces: {f" a b ,,{NBSP}, c,a b,": ["a b", "c", "a b"], "": []},
-    numbers.parse_count: {"1,234": 1234, "T5": 5, " +12 ": 12, "-3": -3, "-": None, "--5": None, "12.5": None, "9" * 19: None},
+    numbers.parse_count: {
+        "1,234": 1234, "T5": 5, " +12 ": 12, "-3": -3, "-": None, "--5": None, "12.5": None, "9" * 19: None
+    },
     numbers.parse_rank: {"7": 7, "T7": 7, "7T": 7, "1,204": None, "+3": None, " 7": None, "7\n": None, "": None},
     numbers.size_text: {1023: "1023 B", 1280: "1.2 KB", 1792: "1.8 KB", 1024**2: "1.0 MB", 5 * 1024**4: "5120.0 GB"},
     dates.valid_date: {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024-2-9": None, "2024-02-09\n": None},
@@ -51,6 +55,27 @@ def test_rule_on_examples(spark, settings, rule, ansi):
     assert evaluate(spark, rule("x"), examples) == list(examples.values())
 
 
+def test_date_checks_agree_with_the_calendar(spark):
+    def is_real(text: str) -> bool:
+        try:
+            return date.fromisoformat(text).isoformat() == text
+        except ValueError:
+            return False
+
+    years = ("0000", "0001", "0999", "1900", "2000", "2023", "2024", "9999")
+    texts = [f"{year}-{month:02}-{day:02}" for year in years for month in range(14) for day in range(33)]
+    texts += ["2024-01-01 ", " 2024-01-01", "2024-01-1T", "2024-01-01\n", "+2024-1-01", "2024.01.01", "٢٠٢٤-01-01", ""]
+    checks = F.array(dates.is_valid_date("x"), dates.valid_date("x").isNotNull())
+    assert evaluate(spark, checks, texts) == [[is_real(text)] * 2 for text in texts]
+
+
+def test_counts_agree_with_cleaning_the_cell_step_by_step(spark):
+    cells = ["".join(letters) for size in range(6) for letters in product(f"1,T+-{NBSP}", repeat=size)]
+    cleaned = (cell.strip().replace(",", "").replace("T", "") for cell in cells)
+    expected = [int(rest) if re.fullmatch("[+-]?1+", rest) else None for rest in cleaned]
+    assert evaluate(spark, numbers.parse_count("x"), cells) == expected
+
+
 def test_event_dates_in_all_spellings(spark):
     examples = {
         "10 - 16 January, 2024": ["2024-01-10", "2024-01-16"],
@@ -113,5 +138,7 @@ def test_json_objects_agree_with_the_standard_library(spark):
 
     whole = '{"a": [1, -2.5e3, {"b": null}], "a": "x\\u00e9\\n", "c": true} '
     damage = ["", "", ",", "]", "}", "{", '"', "'", "0", "NaN", "\\", "\t", " ", "/**/", "+", ".", ",1", "\x00"]
-    documents = [whole[:at_] + piece + whole[at_ + cut :] for at_ in range(len(whole)) for piece in damage for cut in (0, 1)]
+    documents = [
+        whole[:at_] + piece + whole[at_ + cut :] for at_ in range(len(whole)) for piece in damage for cut in (0, 1)
+    ]
     assert dict(zip(documents, evaluate(spark, is_json_object("x"), documents))) == {d: is_object(d) for d in documents}

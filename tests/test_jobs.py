@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, at, frame, read_table, small_frame, write_table
+from tests.helpers import assert_same_rows, at, collected, frame, read_table, small_frame, write_table
 from tourledger.cli import main
 from tourledger.ingest.worklists import SeasonRange
 from tourledger.jobs import feeds, refresh, reports
@@ -70,7 +70,9 @@ def test_a_second_tournament_refresh_skips_what_the_first_completed(spark, store
 
 def test_the_cooldown_moves_a_bio_refresh_on_to_the_next_player(spark, store):
     with store.transaction() as transaction:
-        transaction.overwrite(PLAYERS, frame(spark, PLAYERS, [{"player_id": "a"}, {"player_id": "b", "country": "Here"}]))
+        transaction.overwrite(
+            PLAYERS, frame(spark, PLAYERS, [{"player_id": "a"}, {"player_id": "b", "country": "Here"}])
+        )
     html = "<div class=pd_content><li><span>Country</span><span>There</span><li><span>Height</span><span>(180cm)"
     pages = frame(spark, tables.BIO_PAGES, [{"page_id": 1, "player_id": "b", "fetched_at": at(), "html": html}])
     assert [refresh.refresh_player_bios(store, pages, 1, at(days=day)).players_updated for day in (0, 1)] == [0, 1]
@@ -97,9 +99,13 @@ def test_the_week_cache_expires_and_forgives_bad_documents(spark, tmp_path):
         return [row.week_date for row in documents.read_week_cache(spark, str(tmp_path), at() + age).collect()]
 
     assert served(timedelta(0)) == []
-    documents.write_week_cache(small_frame(spark, "ranking_type fetched_at weeks", [("singles", at(), ["b", "a"])]), str(tmp_path))
+    documents.write_week_cache(
+        small_frame(spark, "ranking_type fetched_at weeks", [("singles", at(), ["b", "a"])]), str(tmp_path)
+    )
     (written,) = edition(spark, tmp_path).rglob("*.json")
-    assert json.loads(written.read_text()) == {"ranking_type": "singles", "fetched_at": at().timestamp(), "dates": ["b", "a"]}
+    assert json.loads(written.read_text()) == {
+        "ranking_type": "singles", "fetched_at": at().timestamp(), "dates": ["b", "a"]
+    }
     # Deliberately cut off for the test.
     written.with_name("broken.json").write_text(written.read_text()[:-3])
     assert served(timedelta(hours=12)) == ["b", "a"]
@@ -109,13 +115,19 @@ def test_the_week_cache_expires_and_forgives_bad_documents(spark, tmp_path):
 def test_an_export_round_trips_and_replaces_the_one_before(spark, folders, tmp_path):
     for name in ("sample", "odd"):
         listings.export_histories_json(spark, folders[name], str(tmp_path))
-    lines = [line for path in edition(spark, tmp_path).glob("ranking_type=*/*.txt") for line in path.read_bytes().splitlines()]
+    lines = [
+        line
+        for path in edition(spark, tmp_path).glob("ranking_type=*/*.txt")
+        for line in path.read_bytes().splitlines()
+    ]
     with_id = [row for row in read_table(folders["odd"], RANKINGS) if row["player_id"] is not None]
     assert_same_rows([row for line in lines for row in json.loads(line)], with_id)
 
 
 def test_reports_note_absent_and_empty_tables_and_go_on(spark, tmp_path):
-    write_table(tmp_path, PLAYERS, [{"player_id": str(n), "country": "Kethmark", "height_cm": 180} for n in range(1200)])
+    write_table(
+        tmp_path, PLAYERS, [{"player_id": str(n), "country": "Kethmark", "height_cm": 180} for n in range(1200)]
+    )
     write_table(tmp_path, TOURNAMENTS, [])
     snapshot = Snapshot.of_folder(spark, str(tmp_path))
 
@@ -149,7 +161,31 @@ def test_commands_build_a_store_and_query_it(spark, command, store, folders, tmp
     assert command("stream", "bios", *data)[0] == 0
     assert command("audit", "--out", str(tmp_path / "audit"))[1]["result"]["ranking_bad_date"] > 0
     _, line = command("query", "truncated_lists", "--data", store.root, "--out", str(tmp_path / "lists"))
-    assert spark.read.parquet(line["result"]["written"]).count() == len(brute_force.by_sql(folders["odd"], "truncated_lists")) + 2
+    assert spark.read.parquet(line["result"]["written"]).count() == len(
+        brute_force.by_sql(folders["odd"], "truncated_lists")
+    ) + 2
+
+
+def test_commands_that_maintain_and_describe_a_store(spark, command, store, folders, tmp_path):
+    data, now = ("--data", folders["odd"]), ("--now", AS_OF.isoformat())
+    store.adopt(folders["odd"])
+    site = ("--site", "https://tour.example/en/", "--since", "2015")
+    _, line = command("worklist", *data, *now, *site, "--out", str(tmp_path / "work"))
+    assert_same_rows(spark.read.parquet(line["result"]["written"]), brute_force.fetch_worklist(folders["odd"]))
+
+    assert command("upsert", "bios", *data)[0] == 0
+    patched = collected(store.read(PLAYERS))
+    assert len(command("compact")[1]["result"]["unused_folders"]) == 1
+    assert_same_rows(store.read(PLAYERS), patched)
+    for name in ("summary", "report", "export"):
+        assert command(name, "--out", str(tmp_path / name))[0] == 0 and (tmp_path / name).exists()
+
+
+def test_a_query_takes_parameters_from_the_command_line(spark, command, folders, tmp_path):
+    params = ("--params", '{"ranking_types": ["doubles"], "limit": 3}')
+    _, line = command("query", "latest_standings", "--data", folders["odd"], *params, "--out", str(tmp_path / "top"))
+    top = spark.read.parquet(line["result"]["written"]).select("ranking_type", "place")
+    assert sorted(top.collect()) == [("doubles", 1), ("doubles", 2), ("doubles", 3)]
 
 
 @pytest.mark.parametrize(

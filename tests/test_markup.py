@@ -40,7 +40,9 @@ def test_deep_nesting_needs_no_recursion():
     assert parse("<div>" * 50_000 + "<i>deep").text_of(selector("div i")) == "deep"
 
 
-FRAGMENTS = ["<", ">", "</", "/>", "<!--", "-->", "<![", "<tr", "<li>", "<svg", "<script>", "=", '"', "'", "&#", "9" * 5000]
+FRAGMENTS = [
+    "<", ">", "</", "/>", "<!--", "-->", "<![", "<tr", "<li>", "<svg", "<script>", "=", '"', "'", "&#", "9" * 5000
+]
 
 
 @settings(database=None, deadline=None, max_examples=500)

@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance, throttled
-from tests.helpers import assert_same_rows, at, collected, small_frame
+from tests.helpers import assert_same_rows, at, collected, plan_of, small_frame
 from tourledger.operators import graphs, joins
 from tourledger.operators.joins import asof_join, lookup
-from tourledger.operators.merge import upsert
+from tourledger.operators.merge import keep_last, upsert
 from tourledger.operators.neighbours import nearest_neighbours
-from tourledger.operators.ordering import accumulate, exact_quantile, number_rows, value_runs
+from tourledger.operators.ordering import accumulate, exact_quantile, number_rows, running_total, top_rows, value_runs
 from tourledger.operators.text_joins import near_text_pairs, substring_join
 from tourledger.operators.throttle import RateLimit, admit_requests
 
@@ -41,13 +41,27 @@ def test_lookup_lets_a_hot_key_be_split_against_a_grouped_table(spark, settings)
     rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, 0, id) AS key")
     joined = lookup(rows, rows.groupBy("key").count(), ["key"]).selectExpr("count(id + count)", "max(id)")
     assert tuple(joined.collect()[0]) == (60_000, 59_999)
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(joined)
+
+
+def test_only_a_table_within_the_bound_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    plans = [plan_of(spark.range(100).join(joins.broadcast_if_small(spark.range(size)), "id")) for size in (10, 11)]
+    assert ["Broadcast" in plan for plan in plans] == [True, False]
+
+
+def test_a_hot_key_is_reduced_before_its_shuffle(spark):
+    newest = keep_last(spark.range(1000, numPartitions=4).withColumn("key", F.col("id") % 2), ["key"], ["id"])
+    assert "row_number(), 1, Partial" in plan_of(newest)
+    assert tuples(newest) == [(998, 0), (999, 1)]
 
 
 def test_asof_join_finds_both_neighbours(spark, rng):
     series = {(rng.choice("ab"), rng.randrange(5, 40)) for _ in range(20)}
     rows = [(n, rng.choice("aaabc"), rng.choice([*range(45), None])) for n in range(400)]
-    joined = asof_join(small_frame(spark, "n key day", rows), small_frame(spark, "key day", list(series)), ["key"], "day")
+    joined = asof_join(
+        small_frame(spark, "n key day", rows), small_frame(spark, "key day", list(series)), ["key"], "day"
+    )
 
     def expected(n, key, day):
         days = [other for owner, other in series if owner == key and day is not None]
@@ -58,7 +72,9 @@ def test_asof_join_finds_both_neighbours(spark, rng):
 
 def test_upsert_replaces_whole_rows_and_matches_null_keys(spark):
     stored = small_frame(spark, "key value", [("a", 1), ("b", 2), ("c", None), (None, 4)])
-    incoming = small_frame(spark, "key value n", [("a", 5, 2), ("a", 9, 1), ("c", None, 1), (None, None, 1), ("d", None, 1)])
+    incoming = small_frame(
+        spark, "key value n", [("a", 5, 2), ("a", 9, 1), ("c", None, 1), (None, None, 1), ("d", None, 1)]
+    )
     assert set(map(tuple, upsert(stored, incoming, ["key"], ["n"]).collect())) == {
         ("a", 5, "updated"),
         ("b", 2, "kept"),
@@ -75,9 +91,22 @@ def test_numbering_runs_across_partitions_and_through_a_huge_tie(spark, rng):
     assert tuples(numbered) == [(*row, place) for _, group in groups for place, row in enumerate(group, start=1)]
 
 
+def test_top_rows_keep_their_places_under_a_later_filter(spark):
+    top = top_rows(spark.range(100, numPartitions=7), [F.desc("id")], 4)
+    assert tuples(top.where("id % 2 = 0")) == [(96, 4), (98, 2)]
+
+
+def test_a_running_total_is_carried_across_partitions(spark, rng):
+    changes = [rng.randint(-5, 5) for _ in range(300)]
+    totals = running_total(small_frame(spark, "n change", list(enumerate(changes))), ["n"], "change", "so_far")
+    assert tuples(totals) == [(n, change, sum(changes[:n])) for n, change in enumerate(changes)]
+
+
 def test_quantiles_are_exact_across_bands(spark, rng):
     values = [rng.choice([3, rng.randrange(-400_000, 400_000)]) for _ in range(302)]
-    histogram = small_frame(spark, "g value", [(1, v) for v in values]).groupBy("g", "value").agg(F.count("*").alias("frequency"))
+    histogram = small_frame(spark, "g value", [(1, v) for v in values]).groupBy("g", "value").agg(
+        F.count("*").alias("frequency")
+    )
     shares = (0.0, 0.1, 0.25, 0.5, 0.99, 1.0)
     found = accumulate(histogram, ["g"], "value").select(*(exact_quantile("value", share) for share in shares)).first()
     assert list(found) == pytest.approx(np.quantile(values, shares))
@@ -99,7 +128,9 @@ def words(rng, count: int, longest: int) -> list[str]:
 
 def test_substring_join_finds_each_pair_once(spark, rng):
     texts, terms = words(rng, 80, 12), words(rng, 80, 6)
-    joined = substring_join(small_frame(spark, "text", list(zip(texts))), "text", small_frame(spark, "term", list(zip(terms))))
+    joined = substring_join(
+        small_frame(spark, "text", list(zip(texts))), "text", small_frame(spark, "term", list(zip(terms)))
+    )
     assert tuples(joined) == [(text, term) for text in texts for term in terms if term in text]
 
 
@@ -112,7 +143,9 @@ def test_near_text_pairs_misses_none_in_one_crowded_block(spark, rng):
 
 @pytest.mark.parametrize("limit", [1, 3, 10])
 def test_rate_limit_matches_a_plain_replay(spark, rng, limit):
-    seconds = [rng.choice([rng.randrange(2000), 500 + rng.randrange(120), 700, 900 + rng.random() * 50]) for _ in range(1500)]
+    seconds = [
+        rng.choice([rng.randrange(2000), 500 + rng.randrange(120), 700, 900 + rng.random() * 50]) for _ in range(1500)
+    ]
     rows = [(n, rng.choice("aaab"), at(second)) for n, second in enumerate(seconds)]
     requests = small_frame(spark, "request_id client_key requested_at", rows)
     window = timedelta(seconds=10)
@@ -131,8 +164,30 @@ def test_nearest_sources_along_a_chain_prefer_the_least_on_a_tie(spark):
     assert tuples(reached) == [(n, min(n, 8 - n), 0 if n <= 4 else 8) for n in range(9)]
 
 
+@pytest.mark.parametrize("links_per_block", [1, 25, 10_000])
+def test_graph_results_do_not_depend_on_what_a_task_holds(spark, rng, settings, monkeypatch, links_per_block):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(links_per_block)})
+    monkeypatch.setattr(graphs, "_BATCHES_PER_BLOCK", 1)
+    edges = [tuple(rng.sample(range(150), 2)) for _ in range(130)]
+    hops = np.where(np.eye(150), 0, np.inf)
+    for a, b in edges:
+        hops[a, b] = hops[b, a] = 1
+    for via in range(150):
+        hops = np.minimum(hops, hops[:, [via]] + hops[via])
+
+    edge_rows, sources = small_frame(spark, "a b", edges), range(0, 150, 10)
+    nearest = ((node, *min((hops[node, source], source) for source in sources)) for node in range(150))
+    reached = graphs.nearest_sources(small_frame(spark, "node", list(zip(sources))), edge_rows)
+    assert tuples(reached) == [row for row in nearest if row[1] < np.inf]
+    component = dict(tuples(graphs.connected_components(edge_rows)))
+    assert set(component) == {node for edge in edges for node in edge}
+    assert all((component[a] == component[b]) == (hops[a, b] < np.inf) for a, b in combinations(component, 2))
+
+
 def test_pagerank_is_the_same_without_a_broadcast(spark, rng, monkeypatch):
-    members = small_frame(spark, "group_id node", list({(rng.randrange(30), rng.choice("aaabcdefg")) for _ in range(90)}))
+    members = small_frame(
+        spark, "group_id node", list({(rng.randrange(30), rng.choice("aaabcdefg")) for _ in range(90)})
+    )
     with_broadcast = collected(graphs.group_pagerank(members, 3, 0.85))
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert_same_rows(graphs.group_pagerank(members, 3, 0.85), with_broadcast)
@@ -149,6 +204,8 @@ def test_nearest_neighbours_are_exact_among_clumps_and_copies(spark, rng):
     expected = [
         (n, place, other)
         for n, here in points
-        for place, (_, other) in enumerate(sorted((math.dist(here, there), m) for m, there in points if m != n)[:3], start=1)
+        for place, (_, other) in enumerate(
+            sorted((math.dist(here, there), m) for m, there in points if m != n)[:3], start=1
+        )
     ]
     assert tuples(found.drop("distance")) == expected

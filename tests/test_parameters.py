@@ -3,21 +3,20 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import by_sql
-from tests.helpers import assert_same_rows, collected, frame
-from tourledger.analytics import charts, lookups, standings
+from tests.helpers import assert_same_rows, collected, frame, plan_of
+from tourledger.analytics import charts, lookups, requests, standings
 from tourledger.analytics.charts import ChartView
 from tourledger.ingest.worklists import SeasonRange
 from tourledger.jobs.refresh import refresh_rankings
+from tourledger.operators import joins
 from tourledger.operators.throttle import RateLimit
 from tourledger.plans.catalog import all_queries
 from tourledger.plans.inputs import AS_OF, load
-from tourledger.sources.tables import PLAYERS, RANKINGS, STORED_TABLES, TOURNAMENTS
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tourledger.sources import scopes
+from tourledger.sources.tables import PLAYERS, RANKINGS, STORED_TABLES, TOURNAMENTS, WEB_REQUESTS
 
 
 @pytest.mark.parametrize(
@@ -56,16 +55,27 @@ def test_bad_parameters_are_rejected_before_any_work(spark, call):
     ],
 )
 def test_titles_attach_only_within_the_line_that_is_shown(spark, view, expected):
-    weeks = [("a", "2024-07-01", 9, 10), ("a", "2024-07-08", None, 20), ("a", "2024-07-15", 7, None), ("b", "2024-07-22", 1, 1)]
-    finals = [("too early", "ch", "06-30"), ("on the day", "ch", "07-01"), ("small", "fu", "07-07"), ("big", "gs", "07-14")]
-    rankings = [dict(zip(("player_id", "week_date", "player_rank", "points"), week), ranking_type="singles") for week in weeks]
+    weeks = [
+        ("a", "2024-07-01", 9, 10),
+        ("a", "2024-07-08", None, 20),
+        ("a", "2024-07-15", 7, None),
+        ("b", "2024-07-22", 1, 1),
+    ]
+    finals = [
+        ("too early", "ch", "06-30"), ("on the day", "ch", "07-01"), ("small", "fu", "07-07"), ("big", "gs", "07-14")
+    ]
+    rankings = [
+        dict(zip(("player_id", "week_date", "player_rank", "points"), week), ranking_type="singles") for week in weeks
+    ]
     tournaments = [
         {"tournament_name": name, "tournament_type": kind, "end_date": f"2024-{day}", "singles_winner_id": "a"}
         for name, kind, day in [*finals, ("too late", "gs", "07-16")]
     ]
     players = [{"player_id": "a", "birthdate": "2000/01/01"}, {"player_id": "b"}]
     tables = (frame(spark, table, rows) for table, rows in zip(STORED_TABLES, (rankings, players, tournaments)))
-    assert {row["week_date"]: row["title_names"] for row in collected(charts.career_chart(*tables, view, AS_OF))} == expected
+    assert {
+        row["week_date"]: row["title_names"] for row in collected(charts.career_chart(*tables, view, AS_OF))
+    } == expected
 
 
 def test_a_limit_keeps_the_first_places_of_the_full_standings(spark, folders):
@@ -79,21 +89,62 @@ def test_single_requests_for_players_and_histories(spark):
     players = frame(spark, PLAYERS, [{"player_id": name, "country": country} for name, country in countries.items()])
     assert [row.player_id for row in lookups.filter_players(players, "mark$", True, 2).collect()] == ["b", "c"]
     assert [row.player_id for row in lookups.players_by_ids(players, ["d", "x", "a", "d"]).collect()] == ["d", "a", "d"]
-    rows = [dict(zip(RANKINGS.key, row.split())) for row in ("singles w2 a", "singles w1 a", "doubles w1 a", "singles w1 b")]
+    rows = [
+        dict(zip(RANKINGS.key, row.split())) for row in ("singles w2 a", "singles w1 a", "doubles w1 a", "singles w1 b")
+    ]
     history = lookups.player_histories(frame(spark, RANKINGS, rows), "singles", ["a"])
     assert sorted((row.place, row.week_date) for row in history.collect()) == [(1, "w1"), (2, "w2")]
 
 
+def test_a_shared_link_opens_the_same_chart(spark, folders):
+    links = requests.parse_share_links(WEB_REQUESTS.load(spark, folders["odd"])).drop("range_pinned")
+    shared = links.select("request_id", F.lit("/").alias("url_path"), requests.share_query().alias("query_string"))
+    assert_same_rows(requests.parse_share_links(shared).drop("range_pinned"), links)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "earliest_rankings",
+        "season_end_standings",
+        "weekly_rank_movers",
+        "latest_standings",
+        "publish_store",
+        "upsert_tournaments",
+        "stream_player_registry",
+        "stream_title_markers",
+        "stream_visitor_sessions",
+    ],
+)
+def test_results_are_the_same_beyond_the_bounds_for_broadcasts_and_scopes(spark, folders, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(scopes, "MAX_SCOPES", 1)
+    assert_same_rows(all_queries()[name](spark, folders["odd"]), by_sql(folders["odd"], name))
+
+
+def test_a_date_range_reaches_the_scan(spark, folders, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    assert "GreaterThanOrEqual(week_date,2020-07-02)" in plan_of(all_queries()["career_series"](spark, folders["odd"]))
+
+
+def test_title_names_are_gathered_only_for_a_chart_that_lists_them(spark, folders):
+    assert "collect_list" not in plan_of(all_queries()["career_chart_by_age"](spark, folders["odd"]))
+
+
 def test_filters_and_columns_reach_the_scan(spark, folders, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
-    chart = plan_of(charts.career_chart(*load(spark, folders["odd"], *STORED_TABLES), ChartView(player_ids=["p1"]), AS_OF))
+    chart = plan_of(
+        charts.career_chart(*load(spark, folders["odd"], *STORED_TABLES), ChartView(player_ids=["p1"]), AS_OF)
+    )
     assert "EqualTo(ranking_type,singles)" in chart and "EqualTo(player_id,p1)" in chart
     assert "next_best" not in chart and "coach" not in chart
     assert "EqualTo(season,2024)" in plan_of(lookups.filter_tournaments(TOURNAMENTS.load(spark, folders["odd"]), 2024))
 
 
 @pytest.mark.parametrize(
-    "name", ["career_chart", "shared_link_charts", "search_term_matches", "compared_players_head_to_head", "rerank_by_points"]
+    "name", [
+        "career_chart", "shared_link_charts", "search_term_matches", "compared_players_head_to_head", "rerank_by_points"
+    ]
 )
 def test_hard_joins_are_equality_joins_without_python(spark, folders, as_on_a_cluster, name):
     plan = plan_of(all_queries()[name](spark, folders["odd"]))
@@ -101,4 +152,6 @@ def test_hard_joins_are_equality_joins_without_python(spark, folders, as_on_a_cl
 
 
 def test_top_lists_are_cut_before_their_shuffle(spark, folders):
-    assert "row_number(), 5000, Partial" in plan_of(standings.earliest_rankings(RANKINGS.load(spark, folders["odd"]), limit=5000))
+    assert "row_number(), 5000, Partial" in plan_of(
+        standings.earliest_rankings(RANKINGS.load(spark, folders["odd"]), limit=5000)
+    )

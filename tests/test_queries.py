@@ -1,6 +1,7 @@
 """Every ready-made query against its equivalent SQL or a brute-force version, on three sets of tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -31,8 +32,12 @@ def results(request, spark, folders):
     """Start all selected cases at once; on tables this small, one query alone leaves Spark mostly idle."""
     selected = [item for item in request.session.items if item.originalname == "test_query_gives_the_expected_rows"]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+
+    def run(name: str, tables: str):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(lambda name, tables: QUERIES[name](spark, folders[tables]).toArrow(), *case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -51,3 +56,8 @@ def test_query_gives_the_expected_rows(results, folders, name, tables):
 
 def test_every_sql_file_states_a_query():
     assert set(SQL) <= set(QUERIES)
+
+
+def test_every_query_is_documented():
+    documentation = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in documentation] == []

@@ -10,6 +10,7 @@ from tests.helpers import collected, frame, small_frame, write_table
 from tourledger.jobs import publish
 from tourledger.plans.inputs import load
 from tourledger.sources import scopes
+from tourledger.sources import store as store_module
 from tourledger.sources.files import Folder, list_data_files
 from tourledger.sources.lock import StoreBusyError, WriterLock
 from tourledger.sources.store import Store
@@ -67,6 +68,31 @@ def test_lists_and_types_are_replaced_on_their_own(store):
     assert listed(store.read(RANKINGS)) == ["doubles w1 a", "singles w1 b"]
 
 
+def test_later_patches_win_and_are_gathered_in_time(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    expected, folder_counts = {}, []
+    for name, ids in enumerate(["abc", "ad", "ab", "e"]):
+        expected |= dict.fromkeys(ids, str(name))
+        with store.transaction() as transaction:
+            rows = [{"player_id": player, "player_name": str(name)} for player in ids]
+            transaction.patch(PLAYERS, frame(spark, PLAYERS, rows))
+        assert sorted(store.read(PLAYERS).select("player_id", "player_name").collect()) == sorted(expected.items())
+        folder_counts.append(len(store.snapshot().folders(PLAYERS)))
+    assert folder_counts == [1, 2, 3, 2]
+
+
+def test_many_appends_are_gathered_without_touching_other_lists(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    save(store, "singles w1 a", within={("singles", "w1")})
+    untouched = store.snapshot().folders(RANKINGS)
+    for player in "abc":
+        with store.transaction() as transaction:
+            transaction.append(RANKINGS, rankings(spark, f"singles w2 {player}"), {("singles", "w2")})
+    assert listed(store.read(RANKINGS)) == ["singles w1 a", "singles w2 a", "singles w2 b", "singles w2 c"]
+    assert store.snapshot().folders(RANKINGS, {("singles", "w1")}) == untouched
+    assert len(store.snapshot().folders(RANKINGS, {("singles", "w2")})) == 2
+
+
 def test_a_failed_transaction_changes_nothing(spark, store):
     save(store, "singles w1 a")
     with pytest.raises(Exception, match="outside the scopes"), store.transaction() as transaction:

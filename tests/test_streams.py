@@ -8,11 +8,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import as_arrow, at, collected, frame
+from tourledger.jobs.publish import compact
 from tourledger.operators.throttle import RateLimit
 from tourledger.sources import store as store_module
-from tourledger.sources.tables import BIO_FEED, EVENT_FEED, JOB_LINES, JOB_RUNS, PLAYERS, RANKING_FEED, RANKINGS, WEB_REQUESTS
+from tourledger.sources.tables import (
+    BIO_FEED,
+    EVENT_FEED,
+    JOB_LINES,
+    JOB_RUNS,
+    PLAYERS,
+    RANKING_FEED,
+    RANKINGS,
+    WEB_REQUESTS,
+)
 from tourledger.streaming import feeds, job_logs, markers, traffic
-from tourledger.streaming.runtime import read_files
+from tourledger.streaming.runtime import read_files, replay_table
 
 
 @pytest.fixture
@@ -20,7 +30,7 @@ def deliver(spark, tmp_path):
     """Land one more file of rows, and give the stream of all files of that table."""
 
     def land(table, *rows: dict):
-        folder = tmp_path / table.name
+        folder = tmp_path / table.file_name
         folder.mkdir(exist_ok=True)
         pq.write_table(as_arrow(table, list(rows)), folder / f"{uuid.uuid4().hex}.parquet")
         return read_files(spark, table, str(folder))
@@ -52,6 +62,25 @@ def test_a_late_older_fetch_never_overwrites_a_newer_one(store, deliver):
     assert saved(store, RANKINGS, "player_id", "player_rank") == [("a", 5), ("b", None)]
 
 
+def test_compacting_keeps_the_record_of_which_fetch_is_newer(store, deliver):
+    for second, slug in ((20, "late"), (10, "early")):
+        stream = deliver(RANKING_FEED, ranking(second, "a", str(second), slug=slug))
+        feeds.ingest_rankings(stream, store).awaitTermination()
+        feeds.register_ranked_players(stream, store).awaitTermination()
+        compact(store)
+    assert saved(store, RANKINGS, "player_rank") == [(20,)]
+    assert saved(store, PLAYERS, "player_slug") == [("early",)]
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_saved_table_is_replayed_whole_in_several_batches(spark, store, deliver, tmp_path, files):
+    for first in range(files):
+        deliver(RANKING_FEED, *(ranking(n, f"p{n}") for n in range(first, 6, files)))
+    query = feeds.ingest_rankings(replay_table(spark, RANKING_FEED, str(tmp_path)), store)
+    query.awaitTermination()
+    assert (len(query.recentProgress), store.read(RANKINGS).count()) == (3, 6)
+
+
 def test_the_first_sighting_wins_even_if_it_arrives_last(store, deliver):
     stored = {"player_name": "Stored"}
     fill(store, PLAYERS, stored | {"player_id": "blank", "player_slug": ""}, stored | {"player_id": "known"})
@@ -82,7 +111,9 @@ def test_corrections_move_and_withdraw_a_marker(store, deliver):
         return saved(store, markers.TITLE_MARKERS, "player_id", "week_date", "player_rank")
 
     event = {"row_id": 1, "fetched_at": at(), "season": 2024, "tournament_type": "ch", "date_text": "6 - 13 May, 2024"}
-    assert step([event | {"singles_href": "/players/s/a/"}], [ranking(1, "a", "9", "2024-06-11")]) == [("a", None, None)]
+    assert step(
+        [event | {"singles_href": "/players/s/a/"}], [ranking(1, "a", "9", "2024-06-11")]
+    ) == [("a", None, None)]
     assert step([], [ranking(2, "a", "7"), ranking(3, "a", "8", "2024-06-10")]) == [("a", "2024-05-13", 7)]
     assert step([], [ranking(4, "a", "-")]) == [("a", "2024-06-10", 8)]
     assert step([event | {"row_id": 2, "doubles_hrefs": ["/players/s/b/"]}], []) == []
@@ -91,7 +122,9 @@ def test_corrections_move_and_withdraw_a_marker(store, deliver):
 def test_a_late_request_revises_later_decisions_across_midnight(store, deliver):
     def step(*seconds: int) -> list[tuple]:
         rows = [request(second, 86_400 + second, "/admin/jobs") for second in seconds]
-        traffic.throttle_admin_requests(deliver(WEB_REQUESTS, *rows), store, RateLimit(1, timedelta(seconds=10))).awaitTermination()
+        traffic.throttle_admin_requests(
+            deliver(WEB_REQUESTS, *rows), store, RateLimit(1, timedelta(seconds=10))
+        ).awaitTermination()
         return saved(store, traffic.THROTTLE_DECISIONS, "request_id", "admitted")
 
     assert step(-5) == [(-5, True)]
@@ -102,9 +135,13 @@ def test_a_late_request_revises_later_decisions_across_midnight(store, deliver):
 def test_a_repeated_link_counts_once_and_a_late_one_in_its_own_hour(store, deliver):
     fill(store, PLAYERS, {"player_id": "a", "player_name": "A"})
     link = {"query_string": "players=a,a,ghost"}
-    for rows in ([request(1, 10, **link), request(2, 90_000, **link)], [request(1, 10, **link), request(3, 3599, **link)]):
+    for rows in (
+        [request(1, 10, **link), request(2, 90_000, **link)], [request(1, 10, **link), request(3, 3599, **link)]
+    ):
         traffic.count_chart_views(deliver(WEB_REQUESTS, *rows), store).awaitTermination()
-    assert saved(store, traffic.CHART_VIEWS, "hour_start", "view_count", "viewer_count") == [(at(), 2, 1), (at(hours=25), 1, 1)]
+    assert saved(store, traffic.CHART_VIEWS, "hour_start", "view_count", "viewer_count") == [
+        (at(), 2, 1), (at(hours=25), 1, 1)
+    ]
 
 
 def test_a_late_request_bridges_two_sessions_even_if_its_batch_is_replayed(store, deliver, monkeypatch):

@@ -95,7 +95,8 @@ def requested_histories(requests: DataFrame, rankings: DataFrame) -> DataFrame:
 
 def search_term_matches(searches: DataFrame, players: DataFrame) -> DataFrame:
     """For each lower-case `term` searched for: how often, and how many players' names contain it literally."""
-    terms = materialize(searches.groupBy("term").agg(F.count("*").alias("requests")), "search-terms").where("term != ''")
+    counted = searches.groupBy("term").agg(F.count("*").alias("requests"))
+    terms = materialize(counted, "search-terms").where("term != ''")
     names = players.select("player_id", F.lower("player_name").alias("name"))
     return (
         union_all([terms, substring_join(names, "name", terms).drop("name")])

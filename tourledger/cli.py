@@ -19,7 +19,7 @@ from tourledger.plans.catalog import all_queries
 from tourledger.session import build_session
 from tourledger.sources import tables
 from tourledger.sources.documents import current_edition, publish_parquet, write_history_export
-from tourledger.sources.store import Store
+from tourledger.sources.store import WAIT_SECONDS, Store
 from tourledger.streaming import feeds as feed_streams
 from tourledger.streaming import job_logs, markers, traffic
 from tourledger.streaming.runtime import read_files
@@ -125,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         "store": {"required": True, "help": "the store's folder"},
         "data": {"required": True, "help": "the folder of input tables, each named TABLE.parquet"},
         "out": {"required": True, "help": "where to write"},
-        "wait": {"type": float, "default": 3600, "help": "seconds to wait for another writer"},
+        "wait": {"type": float, "default": WAIT_SECONDS, "help": "seconds to wait for another writer"},
         "now": {"type": datetime.fromisoformat, "default": datetime.now(UTC), "help": "the run time, in UTC"},
     }
 

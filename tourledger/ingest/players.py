@@ -1,4 +1,7 @@
-"""Merging what was scraped into the players table. A stored value is never overwritten, only filled."""
+"""Merging what was scraped into the players table. A stored value is never overwritten, only filled.
+
+Each merge gives only the players that it changes, so that only those have to be written.
+"""
 
 from collections.abc import Sequence
 
@@ -9,26 +12,38 @@ from tourledger.domain import BIO_FIELDS, NAME_FIELDS
 from tourledger.functions.columns import sum_of
 from tourledger.functions.dates import utc_text
 from tourledger.ingest.normalize import player_sightings
+from tourledger.operators.joins import broadcast_if_small, union_all
 from tourledger.operators.ordering import value_runs
 from tourledger.operators.partitioning import spread
-from tourledger.sources.tables import FEED_ORDER
+from tourledger.scratch import checkpoint_and_count
+from tourledger.sources.tables import FEED_ORDER, PLAYERS
+
+
+def _with_stored_rows(updates: DataFrame, players: DataFrame) -> DataFrame:
+    """Each update beside its player's row, if `known`. For a small batch the players are scanned but not shuffled."""
+    updates, update_count = checkpoint_and_count(updates)
+    touched = players.join(broadcast_if_small(updates.select("player_id"), update_count), "player_id", "left_semi")
+    return touched.withColumn("known", F.lit(True)).join(updates, "player_id", "right")
+
+
+def with_unchanged(changed: DataFrame, players: DataFrame, report: str, default: str | int | None = None) -> DataFrame:
+    """The whole table after a merge, with one column that reports on it; that is `default` for unchanged players."""
+    unchanged = players.join(changed, "player_id", "left_anti").withColumn(report, F.lit(default))
+    return union_all(rows.select(*PLAYERS.columns, report) for rows in (changed, unchanged))
 
 
 def register_players(players: DataFrame, sightings: DataFrame) -> DataFrame:
     """Add unknown players and fill null slugs, from at most one sighting per id.
 
-    `merge_action` is 'added', 'slug_filled' or 'kept'.
+    `merge_action` is 'added' or 'slug_filled'.
     """
-    seen = sightings.select("player_id", F.struct(*NAME_FIELDS).alias("seen"))
-    is_new = F.isnull("known")
-    gains_slug = F.isnull("player_slug") & F.isnotnull("seen.player_slug")
+    seen, known = sightings.select("player_id", F.struct(*NAME_FIELDS).alias("seen")), F.col("known")
     changes = {
-        "player_name": F.when(is_new, F.col("seen.player_name")).otherwise(F.col("player_name")),
-        "player_slug": F.coalesce("player_slug", "seen.player_slug"),
-        "merge_action": F.when(is_new, "added").when(gains_slug, "slug_filled").otherwise("kept"),
+        "player_name": F.when(known, F.col("player_name")).otherwise(F.col("seen.player_name")),
+        "player_slug": F.col("seen.player_slug"),
+        "merge_action": F.when(known, "slug_filled").otherwise("added"),
     }
-    joined = players.withColumn("known", F.lit(True)).join(seen, "player_id", "full")
-    return joined.withColumns(changes).drop("known", "seen")
+    return _with_stored_rows(seen, players).where("player_slug IS NULL").withColumns(changes).drop("known", "seen")
 
 
 def fill_bios(players: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -40,10 +55,10 @@ def fill_bios(players: DataFrame, attempts: DataFrame) -> DataFrame:
     gains = (F.isnull(field) & F.isnotnull(f"found.{field}") for field in BIO_FIELDS)
     changes = {
         **{field: F.coalesce(field, f"found.{field}") for field in BIO_FIELDS},
-        "scrape_attempted_at": F.coalesce("found.attempted_at", "scrape_attempted_at"),
+        "scrape_attempted_at": F.col("found.attempted_at"),
         "fields_filled": sum_of(gain.cast("bigint") for gain in gains),
     }
-    return players.join(found, "player_id", "left").withColumns(changes).drop("found")
+    return players.join(found, "player_id").withColumns(changes).drop("found")
 
 
 def _earliest_offers(fields: Sequence[str]) -> Column:
@@ -71,8 +86,10 @@ def _accept_earlier_offers(fields: Sequence[str]) -> dict[str, Column]:
 def register_first_sightings(traced_players: DataFrame, sightings: DataFrame) -> DataFrame:
     """Like `register_players`, but each id's earliest sighting wins, in whichever batch it arrives."""
     offers = sightings.groupBy("player_id").agg(_earliest_offers(NAME_FIELDS))
-    joined = traced_players.join(offers, "player_id", "full")
-    return joined.withColumns(_accept_earlier_offers(NAME_FIELDS)).drop("offers")
+    # A name only ever changes together with the slug.
+    changing = F.expr("player_slug IS NULL OR offers.player_slug.source < player_slug_from")
+    joined = _with_stored_rows(offers, traced_players).where(changing)
+    return joined.withColumns(_accept_earlier_offers(NAME_FIELDS)).drop("known", "offers")
 
 
 def fill_bios_in_fetch_order(traced_players: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -85,7 +102,7 @@ def fill_bios_in_fetch_order(traced_players: DataFrame, attempts: DataFrame) ->
         "scrape_attempted_at": F.coalesce(attempted_at, "scrape_attempted_at"),
         "scrape_attempted_at_from": newest,
     }
-    return traced_players.join(offers, "player_id", "left").withColumns(changes).drop("offers", "last")
+    return traced_players.join(offers, "player_id").withColumns(changes).drop("offers", "last")
 
 
 def name_history(ranking_feed: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tourledger.domain import LIST_KEY
 from tourledger.functions.dates import utc_text
 from tourledger.ingest.normalize import normalize_event_rows, normalize_ranking_rows, parse_bio_fields
-from tourledger.ingest.players import fill_bios
+from tourledger.ingest.players import fill_bios, with_unchanged
 from tourledger.operators.merge import keep_last, upsert
 from tourledger.operators.partitioning import spread
 from tourledger.sources.scopes import Scope, in_scopes, scopes_of
 from tourledger.sources.store import Store, Transaction
-from tourledger.sources.tables import FEED_ORDER, PLAYERS, RANKINGS, TOURNAMENTS
+from tourledger.sources.tables import FEED_ORDER, RANKINGS, TOURNAMENTS, TRACED_PLAYERS
 
 logger = logging.getLogger(__name__)
 
@@ -69,4 +69,6 @@ def apply_bio_updates(store: Store, bio_feed: DataFrame) -> DataFrame:
     newest = parse_bio_fields(keep_last(bio_feed, ["player_id"], FEED_ORDER), ["fetched_at"])
     attempts = newest.withColumn("attempted_at", utc_text("fetched_at"))
     with store.transaction() as transaction:
-        return transaction.overwrite(PLAYERS, fill_bios(transaction.read(PLAYERS), attempts).drop("outcome"))
+        players = transaction.read(TRACED_PLAYERS)
+        changed = transaction.patch(TRACED_PLAYERS, fill_bios(players, attempts))
+    return with_unchanged(changed, players, "fields_filled", 0)

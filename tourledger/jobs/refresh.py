@@ -13,7 +13,7 @@ from tourledger.analytics.history import of_ranking_types
 from tourledger.domain import LIST_KEY, RANKING_TYPES, UNIT_KEY, check_choices
 from tourledger.functions.dates import in_utc
 from tourledger.ingest.normalize import normalize_event_rows, normalize_ranking_rows, parse_bio_fields, player_sightings
-from tourledger.ingest.players import fill_bios, register_players
+from tourledger.ingest.players import fill_bios, register_players, with_unchanged
 from tourledger.ingest.worklists import (
     BIO_COOLDOWN,
     SeasonRange,
@@ -33,7 +33,15 @@ from tourledger.sources.documents import publish_parquet
 from tourledger.sources.pages import extract_archive_events, extract_ranking_rows, with_bio_items
 from tourledger.sources.scopes import Scope, describe, in_scopes
 from tourledger.sources.store import Snapshot, Store
-from tourledger.sources.tables import ARCHIVE_PAGES, BIO_PAGES, PLAYERS, RANKING_PAGES, RANKINGS, TOURNAMENTS
+from tourledger.sources.tables import (
+    ARCHIVE_PAGES,
+    BIO_PAGES,
+    PLAYERS,
+    RANKING_PAGES,
+    RANKINGS,
+    TOURNAMENTS,
+    TRACED_PLAYERS,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -113,7 +121,9 @@ def save_ranked_players(store: Store, page_rows: DataFrame) -> DataFrame:
     """Register the players on rows from `read_missing_weeks`, each as last seen; return the saved table."""
     sightings = keep_last(player_sightings(page_rows, _ROW_ORDER), ["player_id"], _ROW_ORDER)
     with store.transaction() as transaction:
-        return transaction.overwrite(PLAYERS, register_players(transaction.read(PLAYERS), sightings))
+        players = transaction.read(TRACED_PLAYERS)
+        changed = transaction.patch(TRACED_PLAYERS, register_players(players, sightings))
+    return with_unchanged(changed, players, "merge_action", "kept")
 
 
 def refresh_rankings(
@@ -176,14 +186,14 @@ def refresh_player_bios(
     Every chosen player's attempt is recorded, failed or not, so that the next run moves on to others.
     """
     with store.transaction() as transaction:
-        players = transaction.read(PLAYERS)
+        players = transaction.read(TRACED_PLAYERS)
         due = players_due(players, now, cooldown).select("player_id")
         chosen = checkpoint(best_ranked(due, transaction.read(RANKINGS), count).select("player_id"))
         their_pages = bio_pages.join(broadcast_if_small(chosen, count), "player_id", "left_semi")
         newest = keep_last(their_pages, ["player_id"], ["fetched_at", "page_id"])
         attempts = parse_bio_fields(with_bio_items(chosen.join(newest, "player_id", "left")))
         stamped = attempts.withColumn("attempted_at", F.lit(attempt_text(now)))
-        saved = transaction.overwrite(PLAYERS, fill_bios(players, broadcast_if_small(stamped, count)))
-    updated = saved.where("outcome = 'ok'").count()
+        changed = transaction.patch(TRACED_PLAYERS, fill_bios(players, broadcast_if_small(stamped, count)))
+    updated = changed.where("outcome = 'ok'").count()
     logger.info("found %d bios", updated)
-    return BioRefresh(updated, saved.drop("fields_filled"))
+    return BioRefresh(updated, with_unchanged(changed, players, "outcome"))

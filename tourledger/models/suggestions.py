@@ -67,11 +67,12 @@ def _rules(links: DataFrame, popular: DataFrame) -> DataFrame:
         .agg(F.count_distinct("client_key").alias("visitors"))
     )
     totals = together.groupBy("player_id").agg((F.sum("visitors") + _PRIOR_ASSOCIATIONS).alias("total"))
-    # Decimal sums don't depend on the order of adding, so ties fall the same way in every run.
+    share = F.col("visitors") / F.col("total")
+    # Confidence is in whole millionths, whose sums don't depend on the order of adding, so ties fall the same way.
     return (
         lookup(together, totals, ["player_id"])
-        .withColumn("confidence", (F.col("visitors") / F.col("total")).cast("decimal(8, 7)"))
-        .where(F.col("confidence") >= _MIN_CONFIDENCE)
+        .where(share >= _MIN_CONFIDENCE)
+        .withColumn("confidence", F.floor(share * 1_000_000))
         .transform(lookup, popular.toDF("neighbour", "popularity"), ["neighbour"])
         .select("player_id", "confidence", "popularity")
     )
@@ -94,11 +95,13 @@ def _offers(interests: DataFrame, rules: DataFrame, count: int) -> DataFrame:
     """Each visitor's best uncharted players by `popularity`, with their `place` and whether charted `later`."""
     charted = interests.where("charted")
     by_rule = lookup(charted.select("client_key", "player_id"), rules, ["player_id"])
+    by_popularity = _popular_places(charted, count).withColumn("confidence", F.lit(0))
+    # The interests only mark the proposals. They have no confidence, so a later link never proposes anything.
     candidates = (
-        union_all([by_rule, _popular_places(charted, count), interests])
+        union_all([by_rule, by_popularity, interests])
         .groupBy("client_key", "popularity")
         .agg(F.sum("confidence").alias("score"), *(F.bool_or(flag).alias(flag) for flag in ("charted", "later")))
-        .where("charted IS NOT TRUE")
+        .where("score IS NOT NULL AND charted IS NOT TRUE")
         # A number sorts far quicker than addresses that all begin alike.
         .withColumn("client_hash", F.xxhash64("client_key"))
     )
@@ -108,8 +111,8 @@ def _offers(interests: DataFrame, rules: DataFrame, count: int) -> DataFrame:
 def _baseline_hits(interests: DataFrame, count: int) -> int:
     """How many visitors later charted one of the `count` most popular players that they hadn't charted before."""
     taken_up = interests.where("NOT charted").groupBy("client_key").agg(F.min("popularity").alias("best"))
+    visitors = lookup(interests.where("charted"), taken_up, ["client_key"]).groupBy("client_key", "best")
     charted_above = F.count_if(F.col("popularity") < F.col("best"))
-    visitors = lookup(interests, taken_up, ["client_key"]).groupBy("client_key", "best")
     return visitors.agg((F.col("best") - charted_above <= count).alias("hit")).where("hit").count()
 
 

@@ -26,13 +26,17 @@ def career_shape_clusters(spark: SparkSession, data_dir: str, path: str | None =
     return career_shapes.cluster_careers(vectors, path or scratch_path(spark, "career-clusters"))
 
 
-def forecast_peak_points(spark: SparkSession, data_dir: str, season: int = BASE_SEASON, path: str | None = None) -> DataFrame:
+def forecast_peak_points(
+    spark: SparkSession, data_dir: str, season: int = BASE_SEASON, path: str | None = None
+) -> DataFrame:
     """Each listed player's highest singles points of the next season, as learned from past seasons."""
     tables = load(spark, data_dir, RANKINGS, PLAYERS)
     return next_season.forecast_peak_points(*tables, season, path or scratch_path(spark, "peak-model")).predictions
 
 
-def predict_title_winners(spark: SparkSession, data_dir: str, season: int = BASE_SEASON, path: str | None = None) -> DataFrame:
+def predict_title_winners(
+    spark: SparkSession, data_dir: str, season: int = BASE_SEASON, path: str | None = None
+) -> DataFrame:
     """Each ranked player's chance of winning a singles title in the next season."""
     tables = load(spark, data_dir, RANKINGS, TOURNAMENTS, PLAYERS)
     return next_season.predict_title_winners(*tables, season, path or scratch_path(spark, "title-model")).predictions

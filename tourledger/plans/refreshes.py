@@ -94,7 +94,11 @@ def refresh_tournaments(
 
 
 def refresh_player_bios(
-    spark: SparkSession, data_dir: str, count: int = REFRESH_PLAYERS, now: datetime = AS_OF, cooldown: timedelta = BIO_COOLDOWN
+    spark: SparkSession,
+    data_dir: str,
+    count: int = REFRESH_PLAYERS,
+    now: datetime = AS_OF,
+    cooldown: timedelta = BIO_COOLDOWN,
 ) -> DataFrame:
     """Fill the best-ranked players' missing bios, and return the saved players with each attempt's outcome."""
     store = working_store(spark, data_dir, [RANKINGS, PLAYERS])

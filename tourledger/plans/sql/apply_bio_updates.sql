@@ -1,5 +1,7 @@
+-- Merge the bio feed into the players, filling only nulls, and return the saved table.
 WITH newest AS (
-    SELECT * FROM {{bio_attempts}} QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY fetched_at DESC, row_id DESC) = 1),
+    SELECT * FROM {{bio_attempts}}
+    QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY fetched_at DESC, row_id DESC) = 1),
 merged AS (
     SELECT p.player_id, p.player_name, p.player_slug, coalesce(p.birthdate, n.birthdate) AS birthdate,
            coalesce(p.weight_kg, n.weight_kg) AS weight_kg, coalesce(p.height_cm, n.height_cm) AS height_cm,

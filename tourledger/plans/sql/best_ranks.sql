@@ -1,3 +1,4 @@
+-- Every player's best singles and doubles rank, and the week each was first reached.
 WITH best AS (
     SELECT * FROM rankings WHERE player_rank IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY player_id, ranking_type ORDER BY player_rank, week_date) = 1)

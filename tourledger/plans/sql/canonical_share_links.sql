@@ -1,5 +1,7 @@
+-- Every different chart that visitors opened, under the one link that stands for it, to key a cache by.
 WITH links AS (
-    SELECT *, replace(replace(replace(url_encode(array_to_string(player_ids, ',')), '%20', '+'), '%2A', '*'), '~', '%7E')
+    SELECT *, replace(replace(replace(url_encode(array_to_string(player_ids, ',')), '%20', '+'), '%2A', '*'), '~',
+           '%7E')
                   AS encoded_ids
     FROM {{parse_share_links}})
 SELECT concat_ws('&',

@@ -1,3 +1,4 @@
+-- Every player's singles rank over time, with each title marked on the next ranking week.
 WITH points AS (
     SELECT r.*, coalesce(nullif(player_name, ''), player_id) AS series_label,
            lag(day, 1, day - 1) OVER (PARTITION BY player_id ORDER BY day) AS day_before

@@ -1,3 +1,4 @@
+-- Whole doubles careers laid over each other: points against age, with team titles marked.
 WITH points AS (
     SELECT r.*, {{born_on}} AS born_on, lag(day, 1, day - 1) OVER (PARTITION BY player_id ORDER BY day) AS day_before
     FROM {{dated}} r JOIN players USING (player_id)

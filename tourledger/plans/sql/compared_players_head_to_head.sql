@@ -1,3 +1,4 @@
+-- For every two players charted together, the weeks in which each was ranked ahead.
 WITH mentions AS MATERIALIZED {{mentions}},
 pairs AS (
     SELECT a.ranking_type, a.player_id AS player_a, b.player_id AS player_b, count(*) AS link_count
@@ -9,5 +10,6 @@ weeks AS (
     JOIN rankings b ON b.ranking_type = p.ranking_type AND b.player_id = player_b AND b.week_date = a.week_date
     WHERE a.player_rank IS NOT NULL AND b.player_rank IS NOT NULL)
 SELECT ranking_type, player_a, player_b, link_count, count(week_date) AS common_weeks,
-       count(*) FILTER (rank_a < rank_b) AS a_ahead, count(*) FILTER (rank_a > rank_b) AS b_ahead, max(week_date) AS last_common_week
+       count(*) FILTER (rank_a < rank_b) AS a_ahead, count(*) FILTER (rank_a > rank_b) AS b_ahead,
+       max(week_date) AS last_common_week
 FROM pairs LEFT JOIN weeks USING (ranking_type, player_a, player_b) GROUP BY ALL

@@ -1,9 +1,12 @@
+-- The size, coverage and freshness of each dataset, also written as one JSON document.
 {{rankings_summary: 'singles'}}
 UNION ALL BY NAME
 {{rankings_summary: 'doubles'}}
 UNION ALL BY NAME
-SELECT 'players' AS dataset, count(*) AS row_count, count(*) FILTER ({{has_bio}}) AS with_bio, {{percent: with_bio}} AS bio_pct,
-       count(birthdate) AS with_birthdate, {{percent: with_birthdate}} AS birthdate_pct, count(DISTINCT country) AS countries
+SELECT 'players' AS dataset, count(*) AS row_count, count(*) FILTER ({{has_bio}}) AS with_bio,
+       {{percent: with_bio}} AS bio_pct,
+       count(birthdate) AS with_birthdate, {{percent: with_birthdate}} AS birthdate_pct,
+       count(DISTINCT country) AS countries
 FROM players
 UNION ALL BY NAME
 SELECT 'tournaments' AS dataset, count(*) AS row_count, min(season) || '-' || max(season) AS year_range,

@@ -1,3 +1,4 @@
+-- Missing or implausible weights estimated from height, by a line fitted to the complete bios.
 WITH measured AS (
     SELECT player_id, height_cm, weight_kg, if(weight_kg BETWEEN 40 AND 150, weight_kg, NULL) AS plausible_kg
     FROM players WHERE height_cm BETWEEN 140 AND 230),

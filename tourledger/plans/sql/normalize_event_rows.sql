@@ -1,3 +1,4 @@
+-- Scraped events as tournament rows, with dates parsed and winners' ids taken from the links.
 WITH events AS (
     SELECT DISTINCT *, trim(regexp_replace(date_text, '[\pZ\t-\r\x{85}]+', ' ', 'g')) AS span FROM event_feed),
 -- The two shorter spellings are first rewritten as the longest.
@@ -15,7 +16,8 @@ SELECT row_id, season, tournament_type, tournament_name, venue, country_code,
        nullif(s.y2, '') || '-' || {{month_number: s.m2}} || if(length(s.d2) = 1, '-0', '-') || s.d2 AS end_date,
        {{link_id: singles_href}} AS singles_winner_id,
        singles_name AS singles_winner_name,
-       nullif(array_to_string(list_transform(doubles_hrefs, lambda href: {{link_id: href}}), ','), '') AS doubles_winner_ids,
+       nullif(array_to_string(list_transform(doubles_hrefs, lambda href: {{link_id: href}}), ','), '')
+           AS doubles_winner_ids,
        nullif(array_to_string(doubles_names, ','), '') AS doubles_winner_names
 FROM parts
 WHERE singles_winner_id IS NOT NULL OR len(doubles_hrefs) > 0

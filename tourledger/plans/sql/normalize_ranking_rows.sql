@@ -1,3 +1,4 @@
+-- Scraped ranking cells as typed rows, with the player's id and slug taken from the link.
 SELECT DISTINCT row_id, {{link_id: player_href}} AS player_id, week_date, ranking_type,
        try_cast(regexp_extract(replace(rank_text, 'T', ''), '^\d+$') AS BIGINT) AS player_rank,
        {{cell_number: points_text}} AS points,

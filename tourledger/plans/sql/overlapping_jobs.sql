@@ -1,3 +1,4 @@
+-- For every submitted job, how many others were still running, and so whether it found the store busy.
 WITH runs AS (
     SELECT *, epoch_us(started_at) AS first_moment,
            coalesce(epoch_us(completed_at), epoch_us(started_at) + 86400000000) AS last_moment

@@ -1,3 +1,4 @@
+-- The chart settings that each logged link stands for.
 WITH links AS (
     SELECT request_id, {{values_of: 'players'}}[1] AS players, {{values_of: 'p'}}[1] AS alias,
            {{values_of: 'type'}}[1] AS kind, {{values_of: 'axis'}}[1] AS x, {{values_of: 'metric'}}[1] AS y,

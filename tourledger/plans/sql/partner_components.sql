@@ -1,3 +1,4 @@
+-- Doubles champions grouped into circles that are connected by titles won together.
 WITH RECURSIVE links AS MATERIALIZED (SELECT DISTINCT player_a, player_b FROM {{teammates}}),
 -- The least id of a circle is less than all its partners, so only such players need to spread theirs.
 reach(circle_id, player_id) AS (

@@ -1,3 +1,4 @@
+-- Long absences from the rankings, and how soon the earlier rank was regained.
 WITH listed AS MATERIALIZED (SELECT * FROM {{numbered}} WHERE player_id IS NOT NULL),
 gaps AS (
     SELECT ranking_type, player_id, lag(week_date) OVER career AS left_week, week_date AS return_week,

@@ -1,3 +1,4 @@
+-- For each job type and month: how many runs completed or failed, what they loaded and how long they took.
 SELECT job_type,
        strftime(make_timestamp(epoch_us(started_at)), '%Y-%m') AS start_month,
        count(*) AS run_count,

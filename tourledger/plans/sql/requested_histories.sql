@@ -1,3 +1,4 @@
+-- The full history, in date order, of every player whose history was requested.
 WITH asked AS (
     SELECT coalesce(kind, 'singles') AS ranking_type, unnest({{pieces: ids}}) AS player_id
     FROM (SELECT {{values_of: 'ranking_type'}}[-1] AS kind, {{values_of: 'player_ids'}}[-1] AS ids

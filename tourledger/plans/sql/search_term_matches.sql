@@ -1,3 +1,4 @@
+-- What each logged name search finds, including the terms that find nobody.
 WITH terms AS (
     SELECT {{lower_case: q}} AS term, count(*) AS request_count
     FROM (SELECT {{values_of: 'q'}}[-1] AS q FROM {{requests}} WHERE url_path = '/players/search')

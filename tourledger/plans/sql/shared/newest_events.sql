@@ -1,3 +1,4 @@
+-- Each event's newest feed row.
 SELECT * EXCLUDE (row_id, fetched_at)
 FROM {{normalize_event_rows}} JOIN (SELECT DISTINCT row_id, fetched_at FROM event_feed) USING (row_id)
 QUALIFY row_number() OVER (

@@ -1,3 +1,4 @@
+-- Every two members of each doubles team, and each member with themselves.
 WITH members AS (
     SELECT *, dense_rank() OVER (ORDER BY season, tournament_type, tournament_name, start_date) AS event_no
     FROM {{titles}} WHERE ranking_type = 'doubles')

@@ -1,3 +1,4 @@
+-- What every logged link ends up showing: players, axis, range, points and title markers.
 WITH links AS MATERIALIZED {{parse_share_links}},
 selected AS (
     SELECT DISTINCT request_id, ranking_type, axis, metric, player_id, {{born_on}} AS born_on
@@ -12,7 +13,8 @@ candidates AS MATERIALIZED (
     WHERE if(metric = 'rank', player_rank, points) IS NOT NULL AND (NOT by_age OR born_on IS NOT NULL)),
 filled AS (
     SELECT request_id, list(range_name ORDER BY range_no) AS ranges
-    FROM (SELECT request_id, max(day) AS last_day FROM candidates GROUP BY ALL) JOIN {{date_ranges}} ON last_day >= first_day
+    FROM (SELECT request_id, max(day) AS last_day FROM candidates GROUP BY ALL) JOIN {{date_ranges}}
+        ON last_day >= first_day
     GROUP BY ALL),
 charts AS (
     SELECT request_id, title_types, coalesce(selected_count, 0) AS selected_count,

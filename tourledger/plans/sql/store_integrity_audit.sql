@@ -1,3 +1,4 @@
+-- Count the stored rows that charts silently lose, and write their keys for repair.
 WITH ranking_rules AS (
     SELECT count(*) AS checked_rows,
            count(*) FILTER (player_id IS NULL) AS ranking_no_id,
@@ -7,12 +8,14 @@ WITH ranking_rules AS (
     FROM rankings LEFT JOIN players USING (player_id)),
 player_rules AS (
     SELECT count(*) AS checked_rows,
-           count(*) FILTER (NOT EXISTS (SELECT 1 FROM rankings r WHERE r.player_id = players.player_id)) AS player_never_ranked,
+           count(*) FILTER (NOT EXISTS (SELECT 1 FROM rankings r WHERE r.player_id = players.player_id))
+               AS player_never_ranked,
            count(birthdate) FILTER ({{born_on}} IS NULL) AS player_bad_birthdate
     FROM players),
 tournament_rules AS (
     SELECT count(*) AS checked_rows,
-           count(*) FILTER ({{valid_day: start_date}} IS NULL OR {{valid_day: end_date}} IS NULL) AS tournament_bad_date,
+           count(*) FILTER ({{valid_day: start_date}} IS NULL OR {{valid_day: end_date}} IS NULL)
+               AS tournament_bad_date,
            count(*) FILTER ({{valid_day: end_date}} < {{valid_day: start_date}}) AS tournament_reversed,
            (SELECT count(DISTINCT (season, tournament_type, tournament_name, start_date))
             FROM {{titles}} ANTI JOIN players USING (player_id)) AS tournament_unknown_winner

@@ -1,3 +1,4 @@
+-- How much singles titles lift their winners, by season and tournament type.
 WITH won AS (
     SELECT *, {{valid_day: start_date}} AS start_day, {{valid_day: end_date}} AS end_day
     FROM tournaments WHERE singles_winner_id IS NOT NULL AND start_day <= end_day),

@@ -1,3 +1,4 @@
+-- Every title with its winner's next ranking week, or the reason why it has none.
 WITH spans AS (
     SELECT season, tournament_type, tournament_name, start_date, ranking_type, player_id, end_date, end_day,
            min(day) AS first_day, max(day) AS last_day, min(day) FILTER (day >= end_day) AS next_day,

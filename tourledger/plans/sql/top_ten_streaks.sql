@@ -1,3 +1,4 @@
+-- Every unbroken run of a player in the top ten.
 WITH top AS (
     SELECT *, list_no - row_number() OVER (PARTITION BY ranking_type, player_id ORDER BY day) AS streak
     FROM {{numbered}} WHERE player_id IS NOT NULL AND player_rank <= 10)

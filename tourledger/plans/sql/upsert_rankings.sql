@@ -1,3 +1,4 @@
+-- Upsert the ranking feed into the history, and report what changed in each list.
 WITH actions AS (
     SELECT n.ranking_type, n.week_date, o.week_date IS NULL AS is_new,
            [n.player_rank, n.points, n.points_move, n.tournaments_played, n.dropping, n.next_best] IS DISTINCT FROM
@@ -7,7 +8,8 @@ WITH actions AS (
         AND o.player_id IS NOT DISTINCT FROM n.player_id)
 SELECT *
 FROM (SELECT ranking_type, week_date, count(DISTINCT row_id) AS feed_rows FROM ranking_feed GROUP BY ALL)
-JOIN (SELECT ranking_type, week_date, count(*) FILTER (is_new) AS inserted, count(*) FILTER (NOT is_new AND differs) AS updated,
+JOIN (SELECT ranking_type, week_date, count(*) FILTER (is_new) AS inserted,
+    count(*) FILTER (NOT is_new AND differs) AS updated,
              count(*) FILTER (NOT is_new AND NOT differs) AS unchanged
       FROM actions GROUP BY ALL) USING (ranking_type, week_date)
 JOIN (SELECT ranking_type, week_date, count(*) AS rows_after, max(points) AS max_points_after

@@ -1,3 +1,4 @@
+-- Every logged search, listing and history request with 'ok' or the reason why its parameters are refused.
 WITH asked AS (
     SELECT request_id, url_path,
            {{values_of: 'q'}}[-1] AS term,

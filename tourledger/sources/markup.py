@@ -90,7 +90,7 @@ _TAGS = _TagCache()
 
 
 class _Page:
-    """A page as lists with one entry per piece of markup. An element is the position of its start tag; 0 is the root."""
+    """Lists with one entry per piece of markup. An element is the position of its start tag; 0 is the root."""
 
     def __init__(self, html: str):
         pieces = _MARKUP.split("<!>" + html.replace("\r\n", "\n").replace("\r", "\n"))
@@ -110,10 +110,10 @@ class _Page:
                     if name == "tr" and tags[current].name == "table":
                         current = self._imply_body(current)
                 parents[position] = current
-                if not (name in _VOID_TAGS or (tag.closes_itself and "svg" in (name, tags[current].name))):
-                    current = position
-                else:
+                if name in _VOID_TAGS or (tag.closes_itself and "svg" in (name, tags[current].name)):
                     ends[position] = position
+                else:
+                    current = position
 
     def _close(self, current: int, position: int, names: Container[str], barriers: Container[str]) -> int:
         """End the innermost open element with one of the names, and return the element then open."""

@@ -2,9 +2,9 @@
 
 Overwriting a Parquet folder in place destroys it if the job stops, or reads from it. So every
 write goes to a new folder, and a small JSON version file then says which folders make up each
-table. A job that stops before that file appears has changed nothing. Replacing a few lists writes
-only those lists; readers filter them out of the older folders. Nothing is ever deleted, so running
-readers are safe; `Store.unused_folders` tells a retention policy what it may remove.
+table. A job that stops before that file appears has changed nothing. Replacing a few lists or
+players writes only those; readers leave them out of the older folders. Nothing is ever deleted, so
+running readers are safe; `Store.unused_folders` tells a retention policy what it may remove.
 """
 
 from __future__ import annotations
@@ -20,23 +20,31 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourledger.operators.joins import union_all
+from tourledger.operators.joins import lookup, union_all
+from tourledger.operators.merge import keep_last
 from tourledger.sources.files import Folder
 from tourledger.sources.lock import WriterLock
 from tourledger.sources.scopes import WHOLE_TABLE, Scope, in_scopes, is_within, overlap
 from tourledger.sources.tables import STORED_TABLES, Table
 
-# Appending to scopes that are spread over this many folders first gathers them into one.
-MAX_APPENDS = 32
+# How long a writer waits for its turn unless told otherwise.
+WAIT_SECONDS = 3600
+
+# Adding to rows that are spread over this many folders first gathers them into one.
+MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
 class Segment:
-    """The folder of one write: the scopes it was written for, and those replaced since."""
+    """The folder of one write: the scopes it was written for, and those replaced since.
+
+    The rows of a patch replace any older ones that have the same key.
+    """
 
     path: str
     holds: frozenset[Scope]
     replaced: frozenset[Scope] = frozenset()
+    is_patch: bool = False
 
     def location(self, root: str) -> str:
         """The folder's full address. A store's own folders are relative to it, so that it can be moved."""
@@ -84,19 +92,30 @@ class Snapshot:
     def read(self, table: Table, scopes: Collection[Scope] = WHOLE_TABLE) -> DataFrame:
         """The rows in these scopes, under the declared schema. An absent table is empty."""
         # Folders that need the same filter share a scan, so one scan covers all untouched folders.
-        scans = defaultdict(list)
+        scans, patches = defaultdict(list), []
         for segment in self._segments_in(table, scopes):
-            scans[overlap(segment.replaced, frozenset(scopes))].append(segment.location(self.root))
+            paths = patches if segment.is_patch else scans[overlap(segment.replaced, frozenset(scopes))]
+            paths.append(segment.location(self.root))
         if not scans:
             return table.empty(self.spark)
         parts = (table.read(self.spark, *paths).where(~in_scopes(table, gone)) for gone, paths in scans.items())
-        return union_all(parts).where(in_scopes(table, scopes))
+        rows = union_all(parts).where(in_scopes(table, scopes))
+        return self._patched(table, rows, patches) if patches else rows
+
+    def _patched(self, table: Table, rows: DataFrame, paths: list[str]) -> DataFrame:
+        patches = union_all(
+            table.read(self.spark, path).withColumn("patch_no", F.lit(n)) for n, path in enumerate(paths)
+        )
+        newest = keep_last(patches, table.key, ["patch_no"]) if len(paths) > 1 else patches
+        return lookup(rows, patches.select(*table.key), table.key, "left_anti").union(newest.drop("patch_no"))
 
 
 class Transaction(Snapshot):
     """Writes that become visible together, or not at all. Its reads see its own writes.
 
-    Several threads may write different tables or scopes at once.
+    Each write returns the rows as written. Columns beyond the declared ones, such as a merge action,
+    are kept there for reporting, but are no part of the table. Several threads may write different
+    tables or scopes at once.
     """
 
     def __init__(self, spark: SparkSession, root: str, segments: dict[str, list[Segment]]):
@@ -104,18 +123,24 @@ class Transaction(Snapshot):
         self._recording = threading.Lock()
 
     def overwrite(self, table: Table, rows: DataFrame, scopes: Collection[Scope] = WHOLE_TABLE) -> DataFrame:
-        """Replace the scopes by the rows, which must lie within them and may be computed from them.
-
-        Returns the rows as written. Columns beyond the declared ones, such as a merge action, are
-        kept there for reporting, but are no part of the table.
-        """
-        return self._write(table, rows, frozenset(scopes), replacing=frozenset(scopes))
+        """Replace the scopes by the rows, which must lie within them and may be computed from them."""
+        segment = _new_segment(table, scopes)
+        return self._write(table, rows, segment, replacing=segment.holds)
 
     def append(self, table: Table, rows: DataFrame, scopes: Collection[Scope]) -> DataFrame:
-        """Add rows, which must lie within the scopes, and return them as written."""
-        if len(self.folders(table, scopes)) >= MAX_APPENDS:
+        """Add rows, which must lie within the scopes."""
+        if len(self.folders(table, scopes)) >= MAX_FOLDERS:
             self.compact(table, scopes)
-        return self._write(table, rows, frozenset(scopes), replacing=frozenset())
+        return self._write(table, rows, _new_segment(table, scopes))
+
+    def patch(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace or add rows by key, in a table that has no scopes to replace instead."""
+        if table.scope_columns:
+            raise ValueError(f"replace scopes of {table.name} instead of patching it")
+        folder_count = len(self.folders(table))
+        if folder_count >= MAX_FOLDERS:
+            self.compact(table)
+        return self._write(table, rows, _new_segment(table, WHOLE_TABLE, is_patch=folder_count > 0))
 
     def compact(self, table: Table, scopes: Collection[Scope] = WHOLE_TABLE) -> None:
         """Rewrite the scopes as one folder of evenly sized files, without the rows replaced so far."""
@@ -126,16 +151,15 @@ class Transaction(Snapshot):
         """Make the table absent. Its files stay for readers of earlier versions."""
         self.segments.pop(table.name, None)
 
-    def _write(self, table: Table, rows: DataFrame, scopes: frozenset[Scope], replacing: frozenset[Scope]) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, segment: Segment, replacing: Collection[Scope] = ()) -> DataFrame:
         types = dict(rows.dtypes)
         if wrong := [name for name, kind in table.columns.items() if types.get(name) != kind]:
             raise ValueError(f"rows for {table.name} lack or mistype {', '.join(wrong)}; conform them first")
-        if not scopes:
+        if not segment.holds:
             return rows.limit(0)
-        segment = Segment(f"{table.name}/{uuid.uuid4().hex}", scopes)
-        checked = rows.where(F.assert_true(in_scopes(table, scopes), "a row is outside the scopes written").isNull())
+        check = F.assert_true(in_scopes(table, segment.holds), "a row is outside the scopes written")
         # Sorted files let Parquet statistics skip the scopes that a reader doesn't want.
-        ordered = checked.sortWithinPartitions(*table.scope_columns) if table.scope_columns else checked
+        ordered = rows.where(check.isNull()).sortWithinPartitions(*table.scope_columns) if table.scope_columns else rows
         ordered.write.parquet(segment.location(self.root))
         with self._recording:
             older = (part.without(replacing) for part in self.segments.get(table.name, []))
@@ -146,7 +170,7 @@ class Transaction(Snapshot):
 class Store:
     """A folder of versioned tables. A writer waits up to `wait_seconds` for its turn."""
 
-    def __init__(self, spark: SparkSession, path: str, wait_seconds: float = 3600):
+    def __init__(self, spark: SparkSession, path: str, wait_seconds: float = WAIT_SECONDS):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._lock = WriterLock(self._folder, wait_seconds)
@@ -191,6 +215,10 @@ class Store:
         return sorted({f"{self.root}/{table.name}/{name}" for name in names} - used)
 
 
+def _new_segment(table: Table, scopes: Collection[Scope], is_patch: bool = False) -> Segment:
+    return Segment(f"{table.name}/{uuid.uuid4().hex}", frozenset(scopes), is_patch=is_patch)
+
+
 def _newest_version(folder: Folder) -> int:
     name = folder.last_name("_versions/*.json")
     return int(name.removesuffix(".json")) if name else 0
@@ -201,8 +229,8 @@ def _version_file(version: int) -> str:
 
 
 def _load(folder: Folder, version: int) -> dict[str, list[Segment]]:
-    def segment(path: str, holds: list[list], replaced: list[list]) -> Segment:
-        return Segment(path, frozenset(map(tuple, holds)), frozenset(map(tuple, replaced)))
+    def segment(path: str, holds: list[list], replaced: list[list], is_patch: bool) -> Segment:
+        return Segment(path, frozenset(map(tuple, holds)), frozenset(map(tuple, replaced)), is_patch)
 
     tables = json.loads(folder.read_text(_version_file(version))) if version else {}
     return {name: [segment(**entry) for entry in entries] for name, entries in tables.items()}

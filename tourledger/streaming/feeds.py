@@ -39,15 +39,11 @@ def ingest_tournaments(event_feed: DataFrame, store: Store, every: str | None =
     return merge_stream(event_feed, store, "tournaments", merge, every)
 
 
-def _stored_players(transaction: Transaction) -> DataFrame:
-    return spread(transaction.read(TRACED_PLAYERS), "player_id")
-
-
 def register_ranked_players(ranking_feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Add new players and fill null slugs from each player's earliest sighting."""
 
     def merge(transaction: Transaction, sightings: DataFrame) -> None:
-        transaction.overwrite(TRACED_PLAYERS, register_first_sightings(_stored_players(transaction), sightings))
+        transaction.patch(TRACED_PLAYERS, register_first_sightings(transaction.read(TRACED_PLAYERS), sightings))
 
     return merge_stream(player_sightings(ranking_feed, FEED_ORDER), store, "player_registry", merge, every)
 
@@ -56,6 +52,6 @@ def update_bios(bio_feed: DataFrame, store: Store, every: str | None = None) ->
     """Fill each null bio field from the earliest attempt that has it, and record the newest attempt."""
 
     def merge(transaction: Transaction, attempts: DataFrame) -> None:
-        transaction.overwrite(TRACED_PLAYERS, fill_bios_in_fetch_order(_stored_players(transaction), attempts))
+        transaction.patch(TRACED_PLAYERS, fill_bios_in_fetch_order(transaction.read(TRACED_PLAYERS), attempts))
 
     return merge_stream(parse_bio_fields(bio_feed, FEED_ORDER).drop("outcome"), store, "bios", merge, every)

@@ -48,7 +48,8 @@ def _save_side(transaction: Transaction, table: Table, rows: DataFrame) -> froze
 def _units_awaiting(events: DataFrame, new_ranks: DataFrame) -> frozenset[Scope]:
     """The units of the events whose marker could fall on one of the new rankings' weeks."""
     days_of_finals = F.explode(F.sequence(F.date_sub("day", MARKER_DAYS), "day")).alias("day")
-    return scopes_of(_EVENTS, events.join(new_ranks.select("day").distinct().select(days_of_finals), "day", "left_semi"))
+    awaited = new_ranks.select("day").distinct().select(days_of_finals)
+    return scopes_of(_EVENTS, events.join(awaited, "day", "left_semi"))
 
 
 def _marked(events: DataFrame, ranks: DataFrame) -> DataFrame:
