@@ -134,6 +134,7 @@ def test_reports_note_absent_and_empty_tables_and_go_on(spark, tmp_path):
     reports.write_summary(snapshot, str(tmp_path / "summary.json"), AS_OF)
     summary = json.loads((tmp_path / "summary.json").read_text())
     assert summary["absent"] == ["rankings_singles", "rankings_doubles"] and summary["rankings_singles"] is None
+    assert (summary["players"]["missing_bio"], summary["players"]["missing_birthdate"]) == (0, 1200)
     assert (summary["players"]["bio_pct"], summary["tournaments"]["row_count"]) == (100, 0)
 
     reports.write_profile_report(snapshot, str(tmp_path / "report.txt"), AS_OF)
@@ -177,6 +178,8 @@ def test_commands_that_maintain_and_describe_a_store(spark, command, store, fold
     patched = collected(store.read(PLAYERS))
     assert len(command("compact")[1]["result"]["unused_folders"]) == 1
     assert_same_rows(store.read(PLAYERS), patched)
+    _, line = command("get", "/players?ids=p2,p1", "--out", str(tmp_path / "answer"))
+    assert sorted(row.player_id for row in spark.read.json(line["result"]["written"]).collect()) == ["p1", "p2"]
     for name in ("summary", "report", "export"):
         assert command(name, "--out", str(tmp_path / name))[0] == 0 and (tmp_path / name).exists()
 

@@ -1,0 +1,55 @@
+"""Single read requests: which parameter wins, and how a chart adjusts itself."""
+
+import pytest
+
+from tests.helpers import write_table
+from tourledger.plans.inputs import AS_OF
+from tourledger.service import answer
+from tourledger.sources.store import Snapshot
+from tourledger.sources.tables import PLAYERS, RANKINGS, TOURNAMENTS
+
+
+@pytest.fixture(scope="module")
+def stored(spark, tmp_path_factory) -> Snapshot:
+    folder = tmp_path_factory.mktemp("service")
+    players = [
+        {"player_id": "new", "player_name": "Ana Lee", "birthdate": "2004/01/01", "country": "Kethmark"},
+        {"player_id": "old", "player_name": "Tor Bavund"},
+    ]
+    weeks = [("2021-03-01", "old", 3), ("2023-03-06", "old", 2), ("2023-03-06", "new", 9), ("2025-06-02", "new", 5)]
+    rankings = [dict(zip(("week_date", "player_id", "player_rank"), week), ranking_type="singles") for week in weeks]
+    write_table(folder, PLAYERS, players)
+    write_table(folder, RANKINGS, rankings)
+    write_table(folder, TOURNAMENTS, [{"season": season, "tournament_type": "ch"} for season in (2023, 2024)])
+    return Snapshot.of_folder(spark, str(folder))
+
+
+@pytest.mark.parametrize(
+    ("address", "column", "expected"),
+    [
+        ("/players/search?q=%5ETOR+", "player_id", ["old"]),
+        ("/players?ids=old,ghost,new,old&limit=1&has_bio=true", "player_id", ["old", "new", "old"]),
+        ("/players?ids=+,&has_bio=No", "player_id", ["old"]),
+        ("/players?limit=9&limit=1", "player_id", ["new"]),
+        ("/rankings/stored?player_ids=new&latest_only=true&limit=1", "player_rank", [9, 5]),
+        ("/rankings/stored?latest_only=1", "player_rank", [2, 5]),
+        ("/rankings/stored?limit=2", "player_rank", [3, 9]),
+        ("/rankings/stored?ranking_type=doubles", "player_rank", []),
+        ("/tournaments?year=2024&tournament_type=", "season", [2024]),
+        ("/?players=old,new", "player_rank", [5]),
+        ("/?players=old&range=1Y", "player_rank", []),
+        ("/?players=old,new&axis=age", "player_rank", [9, 5]),
+        ("https://charts.example/?p=old&axis=age", "player_rank", [2]),
+    ],
+)
+def test_answers(stored, address, column, expected):
+    assert [row[column] for row in answer(stored, address, AS_OF).collect()] == expected
+
+
+@pytest.mark.parametrize(
+    ("address", "reason"),
+    [("/matches", "unknown path"), ("/players/search", "no_search_text"), ("/players?limit=501", "bad_limit")],
+)
+def test_bad_requests_are_refused(stored, address, reason):
+    with pytest.raises(ValueError, match=reason):
+        answer(stored, address, AS_OF)

@@ -15,6 +15,7 @@ from tourledger.operators.ordering import place_in
 from tourledger.operators.text_joins import substring_join
 from tourledger.scratch import materialize
 
+DEFAULT_LISTED_PLAYERS = 100
 MAX_LISTED_PLAYERS = 500
 
 # In a regular expression: an escape, a character class, or a dollar sign outside both.

@@ -35,7 +35,10 @@ _CHOICES = {
 }
 
 # The spellings of true and false that the service accepts, in any case.
-_FLAGS = ("1", "0", "true", "false", "t", "f", "yes", "no", "y", "n", "on", "off")
+FLAGS = {
+    **dict.fromkeys(("1", "true", "t", "yes", "y", "on"), True),
+    **dict.fromkeys(("0", "false", "f", "no", "n", "off"), False),
+}
 
 
 def requests_to(requests: DataFrame, *paths: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -131,7 +134,7 @@ def _read_faults() -> list[tuple[str, str, Column]]:
         return no_integer("limit") | (trimmed("limit").try_cast("double") > most)
 
     def no_flag(name: str) -> Column:
-        return ~F.lower(name).isin(*_FLAGS)
+        return ~F.lower(name).isin(*FLAGS)
 
     return [
         (SEARCH_PATH, "no_search_text", F.isnull(blank_to_null("q"))),

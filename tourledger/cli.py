@@ -16,9 +16,10 @@ from tourledger.ingest.worklists import SeasonRange
 from tourledger.jobs import feeds, publish, refresh, reports
 from tourledger.jobs.runner import reported, run_job
 from tourledger.plans.catalog import all_queries
+from tourledger.service import answer
 from tourledger.session import build_session
 from tourledger.sources import tables
-from tourledger.sources.documents import current_edition, publish_parquet, write_history_export
+from tourledger.sources.documents import current_edition, new_edition, publish_parquet, write_history_export
 from tourledger.sources.store import WAIT_SECONDS, Store
 from tourledger.streaming import feeds as feed_streams
 from tourledger.streaming import job_logs, markers, traffic
@@ -106,6 +107,17 @@ def _export(store: Store, args: Arguments) -> dict:
     return {"written": current_edition(store.spark, args.out)}
 
 
+def _get(store: Store, args: Arguments) -> dict | None:
+    """Answer one read request of the web service; write the rows as JSON lines, or show the first of them."""
+    rows = answer(store.snapshot(), args.address, args.now)
+    if not args.out:
+        rows.show(truncate=False)
+        return None
+    with new_edition(store.spark, args.out) as edition:
+        rows.write.json(edition, ignoreNullFields=False)
+    return {"written": edition}
+
+
 def _query(spark: SparkSession, args: Arguments) -> dict | None:
     """Run a ready-made query on a folder of tables or a store; write the result, or show its first rows."""
     query = all_queries()[args.name]
@@ -153,6 +165,9 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report, "store", "out", "now")
     command("audit", _audit, "store", "out")
     command("export", _export, "store", "out")
+    get = command("get", _get, "store", "now")
+    get.add_argument("address", help="a path with its query string, e.g. '/players?country=mark'")
+    get.add_argument("--out", help="where to write the rows as JSON lines")
     query = command("query", _query, "data", "now")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--params", type=json.loads, default={}, help="further arguments as a JSON object")

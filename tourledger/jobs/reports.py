@@ -32,6 +32,8 @@ def write_summary(snapshot: Snapshot, path: str, now: datetime) -> DataFrame:
     for row in summary.to_pylist():
         name = row.pop("dataset")
         document[name] = None if name in absent else {key: value for key, value in row.items() if value is not None}
+    if players := document["players"]:
+        players |= {f"missing_{what}": players["row_count"] - players[f"with_{what}"] for what in ("bio", "birthdate")}
     write_text(snapshot.spark, path, json.dumps(document, indent=2) + "\n")
     return snapshot.spark.createDataFrame(summary)
 

@@ -21,6 +21,8 @@ from tourledger.scratch import checkpoint, checkpoint_and_count
 # A task holds at most this many Arrow batches of edges at a time, however large its partition is.
 _BATCHES_PER_BLOCK = 100
 
+_ITERATIONS_PER_PRUNING = 4
+
 _UNREACHED = np.iinfo(np.int64).max
 
 
@@ -125,13 +127,19 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """For each `node` that edges (a, b) connect with a source: `hops` to the nearest, and the least such `source`.
 
     A search from all sources at once, with no limit on depth. Each iteration continues from the
-    nodes whose answer improved in the one before, until there are none.
+    nodes whose answer improved in the one before, until there are none. Links into settled nodes are
+    dropped along the way, which brings the long chains that remain together in few tasks.
     """
     links = checkpoint(both_ways(edges))
     reached, improved_count = checkpoint_and_count(
         sources.distinct().withColumns({"hops": F.lit(0).cast("bigint"), "source": F.col("node"), "new": F.lit(True)})
     )
-    while improved_count:
+    for iteration in count(1):
+        if not improved_count:
+            break
+        if iteration % _ITERATIONS_PER_PRUNING == 0:
+            settled = reached.where(F.col("hops") < iteration).select(F.col("node").alias("neighbour"))
+            links = checkpoint(links.join(settled, "neighbour", "left_anti").hint("rebalance", "node"))
         frontier = reached.where("new").drop("new")
         seeded = links.join(broadcast_if_small(frontier, improved_count), "node", "left")
         offers = seeded.mapInArrow(_offers_within_blocks, frontier.schema.toNullable()).withColumn("new", F.lit(True))

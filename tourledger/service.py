@@ -1,0 +1,103 @@
+"""Answering one of the web service's read requests from a store, given its address.
+
+The request is checked and decoded by the same rules that the request log is analysed with, so a
+single answer can't drift apart from the bulk ones.
+"""
+
+from datetime import datetime
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tourledger.analytics import lookups, requests, standings
+from tourledger.analytics.charts import ChartView, career_chart
+from tourledger.analytics.link_charts import resolve_link_charts
+from tourledger.domain import check_choices
+from tourledger.functions.text import comma_pieces
+from tourledger.functions.urls import last_parameter
+from tourledger.sources.store import Snapshot
+from tourledger.sources.tables import PLAYERS, RANKINGS, TOURNAMENTS
+
+
+class _Request:
+    """One request as a row of the request log, and its parameters; an absent one is None unless it has a default."""
+
+    def __init__(self, stored: Snapshot, address: str):
+        _, _, self.path, query, _ = urlsplit(address)
+        self.row = stored.spark.sql(
+            "VALUES (0, ?, ?) AS request(request_id, url_path, query_string)", args=[self.path, query]
+        )
+
+    def text(self, name: str) -> str | None:
+        return self.row.select(last_parameter("query_string", name)).first()[0]
+
+    def ids(self, name: str) -> list[str] | None:
+        return self.row.select(comma_pieces(last_parameter("query_string", name))).first()[0]
+
+    def number(self, name: str, default: int) -> int:
+        return int(self.text(name) or default)
+
+    def flag(self, name: str) -> bool | None:
+        return requests.FLAGS.get((self.text(name) or "").lower())
+
+
+def _chart(stored: Snapshot, request: _Request, now: datetime) -> DataFrame:
+    links = requests.parse_share_links(request.row)
+    link = links.first()
+    theirs = F.col("player_id").isin(link.player_ids)
+    tables = (stored.read(RANKINGS).where(theirs), stored.read(PLAYERS).where(theirs), stored.read(TOURNAMENTS))
+    shown = resolve_link_charts(links, *tables, now).first()
+    view = ChartView(
+        link.ranking_type, link.metric, shown.axis_used, shown.range_used, link.title_types, link.player_ids
+    )
+    return career_chart(*tables, view, now).orderBy("player_id", "week_date")
+
+
+def _history(stored: Snapshot, request: _Request, _now: datetime) -> DataFrame:
+    ranking_type = request.text("ranking_type") or "singles"
+    rankings = stored.read(RANKINGS, {(ranking_type,)})
+    if player_ids := request.ids("player_ids"):
+        rows = lookups.player_histories(rankings, ranking_type, player_ids).orderBy("week_date", "player_id")
+    else:
+        listing = standings.latest_standings if request.flag("latest_only") else standings.earliest_rankings
+        rows = listing(rankings, limit=request.number("limit", standings.DEFAULT_LISTING_ROWS)).orderBy("place")
+    return rows.drop("place")
+
+
+def _players(stored: Snapshot, request: _Request, _now: datetime) -> DataFrame:
+    if player_ids := request.ids("ids"):
+        return lookups.players_by_ids(stored.read(PLAYERS), player_ids)
+    limit = request.number("limit", lookups.DEFAULT_LISTED_PLAYERS)
+    return lookups.filter_players(stored.read(PLAYERS), request.text("country"), request.flag("has_bio"), limit)
+
+
+def _search(stored: Snapshot, request: _Request, _now: datetime) -> DataFrame:
+    return lookups.search_players(stored.read(PLAYERS), request.text("q"))
+
+
+def _tournaments(stored: Snapshot, request: _Request, _now: datetime) -> DataFrame:
+    season, tournament_type = request.number("year", 0), request.text("tournament_type")
+    return lookups.filter_tournaments(stored.read(TOURNAMENTS), season, tournament_type)
+
+
+_ANSWERS = {
+    requests.CHART_PATH: _chart,
+    requests.HISTORY_PATH: _history,
+    requests.PLAYERS_PATH: _players,
+    requests.SEARCH_PATH: _search,
+    requests.TOURNAMENTS_PATH: _tournaments,
+}
+
+
+def answer(stored: Snapshot, address: str, now: datetime) -> DataFrame:
+    """The rows for an address such as '/players?country=mark' or '/?players=a1,b2&axis=age'.
+
+    A list of ids takes precedence over every other filter and limit. A chart falls back from the age
+    axis, and widens an empty date range, as the chart page does. A bad request is a ValueError.
+    """
+    request = _Request(stored, address)
+    check_choices("path", [request.path], _ANSWERS)
+    if refused := requests.validate_read_requests(request.row).where("verdict != 'ok'").first():
+        raise ValueError(f"{refused.verdict}: can't answer {address}")
+    return _ANSWERS[request.path](stored, request, now)

@@ -35,6 +35,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A stream checkpoints in every batch; this lets Spark drop those that are no longer needed.
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
         }
     )
