@@ -39,11 +39,15 @@ def head_to_head(links: DataFrame, rankings: DataFrame) -> DataFrame:
         key = ["ranking_type", f"player_{side}"]
         pairs = lookup(pairs, tracks.toDF(*key, f"track_{side}"), key, "left")
 
-    list_no = F.col("track_a.first") + F.col("position")
-    rank_a, rank_b = F.col("rank_a"), F.get("track_b.ranks", list_no - F.col("track_b.first"))
+    first_a, first_b = F.col("track_a.first"), F.col("track_b.first")
+    start = F.greatest(first_a, first_b)
+    lists_left = F.greatest(first_b + F.array_size("track_b.ranks") - start, F.lit(0))
+    while_b_is_listed = F.slice("track_a.ranks", start - first_a + 1, lists_left)
+    list_no = start + F.col("position")
+    rank_a, rank_b = F.col("rank_a"), F.get("track_b.ranks", list_no - first_b)
     both_ranked = rank_a.isNotNull() & rank_b.isNotNull()
     compared = (
-        pairs.select("*", F.posexplode_outer("track_a.ranks").alias("position", "rank_a"))
+        pairs.select("*", F.posexplode_outer(while_b_is_listed).alias("position", "rank_a"))
         .groupBy(*pair, "link_count")
         .agg(
             F.count_if(both_ranked).alias("common_weeks"),

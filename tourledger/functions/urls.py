@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tourledger.functions.columns import ColumnOrName
+from tourledger.functions.columns import ColumnOrName, as_column
 from tourledger.functions.text import blank_to_null, first_match, trimmed
 
 # A player's page address holds the slug and then the id.
@@ -31,14 +31,17 @@ def link_id(href: ColumnOrName) -> Column:
 
 def form_decoded(text: ColumnOrName) -> Column:
     """Form-encoded text as a browser reads it: malformed escapes stay, bad bytes become U+FFFD."""
+    text = as_column(text)
     escaped = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
     # An encoded surrogate is three bad bytes to a browser, but only one to the JVM.
-    return F.url_decode(F.regexp_replace(escaped, "(?i)%ED(?=%[AB])", "%FF"))
+    decoded = F.url_decode(F.regexp_replace(escaped, "(?i)%ED(?=%[AB])", "%FF"))
+    return F.when(text.contains("%"), decoded).otherwise(F.replace(text, F.lit("+"), F.lit(" ")))
 
 
 def _parameter(query: ColumnOrName, name: str, position: int) -> Column:
+    each_after_ampersand = F.regexp_replace(query, r"^\??", "&")
     any_spelling = "".join(f"(?:{re.escape(letter)}|(?i:%{ord(letter):02x}))" for letter in name)
-    values = F.regexp_extract_all(query, F.lit(rf"(?:^\??|&){any_spelling}(?:=([^&]*))?(?=&|\z)"))
+    values = F.regexp_extract_all(each_after_ampersand, F.lit(rf"&{any_spelling}(?:=([^&]*+))?(?=&|\z)"))
     return form_decoded(F.try_element_at(values, F.lit(position)))
 
 

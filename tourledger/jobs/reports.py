@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from itertools import repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -51,23 +52,23 @@ def _cell(column: str, value) -> str:
     return str(value)
 
 
-def _render(title: str, table: pa.Table) -> str:
-    """A section as an aligned text table, without the columns that are null throughout."""
-    columns = []
-    for name, values in table.to_pydict().items():
-        if any(value is not None for value in values):
-            cells = [name, *(_cell(name, value) for value in values)]
-            align = str.ljust if pa.types.is_string(table[name].type) else str.rjust
-            columns.append([align(cell, max(map(len, cells))) for cell in cells])
-    lines = ["  ".join(cells).rstrip() for cells in zip(*columns)] or ["(no rows)"]
+def _render(title: str, table: pa.Table, sideways: bool) -> str:
+    """A section as an aligned text table. A wide one is turned `sideways`, with a line for each of its columns."""
+    columns = [[name, *(_cell(name, value) for value in values)] for name, values in table.to_pydict().items()]
+    aligners = [str.ljust if pa.types.is_string(kind) else str.rjust for kind in table.schema.types]
+    if sideways:
+        columns, aligners = list(zip(*columns)), repeat(str.ljust)
+    padded = ([align(cell, max(map(len, cells))) for cell in cells] for cells, align in zip(columns, aligners))
+    lines = ["  ".join(cells).rstrip() for cells in zip(*padded)] if table.num_rows else ["(no rows)"]
     return "\n".join([title, "-" * len(title), *lines])
 
 
 class _Section(NamedTuple):
-    """How to compute a section's rows, and the columns they are listed by."""
+    """How to compute a section's rows, the columns they are listed by, and which way round they are printed."""
 
     rows: Callable[[], DataFrame]
     order: list[str]
+    sideways: bool = False
 
     def head(self) -> pa.Table:
         """The rows that fit into the report, and one more if there are more."""
@@ -82,7 +83,7 @@ def _sections(snapshot: Snapshot, now: datetime) -> dict[str, _Section]:
         return data_files(snapshot).select("dataset", size_text("size_bytes").alias("size"), "modified_at", "path")
 
     return {
-        "Datasets": _Section(partial(profile.data_summary, datasets, in_utc(now).date()), ["dataset"]),
+        "Datasets": _Section(partial(profile.data_summary, datasets, in_utc(now).date()), ["dataset"], sideways=True),
         "Numeric columns": _Section(partial(profile.numeric_profile, datasets), ["dataset", "column_name"]),
         "Completeness": _Section(partial(profile.column_completeness, datasets), ["dataset", "column_name"]),
         "Categories": _Section(partial(profile.category_counts, players, tournaments), ["breakdown", "category"]),
@@ -104,7 +105,7 @@ def write_profile_report(snapshot: Snapshot, path: str, now: datetime) -> DataFr
         if not row["row_count"]:
             parts.append(f"Note: {row['dataset']} is {'absent' if row['dataset'] in absent else 'empty'}.")
     for title, table in tables.items():
-        parts.append(_render(title, table.slice(0, MAX_SECTION_ROWS)))
+        parts.append(_render(title, table.slice(0, MAX_SECTION_ROWS), sections[title].sideways))
         if table.num_rows > MAX_SECTION_ROWS:
             with new_edition(snapshot.spark, f"{path}.{title.lower().replace(' ', '-')}") as appendix:
                 sections[title].rows().write.csv(appendix, header=True)

@@ -59,21 +59,21 @@ def stream_admin_throttle(spark: SparkSession, data_dir: str, rule: RateLimit =
     """For each admin request, whether the rate limit admits it."""
     store = working_store(spark, data_dir)
     traffic.throttle_admin_requests(replay_table(spark, WEB_REQUESTS, data_dir), store, rule).awaitTermination()
-    return store.read(traffic.THROTTLE_DECISIONS).drop("day_no")
+    return store.read(traffic.THROTTLE_DECISIONS).drop("hour_no")
 
 
 def stream_chart_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly chart views and distinct viewers for each known player."""
     store = working_store(spark, data_dir, [PLAYERS])
     traffic.count_chart_views(replay_table(spark, WEB_REQUESTS, data_dir), store).awaitTermination()
-    return store.read(traffic.CHART_VIEWS).drop("day_no")
+    return store.read(traffic.CHART_VIEWS).drop("hour_no")
 
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public requests grouped into visits, with the charts and searches in each."""
     store = working_store(spark, data_dir)
     traffic.group_visitor_sessions(replay_table(spark, WEB_REQUESTS, data_dir), store).awaitTermination()
-    return store.read(traffic.VISITOR_SESSIONS).drop("day_no")
+    return store.read(traffic.VISITOR_SESSIONS).drop("hour_no")
 
 
 def stream_job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streams of the request log into throttle decisions, chart views and visits. All their tables are kept by day."""
+"""Streams of the request log into throttle decisions, chart views and visits. All their tables are kept by hour."""
 
 from datetime import timedelta
 
@@ -21,18 +21,19 @@ ADMIN_RATE_LIMIT = RateLimit()
 SESSION_GAP = timedelta(minutes=30)
 
 _HOUR = timedelta(hours=1)
-_DAY = timedelta(days=1)
 
 _REQUEST = {"request_id": "bigint", "client_key": "string", "requested_at": "timestamp"}
 _SESSION_COUNTS = {"request_count": "bigint", "chart_count": "bigint", "search_count": "bigint"}
 
 
-def _daily(name: str, key: tuple[str, ...], **columns: str) -> Table:
-    return Table(name, {"day_no": "bigint"} | columns, key, scope_columns=("day_no",))
+def _hourly(name: str, key: tuple[str, ...], **columns: str) -> Table:
+    return Table(name, {"hour_no": "bigint"} | columns, key, scope_columns=("hour_no",))
 
 
-THROTTLE_DECISIONS = _daily("throttle_decisions", ("request_id",), **_REQUEST, hits_before="bigint", admitted="boolean")
-CHART_VIEWS = _daily(
+THROTTLE_DECISIONS = _hourly(
+    "throttle_decisions", ("request_id",), **_REQUEST, hits_before="bigint", admitted="boolean"
+)
+CHART_VIEWS = _hourly(
     "chart_views",
     ("hour_start", "player_id"),
     hour_start="timestamp",
@@ -41,8 +42,8 @@ CHART_VIEWS = _daily(
     view_count="bigint",
     viewer_count="bigint",
 )
-# A session is filed under the day on which it ends.
-VISITOR_SESSIONS = _daily(
+# A session is filed under the hour in which it ends.
+VISITOR_SESSIONS = _hourly(
     "visitor_sessions",
     ("client_key", "session_start"),
     client_key="string",
@@ -50,28 +51,28 @@ VISITOR_SESSIONS = _daily(
     session_end="timestamp",
     **_SESSION_COUNTS,
 )
-_SEEN_MENTIONS = _daily("seen_mentions", ("request_id", "player_id"), **_REQUEST, player_id="string")
-_SEEN_VISITS = _daily("seen_visits", ("request_id",), **_REQUEST, url_path="string")
+_SEEN_MENTIONS = _hourly("seen_mentions", ("request_id", "player_id"), **_REQUEST, player_id="string")
+_SEEN_VISITS = _hourly("seen_visits", ("request_id",), **_REQUEST, url_path="string")
 
 TABLES = (THROTTLE_DECISIONS, CHART_VIEWS, VISITOR_SESSIONS, _SEEN_MENTIONS, _SEEN_VISITS)
 
 
-def _with_client_and_day(requests: DataFrame) -> DataFrame:
-    return requests.withColumns({"client_key": client_key(), "day_no": period_number("requested_at", _DAY)})
+def _with_client_and_hour(requests: DataFrame) -> DataFrame:
+    return requests.withColumns({"client_key": client_key(), "hour_no": period_number("requested_at", _HOUR)})
 
 
-def _record_unseen(transaction: Transaction, seen: Table, rows: DataFrame, days: frozenset[Scope]) -> DataFrame:
+def _record_unseen(transaction: Transaction, seen: Table, rows: DataFrame, hours: frozenset[Scope]) -> DataFrame:
     """Of some distinct rows, add those that weren't delivered before to a table of seen rows, and return them."""
-    fresh = rows.join(transaction.read(seen, days), list(seen.key), "left_anti")
-    return transaction.append(seen, fresh.select(*seen.columns), days)
+    fresh = rows.join(transaction.read(seen, hours), list(seen.key), "left_anti")
+    return transaction.append(seen, fresh.select(*seen.columns), hours)
 
 
-def _days_from(transaction: Transaction, table: Table, days: frozenset[Scope], reach: timedelta) -> frozenset[Scope]:
-    """The days of a batch, and every saved day from `reach` before the first of them on."""
-    known = days | transaction.written_scopes(table)
+def _hours_from(transaction: Transaction, table: Table, hours: frozenset[Scope], reach: timedelta) -> frozenset[Scope]:
+    """The hours of a batch, and every saved hour from `reach` before the first of them on."""
+    known = hours | transaction.written_scopes(table)
     if () in known:
         return WHOLE_TABLE
-    first = min(days)[0] + (-reach // _DAY)
+    first = min(hours)[0] + (-reach // _HOUR)
     return frozenset(scope for scope in known if scope[0] >= first)
 
 
@@ -86,39 +87,39 @@ def throttle_admin_requests(
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
         batch = checkpoint(batch)
-        if not (batch_days := scopes_of(THROTTLE_DECISIONS, batch)):
+        if not (batch_hours := scopes_of(THROTTLE_DECISIONS, batch)):
             return
-        days = _days_from(transaction, THROTTLE_DECISIONS, batch_days, rule.window)
+        hours = _hours_from(transaction, THROTTLE_DECISIONS, batch_hours, rule.window)
         (start,) = batch.agg(F.min(F.unix_micros("requested_at"))).first()
         is_open, is_recent = (
             F.col("requested_at") >= F.timestamp_micros(F.lit(since)) for since in (start, start - micros(rule.window))
         )
-        saved = transaction.read(THROTTLE_DECISIONS, days)
+        saved = transaction.read(THROTTLE_DECISIONS, hours)
         again = saved.where(is_open | (is_recent & F.col("admitted"))).select(*batch.columns)
         decided = admit_requests(batch.union(again).distinct(), rule)
-        transaction.overwrite(THROTTLE_DECISIONS, saved.where(~is_open).union(decided.where(is_open)), days)
+        transaction.overwrite(THROTTLE_DECISIONS, saved.where(~is_open).union(decided.where(is_open)), hours)
 
     path = F.col("url_path")
-    guarded = _with_client_and_day(requests.where(path.startswith(ADMIN_PREFIX) & (path != DASHBOARD_PATH)))
-    return merge_stream(guarded.select("day_no", *_REQUEST), store, "admin_throttle", merge, every)
+    guarded = _with_client_and_hour(requests.where(path.startswith(ADMIN_PREFIX) & (path != DASHBOARD_PATH)))
+    return merge_stream(guarded.select("hour_no", *_REQUEST), store, "admin_throttle", merge, every)
 
 
 def count_chart_views(requests: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `CHART_VIEWS`: for each UTC hour and player of the store, the chart views and the distinct viewers."""
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
-        days = scopes_of(CHART_VIEWS, batch)
-        mentions = chart_mentions(batch, ["day_no", "client_key", "requested_at"])
-        _record_unseen(transaction, _SEEN_MENTIONS, mentions, days)
+        hours = scopes_of(CHART_VIEWS, batch)
+        mentions = chart_mentions(batch, ["hour_no", "client_key", "requested_at"])
+        _record_unseen(transaction, _SEEN_MENTIONS, mentions, hours)
         counts = (
-            transaction.read(_SEEN_MENTIONS, days)
-            .groupBy("day_no", period_start("requested_at", _HOUR).alias("hour_start"), "player_id")
+            transaction.read(_SEEN_MENTIONS, hours)
+            .groupBy("hour_no", period_start("requested_at", _HOUR).alias("hour_start"), "player_id")
             .agg(F.count("*").alias("view_count"), F.count_distinct("client_key").alias("viewer_count"))
             .join(transaction.read(PLAYERS), "player_id")
         )
-        transaction.overwrite(CHART_VIEWS, counts.select(*CHART_VIEWS.columns), days)
+        transaction.overwrite(CHART_VIEWS, counts.select(*CHART_VIEWS.columns), hours)
 
-    links = _with_client_and_day(requests.where(F.col("url_path") == CHART_PATH))
+    links = _with_client_and_hour(requests.where(F.col("url_path") == CHART_PATH))
     return merge_stream(links, store, "chart_views", merge, every)
 
 
@@ -143,7 +144,7 @@ def _join_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
         .withColumn("session_no", F.count_if("after_gap").over(in_order))
         .groupBy("client_key", "session_no")
         .agg(
-            period_number(F.max("session_end"), _DAY).alias("day_no"),
+            period_number(F.max("session_end"), _HOUR).alias("hour_no"),
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             *(F.sum(name).alias(name) for name in _SESSION_COUNTS),
@@ -164,12 +165,12 @@ def group_visitor_sessions(
         raise ValueError("the gap must be positive")
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
-        if not (batch_days := scopes_of(_SEEN_VISITS, batch)):
+        if not (batch_hours := scopes_of(_SEEN_VISITS, batch)):
             return
-        pieces = _session_pieces(_record_unseen(transaction, _SEEN_VISITS, batch.distinct(), batch_days), gap)
-        days = _days_from(transaction, VISITOR_SESSIONS, batch_days, gap)
-        sessions = _join_sessions(union_all([transaction.read(VISITOR_SESSIONS, days), pieces]), gap)
-        transaction.overwrite(VISITOR_SESSIONS, sessions, days)
+        pieces = _session_pieces(_record_unseen(transaction, _SEEN_VISITS, batch.distinct(), batch_hours), gap)
+        hours = _hours_from(transaction, VISITOR_SESSIONS, batch_hours, gap)
+        sessions = _join_sessions(union_all([transaction.read(VISITOR_SESSIONS, hours), pieces]), gap)
+        transaction.overwrite(VISITOR_SESSIONS, sessions, hours)
 
-    public = _with_client_and_day(requests.where(~F.col("url_path").startswith(ADMIN_PREFIX)))
+    public = _with_client_and_hour(requests.where(~F.col("url_path").startswith(ADMIN_PREFIX)))
     return merge_stream(public.select(*_SEEN_VISITS.columns), store, "visitor_sessions", merge, every)
