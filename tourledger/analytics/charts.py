@@ -22,7 +22,7 @@ from tourledger.domain import (
 from tourledger.functions.columns import first_case
 from tourledger.functions.dates import age_in_years, birth_date, range_start
 from tourledger.functions.labels import series_label, type_of_tier, type_tier
-from tourledger.operators.joins import bracket
+from tourledger.operators.joins import gather_forward
 
 
 @dataclass(frozen=True)
@@ -44,8 +44,8 @@ class ChartView:
         check_choices("tournament type", self.title_types, TOURNAMENT_TYPES)
 
 
-def _markers(won: DataFrame, points: DataFrame) -> DataFrame:
-    """For each (player_id, day) of the points that titles attach to: how many, their best `tier`, and their `names`.
+def _with_markers(points: DataFrame, won: DataFrame) -> DataFrame:
+    """Add the titles that attach to each point: how many (`wins`), their best `tier`, and the `titles` themselves.
 
     The three are separate aggregates, so a caller that drops the names never gathers them.
     """
@@ -56,13 +56,8 @@ def _markers(won: DataFrame, points: DataFrame) -> DataFrame:
         .groupBy("player_id", "day")
         .agg(F.count("*").alias("wins"), F.min("tier").alias("tier"), F.collect_list(title).alias("titles"))
     )
-    names = F.sort_array(F.flatten(F.collect_list("titles")))["name"]
-    return (
-        bracket(finals, points.select("player_id", "day"), ["player_id"], "day")
-        .where("before IS NOT NULL AND after IS NOT NULL")
-        .groupBy("player_id", F.col("after.day").alias("day"))
-        .agg(F.sum("wins").alias("wins"), F.min("tier").alias("tier"), names.alias("names"))
-    )
+    totals = {"wins": F.sum("wins"), "tier": F.min("tier"), "titles": F.collect_list("titles")}
+    return gather_forward(points, finals, ["player_id"], "day", totals)
 
 
 def career_chart(
@@ -84,8 +79,8 @@ def career_chart(
         "player_id", series_label().alias("series_label"), birth_date("birthdate").alias("born_on")
     )
     chart = (
-        points.join(people, "player_id")
-        .join(_markers(won, points), ["player_id", "day"], "left")
+        _with_markers(points, won)
+        .join(people, "player_id")
         .select(
             "player_id",
             "week_date",
@@ -94,7 +89,7 @@ def career_chart(
             "player_rank",
             "points",
             F.zeroifnull("wins").alias("title_count"),
-            F.coalesce("names", F.array()).alias("title_names"),
+            F.sort_array(F.flatten("titles"))["name"].alias("title_names"),
             type_of_tier("tier").alias("primary_type"),
         )
     )

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourledger.functions.columns import all_of
@@ -46,12 +46,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def bracket(probes: DataFrame, series: DataFrame, by: Sequence[str], on: str) -> DataFrame:
-    """Give each probe the series rows around it, as structs: `before` (at or before) and `after` (at or after).
-
-    Both sides are sorted into one timeline per `by`, so each must have few rows per value of `on`.
-    For probes that may repeat without bound, use `asof_join`.
-    """
+def _bracket(probes: DataFrame, series: DataFrame, by: Sequence[str], on: str) -> DataFrame:
+    """Sort distinct probes and the series into one timeline per `by`, and give each probe its two neighbours."""
     payload = F.struct(*(name for name in series.columns if name not in by))
     timeline = union_all([probes, series.select(*by, on, payload.alias("series_row"))])
     is_probe = F.isnull("series_row")
@@ -66,10 +62,36 @@ def bracket(probes: DataFrame, series: DataFrame, by: Sequence[str], on: str) ->
 
 
 def asof_join(rows: DataFrame, series: DataFrame, by: Sequence[str], on: str) -> DataFrame:
-    """An as-of join in both directions: every row gains `before` and `after`, as in `bracket`.
+    """Give every row the series rows around it, as structs: `before` (at or before) and `after` (at or after).
 
-    Only the distinct (by, on) of the rows enter the timeline, which the calendar therefore bounds,
-    however many rows one key has. No row is ever paired with more than its two neighbours.
+    The series has at most one row per (by, on), and only the distinct (by, on) of the rows join its
+    timeline. The calendar therefore bounds that, however many rows one key has.
     """
     key = [on, *by]
-    return lookup(rows, bracket(rows.select(*key).distinct(), series, by, on), key)
+    return lookup(rows, _bracket(rows.select(*key).distinct(), series, by, on), key)
+
+
+def gather_forward(
+    series: DataFrame, events: DataFrame, by: Sequence[str], on: str, aggregates: dict[str, Column]
+) -> DataFrame:
+    """Give each series row aggregates over the events that it is the first row at or after.
+
+    Events before a series' first row or after its last count nowhere. Both sides have at most one
+    row per (by, on) and share one timeline per `by`, so the series is read and shuffled only once.
+    """
+    in_series, moment = F.col("in_series"), F.col(on)
+    backwards = Window.partitionBy(*by).orderBy(moment.desc(), in_series.desc())
+    earliest = F.min(F.when(in_series, moment))
+    bounds = {
+        "target": earliest.over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "opening": earliest.over(backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    same_target = Window.partitionBy(*by, "target")
+    return (
+        union_all([series.withColumn("in_series", F.lit(True)), events])
+        .withColumns(bounds)
+        .where(moment >= F.col("opening"))
+        .withColumns({name: aggregate.over(same_target) for name, aggregate in aggregates.items()})
+        .where(in_series)
+        .select(*series.columns, *aggregates)
+    )
