@@ -103,6 +103,13 @@ def test_a_failed_transaction_changes_nothing(spark, store):
     assert len(store.unused_folders(PLAYERS)) == 1
 
 
+def test_a_join_may_be_what_keeps_rows_within_their_scope(spark, store):
+    save(store, "singles w1 a", "doubles w1 b")
+    wanted = small_frame(spark, "player_id", [("a",)])
+    publish.replace_rankings(store, "singles", store.read(RANKINGS).join(wanted, "player_id"))
+    assert listed(store.read(RANKINGS)) == ["doubles w1 b", "singles w1 a"]
+
+
 def test_rows_must_have_the_declared_columns(spark, store):
     with pytest.raises(ValueError, match="player_name"), store.transaction() as transaction:
         transaction.overwrite(PLAYERS, small_frame(spark, "player_id", [("a",)]))

@@ -27,6 +27,7 @@ logger = logging.getLogger(__name__)
 _STEPS = 2
 # A rule's confidence is damped as if its player had this many further, unrelated associations.
 _PRIOR_ASSOCIATIONS = 20
+# Weaker associations are taken to be chance, and make no rule.
 _MIN_CONFIDENCE = 0.01
 
 
@@ -68,13 +69,10 @@ def _rules(links: DataFrame, popular: DataFrame) -> DataFrame:
     )
     totals = together.groupBy("player_id").agg((F.sum("visitors") + _PRIOR_ASSOCIATIONS).alias("total"))
     share = F.col("visitors") / F.col("total")
+    confident = lookup(together, totals, ["player_id"]).where(share >= _MIN_CONFIDENCE)
     # Confidence is in whole millionths, whose sums don't depend on the order of adding, so ties fall the same way.
-    return (
-        lookup(together, totals, ["player_id"])
-        .where(share >= _MIN_CONFIDENCE)
-        .withColumn("confidence", F.floor(share * 1_000_000))
-        .transform(lookup, popular.toDF("neighbour", "popularity"), ["neighbour"])
-        .select("player_id", "confidence", "popularity")
+    return lookup(confident, popular.toDF("neighbour", "popularity"), ["neighbour"]).select(
+        "player_id", F.floor(share * 1_000_000).alias("confidence"), "popularity"
     )
 
 
@@ -92,7 +90,7 @@ def _popular_places(charted: DataFrame, count: int) -> DataFrame:
 
 
 def _offers(interests: DataFrame, rules: DataFrame, count: int) -> DataFrame:
-    """Each visitor's best uncharted players by `popularity`, with their `place` and whether charted `later`."""
+    """Each visitor's best uncharted players: their `popularity`, their `place`, and whether charted `later`."""
     charted = interests.where("charted")
     by_rule = lookup(charted.select("client_key", "player_id"), rules, ["player_id"])
     by_popularity = _popular_places(charted, count).withColumn("confidence", F.lit(0))
@@ -117,13 +115,13 @@ def _baseline_hits(interests: DataFrame, count: int) -> int:
 
 
 def recommend_comparisons(requests: DataFrame, players: DataFrame, cutoff: datetime, count: int = 5) -> Suggestions:
-    """Suggest players from the chart links before `cutoff`, and judge that by the links from then on."""
+    """Suggest players from the chart links before `cutoff`, and score that against the links from then on."""
     links = checkpoint(_visitor_links(requests, cutoff))
     interests = materialize(_interests(links, players), "interests")
     audiences = interests.where("charted").groupBy("player_id").count()
     # A player's place in popularity breaks ties, and stands for the player while candidates are many.
-    popular = materialize(number_rows(audiences, [], [F.desc("count"), "player_id"], "popularity"), "popularity")
-    popular = popular.drop("count")
+    placed = number_rows(audiences, [], [F.desc("count"), "player_id"], "popularity")
+    popular = materialize(placed.drop("count"), "popularity")
     interests = spread(interests, "client_key", "player_id").join(popular, "player_id")
 
     offers = checkpoint(_offers(interests, _rules(links.where("early"), popular), count))

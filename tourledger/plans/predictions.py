@@ -9,9 +9,9 @@ from tourledger.plans.inputs import AS_OF, load
 from tourledger.scratch import scratch_path
 from tourledger.sources.tables import PLAYERS, RANKINGS, TOURNAMENTS, WEB_REQUESTS
 
-# The latest season whose forecasts can be judged against a whole following season.
+# The latest season whose forecasts can be scored against a whole following season.
 BASE_SEASON = AS_OF.year - 2
-# Suggestions are judged by the last week of the request log.
+# Suggestions are scored against the last week of the request log.
 SUGGESTION_CUTOFF = AS_OF.replace(hour=0) - timedelta(days=7)
 
 

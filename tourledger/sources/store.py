@@ -157,10 +157,7 @@ class Transaction(Snapshot):
             raise ValueError(f"rows for {table.name} lack or mistype {', '.join(wrong)}; conform them first")
         if not segment.holds:
             return rows.limit(0)
-        check = F.assert_true(in_scopes(table, segment.holds), "a row is outside the scopes written")
-        # Sorted files let Parquet statistics skip the scopes that a reader doesn't want.
-        ordered = rows.where(check.isNull()).sortWithinPartitions(*table.scope_columns) if table.scope_columns else rows
-        ordered.write.parquet(segment.location(self.root))
+        _arranged(table, rows, segment.holds).write.parquet(segment.location(self.root))
         with self._recording:
             older = (part.without(replacing) for part in self.segments.get(table.name, []))
             self.segments[table.name] = [*(part for part in older if part.current_in(WHOLE_TABLE)), segment]
@@ -215,6 +212,16 @@ class Store:
         return sorted({f"{self.root}/{table.name}/{name}" for name in names} - used)
 
 
+def _arranged(table: Table, rows: DataFrame, scopes: frozenset[Scope]) -> DataFrame:
+    """The rows checked against the scopes, and sorted so that Parquet statistics let readers skip scopes."""
+    if not table.scope_columns:
+        return rows
+    # Unlike a filter, a projection is never moved ahead of the join that may keep the rows within the scopes.
+    first, outside = table.scope_columns[0], F.raise_error("a row is outside the scopes written")
+    checked = rows.withColumn(first, F.when(in_scopes(table, scopes), F.col(first)).otherwise(outside))
+    return checked.sortWithinPartitions(*table.scope_columns)
+
+
 def _new_segment(table: Table, scopes: Collection[Scope], is_patch: bool = False) -> Segment:
     return Segment(f"{table.name}/{uuid.uuid4().hex}", frozenset(scopes), is_patch=is_patch)
 
