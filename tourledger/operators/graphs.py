@@ -6,6 +6,7 @@ Before each shuffle a task first follows the edges that it happens to hold as fa
 much as it would pre-aggregate a sum. That saves iterations, and no result depends on it.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import batched, count
 
@@ -21,6 +22,9 @@ from tourledger.scratch import checkpoint, checkpoint_and_count
 # A task holds at most this many Arrow batches of edges at a time, however large its partition is.
 _BATCHES_PER_BLOCK = 100
 
+# As a graph shrinks, its links are gathered into fewer tasks, which can then follow them further.
+_LINKS_PER_TASK = 250_000
+
 _ITERATIONS_PER_PRUNING = 4
 
 _UNREACHED = np.iinfo(np.int64).max
@@ -94,7 +98,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links, link_count = checkpoint_and_count(simple.toDF("node", "neighbour"))
         if not link_count:
             break
-        drawn = links.withColumns({f"{end}_draw": F.xxhash64(step, end) for end in links.columns})
+        blocks = links.coalesce(math.ceil(link_count / _LINKS_PER_TASK))
+        drawn = blocks.withColumns({f"{end}_draw": F.xxhash64(step, end) for end in links.columns})
         stars = checkpoint(drawn.mapInArrow(_roots_within_blocks, merge_schema))
         merged = checkpoint(stars.groupBy("node").agg(F.min_by("root", F.xxhash64(step, "root")).alias("target")))
         merges.append(merged)
