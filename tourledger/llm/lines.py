@@ -1,8 +1,8 @@
 """Removing lines that many documents share, such as menus, licences and cookie notices.
 
 An index remembers which documents hold each line, as sorted runs of line hashes in levels. A new batch
-is merge-anti-joined with the runs, and what is news to them becomes a run of level 0. A level that
-fills up is compacted into one run of the next. All runs are bucketed alike, so neither step shuffles
+is merge-anti-joined with the runs, and what is news to them becomes a run of level 0. Two runs of a
+level are compacted into one of the next. All runs are bucketed alike, so neither step shuffles
 them, and a batch shuffles only its own hashes. Everything is done by built-in functions.
 """
 
@@ -12,12 +12,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tourledger.llm.columns import let, row_key, text_or_empty, with_findings
-from tourledger.operators.joins import broadcast_if_small, union_all
+from tourledger.operators.joins import broadcast_if_small
 from tourledger.scratch import scratch_path
 from tourledger.sources.files import Folder
 
@@ -62,15 +63,11 @@ class LineIndex:
     An entry lists the largest ids that hold a line, at most `min_documents` of them. That bounds it
     however common the line is, and makes adding a batch again harmless. Numbered manifests name the
     live runs, so a batch is added whole or not at all. `buckets` is fixed when the index is created,
-    by default to the session's shuffle partitions; `fan_in` runs of one level are compacted into one.
+    by default to the session's shuffle partitions.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, rule: LineRule = LineRule(), fan_in: int = 4, buckets: int | None = None
-    ):
-        if fan_in < 2:
-            raise ValueError("compaction needs a fan-in of two runs or more")
-        self._spark, self._folder, self._rule, self._fan_in = spark, Folder(spark, path), rule, fan_in
+    def __init__(self, spark: SparkSession, path: str, rule: LineRule = LineRule(), buckets: int | None = None):
+        self._spark, self._folder, self._rule = spark, Folder(spark, path), rule
         newest = self._folder.last_name("manifest-*.json")
         saved = json.loads(self._folder.read_text(newest)) if newest else {}
         if saved and LineRule(**saved["rule"]) != rule:
@@ -102,9 +99,15 @@ class LineIndex:
             return table
 
     def _merged(self, runs: list[str]) -> DataFrame:
-        holders = F.sort_array(F.array_distinct(F.flatten(F.collect_list("holders"))), asc=False)
-        entries = union_all(map(self._read, runs)) if runs else self._spark.createDataFrame([], _RUN_COLUMNS)
-        return entries.groupBy("line_hash").agg(F.slice(holders, 1, self._rule.min_documents).alias("holders"))
+        """Runs as one, by merge joins. Grouping their union instead leaves keys apart in Spark 4.1."""
+        both = F.array_union(F.coalesce("holders", "more"), F.coalesce("more", "holders"))
+        holders = F.slice(F.sort_array(both, asc=False), 1, self._rule.min_documents).alias("holders")
+
+        def merge(entries: DataFrame, run: DataFrame) -> DataFrame:
+            paired = entries.join(run.toDF("line_hash", "more").hint("merge"), "line_hash", "full")
+            return paired.select("line_hash", holders)
+
+        return reduce(merge, map(self._read, runs)) if runs else self._spark.createDataFrame([], _RUN_COLUMNS)
 
     def _news(self, lines: DataFrame) -> DataFrame:
         """A batch's entries, without those that can change neither whether a line is common nor who keeps it."""
@@ -122,7 +125,7 @@ class LineIndex:
 
     def _add_lines(self, lines: DataFrame) -> None:
         levels, level = self.levels | {self._write(self._news(lines)): 0}, 0
-        while len(full := [run for run in levels if levels[run] == level]) >= self._fan_in:
+        while len(full := [run for run in levels if levels[run] == level]) > 1:
             level += 1
             levels = {run: levels[run] for run in levels if run not in full} | {self._write(self._merged(full)): level}
         version = self._version + 1
