@@ -39,12 +39,16 @@ _WORD_KINDS = {
     "overlong_words": r".{25}",
 }
 
-# Every feature is a share of a text's bytes or words.
+# Every feature is the square root of a share of a text's bytes or words, which evens out their noise.
 FEATURES = (*_BYTE_KINDS, *_WORD_KINDS, "stop_words", "echoed_words", "repeated_phrases")
 
 # Shares are taken as if each text had this many more plain words of six bytes, to calm those of short texts.
 _PADDING_WORDS = 8
 
+# A prior that is a little too high lets junk through, and one a little too low does no harm. So the risk
+# is minimised for this share of the estimate.
+_PRIOR_CAUTION = 0.95
+
 _STEPS = 400
 _STEP_SIZE = 0.3
 _WEIGHT_DECAY = 2e-6
@@ -64,8 +68,8 @@ def text_features(texts: pa.Array) -> list[np.ndarray]:
         np.maximum(words.counts - 2 - np.diff(words.shingle_sets(3)[1]), 0),
     ]
     return [
-        *(byte_counts[:, list(kind.encode())].sum(axis=1) / n_bytes for kind in _BYTE_KINDS.values()),
-        *(count / (words.counts + _PADDING_WORDS) for count in word_counts),
+        *(np.sqrt(byte_counts[:, list(kind.encode())].sum(axis=1) / n_bytes) for kind in _BYTE_KINDS.values()),
+        *(np.sqrt(count / (words.counts + _PADDING_WORDS)) for count in word_counts),
     ]
 
 
@@ -79,7 +83,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A weight for each of `FEATURES` followed by the bias, and the share of good text that they were fitted for."""
+    """A weight for each of `FEATURES` followed by the bias, and the estimated share of good text in the corpus."""
 
     weights: tuple[float, ...]
     prior: float
@@ -148,10 +152,22 @@ def _score_bin(weights: np.ndarray) -> Column:
     return F.floor((1 - F.tanh(margin / 2)) / 2 * _SCORE_BINS)
 
 
-def _sampled_rows(described: DataFrame, size: int) -> np.ndarray:
-    """Feature rows with a last column of ones. The id only takes part in choosing them."""
-    sample = bounded_sample(described, size).select(*FEATURES).toArrow()
-    return np.column_stack([*sample.columns, np.ones(sample.num_rows)])
+def _feature_rows(sample: pa.Table) -> np.ndarray:
+    """The features with a last column of ones."""
+    return np.column_stack([*sample.select(FEATURES).columns, np.ones(sample.num_rows)])
+
+
+def _class_prior(described: DataFrame, positives: pa.Table, unlabelled: pa.Table) -> float:
+    """A ranker flatters the positives that it has seen, so each half of the corpus is ranked by the other's."""
+    score_bins = []
+    for half in (0, 1):
+        samples = [_feature_rows(sample.filter(pc.field("half") != half)) for sample in (positives, unlabelled)]
+        score_bins.append(_score_bin(fit_ranker(*samples)) if all(map(len, samples)) else F.lit(0))
+    tallies = described.groupBy(F.array(*score_bins)[F.col("half")]).agg(F.count("trusted"), F.count("*"))
+    histograms = np.zeros((2, _SCORE_BINS + 1))
+    for score_bin, *counts in tallies.collect():
+        histograms[:, score_bin] = counts
+    return estimate_prior(*histograms)
 
 
 def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_examples: int = 20_000) -> QualityModel:
@@ -164,16 +180,15 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_examples: int = 2
     chosen = bounded_sample(trusted.select("doc_id").dropna().distinct(), max_examples).withColumn("trusted", F.lit(True))
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
     features = from_texts(F.col("text"), ", ".join(f"{name} float" for name in FEATURES), text_features)
-    described = materialize(with_fields(marked, features).drop("text"), "text-features")
-    positives, unlabelled = (_sampled_rows(rows, max_examples) for rows in (described.where("trusted"), described))
+    halved = marked.withColumn("half", F.pmod(F.hash("doc_id"), F.lit(2)))
+    described = materialize(with_fields(halved, features).drop("text"), "text-features")
+    samples = [bounded_sample(rows, max_examples).toArrow() for rows in (described.where("trusted"), described)]
+    positives, unlabelled = map(_feature_rows, samples)
     if not len(positives):
         return _ACCEPT_ALL
-    ranker = fit_ranker(positives, unlabelled)
-    histograms = np.zeros((2, _SCORE_BINS + 1))
-    for score_bin, *counts in described.groupBy(_score_bin(ranker)).agg(F.count("trusted"), F.count("*")).collect():
-        histograms[:, score_bin] = counts
-    prior = estimate_prior(*histograms)
-    return QualityModel(tuple(minimise_risk(positives, unlabelled, prior, ranker).tolist()), prior)
+    prior = _class_prior(described, *samples)
+    weights = minimise_risk(positives, unlabelled, _PRIOR_CAUTION * prior, start=fit_ranker(positives, unlabelled))
+    return QualityModel(tuple(weights.tolist()), prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
