@@ -42,11 +42,11 @@ _CUES = (
             sagte nannte wort zitat dit mot citation dijo llamó palabra
             """.split()
         ),
-        0.1,
+        0.03,
     ),
     (frozenset("not never isn aren wasn nicht kein keine jamais nunca".split()), 0.5),
 )
-_QUOTED_FACTOR = 0.03
+_QUOTED_FACTOR = 0.01
 _CLUSTER_FACTOR = 2.0
 _WINDOW_WORDS = 5
 
@@ -117,8 +117,8 @@ class ToxicityScorer:
             window = {word[0] for word in words[first : last + 1]}
             quoted = bisect_right(quote_marks, words[hit].start()) % 2
             company = {words[other][0] for other in hits[bisect_left(hits, first) : bisect_right(hits, last)]}
-            odds = strength / (1 - strength) * math.prod(factor for cues, factor in _CUES if cues & window)
-            odds *= _QUOTED_FACTOR if quoted else _CLUSTER_FACTOR if len(company) > 1 else 1
+            factors = [factor for cues, factor in _CUES if cues & window] + [_CLUSTER_FACTOR] * (len(company) > 1)
+            odds = strength / (1 - strength) * (_QUOTED_FACTOR if quoted else math.prod(factors))
             # A word that is harmless once is harmless every time, so only its worst use counts.
             chances[words[hit][0]] = max(chances.get(words[hit][0], 0), odds / (1 + odds))
             terms.add(term)
