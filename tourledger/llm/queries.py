@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tourledger.llm import bpe, decontamination, lines, near_copies, quality_model, quality_rules, repeats, toxicity
 from tourledger.llm.columns import text_or_empty
+from tourledger.llm.lexicon_learning import learn_lexicon
 from tourledger.llm.token_counts import count_tokens, read_pieces
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -114,7 +115,7 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity by a lexicon learned from three quarters of the labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, folds=4)
-    lexicon = toxicity.learn_lexicon(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    lexicon = learn_lexicon(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _predictions(toxicity.score_toxicity(docs, lexicon), "toxicity", held_out, "n_matches", "n_quoted")
 
 

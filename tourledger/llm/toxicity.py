@@ -1,28 +1,25 @@
 """Scoring abuse by a lexicon that tolerates misspellings, and by the words around each match.
 
-A match is as strong as its term's weight, less for each edit. Its context then moves the odds: up if
+A match starts with its term's odds, less for each edit. Its context then moves them: up if
 it is aimed at someone or stands among other matches, down if it is quoted, reported or denied. A
-text's score is the chance that at least one of its matches is abuse.
+text's score is the chance that at least one of its matches is abuse, calibrated if there are labels.
 """
 
 import math
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourledger.llm.columns import bounded_sample, with_fields
+from tourledger.llm.columns import with_fields
 from tourledger.llm.fuzzy import FuzzyLexicon
-from tourledger.llm.sketches import band_keys, similarity_sketches
 from tourledger.llm.tasks import Memo, WorkerLocal, as_objects, from_texts
-from tourledger.llm.words import Words
-from tourledger.operators.joins import broadcast_if_small
-from tourledger.scratch import materialize
 
 # Everyday English insults, which count unless labelled texts speak against them.
 SEED_TERMS = frozenset(
@@ -42,152 +39,117 @@ _CUES = (
             sagte nannte wort zitat dit mot citation dijo llamó palabra
             """.split()
         ),
-        0.03,
+        0.01,
     ),
     (frozenset("not never isn aren wasn nicht kein keine jamais nunca".split()), 0.5),
 )
-_QUOTED_FACTOR = 0.01
+_QUOTED_FACTOR = 0.002
 _CLUSTER_FACTOR = 2.0
 _WINDOW_WORDS = 5
 
-# One misspelled term alone may be an unknown harmless word, so each edit leaves this much of a weight.
-_EDIT_FACTOR = 0.3
-_FULL_WEIGHT = 0.9
+# One misspelled term alone may be an unknown harmless word, so each edit leaves this much of the odds.
+_EDIT_FACTOR = 0.04
+_LISTED_ODDS = 9.0
 
-# Learning takes a term to occur in a clean text this rarely, and an unlisted word to be a term at these odds.
-_CLEAN_USE = 0.02
-_TERM_ODDS = 3e-4
-_SEED_ODDS = 100.0
-_LEAST_WEIGHT = 0.1
+# Lengths are measured against this many words.
+_USUAL_WORDS = 300
 
-_WORD = re.compile(r"\w+(?:[*@$!]+\w+)*")
+WORD = re.compile(r"\w+(?:[*@$!]+\w+)*")
 _QUOTATION = re.compile(r"""["“„«][^"“”„«»\n]{1,300}["”“»]|(?<!\w)['‘][^'‘’\n]{1,300}['’](?!\w)""")
 _DRAWN_OUT = re.compile(r"(.)\1\1+")
 # Digits and signs that stand in for letters.
-_LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi")
+_STAND_INS = str.maketrans("013457@$!", "oieastasi")
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Lower-case terms with weights below 1, and `harmless` words that only look like misspelled terms."""
+    """Lower-case terms with the `odds` that a use is abuse, and `harmless` words that only look like misspellings.
 
-    weights: dict[str, float]
+    A text's score is the sigmoid of its `Verdict.signals` weighted by `calibration`.
+    """
+
+    odds: dict[str, float]
     harmless: frozenset[str] = frozenset()
+    calibration: tuple[float, ...] = (1.0, 0.0, 0.0)
 
     @classmethod
     def of(cls, terms: Iterable[str] = SEED_TERMS) -> "Lexicon":
         """A lexicon for use without labels."""
-        return cls(dict.fromkeys(sorted(terms), _FULL_WEIGHT))
+        return cls(dict.fromkeys(sorted(terms), _LISTED_ODDS))
+
+
+class Verdict(NamedTuple):
+    """A text's score, its number of matches, how many of those are quoted, and the distinct terms.
+
+    The `signals` are the log-odds that some match is abuse, how much of that rests on one word alone, and
+    the log-length. The last two are reasons for doubt.
+    """
+
+    toxicity: float = 0.0
+    n_matches: int = 0
+    n_quoted: int = 0
+    terms: tuple[str, ...] = ()
+    signals: tuple[float, ...] = ()
 
 
 class ToxicityScorer:
-    """Scores single texts, and remembers the verdict on each chunk of text between white space."""
+    """Scores single texts, and remembers whether each chunk of text between white space has a match."""
 
     def __init__(self, lexicon: Lexicon):
-        self._lexicon, self._fuzzy = lexicon, FuzzyLexicon(lexicon.weights)
+        self._lexicon, self._fuzzy = lexicon, FuzzyLexicon(lexicon.odds)
         self._suspicious = Memo(self._has_match, capacity=340_000)
 
+    @cached_property
+    def _look_alikes(self) -> Counter[str]:
+        """Where many harmless words resemble a term, the next one that does is likely harmless too."""
+        return Counter(term for word in self._lexicon.harmless for _, term in self._fuzzy.matches(word))
+
+    def _odds(self, edits: int, term: str) -> float:
+        return self._lexicon.odds[term] * (_EDIT_FACTOR**edits / (1 + self._look_alikes[term]) if edits else 1)
+
     def _match(self, word: str) -> tuple[float, str] | None:
-        """The strength and the term of a word's best match."""
+        """The odds and the term of a word's best match."""
         if word in self._lexicon.harmless:
             return None
         matches = self._fuzzy.matches(word)
         if not word.isdigit() and (not word.isalpha() or _DRAWN_OUT.search(word)):
-            matches += self._fuzzy.matches(_DRAWN_OUT.sub(r"\1", word.translate(_LOOK_ALIKES)))
-        if not matches:
-            return None
-        return max((self._lexicon.weights[term] * _EDIT_FACTOR**edits, term) for edits, term in matches)
+            matches += self._fuzzy.matches(_DRAWN_OUT.sub(r"\1", word.translate(_STAND_INS)))
+        return max((self._odds(edits, term), term) for edits, term in matches) if matches else None
 
     def _has_match(self, chunk: str) -> bool:
-        return any(map(self._match, _WORD.findall(chunk)))
+        return any(map(self._match, WORD.findall(chunk)))
 
-    def score(self, text: str) -> tuple[float, int, int, list[str]]:
-        """A text's score, its number of matches, how many of those are quoted, and the distinct terms."""
-        text = text.lower()
-        if not any(map(self._suspicious.__getitem__, text.split())):
-            return 0.0, 0, 0, []
-        words = list(_WORD.finditer(text))
+    def _uses(self, text: str, words: list[re.Match]) -> Iterator[tuple[str, float, str, int]]:
+        """For each match: the word, its odds in context, its term, and whether it is quoted."""
         hits = [number for number, word in enumerate(words) if self._suspicious[word[0]]]
         quote_marks = [end for quotation in _QUOTATION.finditer(text) for end in quotation.span()]
-        chances: dict[str, float] = {}
-        terms, n_quoted = set(), 0
         for hit in hits:
-            strength, term = self._match(words[hit][0])
+            odds, term = self._match(words[hit][0])
             first, last = max(hit - _WINDOW_WORDS, 0), hit + _WINDOW_WORDS
             window = {word[0] for word in words[first : last + 1]}
-            quoted = bisect_right(quote_marks, words[hit].start()) % 2
             company = {words[other][0] for other in hits[bisect_left(hits, first) : bisect_right(hits, last)]}
             factors = [factor for cues, factor in _CUES if cues & window] + [_CLUSTER_FACTOR] * (len(company) > 1)
-            odds = strength / (1 - strength) * (_QUOTED_FACTOR if quoted else math.prod(factors))
-            # A word that is harmless once is harmless every time, so only its worst use counts.
-            chances[words[hit][0]] = max(chances.get(words[hit][0], 0), odds / (1 + odds))
-            terms.add(term)
-            n_quoted += quoted
-        return 1 - math.prod(1 - chance for chance in chances.values()), len(hits), n_quoted, sorted(terms)
-
-
-def _copy_buckets(texts: pa.Array) -> list:
-    """Short bands, of which near copies almost surely share one."""
-    return [list(band_keys(similarity_sketches(*Words.of(pc.ascii_lower(texts)).shingle_sets(5), size=16), bands=8))]
-
-
-def _distinct_words(texts: pa.Array) -> list:
-    return [[list(set(_WORD.findall(text.lower()))) for text in as_objects(texts)]]
-
-
-def _word_tallies(examples: DataFrame) -> DataFrame:
-    """In how many `toxic` and `clean` texts each `word` stands. Near copies would vouch for each other, so one counts."""
-    named = examples.withColumn("example", F.xxhash64("doc_id", "text"))
-    buckets = from_texts(F.col("text"), "buckets array<long>", _copy_buckets)["buckets"]
-    placed = named.select("example", "toxic", F.size(buckets).alias("bands"), F.explode(buckets).alias("bucket"))
-    firsts = placed.groupBy("bucket", "toxic", "bands").agg(F.min("example").alias("example"))
-    originals = firsts.groupBy("example", "bands").count().where("count = bands").select("example")
-    words = from_texts(F.col("text"), "words array<string>", _distinct_words)["words"]
-    uses = named.join(broadcast_if_small(originals), "example").select("toxic", F.explode(words).alias("word"))
-    tallies = uses.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
-    return materialize(tallies, "word-tallies")
-
-
-def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    seeds: Iterable[str] = SEED_TERMS,
-    max_examples: int = 40_000,
-    max_words: int = 10_000,
-) -> Lexicon:
-    """Find the terms that mark toxic texts, in any language, from at most `max_examples` labels (doc_id, toxic).
-
-    A word's weight is the posterior chance that it is a term, times the share of its texts that are
-    toxic. The lexicon has at most `max_words` learned terms and as many harmless words, commonest
-    first. Null labels and ids are ignored, and an id with both labels is toxic. Unless there are
-    examples of both kinds, the result is the seeds.
-    """
-    given = Lexicon.of(seeds)
-    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").cast("boolean"))
-    chosen = bounded_sample(verdicts.toDF("doc_id", "toxic"), max_examples)
-    tallies = _word_tallies(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    toxic, clean, is_seed = F.col("toxic"), F.col("clean"), F.col("word").isin(list(given.weights))
-    all_toxic, all_clean = tallies.agg(F.sum(toxic), F.sum(clean)).first()
-    if not all_toxic or not all_clean:
-        return given
-
-    toxic_share = all_toxic / (all_toxic + all_clean)
-    evidence = toxic * math.log((1 - _CLEAN_USE) / toxic_share) + clean * math.log(_CLEAN_USE / (1 - toxic_share))
-    log_odds = evidence + F.log(F.when(is_seed, _SEED_ODDS).otherwise(_TERM_ODDS))
-    weight = _FULL_WEIGHT * (1 + F.tanh(log_odds / 2)) / 2 * (toxic + 1) / (toxic + clean + 1)
-
-    def commonest(words: DataFrame) -> dict[str, float]:
-        return dict(words.orderBy((toxic + clean).desc(), "word").limit(max_words).select("word", weight).collect())
-
-    learned = given.weights | commonest(tallies.where(is_seed | (weight >= _LEAST_WEIGHT)))
-    weights = {term: value for term, value in learned.items() if value >= _LEAST_WEIGHT}
-    scorer = WorkerLocal(docs.sparkSession, ToxicityScorer(Lexicon(weights)))
-    resembles = _scored(F.col("word"), scorer)["n_matches"] > 0
-    return Lexicon(weights, frozenset(commonest(tallies.where(clean > 0).where(resembles)).keys() - weights.keys()))
-
-
-def _scored(text: Column, scorer: WorkerLocal) -> Column:
-    fields = "toxicity double, n_matches long, n_quoted long, terms array<string>"
+            quoted = bisect_right(quote_marks, words[hit].start()) % 2
+            yield words[hit][0], odds * (_QUOTED_FACTOR if quoted else math.prod(factors)), term, quoted
+
+    def score(self, text: str) -> Verdict:
+        """Judge one text."""
+        text = text.lower()
+        if not any(map(self._suspicious.__getitem__, text.split())):
+            return Verdict()
+        words = list(WORD.finditer(text))
+        spellings, odds, terms, quoted = zip(*sorted(self._uses(text, words)))
+        # A word that is harmless once is harmless every time, so only its worst use counts: the last in this order.
+        evidence = [math.log1p(worst) for worst in dict(zip(spellings, odds)).values()]
+        total, unsupported = sum(evidence), max(evidence) * math.exp(max(evidence) - sum(evidence))
+        signals = (total + math.log(-math.expm1(-total)), unsupported, math.log1p(len(words) / _USUAL_WORDS))
+        toxicity = (1 + math.tanh(math.sumprod(signals, self._lexicon.calibration) / 2)) / 2
+        return Verdict(toxicity, len(terms), sum(quoted), tuple(sorted(set(terms))), signals)
+
+
+def scored(text: Column, scorer: WorkerLocal) -> Column:
+    """The fields of each text's `Verdict`, by a shared `ToxicityScorer`."""
+    fields = "toxicity double, n_matches long, n_quoted long, terms array<string>, signals array<double>"
     return from_texts(text, fields, lambda texts: list(zip(*map(scorer.value.score, as_objects(texts)))))
 
 
@@ -198,4 +160,5 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     strongest, and of equals the last in the alphabet. Null ids and repeated rows are scored like any
     other, and columns with the four names are replaced.
     """
-    return with_fields(docs, _scored(F.col("text"), WorkerLocal(docs.sparkSession, ToxicityScorer(lexicon))))
+    scorer = WorkerLocal(docs.sparkSession, ToxicityScorer(lexicon))
+    return with_fields(docs, scored(F.col("text"), scorer).dropFields("signals"))
