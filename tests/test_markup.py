@@ -1,5 +1,7 @@
 """Reading HTML as a browser does. The broken markup is made up for the tests."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,6 +27,12 @@ from tourledger.sources.markup import parse, selector
         ("<svg><use href='#a'/></svg><span/>a", "use", [""]),
         ("<i>a</b>b<b class='cut", "i", ["ab"]),
         ("<div class=a><div class=a><i>once</i></div></div>", ".a i", ["once"]),
+        ("<span><div class=p><li>a</span><li>b<li>c</div></span><li>no", ".p li", ["a", "b", "c"]),
+        ("<svg><title/></svg><i>yes</i>", "i", ["yes"]),
+        ("<noframes><i>no</i></noframes><script/><i>no</i></script x><i>yes</i>", "i", ["yes"]),
+        ("<script><!-- <script>a</script><i>no</i> --></script><i>yes</i>", "i", ["yes"]),
+        ("<script><!-- a</script><i>yes</i><script>'<script>'</script><i>too</i>", "i", ["yes", "too"]),
+        ("<!--><i>a</i><![if x]><i>b</i><![ y><!-- --!><i>c &", "i", ["a", "b", "c &"]),
         ('{"error": "timeout"}', "i", []),
     ],
 )
@@ -40,6 +48,19 @@ def test_deep_nesting_needs_no_recursion():
     assert parse("<div>" * 50_000 + "<i>deep").text_of(selector("div i")) == "deep"
 
 
+@pytest.mark.parametrize(
+    ("opening", "then"),
+    [("<div>", "</b>"), ("<b><div>", "</b>"), ("<div>", "<i>"), ("<span>", "<li>"), ("<a ", "<a "), ("<!--", "</")],
+)
+def test_a_huge_broken_page_takes_linear_time(opening, then):
+    def seconds(size: int) -> float:
+        repeats, began = size // len(opening + then), time.process_time()
+        assert parse(opening * repeats + then * repeats).select(selector("table i")) == []
+        return time.process_time() - began
+
+    assert seconds(2_000_000) < 40 * max(seconds(200_000), 0.05)
+
+
 FRAGMENTS = [
     "<", ">", "</", "/>", "<!--", "-->", "<![", "<tr", "<li>", "<svg", "<script>", "=", '"', "'", "&#", "9" * 5000
 ]

@@ -1,180 +1,198 @@
 """Finding elements in one HTML page, the way a browser with scripts off would.
 
-Spark's XML functions reject real pages, so this is the library's one per-page helper in Python. It
-supports what the page readers need: selectors of tags, classes and ids joined by spaces, text
-content, and attributes. No input makes it raise.
+Spark's XML functions reject real pages, so the standard library's parser reads them. This adds what
+that leaves out: where elements end when their tags don't match, and selectors of tags, classes and
+ids joined by spaces. No input makes it raise, or take more than linear time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Container, Iterator
-from html import unescape
-
-_TAG_BODY = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
-_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
-# A comment; a whole element whose content is text and not markup; a tag; or a declaration.
-_MARKUP = re.compile(
-    r"(<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
-    rf"|(script|style|title|textarea|template|iframe)(?=[\s/>]){_TAG_BODY}>(.*?)(?:</\2(?=[\s/>])[^>]*>?|\Z)"
-    rf"|/?[a-z]{_TAG_BODY}>?"
-    r"|[!?/][^>]*>?))",
-    _FLAGS,
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Iterable
+from html.parser import HTMLParser
+from typing import NamedTuple
+
+# Spellings that the standard parser reads differently from a browser, or fails on, and what to put in their place.
+_RESPELLINGS = (
+    (re.compile(r"\r\n?"), "\n"),
+    (re.compile(r"<!\["), "<! ["),
+    (re.compile(r"<!---?>"), "<!---->"),
+    (re.compile(r"--!>"), "-->"),
+    (re.compile(r"</(script|style)[\s/][^<>]*>", re.IGNORECASE), r"</\1>"),
+    (re.compile(r"&#[0-9]{100,};?"), "\N{REPLACEMENT CHARACTER}"),
 )
-_TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_TAG_BODY})>", _FLAGS)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In an attribute, '&copy=1' is part of an address and not an entity.
-_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;|(?:amp|lt|gt|quot|nbsp)(?![\w=]))", re.ASCII)
-_WORD = re.compile(r"\S+", re.ASCII)
-# Python refuses to convert thousands of digits; no such number is a character anyway.
-_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
-
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_TABLE_PARTS = frozenset("table thead tbody tfoot tr td th".split())
+_BARE_AMPERSAND = re.compile(r"&(?!#|\w++;|(?:amp|lt|gt|quot|nbsp)(?![\w=]))", re.ASCII)
+_SCRIPT_ESCAPE = re.compile(r"<!(?=--)|-->|<script[\s/>]", re.IGNORECASE)
+_CLASS_NAME = re.compile(r"\S+", re.ASCII)
+
+# Kinds of element, by the HTML standard.
+_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_TEXT_ONLY = frozenset("script style title textarea template iframe noframes noembed xmp".split())
+_FOREIGN = ("svg", "math")
+_TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
 _CONTAINERS = _TABLE_PARTS | set("ul ol li dl dt dd select main nav section article aside header footer".split())
+_BLOCKS = _CONTAINERS | set("div p form fieldset figure blockquote pre button details h1 h2 h3 h4 h5 h6".split())
 
 # For a start tag: the open elements that it ends, and those at which the search for them stops.
 _IMPLIED_ENDS = {
-    "li": ({"li"}, _CONTAINERS),
-    "a": ({"a"}, _CONTAINERS),
-    **dict.fromkeys(("option", "optgroup"), ({"option"}, _CONTAINERS)),
-    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, _CONTAINERS)),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, _TABLE_PARTS)),
-    "tr": ({"tr"}, {"table"}),
-    **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"})),
+    "li": (["li"], _CONTAINERS),
+    "a": (["a"], _CONTAINERS),
+    **dict.fromkeys(("option", "optgroup"), (["option"], _CONTAINERS)),
+    **dict.fromkeys(("dt", "dd"), (["dt", "dd"], _CONTAINERS)),
+    **dict.fromkeys(("td", "th"), (["td", "th"], _TABLE_PARTS)),
+    "tr": (["tr"], ["table"]),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (["thead", "tbody", "tfoot"], ["table"])),
 }
+# For an end tag: the open elements beyond which it ends nothing. For any other tag these are all blocks.
+_END_BARRIERS = dict.fromkeys(_BLOCKS, _TABLE_PARTS) | dict.fromkeys(_TABLE_PARTS, ["table"])
+_END_BARRIERS["li"] = _TABLE_PARTS | {"ul", "ol"}
 
-_MAX_CACHED_TAGS = 10_000
-
-Selector = list[frozenset[str]]
+Selector = tuple[tuple[str, ...], ...]
 
 
 def selector(text: str) -> Selector:
     """Compile a selector such as 'table.results tbody tr'."""
-    return [frozenset(re.findall(r"[.#]?[^.#]+", step)) for step in text.split()]
-
-
-def _decode(text: str) -> str:
-    return unescape(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
-
-
-class _Tag:
-    """A piece of markup. Only a complete tag has a `name`, and only a start tag the `marks` that selectors test."""
-
-    __slots__ = ("name", "is_end", "closes_itself", "attributes", "marks")
-
-    def __init__(self, markup: str):
-        slash, name, body = found.groups() if (found := _TAG.fullmatch(markup)) else ("", "", "")
-        self.name, self.is_end, self.closes_itself = name.lower(), bool(slash), body.endswith("/")
-        # Of repeated attributes the first counts.
-        self.attributes = {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(body))}
-        classes = [f".{word}" for word in _WORD.findall(self.attribute("class") or "")]
-        self.marks = frozenset(() if slash else [self.name, f"#{self.attribute('id') or ''}", *classes])
+    return tuple(tuple(re.findall(r"[.#]?[^.#]+", step)) for step in text.split())
 
-    def attribute(self, name: str) -> str | None:
-        value = self.attributes.get(name)
-        return _ATTRIBUTE_ENTITY.sub(lambda entity: _decode(entity[0]), value) if value and "&" in value else value
-
-
-class _TagCache(dict):
-    """A site's pages repeat the same few tags, so each spelling is taken apart only once."""
-
-    def __missing__(self, markup: str) -> _Tag:
-        if len(self) >= _MAX_CACHED_TAGS:
-            self.clear()
-        tag = _Tag(markup)
-        return self.setdefault(markup, tag) if tag.name else tag
 
+class _Page(HTMLParser):
+    """A page's nodes, both elements and texts, numbered in order. An element holds those up to its end; 0 is the root."""
 
-_TAGS = _TagCache()
-
-
-class _Page:
-    """Lists with one entry per piece of markup. An element is the position of its start tag; 0 is the root."""
+    CDATA_CONTENT_ELEMENTS = _TEXT_ONLY
 
     def __init__(self, html: str):
-        pieces = _MARKUP.split("<!>" + html.replace("\r\n", "\n").replace("\r", "\n"))
-        self.tags = tags = [_TAGS[markup] for markup in pieces[1::4]]
-        self.raw_names, self.raw_texts, self.texts_after = pieces[2::4], pieces[3::4], pieces[4::4]
-        self.parents, self.ends = parents, ends = [0] * len(tags), [len(tags)] * len(tags)
-        current = 0
-        for position, tag in enumerate(tags.copy()):
-            name = tag.name
-            if tag.is_end and name == tags[current].name:
-                ends[current], current = position, parents[current]
-            elif tag.is_end:
-                current = self._close(current, position, (name,), ("table",) if name in _TABLE_PARTS else _TABLE_PARTS)
-            elif name:
-                if name in _IMPLIED_ENDS:
-                    current = self._close(current, position, *_IMPLIED_ENDS[name])
-                    if name == "tr" and tags[current].name == "table":
-                        current = self._imply_body(current)
-                parents[position] = current
-                if name in _VOID_TAGS or (tag.closes_itself and "svg" in (name, tags[current].name)):
-                    ends[position] = position
-                else:
-                    current = position
-
-    def _close(self, current: int, position: int, names: Container[str], barriers: Container[str]) -> int:
-        """End the innermost open element with one of the names, and return the element then open."""
-        target = current
-        while (name := self.tags[target].name) not in names:
-            if name in barriers or not target:
-                return current
-            target = self.parents[target]
-        while current != self.parents[target]:
-            self.ends[current], current = position, self.parents[current]
-        return current
-
-    def _imply_body(self, table: int) -> int:
-        """Open the tbody that a table left out. It lies past the page's end, so it serves only as an ancestor."""
-        self.tags.append(_TAGS["<tbody>"])
-        self.parents.append(table)
-        self.ends.append(0)
-        return len(self.tags) - 1
-
-
-class Element:
+        super().__init__()
+        self.texts, self.ends, self.attributes = [], {}, {}
+        self._marked, self._matches = defaultdict(list), {}
+        self._open, self._depths = [], defaultdict(list)
+        self._script_escapes = 0
+        self._start("", {})
+        # The parser is never closed: like a browser it then drops a cut-off tag, instead of rereading it as text.
+        self.feed(html + "<")
+        self._end_from(0)
+
+    def _start(self, tag: str, attributes: dict[str, str | None]) -> None:
+        node = len(self.texts)
+        self.texts.append("")
+        self._marked[tag].append(node)
+        self._depths[tag].append(len(self._open))
+        self._open.append((tag, node))
+        if attributes:
+            self.attributes[node] = attributes
+            for name in _CLASS_NAME.findall(attributes.get("class") or ""):
+                self._marked[f".{name}"].append(node)
+            if attributes.get("id"):
+                self._marked[f"#{attributes['id']}"].append(node)
+
+    def _end_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            tag, node = self._open.pop()
+            self._depths[tag].pop()
+            self.ends[node] = len(self.texts)
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)
+
+    def _end(self, tags: Iterable[str], barriers: Iterable[str]) -> None:
+        if (depth := self._innermost(tags)) and depth >= self._innermost(barriers):
+            self._end_from(depth)
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag in _IMPLIED_ENDS:
+            self._end(*_IMPLIED_ENDS[tag])
+            if tag == "tr" and self._open[-1][0] == "table":
+                self._start("tbody", {})
+        if attrs and _BARE_AMPERSAND.search(spelled := self.get_starttag_text()):
+            self._start(tag, _Page(_BARE_AMPERSAND.sub("&amp;", spelled)).attributes.get(1, {}))
+        else:
+            self._start(tag, dict(reversed(attrs)))
+        if tag in _VOID:
+            self._end_from(len(self._open) - 1)
+
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        """A closing slash counts only in SVG and MathML."""
+        self.handle_starttag(tag, attrs)
+        if self._innermost(_FOREIGN):
+            self.handle_endtag(tag)
+        elif tag in _TEXT_ONLY:
+            self.set_cdata_mode(tag)
+
+    def handle_endtag(self, tag: str) -> None:
+        self._script_escapes = max(self._script_escapes - 1, 0)
+        if self._script_escapes:
+            self.texts.append("</script>")
+        elif tag == self._open[-1][0]:
+            self._end_from(len(self._open) - 1)
+        else:
+            self._end([tag], _END_BARRIERS.get(tag, _BLOCKS))
+
+    def handle_data(self, data: str) -> None:
+        inside = self._open[-1][0]
+        if inside != "template":
+            self.texts.append(data)
+        if inside == "script":
+            # After '<!--' and '<script' in a script, the next end tag belongs to that inner one.
+            for mark in _SCRIPT_ESCAPE.findall(data):
+                level = self._script_escapes
+                self._script_escapes = 0 if mark == "-->" else max(level, 1) if mark == "<!" else level and 2
+
+    def clear_cdata_mode(self) -> None:
+        if not self._script_escapes:
+            super().clear_cdata_mode()
+
+    def matches(self, steps: Selector) -> list[int]:
+        """All elements that match a selector, in order; worked out once for the page."""
+        if steps not in self._matches:
+            found = sorted(set.intersection(*(set(self._marked[mark]) for mark in steps[-1])))
+            bounds = [] if len(steps) > 1 else [0]
+            for ancestor in self.matches(steps[:-1]) if len(steps) > 1 else ():
+                if not bounds or ancestor >= bounds[-1]:
+                    bounds += [ancestor + 1, self.ends[ancestor]]
+            self._matches[steps] = [node for node in found if bisect_right(bounds, node) % 2]
+        return self._matches[steps]
+
+
+class Element(NamedTuple):
     """One element of a page."""
 
-    __slots__ = ("_page", "_start")
-
-    def __init__(self, page: _Page, start: int):
-        self._page, self._start = page, start
+    page: _Page
+    node: int
 
     @property
     def text(self) -> str:
         """All text inside the element, untrimmed."""
-        page, parts = self._page, []
-        for position in range(self._start, page.ends[self._start]):
-            if page.raw_names[position] and page.raw_names[position].lower() != "template":
-                parts.append(page.raw_texts[position])
-            parts.append(_decode(page.texts_after[position]))
-        return "".join(parts)
+        return "".join(self.page.texts[self.node : self.page.ends[self.node]])
 
     def attribute(self, name: str) -> str | None:
-        """The decoded value of an attribute."""
-        return self._page.tags[self._start].attribute(name)
+        """The decoded value of an attribute; of repeated ones the first."""
+        attributes = self.page.attributes.get(self.node, {})
+        return attributes[name] or "" if name in attributes else None
+
+    def _matches(self, steps: Selector) -> tuple[list[int], int, int]:
+        nodes = self.page.matches(steps)
+        return nodes, bisect_right(nodes, self.node), bisect_left(nodes, self.page.ends[self.node])
 
-    def select(self, steps: Selector) -> Iterator[Element]:
+    def select(self, steps: Selector) -> list[Element]:
         """The descendants that match a selector, in document order."""
-        tags, parents, wanted = self._page.tags, self._page.parents, steps[-1]
-        for position in range(self._start + 1, self._page.ends[self._start]):
-            if wanted <= tags[position].marks:
-                unmatched, ancestor = len(steps) - 1, parents[position]
-                while unmatched and ancestor:
-                    unmatched -= steps[unmatched - 1] <= tags[ancestor].marks
-                    ancestor = parents[ancestor]
-                if not unmatched:
-                    yield Element(self._page, position)
+        nodes, start, stop = self._matches(steps)
+        return [Element(self.page, node) for node in nodes[start:stop]]
 
     def children(self, steps: Selector) -> list[Element]:
         """The direct children that match a selector."""
-        return [found for found in self.select(steps) if self._page.parents[found._start] == self._start]
+        nodes, found, child = self.page.matches(steps), [], self.node + 1
+        while child < self.page.ends[self.node]:
+            if bisect_left(nodes, child) < bisect_right(nodes, child):
+                found.append(Element(self.page, child))
+            child = self.page.ends.get(child, child + 1)
+        return found
 
     def first(self, steps: Selector) -> Element | None:
         """The first descendant that matches a selector."""
-        return next(self.select(steps), None)
+        nodes, start, stop = self._matches(steps)
+        return Element(self.page, nodes[start]) if start < stop else None
 
     def text_of(self, steps: Selector) -> str | None:
         """The text of the first match."""
@@ -189,4 +207,6 @@ class Element:
 
 def parse(html: str) -> Element:
     """Read a page and return its root. Elements left open end where the page does."""
+    for spelling, replacement in _RESPELLINGS:
+        html = spelling.sub(replacement, html)
     return Element(_Page(html), 0)
