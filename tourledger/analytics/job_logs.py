@@ -16,6 +16,7 @@ from tourledger.functions.strict_json import (
     is_missing,
     is_truthy,
     json_members,
+    object_text,
 )
 from tourledger.functions.text import SPACE, blank_to_null, trimmed
 from tourledger.operators.joins import lookup, union_all
@@ -57,7 +58,7 @@ def _request_rules(params: Column) -> list[tuple[str, str, Column]]:
 def validate_job_requests(requests: DataFrame) -> DataFrame:
     """To rows with `job_type` and `params_json`, add a `verdict`: 'ok', or the first reason for rejection."""
     job_type = F.col("job_type")
-    params = json_members("params_json", ", ".join(f"{name} variant" for name in _PARAMETERS))
+    params = json_members("params_json", _PARAMETERS)
     rejections = [(~job_type.isin(*JOB_COUNTERS), "unknown_type"), (~is_json_object("params_json"), "bad_json")]
     for name, verdict, holds in _request_rules(F.col("params")):
         rejections.append(((job_type == name) & ~holds.eqNullSafe(True), verdict))
@@ -68,14 +69,14 @@ def validate_job_requests(requests: DataFrame) -> DataFrame:
 def with_payload(lines: DataFrame) -> DataFrame:
     """Add `payload` to log lines: null, except on a stdout line that is a JSON object with a member `ok`."""
     text, members = F.col("text"), F.col("members")
-    counters = ", ".join(f"{name}: variant" for name in JOB_COUNTERS.values())
+    counters = list(JOB_COUNTERS.values())
     has_ok = is_json_object(text) & F.array_contains(F.json_object_keys(text), "ok")
     payload = F.struct(
         is_truthy(members["ok"]).alias("ok"),
-        F.coalesce(*(as_integer(members["result"][name]) for name in JOB_COUNTERS.values())).alias("item_count"),
+        F.coalesce(*(as_integer(members["result"][name]) for name in counters)).alias("item_count"),
         blank_to_null(as_string(members["error"])).alias("error"),
     )
-    result = json_members(text, f"ok variant, error variant, result struct<{counters}>")
+    result = json_members(text, ["ok", "error"]).withField("result", json_members(object_text(text, "result"), counters))
     return (
         lines.withColumn("text", F.when(F.col("log_channel") == "stdout", trimmed("line_text")))
         .withColumn("members", F.when(has_ok, result))
@@ -101,9 +102,11 @@ def job_outcomes(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """
     jobs = checkpoint(runs.join(_log_digests(lines), "job_id", "left"))
     crashed = jobs.where("completed_at IS NOT NULL AND payload IS NULL").select("job_id", "log_channel")
-    in_order = F.sort_array(F.collect_set(F.struct("line_no", "line_text")))["line_text"]
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     logs = (
         lookup(lines, crashed, ["log_channel", "job_id"], "left_semi")
+        .select("job_id", "line_no", "line_text")
+        .distinct()
         .groupBy("job_id")
         .agg(trimmed(F.array_join(in_order, "\n")).alias("log"))
     )

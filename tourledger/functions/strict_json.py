@@ -1,5 +1,7 @@
 """JSON read by the letter of the standard, with the type of each member kept."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from tourledger.functions.columns import ColumnOrName, as_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STAND_IN = '{"unreadable": true}'
+
 # False, null, zero and the empty values, as Spark writes them.
 _FALSY = ("false", "null", "0", "0.0", "-0.0", '""', "[]", "{}")
 
@@ -23,12 +27,33 @@ def is_json_object(text: ColumnOrName) -> Column:
     return F.when(as_column(text).rlike(r"^[ \t\r\n]*\{"), rest.eqNullSafe(F.array(digest))).otherwise(False)
 
 
-def json_members(text: ColumnOrName, schema: str) -> Column:
-    """An object's members as a struct; of repeated members the last counts.
+def _as_texts(text: ColumnOrName, names: Sequence[str]) -> Column:
+    return F.from_json(text, ", ".join(f"{name} string" for name in names), _STRICT)
+
+
+def json_members(text: ColumnOrName, names: Sequence[str]) -> Column:
+    """Some members of an object as a struct of variants, whose types the functions below tell apart.
 
-    Declare members as `variant` to tell their types apart with the functions below.
+    Of repeated members the last counts. No variant can hold a value that repeats a member inside, and
+    Spark then silently skips it. So the members are also read as text, and a stand-in takes its place.
     """
-    return F.from_json(text, schema, _STRICT)
+
+    def member(typed: Column, spelled: Column) -> Column:
+        skipped = spelled.rlike(r"^[{\[]") & F.try_parse_json(spelled).isNull() & ~as_string(typed).eqNullSafe(spelled)
+        return F.when(skipped, F.parse_json(F.lit(_STAND_IN))).when(spelled.isNotNull(), typed)
+
+    variants = F.from_json(text, ", ".join(f"{name} variant" for name in names), _STRICT)
+    return F.zip_with(
+        F.array(variants),
+        F.array(_as_texts(text, names)),
+        lambda typed, spelled: F.struct(*(member(typed[name], spelled[name]).alias(name) for name in names)),
+    )[0]
+
+
+def object_text(text: ColumnOrName, name: str) -> Column:
+    """The JSON of a member if it is an object, to be read with `json_members` in turn; else null."""
+    is_object = F.schema_of_variant(json_members(text, [name])[name]).startswith("OBJECT")
+    return F.when(is_object, _as_texts(text, [name])[name])
 
 
 def _if_type(member: Column, sql_type: str) -> Column:
@@ -52,12 +77,12 @@ def as_strings(member: Column) -> Column:
 
 def is_missing(member: Column) -> Column:
     """Whether the member is absent or JSON null."""
-    return member.isNull() | F.is_variant_null(member)
+    return member.isNull()
 
 
 def is_truthy(member: Column) -> Column:
-    """Whether a member that is known to be present is anything but false, JSON null, zero or empty."""
-    return F.coalesce(~F.to_json(member).isin(*_FALSY), F.lit(True))
+    """Whether a member is present and anything but false, JSON null, zero or empty."""
+    return F.coalesce(~F.to_json(member).isin(*_FALSY), F.lit(False))
 
 
 def to_json_with_nulls(value: ColumnOrName) -> Column:
