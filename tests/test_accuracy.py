@@ -7,9 +7,11 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import by_sql, client_of
 from tests.helpers import assert_same_rows, collected, read_table
+from tourledger.analytics.requests import linked_player_ids
 from tourledger.models import next_season, suggestions
 from tourledger.plans import networks, predictions, trends
 from tourledger.plans.inputs import load
@@ -127,10 +129,10 @@ def test_the_peak_forecast_beats_repeating_the_peak_without_seeing_the_future(sp
     assert model <= 0.9 * baseline
 
     blind = next_season.forecast_peak_points(
-        rankings.where("week_date < '2024'"), players, 2023, str(tmp_path / "blind")
+        rankings.where("week_date < '2024'"), players, 2023, str(tmp_path / "model")
     )
     assert_same_rows(blind.predictions, forecast.predictions)
-    saved = next_season.Model.load(str(tmp_path / "model"))
+    saved = next_season.load_model(spark, str(tmp_path / "model"))
     assert next_season.score_season(
         saved, next_season.peak_examples(rankings, players), 2024
     ).first().prediction is not None
@@ -176,6 +178,7 @@ def test_suggestions_are_new_to_each_visitor_and_beat_popularity(spark, folder):
     }
     assert result.baseline_hits == sum(bool(after[client].intersection(baseline[client])) for client in before)
     assert result.model_hits == sum(bool(after[client] & offered[client]) for client in before) >= result.baseline_hits
-    assert_same_rows(
-        suggestions.recommend_comparisons(log.where(log.requested_at < cutoff), players, cutoff).rows, result.rows
-    )
+
+    padded = F.array_join(F.reverse(linked_player_ids()), ",ghost,nobody,")
+    respelled = log.where(log.requested_at < cutoff).withColumn("query_string", F.concat(F.lit("p="), F.url_encode(padded)))
+    assert_same_rows(suggestions.recommend_comparisons(respelled, players, cutoff).rows, result.rows)

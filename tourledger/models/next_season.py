@@ -1,7 +1,7 @@
 """Forecasts of a player's next singles season: their peak points, and their chance of a title.
 
-Both models learn from rows of (player_id, season, features, label, trusted). The features use nothing
-after that season, the label comes from the following one, and only trusted labels are learned from.
+Both models learn from rows of (player_id, season, features, label, weight). The features use nothing
+after that season, the label comes from the following one, and the weight says how much it can be trusted.
 A model for season S is fitted on the seasons before S, so nothing dated after S influences it.
 """
 
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tourledger.analytics.history import birthdays, dated_rows
@@ -18,6 +18,7 @@ from tourledger.functions.dates import age_in_years
 from tourledger.models.career_shapes import singles_points
 from tourledger.operators.ordering import accumulate
 from tourledger.scratch import checkpoint
+from tourledger.sources.documents import current_edition, new_edition
 
 logger = logging.getLogger(__name__)
 
@@ -30,8 +31,6 @@ _DECIMALS = 6
 # A forecast of ln(1 + points) is held below this, which is beyond any 64-bit count.
 _MAX_LEVEL = 44.0
 
-# A peak seen on fewer lists than this, as on a one-off list in full depth, says little about the season.
-_MIN_WEEKS_TO_LEARN = 4
 _PLAUSIBLE_AGES = (14, 50)
 _PRIME_AGE = 25
 
@@ -103,9 +102,10 @@ def peak_examples(rankings: DataFrame, players: DataFrame) -> DataFrame:
         F.zeroifnull(_in_season("level", -1) - level),
         F.greatest(closing - opening, F.lit(0)),
     )
-    trusted = F.least("weeks", F.zeroifnull(_in_season("weeks", 1))) >= _MIN_WEEKS_TO_LEARN
+    # A peak seen on few lists, as on a one-off list in full depth, says little about the season.
+    weight = F.least("weeks", _in_season("weeks", 1)) / 52
     label = _in_season("level", 1) - level
-    return seasons.select("player_id", "season", "peak", features, label.alias("label"), trusted.alias("trusted"))
+    return seasons.select("player_id", "season", "peak", features, label.alias("label"), weight.alias("weight"))
 
 
 def title_examples(rankings: DataFrame, tournaments: DataFrame, players: DataFrame) -> DataFrame:
@@ -134,24 +134,31 @@ def title_examples(rankings: DataFrame, tournaments: DataFrame, players: DataFra
         "best_rank",
         _features("best", "opening", "closing", "level", *record),
         F.signum(F.zeroifnull("won_next")).alias("label"),
-        F.lit(True).alias("trusted"),
+        F.lit(1.0).alias("weight"),
     )
 
 
 def fit_before(examples: DataFrame, season: int, family: str, model_path: str) -> Model | None:
-    """Fit and save a linear model on the trusted examples before `season`; None if there are none."""
-    past = examples.where((F.col("season") < season) & F.col("trusted"))
+    """Fit a linear model on all labelled examples before `season`, and save it as a new edition; None without any."""
+    past = examples.where((F.col("season") < season) & F.isnotnull("label"))
     if past.isEmpty():
         logger.warning("no season before %d to learn from", season)
         return None
-    regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, featuresCol="vector")
+    regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, featuresCol="vector", weightCol="weight")
     model = regression.fit(past.withColumn("vector", array_to_vector("features")))
-    model.save(model_path)
+    with new_edition(examples.sparkSession, model_path) as edition:
+        model.save(edition)
     return model
 
 
+def load_model(spark: SparkSession, model_path: str) -> Model | None:
+    """The model that was last saved under a path, if any."""
+    edition = current_edition(spark, model_path)
+    return Model.load(edition) if edition else None
+
+
 def score_season(model: Model | None, examples: DataFrame, season: int) -> DataFrame:
-    """One season's examples with a `prediction`. A saved model, from `Model.load`, scores later seasons too."""
+    """One season's examples with a `prediction`. A saved model, from `load_model`, scores later seasons too."""
     current = examples.where(F.col("season") == season)
     if model is None:
         return current.withColumn("prediction", F.lit(0.0))

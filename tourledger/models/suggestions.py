@@ -1,34 +1,35 @@
 """Which players to suggest to a visitor for their next comparison.
 
-The model is a set of association rules: visitors who chart one player tend to put another next to
-them. A visitor is offered what the rules say about the players they have charted, and the most
-popular players where the rules run out.
+Visitors are grouped into *segments* of like taste by passing labels back and forth: a player is at
+home in the segment that charts them most above its share, and a visitor joins the segment where
+their players are at home. Each visitor is then offered their segment's favourites, or everyone's.
+Every visitor and player takes part, yet no two players are ever paired, so the work is linear.
 """
 
 import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourledger.analytics.requests import CHART_PATH, linked_player_ids
 from tourledger.functions.dates import in_utc
 from tourledger.functions.urls import UNKNOWN_CLIENT, client_key
-from tourledger.operators.graphs import both_ways, pairs_in_array
 from tourledger.operators.joins import lookup, union_all
 from tourledger.operators.ordering import number_rows, top_per_group
 from tourledger.operators.partitioning import spread
-from tourledger.scratch import checkpoint, materialize
+from tourledger.scratch import checkpoint, checkpoint_and_count, materialize
 
 logger = logging.getLogger(__name__)
 
-# Two players are associated if a link names them within this many steps of each other.
-_STEPS = 2
-# A rule's confidence is damped as if its player had this many further, unrelated associations.
-_PRIOR_ASSOCIATIONS = 20
-# Weaker associations are taken to be chance, and make no rule.
-_MIN_CONFIDENCE = 0.01
+# A segment's counts are topped up with this many chartings, shared out as everyone's are.
+_PRIOR_CHARTINGS = 20
+# A first segment forms around a player whom at least this many visitors charted, if the visitor has one.
+_FOUNDING_AUDIENCE = 3
+
+# Segments are named by the `popularity` of their founding player, which counts from 1.
+_EVERYONE = 0
 
 
 @dataclass(frozen=True)
@@ -40,65 +41,75 @@ class Suggestions:
     baseline_hits: int
 
 
-def _visitor_links(requests: DataFrame, cutoff: datetime) -> DataFrame:
-    """The distinct `ids` of each identified visitor's links, and whether the link is `early`. Repeats don't matter."""
-    links = spread(requests.where(F.col("url_path") == CHART_PATH), "request_id").select(
-        client_key().alias("client_key"),
-        (F.col("requested_at") < in_utc(cutoff)).alias("early"),
-        F.array_distinct(linked_player_ids()).alias("ids"),
-    )
-    return links.where(F.col("client_key") != UNKNOWN_CLIENT)
-
-
-def _interests(links: DataFrame, players: DataFrame) -> DataFrame:
-    """Per visitor and known player: whether they were `charted` before the cutoff, and whether `later`."""
+def _interests(requests: DataFrame, players: DataFrame, cutoff: datetime) -> DataFrame:
+    """Per identified visitor and known player: whether they were `charted` before the cutoff, and whether `later`."""
+    early = F.col("requested_at") < in_utc(cutoff)
     return (
-        links.withColumn("player_id", F.explode("ids"))
+        spread(requests.where(F.col("url_path") == CHART_PATH), "request_id")
+        .select(client_key().alias("client_key"), "requested_at", F.explode(linked_player_ids()).alias("player_id"))
+        .where(F.col("client_key") != UNKNOWN_CLIENT)
         .groupBy("client_key", "player_id")
-        .agg(F.bool_or("early").alias("charted"), F.bool_or(~F.col("early")).alias("later"))
+        .agg(F.bool_or(early).alias("charted"), F.bool_or(~early).alias("later"))
         .join(players, "player_id", "left_semi")
     )
 
 
-def _rules(links: DataFrame, popular: DataFrame) -> DataFrame:
-    """Rows of (player_id, confidence, `popularity` of the player suggested), in work linear in a link's length."""
-    together = (
-        both_ways(pairs_in_array(links, "ids", _STEPS))
-        .groupBy(F.col("node").alias("player_id"), "neighbour")
-        .agg(F.count_distinct("client_key").alias("visitors"))
-    )
-    totals = together.groupBy("player_id").agg((F.sum("visitors") + _PRIOR_ASSOCIATIONS).alias("total"))
-    share = F.col("visitors") / F.col("total")
-    confident = lookup(together, totals, ["player_id"]).where(share >= _MIN_CONFIDENCE)
-    # Confidence is in whole millionths, whose sums don't depend on the order of adding, so ties fall the same way.
-    return lookup(confident, popular.toDF("neighbour", "popularity"), ["neighbour"]).select(
-        "player_id", F.floor(share * 1_000_000).alias("confidence"), "popularity"
-    )
+def _best(*order: Column | str) -> Column:
+    return F.max(F.struct(*order))
+
+
+def _segment_counts(charted: DataFrame, members: DataFrame) -> DataFrame:
+    """How many of each segment's visitors charted each player."""
+    return lookup(charted, members, ["client_key"]).groupBy("segment", "popularity", "audience").count()
 
 
-def _popular_places(charted: DataFrame, count: int) -> DataFrame:
-    """For each visitor, places in `popularity` among which are the first `count` that they haven't charted.
+def _segments(charted: DataFrame, chartings: int, passes: int) -> DataFrame:
+    """Each visitor's `segment`. It starts as that of the most special player whom they share with others."""
+    founder = _best(F.col("audience") >= _FOUNDING_AUDIENCE, "popularity")["popularity"]
+    members = checkpoint(charted.groupBy("client_key").agg(founder.alias("segment")))
+    # One charting is left out, so that nobody votes for a segment only because they are in it. Whole
+    # millionths add up alike in any order, so ties always fall the same way.
+    excess = (F.col("count") - 1) / F.col("audience") - F.col("size") / chartings
+    pull = F.greatest(F.floor(excess * 1_000_000), F.lit(0)).alias("pull")
+    for _ in range(passes):
+        counts = _segment_counts(charted, members)
+        sized = lookup(counts, counts.groupBy("segment").agg(F.sum("count").alias("size")), ["segment"])
+        homes = sized.groupBy("popularity").agg(_best(pull, "segment").alias("home")).select("popularity", "home.*")
+        votes = lookup(charted, homes, ["popularity"]).groupBy("client_key", "segment").agg(F.sum("pull").alias("votes"))
+        members = checkpoint(votes.groupBy("client_key").agg(_best("votes", "segment")["segment"].alias("segment")))
+    return members
+
+
+def _favourites(charted: DataFrame, members: DataFrame, chartings: int) -> DataFrame:
+    """The players of each segment, and of everyone, with their `score` and their `place` by it."""
+    own_count = F.when(F.col("segment") != _EVERYONE, F.col("count")).otherwise(0)
+    score = own_count + _PRIOR_CHARTINGS * F.col("audience") / chartings
+    scored = checkpoint(_segment_counts(charted, members).select("segment", "popularity", score.alias("score")))
+    return number_rows(scored, ["segment"], [F.desc("score"), "popularity"], "place")
+
+
+def _proposals(charted: DataFrame, members: DataFrame, favourites: DataFrame, count: int) -> DataFrame:
+    """For each visitor and segment of theirs, favourites among which are the first `count` that they haven't charted.
 
     Such a place is at most `count` after the top or after a charted place, so each charted player
     proposes its own few and a visitor's trail is never gathered.
     """
-    place = F.col("popularity")
-    trails = charted.groupBy("client_key").agg(F.count("*").alias("length"))
-    near_the_top = lookup(charted, trails, ["client_key"]).where(place < F.col("length") + count)
-    starts = union_all([trails.withColumn("popularity", F.lit(0)), near_the_top])
-    return starts.select("client_key", F.explode(F.sequence(place + 1, place + count)).alias("popularity"))
+    trail, place = ["client_key", "segment"], F.col("place")
+    placed = lookup(lookup(charted, members, ["client_key"]), favourites, ["segment", "popularity"])
+    lengths = placed.groupBy(*trail).agg(F.count("*").alias("length"))
+    near_the_top = lookup(placed, lengths, trail).where(place < F.col("length") + count)
+    starts = union_all([lengths.withColumn("place", F.lit(0)), near_the_top])
+    following = starts.select(*trail, F.explode(F.sequence(place + 1, place + count)).alias("place"))
+    return lookup(following, favourites, ["segment", "place"]).select("client_key", "popularity", "score")
 
 
-def _offers(interests: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+def _offers(proposals: DataFrame, interests: DataFrame, count: int) -> DataFrame:
     """Each visitor's best uncharted players: their `popularity`, their `place`, and whether charted `later`."""
-    charted = interests.where("charted")
-    by_rule = lookup(charted.select("client_key", "player_id"), rules, ["player_id"])
-    by_popularity = _popular_places(charted, count).withColumn("confidence", F.lit(0))
-    # The interests only mark the proposals. They have no confidence, so a later link never proposes anything.
+    # The interests only mark the proposals. They have no score, so a later link never proposes anything.
     candidates = (
-        union_all([by_rule, by_popularity, interests])
+        union_all([proposals, interests])
         .groupBy("client_key", "popularity")
-        .agg(F.sum("confidence").alias("score"), *(F.bool_or(flag).alias(flag) for flag in ("charted", "later")))
+        .agg(F.max("score").alias("score"), *(F.bool_or(flag).alias(flag) for flag in ("charted", "later")))
         .where("score IS NOT NULL AND charted IS NOT TRUE")
         # A number sorts far quicker than addresses that all begin alike.
         .withColumn("client_hash", F.xxhash64("client_key"))
@@ -114,17 +125,24 @@ def _baseline_hits(interests: DataFrame, count: int) -> int:
     return visitors.agg((F.col("best") - charted_above <= count).alias("hit")).where("hit").count()
 
 
-def recommend_comparisons(requests: DataFrame, players: DataFrame, cutoff: datetime, count: int = 5) -> Suggestions:
-    """Suggest players from the chart links before `cutoff`, and score that against the links from then on."""
-    links = checkpoint(_visitor_links(requests, cutoff))
-    interests = materialize(_interests(links, players), "interests")
-    audiences = interests.where("charted").groupBy("player_id").count()
-    # A player's place in popularity breaks ties, and stands for the player while candidates are many.
-    placed = number_rows(audiences, [], [F.desc("count"), "player_id"], "popularity")
-    popular = materialize(placed.drop("count"), "popularity")
-    interests = spread(interests, "client_key", "player_id").join(popular, "player_id")
+def recommend_comparisons(
+    requests: DataFrame, players: DataFrame, cutoff: datetime, count: int = 5, passes: int = 4
+) -> Suggestions:
+    """Suggest players from the chart links before `cutoff`, and score that against the links from then on.
 
-    offers = checkpoint(_offers(interests, _rules(links.where("early"), popular), count))
+    Only which known players a visitor charted matters, not their order. More `passes` give larger segments.
+    """
+    interests = materialize(_interests(requests, players, cutoff), "interests")
+    audiences = interests.where("charted").groupBy("player_id").agg(F.count("*").alias("audience"))
+    # A player's place in popularity breaks ties, and stands for the player while candidates are many.
+    popular = materialize(number_rows(audiences, [], [F.desc("audience"), "player_id"], "popularity"), "popularity")
+    interests = checkpoint(interests.join(popular, "player_id").drop("player_id"))
+    charted, chartings = checkpoint_and_count(interests.where("charted").select("client_key", "popularity", "audience"))
+
+    segments = _segments(charted, chartings, passes)
+    members = segments.withColumn("segment", F.explode(F.array("segment", F.lit(_EVERYONE))))
+    proposals = _proposals(charted, members, _favourites(charted, members, chartings), count)
+    offers = checkpoint(_offers(proposals, interests, count))
     model_hits = offers.where("later").select("client_key").distinct().count()
     baseline_hits = _baseline_hits(interests, count)
     logger.info("visitors who took a suggestion: %d with the model, %d with the baseline", model_hits, baseline_hits)
