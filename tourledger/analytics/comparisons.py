@@ -7,26 +7,29 @@ from tourledger.analytics.history import careers_as_arrays, list_sizes, numbered
 from tourledger.domain import CAREER_KEY, LIST_KEY
 from tourledger.operators.graphs import group_pagerank, pairs_in_array
 from tourledger.operators.joins import lookup
+from tourledger.scratch import materialize
 
 
 def _rank_tracks(numbered_rows: DataFrame) -> DataFrame:
-    """Each career as a `track`: the number of its `first` list, and one of `ranks`, or null, per list from there."""
+    """Each career as the numbers of its `first` and `last` list, and one of `ranks`, or null, per list between."""
 
     def after_its_gap(week: Column, position: Column) -> Column:
         skipped = F.zeroifnull(week["list_no"] - F.get("weeks", position - 1)["list_no"] - 1)
         return F.array_append(F.array_repeat(F.lit(None).cast("bigint"), skipped), week["player_rank"])
 
-    track = F.struct(
-        F.get("weeks", 0)["list_no"].alias("first"), F.flatten(F.transform("weeks", after_its_gap)).alias("ranks")
+    first, last = (F.element_at("weeks", end)["list_no"] for end in (1, -1))
+    careers = careers_as_arrays(numbered_rows, "list_no", "player_rank")
+    return careers.select(
+        *CAREER_KEY, first.alias("first"), last.alias("last"), F.flatten(F.transform("weeks", after_its_gap)).alias("ranks")
     )
-    return careers_as_arrays(numbered_rows, "list_no", "player_rank").select(*CAREER_KEY, track.alias("track"))
 
 
 def head_to_head(links: DataFrame, rankings: DataFrame) -> DataFrame:
     """For every two players in a parsed chart link: the weeks both were ranked, and who was ahead in them.
 
     Each pair meets its two careers as arrays and is summed up where it meets them, so the shuffles
-    move one row per pair and not one per pair and week.
+    move one row per pair and not one per pair and week. The second career's span is looked up first,
+    so a pair carries only the part of the first that overlaps it, and nothing if they never overlap.
     """
     pair = ["ranking_type", "player_a", "player_b"]
     selections = links.groupBy("ranking_type", F.sort_array(F.array_distinct("player_ids")).alias("ids")).count()
@@ -34,20 +37,22 @@ def head_to_head(links: DataFrame, rankings: DataFrame) -> DataFrame:
 
     ranked = rankings.where("player_id IS NOT NULL AND player_rank IS NOT NULL")
     lists = numbered_lists(list_sizes(rankings))
-    tracks = _rank_tracks(ranked.join(lists, list(LIST_KEY)))
-    for side in "ab":
+    tracks = materialize(_rank_tracks(ranked.join(lists, list(LIST_KEY))), "rank-tracks")
+
+    def with_track(rows: DataFrame, side: str, *fields: str) -> DataFrame:
         key = ["ranking_type", f"player_{side}"]
-        pairs = lookup(pairs, tracks.toDF(*key, f"track_{side}"), key, "left")
+        return lookup(rows, tracks.select(*CAREER_KEY, *fields).toDF(*key, *(f"{name}_{side}" for name in fields)), key, "left")
 
-    first_a, first_b = F.col("track_a.first"), F.col("track_b.first")
-    start = F.greatest(first_a, first_b)
-    lists_left = F.greatest(first_b + F.array_size("track_b.ranks") - start, F.lit(0))
-    while_b_is_listed = F.slice("track_a.ranks", start - first_a + 1, lists_left)
+    start = F.greatest("first_a", "first_b")
+    overlap = F.when(F.isnotnull("first_b"), F.least("last_a", "last_b") - start + 1)
+    shared_part = F.when(overlap > 0, F.slice("ranks_a", start - F.col("first_a") + 1, overlap))
+    cut = with_track(with_track(pairs, "b", "first", "last"), "a", "first", "last", "ranks").withColumn("ranks_a", shared_part)
     list_no = start + F.col("position")
-    rank_a, rank_b = F.col("rank_a"), F.get("track_b.ranks", list_no - first_b)
+    rank_a, rank_b = F.col("rank_a"), F.get("ranks_b", list_no - F.col("first_b"))
     both_ranked = rank_a.isNotNull() & rank_b.isNotNull()
     compared = (
-        pairs.select("*", F.posexplode_outer(while_b_is_listed).alias("position", "rank_a"))
+        with_track(cut, "b", "ranks")
+        .select("*", F.posexplode_outer("ranks_a").alias("position", "rank_a"))
         .groupBy(*pair, "link_count")
         .agg(
             F.count_if(both_ranked).alias("common_weeks"),

@@ -2,7 +2,7 @@
 
 Every loop checkpoints its state in the shared folder, which keeps plans short and lets a job
 survive lost executors. Hubs are handled by map-side aggregation and by joins that can be split.
-Before each shuffle a task first follows the edges that it happens to hold as far as they lead,
+In the search for components a task first follows the edges that it holds as far as they lead,
 much as it would pre-aggregate a sum. That saves iterations, and no result depends on it.
 """
 
@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tourledger.operators.joins import broadcast_if_small, lookup
-from tourledger.operators.merge import keep_first
+from tourledger.operators.joins import broadcast_if_small, lookup, union_all
 from tourledger.scratch import checkpoint, checkpoint_and_count
 
 # A task holds at most this many Arrow batches of edges at a time, however large its partition is.
@@ -25,17 +24,13 @@ _BATCHES_PER_BLOCK = 100
 # As a graph shrinks, its links are gathered into fewer tasks, which can then follow them further.
 _LINKS_PER_TASK = 250_000
 
-_ITERATIONS_PER_PRUNING = 4
 
-_UNREACHED = np.iinfo(np.int64).max
-
-
-def pairs_in_array(rows: DataFrame, members: str, reach: int | None = None) -> DataFrame:
-    """Replace an array by its pairs, as `a` before `b`; with `reach`, only those at most that far apart.
+def pairs_in_array(rows: DataFrame, members: str) -> DataFrame:
+    """Replace an array by its pairs, as `a` before `b`.
 
     This is for results that are defined per pair. Pairs never go beyond one row's own array.
     """
-    later = F.slice(members, F.col("position") + 2, reach or F.size(members))
+    later = F.slice(members, F.col("position") + 2, F.size(members))
     return (
         rows.select("*", F.posexplode_outer(members).alias("position", "a"))
         .withColumn("b", F.explode(later))
@@ -58,15 +53,15 @@ class _Block:
         self.tails, self.heads = np.split(ends.indices.to_numpy(), 2)
 
 
-def _lower_labels(labels: np.ndarray, tails: np.ndarray, heads: np.ndarray, step: int) -> np.ndarray:
-    """Lower labels until no link's head has a label greater than its tail's plus `step`."""
+def _lower_labels(labels: np.ndarray, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Lower labels until no link's head has a label greater than its tail's."""
     labels, by_tail = labels.copy(), np.argsort(tails)
     first_link = np.searchsorted(tails[by_tail], np.arange(len(labels) + 1))
-    active = np.flatnonzero(labels != _UNREACHED)
+    active = np.arange(len(labels))
     while active.size:
         degrees = first_link[active + 1] - first_link[active]
         links = np.repeat(first_link[active + 1] - np.cumsum(degrees), degrees) + np.arange(degrees.sum())
-        targets, offers = heads[by_tail[links]], np.repeat(labels[active] + step, degrees)
+        targets, offers = heads[by_tail[links]], np.repeat(labels[active], degrees)
         active = np.unique(targets[offers < labels[targets]])
         np.minimum.at(labels, targets, offers)
     return labels
@@ -79,7 +74,7 @@ def _roots_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         draws[block.tails], draws[block.heads] = block.links["node_draw"], block.links["neighbour_draw"]
         by_draw = np.argsort(draws)
         forth, back = np.append(block.tails, block.heads), np.append(block.heads, block.tails)
-        least = _lower_labels(np.argsort(by_draw), forth, back, step=0)
+        least = _lower_labels(np.argsort(by_draw), forth, back)
         yield pa.record_batch({"node": block.nodes, "root": block.nodes.take(by_draw[least])})
 
 
@@ -112,45 +107,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _offers_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The least (hops, source) with which a block's links reach each node from those that have one."""
-    for block in map(_Block, batched(batches, _BATCHES_PER_BLOCK)):
-        seeds = block.links.append_column("tail", pa.array(block.tails)).drop_null().sort_by("source")
-        if not seeds.num_rows:
-            continue
-        # One number orders by hops and then by source: its remainder is the seed's place in source order.
-        labels = np.full(len(block.nodes), _UNREACHED)
-        labels[seeds["tail"].to_numpy()] = seeds["hops"].to_numpy() * seeds.num_rows + np.arange(seeds.num_rows)
-        lowered = _lower_labels(labels, block.tails, block.heads, step=seeds.num_rows)
-        reached = np.flatnonzero(lowered < labels)
-        hops, seed = np.divmod(lowered[reached], seeds.num_rows)
-        offers = pa.table({"node": block.nodes.take(reached), "hops": hops, "source": seeds["source"].take(seed)})
-        yield from offers.to_batches()
-
-
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """For each `node` that edges (a, b) connect with a source: `hops` to the nearest, and the least such `source`.
 
-    A search from all sources at once, with no limit on depth. Each iteration continues from the
-    nodes whose answer improved in the one before, until there are none. Links into settled nodes are
-    dropped along the way, which brings the long chains that remain together in few tasks.
+    A search from all sources at once, with no limit on depth. Each layer is written once, and only
+    its own links are followed. Those lead back at most to the layer before, so no older one is read.
     """
-    links = checkpoint(both_ways(edges))
-    reached, improved_count = checkpoint_and_count(
-        sources.distinct().withColumns({"hops": F.lit(0).cast("bigint"), "source": F.col("node"), "new": F.lit(True)})
-    )
-    for iteration in count(1):
-        if not improved_count:
-            break
-        if iteration % _ITERATIONS_PER_PRUNING == 0:
-            settled = reached.where(F.col("hops") < iteration).select(F.col("node").alias("neighbour"))
-            links = checkpoint(links.join(settled, "neighbour", "left_anti").hint("rebalance", "node"))
-        frontier = reached.where("new").drop("new")
-        seeded = links.join(broadcast_if_small(frontier, improved_count), "node", "left")
-        offers = seeded.mapInArrow(_offers_within_blocks, frontier.schema.toNullable()).withColumn("new", F.lit(True))
-        best = keep_first(reached.withColumn("new", F.lit(False)).union(offers), ["node"], ["hops", "source", "new"])
-        reached, improved_count = checkpoint_and_count(best, flag="new")
-    return reached.drop("new")
+    links, layers = checkpoint(both_ways(edges)), []
+    offers = sources.withColumn("source", F.col("node"))
+    for hops in count():
+        reached = offers.groupBy("node").agg(F.lit(hops).cast("bigint").alias("hops"), F.min("source").alias("source"))
+        frontier, size = checkpoint_and_count(reached.join(union_all(layers[-2:]), "node", "anti") if layers else reached)
+        layers.append(frontier)
+        if not size:
+            return union_all(layers)
+        offers = links.join(broadcast_if_small(frontier, size), "node").select(F.col("neighbour").alias("node"), "source")
 
 
 def group_pagerank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
