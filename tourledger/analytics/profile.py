@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tourledger.domain import BIO_FIELDS, RANKING_TYPES
 from tourledger.functions.bios import has_bio
+from tourledger.functions.columns import first_case
 from tourledger.functions.dates import valid_date
 from tourledger.functions.numbers import rounded_percent
 from tourledger.functions.text import blank_to_null
@@ -19,32 +20,53 @@ from tourledger.scratch import checkpoint
 STALE_DANGER_DAYS = 14
 STALE_WARNING_DAYS = 7
 
-_RANKING_DATASETS = tuple(f"rankings_{name}" for name in RANKING_TYPES)
-
 _OPTIONAL_COLUMNS = {
-    **dict.fromkeys(_RANKING_DATASETS, ("points_move", "tournaments_played", "dropping", "next_best")),
+    "rankings": ("points_move", "tournaments_played", "dropping", "next_best"),
     "players": BIO_FIELDS,
     "tournaments": ("start_date", "end_date", "singles_winner_id", "doubles_winner_ids"),
 }
 _NUMERIC_COLUMNS = {
-    **dict.fromkeys(_RANKING_DATASETS, ("player_rank", "points")),
+    "rankings": ("player_rank", "points"),
     "players": ("height_cm", "weight_kg"),
     "tournaments": ("season",),
 }
 
+# The facets of the rankings that the summary needs, and those that the whole profile does.
+SUMMARY_FACETS = ("player_id", "week_date")
+ALL_FACETS = (*SUMMARY_FACETS, *_NUMERIC_COLUMNS["rankings"])
+
 
-def _rankings_summary(rankings: DataFrame, today: date) -> DataFrame:
-    # One pass gives a row per player and a row per week; a null id is a player like any other.
-    groups = rankings.groupingSets([["player_id"], ["week_date"]], "player_id", "week_date").agg(
-        (F.grouping("player_id") == 1).alias("is_week"), F.count("*").alias("size")
+def ranking_facets(rankings: DataFrame, facets: Sequence[str]) -> DataFrame:
+    """Everything that a profile needs of the rankings, in one pass: a row per type, `facet` column and value of it.
+
+    Each has its `size`, its `peak` points and a count for each optional column. Null is a value like any other.
+    """
+    facet = first_case((F.grouping(name) == 0, name) for name in facets).alias("facet")
+    filled = (F.count(name).alias(name) for name in _OPTIONAL_COLUMNS["rankings"])
+    return (
+        rankings.withColumn("peak", F.col("points"))
+        .groupingSets([["ranking_type", name] for name in facets], "ranking_type", *facets)
+        .agg(facet, F.count("*").alias("size"), F.max("peak").alias("peak"), *filled)
     )
-    is_week, latest = F.col("is_week"), F.max("week_date")
+
+
+def _in_datasets(facets: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows of some facets with their `dataset`. A further row of no size keeps those of an empty dataset."""
+    types = facets.sparkSession.tvf.explode(F.lit(list(RANKING_TYPES))).toDF("ranking_type")
+    blanks = types.select("*", F.explode(F.lit(list(names))).alias("facet"), F.lit(0).alias("size"))
+    wanted = facets.where(F.col("ranking_type").isin(*RANKING_TYPES) & F.col("facet").isin(*names))
+    return union_all([wanted, blanks]).withColumn("dataset", F.concat(F.lit("rankings_"), "ranking_type"))
+
+
+def _rankings_summary(facets: DataFrame, today: date) -> DataFrame:
+    is_week, latest, size = F.col("facet") == "week_date", F.max("week_date"), F.col("size")
     stale_days = F.datediff(F.lit(today), valid_date(F.substring(latest, 1, 10))).cast("bigint")
     stale_class = F.when(stale_days > STALE_DANGER_DAYS, "danger").when(stale_days > STALE_WARNING_DAYS, "warn")
-    return groups.agg(
-        F.zeroifnull(F.sum(F.when(is_week, F.col("size")))).alias("row_count"),
-        F.count_if(~is_week).alias("unique_players"),
-        F.count_if(is_week).alias("unique_weeks"),
+    datasets = _in_datasets(facets, SUMMARY_FACETS).groupBy("dataset")
+    return datasets.agg(
+        F.sum(F.when(is_week, size)).alias("row_count"),
+        F.count_if(~is_week & (size > 0)).alias("unique_players"),
+        F.count_if(is_week & (size > 0)).alias("unique_weeks"),
         F.concat(F.min("week_date"), F.lit(" to "), latest).alias("date_range"),
         latest.alias("latest_date"),
         stale_days.alias("stale_days"),
@@ -82,45 +104,45 @@ def _tournaments_summary(tournaments: DataFrame) -> DataFrame:
     )
 
 
-def data_summary(datasets: dict[str, DataFrame], today: date) -> DataFrame:
+def data_summary(facets: DataFrame, players: DataFrame, tournaments: DataFrame, today: date) -> DataFrame:
     """One row per dataset with its size, coverage and freshness; figures of other datasets are null."""
-    summaries = {
-        **{name: _rankings_summary(datasets[name], today) for name in _RANKING_DATASETS},
-        "players": _players_summary(datasets["players"]),
-        "tournaments": _tournaments_summary(datasets["tournaments"]),
-    }
-    return labelled("dataset", summaries)
-
-
-def _filled_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    counts = rows.agg(F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in columns))
-    return counts.unpivot("row_count", list(columns), "column_name", "filled_count")
-
-
-def column_completeness(datasets: dict[str, DataFrame]) -> DataFrame:
-    """How many rows have a value in each optional column, in one pass per dataset."""
-    counts = {name: _filled_counts(datasets[name], columns) for name, columns in _OPTIONAL_COLUMNS.items()}
-    percent = F.zeroifnull(F.try_divide(100.0 * F.col("filled_count"), "row_count"))
-    return labelled("dataset", counts).select(
-        "dataset", "column_name", "row_count", "filled_count", percent.alias("filled_pct")
+    others = {"players": _players_summary(players), "tournaments": _tournaments_summary(tournaments)}
+    return union_all([_rankings_summary(facets, today), labelled("dataset", others)])
+
+
+def column_completeness(facets: DataFrame, players: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """How many rows have a value in each optional column. The rankings' come from the facet `week_date`."""
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _OPTIONAL_COLUMNS["rankings"])
+    counts = {"rankings": _in_datasets(facets, ["week_date"]).groupBy("dataset").agg(F.sum("size").alias("row_count"), *sums)}
+    for name, rows in {"players": players, "tournaments": tournaments}.items():
+        filled = (F.count(column).alias(column) for column in _OPTIONAL_COLUMNS[name])
+        counts[name] = rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"), *filled)
+    listed = union_all(
+        rows.unpivot(["dataset", "row_count"], list(_OPTIONAL_COLUMNS[name]), "column_name", "filled_count")
+        for name, rows in counts.items()
     )
+    percent = F.zeroifnull(F.try_divide(100.0 * F.col("filled_count"), "row_count"))
+    return listed.select("dataset", "column_name", "row_count", "filled_count", percent.alias("filled_pct"))
 
 
-def _column_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column and value. A further row without `present` keeps each column of an empty dataset."""
-    values = rows.unpivot([], list(columns), "column_name", "value").withColumn("present", F.lit(True))
-    names = rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
-    return union_all([values, names])
+def _column_values(rows: DataFrame, dataset: str) -> DataFrame:
+    """One row of `size` 1 per numeric column and value. A further row of no size keeps those of an empty dataset."""
+    columns = list(_NUMERIC_COLUMNS[dataset])
+    values = rows.unpivot([], columns, "column_name", "value").withColumn("size", F.lit(1))
+    blanks = rows.sparkSession.tvf.explode(F.lit(columns)).toDF("column_name").withColumn("size", F.lit(0))
+    return labelled("dataset", {dataset: union_all([values, blanks])})
 
 
-def numeric_profile(datasets: dict[str, DataFrame]) -> DataFrame:
+def numeric_profile(facets: DataFrame, players: DataFrame, tournaments: DataFrame) -> DataFrame:
     """Count, extremes, mean and exact median of each numeric column, all from one histogram."""
-    group = ["dataset", "column_name"]
-    values = {name: _column_values(datasets[name], columns) for name, columns in _NUMERIC_COLUMNS.items()}
+    group, size, metrics = ["dataset", "column_name"], F.col("size"), _NUMERIC_COLUMNS["rankings"]
+    ranking_values = _in_datasets(facets, metrics).select(
+        "dataset", F.col("facet").alias("column_name"), F.coalesce(*metrics).alias("value"), size
+    )
     histogram = (
-        labelled("dataset", values)
+        union_all([ranking_values, _column_values(players, "players"), _column_values(tournaments, "tournaments")])
         .groupBy(*group, "value")
-        .agg(F.count("present").alias("rows"), F.count("value").alias("frequency"))
+        .agg(F.sum(size).alias("rows"), F.sum(F.nvl2("value", size, F.lit(0))).alias("frequency"))
     )
     exact_sum = F.sum(F.col("value").cast("decimal(19, 0)") * F.col("frequency"))
     return (

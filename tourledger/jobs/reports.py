@@ -5,29 +5,29 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 from itertools import repeat
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tourledger.analytics import profile
 from tourledger.analytics.quality import count_offences, integrity_offences
 from tourledger.functions.dates import in_utc
 from tourledger.functions.numbers import size_text
-from tourledger.jobs.publish import absent_datasets, data_files, read_datasets
+from tourledger.jobs.publish import absent_datasets, data_files
+from tourledger.scratch import checkpoint
 from tourledger.session import side_by_side
-from tourledger.sources.documents import new_edition, publish_parquet
+from tourledger.sources.documents import publish_parquet
 from tourledger.sources.files import write_text
 from tourledger.sources.store import Snapshot
-from tourledger.sources.tables import RANKINGS, STORED_TABLES
-
-# A longer section is cut off in the report, with a note of where all of its rows were written.
-MAX_SECTION_ROWS = 1000
+from tourledger.sources.tables import STORED_TABLES
 
 
 def write_summary(snapshot: Snapshot, path: str, now: datetime) -> DataFrame:
     """Write the store's summary as one JSON document, with null for an absent dataset, and return its rows."""
-    summary = profile.data_summary(read_datasets(snapshot), in_utc(now).date()).toArrow()
+    rankings, players, tournaments = map(snapshot.read, STORED_TABLES)
+    facets = profile.ranking_facets(rankings, profile.SUMMARY_FACETS)
+    summary = profile.data_summary(facets, players, tournaments, in_utc(now).date()).toArrow()
     absent = absent_datasets(snapshot)
     document = {"store": snapshot.root, "timestamp": in_utc(now).isoformat(), "absent": absent}
     for row in summary.to_pylist():
@@ -63,53 +63,45 @@ def _render(title: str, table: pa.Table, sideways: bool) -> str:
     return "\n".join([title, "-" * len(title), *lines])
 
 
-class _Section(NamedTuple):
-    """How to compute a section's rows, the columns they are listed by, and which way round they are printed."""
-
-    rows: Callable[[], DataFrame]
-    order: list[str]
-    sideways: bool = False
-
-    def head(self) -> pa.Table:
-        """The rows that fit into the report, and one more if there are more."""
-        return self.rows().orderBy(*self.order).limit(MAX_SECTION_ROWS + 1).toArrow()
+def _sections(snapshot: Snapshot, now: datetime) -> dict[str, Callable[[], pa.Table]]:
+    """How to compute each section, in the order of its rows. The rankings are read once for all of them."""
+    rankings, players, tournaments = map(snapshot.read, STORED_TABLES)
+    facets = checkpoint(profile.ranking_facets(rankings, profile.ALL_FACETS))
+    peaks = facets.select("ranking_type", "player_id", F.col("peak").alias("points"))
+    tables, files = (facets, players, tournaments), data_files(snapshot)
+    totals = (F.count("*").alias("files"), size_text(F.sum("size_bytes")).alias("size"))
+    listed = ("dataset", size_text("size_bytes").alias("size"), "modified_at", "path")
 
-
-def _sections(snapshot: Snapshot, now: datetime) -> dict[str, _Section]:
-    datasets, rankings = read_datasets(snapshot), snapshot.read(RANKINGS)
-    players, tournaments = datasets["players"], datasets["tournaments"]
-
-    def files() -> DataFrame:
-        return data_files(snapshot).select("dataset", size_text("size_bytes").alias("size"), "modified_at", "path")
+    def section(rows: Callable[[], DataFrame], *order: str) -> Callable[[], pa.Table]:
+        return lambda: rows().toArrow().sort_by([(name, "ascending") for name in order])
 
     return {
-        "Datasets": _Section(partial(profile.data_summary, datasets, in_utc(now).date()), ["dataset"], sideways=True),
-        "Numeric columns": _Section(partial(profile.numeric_profile, datasets), ["dataset", "column_name"]),
-        "Completeness": _Section(partial(profile.column_completeness, datasets), ["dataset", "column_name"]),
-        "Categories": _Section(partial(profile.category_counts, players, tournaments), ["breakdown", "category"]),
-        "Highest points": _Section(partial(profile.top_players_by_points, rankings), ["ranking_type", "place"]),
-        "Top countries": _Section(partial(profile.top_countries, players, tournaments), ["dataset", "place"]),
-        "Most singles titles": _Section(partial(profile.top_title_winners, tournaments), ["place"]),
-        "Data files": _Section(files, ["dataset", "path"]),
+        "Datasets": section(partial(profile.data_summary, *tables, in_utc(now).date()), "dataset"),
+        "Numeric columns": section(partial(profile.numeric_profile, *tables), "dataset", "column_name"),
+        "Completeness": section(partial(profile.column_completeness, *tables), "dataset", "column_name"),
+        "Categories": section(partial(profile.category_counts, players, tournaments), "breakdown", "category"),
+        "Highest points": section(partial(profile.top_players_by_points, peaks), "ranking_type", "place"),
+        "Top countries": section(partial(profile.top_countries, players, tournaments), "dataset", "place"),
+        "Most singles titles": section(partial(profile.top_title_winners, tournaments), "place"),
+        "Disk use": section(partial(files.groupBy("dataset").agg, *totals), "dataset"),
+        "Data files": section(partial(files.select, *listed), "dataset", "path"),
     }
 
 
 def write_profile_report(snapshot: Snapshot, path: str, now: datetime) -> DataFrame:
-    """Write the full statistical report as one text file, and return its numeric section."""
+    """Write the full statistical report as one text file, and return its numeric section.
+
+    No section is cut. The last lists every data file, which is no more than Spark holds to plan a scan.
+    """
     sections = _sections(snapshot, now)
-    tables = dict(zip(sections, side_by_side(snapshot.spark, [section.head for section in sections.values()])))
+    tables = dict(zip(sections, side_by_side(snapshot.spark, list(sections.values()))))
 
     absent = absent_datasets(snapshot)
     parts = [f"Profile of {snapshot.root} at {in_utc(now):%Y-%m-%d %H:%M} UTC"]
     for row in tables["Datasets"].to_pylist():
         if not row["row_count"]:
             parts.append(f"Note: {row['dataset']} is {'absent' if row['dataset'] in absent else 'empty'}.")
-    for title, table in tables.items():
-        parts.append(_render(title, table.slice(0, MAX_SECTION_ROWS), sections[title].sideways))
-        if table.num_rows > MAX_SECTION_ROWS:
-            with new_edition(snapshot.spark, f"{path}.{title.lower().replace(' ', '-')}") as appendix:
-                sections[title].rows().write.csv(appendix, header=True)
-            parts.append(f"The whole of this section is in {appendix}")
+    parts += [_render(title, table, sideways=title == "Datasets") for title, table in tables.items()]
     write_text(snapshot.spark, path, "\n\n".join(parts) + "\n")
     return snapshot.spark.createDataFrame(tables["Numeric columns"])
 

@@ -43,7 +43,8 @@ def profile_report(spark: SparkSession, data_dir: str, now: datetime = AS_OF, pa
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each optional column is filled."""
-    return profile.column_completeness(publish.read_datasets(snapshot(spark, data_dir)))
+    rankings, players, tournaments = load(spark, data_dir, *STORED_TABLES)
+    return profile.column_completeness(profile.ranking_facets(rankings, ["week_date"]), players, tournaments)
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
