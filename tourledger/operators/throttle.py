@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tourledger.functions.dates import micros, period_number
-from tourledger.operators.joins import lookup
+from tourledger.operators.joins import broadcast_if_small, lookup, union_all
+from tourledger.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -29,28 +30,44 @@ class RateLimit:
             raise ValueError("the window must be positive")
 
 
-def _stretches(slotted: DataFrame, limit: int) -> DataFrame:
-    """Cut each client's time, in slots one window long, into stretches that can be replayed apart.
+def _with_traffic(requests: DataFrame, window: timedelta) -> DataFrame:
+    """Add each request's `slot`, one window long, and `hits_before` as if all earlier ones had been admitted.
 
-    A slot is calm if it and the slot before it hold no more requests than the limit. All its
-    requests are then admitted whatever came earlier, so the next slot starts a stretch that needs
-    nothing but this one as its lead-in (`leads_in`). A gap starts a stretch without any.
+    A request also stands in the next slot, at the moment when it stops counting. So each slot of a
+    client is counted on its own, however long the client stays busy.
     """
-    by_slot = Window.partitionBy("client_key").orderBy("slot")
-    slot, follows, calm = F.col("slot"), F.col("follows"), F.col("calm")
-    size_before = F.when(follows, F.lag("size").over(by_slot)).otherwise(0)
+    carried = F.col("carried")
+    one_slot = Window.partitionBy(F.col("slot") + carried, "client_key")
+    in_order = one_slot.orderBy(F.col("moment") + carried * micros(window), carried, "request_id")
+    passed = F.sum(carried).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    all_carried = F.sum(carried).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    own_before = F.row_number().over(in_order) - 1 - passed
     return (
-        slotted.groupBy("client_key", slot)
-        .agg(F.count("*").alias("size"))
-        .withColumn("follows", F.lag(slot).over(by_slot).eqNullSafe(slot - 1))
-        .withColumn("calm", F.col("size") + size_before <= limit)
-        .withColumn("starts", ~follows | F.lag(calm).over(by_slot))
-        .select(
-            "client_key",
-            slot,
-            F.max(F.when(F.col("starts"), slot)).over(by_slot).alias("own_stretch"),
-            (calm & F.lead(follows, 1, False).over(by_slot)).alias("leads_in"),
-        )
+        requests.withColumns({"slot": period_number("requested_at", window), "moment": F.unix_micros("requested_at")})
+        .withColumn("carried", F.explode(F.lit([0, 1]).cast("array<bigint>")))
+        .withColumn("hits_before", own_before + all_carried - passed)
+        .where(carried == 0)
+        .drop("carried")
+    )
+
+
+def _overloads(counted: DataFrame, limit: int) -> DataFrame:
+    """The slots to replay, each with its `stretch` of overload and whether the replay `decides` it.
+
+    In a slot where no count reaches the limit, all requests are admitted whatever came earlier. So a
+    series of other slots needs only the one before as its lead-in, and changes only the one after.
+    """
+    by_slot, slot = Window.partitionBy("client_key").orderBy("slot"), F.col("slot")
+    opens, closes = (~F.lag(slot, step).over(by_slot).eqNullSafe(slot - step) for step in (1, -1))
+    shifts = F.sequence(-F.col("opens").cast("int"), F.col("closes").cast("int"))
+    return (
+        counted.where(F.col("hits_before") >= limit)
+        .select("client_key", slot)
+        .distinct()
+        .withColumns({"opens": opens, "closes": closes})
+        .withColumn("stretch", F.max(F.when(F.col("opens"), slot)).over(by_slot))
+        .withColumn("shift", F.explode(shifts))
+        .select("client_key", (slot + F.col("shift")).alias("slot"), "stretch", (F.col("shift") >= 0).alias("decides"))
     )
 
 
@@ -76,25 +93,19 @@ def admit_requests(requests: DataFrame, rule: RateLimit) -> DataFrame:
 
     `hits_before` counts the client's earlier admitted requests that are at most one window old.
     Rejected requests don't count, so each decision depends on the earlier ones and no window
-    function can state it. Each stretch of overload is therefore replayed in order, on its own. Its
-    rows stream through in batches, and no more than `limit` times are remembered.
+    function can state it. But that matters only where a client reaches the limit. Each such stretch
+    is replayed in order, on its own: its rows stream through in batches, and no more than `limit`
+    times are remembered. All other requests are just counted.
     """
-    slotted = requests.withColumn("slot", period_number("requested_at", rule.window))
-    stretches = F.array_compact(F.array("own_stretch", F.when(F.col("leads_in"), F.col("slot") + 1)))
+    counted, key = checkpoint(_with_traffic(requests, rule.window)), ["client_key", "slot"]
+    overloads = broadcast_if_small(_overloads(counted, rule.limit))
+    calm = lookup(counted, overloads.where("decides").select(*key), key, "left_anti")
     ordered = (
-        lookup(slotted, _stretches(slotted, rule.limit), ["client_key", "slot"])
-        .select(
-            *requests.columns,
-            "own_stretch",
-            F.explode(stretches).alias("stretch"),
-            F.unix_micros("requested_at").alias("moment"),
-        )
+        lookup(counted.drop("hits_before"), overloads, key)
         .repartition("client_key", "stretch")
         .sortWithinPartitions("client_key", "stretch", "moment", "request_id")
     )
     replay = partial(_replay, limit=rule.limit, window=micros(rule.window))
-    return (
-        ordered.mapInArrow(replay, StructType([*ordered.schema, StructField("hits_before", LongType())]))
-        .where("stretch = own_stretch")
-        .select(*requests.columns, "hits_before", (F.col("hits_before") < rule.limit).alias("admitted"))
-    )
+    replayed = ordered.mapInArrow(replay, StructType([*ordered.schema, StructField("hits_before", LongType())]))
+    decided = union_all([calm, replayed.where("decides")])
+    return decided.select(*requests.columns, "hits_before", (F.col("hits_before") < rule.limit).alias("admitted"))
