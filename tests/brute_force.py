@@ -10,7 +10,7 @@ import unicodedata
 from collections import Counter, defaultdict
 from datetime import timedelta
 from html.parser import HTMLParser
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 from xml.etree.ElementTree import Element, SubElement
 
 from tests.helpers import at, read_table, run_sql, write_table
@@ -95,7 +95,7 @@ def _typed(rows: list[dict], feed: tables.Table, query: str) -> list[dict]:
         return sorted(by_sql(folder, query), key=lambda row: row["row_id"])
 
 
-def extract_ranking_rows(folder: str) -> list[dict]:
+def extract_ranking_rows(folder: str, pages: tables.Table = tables.RANKING_PAGES) -> list[dict]:
     cells = {
         "rank_text": ".rank", "player_name": ".player a span", "points_text": ".points", "move_text": ".pointsMove"
     }
@@ -104,7 +104,7 @@ def extract_ranking_rows(folder: str) -> list[dict]:
         _only(page, "page_id", "ranking_type", "week_date")
         | {"row_no": row_no, "player_href": _href(row, ".player a") or None}
         | {name: _text(row, selector) for name, selector in cells.items()}
-        for page in _oldest_first(folder, tables.RANKING_PAGES)
+        for page in _oldest_first(folder, pages)
         for row_no, row in enumerate(_on_page(page, ROWS), start=1)
     ]
 
@@ -202,9 +202,9 @@ def missing_weeks(folder: str) -> list[dict]:
     ]
 
 
-def _page_rankings(folder: str, lists: list[dict]) -> list[dict]:
+def _page_rankings(folder: str, lists: list[dict], pages: tables.Table = tables.RANKING_PAGES) -> list[dict]:
     wanted = {(row["ranking_type"], row["week_date"]) for row in lists}
-    cells = [row for row in extract_ranking_rows(folder) if (row["ranking_type"], row["week_date"]) in wanted]
+    cells = [row for row in extract_ranking_rows(folder, pages) if (row["ranking_type"], row["week_date"]) in wanted]
     return _typed(cells, tables.RANKING_FEED, "normalize_ranking_rows")
 
 
@@ -214,6 +214,41 @@ def refresh_rankings(folder: str) -> list[dict]:
     return stored + [_only(row, *tables.RANKINGS.columns) | {"is_new": True} for row in loaded.values()]
 
 
+def refetch_truncated_lists(folder: str) -> list[dict]:
+    suspects = [row for row in by_sql(folder, "truncated_lists") if row["suspect"]]
+    stored = {_key(row, tables.RANKINGS): row for row in read_table(folder, tables.RANKINGS)}
+    saved = {key: row | {"merge_action": "kept"} for key, row in stored.items()}
+    for fetched in _page_rankings(folder, suspects, tables.REFETCH_PAGES):
+        key, row = _key(fetched, tables.RANKINGS), _only(fetched, *tables.RANKINGS.columns)
+        action = "inserted" if key not in stored else "unchanged" if row == stored[key] else "updated"
+        saved[key] = row | {"merge_action": action}
+    return list(saved.values())
+
+
+def refresh_with_week_cache(folder: str) -> list[dict]:
+    pages, cells = _oldest_first(folder, tables.RANKING_PAGES), extract_ranking_rows(folder)
+    typed = _typed(cells, tables.RANKING_FEED, "normalize_ranking_rows")
+    stored, caches, rows = {_key(row, tables.RANKINGS) for row in read_table(folder, tables.RANKINGS)}, {}, []
+    for run_no, kind in product((1, 2, 3), ("singles", "doubles")):
+        now, lifetime = AS_OF + timedelta(hours=12 * (run_no - 3)), timedelta(hours=12)
+        seen = {page["page_id"]: page for page in pages if page["ranking_type"] == kind and page["fetched_at"] <= now}
+        indexes = [weeks for page in seen.values() if page["week_date"] is None and (weeks := set(_weeks(page)))]
+        source = "cache" if kind in caches and now - caches[kind][0] <= lifetime else "index" if indexes else "none"
+        if source == "index":
+            caches[kind] = (now, indexes[-1])
+        offered = caches[kind][1] if source != "none" else set()
+        missing = offered - {week for own_kind, week, _ in stored if own_kind == kind}
+        visible = (row for cell, row in zip(cells, typed) if cell["page_id"] in seen)
+        loaded = {_key(row, tables.RANKINGS) for row in visible if row["week_date"] in missing}
+        stored |= loaded
+        rows.append(
+            {"run_no": run_no, "ranking_type": kind, "week_source": source, "offered_count": len(offered)}
+            | {"missing_count": len(missing), "weeks_loaded": len({week for _, week, _ in loaded})}
+            | {"rows_after": sum(key[0] == kind for key in stored)}
+        )
+    return rows
+
+
 def refresh_ranked_players(folder: str) -> list[dict]:
     players = {row["player_id"]: row | {"merge_action": "kept"} for row in read_table(folder, tables.PLAYERS)}
     rows = _page_rankings(folder, missing_weeks(folder))
@@ -401,6 +436,31 @@ def duplicate_player_candidates(folder: str) -> list[dict]:
     ]
 
 
+def merge_duplicate_players(folder: str) -> list[dict]:
+    players = {row["player_id"]: row for row in read_table(folder, tables.PLAYERS)}
+    groups, lists, won = {player: {player} for player in players}, defaultdict(list), defaultdict(set)
+    for pair in duplicate_player_candidates(folder):
+        joined = groups[pair["player_a"]] | groups[pair["player_b"]]
+        groups |= dict.fromkeys(joined, joined)
+    for row in read_table(folder, tables.RANKINGS):
+        lists[row["player_id"]].append((row["ranking_type"], row["week_date"]))
+    for title in by_sql(folder, "title_winners"):
+        won[title["player_id"]].add((*_key(title, tables.TOURNAMENTS), title["ranking_type"]))
+    rows = []
+    for player, group in groups.items():
+        listed = [key for member in group for key in lists[member]]
+        ids = sorted(group) if len(listed) == len(set(listed)) else [player]
+        survivor = max(ids, key=lambda member: len(lists[member]))
+        alone, together = "kept" if len(group) == 1 else "conflict", "survivor" if survivor == player else "merged"
+        rows.append(
+            {"player_id": player, "surviving_id": survivor, "merge_action": alone if len(ids) == 1 else together}
+            | {"ranking_rows": sum(len(lists[member]) for member in ids)}
+            | {"title_count": len(set().union(*(won[member] for member in ids)))}
+            | {"bio_fields": sum(any(players[member][field] is not None for member in ids) for field in BIO_FIELDS)}
+        )
+    return rows
+
+
 def throttled(requests: list[dict], limit: int, window: timedelta) -> list[dict]:
     admitted, rows = defaultdict(list), []
     for request in sorted(requests, key=lambda row: (row["requested_at"], row["request_id"])):

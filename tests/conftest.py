@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
@@ -49,7 +50,7 @@ def folders(data_root, tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "store"), wait_seconds=0)
+    return Store(spark, str(tmp_path / "store"), wait_seconds=0, buckets=2)
 
 
 @pytest.fixture

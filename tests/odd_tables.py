@@ -23,6 +23,7 @@ BIRTHDATES = ["1999/03/04", "1999/03/04", f" 1999-03-04{NBSP}", "2000/02/29", "2
 VALID_WEEKS = [str(date(2024, 5, 6) + timedelta(weeks=n)) for n in (*range(20), *range(23, 40), 52, 53)]
 VALID_WEEKS += ["1969-12-29", "2019-06-03", "2020-06-29", "2020-07-06", "2021-12-27", "2022-08-01", "2023-12-25"]
 WEEKS = [*VALID_WEEKS, "2019.03.04", "2023-02-30", "2024-5-6", "2024-05-06 ", "${env:HOME}'\\", ""]
+SHORT_WEEK = "2024-09-30"
 NEW_WEEKS = [str(date(2025, 6, 30) - timedelta(weeks=n)) for n in range(7)] + ["2019-03-04"]
 
 TYPES = ["singles", "singles", "doubles"]
@@ -118,6 +119,8 @@ class _Maker(random.Random):
                         "points": self.pick(0, 7, 7, 12, 450, 12_045, 66_000, 5_000_000_000, *range(20, 28), -3, None),
                         "dropping": self.pick(7, None),
                     }
+        for player_id in ("p1", "ghost"):
+            yield {"player_id": player_id, "week_date": SHORT_WEEK, "ranking_type": "singles", "player_rank": 7}
 
     def tournaments(self):
         rows = {}
@@ -307,6 +310,7 @@ def _listing_requests() -> list[dict]:
     """Every listing with each parameter at, beyond and outside its bounds."""
     queries = ["limit=500", "limit=501", "limit=5001", "limit=", "limit=+7+", "limit=1.5", f"limit={'9' * 25}"]
     queries += ["year=2024", "year=last", "has_bio=TRUE", "has_bio=maybe", "latest_only=", "latest_only=off"]
+    queries += ["limit=0", "limit=-5", "country=(", "country=mark$"]
     asked = product(["/players", "/rankings/stored", "/tournaments"], queries)
     return [
         {"request_id": request_id, "requested_at": at(), "url_path": path, "query_string": query}
@@ -337,6 +341,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         ),
         (tables.ARCHIVE_PAGES, _numbered([make.archive_page() for _ in range(40)])),
         (tables.BIO_PAGES, _numbered([make.bio_page() for _ in range(50)])),
+        (tables.REFETCH_PAGES, _numbered([make.ranking_page() | {"week_date": week} for week in [*WEEKS, *[SHORT_WEEK] * 9]])),
     ]
     for table, rows in contents:
         write_table(folder, table, list(rows))

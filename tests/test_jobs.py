@@ -1,19 +1,23 @@
 """Refreshes, upserts and reports as jobs: stopping, resuming, repeating, and what they write."""
 
 import json
+import re
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, at, collected, frame, read_table, small_frame, write_table
+from tests.helpers import assert_same_rows, at, collected, frame, plan_of, read_table, small_frame, write_table
 from tourledger.cli import main
+from tourledger.domain import LIST_KEY
+from tourledger.functions.keys import distinct_keys
 from tourledger.ingest.worklists import SeasonRange
-from tourledger.jobs import feeds, refresh, reports
+from tourledger.jobs import feeds, refresh, repairs, reports
 from tourledger.plans import listings
 from tourledger.plans.inputs import AS_OF
 from tourledger.sources import documents, tables
+from tourledger.sources.files import Folder
 from tourledger.sources.store import Snapshot, Transaction
 from tourledger.sources.tables import PLAYERS, RANKINGS, TOURNAMENTS
 
@@ -31,11 +35,11 @@ def test_a_stopped_rankings_refresh_keeps_its_newest_chunk_and_resumes(spark, st
     pages = tables.RANKING_PAGES.load(spark, folder)
     chunks, append = [], Transaction.append
 
-    def stop_during_second_chunk(transaction, table, rows, scopes):
-        append(transaction, table, rows, scopes)
+    def stop_during_second_chunk(transaction, table, rows):
+        append(transaction, table, rows)
         if chunks:
             raise InterruptedError
-        chunks.append(set(scopes))
+        chunks.append(distinct_keys(rows, LIST_KEY))
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Transaction, "append", stop_during_second_chunk)
@@ -60,6 +64,41 @@ def test_a_week_without_rows_is_reported_and_stays_missing(spark, store):
     assert (result.loaded, result.failed) == ({("singles", "w2")}, {("singles", "w3")})
 
 
+def test_a_fresh_week_cache_spares_the_index_page_and_a_stale_one_is_renewed(spark, store, tmp_path):
+    def run(hours: float, *index_pages: tuple[str, str]) -> tuple:
+        rows = [
+            {"page_id": n, "ranking_type": kind, "fetched_at": at(), "html": f"<select id=dateWeek-filter>{options}"}
+            for n, (kind, options) in enumerate(index_pages)
+        ]
+        cache = documents.WeekCache(str(tmp_path / "cache"), at(hours=hours))
+        result = refresh.refresh_rankings(store, frame(spark, tables.RANKING_PAGES, rows), cache=cache)
+        return {kind: offer.source for kind, offer in result.offers.items()}, sorted(week for _, week in result.failed)
+
+    assert run(0, ("singles", "<option>w1"), *[("singles", "")] * 6) == ({"singles": "index"}, ["w1"])
+    assert run(12, ("doubles", "<option>w2")) == ({"singles": "cache", "doubles": "index"}, ["w1", "w2"])
+    newer = [("singles", "<option>w3"), ("doubles", "<option>w4")]
+    assert run(13, *newer) == ({"singles": "index", "doubles": "cache"}, ["w2", "w3"])
+
+
+def test_duplicate_players_hand_over_everything_unless_they_share_a_list(spark, store, tmp_path):
+    people = [("a", "Tor Bavund", "x"), ("b", "Tor Bavunde", None), ("c", "Tor Bavundeen", "y"), ("d", "Al", None)]
+    people += [("e", "Al", None), ("f", "Someone Else", None)]
+    players = [dict(zip(("player_id", "player_name", "coach"), row), birthdate="2000/01/01") for row in people]
+    lists = [("a", "w1"), ("b", "w2"), ("b", "w3"), ("d", "w1"), ("e", "w1")]
+    event = {"season": 2024, "tournament_type": "ch", "singles_winner_id": "a", "doubles_winner_ids": " c ,d,"}
+    write_table(tmp_path, PLAYERS, players)
+    write_table(tmp_path, RANKINGS, [{"player_id": p, "week_date": week, "ranking_type": "singles"} for p, week in lists])
+    write_table(tmp_path, TOURNAMENTS, [event])
+
+    plan = repairs.merge_duplicate_players(store.adopt(str(tmp_path)))
+
+    assert [row.merge_action for row in sorted(plan.collect())] == "merged survivor merged conflict conflict kept".split()
+    assert dict(store.read(repairs.MERGED_IDS).collect()) == {"a": "b", "c": "b"}
+    assert dict(store.read(PLAYERS).select("player_id", "coach").collect()) == {"b": "x"} | dict.fromkeys("def")
+    assert sorted(row.player_id for row in store.read(RANKINGS).collect()) == list("bbbde")
+    assert store.read(TOURNAMENTS).select("singles_winner_id", "doubles_winner_ids").collect() == [("b", "b,d,")]
+
+
 def test_a_second_tournament_refresh_skips_what_the_first_completed(spark, store, folders):
     pages = tables.ARCHIVE_PAGES.load(spark, folders["odd"])
     first, second = (refresh.refresh_tournaments(store, pages, SeasonRange(2015, 2025), 2025) for _ in range(2))
@@ -124,6 +163,43 @@ def test_an_export_round_trips_and_replaces_the_one_before(spark, folders, tmp_p
     assert_same_rows([row for line in lines for row in json.loads(line)], with_id)
 
 
+def test_a_stop_while_an_edition_is_published_leaves_the_old_one(spark, tmp_path, monkeypatch):
+    documents.publish_parquet(spark.range(1), str(tmp_path))
+    old, write_text = edition(spark, tmp_path), Folder.write_text
+
+    def write_half_and_stop(folder, name, text):
+        write_text(folder, name, text[:5])
+        raise InterruptedError
+
+    monkeypatch.setattr(Folder, "write_text", write_half_and_stop)
+    with pytest.raises(InterruptedError):
+        documents.publish_parquet(spark.range(2), str(tmp_path))
+    assert edition(spark, tmp_path) == old
+
+
+def test_a_report_lists_every_file_and_reads_the_rankings_once(spark, tmp_path, monkeypatch):
+    write_table(tmp_path, PLAYERS, [])
+    content, stored = Path(PLAYERS.path_in(tmp_path)).read_bytes(), tmp_path / "stored"
+    (stored / PLAYERS.file_name).mkdir(parents=True)
+    for number in range(1001):
+        (stored / PLAYERS.file_name / f"piece-{number}.parquet").write_bytes(content)
+    write_table(stored, RANKINGS, [{"ranking_type": "singles", "week_date": "w1"}])
+    scans, frame_type = [], type(spark.range(0))
+    for name, action in (("checkpoint", frame_type.checkpoint), ("toArrow", frame_type.toArrow)):
+
+        def counting(rows, action=action):
+            scans.extend(re.findall(r"FileScan parquet \[[^\]]*ranking_type", plan_of(rows)))
+            return action(rows)
+
+        monkeypatch.setattr(frame_type, name, counting)
+
+    reports.write_profile_report(Snapshot.of_folder(spark, str(stored)), str(tmp_path / "report.txt"), AS_OF)
+
+    report = " ".join((tmp_path / "report.txt").read_text().split())
+    assert report.count("/piece-") == 1001 and "players 1,001" in report and "rankings.parquet" in report
+    assert len(scans) == 1
+
+
 def test_reports_note_absent_and_empty_tables_and_go_on(spark, tmp_path):
     write_table(
         tmp_path, PLAYERS, [{"player_id": str(n), "country": "Kethmark", "height_cm": 180} for n in range(1200)]
@@ -156,7 +232,7 @@ def command(spark, store, capsys):
 
 def test_commands_build_a_store_and_query_it(spark, command, store, folders, tmp_path):
     data = ("--data", folders["odd"])
-    assert command("publish", *data) == (0, {"ok": True, "result": {}})
+    assert command("publish", *data, "--buckets", "1") == (0, {"ok": True, "result": {}})
     code, line = command("refresh", "rankings", '{"ranking_type": "singles", "max_weeks": 2}', *data)
     assert (code, line["result"]["weeks_scraped"]) == (0, 2)
     assert command("stream", "bios", *data)[0] == 0
@@ -175,11 +251,11 @@ def test_commands_that_maintain_and_describe_a_store(spark, command, store, fold
     assert_same_rows(spark.read.parquet(line["result"]["written"]), brute_force.fetch_worklist(folders["odd"]))
 
     assert command("upsert", "bios", *data)[0] == 0
-    patched = collected(store.read(PLAYERS))
-    assert len(command("compact")[1]["result"]["unused_folders"]) == 1
-    assert_same_rows(store.read(PLAYERS), patched)
-    _, line = command("get", "/players?ids=p2,p1", "--out", str(tmp_path / "answer"))
-    assert sorted(row.player_id for row in spark.read.json(line["result"]["written"]).collect()) == ["p1", "p2"]
+    updated, earlier_folders = collected(store.read(PLAYERS)), store.snapshot().folders(PLAYERS)
+    assert command("compact", "--buckets", "1")[1]["result"]["unused_folders"] == sorted(earlier_folders)
+    assert_same_rows(store.read(PLAYERS), updated)
+    assert command("refetch", *data)[1]["result"]["lists_reloaded"] > 0
+    assert command("merge-players")[1]["result"]["kept"] > 0
     for name in ("summary", "report", "export"):
         assert command(name, "--out", str(tmp_path / name))[0] == 0 and (tmp_path / name).exists()
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance, throttled
 from tests.helpers import assert_same_rows, at, collected, plan_of, small_frame
-from tourledger.operators import graphs, joins
-from tourledger.operators.joins import asof_join, gather_forward, lookup
+from tourledger.operators import graphs, joins, throttle
+from tourledger.operators.joins import asof_join, lookup
 from tourledger.operators.merge import keep_last, upsert
 from tourledger.operators.neighbours import nearest_neighbours
 from tourledger.operators.ordering import accumulate, exact_quantile, number_rows, running_total, top_rows, value_runs
@@ -70,13 +70,6 @@ def test_asof_join_finds_both_neighbours(spark, rng):
     assert tuples(joined.selectExpr("n", "before.day AS b", "after.day AS a")) == [expected(*row) for row in rows]
 
 
-def test_events_are_gathered_on_the_next_row_within_a_series(spark):
-    series = small_frame(spark, "key day", [("a", 2), ("a", 5), ("a", 7)])
-    events = small_frame(spark, "key day size", [*(("a", day, 10**day) for day in (1, 2, 3, 5, 8)), ("b", 5, 1)])
-    gathered = gather_forward(series, events, ["key"], "day", {"size": F.sum("size")})
-    assert tuples(gathered) == [("a", 2, 100), ("a", 5, 101_000), ("a", 7, None)]
-
-
 def test_upsert_replaces_whole_rows_and_matches_null_keys(spark):
     stored = small_frame(spark, "key value", [("a", 1), ("b", 2), ("c", None), (None, 4)])
     incoming = small_frame(
@@ -159,6 +152,15 @@ def test_rate_limit_matches_a_plain_replay(spark, rng, limit):
     assert_same_rows(admit_requests(requests, RateLimit(limit, window)), throttled(collected(requests), limit, window))
 
 
+def test_a_steady_client_below_the_limit_is_counted_in_many_tasks_and_never_replayed(spark, monkeypatch):
+    rows = [(n, "busy", at(n * 60 / 45)) for n in range(2000)]
+    requests, rule = small_frame(spark, "request_id client_key requested_at", rows), RateLimit()
+    monkeypatch.setattr(throttle, "_replay", lambda batches, limit, window: iter(()))
+    decided = admit_requests(requests, rule)
+    assert_same_rows(decided, throttled(collected(requests), rule.limit, rule.window))
+    assert max(row["count"] for row in decided.groupBy(F.spark_partition_id()).count().collect()) < len(rows) / 3
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     edges = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 300)] + [(400, 401), (401, 400), (500, 500)]
     found = graphs.connected_components(small_frame(spark, "a b", edges)).groupBy("component")

@@ -1,5 +1,6 @@
 """The parameters of charts and listings, and the plans that they lead to."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import by_sql
 from tests.helpers import assert_same_rows, collected, frame, plan_of
-from tourledger.analytics import charts, lookups, requests, standings
+from tourledger.analytics import charts, link_charts, lookups, requests, standings
 from tourledger.analytics.charts import ChartView
 from tourledger.ingest.worklists import SeasonRange
 from tourledger.jobs.refresh import refresh_rankings
@@ -15,7 +16,6 @@ from tourledger.operators import joins
 from tourledger.operators.throttle import RateLimit
 from tourledger.plans.catalog import all_queries
 from tourledger.plans.inputs import AS_OF, load
-from tourledger.sources import scopes
 from tourledger.sources.tables import PLAYERS, RANKINGS, STORED_TABLES, TOURNAMENTS, WEB_REQUESTS
 
 
@@ -97,14 +97,47 @@ def test_single_requests_for_players_and_histories(spark):
 
 
 def test_a_shared_link_opens_the_same_chart(spark, folders):
-    links = requests.parse_share_links(WEB_REQUESTS.load(spark, folders["odd"])).drop("range_pinned")
+    links = requests.parse_share_links(WEB_REQUESTS.load(spark, folders["odd"]))
     shared = links.select("request_id", F.lit("/").alias("url_path"), requests.share_query().alias("query_string"))
-    assert_same_rows(requests.parse_share_links(shared).drop("range_pinned"), links)
+    assert_same_rows(requests.parse_share_links(shared), links)
+
+
+def test_all_links_under_one_key_show_the_same_chart(spark, folders):
+    links = requests.parse_share_links(WEB_REQUESTS.load(spark, folders["sample"]))
+    pinned = links.withColumns({"request_id": -1 - F.col("request_id"), "range_pinned": F.lit(True)})
+    both = links.union(pinned)
+    shown = link_charts.resolve_link_charts(both, *load(spark, folders["sample"], *STORED_TABLES), AS_OF)
+    keyed = both.select("request_id", requests.share_query().alias("key")).join(shown, "request_id")
+    keys = [row.key for row in keyed.drop("request_id").distinct().collect()]
+    assert len(keys) == len(set(keys))
+
+
+@pytest.mark.parametrize(
+    ("address", "verdict", "listing"),
+    [
+        ("/players?limit=0", "ok", lambda rows: lookups.filter_players(rows, limit=0)),
+        ("/players?limit=-5", "bad_limit", lambda rows: lookups.filter_players(rows, limit=-5)),
+        ("/players?country=[", "bad_pattern", lambda rows: lookups.filter_players(rows, "[")),
+        ("/players/search?q=(", "bad_pattern", lambda rows: lookups.search_players(rows, "(")),
+        ("/players/search?q=(x)", "ok", lambda rows: lookups.search_players(rows, "(x)")),
+        ("/rankings/stored?limit=0", "ok", lambda rows: standings.earliest_rankings(rows, limit=0)),
+        ("/rankings/stored?limit=0&latest_only=1", "ok", lambda rows: standings.latest_standings(rows, limit=0)),
+    ],
+)
+def test_a_request_is_refused_exactly_if_its_listing_would_refuse_it(spark, address, verdict, listing):
+    request = frame(spark, WEB_REQUESTS, [dict(zip(("url_path", "query_string"), address.split("?")))])
+    rows = frame(spark, RANKINGS.with_columns(PLAYERS.columns), [{"ranking_type": "singles", "week_date": "w1"}])
+    assert requests.validate_read_requests(request).first().verdict == verdict
+    if verdict == "ok":
+        assert collected(listing(rows)) == []
+    else:
+        pytest.raises(ValueError, listing, rows)
 
 
 @pytest.mark.parametrize(
     "name",
     [
+        "career_chart",
         "earliest_rankings",
         "season_end_standings",
         "weekly_rank_movers",
@@ -116,9 +149,8 @@ def test_a_shared_link_opens_the_same_chart(spark, folders):
         "stream_visitor_sessions",
     ],
 )
-def test_results_are_the_same_beyond_the_bounds_for_broadcasts_and_scopes(spark, folders, monkeypatch, name):
+def test_results_are_the_same_beyond_the_bound_for_broadcasts(spark, folders, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(scopes, "MAX_SCOPES", 1)
     assert_same_rows(all_queries()[name](spark, folders["odd"]), by_sql(folders["odd"], name))
 
 
@@ -131,6 +163,13 @@ def test_title_names_are_gathered_only_for_a_chart_that_lists_them(spark, folder
     assert "collect_list" not in plan_of(all_queries()["career_chart_by_age"](spark, folders["odd"]))
 
 
+def test_only_days_go_through_a_chart_timeline(spark, folders):
+    plan = plan_of(all_queries()["career_chart"](spark, folders["odd"]))
+    scans = re.findall(r"FileScan parquet \[([^\]]*week_date[^\]]*)\]", plan)
+    assert len(scans) == 2 and sum("points" in columns for columns in scans) == 1
+    assert not any("collect_list" in line for line in plan.splitlines() if "Window" in line)
+
+
 def test_filters_and_columns_reach_the_scan(spark, folders, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     chart = plan_of(

@@ -1,12 +1,14 @@
 """Every ready-made query against its equivalent SQL or a brute-force version, on three sets of tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import ALL_TABLES, assert_same_rows, run_sql
 from tourledger.plans.catalog import all_queries
 from tourledger.plans.equivalent_sql import equivalent_sql
 
@@ -28,13 +30,26 @@ OPEN_ENDED = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def landings(folders, tmp_path_factory) -> dict[str, str]:
+    """Each set of tables with its rows dealt into three files, so that a stream takes several batches."""
+    landed = {name: tmp_path_factory.mktemp("landing") for name in folders}
+    for (name, landing), table in product(landed.items(), ALL_TABLES):
+        rows = pq.read_table(table.path_in(folders[name]))
+        (landing / table.file_name).mkdir()
+        for batch in range(3 if rows.num_rows else 1):
+            pq.write_table(rows[batch::3], landing / table.file_name / f"{batch}.parquet")
+    return {name: str(landing) for name, landing in landed.items()}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders, landings):
     """Start all selected cases at once; on tables this small, one query alone leaves Spark mostly idle."""
     selected = [item for item in request.session.items if item.originalname == "test_query_gives_the_expected_rows"]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
 
     def run(name: str, tables: str):
-        return QUERIES[name](spark, folders[tables]).toArrow()
+        options = {"landing_dir": landings[tables]} if name.startswith("stream_") else {}
+        return QUERIES[name](spark, folders[tables], **options).toArrow()
 
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in cases}

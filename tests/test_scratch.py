@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from tourledger.plans.catalog import all_queries
 from tourledger.scratch import CHECKPOINT_SETTING, checkpoint_and_count, materialize, scratch_path
-from tourledger.session import apply_recommended_settings
+from tourledger.session import RECOMMENDED_SETTINGS
 
 
 def cluster_session(settings: dict[str, str], chosen: list[str]) -> SimpleNamespace:
@@ -34,6 +35,11 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark):
     assert row_count == 3 and len(set(shared.glob("*/rdd-*")) - before) == 1
 
 
-def test_a_setting_chosen_by_the_owner_of_the_session_stays(spark, settings):
-    settings({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
-    assert apply_recommended_settings(spark).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+def test_queries_leave_the_session_alone(spark, folders):
+    session = spark.newSession()
+    for name in RECOMMENDED_SETTINGS:
+        session.conf.unset(name)
+    before = session.conf.getAll
+    for name in ("search_players", "apply_bio_updates", "data_summary"):
+        all_queries()[name](session, folders["empty"]).collect()
+    assert session.conf.getAll == before

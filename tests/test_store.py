@@ -1,19 +1,20 @@
 """The store's guarantees: whole writes or none, partial replacement, and one writer at a time."""
 
 import os
+import re
 import time
 from pathlib import Path
 
 import pytest
 
-from tests.helpers import collected, frame, small_frame, write_table
+from tests.helpers import assert_same_rows, collected, frame, plan_of, small_frame, write_table
+from tourledger.functions.keys import one_of
 from tourledger.jobs import publish
 from tourledger.plans.inputs import load
-from tourledger.sources import scopes
 from tourledger.sources import store as store_module
-from tourledger.sources.files import Folder, list_data_files
+from tourledger.sources.files import Folder, Pointer, list_data_files
 from tourledger.sources.lock import StoreBusyError, WriterLock
-from tourledger.sources.store import Store
+from tourledger.sources.store import WHOLE_TABLE, Store
 from tourledger.sources.tables import PLAYERS, RANKING_PAGES, RANKINGS, STORED_TABLES
 
 
@@ -26,7 +27,7 @@ def listed(rows) -> list[str]:
     return sorted(" ".join(row[name] for name in RANKINGS.key) for row in collected(rows))
 
 
-def save(store, *rows: str, within=scopes.WHOLE_TABLE) -> None:
+def save(store, *rows: str, within=WHOLE_TABLE) -> None:
     with store.transaction() as transaction:
         transaction.overwrite(RANKINGS, rankings(store.spark, *rows), within)
 
@@ -56,46 +57,58 @@ def test_conforming_matches_columns_by_name(spark):
     assert collected(conformed) == [dict.fromkeys(PLAYERS.columns) | {"player_id": "p1", "height_cm": 180}]
 
 
-def test_lists_and_types_are_replaced_on_their_own(store):
-    save(store, "singles w1 a", "singles w2 a", "doubles w1 a")
-    save(store, "singles w1 b", "singles w3 b", within={("singles", "w1"), ("singles", "w3")})
-    save(store, within={("singles", "w3")})
-    assert listed(store.read(RANKINGS)) == ["doubles w1 a", "singles w1 b", "singles w2 a"]
-    assert listed(store.read(RANKINGS, {("singles", "w1"), ("doubles",)})) == ["doubles w1 a", "singles w1 b"]
-    assert len(store.snapshot().folders(RANKINGS, {("singles", "w1")})) == 1
+def test_years_and_types_are_replaced_on_their_own(store):
+    save(store, "singles 2021 a", "singles 2022 a", "doubles 2021 a")
+    save(store, "singles 2021 b", "singles 2023 b", within={("singles", 2021), ("singles", 2023)})
+    save(store, within={("singles", 2023)})
+    assert listed(store.read(RANKINGS)) == ["doubles 2021 a", "singles 2021 b", "singles 2022 a"]
+    assert listed(store.read(RANKINGS, {("singles", 2021), ("doubles",)})) == ["doubles 2021 a", "singles 2021 b"]
+    assert len(store.snapshot().folders(RANKINGS, {("singles", 2021)})) == 1
 
     publish.replace_rankings(store, "singles", publish.read_rankings(store, "singles").where("player_id = 'b'"))
-    assert listed(store.read(RANKINGS)) == ["doubles w1 a", "singles w1 b"]
+    assert listed(store.read(RANKINGS)) == ["doubles 2021 a", "singles 2021 b"]
 
 
-def test_later_patches_win_and_are_gathered_in_time(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
-    expected, folder_counts = {}, []
-    for name, ids in enumerate(["abc", "ad", "ab", "e"]):
+def test_many_writes_are_one_scan_that_spark_prunes(store, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    save(store, "singles 2021-12-27 a", "singles 2022-01-03 a", "doubles 2021-12-27 a")
+    save(store, "singles 2022-01-03 b", within={("singles", 2022)})
+    rows = publish.read_rankings(store, "singles", [2021])
+    (filters,) = re.findall(r"PartitionFilters: \[(.*?)\]", plan_of(rows))
+    assert "= singles" in filters and "= 2021" in filters
+    assert listed(rows) == ["singles 2021-12-27 a"]
+
+
+def test_rows_are_put_by_key_and_compacting_changes_only_the_buckets(spark, store):
+    expected = {}
+    for name, ids in enumerate(["abc", "ad", "ab", "efghij"]):
         expected |= dict.fromkeys(ids, str(name))
         with store.transaction() as transaction:
             rows = [{"player_id": player, "player_name": str(name)} for player in ids]
-            transaction.patch(PLAYERS, frame(spark, PLAYERS, rows))
+            transaction.put(PLAYERS, frame(spark, PLAYERS, rows))
         assert sorted(store.read(PLAYERS).select("player_id", "player_name").collect()) == sorted(expected.items())
-        folder_counts.append(len(store.snapshot().folders(PLAYERS)))
-    assert folder_counts == [1, 2, 3, 2]
+    assert store.snapshot().partitions(PLAYERS) == {(0,): 1, (1,): 1}
+    for buckets in (1, None):
+        publish.compact(Store(spark, store.root, buckets=buckets))
+        assert store.snapshot().partitions(PLAYERS) == {(0,): 1}
+    assert dict(store.read(PLAYERS).select("player_id", "player_name").collect()) == expected
 
 
-def test_many_appends_are_gathered_without_touching_other_lists(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
-    save(store, "singles w1 a", within={("singles", "w1")})
-    untouched = store.snapshot().folders(RANKINGS)
-    for player in "abc":
+def test_many_appends_are_gathered_without_touching_other_partitions(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    save(store, "singles 2021 a")
+    untouched, added = store.snapshot().folders(RANKINGS), [f"singles 2022-0{month} a" for month in range(1, 5)]
+    for row in added:
         with store.transaction() as transaction:
-            transaction.append(RANKINGS, rankings(spark, f"singles w2 {player}"), {("singles", "w2")})
-    assert listed(store.read(RANKINGS)) == ["singles w1 a", "singles w2 a", "singles w2 b", "singles w2 c"]
-    assert store.snapshot().folders(RANKINGS, {("singles", "w1")}) == untouched
-    assert len(store.snapshot().folders(RANKINGS, {("singles", "w2")})) == 2
+            transaction.append(RANKINGS, rankings(spark, row))
+    assert listed(store.read(RANKINGS)) == ["singles 2021 a", *added]
+    assert store.snapshot().folders(RANKINGS, {("singles", 2021)}) == untouched
+    assert len(store.snapshot().folders(RANKINGS, {("singles", 2022)})) == 2
 
 
 def test_a_failed_transaction_changes_nothing(spark, store):
     save(store, "singles w1 a")
-    with pytest.raises(Exception, match="outside the scopes"), store.transaction() as transaction:
+    with pytest.raises(Exception, match="outside the partitions"), store.transaction() as transaction:
         transaction.overwrite(PLAYERS, frame(spark, PLAYERS, [{"player_id": "a"}]))
         transaction.overwrite(RANKINGS, rankings(spark, "doubles w1 b"), {("singles",)})
     assert listed(store.read(RANKINGS)) == ["singles w1 a"]
@@ -103,7 +116,7 @@ def test_a_failed_transaction_changes_nothing(spark, store):
     assert len(store.unused_folders(PLAYERS)) == 1
 
 
-def test_a_join_may_be_what_keeps_rows_within_their_scope(spark, store):
+def test_a_join_may_be_what_keeps_rows_to_their_type(spark, store):
     save(store, "singles w1 a", "doubles w1 b")
     wanted = small_frame(spark, "player_id", [("a",)])
     publish.replace_rankings(store, "singles", store.read(RANKINGS).join(wanted, "player_id"))
@@ -122,26 +135,47 @@ def test_a_reader_keeps_its_version(store):
     assert listed(earlier) == ["singles w1 a"]
 
 
-def test_adopted_files_are_never_changed_and_compacting_lets_go_of_them(spark, store, tmp_path):
-    write_table(tmp_path, RANKINGS, collected(rankings(spark, "singles w1 a", "singles w2 a")))
+def test_adopted_files_are_never_changed_and_the_first_write_lets_go_of_them(spark, store, tmp_path):
+    write_table(tmp_path, RANKINGS, collected(rankings(spark, "singles 2021 a", "singles 2022 a")))
     original = Path(RANKINGS.path_in(tmp_path)).read_bytes()
-    save(store.adopt(str(tmp_path)), "singles w1 b", within={("singles", "w1")})
-    publish.compact(store)
+    save(store.adopt(str(tmp_path)), "singles 2021 b", within={("singles", 2021)})
     assert Path(RANKINGS.path_in(tmp_path)).read_bytes() == original
-    (folder,) = store.snapshot().folders(RANKINGS)
-    assert folder.startswith(store.root)
-    assert listed(*load(spark, store.root, RANKINGS)) == ["singles w1 b", "singles w2 a"]
+    assert all(folder.startswith(store.root) for folder in store.snapshot().folders(RANKINGS))
+    assert listed(*load(spark, store.root, RANKINGS)) == ["singles 2021 b", "singles 2022 a"]
+
 
+def test_a_store_adopted_from_another_shares_its_untouched_partitions(spark, store, tmp_path):
+    save(store, "singles 2021 a", "singles 2022 a")
+    copy = Store(spark, str(tmp_path / "copy"), buckets=1).adopt(store.root)
+    save(copy, "singles 2021 b", within={("singles", 2021)})
+    assert listed(copy.read(RANKINGS)) == ["singles 2021 b", "singles 2022 a"]
+    assert listed(store.read(RANKINGS)) == ["singles 2021 a", "singles 2022 a"]
+    assert len(set(copy.snapshot().folders(RANKINGS)) & set(store.snapshot().folders(RANKINGS))) == 1
 
-def test_scopes_may_hold_any_text(spark):
+
+def test_keys_may_hold_any_text(spark):
     awkward = "it's \\n ${env:HOME} $1 \\% \n 𝒳"
     rows = frame(spark, RANKINGS, [{"ranking_type": awkward, "week_date": week} for week in (awkward, "other")])
-    assert rows.where(scopes.in_scopes(RANKINGS, {(awkward, awkward)})).count() == 1
+    assert rows.where(one_of(RANKINGS.key, {(awkward, awkward)})).count() == 1
+
+
+def test_any_type_and_week_can_be_stored(spark, store):
+    rows = [{"ranking_type": text, "week_date": text} for text in ("", "a/b=c%", "-123", "𝒳", "other")]
+    with store.transaction() as transaction:
+        transaction.put(RANKINGS, frame(spark, RANKINGS, rows))
+    assert_same_rows(store.read(RANKINGS), frame(spark, RANKINGS, rows))
 
 
-def test_too_many_scopes_become_the_whole_table(spark, monkeypatch):
-    monkeypatch.setattr(scopes, "MAX_SCOPES", 1)
-    assert scopes.scopes_of(RANKINGS, rankings(spark, "singles w1 a", "singles w2 a")) == scopes.WHOLE_TABLE
+def test_a_pointer_survives_a_stop_while_it_opens_a_new_thousand(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.write_text("at/000000000/000000000999", "old")
+    folder.write_text("at/000000001/draft-stopped", "ne")
+    pointer, rival = Pointer(folder, "at"), Pointer(folder, "at")
+    assert pointer.text == "old"
+    pointer.advance("new")
+    with pytest.raises(FileExistsError):
+        rival.advance("late")
+    assert Pointer(folder, "at").text == "new"
 
 
 def test_only_one_job_writes_at_a_time(spark, store):
@@ -177,11 +211,11 @@ def test_the_inventory_describes_the_files_on_disk(spark, store, folders):
     inventory = collected(publish.file_inventory(snapshot))
     assert {row["dataset"] for row in inventory} == set(publish.DATASETS)
     for row in inventory:
-        (folder,) = snapshot.folders(*publish.DATASETS[row["dataset"]])
-        sizes = [path.stat().st_size for path in local(folder).glob("*.parquet")]
+        own = snapshot.folders(*publish.DATASETS[row["dataset"]])
+        sizes = [path.stat().st_size for folder in own for path in local(folder).glob("*.parquet")]
         assert (row["file_count"], row["size_bytes"]) == (len(sizes), sum(sizes))
         assert row["size_text"] == f"{sum(sizes) / 1024:.1f} KB"
-        assert row["row_count"] == spark.read.parquet(folder).count()
+        assert row["row_count"] == spark.read.parquet(*own).count()
 
 
 def test_a_missing_folder_has_no_files(spark, tmp_path):

@@ -1,16 +1,20 @@
 """Streams across restarts, with late rows, repeats and corrections. All requests and feed rows are made up."""
 
 import uuid
+from collections.abc import Callable
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.helpers import as_arrow, at, collected, frame
+from tourledger.jobs.feeds import upsert_rankings, upsert_tournaments
 from tourledger.jobs.publish import compact
 from tourledger.operators.throttle import RateLimit
-from tourledger.sources import store as store_module
+from tourledger.sources.files import Pointer
+from tourledger.sources.store import Store
 from tourledger.sources.tables import (
     BIO_FEED,
     EVENT_FEED,
@@ -19,6 +23,7 @@ from tourledger.sources.tables import (
     PLAYERS,
     RANKING_FEED,
     RANKINGS,
+    TOURNAMENTS,
     WEB_REQUESTS,
 )
 from tourledger.streaming import feeds, job_logs, markers, traffic
@@ -47,6 +52,13 @@ def fill(store, table, *rows: dict) -> None:
         transaction.overwrite(table, frame(store.spark, table, list(rows)))
 
 
+def rows_written(store, table, query: Callable[[], StreamingQuery]) -> int:
+    """How many rows of a table a run of a stream writes."""
+    before = set(store.snapshot().folders(table))
+    query().awaitTermination()
+    return sum(pq.read_table(folder.removeprefix("file:")).num_rows for folder in set(store.snapshot().folders(table)) - before)
+
+
 def ranking(second: int, player: str, rank: str = "1", week: str = "2024-05-13", slug: str = "s") -> dict:
     cells = {"rank_text": rank, "player_href": f"/players/{slug}/{player}/", "player_name": slug.upper()}
     return {"row_id": second, "fetched_at": at(second), "ranking_type": "singles", "week_date": week} | cells
@@ -62,6 +74,33 @@ def test_a_late_older_fetch_never_overwrites_a_newer_one(store, deliver):
     assert saved(store, RANKINGS, "player_id", "player_rank") == [("a", 5), ("b", None)]
 
 
+def test_a_batch_upsert_of_rankings_keeps_the_fetch_order_for_the_stream(spark, store, deliver):
+    feeds.ingest_rankings(deliver(RANKING_FEED, ranking(100, "a", "5")), store).awaitTermination()
+    upsert_rankings(store, frame(spark, RANKING_FEED, [ranking(50 + n, player, "6") for n, player in enumerate("bcde")]))
+    feeds.ingest_rankings(deliver(RANKING_FEED, ranking(1, "a", "99"), ranking(2, "b", "99")), store).awaitTermination()
+    assert saved(store, RANKINGS, "player_id", "player_rank") == [("a", 5), *((player, 6) for player in "bcde")]
+
+
+def test_a_batch_upsert_of_tournaments_keeps_the_fetch_order_for_the_stream(spark, store, deliver):
+    def event(second: int, name: str, winner: str) -> dict:
+        unit = {"season": 2024, "tournament_type": "ch", "tournament_name": name}
+        return unit | {"row_id": second, "fetched_at": at(second), "singles_href": f"/players/s/{winner}/"}
+
+    feeds.ingest_tournaments(deliver(EVENT_FEED, event(100, "a", "new")), store).awaitTermination()
+    upsert_tournaments(store, frame(spark, EVENT_FEED, [event(50 + n, name, "new") for n, name in enumerate("bcde")]))
+    feeds.ingest_tournaments(deliver(EVENT_FEED, event(1, "a", "old"), event(2, "b", "old")), store).awaitTermination()
+    assert saved(store, TOURNAMENTS, "tournament_name", "singles_winner_id") == [(name, "new") for name in "abcde"]
+
+
+def test_a_correction_to_the_hot_week_rewrites_one_bucket_of_it(spark, tmp_path, deliver):
+    store = Store(spark, str(tmp_path / "store"), buckets=8)
+    hot = ({"ranking_type": "singles", "week_date": "2021-12-27", "player_id": f"p{n}"} for n in range(4000))
+    fill(store, RANKINGS, *hot, {"ranking_type": "singles", "week_date": "2022-01-03", "player_id": "p7"})
+    stream = deliver(RANKING_FEED, ranking(1, "p7", "3", "2021-12-27"))
+    assert 0 < rows_written(store, RANKINGS, lambda: feeds.ingest_rankings(stream, store)) < 600
+    assert store.read(RANKINGS).count() == 4001 and store.read(RANKINGS).where("player_rank = 3").count() == 1
+
+
 def test_compacting_keeps_the_record_of_which_fetch_is_newer(store, deliver):
     for second, slug in ((20, "late"), (10, "early")):
         stream = deliver(RANKING_FEED, ranking(second, "a", str(second), slug=slug))
@@ -72,13 +111,13 @@ def test_compacting_keeps_the_record_of_which_fetch_is_newer(store, deliver):
     assert saved(store, PLAYERS, "player_slug") == [("early",)]
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_saved_table_is_replayed_whole_in_several_batches(spark, store, deliver, tmp_path, files):
+@pytest.mark.parametrize(("files", "batches"), [(1, 1), (6, 3)])
+def test_a_saved_table_is_replayed_whole_where_it_lies(spark, store, deliver, tmp_path, files, batches):
     for first in range(files):
         deliver(RANKING_FEED, *(ranking(n, f"p{n}") for n in range(first, 6, files)))
     query = feeds.ingest_rankings(replay_table(spark, RANKING_FEED, str(tmp_path)), store)
     query.awaitTermination()
-    assert (len(query.recentProgress), store.read(RANKINGS).count()) == (3, 6)
+    assert (len(query.recentProgress), store.read(RANKINGS).count()) == (batches, 6)
 
 
 def test_the_first_sighting_wins_even_if_it_arrives_last(store, deliver):
@@ -132,6 +171,23 @@ def test_a_late_request_revises_later_decisions_across_midnight(store, deliver):
     assert step(-12, 6) == [(-12, True), (-5, False), (5, True), (6, False)]
 
 
+@pytest.mark.parametrize(
+    ("start", "table", "path"),
+    [
+        (traffic.throttle_admin_requests, traffic.THROTTLE_DECISIONS, "/admin/jobs"),
+        (traffic.group_visitor_sessions, traffic.VISITOR_SESSIONS, "/"),
+        (traffic.count_chart_views, traffic.CHART_VIEWS, "/"),
+    ],
+)
+def test_a_late_row_after_a_long_backfill_rewrites_only_its_own_partition(store, deliver, start, table, path):
+    fill(store, PLAYERS, {"player_id": "a"})
+    backfill = [request(hour, hour * 3600, path, query_string="p=a") for hour in range(0, 12_000, 1000)]
+    start(deliver(WEB_REQUESTS, *backfill), store).awaitTermination()
+    stream = deliver(WEB_REQUESTS, request(-1, 7200, path, query_string="p=a", forwarded_for="198.51.100.7"))
+    assert rows_written(store, table, lambda: start(stream, store)) <= 2
+    assert store.read(table).count() == 13
+
+
 def test_a_repeated_link_counts_once_and_a_late_one_in_its_own_hour(store, deliver):
     fill(store, PLAYERS, {"player_id": "a", "player_name": "A"})
     link = {"query_string": "players=a,a,ghost"}
@@ -149,7 +205,7 @@ def test_a_late_request_bridges_two_sessions_even_if_its_batch_is_replayed(store
     first = [request(1, midnight - 1800), request(2, midnight + 1800), request(3, midnight + 3600.000001)]
     traffic.group_visitor_sessions(deliver(WEB_REQUESTS, *first), store).awaitTermination()
 
-    publish = store_module._save
+    publish = Pointer.advance
 
     def publish_and_stop(*version):
         publish(*version)
@@ -157,7 +213,7 @@ def test_a_late_request_bridges_two_sessions_even_if_its_batch_is_replayed(store
 
     stream = deliver(WEB_REQUESTS, request(4, midnight), first[0])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(store_module, "_save", publish_and_stop)
+        patch.setattr(Pointer, "advance", publish_and_stop)
         traffic.group_visitor_sessions(stream, store).awaitTermination()
     traffic.group_visitor_sessions(stream, store).awaitTermination()
     assert saved(store, traffic.VISITOR_SESSIONS, "session_start", "request_count") == [
@@ -166,14 +222,24 @@ def test_a_late_request_bridges_two_sessions_even_if_its_batch_is_replayed(store
     ]
 
 
-def test_outcomes_follow_late_lines_and_runs_that_end(store, deliver):
-    def step(line_no: int, text: str) -> list[tuple]:
-        line = {"job_id": 1, "line_no": line_no, "logged_at": at(), "log_channel": "stdout", "line_text": text}
-        job_logs.follow_job_logs(deliver(JOB_LINES, line), store).awaitTermination()
+def test_outcomes_follow_late_lines_and_runs_that_end_without_another_line(store, deliver, monkeypatch):
+    redone, job_outcomes = [], job_logs.job_outcomes
+
+    def recording(runs, lines):
+        redone.append(sorted(row.job_id for row in runs.collect()))
+        return job_outcomes(runs, lines)
+
+    def step(runs: list[dict], *lines: tuple) -> list[tuple]:
+        printed = (dict(zip(("job_id", "line_no", "line_text"), line), log_channel="stdout") for line in lines)
+        job_logs.follow_jobs(deliver(JOB_RUNS, *runs), deliver(JOB_LINES, *printed), store).awaitTermination()
         return saved(store, job_logs.JOB_OUTCOMES, "job_id", "job_status", "error_text")
 
-    ended = {"completed_at": at(), "exit_code": 7}
-    fill(store, JOB_RUNS, {"job_id": 1} | ended, {"job_id": 99_999})
-    assert step(2, "bye") == [(1, "failed", "Scrape subprocess failed: bye"), (99_999, "running", None)]
-    fill(store, JOB_RUNS, {"job_id": 1} | ended, {"job_id": 99_999} | ended)
-    assert step(1, '{"ok": true}') == [(1, "completed", None), (99_999, "failed", "Scrape subprocess failed: exit 7")]
+    monkeypatch.setattr(job_logs, "job_outcomes", recording)
+    ended, done, crashed = {"completed_at": at(), "exit_code": 7}, '{"ok": true}', "Scrape subprocess failed: bye"
+    assert step([{"job_id": 1} | ended, {"job_id": 2}], (1, 2, "bye"), (2, 1, done)) == [
+        (1, "failed", crashed),
+        (2, "running", None),
+    ]
+    assert step([{"job_id": 2} | ended, {"job_id": 1}]) == [(1, "failed", crashed), (2, "completed", None)]
+    assert step([], (1, 1, done), (2, 1, done)) == [(1, "completed", None), (2, "completed", None)]
+    assert redone == [[1, 2], [2], [1]]

@@ -22,7 +22,8 @@ from tourledger.domain import (
 from tourledger.functions.columns import first_case
 from tourledger.functions.dates import age_in_years, birth_date, range_start
 from tourledger.functions.labels import series_label, type_of_tier, type_tier
-from tourledger.operators.joins import gather_forward
+from tourledger.operators.joins import asof_join, broadcast_if_small
+from tourledger.scratch import checkpoint_and_count
 
 
 @dataclass(frozen=True)
@@ -44,20 +45,21 @@ class ChartView:
         check_choices("tournament type", self.title_types, TOURNAMENT_TYPES)
 
 
-def _with_markers(points: DataFrame, won: DataFrame) -> DataFrame:
-    """Add the titles that attach to each point: how many (`wins`), their best `tier`, and the `titles` themselves.
+def _markers(points: DataFrame, won: DataFrame) -> DataFrame:
+    """For each point that titles attach to: how many (`wins`), their best `tier`, and their `title_names`.
 
-    The three are separate aggregates, so a caller that drops the names never gathers them.
+    Only days go through a player's timeline, and names meet only on their own point. The three are
+    separate aggregates, so a caller that drops the names never gathers them.
     """
     title = F.struct("tier", "day", F.coalesce("tournament_name", F.lit("")).alias("name"))
-    # A player's titles of one day share a marker, so they cross the timeline as one row.
-    finals = (
-        won.withColumn("tier", type_tier("tournament_type"))
-        .groupBy("player_id", "day")
-        .agg(F.count("*").alias("wins"), F.min("tier").alias("tier"), F.collect_list(title).alias("titles"))
+    finals = won.select("player_id", "day", "tournament_name", type_tier("tournament_type").alias("tier"))
+    return (
+        asof_join(finals, points.select("player_id", "day"), ["player_id"], "day")
+        .where("before IS NOT NULL AND after IS NOT NULL")
+        .groupBy("player_id", F.col("after.day").alias("marked_day"))
+        .agg(F.count("*"), F.min("tier"), F.sort_array(F.collect_list(title))["name"])
+        .toDF("player_id", "day", "wins", "tier", "title_names")
     )
-    totals = {"wins": F.sum("wins"), "tier": F.min("tier"), "titles": F.collect_list("titles")}
-    return gather_forward(points, finals, ["player_id"], "day", totals)
 
 
 def career_chart(
@@ -78,9 +80,13 @@ def career_chart(
     people = players.where(selected).select(
         "player_id", series_label().alias("series_label"), birth_date("birthdate").alias("born_on")
     )
+    if view.axis == "age":
+        people = people.where("born_on IS NOT NULL")
+    won, title_count = checkpoint_and_count(won.join(people, "player_id", "left_semi"))
+    champions = broadcast_if_small(won.select("player_id"), title_count)
     chart = (
-        _with_markers(points, won)
-        .join(people, "player_id")
+        points.join(people, "player_id")
+        .join(_markers(points.join(champions, "player_id", "left_semi"), won), ["player_id", "day"], "left")
         .select(
             "player_id",
             "week_date",
@@ -89,7 +95,7 @@ def career_chart(
             "player_rank",
             "points",
             F.zeroifnull("wins").alias("title_count"),
-            F.sort_array(F.flatten("titles"))["name"].alias("title_names"),
+            F.coalesce("title_names", F.array()).alias("title_names"),
             type_of_tier("tier").alias("primary_type"),
         )
     )

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from tourledger.domain import LIST_KEY, RANKING_TYPES, check_choices
 from tourledger.functions.columns import ColumnOrName, all_of
 from tourledger.functions.dates import birth_date, is_valid_date
+from tourledger.functions.keys import distinct_keys, one_of
 from tourledger.functions.labels import series_label
 from tourledger.operators.joins import broadcast_if_small
 from tourledger.scratch import checkpoint
-from tourledger.sources.scopes import WHOLE_TABLE, in_scopes, scopes_of
-from tourledger.sources.tables import RANKINGS
 
 # A trailing year is 52 weekly lists: the current one and those up to this many days before it.
 TRAILING_DAYS = 363
@@ -78,11 +77,8 @@ def with_list_numbers(rows: DataFrame, rankings: DataFrame) -> DataFrame:
 
 
 def rows_of_lists(rankings: DataFrame, lists: DataFrame) -> DataFrame:
-    """The rows of some lists. Unless those are very many, they become a filter that lets the scan skip the rest."""
-    scopes = scopes_of(RANKINGS, lists)
-    if scopes == WHOLE_TABLE:
-        return rankings.join(lists.select(*LIST_KEY), list(LIST_KEY), "left_semi").select(*rankings.columns)
-    return rankings.where(in_scopes(RANKINGS, scopes))
+    """The rows of some lists, which become a filter that lets the scan skip the rest."""
+    return rankings.where(one_of(LIST_KEY, distinct_keys(lists, LIST_KEY)))
 
 
 def careers_as_arrays(rows: DataFrame, *fields: str) -> DataFrame:

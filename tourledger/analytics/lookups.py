@@ -53,7 +53,7 @@ def filter_players(
         players = _matching(players, "country", country)
     if has_bio is not None:
         players = players.where(bios.has_bio() if has_bio else ~bios.has_bio())
-    return players.orderBy("player_id").limit(limit) if limit else players
+    return players if limit is None else players.orderBy("player_id").limit(limit)
 
 
 def filter_tournaments(

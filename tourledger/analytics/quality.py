@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tourledger.analytics.history import dated_lists, list_order, list_sizes
 from tourledger.analytics.titles import titles
+from tourledger.domain import LIST_KEY
 from tourledger.functions.dates import birth_date, valid_date
 from tourledger.functions.strict_json import to_json_with_nulls
 from tourledger.functions.text import folded
+from tourledger.operators.graphs import connected_components
 from tourledger.operators.joins import labelled, lookup, union_all
 from tourledger.operators.text_joins import near_text_pairs
-from tourledger.scratch import materialize
+from tourledger.scratch import checkpoint, materialize
 from tourledger.sources.tables import PLAYERS, RANKINGS, STORED_TABLES, TOURNAMENTS, Table
 
 
@@ -92,11 +94,16 @@ def truncated_lists(rankings: DataFrame, neighbours: int = 4) -> DataFrame:
     )
 
 
-def duplicate_player_candidates(players: DataFrame) -> DataFrame:
-    """All pairs of players born on the same day whose names, reduced to a-z, are at most two edits apart."""
+def _comparable_people(players: DataFrame) -> DataFrame:
+    """(player_id, born_on, name) for the players with a valid birthdate and a name, which is reduced to a-z."""
     born = players.withColumn("born_on", birth_date("birthdate").cast("string")).where("born_on IS NOT NULL")
     letters = F.regexp_replace(folded("player_name"), "[^a-z]", "")
-    people = materialize(born.select("player_id", "born_on", letters.alias("name")), "folded-names").where("name != ''")
+    return materialize(born.select("player_id", "born_on", letters.alias("name")), "folded-names").where("name != ''")
+
+
+def duplicate_player_candidates(players: DataFrame) -> DataFrame:
+    """All pairs of players born on the same day whose names, reduced to a-z, are at most two edits apart."""
+    people = _comparable_people(players)
     shared_names = (
         people.groupBy("born_on", "name")
         .count()
@@ -111,3 +118,38 @@ def duplicate_player_candidates(players: DataFrame) -> DataFrame:
     return pairs.where("edit_distance > 0 OR a < b").select(
         F.least("a", "b").alias("player_a"), F.greatest("a", "b").alias("player_b"), "born_on", "edit_distance"
     )
+
+
+def _duplicate_groups(players: DataFrame) -> DataFrame:
+    """(player_id, person) for the players whom candidate pairs link. One bearer stands for each name, so no crowd is paired."""
+    people = _comparable_people(players)
+    bearers = checkpoint(people.groupBy("born_on", "name").agg(F.min("player_id").alias("bearer")))
+    near = near_text_pairs(people, "born_on", "name")
+    for side in "ab":
+        near = lookup(near, bearers.toDF("born_on", f"text_{side}", side), ["born_on", f"text_{side}"])
+    namesakes = lookup(people, bearers, ["born_on", "name"]).select("player_id", "bearer")
+    return checkpoint(connected_components(near.select("a", "b").union(namesakes)).toDF("player_id", "person"))
+
+
+def plan_player_merges(players: DataFrame, rankings: DataFrame) -> DataFrame:
+    """For every player: the `surviving_id` once duplicates are merged, and a `merge_action`.
+
+    Players whom `duplicate_player_candidates` links, directly or not, are one person, unless two of
+    them stand on the same list: then all are in 'conflict' and stay. Otherwise the id with the most
+    rankings, or of equals the least, is the 'survivor' and the others are 'merged'. The rest are 'kept'.
+    """
+    groups = _duplicate_groups(players)
+    listed = checkpoint(rankings.select("player_id", *LIST_KEY).join(groups, "player_id"))
+    clashes = listed.groupBy("person", *LIST_KEY).count().groupBy("person").agg((F.max("count") > 1).alias("clash"))
+    sized = groups.join(listed.groupBy("player_id").count(), "player_id", "left")
+    survivor = F.min(F.struct(-F.zeroifnull("count"), "player_id"))["player_id"].alias("survivor")
+    persons = sized.groupBy("person").agg(survivor).join(clashes, "person", "left")
+    action = (
+        F.when(F.isnull("person"), "kept")
+        .when(F.col("clash"), "conflict")
+        .when(F.col("player_id") == F.col("survivor"), "survivor")
+        .otherwise("merged")
+    )
+    surviving_id = F.when(action == "merged", F.col("survivor")).otherwise(F.col("player_id"))
+    decided = players.join(lookup(groups, persons, ["person"]), "player_id", "left")
+    return decided.select("player_id", surviving_id.alias("surviving_id"), action.alias("merge_action"))

@@ -35,10 +35,7 @@ _CHOICES = {
 }
 
 # The spellings of true and false that the service accepts, in any case.
-FLAGS = {
-    **dict.fromkeys(("1", "true", "t", "yes", "y", "on"), True),
-    **dict.fromkeys(("0", "false", "f", "no", "n", "off"), False),
-}
+_FLAGS = ("1", "true", "t", "yes", "y", "on", "0", "false", "f", "no", "n", "off")
 
 
 def requests_to(requests: DataFrame, *paths: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -77,12 +74,16 @@ def parse_share_links(requests: DataFrame) -> DataFrame:
 
 
 def share_query() -> Column:
-    """The one spelling of a parsed link that the chart page shares: settings in a fixed order, defaults left out."""
+    """The one spelling of a parsed link: settings in a fixed order, defaults left out.
+
+    A pinned range stays even if it is the default, because only an unpinned one widens when it is empty.
+    """
     types = F.coalesce(blank_to_null(F.array_join("title_types", ",")), F.lit("none"))
     return query_string(
         {
             "players": blank_to_null(F.array_join("player_ids", ",")),
             **{parameter: F.nullif(setting, F.lit(default)) for setting, (parameter, _, default) in _CHOICES.items()},
+            "range": F.when(F.col("range_pinned"), F.col("date_range")),
             "titles": F.when(F.size("title_types") < len(TOURNAMENT_TYPES), types),
         }
     )
@@ -131,26 +132,37 @@ def _read_faults() -> list[tuple[str, str, Column]]:
         return ~trimmed(name).rlike(r"^[+-]?[0-9]+\z")
 
     def bad_limit(most: int) -> Column:
-        return no_integer("limit") | (trimmed("limit").try_cast("double") > most)
+        return no_integer("limit") | ~trimmed("limit").try_cast("double").between(0, most)
+
+    def no_pattern(name: str) -> Column:
+        compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.lower(name))
+        return F.isnotnull(name) & compiled.isNull()
 
     def no_flag(name: str) -> Column:
-        return ~F.lower(name).isin(*FLAGS)
+        return ~F.lower(name).isin(*_FLAGS)
 
     return [
         (SEARCH_PATH, "no_search_text", F.isnull(blank_to_null("q"))),
+        (SEARCH_PATH, "bad_pattern", no_pattern("q")),
         (HISTORY_PATH, "bad_ranking_type", ~F.col("ranking_type").isin(*RANKING_TYPES)),
         (HISTORY_PATH, "bad_limit", bad_limit(MAX_LISTING_ROWS)),
         (HISTORY_PATH, "bad_flag", no_flag("latest_only")),
         (PLAYERS_PATH, "bad_limit", bad_limit(MAX_LISTED_PLAYERS)),
         (PLAYERS_PATH, "bad_flag", no_flag("has_bio")),
+        (PLAYERS_PATH, "bad_pattern", no_pattern("country")),
         (TOURNAMENTS_PATH, "bad_year", no_integer("year")),
     ]
 
 
 def validate_read_requests(requests: DataFrame) -> DataFrame:
-    """Each logged search, listing and history request with a `verdict`: 'ok', or why its parameters are refused."""
+    """Each logged search, listing and history request with a `verdict`: 'ok', or why its parameters are refused.
+
+    A request is refused if a parameter isn't of its type, or if the listing that answers it would
+    raise ValueError: for an unknown ranking type, a limit outside 0 to its maximum, an empty search,
+    or a pattern that is no regular expression.
+    """
     faults, path = _read_faults(), F.col("url_path")
-    parameters = ("q", "ranking_type", "limit", "latest_only", "has_bio", "year")
+    parameters = ("q", "ranking_type", "limit", "latest_only", "has_bio", "country", "year")
     verdict = first_case(((path == where) & fault, name) for where, name, fault in faults).otherwise("ok")
     return (
         requests_to(requests, *sorted({where for where, _, _ in faults}), keep=["url_path"])

@@ -34,7 +34,7 @@ def latest_standings(
     check_limit(limit, MAX_LISTING_ROWS)
     latest = keep_last(of_ranking_types(rankings, ranking_types), CAREER_KEY, ["week_date"])
     order = ["player_rank", "player_id"]
-    if limit:
+    if limit is not None:
         return top_per_group(latest, ["ranking_type"], order, limit)
     return number_rows(latest, ["ranking_type"], order, "place")
 

@@ -13,13 +13,12 @@ from tourledger.analytics.careers import history_documents
 from tourledger.domain import FIRST_SEASON
 from tourledger.functions.dates import in_utc
 from tourledger.ingest.worklists import SeasonRange
-from tourledger.jobs import feeds, publish, refresh, reports
+from tourledger.jobs import feeds, publish, refresh, repairs, reports
 from tourledger.jobs.runner import reported, run_job
 from tourledger.plans.catalog import all_queries
-from tourledger.service import answer
 from tourledger.session import build_session
 from tourledger.sources import tables
-from tourledger.sources.documents import current_edition, new_edition, publish_parquet, write_history_export
+from tourledger.sources.documents import current_edition, publish_parquet, write_history_export
 from tourledger.sources.store import WAIT_SECONDS, Store
 from tourledger.streaming import feeds as feed_streams
 from tourledger.streaming import job_logs, markers, traffic
@@ -42,13 +41,24 @@ _STREAMS = {
     "admin-throttle": (traffic.throttle_admin_requests, [tables.WEB_REQUESTS]),
     "chart-views": (traffic.count_chart_views, [tables.WEB_REQUESTS]),
     "visitor-sessions": (traffic.group_visitor_sessions, [tables.WEB_REQUESTS]),
-    "job-outcomes": (job_logs.follow_job_logs, [tables.JOB_LINES]),
+    "job-outcomes": (job_logs.follow_jobs, [tables.JOB_RUNS, tables.JOB_LINES]),
 }
 
 
 def _refresh(store: Store, args: Arguments) -> dict:
     """Load what the store lacks from fetched pages."""
-    return run_job(store, args.data, args.job_type, args.params_json, args.now)
+    return run_job(store, args.data, args.job_type, args.params_json, args.now, args.week_cache)
+
+
+def _refetch(store: Store, args: Arguments) -> dict:
+    """Reload the stored lists that look cut short from new fetches of them."""
+    result = repairs.refetch_truncated_lists(store, tables.REFETCH_PAGES.load(store.spark, args.data))
+    return {"lists_reloaded": len(result.reloaded), "failed_lists": sorted(result.failed)}
+
+
+def _merge_players(store: Store, _args: Arguments) -> dict:
+    """Join the careers of people registered under several ids, and count the players by what became of them."""
+    return dict(repairs.merge_duplicate_players(store).groupBy("merge_action").count().collect())
 
 
 def _publish(store: Store, args: Arguments) -> None:
@@ -65,8 +75,6 @@ def _upsert(store: Store, args: Arguments) -> None:
 def _stream(store: Store, args: Arguments) -> None:
     """Keep a table up to date from the files that land in the folders DATA/TABLE.parquet."""
     start, inputs = _STREAMS[args.name]
-    if tables.JOB_LINES in inputs:
-        store.adopt(args.data, [tables.JOB_RUNS])
     streams = (read_files(store.spark, table, table.path_in(args.data), args.files_per_batch) for table in inputs)
     start(*streams, store, every=args.every).awaitTermination()
 
@@ -79,10 +87,10 @@ def _worklist(store: Store, args: Arguments) -> dict:
 
 
 def _compact(store: Store, _args: Arguments) -> dict:
-    """Rewrite the store's tables in one piece each, and list the folders that are then unused."""
-    kept_by_streams = (*markers.TABLES, *traffic.TABLES, *job_logs.TABLES)
-    publish.compact(store, kept_by_streams)
-    unused = [path for table in (*tables.STORED_TABLES, *kept_by_streams) for path in store.unused_folders(table)]
+    """Rewrite the store's tables as one folder per partition, and list the folders that are then unused."""
+    further = (*markers.TABLES, *traffic.TABLES, *job_logs.TABLES, repairs.MERGED_IDS)
+    publish.compact(store, further)
+    unused = [path for table in (*tables.STORED_TABLES, *further) for path in store.unused_folders(table)]
     return {"unused_folders": unused}
 
 
@@ -107,17 +115,6 @@ def _export(store: Store, args: Arguments) -> dict:
     return {"written": current_edition(store.spark, args.out)}
 
 
-def _get(store: Store, args: Arguments) -> dict | None:
-    """Answer one read request of the web service; write the rows as JSON lines, or show the first of them."""
-    rows = answer(store.snapshot(), args.address, args.now)
-    if not args.out:
-        rows.show(truncate=False)
-        return None
-    with new_edition(store.spark, args.out) as edition:
-        rows.write.json(edition, ignoreNullFields=False)
-    return {"written": edition}
-
-
 def _query(spark: SparkSession, args: Arguments) -> dict | None:
     """Run a ready-made query on a folder of tables or a store; write the result, or show its first rows."""
     query = all_queries()[args.name]
@@ -138,12 +135,13 @@ def _parser() -> argparse.ArgumentParser:
         "data": {"required": True, "help": "the folder of input tables, each named TABLE.parquet"},
         "out": {"required": True, "help": "where to write"},
         "wait": {"type": float, "default": WAIT_SECONDS, "help": "seconds to wait for another writer"},
+        "buckets": {"type": int, "help": "hash buckets per table; by default as many as the store has"},
         "now": {"type": datetime.fromisoformat, "default": datetime.now(UTC), "help": "the run time, in UTC"},
     }
 
     def command(name: str, run: Callable, *option_names: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run, wait=0)
+        subparser.set_defaults(run=run, wait=0, buckets=None)
         for option in option_names:
             subparser.add_argument(f"--{option}", **options[option])
         return subparser
@@ -151,23 +149,23 @@ def _parser() -> argparse.ArgumentParser:
     job = command("refresh", _refresh, "store", "data", "wait", "now")
     job.add_argument("job_type", help="rankings, tournaments or players")
     job.add_argument("params_json", help="the job's parameters as a JSON object")
+    job.add_argument("--week-cache", help="a folder in which to keep the published weeks between runs")
+    command("refetch", _refetch, "store", "data", "wait")
+    command("merge-players", _merge_players, "store", "wait")
     worklist = command("worklist", _worklist, "store", "data", "out", "now")
     worklist.add_argument("--site", required=True, help="what every address begins with")
     worklist.add_argument("--since", type=int, default=FIRST_SEASON, help="the first season of tournaments")
-    command("publish", _publish, "store", "data", "wait")
+    command("publish", _publish, "store", "data", "wait", "buckets")
     command("upsert", _upsert, "store", "data", "wait").add_argument("feed", choices=_UPSERTS)
     stream = command("stream", _stream, "store", "data", "wait")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", help="keep running and look for files this often, e.g. '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="the most files that one micro-batch takes")
-    command("compact", _compact, "store", "wait")
+    command("compact", _compact, "store", "wait", "buckets")
     command("summary", _summary, "store", "out", "now")
     command("report", _report, "store", "out", "now")
     command("audit", _audit, "store", "out")
     command("export", _export, "store", "out")
-    get = command("get", _get, "store", "now")
-    get.add_argument("address", help="a path with its query string, e.g. '/players?country=mark'")
-    get.add_argument("--out", help="where to write the rows as JSON lines")
     query = command("query", _query, "data", "now")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--params", type=json.loads, default={}, help="further arguments as a JSON object")
@@ -183,7 +181,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     def run() -> dict:
         session = spark or build_session()
-        return args.run(Store(session, args.store, args.wait) if "store" in args else session, args) or {}
+        return args.run(Store(session, args.store, args.wait, args.buckets) if "store" in args else session, args) or {}
 
     report = reported(run)
     print(json.dumps(report), flush=True)

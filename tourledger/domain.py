@@ -50,6 +50,6 @@ def check_choices(what: str, values: Collection[str], allowed: Collection[str])
 
 
 def check_limit(limit: int | None, most: int) -> None:
-    """Raise ValueError unless the limit is absent or between 1 and `most`."""
-    if limit is not None and not 1 <= limit <= most:
-        raise ValueError(f"the limit must be between 1 and {most}, not {limit}")
+    """Raise ValueError unless the limit is absent or between 0 and `most`."""
+    if limit is not None and not 0 <= limit <= most:
+        raise ValueError(f"the limit must be between 0 and {most}, not {limit}")

@@ -13,15 +13,18 @@ from tourledger.functions.bios import lacks_bio_field
 from tourledger.functions.dates import in_utc
 from tourledger.functions.text import blank_to_null, slug_from_name
 from tourledger.functions.urls import link_id, link_slug
-from tourledger.operators.joins import labelled
+from tourledger.operators.joins import broadcast_if_small, labelled
 from tourledger.operators.merge import keep_last
-from tourledger.operators.ordering import place_in, top_rows
+from tourledger.operators.ordering import place_in, top_per_group, top_rows
 from tourledger.operators.partitioning import spread
+from tourledger.scratch import checkpoint_and_count
 from tourledger.sources.pages import with_offered_weeks
 from tourledger.sources.tables import FEED_ORDER
 
 BIO_COOLDOWN = timedelta(days=7)
 
+_RECENT_INDEX_PAGES = 4
+
 
 class _Address(NamedTuple):
     """The columns that name a unit of work, the path of its page, and the columns that fill that in."""
@@ -56,19 +59,30 @@ class SeasonRange:
 
 
 def published_weeks(ranking_pages: DataFrame) -> DataFrame:
-    """Per ranking type, the `weeks` and `fetched_at` of the newest index page that offers any."""
-    usable = with_offered_weeks(ranking_pages).where("size(weeks) > 0")
-    return keep_last(usable, ["ranking_type"], ["fetched_at", "page_id"]).select("ranking_type", "fetched_at", "weeks")
+    """Per ranking type, the `weeks` and `fetched_at` of the newest index page that offers any.
+
+    A type's older pages are read only if none of its newest few is usable.
+    """
+    order = ["fetched_at", "page_id"]
+
+    def newest_usable(pages: DataFrame) -> DataFrame:
+        usable = with_offered_weeks(pages).where("size(weeks) > 0")
+        return keep_last(usable, ["ranking_type"], order).select("ranking_type", "fetched_at", "weeks")
+
+    index_pages = ranking_pages.where("week_date IS NULL AND html IS NOT NULL")
+    recent = top_per_group(index_pages, ["ranking_type"], list(map(F.desc, order)), _RECENT_INDEX_PAGES)
+    found, type_count = checkpoint_and_count(newest_usable(recent))
+    return found.union(newest_usable(index_pages.join(broadcast_if_small(found, type_count), "ranking_type", "left_anti")))
 
 
-def missing_weeks(ranking_pages: DataFrame, rankings: DataFrame, max_weeks: int | None = None) -> DataFrame:
-    """The published weeks without a stored row, numbered per type in `place`, newest first.
+def missing_weeks(published: DataFrame, rankings: DataFrame, max_weeks: int | None = None) -> DataFrame:
+    """The `weeks` published for each ranking type that have no stored row, numbered per type in `place`, newest first.
 
     `max_weeks` keeps each type's first places; zero or None keeps all.
     """
     if max_weeks is not None and max_weeks < 0:
         raise ValueError("max_weeks must not be negative")
-    offered = published_weeks(ranking_pages).select("ranking_type", F.explode(F.array_distinct("weeks")))
+    offered = published.select("ranking_type", F.explode(F.array_distinct("weeks")))
     missing = offered.toDF(*LIST_KEY).join(rankings.select(*LIST_KEY).distinct(), list(LIST_KEY), "left_anti")
     # One index page bounds a type's rows here.
     placed = missing.select("*", place_in(Window.partitionBy("ranking_type").orderBy(F.desc("week_date"))))

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tourledger.domain import LIST_KEY
 from tourledger.functions.dates import utc_text
+from tourledger.functions.keys import one_of
 from tourledger.ingest.normalize import normalize_event_rows, normalize_ranking_rows, parse_bio_fields
 from tourledger.ingest.players import fill_bios, with_unchanged
+from tourledger.operators.joins import union_all
 from tourledger.operators.merge import keep_last, upsert
 from tourledger.operators.partitioning import spread
-from tourledger.sources.scopes import Scope, in_scopes, scopes_of
+from tourledger.scratch import checkpoint
 from tourledger.sources.store import Store, Transaction
-from tourledger.sources.tables import FEED_ORDER, RANKINGS, TOURNAMENTS, TRACED_PLAYERS
+from tourledger.sources.tables import FEED_ORDER, TRACED_PLAYERS, TRACED_RANKINGS, TRACED_TOURNAMENTS, Table
 
 logger = logging.getLogger(__name__)
 
@@ -28,13 +30,24 @@ class RankingsUpsert:
     lists: DataFrame
 
 
+def merge_fetched(transaction: Transaction, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Upsert typed rows into a traced table, rewriting only their partitions. Returns all of it with `merge_action`.
+
+    Every row keeps the record of which fetch it came from, so a stream that shares the store can
+    still tell a late row from a newer one.
+    """
+    rows = checkpoint(union_all([table.empty(transaction.spark), rows]))
+    touched = transaction.touched_by(table, rows)
+    untouched = transaction.scan(table).where(~one_of(table.layout.names, touched)).select(*table.columns, F.lit("kept"))
+    merged = upsert(transaction.read(table, touched), rows, table.key, order, ignoring=FEED_ORDER)
+    return transaction.overwrite(table, merged, touched).union(untouched).drop(*FEED_ORDER)
+
+
 def upsert_rankings(store: Store, ranking_feed: DataFrame) -> RankingsUpsert:
-    """Merge scraped rows and corrections into the history. Only the lists in the batch are rewritten."""
-    lists = scopes_of(RANKINGS, ranking_feed)
-    incoming = normalize_ranking_rows(spread(ranking_feed, "row_id"), FEED_ORDER)
+    """Merge scraped rows and corrections into the history."""
+    incoming = normalize_ranking_rows(spread(ranking_feed, "row_id"), FEED_ORDER).select(*TRACED_RANKINGS.columns)
     with store.transaction() as transaction:
-        merged = upsert(transaction.read(RANKINGS, lists), incoming, RANKINGS.key, FEED_ORDER)
-        saved = transaction.overwrite(RANKINGS, merged, lists)
+        saved = merge_fetched(transaction, TRACED_RANKINGS, incoming, FEED_ORDER)
     weeks = ranking_feed.select("week_date").distinct().count()
     logger.info("upserted %d weeks", weeks)
 
@@ -47,21 +60,11 @@ def upsert_rankings(store: Store, ranking_feed: DataFrame) -> RankingsUpsert:
     return RankingsUpsert(weeks, received.join(changes, list(LIST_KEY)))
 
 
-def merge_tournaments(
-    transaction: Transaction, events: DataFrame, order: Sequence[str], units: frozenset[Scope]
-) -> DataFrame:
-    """Upsert typed events, rewriting only their units. Returns the whole table with `merge_action`."""
-    untouched = transaction.read(TOURNAMENTS).where(~in_scopes(TOURNAMENTS, units))
-    merged = upsert(transaction.read(TOURNAMENTS, units), events, TOURNAMENTS.key, order)
-    return transaction.overwrite(TOURNAMENTS, merged, units).union(untouched.select("*", F.lit("kept")))
-
-
 def upsert_tournaments(store: Store, event_feed: DataFrame) -> DataFrame:
     """Merge scraped events into the tournaments, and return the saved table with each row's `merge_action`."""
-    units = scopes_of(TOURNAMENTS, event_feed)
     events = normalize_event_rows(spread(event_feed, "row_id"), FEED_ORDER)
     with store.transaction() as transaction:
-        return merge_tournaments(transaction, events, FEED_ORDER, units)
+        return merge_fetched(transaction, TRACED_TOURNAMENTS, events, FEED_ORDER)
 
 
 def apply_bio_updates(store: Store, bio_feed: DataFrame) -> DataFrame:
@@ -70,5 +73,5 @@ def apply_bio_updates(store: Store, bio_feed: DataFrame) -> DataFrame:
     attempts = newest.withColumn("attempted_at", utc_text("fetched_at"))
     with store.transaction() as transaction:
         players = transaction.read(TRACED_PLAYERS)
-        changed = transaction.patch(TRACED_PLAYERS, fill_bios(players, attempts))
+        changed = transaction.put(TRACED_PLAYERS, fill_bios(players, attempts))
     return with_unchanged(changed, players, "fields_filled", 0)

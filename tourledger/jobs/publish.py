@@ -1,6 +1,6 @@
 """Writing whole tables to a store, and seeing what they take on disk."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,11 +11,11 @@ from tourledger.functions.numbers import size_text
 from tourledger.operators.joins import labelled, union_all
 from tourledger.session import side_by_side
 from tourledger.sources.files import list_data_files
-from tourledger.sources.scopes import WHOLE_TABLE, in_scopes, scopes_of
-from tourledger.sources.store import Snapshot, Store
+from tourledger.sources.store import WHOLE_TABLE, Snapshot, Store
 from tourledger.sources.tables import (
     PLAYERS,
     RANKINGS,
+    STORED_TABLES,
     TOURNAMENTS,
     TRACED_PLAYERS,
     TRACED_RANKINGS,
@@ -37,47 +37,47 @@ def read_datasets(snapshot: Snapshot) -> dict[str, DataFrame]:
 
 
 def absent_datasets(snapshot: Snapshot) -> list[str]:
-    """The datasets that were never written."""
+    """The datasets that have no files."""
     return [name for name, part in DATASETS.items() if not snapshot.folders(*part)]
 
 
-def publish(store: Store, rankings: DataFrame, players: DataFrame, tournaments: DataFrame) -> None:
-    """Replace all three tables at once. Each ranking type gets files of its own."""
-    writes = [(PLAYERS, players, WHOLE_TABLE), (TOURNAMENTS, tournaments, WHOLE_TABLE)]
-    for scope in scopes_of(RANKINGS, rankings, depth=1):
-        writes.append((RANKINGS, rankings.where(in_scopes(RANKINGS, {scope})), {scope}))
+def _rewrite(store: Store, contents: Callable[[Snapshot], Iterable[tuple[Table, DataFrame]]]) -> None:
+    """Replace whole tables at once, laid out anew in the store's number of buckets."""
     with store.transaction() as transaction:
-        transaction.drop(RANKINGS)
-        actions = [partial(transaction.overwrite, table, table.conform(rows), scopes) for table, rows, scopes in writes]
-        side_by_side(store.spark, actions)
+        writes = list(contents(transaction))
+        for table, _ in writes:
+            transaction.drop(table)
+        side_by_side(store.spark, [partial(transaction.overwrite, table, table.conform(rows)) for table, rows in writes])
+
 
+def publish(store: Store, rankings: DataFrame, players: DataFrame, tournaments: DataFrame) -> None:
+    """Replace all three tables at once."""
+    _rewrite(store, lambda _: zip(STORED_TABLES, (rankings, players, tournaments)))
 
-def read_rankings(store: Store, ranking_type: str) -> DataFrame:
-    """One ranking type, without opening files that hold only the other."""
+
+def read_rankings(store: Store, ranking_type: str, years: Sequence[int] | None = None) -> DataFrame:
+    """One ranking type, or some years of it. Spark opens only the partitions that hold those."""
     check_choices("ranking type", [ranking_type], RANKING_TYPES)
-    return store.read(RANKINGS, {(ranking_type,)})
+    rows = store.snapshot().scan(RANKINGS).where(F.col("kind") == ranking_type)
+    return (rows if years is None else rows.where(F.col("year").isin(list(years)))).select(*RANKINGS.columns)
 
 
 def replace_rankings(store: Store, ranking_type: str, rows: DataFrame) -> None:
     """Replace one ranking type in full, leaving the other untouched. The rows may be computed from it."""
     check_choices("ranking type", [ranking_type], RANKING_TYPES)
+    # Unlike a filter, a projection is never moved ahead of a join that may be what keeps other types out.
+    checked = F.when(F.col("ranking_type") == ranking_type, ranking_type).otherwise(F.raise_error("a row has another type"))
     with store.transaction() as transaction:
-        transaction.overwrite(RANKINGS, RANKINGS.conform(rows), {(ranking_type,)})
+        transaction.overwrite(RANKINGS, RANKINGS.conform(rows).withColumn("ranking_type", checked), {(ranking_type,)})
 
 
 def compact(store: Store, further_tables: Sequence[Table] = ()) -> None:
-    """Rewrite the stored tables, and any further ones, after many small writes have piled up.
+    """Rewrite the stored tables, and any further ones, as one folder per partition and in the store's buckets.
 
-    The record of which feed row each value came from is kept, so running streams aren't affected.
+    The record of which fetch each value came from is kept, so running streams aren't affected.
     """
-    with store.transaction() as transaction:
-        rankings = transaction.read(TRACED_RANKINGS)
-        transaction.drop(RANKINGS)
-        for scope in scopes_of(RANKINGS, rankings, depth=1):
-            of_type = rankings.where(in_scopes(RANKINGS, {scope})).hint("rebalance", "week_date")
-            transaction.overwrite(TRACED_RANKINGS, of_type, {scope})
-        for table in (TRACED_PLAYERS, TRACED_TOURNAMENTS, *further_tables):
-            transaction.compact(table)
+    tables = (TRACED_RANKINGS, TRACED_PLAYERS, TRACED_TOURNAMENTS, *further_tables)
+    _rewrite(store, lambda stored: ((table, stored.read(table)) for table in tables if table.name in stored.files))
 
 
 def data_files(snapshot: Snapshot) -> DataFrame:

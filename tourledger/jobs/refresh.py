@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tourledger.analytics.history import of_ranking_types
 from tourledger.domain import LIST_KEY, RANKING_TYPES, UNIT_KEY, check_choices
 from tourledger.functions.dates import in_utc
+from tourledger.functions.keys import Key, describe, distinct_keys, one_of
 from tourledger.ingest.normalize import normalize_event_rows, normalize_ranking_rows, parse_bio_fields, player_sightings
 from tourledger.ingest.players import fill_bios, register_players, with_unchanged
 from tourledger.ingest.worklists import (
@@ -22,16 +24,16 @@ from tourledger.ingest.worklists import (
     fetch_worklist,
     missing_weeks,
     players_due,
+    published_weeks,
     tournament_units,
     with_slug,
 )
-from tourledger.jobs.feeds import merge_tournaments
-from tourledger.operators.joins import broadcast_if_small
+from tourledger.jobs.feeds import merge_fetched
+from tourledger.operators.joins import broadcast_if_small, labelled
 from tourledger.operators.merge import keep_last
-from tourledger.scratch import checkpoint, materialize
-from tourledger.sources.documents import publish_parquet
+from tourledger.scratch import checkpoint, checkpoint_and_count, materialize
+from tourledger.sources.documents import WeekCache, publish_parquet, write_week_cache
 from tourledger.sources.pages import extract_archive_events, extract_ranking_rows, with_bio_items
-from tourledger.sources.scopes import Scope, describe, in_scopes
 from tourledger.sources.store import Snapshot, Store
 from tourledger.sources.tables import (
     ARCHIVE_PAGES,
@@ -41,6 +43,8 @@ from tourledger.sources.tables import (
     RANKINGS,
     TOURNAMENTS,
     TRACED_PLAYERS,
+    TRACED_RANKINGS,
+    TRACED_TOURNAMENTS,
 )
 
 logger = logging.getLogger(__name__)
@@ -48,16 +52,24 @@ logger = logging.getLogger(__name__)
 CHUNK_WEEKS = 5
 
 # Of two rows about the same thing, the one from the later fetch, page and position wins.
-_ROW_ORDER = ("fetched_at", "page_id", "row_no")
+ROW_ORDER = ("fetched_at", "page_id", "row_no")
 _EVENT_ORDER = ("fetched_at", "page_id", "event_no")
 
 
+class Offer(NamedTuple):
+    """How many distinct weeks are published for a ranking type, and whether the 'cache' or an 'index' page said so."""
+
+    source: str = "none"
+    weeks: int = 0
+
+
 @dataclass(frozen=True)
 class RankingsRefresh:
-    """The lists that were loaded, those whose pages gave no row, and the saved players with `merge_action`."""
+    """Each type's offer, the lists loaded, those whose pages gave no row, and the saved players with `merge_action`."""
 
-    loaded: frozenset[Scope]
-    failed: frozenset[Scope]
+    offers: dict[str, Offer]
+    loaded: frozenset[Key]
+    failed: frozenset[Key]
     players: DataFrame
 
 
@@ -68,7 +80,7 @@ class TournamentsRefresh:
     events_loaded: int
     total_rows: int
     units_skipped: int
-    failed: frozenset[Scope]
+    failed: frozenset[Key]
     tournaments: DataFrame
 
 
@@ -87,14 +99,14 @@ def write_fetch_worklist(
     tables = {"ranking": RANKING_PAGES, "archive": ARCHIVE_PAGES, "bio": BIO_PAGES}
     pages = {kind: table.load(stored.spark, pages_dir) for kind, table in tables.items()}
     units = {
-        "ranking": missing_weeks(pages["ranking"], stored.read(RANKINGS)),
+        "ranking": missing_weeks(published_weeks(pages["ranking"]), stored.read(RANKINGS)),
         "archive": tournament_units(stored.read(TOURNAMENTS), seasons, in_utc(now).year).where("pending"),
         "bio": with_slug(players_due(stored.read(PLAYERS), now)),
     }
     return publish_parquet(fetch_worklist(units, pages, site), path)
 
 
-def _newest_first_chunks(lists: Collection[Scope], chunk_weeks: int) -> list[list[Scope]]:
+def _newest_first_chunks(lists: Collection[Key], chunk_weeks: int) -> list[list[Key]]:
     """Chunks that each take the next `chunk_weeks` weeks of every ranking type."""
     taken, chunks = defaultdict(int), defaultdict(list)
     for ranking_type, week in sorted(lists, reverse=True):
@@ -103,26 +115,42 @@ def _newest_first_chunks(lists: Collection[Scope], chunk_weeks: int) -> list[lis
     return list(chunks.values())
 
 
-def _offered_lists(rows: DataFrame) -> frozenset[Scope]:
-    """The lists of some rows. All are offered by their type's index page, which bounds what is collected."""
-    return frozenset(map(tuple, rows.select(*LIST_KEY).distinct().collect()))
+def _offered_weeks(pages: DataFrame, ranking_types: Sequence[str] | None, cache: WeekCache | None) -> DataFrame:
+    """(ranking_type, weeks, source). A fresh cache answers for its type; other types' weeks are read and cached."""
+    if cache is None:
+        return checkpoint(labelled("source", {"index": published_weeks(pages)}))
+    cached, type_count = checkpoint_and_count(of_ranking_types(cache.fresh(pages.sparkSession), ranking_types))
+    stale_pages = pages.join(broadcast_if_small(cached, type_count), "ranking_type", "left_anti")
+    renewed, renewed_count = checkpoint_and_count(published_weeks(stale_pages))
+    if renewed_count:
+        write_week_cache(renewed.withColumn("fetched_at", F.lit(in_utc(cache.now))), cache.path)
+    return labelled("source", {"cache": cached, "index": renewed})
 
 
 def read_missing_weeks(
-    store: Store, ranking_pages: DataFrame, ranking_types: Sequence[str] | None = None, max_weeks: int | None = None
-) -> tuple[frozenset[Scope], DataFrame]:
-    """The lists that the store lacks, and the rows of cells on all their pages."""
+    store: Store,
+    ranking_pages: DataFrame,
+    ranking_types: Sequence[str] | None = None,
+    max_weeks: int | None = None,
+    cache: WeekCache | None = None,
+) -> tuple[dict[str, Offer], frozenset[Key], DataFrame]:
+    """What each type offers, the lists that the store lacks, and the rows of cells on all their pages.
+
+    One index page per type bounds what is collected.
+    """
     pages, stored = (of_ranking_types(rows, ranking_types) for rows in (ranking_pages, store.read(RANKINGS)))
-    missing = _offered_lists(missing_weeks(pages, stored, max_weeks))
-    return missing, extract_ranking_rows(pages.where(in_scopes(RANKINGS, missing)))
+    offered = _offered_weeks(pages, ranking_types, cache)
+    offers = {row.ranking_type: Offer(row.source, len(set(row.weeks))) for row in offered.collect()}
+    missing = distinct_keys(missing_weeks(offered, stored, max_weeks), LIST_KEY)
+    return offers, missing, extract_ranking_rows(pages.where(one_of(LIST_KEY, missing)))
 
 
 def save_ranked_players(store: Store, page_rows: DataFrame) -> DataFrame:
     """Register the players on rows from `read_missing_weeks`, each as last seen; return the saved table."""
-    sightings = keep_last(player_sightings(page_rows, _ROW_ORDER), ["player_id"], _ROW_ORDER)
+    sightings = keep_last(player_sightings(page_rows, ROW_ORDER), ["player_id"], ROW_ORDER)
     with store.transaction() as transaction:
         players = transaction.read(TRACED_PLAYERS)
-        changed = transaction.patch(TRACED_PLAYERS, register_players(players, sightings))
+        changed = transaction.put(TRACED_PLAYERS, register_players(players, sightings))
     return with_unchanged(changed, players, "merge_action", "kept")
 
 
@@ -132,31 +160,33 @@ def refresh_rankings(
     ranking_types: Sequence[str] | None = None,
     max_weeks: int | None = None,
     chunk_weeks: int = CHUNK_WEEKS,
+    cache: WeekCache | None = None,
 ) -> RankingsRefresh:
     """Load the published weeks that the store lacks, newest first, and register their players.
 
     The pages are read once. The players are saved first and the lists then chunk by chunk, so after
     a stop every saved list has its players, and the next run finds only the remaining weeks missing.
+    The published weeks come from the newest usable index page, or from `cache` while that is fresh.
     """
     if chunk_weeks < 1:
         raise ValueError("a chunk must hold at least one week")
     check_choices("ranking type", ranking_types or (), RANKING_TYPES)
     with store.locked():
-        missing, rows = read_missing_weeks(store, ranking_pages, ranking_types, max_weeks)
+        offers, missing, rows = read_missing_weeks(store, ranking_pages, ranking_types, max_weeks, cache)
         rows = materialize(rows.sortWithinPartitions("week_date"), "page-rows")
-        loaded = _offered_lists(rows)
+        loaded = distinct_keys(rows, LIST_KEY)
         if failed := missing - loaded:
             logger.warning("%d weeks gave no rows and stay missing: %s", len(failed), describe(failed))
 
         players = save_ranked_players(store, rows)
         for chunk in _newest_first_chunks(loaded, chunk_weeks):
-            typed = normalize_ranking_rows(rows.where(in_scopes(RANKINGS, chunk)), _ROW_ORDER)
-            winners = keep_last(typed, RANKINGS.key, _ROW_ORDER)
+            typed = normalize_ranking_rows(rows.where(one_of(LIST_KEY, chunk)), ROW_ORDER)
+            winners = keep_last(typed, RANKINGS.key, ROW_ORDER)
             with store.transaction() as transaction:
-                transaction.append(RANKINGS, RANKINGS.conform(winners), chunk)
+                transaction.append(TRACED_RANKINGS, TRACED_RANKINGS.conform(winners))
             logger.info("saved %s", describe(chunk))
     logger.info("loaded %d weeks", len(loaded))
-    return RankingsRefresh(loaded, failed, players)
+    return RankingsRefresh(offers, loaded, failed, players)
 
 
 def refresh_tournaments(
@@ -167,10 +197,10 @@ def refresh_tournaments(
         # The range bounds what is collected here: one row per unit.
         units = tournament_units(transaction.read(TOURNAMENTS), seasons, current_year).collect()
         pending = frozenset((unit.season, unit.tournament_type) for unit in units if unit.pending)
-        found = extract_archive_events(archive_pages.where(in_scopes(TOURNAMENTS, pending)))
+        found = extract_archive_events(archive_pages.where(one_of(UNIT_KEY, pending)))
         events = checkpoint(normalize_event_rows(found, _EVENT_ORDER))
         sizes = {tuple(unit): size for *unit, size in events.groupBy(*UNIT_KEY).count().collect()}
-        saved = merge_tournaments(transaction, events, _EVENT_ORDER, frozenset(sizes))
+        saved = merge_fetched(transaction, TRACED_TOURNAMENTS, events, _EVENT_ORDER)
     loaded, total, skipped = sum(sizes.values()), saved.count(), len(units) - len(pending)
     if failed := pending.difference(sizes):
         logger.warning("%d units gave no events: %s", len(failed), describe(failed))
@@ -193,7 +223,7 @@ def refresh_player_bios(
         newest = keep_last(their_pages, ["player_id"], ["fetched_at", "page_id"])
         attempts = parse_bio_fields(with_bio_items(chosen.join(newest, "player_id", "left")))
         stamped = attempts.withColumn("attempted_at", F.lit(attempt_text(now)))
-        changed = transaction.patch(TRACED_PLAYERS, fill_bios(players, broadcast_if_small(stamped, count)))
+        changed = transaction.put(TRACED_PLAYERS, fill_bios(players, broadcast_if_small(stamped, count)))
     updated = changed.where("outcome = 'ok'").count()
     logger.info("found %d bios", updated)
     return BioRefresh(updated, with_unchanged(changed, players, "outcome"))

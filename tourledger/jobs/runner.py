@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,7 @@ from tourledger.analytics.job_logs import validate_job_requests
 from tourledger.functions.dates import in_utc
 from tourledger.ingest.worklists import SeasonRange
 from tourledger.jobs.refresh import refresh_player_bios, refresh_rankings, refresh_tournaments
+from tourledger.sources.documents import WeekCache
 from tourledger.sources.store import Store
 from tourledger.sources.tables import ARCHIVE_PAGES, BIO_PAGES, RANKING_PAGES
 
@@ -21,9 +23,9 @@ class RejectedJobError(ValueError):
     """A job request breaks the parameter rules."""
 
 
-def _rankings(store: Store, pages_dir: str, params: dict, now: datetime) -> dict:
-    pages = RANKING_PAGES.load(store.spark, pages_dir)
-    refresh = refresh_rankings(store, pages, [params["ranking_type"]], params.get("max_weeks"))
+def _rankings(store: Store, pages_dir: str, params: dict, now: datetime, week_cache: str | None) -> dict:
+    pages, cache = RANKING_PAGES.load(store.spark, pages_dir), WeekCache(week_cache, now) if week_cache else None
+    refresh = refresh_rankings(store, pages, [params["ranking_type"]], params.get("max_weeks"), cache=cache)
     return {
         "ranking_type": params["ranking_type"],
         "weeks_scraped": len(refresh.loaded),
@@ -57,11 +59,16 @@ def checked_parameters(spark: SparkSession, job_type: str, params_json: str) ->
     return json.loads(params_json)
 
 
-def run_job(store: Store, pages_dir: str, job_type: str, params_json: str, now: datetime) -> dict:
-    """Check a request, run its job on the pages in a folder, and return the job's counters."""
+def run_job(
+    store: Store, pages_dir: str, job_type: str, params_json: str, now: datetime, week_cache: str | None = None
+) -> dict:
+    """Check a request, run its job on the pages in a folder, and return the job's counters.
+
+    With the folder of a `week_cache`, a rankings job looks for the published weeks there first.
+    """
     params = checked_parameters(store.spark, job_type, params_json)
-    job = {"rankings": _rankings, "tournaments": _tournaments, "players": _players}[job_type]
-    return job(store, pages_dir, params, now)
+    jobs = {"rankings": partial(_rankings, week_cache=week_cache), "tournaments": _tournaments, "players": _players}
+    return jobs[job_type](store, pages_dir, params, now)
 
 
 def reported(job: Callable[[], dict]) -> dict:

@@ -19,19 +19,20 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return top_per_group(rows, key, [F.desc(name) for name in order], 1).drop("place")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str], ignoring: Sequence[str] = ()
+) -> DataFrame:
     """Merge incoming rows into stored ones, with nulls in the key equal to each other.
 
     Per key, the incoming row that is greatest in `order` replaces the stored row whole, or is added.
     The result has the stored columns and `merge_action`: 'inserted', 'updated', 'unchanged', or
-    'kept' if nothing came in.
+    'kept' if nothing came in. A difference in the columns `ignoring` makes no update.
     """
     whole_row, old, new = F.struct(*stored.columns), F.col("old"), F.col("new")
     winners = keep_last(incoming, key, order).select(whole_row.alias("new"))
     same_key = all_of(old[name].eqNullSafe(new[name]) for name in reversed(key))
-    action = (
-        F.when(new.isNull(), "kept").when(old.isNull(), "inserted").when(new == old, "unchanged").otherwise("updated")
-    )
+    same = all_of(old[name].eqNullSafe(new[name]) for name in stored.columns if name not in ignoring)
+    action = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").when(same, "unchanged").otherwise("updated")
     return (
         stored.select(whole_row.alias("old"))
         .join(winners, same_key, "full")

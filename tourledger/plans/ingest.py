@@ -92,7 +92,8 @@ def week_list_cache(spark: SparkSession, data_dir: str, now: datetime = AS_OF, p
 
 def missing_weeks(spark: SparkSession, data_dir: str, max_weeks: int | None = None) -> DataFrame:
     """The published ranking weeks that the store lacks, newest first."""
-    return worklists.missing_weeks(*load(spark, data_dir, RANKING_PAGES, RANKINGS), max_weeks)
+    pages, rankings = load(spark, data_dir, RANKING_PAGES, RANKINGS)
+    return worklists.missing_weeks(worklists.published_weeks(pages), rankings, max_weeks)
 
 
 def pending_tournament_units(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourledger.ingest.worklists import SeasonRange
 from tourledger.scratch import scratch_path
-from tourledger.session import apply_recommended_settings
+from tourledger.sources.files import Folder
 from tourledger.sources.store import Snapshot, Store
 from tourledger.sources.tables import STORED_TABLES, Table
 
@@ -19,6 +19,9 @@ AS_OF = datetime(2025, 7, 1, 12, tzinfo=timezone.utc)
 REFRESH_SEASONS = SeasonRange(2015, AS_OF.year)
 REFRESH_PLAYERS = 500
 
+# A working store gets a hash bucket for this much input, which years or days then divide further.
+_BUCKET_BYTES = 8 * 1024**3
+
 
 def _load_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     try:
@@ -30,21 +33,20 @@ def _load_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def load(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """The tables of a folder, in a session that has the recommended settings.
+    """The tables of a folder.
 
     Rankings, players and tournaments may also come from a store in that folder, and are empty if
     they don't exist yet. Any other missing table, and any unreadable one, is an error.
     """
-    apply_recommended_settings(spark)
     return [_load_table(spark, data_dir, table) for table in tables]
 
 
 def snapshot(spark: SparkSession, data_dir: str) -> Snapshot:
     """The folder's stored tables, to be read in place."""
-    return Snapshot.of_folder(apply_recommended_settings(spark), data_dir)
+    return Snapshot.of_folder(spark, data_dir)
 
 
 def working_store(spark: SparkSession, data_dir: str, tables: Sequence[Table] = ()) -> Store:
     """A new store in the shared scratch folder that starts as some of the folder's tables."""
-    store = Store(apply_recommended_settings(spark), scratch_path(spark, "store"))
+    store = Store(spark, scratch_path(spark, "store"), buckets=Folder(spark, data_dir).size_bytes() // _BUCKET_BYTES + 1)
     return store.adopt(data_dir, tables) if tables else store

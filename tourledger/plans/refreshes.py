@@ -10,12 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourledger.domain import LIST_KEY
+from tourledger.analytics.titles import titles
+from tourledger.domain import BIO_FIELDS, LIST_KEY, RANKING_TYPES
+from tourledger.functions.columns import sum_of
+from tourledger.functions.dates import in_utc
+from tourledger.functions.keys import one_of
 from tourledger.ingest.worklists import BIO_COOLDOWN, SeasonRange
-from tourledger.jobs import feeds, refresh
+from tourledger.jobs import feeds, refresh, repairs
 from tourledger.jobs.runner import reported, run_job
+from tourledger.operators.joins import lookup, union_all
 from tourledger.plans.inputs import AS_OF, REFRESH_PLAYERS, REFRESH_SEASONS, load, working_store
-from tourledger.sources.scopes import in_scopes
+from tourledger.scratch import scratch_path
+from tourledger.sources.documents import WEEK_CACHE_HOURS, WeekCache
 from tourledger.sources.tables import (
     ARCHIVE_PAGES,
     BIO_FEED,
@@ -25,6 +31,7 @@ from tourledger.sources.tables import (
     RANKING_FEED,
     RANKING_PAGES,
     RANKINGS,
+    REFETCH_PAGES,
     STORED_TABLES,
     TOURNAMENTS,
 )
@@ -49,6 +56,13 @@ _JOB_REPORT = pa.schema(
     }
 )
 
+# A day of scheduled refreshes, twelve hours apart.
+SCHEDULED_RUNS = tuple(AS_OF - timedelta(hours=hours) for hours in (24, 12, 0))
+_RUN_REPORT = (
+    "run_no bigint, ranking_type string, week_source string,"
+    " offered_count bigint, missing_count bigint, weeks_loaded bigint, rows_after bigint"
+)
+
 
 def refresh_rankings(
     spark: SparkSession, data_dir: str, ranking_types: Sequence[str] | None = None, max_weeks: int | None = None
@@ -56,14 +70,53 @@ def refresh_rankings(
     """Load the published weeks that the store lacks, and return the saved history with `is_new`."""
     store = working_store(spark, data_dir, [RANKINGS, PLAYERS])
     result = refresh.refresh_rankings(store, *load(spark, data_dir, RANKING_PAGES), ranking_types, max_weeks)
-    return store.read(RANKINGS).withColumn("is_new", in_scopes(RANKINGS, result.loaded))
+    return store.read(RANKINGS).withColumn("is_new", one_of(LIST_KEY, result.loaded))
+
+
+def refresh_with_week_cache(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[datetime] = SCHEDULED_RUNS,
+    max_age_hours: float = WEEK_CACHE_HOURS,
+) -> DataFrame:
+    """Run the rankings refresh at several times with one week cache, and return what each run did for each type."""
+    store, cache_path = working_store(spark, data_dir, [RANKINGS]), scratch_path(spark, "week-cache")
+    (pages,), rows = load(spark, data_dir, RANKING_PAGES), []
+    for run_no, now in enumerate(run_times, start=1):
+        fetched = pages.where(F.col("fetched_at") <= in_utc(now))
+        result = refresh.refresh_rankings(store, fetched, RANKING_TYPES, cache=WeekCache(cache_path, now, max_age_hours))
+        sizes = dict(store.read(RANKINGS).groupBy("ranking_type").count().collect())
+        for name in RANKING_TYPES:
+            loaded, failed = (sum(kind == name for kind, _ in lists) for lists in (result.loaded, result.failed))
+            rows.append((run_no, name, *result.offers.get(name, refresh.Offer()), loaded + failed, loaded, sizes.get(name, 0)))
+    return spark.createDataFrame(rows, _RUN_REPORT)
+
+
+def refetch_truncated_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the stored lists that look cut short, and return the mended history with each row's `merge_action`."""
+    store = working_store(spark, data_dir, [RANKINGS, PLAYERS])
+    return repairs.refetch_truncated_lists(store, *load(spark, data_dir, REFETCH_PAGES)).rankings
+
+
+def merge_duplicate_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the careers of people registered twice, and return each player's new id with what is saved under it."""
+    store = working_store(spark, data_dir, STORED_TABLES)
+    plan = repairs.merge_duplicate_players(store)
+    figures = {
+        "ranking_rows": (store.read(RANKINGS), F.lit(1)),
+        "title_count": (titles(store.read(TOURNAMENTS)), F.lit(1)),
+        "bio_fields": (store.read(PLAYERS), sum_of(F.isnotnull(field).cast("int") for field in BIO_FIELDS)),
+    }
+    saved = union_all(rows.select("player_id", amount.alias(name)) for name, (rows, amount) in figures.items())
+    totals = saved.groupBy("player_id").agg(*(F.zeroifnull(F.sum(name)) for name in figures))
+    return lookup(plan, totals.toDF("surviving_id", *figures), ["surviving_id"])
 
 
 def refresh_ranked_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the players on the missing weeks' pages and fill null slugs; return the saved players."""
     store = working_store(spark, data_dir, [RANKINGS, PLAYERS])
     with store.locked():
-        _, rows = refresh.read_missing_weeks(store, *load(spark, data_dir, RANKING_PAGES))
+        *_, rows = refresh.read_missing_weeks(store, *load(spark, data_dir, RANKING_PAGES))
         return refresh.save_ranked_players(store, rows)
 
 

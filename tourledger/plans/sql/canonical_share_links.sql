@@ -9,7 +9,7 @@ SELECT concat_ws('&',
            'type=' || nullif(ranking_type, 'singles'),
            'axis=' || nullif(axis, 'date'),
            'metric=' || nullif(metric, 'rank'),
-           'range=' || nullif(date_range, '1Y'),
+           'range=' || if(range_pinned, date_range, NULL),
            'titles=' || CASE len(title_types) WHEN 4 THEN NULL WHEN 0 THEN 'none'
                              ELSE array_to_string(title_types, '%2C') END) AS share_query,
        max(list_unique(player_ids))::BIGINT AS player_count,

@@ -1,4 +1,7 @@
-"""Backfills: each replays a saved feed or log through its stream, and returns the table that it keeps."""
+"""Backfills: each replays a saved feed or log through its stream, and returns the table that it keeps.
+
+The files to stream are in `landing_dir`, by default beside the stored tables in `data_dir`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,65 +22,75 @@ from tourledger.streaming import feeds, job_logs, markers, traffic
 from tourledger.streaming.runtime import replay_table
 
 
-def stream_ranking_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ranking_ingest(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The ranking history after the ranking feed has streamed into it."""
     store = working_store(spark, data_dir, [RANKINGS])
-    feeds.ingest_rankings(replay_table(spark, RANKING_FEED, data_dir), store).awaitTermination()
+    stream = replay_table(spark, RANKING_FEED, landing_dir or data_dir)
+    feeds.ingest_rankings(stream, store).awaitTermination()
     return store.read(RANKINGS)
 
 
-def stream_tournament_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tournament_ingest(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The tournaments after the event feed has streamed into them."""
     store = working_store(spark, data_dir, [TOURNAMENTS])
-    feeds.ingest_tournaments(replay_table(spark, EVENT_FEED, data_dir), store).awaitTermination()
+    stream = replay_table(spark, EVENT_FEED, landing_dir or data_dir)
+    feeds.ingest_tournaments(stream, store).awaitTermination()
     return store.read(TOURNAMENTS)
 
 
-def stream_player_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_player_registry(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The players after the ranking feed has registered new ones and filled missing slugs."""
     store = working_store(spark, data_dir, [PLAYERS])
-    feeds.register_ranked_players(replay_table(spark, RANKING_FEED, data_dir), store).awaitTermination()
+    stream = replay_table(spark, RANKING_FEED, landing_dir or data_dir)
+    feeds.register_ranked_players(stream, store).awaitTermination()
     return store.read(PLAYERS)
 
 
-def stream_bio_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bio_updates(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The players after the bio feed has filled their missing fields."""
     store = working_store(spark, data_dir, [PLAYERS])
-    feeds.update_bios(replay_table(spark, BIO_FEED, data_dir), store).awaitTermination()
+    stream = replay_table(spark, BIO_FEED, landing_dir or data_dir)
+    feeds.update_bios(stream, store).awaitTermination()
     return store.read(PLAYERS)
 
 
-def stream_title_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_title_markers(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Each singles title of the event feed, marked on its winner's next week in the ranking feed."""
     store = working_store(spark, data_dir)
-    events, rankings = (replay_table(spark, table, data_dir) for table in (EVENT_FEED, RANKING_FEED))
+    events, rankings = (replay_table(spark, table, landing_dir or data_dir) for table in (EVENT_FEED, RANKING_FEED))
     markers.mark_titles(events, rankings, store).awaitTermination()
     return store.read(markers.TITLE_MARKERS)
 
 
-def stream_admin_throttle(spark: SparkSession, data_dir: str, rule: RateLimit = traffic.ADMIN_RATE_LIMIT) -> DataFrame:
+def stream_admin_throttle(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None, rule: RateLimit = traffic.ADMIN_RATE_LIMIT
+) -> DataFrame:
     """For each admin request, whether the rate limit admits it."""
     store = working_store(spark, data_dir)
-    traffic.throttle_admin_requests(replay_table(spark, WEB_REQUESTS, data_dir), store, rule).awaitTermination()
+    stream = replay_table(spark, WEB_REQUESTS, landing_dir or data_dir)
+    traffic.throttle_admin_requests(stream, store, rule).awaitTermination()
     return store.read(traffic.THROTTLE_DECISIONS).drop("hour_no")
 
 
-def stream_chart_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_chart_views(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Hourly chart views and distinct viewers for each known player."""
     store = working_store(spark, data_dir, [PLAYERS])
-    traffic.count_chart_views(replay_table(spark, WEB_REQUESTS, data_dir), store).awaitTermination()
+    stream = replay_table(spark, WEB_REQUESTS, landing_dir or data_dir)
+    traffic.count_chart_views(stream, store).awaitTermination()
     return store.read(traffic.CHART_VIEWS).drop("hour_no")
 
 
-def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_visitor_sessions(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The public requests grouped into visits, with the charts and searches in each."""
     store = working_store(spark, data_dir)
-    traffic.group_visitor_sessions(replay_table(spark, WEB_REQUESTS, data_dir), store).awaitTermination()
+    stream = replay_table(spark, WEB_REQUESTS, landing_dir or data_dir)
+    traffic.group_visitor_sessions(stream, store).awaitTermination()
     return store.read(traffic.VISITOR_SESSIONS).drop("hour_no")
 
 
-def stream_job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_job_outcomes(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Every job's outcome, derived from its log lines as they stream in."""
-    store = working_store(spark, data_dir, [JOB_RUNS])
-    job_logs.follow_job_logs(replay_table(spark, JOB_LINES, data_dir), store).awaitTermination()
+    store = working_store(spark, data_dir)
+    runs, lines = (replay_table(spark, table, landing_dir or data_dir) for table in (JOB_RUNS, JOB_LINES))
+    job_logs.follow_jobs(runs, lines, store).awaitTermination()
     return store.read(job_logs.JOB_OUTCOMES).select("job_id", "job_status", "item_count", "error_text")

@@ -6,7 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results don't depend on these; each keeps a plan fast on large or skewed input.
+# Results don't depend on these; each keeps a plan fast on large or skewed input. Queries never
+# change a session, so give them to one that you build yourself.
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -19,14 +20,6 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def apply_recommended_settings(spark: SparkSession) -> SparkSession:
-    """Apply the recommended settings, except those that the session's owner has chosen a value for."""
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
-
-
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session; under spark-submit leave `master` to the cluster."""
     builder = SparkSession.builder.appName("tourledger").config(
@@ -37,12 +30,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A stream checkpoints in every batch; this lets Spark drop those that are no longer needed.
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            **RECOMMENDED_SETTINGS,
             **(settings or {}),
         }
     )
     if master:
         builder = builder.master(master)
-    return apply_recommended_settings(builder.getOrCreate())
+    return builder.getOrCreate()
 
 
 def side_by_side[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

@@ -1,12 +1,13 @@
 """Output for other systems: work lists, the week list cache and the history export.
 
-All are published in editions. Each edition is a new folder, and the file `CURRENT` names the one
+All are published in editions. Each edition is a new folder, and the pointer `_current` names the one
 that counts, so a new edition replaces the old one at once and a failed one replaces nothing.
 """
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tourledger.functions.columns import ColumnOrName, counted_from_one
 from tourledger.functions.dates import in_utc
-from tourledger.sources.files import Folder
+from tourledger.sources.files import Folder, Pointer
 from tourledger.sources.tables import Table
 
 WEEK_CACHE_HOURS = 12
 
-_POINTER = "CURRENT"
+_POINTER = "_current"
 _WEEK_CACHE = Table("week_cache", {"fetched_at": "decimal(20,6)", "dates": "array<string>", "ranking_type": "string"})
 _HISTORY_EXPORT = Table("history_export", {"history_json": "string"})
 
@@ -30,13 +31,13 @@ def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
     folder = Folder(spark, path)
     name = f"edition-{uuid.uuid4().hex}"
     yield f"{folder.uri}/{name}"
-    folder.write_text(_POINTER, name)
+    Pointer(folder, _POINTER).advance(name)
 
 
 def current_edition(spark: SparkSession, path: str) -> str | None:
     """The folder of the current edition, if one was published."""
     folder = Folder(spark, path)
-    name = folder.read_text(_POINTER) if folder.exists(_POINTER) else None
+    name = Pointer(folder, _POINTER).text
     return f"{folder.uri}/{name}" if name and folder.exists(name) else None
 
 
@@ -52,32 +53,43 @@ def _epoch_seconds(instant: ColumnOrName) -> Column:
     return (F.unix_micros(instant).cast("decimal(20, 0)") / 1_000_000).cast("decimal(20, 6)")
 
 
+def _week_documents(spark: SparkSession, path: str) -> DataFrame:
+    edition = current_edition(spark, path)
+    reader = spark.read.schema(_WEEK_CACHE.schema).options(mode="DROPMALFORMED", recursiveFileLookup=True)
+    return (reader.json(edition) if edition else _WEEK_CACHE.empty(spark)).dropna()
+
+
 def write_week_cache(published: DataFrame, path: str) -> None:
-    """Write one document per ranking type, from rows of (ranking_type, fetched_at, weeks)."""
-    documents = published.select(
-        F.col("ranking_type").alias("type"),
-        "ranking_type",
-        _epoch_seconds("fetched_at").alias("fetched_at"),
-        F.col("weeks").alias("dates"),
-    )
-    with new_edition(published.sparkSession, path) as edition:
-        documents.write.partitionBy("type").json(edition)
+    """Write one document per ranking type, from rows of (ranking_type, fetched_at, weeks). Other types keep theirs."""
+    spark = published.sparkSession
+    renewed = published.select(_epoch_seconds("fetched_at"), "weeks", "ranking_type").toDF(*_WEEK_CACHE.columns)
+    documents = renewed.unionByName(_week_documents(spark, path).join(renewed, "ranking_type", "left_anti"))
+    with new_edition(spark, path) as edition:
+        documents.withColumn("type", F.col("ranking_type")).write.partitionBy("type").json(edition)
+
+
+@dataclass(frozen=True)
+class WeekCache:
+    """Where the published weeks are cached, the time at which to look there, and how long they stay fresh."""
+
+    path: str
+    now: datetime
+    max_age_hours: float = WEEK_CACHE_HOURS
+
+    def fresh(self, spark: SparkSession) -> DataFrame:
+        """(ranking_type, weeks, age_hours) for each type whose document isn't expired, missing or malformed."""
+        age_hours = (_epoch_seconds(F.lit(in_utc(self.now))) - F.col("fetched_at")).cast("double") / 3600
+        documents = _week_documents(spark, self.path).where(age_hours <= self.max_age_hours)
+        return documents.select("ranking_type", F.array_compact("dates").alias("weeks"), age_hours.alias("age_hours"))
 
 
 def read_week_cache(
     spark: SparkSession, path: str, now: datetime, max_age_hours: float = WEEK_CACHE_HOURS
 ) -> DataFrame:
-    """The cached weeks, numbered in their order. An expired, missing or malformed document gives none."""
-    edition = current_edition(spark, path)
-    reader = spark.read.schema(_WEEK_CACHE.schema).options(mode="DROPMALFORMED", recursiveFileLookup=True)
-    documents = reader.json(edition) if edition else _WEEK_CACHE.empty(spark)
-    age_seconds = _epoch_seconds(F.lit(in_utc(now))) - F.col("fetched_at")
-    return (
-        documents.withColumn("age_hours", age_seconds.cast("double") / 3600)
-        .where(F.col("age_hours") <= max_age_hours)
-        .select("ranking_type", "age_hours", F.posexplode("dates").alias("position", "week_date"))
-        .select("ranking_type", counted_from_one("position").alias("week_no"), "week_date", "age_hours")
-    )
+    """The weeks of the fresh documents, numbered in their order."""
+    fresh = WeekCache(path, now, max_age_hours).fresh(spark)
+    weeks = fresh.select("*", F.posexplode("weeks").alias("position", "week_date"))
+    return weeks.select("ranking_type", counted_from_one("position").alias("week_no"), "week_date", "age_hours")
 
 
 def write_history_export(documents: DataFrame, path: str) -> None:

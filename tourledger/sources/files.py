@@ -1,6 +1,7 @@
 """Small control files on any file system that Spark can reach, and listings of data files."""
 
 import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,15 @@ class Folder:
         found = self._fs.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def paths(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, relative to the folder."""
+        found = self._fs.globStatus(self._path(pattern)) or []
+        return ["/".join(entry.getPath().toString().split("/")[-1 - pattern.count("/") :]) for entry in found]
+
+    def size_bytes(self) -> int:
+        """The total size of all files in the folder; zero if it doesn't exist."""
+        return self._fs.getContentSummary(self._path("")).getLength() if self.exists() else 0
+
     def modification_times(self, pattern: str) -> dict[str, float]:
         """The names that match a glob pattern, with their modification times in epoch seconds."""
         found = self._fs.globStatus(self._path(pattern)) or []
@@ -72,6 +82,31 @@ class Folder:
         return Marker(self._fs, self._path(name))
 
 
+class Pointer:
+    """A small `text` that is replaced in one step; None before the first. This is its state when it was opened.
+
+    Every state is a new numbered file, so a reader or a stopped writer never meets half of one. The
+    files are kept by the thousand, which keeps finding the newest cheap however many there are.
+    """
+
+    def __init__(self, folder: Folder, name: str):
+        self._folder, self._name = folder, name
+        thousand = int(folder.last_name(f"{name}/[0-9]*") or 0)
+        # A writer that stopped may have left the last folder without a finished file.
+        newest = (folder.last_name(f"{name}/{number:09}/[0-9]*") for number in (thousand, thousand - 1) if number >= 0)
+        self._number = int(next(filter(None, newest), 0))
+        self.text = folder.read_text(self._file(self._number)) if self._number else None
+
+    def _file(self, number: int) -> str:
+        return f"{self._name}/{number // 1000:09}/{number:012}"
+
+    def advance(self, text: str) -> None:
+        """Publish the next state; FileExistsError if someone else has done so since this one was read."""
+        name = self._file(self._number + 1)
+        self._folder.publish_text(name, text, draft=f"{posixpath.dirname(name)}/draft-{uuid.uuid4().hex}")
+        self._number, self.text = self._number + 1, text
+
+
 class Marker:
     """An empty file made by this process; see `Folder.create_marker`."""
 

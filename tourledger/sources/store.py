@@ -1,185 +1,219 @@
-"""Parquet tables that can be replaced safely, whole or in part.
+"""Partitioned Parquet tables that can be replaced safely, whole or by partition.
 
-Overwriting a Parquet folder in place destroys it if the job stops, or reads from it. So every
-write goes to a new folder, and a small JSON version file then says which folders make up each
-table. A job that stops before that file appears has changed nothing. Replacing a few lists or
-players writes only those; readers leave them out of the older folders. Nothing is ever deleted, so
-running readers are safe; `Store.unused_folders` tells a retention policy what it may remove.
+Overwriting a folder in place destroys it if the job stops, or reads from it. So Spark writes new
+partitions beside the old ones, and a version pointer then says which folders count. A job that stops
+before that has changed nothing. Nothing is ever deleted, so running readers are safe;
+`Store.unused_folders` tells a retention policy what it may remove.
 """
 
 from __future__ import annotations
 
 import json
-import threading
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tourledger.operators.joins import lookup, union_all
+from tourledger.functions.keys import Key, describe, one_of
+from tourledger.operators.joins import broadcast_if_small, lookup, union_all
 from tourledger.operators.merge import keep_last
-from tourledger.sources.files import Folder
+from tourledger.scratch import checkpoint
+from tourledger.sources.files import Folder, Pointer
 from tourledger.sources.lock import WriterLock
-from tourledger.sources.scopes import WHOLE_TABLE, Scope, in_scopes, is_within, overlap
 from tourledger.sources.tables import STORED_TABLES, Table
 
-# How long a writer waits for its turn unless told otherwise.
+# How long a writer waits for its turn, and how many hash buckets a new store has, unless told otherwise.
 WAIT_SECONDS = 3600
+BUCKETS = 16
 
-# Adding to rows that are spread over this many folders first gathers them into one.
+# A partition that has been appended to until it has this many folders is rewritten as one.
 MAX_FOLDERS = 32
 
+# Partitions are named by the values of their columns, or of the first few of them.
+WHOLE_TABLE: frozenset[Key] = frozenset({()})
 
-@dataclass(frozen=True)
-class Segment:
-    """The folder of one write: the scopes it was written for, and those replaced since.
+_VERSIONS = "_versions"
+_WRITE = "/write="
 
-    The rows of a patch replace any older ones that have the same key.
-    """
 
-    path: str
-    holds: frozenset[Scope]
-    replaced: frozenset[Scope] = frozenset()
-    is_patch: bool = False
+class Files(NamedTuple):
+    """Where a table lies: in folders of partitions, or without `buckets` in one plain file or folder."""
+
+    folders: list[str]
+    buckets: int | None = None
+
 
-    def location(self, root: str) -> str:
-        """The folder's full address. A store's own folders are relative to it, so that it can be moved."""
-        return self.path if ":" in self.path else f"{root}/{self.path}"
+def _partition_of(folder: str) -> Key:
+    values = (step.partition("=")[2] for step in folder.rpartition(_WRITE)[2].split("/")[1:])
+    return tuple(int(value) if value.lstrip("-").isdigit() else value for value in values)
 
-    def current_in(self, scopes: Collection[Scope]) -> frozenset[Scope]:
-        """Which of the scopes may still have current rows in this folder."""
-        return frozenset(scope for scope in overlap(self.holds, scopes) if not is_within(scope, self.replaced))
 
-    def without(self, scopes: Collection[Scope]) -> Segment:
-        """The same folder once the scopes have been replaced."""
-        return replace(self, replaced=self.replaced | self.current_in(scopes))
+def _is_within(folder: str, partitions: Collection[Key]) -> bool:
+    partition = _partition_of(folder)
+    return any(partition[:depth] in partitions for depth in range(len(partition) + 1))
+
+
+def _files_of(version: str | None) -> dict[str, Files]:
+    return {name: Files(**files) for name, files in json.loads(version or "{}").items()}
 
 
 class Snapshot:
     """The tables of one version of a store. Later writes don't change what it reads."""
 
-    def __init__(self, spark: SparkSession, root: str, segments: dict[str, list[Segment]]):
-        self.spark = spark
-        self.root = root
-        self.segments = segments
+    def __init__(self, spark: SparkSession, root: str, files: dict[str, Files], buckets: int | None = None):
+        self.spark, self.root, self.files = spark, root, files
+        self._new_buckets = buckets or max(filter(None, (own.buckets for own in files.values())), default=BUCKETS)
 
     @classmethod
     def of_folder(cls, spark: SparkSession, path: str, tables: Sequence[Table] = STORED_TABLES) -> Snapshot:
         """The tables in a folder: each from `NAME.parquet` if that exists, else from the store there, if any."""
         folder = Folder(spark, path)
-        plain = [table for table in tables if folder.exists(table.file_name)]
-        stored = _load(folder, _newest_version(folder)) if len(plain) < len(tables) else {}
-        segments = {table.name: stored[table.name] for table in tables if table.name in stored}
-        segments |= {table.name: [Segment(table.file_name, WHOLE_TABLE)] for table in plain}
-        return cls(spark, folder.uri, segments)
-
-    def _segments_in(self, table: Table, scopes: Collection[Scope]) -> list[Segment]:
-        wanted = frozenset(scopes)
-        return [segment for segment in self.segments.get(table.name, []) if segment.current_in(wanted)]
-
-    def folders(self, table: Table, scopes: Collection[Scope] = WHOLE_TABLE) -> list[str]:
-        """The folders that reading these scopes opens; none if they were never written."""
-        return [segment.location(self.root) for segment in self._segments_in(table, scopes)]
-
-    def written_scopes(self, table: Table) -> frozenset[Scope]:
-        """Scopes that together cover all of the table's rows, known without reading it."""
-        return frozenset().union(*(segment.current_in(WHOLE_TABLE) for segment in self.segments.get(table.name, [])))
-
-    def read(self, table: Table, scopes: Collection[Scope] = WHOLE_TABLE) -> DataFrame:
-        """The rows in these scopes, under the declared schema. An absent table is empty."""
-        # Folders that need the same filter share a scan, so one scan covers all untouched folders.
-        scans, patches = defaultdict(list), []
-        for segment in self._segments_in(table, scopes):
-            paths = patches if segment.is_patch else scans[overlap(segment.replaced, frozenset(scopes))]
-            paths.append(segment.location(self.root))
-        if not scans:
-            return table.empty(self.spark)
-        parts = (table.read(self.spark, *paths).where(~in_scopes(table, gone)) for gone, paths in scans.items())
-        rows = union_all(parts).where(in_scopes(table, scopes))
-        return self._patched(table, rows, patches) if patches else rows
-
-    def _patched(self, table: Table, rows: DataFrame, paths: list[str]) -> DataFrame:
-        patches = union_all(
-            table.read(self.spark, path).withColumn("patch_no", F.lit(n)) for n, path in enumerate(paths)
-        )
-        newest = keep_last(patches, table.key, ["patch_no"]) if len(paths) > 1 else patches
-        return lookup(rows, patches.select(*table.key), table.key, "left_anti").union(newest.drop("patch_no"))
+        plain = {table.name: Files([table.file_name]) for table in tables if folder.exists(table.file_name)}
+        stored = _files_of(Pointer(folder, _VERSIONS).text) if len(plain) < len(tables) else {}
+        return cls(spark, folder.uri, {table.name: stored[table.name] for table in tables if table.name in stored} | plain)
+
+    def _files(self, table: Table) -> Files:
+        return self.files.get(table.name, Files([], self._new_buckets))
+
+    def _buckets(self, table: Table) -> int:
+        return self._files(table).buckets or self._new_buckets
+
+    def _with_partition(self, table: Table, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(table.layout.partition_columns(self._buckets(table)))
+
+    def _location(self, folder: str) -> str:
+        """A store's own folders are relative to it, so that it can be moved."""
+        return folder if ":" in folder else f"{self.root}/{folder}"
+
+    def _read_folders(self, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
+        by_store = defaultdict(list)
+        for folder in map(self._location, folders):
+            by_store[folder.rpartition(_WRITE)[0]].append(folder)
+        return union_all(self.spark.read.schema(schema).load(own, "parquet", basePath=base) for base, own in by_store.items())
+
+    def partitions(self, table: Table) -> Counter[Key]:
+        """The partitions that have been written, each with its number of folders."""
+        folders, buckets = self._files(table)
+        return Counter(map(_partition_of, folders if buckets else ()))
+
+    def touched_by(self, table: Table, rows: DataFrame) -> Counter[Key]:
+        """How many of some rows belong in each partition. The table's layout bounds what is collected."""
+        counts = self._with_partition(table, rows).groupBy(*table.layout.names).count()
+        return Counter({tuple(partition): count for *partition, count in counts.collect()})
+
+    def folders(self, table: Table, partitions: Collection[Key] = WHOLE_TABLE) -> list[str]:
+        """The folders that reading these partitions opens; none if they were never written."""
+        folders, buckets = self._files(table)
+        return [self._location(folder) for folder in folders if not buckets or _is_within(folder, partitions)]
+
+    def scan(self, table: Table, partitions: Collection[Key] = WHOLE_TABLE) -> DataFrame:
+        """Like `read`, with the partition columns too. A filter on those makes Spark skip whole folders."""
+        folders = self.folders(table, partitions)
+        if not folders:
+            return self._with_partition(table, table.empty(self.spark))
+        if self._files(table).buckets:
+            return self._read_folders(table.schema, folders).drop("write")
+        return self._with_partition(table, table.read(self.spark, *folders)).where(one_of(table.layout.names, partitions))
+
+    def read(self, table: Table, partitions: Collection[Key] = WHOLE_TABLE) -> DataFrame:
+        """The rows in these partitions, under the declared schema. An absent table is empty."""
+        return self.scan(table, partitions).drop(*table.layout.names)
+
+    def matching(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that equal one of some rows in `key`, read only from the partitions of those."""
+        touched = self.touched_by(table, rows)
+        return lookup(self.read(table, touched), broadcast_if_small(rows.select(*key), touched.total()), key, "left_semi")
 
 
 class Transaction(Snapshot):
     """Writes that become visible together, or not at all. Its reads see its own writes.
 
-    Each write returns the rows as written. Columns beyond the declared ones, such as a merge action,
-    are kept there for reporting, but are no part of the table. Several threads may write different
-    tables or scopes at once.
+    Several threads may write different tables at once. The first write to an adopted plain table
+    also lays the rest of it out in partitions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, segments: dict[str, list[Segment]]):
-        super().__init__(spark, root, segments)
-        self._recording = threading.Lock()
-
-    def overwrite(self, table: Table, rows: DataFrame, scopes: Collection[Scope] = WHOLE_TABLE) -> DataFrame:
-        """Replace the scopes by the rows, which must lie within them and may be computed from them."""
-        segment = _new_segment(table, scopes)
-        return self._write(table, rows, segment, replacing=segment.holds)
-
-    def append(self, table: Table, rows: DataFrame, scopes: Collection[Scope]) -> DataFrame:
-        """Add rows, which must lie within the scopes."""
-        if len(self.folders(table, scopes)) >= MAX_FOLDERS:
-            self.compact(table, scopes)
-        return self._write(table, rows, _new_segment(table, scopes))
-
-    def patch(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace or add rows by key, in a table that has no scopes to replace instead."""
-        if table.scope_columns:
-            raise ValueError(f"replace scopes of {table.name} instead of patching it")
-        folder_count = len(self.folders(table))
-        if folder_count >= MAX_FOLDERS:
-            self.compact(table)
-        return self._write(table, rows, _new_segment(table, WHOLE_TABLE, is_patch=folder_count > 0))
-
-    def compact(self, table: Table, scopes: Collection[Scope] = WHOLE_TABLE) -> None:
-        """Rewrite the scopes as one folder of evenly sized files, without the rows replaced so far."""
-        written = overlap(self.written_scopes(table), frozenset(scopes))
-        self.overwrite(table, self.read(table, written).hint("rebalance", *table.scope_columns), written)
+    def overwrite(self, table: Table, rows: DataFrame, partitions: Collection[Key] = WHOLE_TABLE) -> DataFrame:
+        """Replace partitions by rows, which must lie within them and may be computed from them.
+
+        Returns the rows as written, with any columns beyond the declared ones, such as a merge action.
+        """
+        was_plain = not self._files(table).buckets
+        written = self._write(table, rows, replacing=partitions) if partitions else []
+        inside = [folder for folder in written if _is_within(folder, partitions)]
+        if len(inside) < len(written) and not was_plain:
+            raise ValueError(f"a row is outside the partitions replaced: {describe(partitions)}")
+        return self._read_folders(rows.schema, inside).select(*rows.columns) if inside else rows.limit(0)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows without reading any."""
+        self._write(table, rows, replacing=())
+        if crowded := {partition for partition, count in self.partitions(table).items() if count >= MAX_FOLDERS}:
+            self.overwrite(table, self.read(table, crowded), crowded)
+
+    def put(
+        self, table: Table, rows: DataFrame, order: Sequence[str] = (), removing: DataFrame | None = None
+    ) -> DataFrame:
+        """Add rows with distinct keys in place of the stored ones, rewriting only their partitions; returns them.
+
+        With `order`, a stored row that is greater in it stays. Stored rows in `removing` go in any case.
+        """
+        rows = checkpoint(rows)
+        changes = rows if removing is None else union_all([rows, removing])
+        if touched := self.touched_by(table, changes):
+            stored, winners = self.read(table, touched), rows.select(*table.columns)
+            keys = broadcast_if_small(changes.select(*table.key), touched.total())
+            if order:
+                winners = keep_last(lookup(stored, keys, table.key, "left_semi").union(winners), table.key, order)
+            self._write(table, lookup(stored, keys, table.key, "left_anti").union(winners), replacing=touched)
+        return rows
 
     def drop(self, table: Table) -> None:
         """Make the table absent. Its files stay for readers of earlier versions."""
-        self.segments.pop(table.name, None)
+        self.files.pop(table.name, None)
 
-    def _write(self, table: Table, rows: DataFrame, segment: Segment, replacing: Collection[Scope] = ()) -> DataFrame:
-        types = dict(rows.dtypes)
+    def _write(self, table: Table, rows: DataFrame, replacing: Collection[Key]) -> list[str]:
+        types, columns = dict(rows.dtypes), table.layout.names
         if wrong := [name for name, kind in table.columns.items() if types.get(name) != kind]:
             raise ValueError(f"rows for {table.name} lack or mistype {', '.join(wrong)}; conform them first")
-        if not segment.holds:
-            return rows.limit(0)
-        _arranged(table, rows, segment.holds).write.parquet(segment.location(self.root))
-        with self._recording:
-            older = (part.without(replacing) for part in self.segments.get(table.name, []))
-            self.segments[table.name] = [*(part for part in older if part.current_in(WHOLE_TABLE)), segment]
-        return self.spark.read.schema(rows.schema).parquet(segment.location(self.root))
+        folders, buckets = self._files(table)
+        if not buckets:
+            folders, rows = [], union_all([rows, self.scan(table).where(~one_of(columns, replacing)).drop(*columns)])
+        target = f"{table.name}{_WRITE}w{uuid.uuid4().hex}"
+        gathered = self._with_partition(table, rows).hint("rebalance", *columns)
+        gathered.sortWithinPartitions(*columns, *table.layout.sort_by).write.parquet(self._location(target), partitionBy=columns)
+        written = Folder(self.spark, self.root).paths(f"{target}/{table.layout.pattern}")
+        kept = [folder for folder in folders if not _is_within(folder, replacing)]
+        self.files[table.name] = Files(kept + written, self._buckets(table))
+        return written
 
 
 class Store:
-    """A folder of versioned tables. A writer waits up to `wait_seconds` for its turn."""
+    """A folder of versioned tables. A writer waits up to `wait_seconds` for its turn.
 
-    def __init__(self, spark: SparkSession, path: str, wait_seconds: float = WAIT_SECONDS):
-        self.spark = spark
+    A table gets its number of hash `buckets` when it is first written or compacted, by default that of
+    the store's other tables. Choose it so that a partition, such as one bucket of a year's singles
+    lists, is a few hundred megabytes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, wait_seconds: float = WAIT_SECONDS, buckets: int | None = None):
+        if buckets is not None and buckets < 1:
+            raise ValueError("a table needs at least one bucket")
+        self.spark, self._buckets = spark, buckets
         self._folder = Folder(spark, path)
         self._lock = WriterLock(self._folder, wait_seconds)
         self.root = self._folder.uri
 
     def snapshot(self) -> Snapshot:
         """The newest version."""
-        return Snapshot(self.spark, self.root, _load(self._folder, _newest_version(self._folder)))
+        return Snapshot(self.spark, self.root, _files_of(Pointer(self._folder, _VERSIONS).text), self._buckets)
 
-    def read(self, table: Table, scopes: Collection[Scope] = WHOLE_TABLE) -> DataFrame:
-        """A table, or some scopes of it, in the newest version."""
-        return self.snapshot().read(table, scopes)
+    def read(self, table: Table, partitions: Collection[Key] = WHOLE_TABLE) -> DataFrame:
+        """A table, or some partitions of it, in the newest version."""
+        return self.snapshot().read(table, partitions)
 
     def locked(self) -> AbstractContextManager[None]:
         """Keep other writers out across several transactions."""
@@ -187,64 +221,29 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Read and write as the only writer; the writes are published if the block ends normally."""
+        """Read and write as the only writer; the writes are published if the block ends normally.
+
+        Publishing fails if another version has appeared since, so a writer that lost its lease does no harm.
+        """
         with self.locked():
-            version = _newest_version(self._folder)
-            before = _load(self._folder, version)
-            transaction = Transaction(self.spark, self.root, dict(before))
+            version = Pointer(self._folder, _VERSIONS)
+            transaction = Transaction(self.spark, self.root, _files_of(version.text), self._buckets)
             yield transaction
-            if transaction.segments != before:
-                _save(self._folder, version + 1, transaction.segments)
+            if transaction.files != _files_of(version.text):
+                version.advance(json.dumps({name: files._asdict() for name, files in transaction.files.items()}))
 
     def adopt(self, path: str, tables: Sequence[Table] = STORED_TABLES) -> Store:
         """Take another folder's tables as the current version, without copying or ever changing them."""
         source = Snapshot.of_folder(self.spark, path, tables)
         with self.transaction() as transaction:
-            for name, segments in source.segments.items():
-                transaction.segments[name] = [replace(part, path=part.location(source.root)) for part in segments]
+            for table in tables:
+                if table.name in source.files:
+                    transaction.files[table.name] = source.files[table.name]._replace(folders=source.folders(table))
         return self
 
     def unused_folders(self, table: Table) -> list[str]:
-        """The table's folders that the newest version doesn't read: replaced and failed writes."""
+        """The table's folders that the newest version doesn't read: replaced partitions and unpublished ones."""
         with self.locked():
             used = set(self.snapshot().folders(table))
-            names = self._folder.modification_times(f"{table.name}/*")
-        return sorted({f"{self.root}/{table.name}/{name}" for name in names} - used)
-
-
-def _arranged(table: Table, rows: DataFrame, scopes: frozenset[Scope]) -> DataFrame:
-    """The rows checked against the scopes, and sorted so that Parquet statistics let readers skip scopes."""
-    if not table.scope_columns:
-        return rows
-    # Unlike a filter, a projection is never moved ahead of the join that may keep the rows within the scopes.
-    first, outside = table.scope_columns[0], F.raise_error("a row is outside the scopes written")
-    checked = rows.withColumn(first, F.when(in_scopes(table, scopes), F.col(first)).otherwise(outside))
-    return checked.sortWithinPartitions(*table.scope_columns)
-
-
-def _new_segment(table: Table, scopes: Collection[Scope], is_patch: bool = False) -> Segment:
-    return Segment(f"{table.name}/{uuid.uuid4().hex}", frozenset(scopes), is_patch=is_patch)
-
-
-def _newest_version(folder: Folder) -> int:
-    name = folder.last_name("_versions/*.json")
-    return int(name.removesuffix(".json")) if name else 0
-
-
-def _version_file(version: int) -> str:
-    return f"_versions/{version:012}.json"
-
-
-def _load(folder: Folder, version: int) -> dict[str, list[Segment]]:
-    def segment(path: str, holds: list[list], replaced: list[list], is_patch: bool) -> Segment:
-        return Segment(path, frozenset(map(tuple, holds)), frozenset(map(tuple, replaced)), is_patch)
-
-    tables = json.loads(folder.read_text(_version_file(version))) if version else {}
-    return {name: [segment(**entry) for entry in entries] for name, entries in tables.items()}
-
-
-def _save(folder: Folder, version: int, tables: dict[str, list[Segment]]) -> None:
-    """Publish a version. This fails if the number is taken, so a writer that lost its lease does no harm."""
-    document = {name: [vars(segment) for segment in segments] for name, segments in tables.items()}
-    draft = f"_versions/{uuid.uuid4().hex}.draft"
-    folder.publish_text(_version_file(version), json.dumps(document, default=sorted), draft)
+            written = self._folder.paths(f"{table.name}{_WRITE}*/{table.layout.pattern}")
+        return sorted({f"{self.root}/{folder}" for folder in written} - used)

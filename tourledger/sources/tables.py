@@ -2,26 +2,54 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourledger.domain import BIO_FIELDS, NAME_FIELDS
+from tourledger.domain import BIO_FIELDS, NAME_FIELDS, RANKING_TYPES
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a store partitions a table: by some SQL expressions with few values, and then by a hash `bucket`.
+
+    A partition is what a change rewrites, and the buckets keep that small even in a hot week. None of
+    the expressions may be null, or change for a row that keeps its key. Files are sorted by `sort_by`,
+    so that Parquet statistics serve filters on those columns.
+    """
+
+    bucket_by: str
+    split_by: dict[str, str] = field(default_factory=dict)
+    sort_by: tuple[str, ...] = ()
+
+    @property
+    def names(self) -> list[str]:
+        """The names of the partition columns."""
+        return [*self.split_by, "bucket"]
+
+    @property
+    def pattern(self) -> str:
+        """A glob pattern for the folders of partitions."""
+        return "/".join(f"{name}=*" for name in self.names)
+
+    def partition_columns(self, buckets: int) -> dict[str, Column]:
+        """The partition columns, computed from a row's own."""
+        expressions = self.split_by | {"bucket": f"pmod(xxhash64({self.bucket_by}), {buckets})"}
+        return {name: F.expr(expression) for name, expression in expressions.items()}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and layout.
+    """A table's name and columns.
 
-    `key` identifies a row, with nulls equal to each other. `scope_columns` are the never-null
-    columns by which a store reads and replaces parts of the table.
+    `key` identifies a row, with nulls equal to each other. A table that is kept in a store has a `layout`.
     """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
-    scope_columns: tuple[str, ...] = ()
+    layout: Layout | None = None
 
     @property
     def schema(self) -> str:
@@ -79,7 +107,14 @@ RANKINGS = Table(
         "next_best": "bigint",
     },
     key=("ranking_type", "week_date", "player_id"),
-    scope_columns=("ranking_type", "week_date"),
+    layout=Layout(
+        bucket_by="player_id",
+        split_by={
+            "kind": f"if(ranking_type IN {RANKING_TYPES}, ranking_type, 'other')",
+            "year": "coalesce(try_cast(left(week_date, 4) AS int), 0)",
+        },
+        sort_by=("week_date",),
+    ),
 )
 
 # One player with their bio. The slug is the name as it stands in page addresses.
@@ -101,6 +136,7 @@ PLAYERS = Table(
         "scrape_attempted_at": "string",
     },
     key=("player_id",),
+    layout=Layout(bucket_by="player_id", sort_by=("player_id",)),
 )
 
 # One finished event. The doubles winners are joined with commas.
@@ -120,7 +156,11 @@ TOURNAMENTS = Table(
         "doubles_winner_names": "string",
     },
     key=("season", "tournament_type", "tournament_name", "start_date"),
-    scope_columns=("season", "tournament_type"),
+    layout=Layout(
+        bucket_by="tournament_name, start_date",
+        split_by={"year": "least(greatest(season, 0), 9999)"},
+        sort_by=("tournament_type",),
+    ),
 )
 
 STORED_TABLES = (RANKINGS, PLAYERS, TOURNAMENTS)
@@ -134,6 +174,8 @@ def _pages(name: str, **subject: str) -> Table:
 
 # A ranking page without a week is an index page, which offers the published weeks.
 RANKING_PAGES = _pages("ranking_pages", ranking_type="string", week_date="string")
+# New fetches of lists that were loaded before.
+REFETCH_PAGES = replace(RANKING_PAGES, name="refetch_pages")
 ARCHIVE_PAGES = _pages("archive_pages", season="bigint", tournament_type="string")
 BIO_PAGES = _pages("bio_pages", player_id="string")
 
@@ -184,7 +226,7 @@ BIO_FEED = Table(
     key=("row_id",),
 )
 
-# The stored tables as streams see them: with the feed row that each row or value came from, so that
+# The stored tables as writers see them: with the fetch that each row or value came from, so that
 # a late row can be told from a newer one. What came from elsewhere has none.
 TRACED_RANKINGS = RANKINGS.with_columns(FEED_COLUMNS)
 TRACED_TOURNAMENTS = TOURNAMENTS.with_columns(FEED_COLUMNS)

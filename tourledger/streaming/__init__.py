@@ -2,7 +2,7 @@
 
 Rows arrive days late and more than once, and none may be dropped. So these streams use no
 watermark, and keep no ever-growing state in executors either: their state is the saved tables.
-Each micro-batch is merged in one transaction that reads and rewrites only the lists, hours or jobs
-it touches. Every merge is idempotent and indifferent to order, which makes a restart, a replayed
-batch and a late row all harmless.
+Each micro-batch is merged in one transaction that recomputes only the keys it touches, and rewrites
+only their partitions. Every merge is idempotent and indifferent to order, which makes a restart, a
+replayed batch and a late row all harmless.
 """

@@ -7,16 +7,14 @@ from tourledger.ingest.normalize import normalize_event_rows, normalize_ranking_
 from tourledger.ingest.players import fill_bios_in_fetch_order, register_first_sightings
 from tourledger.operators.merge import keep_last
 from tourledger.operators.partitioning import spread
-from tourledger.sources.scopes import Scope, scopes_of
 from tourledger.sources.store import Store, Transaction
 from tourledger.sources.tables import FEED_ORDER, TRACED_PLAYERS, TRACED_RANKINGS, TRACED_TOURNAMENTS, Table
 from tourledger.streaming.runtime import merge_stream
 
 
-def keep_newest_fetch(transaction: Transaction, table: Table, rows: DataFrame, scopes: frozenset[Scope]) -> None:
-    """Merge feed rows, which lie within the scopes, so that each key keeps its newest fetch."""
-    candidates = transaction.read(table, scopes).union(rows.select(*table.columns))
-    transaction.overwrite(table, keep_last(candidates, table.key, FEED_ORDER), scopes)
+def keep_newest_fetch(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+    """Merge feed rows so that each key keeps its newest fetch. Returns the newest of the rows for each key."""
+    return transaction.put(table, keep_last(rows.select(*table.columns), table.key, FEED_ORDER), order=FEED_ORDER)
 
 
 def ingest_rankings(ranking_feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -24,7 +22,7 @@ def ingest_rankings(ranking_feed: DataFrame, store: Store, every: str | None = N
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
         rows = normalize_ranking_rows(spread(batch, "row_id"), FEED_ORDER)
-        keep_newest_fetch(transaction, TRACED_RANKINGS, rows, scopes_of(TRACED_RANKINGS, batch))
+        keep_newest_fetch(transaction, TRACED_RANKINGS, rows)
 
     return merge_stream(ranking_feed, store, "rankings", merge, every)
 
@@ -34,7 +32,7 @@ def ingest_tournaments(event_feed: DataFrame, store: Store, every: str | None =
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
         rows = normalize_event_rows(spread(batch, "row_id"), FEED_ORDER)
-        keep_newest_fetch(transaction, TRACED_TOURNAMENTS, rows, scopes_of(TRACED_TOURNAMENTS, batch))
+        keep_newest_fetch(transaction, TRACED_TOURNAMENTS, rows)
 
     return merge_stream(event_feed, store, "tournaments", merge, every)
 
@@ -43,7 +41,7 @@ def register_ranked_players(ranking_feed: DataFrame, store: Store, every: str |
     """Add new players and fill null slugs from each player's earliest sighting."""
 
     def merge(transaction: Transaction, sightings: DataFrame) -> None:
-        transaction.patch(TRACED_PLAYERS, register_first_sightings(transaction.read(TRACED_PLAYERS), sightings))
+        transaction.put(TRACED_PLAYERS, register_first_sightings(transaction.read(TRACED_PLAYERS), sightings))
 
     return merge_stream(player_sightings(ranking_feed, FEED_ORDER), store, "player_registry", merge, every)
 
@@ -52,6 +50,6 @@ def update_bios(bio_feed: DataFrame, store: Store, every: str | None = None) ->
     """Fill each null bio field from the earliest attempt that has it, and record the newest attempt."""
 
     def merge(transaction: Transaction, attempts: DataFrame) -> None:
-        transaction.patch(TRACED_PLAYERS, fill_bios_in_fetch_order(transaction.read(TRACED_PLAYERS), attempts))
+        transaction.put(TRACED_PLAYERS, fill_bios_in_fetch_order(transaction.read(TRACED_PLAYERS), attempts))
 
     return merge_stream(parse_bio_fields(bio_feed, FEED_ORDER).drop("outcome"), store, "bios", merge, every)

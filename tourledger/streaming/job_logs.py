@@ -1,54 +1,47 @@
-"""A stream of the refresh jobs' log lines into their outcomes."""
+"""Streams of the refresh jobs' runs and log lines into their outcomes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tourledger.analytics.job_logs import PAYLOAD_TYPE, job_outcomes, with_payload
-from tourledger.operators.joins import lookup
-from tourledger.sources.scopes import Scope, in_scopes, scopes_of
+from tourledger.operators.joins import labelled, lookup
+from tourledger.operators.merge import keep_last
+from tourledger.scratch import checkpoint
 from tourledger.sources.store import Store, Transaction
-from tourledger.sources.tables import JOB_LINES, JOB_RUNS, Table
-from tourledger.streaming.runtime import merge_stream
+from tourledger.sources.tables import JOB_LINES, Layout, Table
+from tourledger.streaming.runtime import merge_stream, record_unseen
 
-# Jobs are saved in blocks of 2 ** 12 consecutive ids, so the few that are running share a block or two.
-_BLOCK_BITS = 12
+# Blocks of 2 ** 12 consecutive ids share a bucket, so the few jobs that are running share one or two.
+_BY_JOB = Layout(bucket_by="shiftright(job_id, 12)", sort_by=("job_id",))
 
-_RUN = {"job_block": "bigint", "job_id": "bigint", "completed_at": "timestamp", "exit_code": "bigint"}
+_RUN = {"job_id": "bigint", "completed_at": "timestamp", "exit_code": "bigint"}
 
 JOB_OUTCOMES = Table(
     "job_outcomes",
     {**_RUN, "job_status": "string", "item_count": "bigint", "error_text": "string"},
     key=("job_id",),
-    scope_columns=("job_block",),
-)
-# Lines are parsed once, on arrival. Repeats are saved too, since no outcome depends on them.
-_SEEN_LINES = Table(
-    "seen_lines", {"job_block": "bigint", **JOB_LINES.columns, "payload": PAYLOAD_TYPE}, scope_columns=("job_block",)
+    layout=_BY_JOB,
 )
+# Lines are parsed once, on arrival.
+_SEEN_LINES = Table("seen_lines", JOB_LINES.columns | {"payload": PAYLOAD_TYPE}, JOB_LINES.key, _BY_JOB)
 
 TABLES = (JOB_OUTCOMES, _SEEN_LINES)
 
 
-def _with_block(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("job_block", F.shiftright("job_id", _BLOCK_BITS))
-
-
-def update_job_outcomes(transaction: Transaction, blocks: frozenset[Scope] = frozenset()) -> None:
-    """Redo `JOB_OUTCOMES` for some blocks of jobs, and for any of the store's runs that began or ended since."""
-    runs = _with_block(transaction.read(JOB_RUNS)).select(*_RUN)
-    changed = lookup(runs, transaction.read(JOB_OUTCOMES).select(*_RUN), list(_RUN), "left_anti")
-    if blocks := blocks | scopes_of(JOB_OUTCOMES, changed):
-        outcomes = job_outcomes(runs.where(in_scopes(JOB_OUTCOMES, blocks)), transaction.read(_SEEN_LINES, blocks))
-        transaction.overwrite(JOB_OUTCOMES, outcomes, blocks)
-
+def _merge(transaction: Transaction, batch: DataFrame) -> None:
+    batch = checkpoint(batch)
+    lines = batch.where("side = 'line'").select(*JOB_LINES.columns).distinct()
+    new_lines = record_unseen(transaction, _SEEN_LINES, with_payload(lines))
+    saved = checkpoint(transaction.matching(JOB_OUTCOMES, batch, ["job_id"]).select(*_RUN))
+    runs = keep_last(saved.union(batch.where("side = 'run'").select(*_RUN)), ["job_id"], ["completed_at", "exit_code"])
+    changed = checkpoint(lookup(runs, saved.join(new_lines, "job_id", "left_anti"), list(_RUN), "left_anti"))
+    transaction.put(JOB_OUTCOMES, job_outcomes(changed, transaction.matching(_SEEN_LINES, changed, ["job_id"])))
 
-def follow_job_logs(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep `JOB_OUTCOMES`: the outcome of each of the store's `job_runs`, from the log lines seen so far."""
 
-    def merge(transaction: Transaction, batch: DataFrame) -> None:
-        blocks = scopes_of(_SEEN_LINES, batch)
-        transaction.append(_SEEN_LINES, with_payload(batch), blocks)
-        update_job_outcomes(transaction, blocks)
+def follow_jobs(runs: DataFrame, lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep `JOB_OUTCOMES`: the outcome of every run seen, from its log lines seen so far.
 
-    return merge_stream(_with_block(lines), store, "job_outcomes", merge, every)
+    A run's row comes when it starts and again when it ends, usually after its last line; the one
+    with the latest end counts. A batch works out again only the jobs that it brings news of.
+    """
+    return merge_stream(labelled("side", {"run": runs.select(*_RUN), "line": lines}), store, "job_outcomes", _merge, every)

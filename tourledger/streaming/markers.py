@@ -1,21 +1,20 @@
 """A join of the streams of results and rankings that marks each title on its winner's next ranking."""
 
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tourledger.analytics.history import dated_rows
-from tourledger.domain import UNIT_KEY
 from tourledger.functions.dates import valid_date
 from tourledger.ingest.normalize import normalize_event_rows, normalize_ranking_rows
-from tourledger.operators.joins import asof_join, labelled
+from tourledger.operators.joins import asof_join, labelled, lookup
 from tourledger.scratch import checkpoint
 from tourledger.session import side_by_side
-from tourledger.sources.scopes import Scope, scopes_of
 from tourledger.sources.store import Store, Transaction
-from tourledger.sources.tables import FEED_COLUMNS, FEED_ORDER, TOURNAMENTS, Table
+from tourledger.sources.tables import FEED_COLUMNS, FEED_ORDER, TOURNAMENTS, Layout, Table
 from tourledger.streaming.feeds import keep_newest_fetch
 from tourledger.streaming.runtime import merge_stream
 
@@ -25,54 +24,54 @@ MARKER_DAYS = 28
 _TITLE = {name: TOURNAMENTS.columns[name] for name in (*TOURNAMENTS.key, "end_date")} | {"player_id": "string"}
 _WEEK = {"week_date": "string", "player_rank": "bigint"}
 
-TITLE_MARKERS = Table("title_markers", _TITLE | _WEEK, TOURNAMENTS.key, UNIT_KEY)
+TITLE_MARKERS = Table("title_markers", _TITLE | _WEEK, TOURNAMENTS.key, TOURNAMENTS.layout)
 
 # The newest fetch of every event and of every singles ranking, which later batches are joined with.
-_EVENTS = Table("marker_events", {**_TITLE, "day": "date", **FEED_COLUMNS}, TOURNAMENTS.key, UNIT_KEY)
+_EVENTS = Table(
+    "marker_events",
+    {**_TITLE, "day": "date", **FEED_COLUMNS},
+    key=TOURNAMENTS.key,
+    layout=replace(TOURNAMENTS.layout, sort_by=("day",)),
+)
 _RANKS = Table(
     "marker_ranks",
     {**_WEEK, "player_id": "string", "day": "date", **FEED_COLUMNS},
     key=("week_date", "player_id"),
-    scope_columns=("week_date",),
+    layout=Layout(bucket_by="player_id", split_by={"year": "year(day)"}),
 )
 
 TABLES = (TITLE_MARKERS, _EVENTS, _RANKS)
 
 
-def _save_side(transaction: Transaction, table: Table, rows: DataFrame) -> frozenset[Scope]:
-    scopes = scopes_of(table, rows)
-    keep_newest_fetch(transaction, table, rows, scopes)
-    return scopes
+def _awaiting(events: DataFrame, new_ranks: DataFrame) -> DataFrame:
+    """The events whose marker could fall on a new ranking of their winner. Other days' row groups aren't read."""
+    span = (F.min("week_date").alias("first"), F.max("week_date").alias("last"))
 
+    def reaches(first: Column, last: Column) -> Column:
+        return F.col("day").between(F.date_sub(first.cast("date"), MARKER_DAYS), last.cast("date"))
 
-def _units_awaiting(events: DataFrame, new_ranks: DataFrame) -> frozenset[Scope]:
-    """The units of the events whose marker could fall on one of the new rankings' weeks."""
-    days_of_finals = F.explode(F.sequence(F.date_sub("day", MARKER_DAYS), "day")).alias("day")
-    awaited = new_ranks.select("day").distinct().select(days_of_finals)
-    return scopes_of(_EVENTS, events.join(awaited, "day", "left_semi"))
+    recent = events.where(reaches(*map(F.lit, new_ranks.agg(*span).first())))
+    with_spans = lookup(recent, new_ranks.groupBy("player_id").agg(*span), ["player_id"])
+    return with_spans.where(reaches(F.col("first"), F.col("last"))).select(*events.columns)
 
 
-def _marked(events: DataFrame, ranks: DataFrame) -> DataFrame:
-    """The rows of `TITLE_MARKERS` for some events. Only the weeks that they span are read."""
+def _marked(transaction: Transaction, events: DataFrame) -> DataFrame:
+    """The rows of `TITLE_MARKERS` for some events, from their winners' rankings in the years that they reach."""
     titles = events.where("player_id IS NOT NULL AND day IS NOT NULL")
-    first, last = (F.lit(day).cast("date") for day in titles.agg(F.min("end_date"), F.max("end_date")).first())
-    spanned = ranks.where(F.isnotnull("player_rank") & F.col("day").between(first, F.date_add(last, MARKER_DAYS)))
+    reached = titles.select("player_id", F.explode(F.array("day", F.date_add("day", MARKER_DAYS))).alias("day"))
+    ranks = transaction.matching(_RANKS, reached, ["player_id"]).where("player_rank IS NOT NULL")
     week = F.when(F.datediff("after.day", "day") <= MARKER_DAYS, F.col("after"))
-    joined = asof_join(titles, spanned.drop(*FEED_ORDER), ["player_id"], "day")
+    joined = asof_join(titles, ranks.drop(*FEED_ORDER), ["player_id"], "day")
     return joined.select(*_TITLE, *(week[name].alias(name) for name in _WEEK))
 
 
 def _merge(transaction: Transaction, batch: DataFrame) -> None:
     batch = checkpoint(batch)
-    new_events, new_ranks = batch.where("side = 'event'"), batch.where("side = 'ranking'")
-    steps = [
-        partial(_units_awaiting, transaction.read(_EVENTS), new_ranks),
-        partial(_save_side, transaction, _EVENTS, new_events),
-        partial(_save_side, transaction, _RANKS, new_ranks),
-    ]
-    awaiting, changed, _ = side_by_side(transaction.spark, steps)
-    if units := awaiting | changed:
-        transaction.overwrite(TITLE_MARKERS, _marked(transaction.read(_EVENTS, units), transaction.read(_RANKS)), units)
+    sides = ((_EVENTS, batch.where("side = 'event'")), (_RANKS, batch.where("side = 'ranking'")))
+    new_events, new_ranks = side_by_side(transaction.spark, [partial(keep_newest_fetch, transaction, *side) for side in sides])
+    fetched = transaction.matching(_EVENTS, new_events, _EVENTS.key)
+    affected = checkpoint(fetched.union(_awaiting(transaction.read(_EVENTS), new_ranks)).distinct())
+    transaction.put(TITLE_MARKERS, _marked(transaction, affected), removing=affected)
 
 
 def mark_titles(
@@ -81,7 +80,7 @@ def mark_titles(
     """Keep `TITLE_MARKERS`: each singles title with its winner's next ranked week, once that has arrived.
 
     Either side may come first, and a correction may move or withdraw a marker, which an append-only
-    stream join can't do. So both sides are saved, and the units that a batch could affect are redone.
+    stream join can't do. So both sides are saved, and the titles that a batch could affect are redone.
     """
     events = normalize_event_rows(event_feed, FEED_ORDER).withColumns(
         {"player_id": F.col("singles_winner_id"), "day": valid_date("end_date")}

@@ -1,13 +1,12 @@
 """Reading files as a stream, and merging a stream into a store."""
 
-import math
 import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tourledger.scratch import scratch_path
+from tourledger.scratch import checkpoint, checkpoint_and_count
 from tourledger.sources.files import Folder
 from tourledger.sources.store import Store, Transaction
 from tourledger.sources.tables import Table
@@ -26,18 +25,20 @@ def read_files(spark: SparkSession, table: Table, path: str, files_per_batch: in
 
 
 def replay_table(spark: SparkSession, table: Table, folder: str, batches: int = 3) -> DataFrame:
-    """A saved table as a stream of about that many batches, for a backfill.
-
-    Its files are read where they lie. A batch takes whole files, though, so a table with too few
-    of them is first copied, unchanged, into smaller ones in the shared scratch folder.
-    """
+    """A saved table as a stream, for a backfill: its files, where they lie, in about that many batches."""
     path = table.path_in(folder)
-    if Folder(spark, path).file_count() < batches:
-        rows, path = table.read(spark, path), scratch_path(spark, f"{table.name}-landing")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
     return read_files(spark, table, path, max(round(Folder(spark, path).file_count() / batches), 1))
 
 
+def record_unseen(transaction: Transaction, seen: Table, rows: DataFrame) -> DataFrame:
+    """Of some distinct rows, add those that weren't delivered before to a table of seen rows, and return them."""
+    rows = checkpoint(rows.select(*seen.columns))
+    fresh, fresh_count = checkpoint_and_count(rows.join(transaction.matching(seen, rows, seen.key), list(seen.key), "anti"))
+    if fresh_count:
+        transaction.append(seen, fresh)
+    return fresh
+
+
 def merge_stream(stream: DataFrame, store: Store, name: str, merge: Merge, every: str | None) -> StreamingQuery:
     """Start merging each micro-batch into the store in a transaction of its own.
 

@@ -1,5 +1,6 @@
-"""Streams of the request log into throttle decisions, chart views and visits. All their tables are kept by hour."""
+"""Streams of the request log into throttle decisions, chart views and visits. All their tables are kept by day."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -9,13 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tourledger.analytics.requests import ADMIN_PREFIX, CHART_PATH, DASHBOARD_PATH, SEARCH_PATH, chart_mentions
 from tourledger.functions.dates import micros, period_number, period_start
 from tourledger.functions.urls import client_key
-from tourledger.operators.joins import union_all
+from tourledger.operators.joins import broadcast_if_small, lookup, union_all
 from tourledger.operators.throttle import RateLimit, admit_requests
 from tourledger.scratch import checkpoint
-from tourledger.sources.scopes import WHOLE_TABLE, Scope, scopes_of
 from tourledger.sources.store import Store, Transaction
-from tourledger.sources.tables import PLAYERS, Table
-from tourledger.streaming.runtime import merge_stream
+from tourledger.sources.tables import PLAYERS, Layout, Table
+from tourledger.streaming.runtime import merge_stream, record_unseen
 
 ADMIN_RATE_LIMIT = RateLimit()
 SESSION_GAP = timedelta(minutes=30)
@@ -26,54 +26,60 @@ _REQUEST = {"request_id": "bigint", "client_key": "string", "requested_at": "tim
 _SESSION_COUNTS = {"request_count": "bigint", "chart_count": "bigint", "search_count": "bigint"}
 
 
-def _hourly(name: str, key: tuple[str, ...], **columns: str) -> Table:
-    return Table(name, {"hour_no": "bigint"} | columns, key, scope_columns=("hour_no",))
+def _by_day(moment: str, owner: str) -> Layout:
+    return Layout(bucket_by=owner, split_by={"day_no": f"floor(unix_seconds({moment}) / 86400)"}, sort_by=(moment,))
 
 
-THROTTLE_DECISIONS = _hourly(
-    "throttle_decisions", ("request_id",), **_REQUEST, hits_before="bigint", admitted="boolean"
+THROTTLE_DECISIONS = Table(
+    "throttle_decisions",
+    _REQUEST | {"hits_before": "bigint", "admitted": "boolean"},
+    key=("request_id",),
+    layout=_by_day("requested_at", "client_key"),
 )
-CHART_VIEWS = _hourly(
+CHART_VIEWS = Table(
     "chart_views",
-    ("hour_start", "player_id"),
-    hour_start="timestamp",
-    player_id="string",
-    player_name="string",
-    view_count="bigint",
-    viewer_count="bigint",
+    {
+        "hour_start": "timestamp",
+        "player_id": "string",
+        "player_name": "string",
+        "view_count": "bigint",
+        "viewer_count": "bigint",
+    },
+    key=("hour_start", "player_id"),
+    layout=_by_day("hour_start", "player_id"),
 )
-# A session is filed under the hour in which it ends.
-VISITOR_SESSIONS = _hourly(
+VISITOR_SESSIONS = Table(
     "visitor_sessions",
-    ("client_key", "session_start"),
-    client_key="string",
-    session_start="timestamp",
-    session_end="timestamp",
-    **_SESSION_COUNTS,
+    {"client_key": "string", "session_start": "timestamp", "session_end": "timestamp", **_SESSION_COUNTS},
+    key=("client_key", "session_end"),
+    layout=_by_day("session_end", "client_key"),
+)
+_SEEN_MENTIONS = Table(
+    "seen_mentions",
+    {"request_id": "bigint", "player_id": "string", "client_key": "string", "hour_start": "timestamp"},
+    key=("request_id", "player_id"),
+    layout=CHART_VIEWS.layout,
+)
+_SEEN_VISITS = Table(
+    "seen_visits", _REQUEST | {"url_path": "string"}, key=("request_id",), layout=_by_day("requested_at", "request_id")
 )
-_SEEN_MENTIONS = _hourly("seen_mentions", ("request_id", "player_id"), **_REQUEST, player_id="string")
-_SEEN_VISITS = _hourly("seen_visits", ("request_id",), **_REQUEST, url_path="string")
 
 TABLES = (THROTTLE_DECISIONS, CHART_VIEWS, VISITOR_SESSIONS, _SEEN_MENTIONS, _SEEN_VISITS)
 
 
-def _with_client_and_hour(requests: DataFrame) -> DataFrame:
-    return requests.withColumns({"client_key": client_key(), "hour_no": period_number("requested_at", _HOUR)})
-
+def _client_starts(requests: DataFrame) -> DataFrame:
+    """Each client with the `start` of its requests."""
+    return checkpoint(requests.groupBy("client_key").agg(F.min("requested_at").alias("start")))
 
-def _record_unseen(transaction: Transaction, seen: Table, rows: DataFrame, hours: frozenset[Scope]) -> DataFrame:
-    """Of some distinct rows, add those that weren't delivered before to a table of seen rows, and return them."""
-    fresh = rows.join(transaction.read(seen, hours), list(seen.key), "left_anti")
-    return transaction.append(seen, fresh.select(*seen.columns), hours)
 
-
-def _hours_from(transaction: Transaction, table: Table, hours: frozenset[Scope], reach: timedelta) -> frozenset[Scope]:
-    """The hours of a batch, and every saved hour from `reach` before the first of them on."""
-    known = hours | transaction.written_scopes(table)
-    if () in known:
-        return WHOLE_TABLE
-    first = min(hours)[0] + (-reach // _HOUR)
-    return frozenset(scope for scope in known if scope[0] >= first)
+def _saved_since(transaction: Transaction, table: Table, starts: DataFrame, reach: timedelta) -> DataFrame:
+    """The saved rows of some clients, each from `reach` before its own `start` on. Earlier days aren't opened."""
+    (moment,), since = table.layout.sort_by, F.col("start") - reach
+    earliest = transaction.touched_by(table, starts.withColumn(moment, since))
+    first_day = {bucket: day for day, bucket in sorted(earliest, reverse=True)}
+    wanted = {(day, bucket) for day, bucket in transaction.partitions(table) if day >= first_day.get(bucket, math.inf)}
+    saved = lookup(transaction.read(table, wanted), broadcast_if_small(starts, earliest.total()), ["client_key"])
+    return saved.where(F.col(moment) >= since)
 
 
 def throttle_admin_requests(
@@ -81,45 +87,36 @@ def throttle_admin_requests(
 ) -> StreamingQuery:
     """Keep `THROTTLE_DECISIONS`: whether the rate limit admits each admin request.
 
-    A late request can change any later decision, but no earlier one. So a batch is replayed together
-    with the saved requests from its earliest time on, after the admitted ones of the window before that.
+    A late request can change its client's later decisions, and no others. So each client of a batch
+    is decided again from its own earliest new request on, after those admitted in the window before.
     """
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
         batch = checkpoint(batch)
-        if not (batch_hours := scopes_of(THROTTLE_DECISIONS, batch)):
-            return
-        hours = _hours_from(transaction, THROTTLE_DECISIONS, batch_hours, rule.window)
-        (start,) = batch.agg(F.min(F.unix_micros("requested_at"))).first()
-        is_open, is_recent = (
-            F.col("requested_at") >= F.timestamp_micros(F.lit(since)) for since in (start, start - micros(rule.window))
-        )
-        saved = transaction.read(THROTTLE_DECISIONS, hours)
-        again = saved.where(is_open | (is_recent & F.col("admitted"))).select(*batch.columns)
-        decided = admit_requests(batch.union(again).distinct(), rule)
-        transaction.overwrite(THROTTLE_DECISIONS, saved.where(~is_open).union(decided.where(is_open)), hours)
+        starts, is_open = _client_starts(batch), F.col("requested_at") >= F.col("start")
+        saved = _saved_since(transaction, THROTTLE_DECISIONS, starts, rule.window).where(is_open | F.col("admitted"))
+        together = lookup(batch, starts, ["client_key"]).union(saved.select(*_REQUEST, "start")).distinct()
+        transaction.put(THROTTLE_DECISIONS, admit_requests(together, rule).where(is_open))
 
     path = F.col("url_path")
-    guarded = _with_client_and_hour(requests.where(path.startswith(ADMIN_PREFIX) & (path != DASHBOARD_PATH)))
-    return merge_stream(guarded.select("hour_no", *_REQUEST), store, "admin_throttle", merge, every)
+    guarded = requests.where(path.startswith(ADMIN_PREFIX) & (path != DASHBOARD_PATH))
+    return merge_stream(guarded.withColumn("client_key", client_key()).select(*_REQUEST), store, "admin_throttle", merge, every)
 
 
 def count_chart_views(requests: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `CHART_VIEWS`: for each UTC hour and player of the store, the chart views and the distinct viewers."""
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
-        hours = scopes_of(CHART_VIEWS, batch)
-        mentions = chart_mentions(batch, ["hour_no", "client_key", "requested_at"])
-        _record_unseen(transaction, _SEEN_MENTIONS, mentions, hours)
+        fresh = record_unseen(transaction, _SEEN_MENTIONS, chart_mentions(batch, ["client_key", "hour_start"]))
         counts = (
-            transaction.read(_SEEN_MENTIONS, hours)
-            .groupBy("hour_no", period_start("requested_at", _HOUR).alias("hour_start"), "player_id")
+            transaction.matching(_SEEN_MENTIONS, fresh, CHART_VIEWS.key)
+            .groupBy(*CHART_VIEWS.key)
             .agg(F.count("*").alias("view_count"), F.count_distinct("client_key").alias("viewer_count"))
-            .join(transaction.read(PLAYERS), "player_id")
         )
-        transaction.overwrite(CHART_VIEWS, counts.select(*CHART_VIEWS.columns), hours)
+        transaction.put(CHART_VIEWS, counts.join(transaction.read(PLAYERS), "player_id").select(*CHART_VIEWS.columns))
 
-    links = _with_client_and_hour(requests.where(F.col("url_path") == CHART_PATH))
+    derived = {"client_key": client_key(), "hour_start": period_start("requested_at", _HOUR)}
+    links = requests.where(F.col("url_path") == CHART_PATH).withColumns(derived)
     return merge_stream(links, store, "chart_views", merge, every)
 
 
@@ -144,7 +141,6 @@ def _join_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
         .withColumn("session_no", F.count_if("after_gap").over(in_order))
         .groupBy("client_key", "session_no")
         .agg(
-            period_number(F.max("session_end"), _HOUR).alias("hour_no"),
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             *(F.sum(name).alias(name) for name in _SESSION_COUNTS),
@@ -158,19 +154,17 @@ def group_visitor_sessions(
 ) -> StreamingQuery:
     """Keep `VISITOR_SESSIONS`: each client's public requests, split wherever a pause exceeds `gap`.
 
-    However busy a client is, its new requests become one piece per period. Those then join the saved
-    sessions they could touch, which lets a late request bridge two of them.
+    However busy a client is, its new requests become one piece per period. Those then join the client's saved
+    sessions that they could touch, which lets a late request bridge two of them.
     """
     if gap <= timedelta(0):
         raise ValueError("the gap must be positive")
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
-        if not (batch_hours := scopes_of(_SEEN_VISITS, batch)):
-            return
-        pieces = _session_pieces(_record_unseen(transaction, _SEEN_VISITS, batch.distinct(), batch_hours), gap)
-        hours = _hours_from(transaction, VISITOR_SESSIONS, batch_hours, gap)
-        sessions = _join_sessions(union_all([transaction.read(VISITOR_SESSIONS, hours), pieces]), gap)
-        transaction.overwrite(VISITOR_SESSIONS, sessions, hours)
-
-    public = _with_client_and_hour(requests.where(~F.col("url_path").startswith(ADMIN_PREFIX)))
+        fresh = record_unseen(transaction, _SEEN_VISITS, batch.distinct())
+        reopened = checkpoint(_saved_since(transaction, VISITOR_SESSIONS, _client_starts(fresh), gap))
+        sessions = _join_sessions(union_all([reopened, _session_pieces(fresh, gap)]), gap)
+        transaction.put(VISITOR_SESSIONS, sessions, removing=reopened)
+
+    public = requests.where(~F.col("url_path").startswith(ADMIN_PREFIX)).withColumn("client_key", client_key())
     return merge_stream(public.select(*_SEEN_VISITS.columns), store, "visitor_sessions", merge, every)
