@@ -50,5 +50,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most `size` narrow rows, picked by a hash of their values, so that every run picks the same."""
-    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(size)
+    """At most `size` narrow rows: those with the least hashes of their values, so that every run picks the same.
+
+    A limit alone would gather `size` rows from every task, so only about twice that many in all are let through.
+    """
+    draw, share = F.xxhash64(*rows.columns), (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *rows.columns).limit(size)
