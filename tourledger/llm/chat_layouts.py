@@ -119,7 +119,8 @@ def _values_at(record, path: str) -> list:
 def _texts_at(record, paths: Sequence[str]) -> list[str]:
     """Strings as they are, but for half surrogate pairs, and numbers and booleans as JSON spells them."""
     values = (value for path in paths for value in _values_at(record, path) if isinstance(value, str | int | float))
-    return [value.encode(errors="replace").decode() if isinstance(value, str) else json.dumps(value) for value in values]
+    texts = (value if isinstance(value, str) else json.dumps(value) for value in values)
+    return [text.encode(errors="replace").decode() for text in texts]
 
 
 def _turns(record: dict, layout: Layout) -> Iterator[tuple[str, str]]:

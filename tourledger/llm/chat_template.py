@@ -67,4 +67,5 @@ def format_turns(chats: DataFrame) -> DataFrame:
 
 def read_back(chats: DataFrame) -> DataFrame:
     """Add the `turns` of a `formatted` text and the unescaped `loss_text` under its mask; nulls if it is malformed."""
-    return with_fields(chats, F.udf(_parse, f"turns {TURNS}, loss_text string", useArrow=True)("formatted", "loss_spans"))
+    fields = f"turns {TURNS}, loss_text string"
+    return with_fields(chats, F.udf(_parse, fields, useArrow=True)("formatted", "loss_spans"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tourledger.llm.columns import bounded_sample
 from tourledger.llm.sketches import band_keys, similarity_sketches
 from tourledger.llm.tasks import WorkerLocal, as_objects, from_texts
-from tourledger.llm.toxicity import SEED_TERMS, WORD, Lexicon, ToxicityScorer, scored
+from tourledger.llm.toxicity import LISTED_ODDS, SEED_TERMS, WORD, Lexicon, ToxicityScorer, scored
 from tourledger.llm.words import Words
 from tourledger.operators.joins import broadcast_if_small
 from tourledger.scratch import checkpoint, materialize
@@ -120,10 +120,12 @@ def learn_lexicon(
     odds = _odds_of_abuse(all_toxic / (all_toxic + all_clean), is_seed)
 
     def commonest(words: DataFrame) -> dict[str, float]:
-        return dict(words.orderBy(F.expr("toxic + clean").desc(), "word").limit(max_words).select("word", odds).collect())
+        top = words.orderBy(F.expr("toxic + clean").desc(), "word").limit(max_words)
+        return dict(top.select("word", odds).collect())
 
     # A seed is weakened only by clean uses, and not for being rare.
-    revised = F.when(is_seed, ever_clean | (odds > min(given.odds.values(), default=0))).otherwise(odds >= _LEAST_ODDS)
-    terms = {term: value for term, value in (given.odds | commonest(tallies.where(revised))).items() if value >= _LEAST_ODDS}
+    revised = F.when(is_seed, ever_clean | (odds > LISTED_ODDS)).otherwise(odds >= _LEAST_ODDS)
+    candidates = given.odds | commonest(tallies.where(revised))
+    terms = {term: value for term, value in candidates.items() if value >= _LEAST_ODDS}
     look_alikes = commonest(_verdicts(tallies.where(ever_clean), "word", Lexicon(terms)))
     return _calibrated(Lexicon(terms, frozenset(look_alikes.keys() - terms.keys())), examples)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tourledger.llm.columns import let, row_key, text_or_empty, with_findings
 from tourledger.operators.joins import broadcast_if_small
 from tourledger.scratch import scratch_path
-from tourledger.sources.files import Folder
+from tourledger.sources.files import Folder, Pointer
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _NO_ID = -(2**63)
@@ -57,22 +57,25 @@ def _without_lines(lines: Column, dropped: Column) -> Column:
     )
 
 
+def _stripped(found: Column) -> Column:
+    return let(F.split(text_or_empty(), "\n"), lambda lines: _without_lines(lines, found["dropped"]))
+
+
 class LineIndex:
     """The lines of all batches added so far, kept in a folder so that a later session can go on.
 
     An entry lists the largest ids that hold a line, at most `min_documents` of them. That bounds it
-    however common the line is, and makes adding a batch again harmless. Numbered manifests name the
+    however common the line is, and makes adding a batch again harmless. A manifest names the
     live runs, so a batch is added whole or not at all. `buckets` is fixed when the index is created,
     by default to the session's shuffle partitions.
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: LineRule = LineRule(), buckets: int | None = None):
         self._spark, self._folder, self._rule = spark, Folder(spark, path), rule
-        newest = self._folder.last_name("manifest-*.json")
-        saved = json.loads(self._folder.read_text(newest)) if newest else {}
+        self._manifest = Pointer(self._folder, "_manifest")
+        saved = json.loads(self._manifest.text or "{}")
         if saved and LineRule(**saved["rule"]) != rule:
             raise ValueError(f"the index at {path} was built for another rule: {saved['rule']}")
-        self._version = saved.get("version", 0)
         self._buckets = saved.get("buckets") or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: dict[str, int] = saved.get("levels", {})
 
@@ -118,7 +121,8 @@ class LineIndex:
         entries = largest.groupBy("line_hash").agg(F.sort_array(F.collect_set("holder"), asc=False).alias("holders"))
         holders, known = F.col("holders"), F.col("known")
         settled = (F.size(known) >= enough) & (known[0] >= holders[0])
-        no_news = (F.col("line_hash") == F.col("known_hash")) & (settled | (F.size(F.array_except(holders, known)) == 0))
+        replayed = F.size(F.array_except(holders, known)) == 0
+        no_news = (F.col("line_hash") == F.col("known_hash")) & (settled | replayed)
         for run in self.levels:
             entries = entries.join(self._read(run).toDF("known_hash", "known").hint("merge"), no_news, "left_anti")
         return entries
@@ -128,18 +132,15 @@ class LineIndex:
         while len(full := [run for run in levels if levels[run] == level]) > 1:
             level += 1
             levels = {run: levels[run] for run in levels if run not in full} | {self._write(self._merged(full)): level}
-        version = self._version + 1
-        manifest = {"version": version, "rule": asdict(self._rule), "buckets": self._buckets, "levels": levels}
-        self._folder.publish_text(f"manifest-{version:09d}.json", json.dumps(manifest), f"draft-{uuid.uuid4().hex}")
-        self._version, self.levels = version, levels
+        self._manifest.advance(json.dumps({"rule": asdict(self._rule), "buckets": self._buckets, "levels": levels}))
+        self.levels = levels
 
     def _strip_lines(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
         common = self._merged(list(self.levels)).where(F.size("holders") >= self._rule.min_documents)
         keepers = broadcast_if_small(common.select("line_hash", F.col("holders")[0].alias("keeper")))
         surplus = lines.join(keepers, "line_hash").where("holder != keeper")
         findings = surplus.groupBy("row_key").agg(F.collect_set("line_no").alias("dropped"))
-        split = F.split(text_or_empty(), "\n")
-        return with_findings(docs, findings, lambda found: let(split, lambda own: _without_lines(own, found["dropped"])))
+        return with_findings(docs, findings, _stripped)
 
     def add(self, docs: DataFrame) -> None:
         """Record the lines of a batch of documents. The order of batches makes no difference."""

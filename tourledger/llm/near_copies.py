@@ -220,8 +220,8 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     even if its id or the whole row repeats. A null id names a group only if the group has no other.
     Other columns are ignored.
     """
-    component_id = F.col("first.doc_id").alias("component_id")
-    return _grouped_rows(docs, similarity).select("doc_id", "n_shingles", component_id, _is_first("doc_id").alias("kept"))
+    component_id, kept = F.col("first.doc_id").alias("component_id"), _is_first("doc_id").alias("kept")
+    return _grouped_rows(docs, similarity).select("doc_id", "n_shingles", component_id, kept)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

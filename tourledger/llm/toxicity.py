@@ -49,7 +49,9 @@ _WINDOW_WORDS = 5
 
 # One misspelled term alone may be an unknown harmless word, so each edit leaves this much of the odds.
 _EDIT_FACTOR = 0.04
-_LISTED_ODDS = 9.0
+
+# The odds of a term that no labels say anything about.
+LISTED_ODDS = 9.0
 
 # Lengths are measured against this many words.
 _USUAL_WORDS = 300
@@ -75,7 +77,7 @@ class Lexicon:
     @classmethod
     def of(cls, terms: Iterable[str] = SEED_TERMS) -> "Lexicon":
         """A lexicon for use without labels."""
-        return cls(dict.fromkeys(sorted(terms), _LISTED_ODDS))
+        return cls(dict.fromkeys(sorted(terms), LISTED_ODDS))
 
 
 class Verdict(NamedTuple):
