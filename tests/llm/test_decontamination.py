@@ -41,7 +41,7 @@ def test_the_search_finds_exactly_the_items_above_their_thresholds(block):
     numbers = np.repeat(np.arange(len(asked)), list(map(len, asked)))[places]
     found = {(query, item): score for query, item, score in index.search_many(numbers, terms)}
 
-    scores = {(no, item): score for no, query in enumerate(asked) for item, score in enumerate(_bm25(items, set(query)))}
+    scores = dict(np.ndenumerate([_bm25(items, set(query)) for query in asked]))
     assert found == pytest.approx({pair: score for pair, score in scores.items() if score >= thresholds[pair[1]]})
     assert 100 < len(found) < len(scores) / 2
 
@@ -81,7 +81,7 @@ def test_retrieval_loses_no_leak(term_words):
 def test_a_question_leaks_with_its_answer_but_not_alone(spark, index_bytes):
     # The items are made up for the test.
     question = "Which city hosts the oldest grass court event?"
-    items = [(1, question, "London"), (1, question, "London"), (None, prose(0, 40), None), (3, None, None), (4, "a", "b")]
+    items = [(1, question, "London")] * 2 + [(None, prose(0, 40), None), (3, None, None), (4, "a", "b")]
     texts = [
         f"{prose(1, 500)} WHICH city hosts the oldest\ngrass-court event -- “London”! {prose(2, 90)}",
         f"{question} Nobody knows. a b",

@@ -42,7 +42,8 @@ OPERATORS = {
     ),
 }
 
-WORKING_NAMES = "row_key _work0 _WORK1 row content anchor start spans line holder batch dropped trusted toxic word".split()
+WORKING_NAMES = "row_key _work0 _WORK1 row content anchor start spans line holder batch dropped".split()
+WORKING_NAMES += "trusted half toxic word example verdict".split()
 
 
 @pytest.mark.parametrize("name", OPERATORS)

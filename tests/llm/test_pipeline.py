@@ -46,7 +46,8 @@ def test_a_stage_returns_the_columns_it_got_whatever_their_names(spark, folder,
 
 
 def test_the_last_stage_encodes_every_odd_row(spark, folder):
-    rows = collected(corpus_pipeline.tokenize(spark, documents(spark, ODD_ROWS).withColumn("n_tokens", F.lit("")), folder))
+    docs = documents(spark, ODD_ROWS).withColumn("n_tokens", F.lit("mine"))
+    rows = collected(corpus_pipeline.tokenize(spark, docs, folder))
     assert [row["lossless"] for row in rows] == [True] * len(ODD_ROWS)
 
 

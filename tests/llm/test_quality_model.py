@@ -44,4 +44,5 @@ def test_held_out_documents_are_classified_well(spark, data_root, scale):
     rows = collected(queries.quality_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id"))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in rows)
     for label in (0, 1):
-        assert np.mean([row["predicted"] == label for row in rows if row["held_out"] and row["quality"] == label]) > 0.97
+        predictions = [row["predicted"] for row in rows if row["held_out"] and row["quality"] == label]
+        assert predictions.count(label) / len(predictions) > 0.97

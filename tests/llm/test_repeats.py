@@ -26,7 +26,7 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(text, limit):
 
 
 @pytest.mark.parametrize(("width", "shard_bytes", "part_bytes"), [(1, 50, 20), (7, 100_000, 60), (16, 300, 100_000)])
-def test_random_bytes_match_brute_force_however_they_are_sharded(spark, as_on_a_cluster, width, shard_bytes, part_bytes):
+def test_random_bytes_match_brute_force_in_any_shards(spark, as_on_a_cluster, width, shard_bytes, part_bytes):
     draw = random.Random(width)
     alphabet = {1: [chr(code) for code in range(32, 600)], 7: "abcdé", 16: "ab"}[width]
     rows = [(no, "".join(draw.choices(alphabet, k=draw.randint(0, 12 * width)))) for no in range(60)]

@@ -178,7 +178,8 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_examples: int = 2
     Without any trusted document, the model accepts everything.
     """
     chosen = bounded_sample(trusted.select("doc_id").dropna().distinct(), max_examples)
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    marks = F.broadcast(chosen.withColumn("trusted", F.lit(True)))
+    marked = docs.select("doc_id", "text").join(marks, "doc_id", "left")
     features = from_texts(F.col("text"), ", ".join(f"{name} float" for name in FEATURES), text_features)
     halved = marked.withColumn("half", F.pmod(F.hash("doc_id"), F.lit(2)))
     described = materialize(with_fields(halved, features).drop("text"), "text-features")
