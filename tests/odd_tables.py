@@ -341,7 +341,10 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         ),
         (tables.ARCHIVE_PAGES, _numbered([make.archive_page() for _ in range(40)])),
         (tables.BIO_PAGES, _numbered([make.bio_page() for _ in range(50)])),
-        (tables.REFETCH_PAGES, _numbered([make.ranking_page() | {"week_date": week} for week in [*WEEKS, *[SHORT_WEEK] * 9]])),
+        (
+            tables.REFETCH_PAGES,
+            _numbered([make.ranking_page() | {"week_date": week} for week in [*WEEKS, *[SHORT_WEEK] * 9]]),
+        ),
     ]
     for table, rows in contents:
         write_table(folder, table, list(rows))

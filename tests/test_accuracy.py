@@ -180,5 +180,6 @@ def test_suggestions_are_new_to_each_visitor_and_beat_popularity(spark, folder):
     assert result.model_hits == sum(bool(after[client] & offered[client]) for client in before) >= result.baseline_hits
 
     padded = F.array_join(F.reverse(linked_player_ids()), ",ghost,nobody,")
-    respelled = log.where(log.requested_at < cutoff).withColumn("query_string", F.concat(F.lit("p="), F.url_encode(padded)))
+    early = log.where(log.requested_at < cutoff)
+    respelled = early.withColumn("query_string", F.concat(F.lit("p="), F.url_encode(padded)))
     assert_same_rows(suggestions.recommend_comparisons(respelled, players, cutoff).rows, result.rows)

@@ -87,12 +87,13 @@ def test_duplicate_players_hand_over_everything_unless_they_share_a_list(spark,
     lists = [("a", "w1"), ("b", "w2"), ("b", "w3"), ("d", "w1"), ("e", "w1")]
     event = {"season": 2024, "tournament_type": "ch", "singles_winner_id": "a", "doubles_winner_ids": " c ,d,"}
     write_table(tmp_path, PLAYERS, players)
-    write_table(tmp_path, RANKINGS, [{"player_id": p, "week_date": week, "ranking_type": "singles"} for p, week in lists])
+    write_table(tmp_path, RANKINGS, [dict(zip(RANKINGS.key, ("singles", week, player))) for player, week in lists])
     write_table(tmp_path, TOURNAMENTS, [event])
 
     plan = repairs.merge_duplicate_players(store.adopt(str(tmp_path)))
 
-    assert [row.merge_action for row in sorted(plan.collect())] == "merged survivor merged conflict conflict kept".split()
+    actions = [row.merge_action for row in sorted(plan.collect())]
+    assert actions == ["merged", "survivor", "merged", "conflict", "conflict", "kept"]
     assert dict(store.read(repairs.MERGED_IDS).collect()) == {"a": "b", "c": "b"}
     assert dict(store.read(PLAYERS).select("player_id", "coach").collect()) == {"b": "x"} | dict.fromkeys("def")
     assert sorted(row.player_id for row in store.read(RANKINGS).collect()) == list("bbbde")

@@ -56,7 +56,8 @@ def rows_written(store, table, query: Callable[[], StreamingQuery]) -> int:
     """How many rows of a table a run of a stream writes."""
     before = set(store.snapshot().folders(table))
     query().awaitTermination()
-    return sum(pq.read_table(folder.removeprefix("file:")).num_rows for folder in set(store.snapshot().folders(table)) - before)
+    written = set(store.snapshot().folders(table)) - before
+    return sum(pq.read_table(folder.removeprefix("file:")).num_rows for folder in written)
 
 
 def ranking(second: int, player: str, rank: str = "1", week: str = "2024-05-13", slug: str = "s") -> dict:
@@ -76,7 +77,8 @@ def test_a_late_older_fetch_never_overwrites_a_newer_one(store, deliver):
 
 def test_a_batch_upsert_of_rankings_keeps_the_fetch_order_for_the_stream(spark, store, deliver):
     feeds.ingest_rankings(deliver(RANKING_FEED, ranking(100, "a", "5")), store).awaitTermination()
-    upsert_rankings(store, frame(spark, RANKING_FEED, [ranking(50 + n, player, "6") for n, player in enumerate("bcde")]))
+    batch = [ranking(50 + n, player, "6") for n, player in enumerate("bcde")]
+    upsert_rankings(store, frame(spark, RANKING_FEED, batch))
     feeds.ingest_rankings(deliver(RANKING_FEED, ranking(1, "a", "99"), ranking(2, "b", "99")), store).awaitTermination()
     assert saved(store, RANKINGS, "player_id", "player_rank") == [("a", 5), *((player, 6) for player in "bcde")]
 

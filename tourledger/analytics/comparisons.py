@@ -20,7 +20,10 @@ def _rank_tracks(numbered_rows: DataFrame) -> DataFrame:
     first, last = (F.element_at("weeks", end)["list_no"] for end in (1, -1))
     careers = careers_as_arrays(numbered_rows, "list_no", "player_rank")
     return careers.select(
-        *CAREER_KEY, first.alias("first"), last.alias("last"), F.flatten(F.transform("weeks", after_its_gap)).alias("ranks")
+        *CAREER_KEY,
+        first.alias("first"),
+        last.alias("last"),
+        F.flatten(F.transform("weeks", after_its_gap)).alias("ranks"),
     )
 
 
@@ -41,12 +44,14 @@ def head_to_head(links: DataFrame, rankings: DataFrame) -> DataFrame:
 
     def with_track(rows: DataFrame, side: str, *fields: str) -> DataFrame:
         key = ["ranking_type", f"player_{side}"]
-        return lookup(rows, tracks.select(*CAREER_KEY, *fields).toDF(*key, *(f"{name}_{side}" for name in fields)), key, "left")
+        own = tracks.select(*CAREER_KEY, *fields).toDF(*key, *(f"{name}_{side}" for name in fields))
+        return lookup(rows, own, key, "left")
 
     start = F.greatest("first_a", "first_b")
     overlap = F.when(F.isnotnull("first_b"), F.least("last_a", "last_b") - start + 1)
     shared_part = F.when(overlap > 0, F.slice("ranks_a", start - F.col("first_a") + 1, overlap))
-    cut = with_track(with_track(pairs, "b", "first", "last"), "a", "first", "last", "ranks").withColumn("ranks_a", shared_part)
+    spanned = with_track(pairs, "b", "first", "last")
+    cut = with_track(spanned, "a", "first", "last", "ranks").withColumn("ranks_a", shared_part)
     list_no = start + F.col("position")
     rank_a, rank_b = F.col("rank_a"), F.get("ranks_b", list_no - F.col("first_b"))
     both_ranked = rank_a.isNotNull() & rank_b.isNotNull()

@@ -76,7 +76,8 @@ def with_payload(lines: DataFrame) -> DataFrame:
         F.coalesce(*(as_integer(members["result"][name]) for name in counters)).alias("item_count"),
         blank_to_null(as_string(members["error"])).alias("error"),
     )
-    result = json_members(text, ["ok", "error"]).withField("result", json_members(object_text(text, "result"), counters))
+    counted = json_members(object_text(text, "result"), counters)
+    result = json_members(text, ["ok", "error"]).withField("result", counted)
     return (
         lines.withColumn("text", F.when(F.col("log_channel") == "stdout", trimmed("line_text")))
         .withColumn("members", F.when(has_ok, result))

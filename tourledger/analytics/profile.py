@@ -113,7 +113,8 @@ def data_summary(facets: DataFrame, players: DataFrame, tournaments: DataFrame,
 def column_completeness(facets: DataFrame, players: DataFrame, tournaments: DataFrame) -> DataFrame:
     """How many rows have a value in each optional column. The rankings' come from the facet `week_date`."""
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _OPTIONAL_COLUMNS["rankings"])
-    counts = {"rankings": _in_datasets(facets, ["week_date"]).groupBy("dataset").agg(F.sum("size").alias("row_count"), *sums)}
+    by_dataset = _in_datasets(facets, ["week_date"]).groupBy("dataset")
+    counts = {"rankings": by_dataset.agg(F.sum("size").alias("row_count"), *sums)}
     for name, rows in {"players": players, "tournaments": tournaments}.items():
         filled = (F.count(column).alias(column) for column in _OPTIONAL_COLUMNS[name])
         counts[name] = rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"), *filled)

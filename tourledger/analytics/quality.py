@@ -121,7 +121,7 @@ def duplicate_player_candidates(players: DataFrame) -> DataFrame:
 
 
 def _duplicate_groups(players: DataFrame) -> DataFrame:
-    """(player_id, person) for the players whom candidate pairs link. One bearer stands for each name, so no crowd is paired."""
+    """(player_id, person) for those whom candidate pairs link. One bearer stands for a name, so no crowd is paired."""
     people = _comparable_people(players)
     bearers = checkpoint(people.groupBy("born_on", "name").agg(F.min("player_id").alias("bearer")))
     near = near_text_pairs(people, "born_on", "name")

@@ -72,7 +72,8 @@ def published_weeks(ranking_pages: DataFrame) -> DataFrame:
     index_pages = ranking_pages.where("week_date IS NULL AND html IS NOT NULL")
     recent = top_per_group(index_pages, ["ranking_type"], list(map(F.desc, order)), _RECENT_INDEX_PAGES)
     found, type_count = checkpoint_and_count(newest_usable(recent))
-    return found.union(newest_usable(index_pages.join(broadcast_if_small(found, type_count), "ranking_type", "left_anti")))
+    unanswered = index_pages.join(broadcast_if_small(found, type_count), "ranking_type", "left_anti")
+    return found.union(newest_usable(unanswered))
 
 
 def missing_weeks(published: DataFrame, rankings: DataFrame, max_weeks: int | None = None) -> DataFrame:

@@ -38,7 +38,8 @@ def merge_fetched(transaction: Transaction, table: Table, rows: DataFrame, order
     """
     rows = checkpoint(union_all([table.empty(transaction.spark), rows]))
     touched = transaction.touched_by(table, rows)
-    untouched = transaction.scan(table).where(~one_of(table.layout.names, touched)).select(*table.columns, F.lit("kept"))
+    elsewhere = transaction.scan(table).where(~one_of(table.layout.names, touched))
+    untouched = elsewhere.select(*table.columns, F.lit("kept"))
     merged = upsert(transaction.read(table, touched), rows, table.key, order, ignoring=FEED_ORDER)
     return transaction.overwrite(table, merged, touched).union(untouched).drop(*FEED_ORDER)
 

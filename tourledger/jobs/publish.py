@@ -47,7 +47,8 @@ def _rewrite(store: Store, contents: Callable[[Snapshot], Iterable[tuple[Table,
         writes = list(contents(transaction))
         for table, _ in writes:
             transaction.drop(table)
-        side_by_side(store.spark, [partial(transaction.overwrite, table, table.conform(rows)) for table, rows in writes])
+        actions = [partial(transaction.overwrite, table, table.conform(rows)) for table, rows in writes]
+        side_by_side(store.spark, actions)
 
 
 def publish(store: Store, rankings: DataFrame, players: DataFrame, tournaments: DataFrame) -> None:
@@ -66,7 +67,8 @@ def replace_rankings(store: Store, ranking_type: str, rows: DataFrame) -> None:
     """Replace one ranking type in full, leaving the other untouched. The rows may be computed from it."""
     check_choices("ranking type", [ranking_type], RANKING_TYPES)
     # Unlike a filter, a projection is never moved ahead of a join that may be what keeps other types out.
-    checked = F.when(F.col("ranking_type") == ranking_type, ranking_type).otherwise(F.raise_error("a row has another type"))
+    refusal = F.raise_error(f"a row isn't of the type {ranking_type}")
+    checked = F.when(F.col("ranking_type") == ranking_type, ranking_type).otherwise(refusal)
     with store.transaction() as transaction:
         transaction.overwrite(RANKINGS, RANKINGS.conform(rows).withColumn("ranking_type", checked), {(ranking_type,)})
 

@@ -14,7 +14,6 @@ from tourledger.functions.text import blank_to_null, trimmed
 from tourledger.ingest.normalize import normalize_ranking_rows
 from tourledger.jobs.feeds import merge_fetched
 from tourledger.jobs.refresh import ROW_ORDER, save_ranked_players
-from tourledger.operators.joins import lookup
 from tourledger.scratch import checkpoint, materialize
 from tourledger.sources.pages import extract_ranking_rows
 from tourledger.sources.store import Store
@@ -30,7 +29,7 @@ MERGED_IDS = Table(
 
 @dataclass(frozen=True)
 class Refetch:
-    """The suspect lists that were reloaded, those whose pages gave no row, and the saved rankings with `merge_action`."""
+    """The suspect lists that were reloaded, those that gave no row, and the saved rankings with `merge_action`."""
 
     reloaded: frozenset[Key]
     failed: frozenset[Key]

@@ -75,7 +75,8 @@ def _segments(charted: DataFrame, chartings: int, passes: int) -> DataFrame:
         counts = _segment_counts(charted, members)
         sized = lookup(counts, counts.groupBy("segment").agg(F.sum("count").alias("size")), ["segment"])
         homes = sized.groupBy("popularity").agg(_best(pull, "segment").alias("home")).select("popularity", "home.*")
-        votes = lookup(charted, homes, ["popularity"]).groupBy("client_key", "segment").agg(F.sum("pull").alias("votes"))
+        ballots = lookup(charted, homes, ["popularity"])
+        votes = ballots.groupBy("client_key", "segment").agg(F.sum("pull").alias("votes"))
         members = checkpoint(votes.groupBy("client_key").agg(_best("votes", "segment")["segment"].alias("segment")))
     return members
 

@@ -117,11 +117,13 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     offers = sources.withColumn("source", F.col("node"))
     for hops in count():
         reached = offers.groupBy("node").agg(F.lit(hops).cast("bigint").alias("hops"), F.min("source").alias("source"))
-        frontier, size = checkpoint_and_count(reached.join(union_all(layers[-2:]), "node", "anti") if layers else reached)
+        unseen = reached.join(union_all(layers[-2:]), "node", "left_anti") if layers else reached
+        frontier, size = checkpoint_and_count(unseen)
         layers.append(frontier)
         if not size:
             return union_all(layers)
-        offers = links.join(broadcast_if_small(frontier, size), "node").select(F.col("neighbour").alias("node"), "source")
+        followed = links.join(broadcast_if_small(frontier, size), "node")
+        offers = followed.select(F.col("neighbour").alias("node"), "source")
 
 
 def group_pagerank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:

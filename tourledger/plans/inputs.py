@@ -48,5 +48,6 @@ def snapshot(spark: SparkSession, data_dir: str) -> Snapshot:
 
 def working_store(spark: SparkSession, data_dir: str, tables: Sequence[Table] = ()) -> Store:
     """A new store in the shared scratch folder that starts as some of the folder's tables."""
-    store = Store(spark, scratch_path(spark, "store"), buckets=Folder(spark, data_dir).size_bytes() // _BUCKET_BYTES + 1)
+    buckets = Folder(spark, data_dir).size_bytes() // _BUCKET_BYTES + 1
+    store = Store(spark, scratch_path(spark, "store"), buckets=buckets)
     return store.adopt(data_dir, tables) if tables else store

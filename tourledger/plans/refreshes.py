@@ -84,11 +84,13 @@ def refresh_with_week_cache(
     (pages,), rows = load(spark, data_dir, RANKING_PAGES), []
     for run_no, now in enumerate(run_times, start=1):
         fetched = pages.where(F.col("fetched_at") <= in_utc(now))
-        result = refresh.refresh_rankings(store, fetched, RANKING_TYPES, cache=WeekCache(cache_path, now, max_age_hours))
+        cache = WeekCache(cache_path, now, max_age_hours)
+        result = refresh.refresh_rankings(store, fetched, RANKING_TYPES, cache=cache)
         sizes = dict(store.read(RANKINGS).groupBy("ranking_type").count().collect())
         for name in RANKING_TYPES:
             loaded, failed = (sum(kind == name for kind, _ in lists) for lists in (result.loaded, result.failed))
-            rows.append((run_no, name, *result.offers.get(name, refresh.Offer()), loaded + failed, loaded, sizes.get(name, 0)))
+            offer = result.offers.get(name, refresh.Offer())
+            rows.append((run_no, name, offer.source, offer.weeks, loaded + failed, loaded, sizes.get(name, 0)))
     return spark.createDataFrame(rows, _RUN_REPORT)
 
 

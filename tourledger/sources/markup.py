@@ -59,7 +59,7 @@ def selector(text: str) -> Selector:
 
 
 class _Page(HTMLParser):
-    """A page's nodes, both elements and texts, numbered in order. An element holds those up to its end; 0 is the root."""
+    """A page's elements and texts as nodes, numbered from 0, the root. An element holds those up to its end."""
 
     CDATA_CONTENT_ELEMENTS = _TEXT_ONLY
 

@@ -74,7 +74,8 @@ class Snapshot:
         folder = Folder(spark, path)
         plain = {table.name: Files([table.file_name]) for table in tables if folder.exists(table.file_name)}
         stored = _files_of(Pointer(folder, _VERSIONS).text) if len(plain) < len(tables) else {}
-        return cls(spark, folder.uri, {table.name: stored[table.name] for table in tables if table.name in stored} | plain)
+        wanted = {table.name: stored[table.name] for table in tables if table.name in stored}
+        return cls(spark, folder.uri, wanted | plain)
 
     def _files(self, table: Table) -> Files:
         return self.files.get(table.name, Files([], self._new_buckets))
@@ -93,7 +94,9 @@ class Snapshot:
         by_store = defaultdict(list)
         for folder in map(self._location, folders):
             by_store[folder.rpartition(_WRITE)[0]].append(folder)
-        return union_all(self.spark.read.schema(schema).load(own, "parquet", basePath=base) for base, own in by_store.items())
+        return union_all(
+            self.spark.read.schema(schema).load(own, "parquet", basePath=base) for base, own in by_store.items()
+        )
 
     def partitions(self, table: Table) -> Counter[Key]:
         """The partitions that have been written, each with its number of folders."""
@@ -117,7 +120,8 @@ class Snapshot:
             return self._with_partition(table, table.empty(self.spark))
         if self._files(table).buckets:
             return self._read_folders(table.schema, folders).drop("write")
-        return self._with_partition(table, table.read(self.spark, *folders)).where(one_of(table.layout.names, partitions))
+        plain = self._with_partition(table, table.read(self.spark, *folders))
+        return plain.where(one_of(table.layout.names, partitions))
 
     def read(self, table: Table, partitions: Collection[Key] = WHOLE_TABLE) -> DataFrame:
         """The rows in these partitions, under the declared schema. An absent table is empty."""
@@ -126,7 +130,8 @@ class Snapshot:
     def matching(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that equal one of some rows in `key`, read only from the partitions of those."""
         touched = self.touched_by(table, rows)
-        return lookup(self.read(table, touched), broadcast_if_small(rows.select(*key), touched.total()), key, "left_semi")
+        wanted = broadcast_if_small(rows.select(*key), touched.total())
+        return lookup(self.read(table, touched), wanted, key, "left_semi")
 
 
 class Transaction(Snapshot):
@@ -184,7 +189,8 @@ class Transaction(Snapshot):
             folders, rows = [], union_all([rows, self.scan(table).where(~one_of(columns, replacing)).drop(*columns)])
         target = f"{table.name}{_WRITE}w{uuid.uuid4().hex}"
         gathered = self._with_partition(table, rows).hint("rebalance", *columns)
-        gathered.sortWithinPartitions(*columns, *table.layout.sort_by).write.parquet(self._location(target), partitionBy=columns)
+        ordered = gathered.sortWithinPartitions(*columns, *table.layout.sort_by)
+        ordered.write.partitionBy(*columns).parquet(self._location(target))
         written = Folder(self.spark, self.root).paths(f"{target}/{table.layout.pattern}")
         kept = [folder for folder in folders if not _is_within(folder, replacing)]
         self.files[table.name] = Files(kept + written, self._buckets(table))

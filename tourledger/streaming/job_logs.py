@@ -44,4 +44,5 @@ def follow_jobs(runs: DataFrame, lines: DataFrame, store: Store, every: str | No
     A run's row comes when it starts and again when it ends, usually after its last line; the one
     with the latest end counts. A batch works out again only the jobs that it brings news of.
     """
-    return merge_stream(labelled("side", {"run": runs.select(*_RUN), "line": lines}), store, "job_outcomes", _merge, every)
+    both = labelled("side", {"run": runs.select(*_RUN), "line": lines})
+    return merge_stream(both, store, "job_outcomes", _merge, every)

@@ -68,7 +68,8 @@ def _marked(transaction: Transaction, events: DataFrame) -> DataFrame:
 def _merge(transaction: Transaction, batch: DataFrame) -> None:
     batch = checkpoint(batch)
     sides = ((_EVENTS, batch.where("side = 'event'")), (_RANKS, batch.where("side = 'ranking'")))
-    new_events, new_ranks = side_by_side(transaction.spark, [partial(keep_newest_fetch, transaction, *side) for side in sides])
+    saves = [partial(keep_newest_fetch, transaction, table, rows) for table, rows in sides]
+    new_events, new_ranks = side_by_side(transaction.spark, saves)
     fetched = transaction.matching(_EVENTS, new_events, _EVENTS.key)
     affected = checkpoint(fetched.union(_awaiting(transaction.read(_EVENTS), new_ranks)).distinct())
     transaction.put(TITLE_MARKERS, _marked(transaction, affected), removing=affected)

@@ -33,7 +33,8 @@ def replay_table(spark: SparkSession, table: Table, folder: str, batches: int =
 def record_unseen(transaction: Transaction, seen: Table, rows: DataFrame) -> DataFrame:
     """Of some distinct rows, add those that weren't delivered before to a table of seen rows, and return them."""
     rows = checkpoint(rows.select(*seen.columns))
-    fresh, fresh_count = checkpoint_and_count(rows.join(transaction.matching(seen, rows, seen.key), list(seen.key), "anti"))
+    repeats = transaction.matching(seen, rows, seen.key)
+    fresh, fresh_count = checkpoint_and_count(rows.join(repeats, list(seen.key), "left_anti"))
     if fresh_count:
         transaction.append(seen, fresh)
     return fresh

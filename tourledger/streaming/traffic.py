@@ -100,7 +100,8 @@ def throttle_admin_requests(
 
     path = F.col("url_path")
     guarded = requests.where(path.startswith(ADMIN_PREFIX) & (path != DASHBOARD_PATH))
-    return merge_stream(guarded.withColumn("client_key", client_key()).select(*_REQUEST), store, "admin_throttle", merge, every)
+    by_client = guarded.withColumn("client_key", client_key()).select(*_REQUEST)
+    return merge_stream(by_client, store, "admin_throttle", merge, every)
 
 
 def count_chart_views(requests: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
