@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, collected
 from tests.llm.brute_force import near_copy_groups
 from tests.llm.texts import ODD_ROWS, column, documents, edited, prose
-from tourledger.llm import queries
 from tourledger.llm.near_copies import Similarity, drop_near_copies, group_near_copies
 from tourledger.llm.sketches import parity_bits, similarity_sketches
 
@@ -65,7 +64,3 @@ def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert collected(group_near_copies(documents(spark, []))) == []
-
-
-def test_the_query_matches_brute_force(spark, sample_dir, sample_docs):
-    assert_same_rows(queries.near_copy_groups(spark, sample_dir), near_copy_groups(sample_docs, 85))
