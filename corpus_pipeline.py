@@ -3,14 +3,19 @@
 Each stage takes (spark, docs, sf_dir), where the folder holds `labels` and `benchmark`, and works on
 everything that the stage before it kept. Its result is written before the next one starts, so no
 stage is ever computed twice, whatever becomes of the executors.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourledger.llm import bpe, decontamination, lines, near_copies, quality_model, queries
 from tourledger.llm.columns import keep_where
 from tourledger.scratch import materialize
+from tourledger.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the result")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
