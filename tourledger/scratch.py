@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
 
@@ -9,6 +10,13 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def _folder_for_this_process() -> str:
+    """A new local folder, which is removed when the process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="tourledger-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a session on one machine may leave that unset."""
     context = spark.sparkContext
@@ -16,7 +24,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         if not named and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tourledger-"))
+        context.setCheckpointDir(named or _folder_for_this_process())
     return named or context.getCheckpointDir()
 
 
