@@ -58,13 +58,16 @@ def test_odd_records_never_fail(spark):
     assert [row["turns"] for row in rows] == [None] * 6 + [_turns(("tool", ""), ("", "?"), ("", ""), ("", ""))] * 2
 
 
-def test_turns_are_gathered_in_a_defined_order(spark):
+def test_turns_are_gathered_in_pieces_and_in_a_defined_order(spark):
     rows = [(1, None, "user", "z"), (1, 2, "b", "x"), (1, 2, "a", "y"), (1, 2, "a", "y"), (None, 0, None, None)]
+    rows += [(1, 1, "c", "first"), (1, 3, "a", "next")]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    table = table.withColumn("turns", F.lit("mine"))
-    assert {row["conv_id"]: row["turns"] for row in collected(gather_turns(table))} == {
-        1: _turns(("a", "y"), ("a", "y"), ("b", "x"), ("user", "z")),
-        None: _turns(("", "")),
+    table = table.withColumns({"turns": F.lit("mine"), "piece": F.lit("mine")})
+    assert {(row["conv_id"], row["piece"]): row["turns"] for row in collected(gather_turns(table, 3))} == {
+        (1, 0): _turns(("c", "first"), ("a", "y"), ("a", "y"), ("b", "x")),
+        (1, 1): _turns(("a", "next")),
+        (1, None): _turns(("user", "z")),
+        (None, 0): _turns(("", "")),
     }
     assert collected(read_back(format_turns(gather_turns(table.limit(0))))) == _converted(spark, []) == []
 

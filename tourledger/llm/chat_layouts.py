@@ -161,13 +161,15 @@ def to_turns(rows: DataFrame, record: Column, layouts: Sequence[Layout] = LAYOUT
     return with_fields(rows, from_texts(record, fields, lambda records: list(zip(*_convert(records, layouts)))))
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """One row (conv_id, turns) per conversation, from one row (conv_id, turn, role, text) per turn.
+def gather_turns(rows: DataFrame, piece_turns: int = 256) -> DataFrame:
+    """Rows of (conv_id, piece, turns), from one row (conv_id, turn, role, text) per turn.
 
-    Turns are in order of `turn`, nulls last, then of role and text, which are empty where null.
-    Repeated rows are repeated turns, and rows without an id are one conversation. Other columns are
-    ignored. A conversation becomes one value, so it has to fit in a task as any document does.
+    No conversation is gathered whole if it is long: a `piece` holds `piece_turns` consecutive turn
+    numbers, and the formatted pieces, joined in order, are the formatted conversation. Turns without
+    a number come last, in the piece null, and ties go by role and text, which are empty where null.
+    Repeated rows are repeated turns, and rows without an id are one conversation. Other columns are ignored.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", F.struct(role, text).alias("content"))
-    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry))["content"].alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", F.struct(role, text).alias("content"))))
+    piece = F.floor(F.col("turn") / piece_turns).alias("piece")
+    return rows.groupBy("conv_id", piece).agg(in_order["content"].alias("turns"))
