@@ -17,7 +17,7 @@ from tourledger.domain import CAREER_KEY, DATE_RANGES, METRIC_COLUMNS, TOURNAMEN
 from tourledger.functions.columns import first_case, sum_of, translated
 from tourledger.functions.dates import range_start
 from tourledger.operators.joins import broadcast_if_small, lookup, union_all
-from tourledger.scratch import checkpoint
+from tourledger.scratch import checkpoint_and_count
 
 _LINE_KEY = ("metric", *CAREER_KEY)
 _TYPE_BITS = {name: 1 << tier for tier, name in enumerate(TOURNAMENT_TYPES)}
@@ -113,12 +113,12 @@ def resolve_link_charts(
     """
     births = birthdays(players)
     wanted_bits = (F.when(F.array_contains("title_types", name), bit).otherwise(0) for name, bit in _TYPE_BITS.items())
-    asked = checkpoint(
+    asked, mention_count = checkpoint_and_count(
         links.withColumn("wanted", sum_of(wanted_bits))
         .withColumn("player_id", F.explode_outer(F.array_distinct("player_ids")))
         .join(births.withColumn("known", F.lit(True)), "player_id", "left")
     )
-    charted = broadcast_if_small(asked.where("known").select(*CAREER_KEY).distinct())
+    charted = broadcast_if_small(asked.where("known").select(*CAREER_KEY).distinct(), mention_count)
     lines = _point_kinds(rankings.join(charted, list(CAREER_KEY), "left_semi"), births, tournaments, now)
     once_per_player = F.zeroifnull("kind_no") == 0
     totals = (

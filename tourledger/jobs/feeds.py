@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from tourledger.domain import LIST_KEY
 from tourledger.functions.dates import utc_text
-from tourledger.functions.keys import one_of
+from tourledger.functions.keys import distinct_keys, one_of
 from tourledger.ingest.normalize import normalize_event_rows, normalize_ranking_rows, parse_bio_fields
 from tourledger.ingest.players import fill_bios, with_unchanged
 from tourledger.operators.joins import union_all
 from tourledger.operators.merge import keep_last, upsert
 from tourledger.operators.partitioning import spread
-from tourledger.scratch import checkpoint
 from tourledger.sources.store import Store, Transaction
 from tourledger.sources.tables import FEED_ORDER, TRACED_PLAYERS, TRACED_RANKINGS, TRACED_TOURNAMENTS, Table
 
@@ -36,12 +35,12 @@ def merge_fetched(transaction: Transaction, table: Table, rows: DataFrame, order
     Every row keeps the record of which fetch it came from, so a stream that shares the store can
     still tell a late row from a newer one.
     """
-    rows = checkpoint(union_all([table.empty(transaction.spark), rows]))
-    touched = transaction.touched_by(table, rows)
-    elsewhere = transaction.scan(table).where(~one_of(table.layout.names, touched))
-    untouched = elsewhere.select(*table.columns, F.lit("kept"))
-    merged = upsert(transaction.read(table, touched), rows, table.key, order, ignoring=FEED_ORDER)
-    return transaction.overwrite(table, merged, touched).union(untouched).drop(*FEED_ORDER)
+    batch = transaction.batch(table, union_all([table.empty(transaction.spark), rows]))
+    merged = upsert(transaction.matching(table, batch, table.key), batch.rows, table.key, order, ignoring=FEED_ORDER)
+    beside = transaction.matching(table, batch, table.key, "left_anti")
+    elsewhere = transaction.scan(table).where(~one_of(table.layout.names, batch.partitions))
+    beside, elsewhere = (kept.select(*table.columns, F.lit("kept")) for kept in (beside, elsewhere))
+    return transaction.overwrite(table, merged.union(beside), batch.partitions).union(elsewhere).drop(*FEED_ORDER)
 
 
 def upsert_rankings(store: Store, ranking_feed: DataFrame) -> RankingsUpsert:
@@ -49,11 +48,12 @@ def upsert_rankings(store: Store, ranking_feed: DataFrame) -> RankingsUpsert:
     incoming = normalize_ranking_rows(spread(ranking_feed, "row_id"), FEED_ORDER).select(*TRACED_RANKINGS.columns)
     with store.transaction() as transaction:
         saved = merge_fetched(transaction, TRACED_RANKINGS, incoming, FEED_ORDER)
-    weeks = ranking_feed.select("week_date").distinct().count()
+    lists = distinct_keys(ranking_feed, LIST_KEY)
+    weeks = len({week for _, week in lists})
     logger.info("upserted %d weeks", weeks)
 
     received = ranking_feed.groupBy(*LIST_KEY).agg(F.count_distinct("row_id").alias("feed_rows"))
-    changes = saved.groupBy(*LIST_KEY).agg(
+    changes = saved.where(one_of(LIST_KEY, lists)).groupBy(*LIST_KEY).agg(
         *(F.count_if(F.col("merge_action") == action).alias(action) for action in ("inserted", "updated", "unchanged")),
         F.count("*").alias("rows_after"),
         F.max("points").alias("max_points_after"),
@@ -74,5 +74,5 @@ def apply_bio_updates(store: Store, bio_feed: DataFrame) -> DataFrame:
     attempts = newest.withColumn("attempted_at", utc_text("fetched_at"))
     with store.transaction() as transaction:
         players = transaction.read(TRACED_PLAYERS)
-        changed = transaction.put(TRACED_PLAYERS, fill_bios(players, attempts))
+        changed = transaction.put(TRACED_PLAYERS, fill_bios(players, attempts)).rows
     return with_unchanged(changed, players, "fields_filled", 0)

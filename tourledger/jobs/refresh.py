@@ -150,7 +150,7 @@ def save_ranked_players(store: Store, page_rows: DataFrame) -> DataFrame:
     sightings = keep_last(player_sightings(page_rows, ROW_ORDER), ["player_id"], ROW_ORDER)
     with store.transaction() as transaction:
         players = transaction.read(TRACED_PLAYERS)
-        changed = transaction.put(TRACED_PLAYERS, register_players(players, sightings))
+        changed = transaction.put(TRACED_PLAYERS, register_players(players, sightings)).rows
     return with_unchanged(changed, players, "merge_action", "kept")
 
 
@@ -223,7 +223,7 @@ def refresh_player_bios(
         newest = keep_last(their_pages, ["player_id"], ["fetched_at", "page_id"])
         attempts = parse_bio_fields(with_bio_items(chosen.join(newest, "player_id", "left")))
         stamped = attempts.withColumn("attempted_at", F.lit(attempt_text(now)))
-        changed = transaction.put(TRACED_PLAYERS, fill_bios(players, broadcast_if_small(stamped, count)))
+        changed = transaction.put(TRACED_PLAYERS, fill_bios(players, broadcast_if_small(stamped, count))).rows
     updated = changed.where("outcome = 'ok'").count()
     logger.info("found %d bios", updated)
     return BioRefresh(updated, with_unchanged(changed, players, "outcome"))

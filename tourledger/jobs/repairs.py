@@ -14,7 +14,7 @@ from tourledger.functions.text import blank_to_null, trimmed
 from tourledger.ingest.normalize import normalize_ranking_rows
 from tourledger.jobs.feeds import merge_fetched
 from tourledger.jobs.refresh import ROW_ORDER, save_ranked_players
-from tourledger.scratch import checkpoint, materialize
+from tourledger.scratch import materialize
 from tourledger.sources.pages import extract_ranking_rows
 from tourledger.sources.store import Store
 from tourledger.sources.tables import RANKINGS, TRACED_PLAYERS, TRACED_RANKINGS, TRACED_TOURNAMENTS, Layout, Table
@@ -89,9 +89,10 @@ def merge_duplicate_players(store: Store) -> DataFrame:
         plan = materialize(plan_player_merges(players, rankings), "player-merges")
         moves = plan.where("merge_action = 'merged'").select(*MERGED_IDS.columns)
 
-        merged, moved = (checkpoint(rows.join(moves, "player_id")) for rows in (players, rankings))
-        transaction.put(TRACED_PLAYERS, _completed_survivors(players, merged), removing=merged)
-        transaction.put(TRACED_RANKINGS, moved.withColumn("player_id", F.col("surviving_id")), removing=moved)
+        merged = transaction.batch(TRACED_PLAYERS, players.join(moves, "player_id"))
+        moved = transaction.batch(TRACED_RANKINGS, rankings.join(moves, "player_id"))
+        transaction.put(TRACED_PLAYERS, _completed_survivors(players, merged.rows), removing=merged)
+        transaction.put(TRACED_RANKINGS, moved.rows.withColumn("player_id", F.col("surviving_id")), removing=moved)
         transaction.put(TRACED_TOURNAMENTS, _with_surviving_winners(transaction.read(TRACED_TOURNAMENTS), moves))
 
         passed_on = transaction.read(MERGED_IDS).toDF("earlier_id", "player_id").join(moves, "player_id")

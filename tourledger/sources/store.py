@@ -15,7 +15,8 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tourledger.functions.keys import Key, describe, one_of
@@ -41,10 +42,19 @@ _WRITE = "/write="
 
 
 class Files(NamedTuple):
-    """Where a table lies: in folders of partitions, or without `buckets` in one plain file or folder."""
+    """Where a table lies: in `folders` of partitions, and in an adopted `plain` file or folder if it has one."""
 
-    folders: list[str]
+    folders: Sequence[str] = ()
     buckets: int | None = None
+    plain: str | None = None
+
+
+class Batch(NamedTuple):
+    """Rows that are computed once and for all, the partitions of a table that they belong in, and their number."""
+
+    rows: DataFrame
+    partitions: frozenset[Key]
+    size: int
 
 
 def _partition_of(folder: str) -> Key:
@@ -72,13 +82,13 @@ class Snapshot:
     def of_folder(cls, spark: SparkSession, path: str, tables: Sequence[Table] = STORED_TABLES) -> Snapshot:
         """The tables in a folder: each from `NAME.parquet` if that exists, else from the store there, if any."""
         folder = Folder(spark, path)
-        plain = {table.name: Files([table.file_name]) for table in tables if folder.exists(table.file_name)}
+        plain = {table.name: Files(plain=table.file_name) for table in tables if folder.exists(table.file_name)}
         stored = _files_of(Pointer(folder, _VERSIONS).text) if len(plain) < len(tables) else {}
         wanted = {table.name: stored[table.name] for table in tables if table.name in stored}
         return cls(spark, folder.uri, wanted | plain)
 
     def _files(self, table: Table) -> Files:
-        return self.files.get(table.name, Files([], self._new_buckets))
+        return self.files.get(table.name, Files())
 
     def _buckets(self, table: Table) -> int:
         return self._files(table).buckets or self._new_buckets
@@ -86,59 +96,63 @@ class Snapshot:
     def _with_partition(self, table: Table, rows: DataFrame) -> DataFrame:
         return rows.withColumns(table.layout.partition_columns(self._buckets(table)))
 
-    def _location(self, folder: str) -> str:
+    def location(self, folder: str) -> str:
         """A store's own folders are relative to it, so that it can be moved."""
         return folder if ":" in folder else f"{self.root}/{folder}"
 
     def _read_folders(self, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
         by_store = defaultdict(list)
-        for folder in map(self._location, folders):
+        for folder in map(self.location, folders):
             by_store[folder.rpartition(_WRITE)[0]].append(folder)
         return union_all(
             self.spark.read.schema(schema).load(own, "parquet", basePath=base) for base, own in by_store.items()
         )
 
+    def _read_plain(self, table: Table) -> DataFrame:
+        plain = self._files(table).plain
+        rows = table.read(self.spark, self.location(plain)) if plain else table.empty(self.spark)
+        return self._with_partition(table, rows)
+
     def partitions(self, table: Table) -> Counter[Key]:
         """The partitions that have been written, each with its number of folders."""
-        folders, buckets = self._files(table)
-        return Counter(map(_partition_of, folders if buckets else ()))
+        return Counter(map(_partition_of, self._files(table).folders))
 
-    def touched_by(self, table: Table, rows: DataFrame) -> Counter[Key]:
-        """How many of some rows belong in each partition. The table's layout bounds what is collected."""
-        counts = self._with_partition(table, rows).groupBy(*table.layout.names).count()
-        return Counter({tuple(partition): count for *partition, count in counts.collect()})
+    def batch(self, table: Table, rows: DataFrame) -> Batch:
+        """Checkpoint rows, and in the same job see where they belong. The table's layout bounds what is collected."""
+        seen, partition = Observation(), F.struct(*table.layout.partition_columns(self._buckets(table)).values())
+        rows = checkpoint(rows.observe(seen, F.collect_set(partition).alias("partitions"), F.count("*").alias("size")))
+        return Batch(rows, frozenset(map(tuple, seen.get["partitions"])), seen.get["size"])
 
     def folders(self, table: Table, partitions: Collection[Key] = WHOLE_TABLE) -> list[str]:
         """The folders that reading these partitions opens; none if they were never written."""
-        folders, buckets = self._files(table)
-        return [self._location(folder) for folder in folders if not buckets or _is_within(folder, partitions)]
+        folders, _, plain = self._files(table)
+        wanted = [folder for folder in folders if _is_within(folder, partitions)]
+        return [self.location(folder) for folder in (*wanted, plain) if folder]
 
     def scan(self, table: Table, partitions: Collection[Key] = WHOLE_TABLE) -> DataFrame:
         """Like `read`, with the partition columns too. A filter on those makes Spark skip whole folders."""
-        folders = self.folders(table, partitions)
-        if not folders:
-            return self._with_partition(table, table.empty(self.spark))
-        if self._files(table).buckets:
-            return self._read_folders(table.schema, folders).drop("write")
-        plain = self._with_partition(table, table.read(self.spark, *folders))
-        return plain.where(one_of(table.layout.names, partitions))
+        folders, _, plain = self._files(table)
+        wanted = [folder for folder in folders if _is_within(folder, partitions)]
+        scans = [self._read_folders(table.schema, wanted).drop("write")] if wanted else []
+        if plain or not scans:
+            scans.append(self._read_plain(table).where(one_of(table.layout.names, partitions)))
+        return union_all(scans)
 
     def read(self, table: Table, partitions: Collection[Key] = WHOLE_TABLE) -> DataFrame:
         """The rows in these partitions, under the declared schema. An absent table is empty."""
         return self.scan(table, partitions).drop(*table.layout.names)
 
-    def matching(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows that equal one of some rows in `key`, read only from the partitions of those."""
-        touched = self.touched_by(table, rows)
-        wanted = broadcast_if_small(rows.select(*key), touched.total())
-        return lookup(self.read(table, touched), wanted, key, "left_semi")
+    def matching(self, table: Table, batch: Batch, key: Sequence[str], how: str = "left_semi") -> DataFrame:
+        """Of the stored rows in a batch's partitions, those that equal one of its rows in `key`; or else the rest."""
+        wanted = broadcast_if_small(batch.rows.select(*key), batch.size)
+        return lookup(self.read(table, batch.partitions), wanted, key, how)
 
 
 class Transaction(Snapshot):
     """Writes that become visible together, or not at all. Its reads see its own writes.
 
-    Several threads may write different tables at once. The first write to an adopted plain table
-    also lays the rest of it out in partitions.
+    Several threads may write different tables at once. The first write that replaces rows of an
+    adopted plain table also lays the rest of it out in partitions.
     """
 
     def overwrite(self, table: Table, rows: DataFrame, partitions: Collection[Key] = WHOLE_TABLE) -> DataFrame:
@@ -146,8 +160,8 @@ class Transaction(Snapshot):
 
         Returns the rows as written, with any columns beyond the declared ones, such as a merge action.
         """
-        was_plain = not self._files(table).buckets
-        written = self._write(table, rows, replacing=partitions) if partitions else []
+        was_plain = self._files(table).plain
+        written = self._replace(table, rows, partitions) if partitions else []
         inside = [folder for folder in written if _is_within(folder, partitions)]
         if len(inside) < len(written) and not was_plain:
             raise ValueError(f"a row is outside the partitions replaced: {describe(partitions)}")
@@ -155,46 +169,51 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without reading any."""
-        self._write(table, rows, replacing=())
+        folders, _, plain = self._files(table)
+        self.files[table.name] = Files([*folders, *self._write(table, rows)], self._buckets(table), plain)
         if crowded := {partition for partition, count in self.partitions(table).items() if count >= MAX_FOLDERS}:
-            self.overwrite(table, self.read(table, crowded), crowded)
+            self._replace(table, self.read(table, crowded), crowded)
 
-    def put(
-        self, table: Table, rows: DataFrame, order: Sequence[str] = (), removing: DataFrame | None = None
-    ) -> DataFrame:
+    def put(self, table: Table, rows: DataFrame, order: Sequence[str] = (), removing: Batch | None = None) -> Batch:
         """Add rows with distinct keys in place of the stored ones, rewriting only their partitions; returns them.
 
-        With `order`, a stored row that is greater in it stays. Stored rows in `removing` go in any case.
+        With `order`, a stored row that is greater in it stays. The stored rows in `removing` go.
         """
-        rows = checkpoint(rows)
-        changes = rows if removing is None else union_all([rows, removing])
-        if touched := self.touched_by(table, changes):
-            stored, winners = self.read(table, touched), rows.select(*table.columns)
-            keys = broadcast_if_small(changes.select(*table.key), touched.total())
+        changes = added = self.batch(table, rows)
+        if removing:
+            both = union_all([added.rows, removing.rows])
+            changes = Batch(both, added.partitions | removing.partitions, added.size + removing.size)
+        if changes.size:
+            winners = added.rows.select(*table.columns)
             if order:
-                winners = keep_last(lookup(stored, keys, table.key, "left_semi").union(winners), table.key, order)
-            self._write(table, lookup(stored, keys, table.key, "left_anti").union(winners), replacing=touched)
-        return rows
+                winners = keep_last(self.matching(table, added, table.key).union(winners), table.key, order)
+            others = self.matching(table, changes, table.key, "left_anti")
+            self._replace(table, others.union(winners), changes.partitions)
+        return added
 
     def drop(self, table: Table) -> None:
         """Make the table absent. Its files stay for readers of earlier versions."""
         self.files.pop(table.name, None)
 
-    def _write(self, table: Table, rows: DataFrame, replacing: Collection[Key]) -> list[str]:
+    def _replace(self, table: Table, rows: DataFrame, partitions: Collection[Key]) -> list[str]:
+        folders, _, plain = self._files(table)
+        if plain:
+            rest = self._read_plain(table).where(~one_of(table.layout.names, partitions))
+            rows = union_all([rows, rest.drop(*table.layout.names)])
+        written = self._write(table, rows)
+        kept = [folder for folder in folders if not _is_within(folder, partitions)]
+        self.files[table.name] = Files(kept + written, self._buckets(table))
+        return written
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
         types, columns = dict(rows.dtypes), table.layout.names
         if wrong := [name for name, kind in table.columns.items() if types.get(name) != kind]:
             raise ValueError(f"rows for {table.name} lack or mistype {', '.join(wrong)}; conform them first")
-        folders, buckets = self._files(table)
-        if not buckets:
-            folders, rows = [], union_all([rows, self.scan(table).where(~one_of(columns, replacing)).drop(*columns)])
         target = f"{table.name}{_WRITE}w{uuid.uuid4().hex}"
         gathered = self._with_partition(table, rows).hint("rebalance", *columns)
         ordered = gathered.sortWithinPartitions(*columns, *table.layout.sort_by)
-        ordered.write.partitionBy(*columns).parquet(self._location(target))
-        written = Folder(self.spark, self.root).paths(f"{target}/{table.layout.pattern}")
-        kept = [folder for folder in folders if not _is_within(folder, replacing)]
-        self.files[table.name] = Files(kept + written, self._buckets(table))
-        return written
+        ordered.write.partitionBy(*columns).parquet(self.location(target))
+        return Folder(self.spark, self.root).paths(f"{target}/{table.layout.pattern}")
 
 
 class Store:
@@ -242,9 +261,9 @@ class Store:
         """Take another folder's tables as the current version, without copying or ever changing them."""
         source = Snapshot.of_folder(self.spark, path, tables)
         with self.transaction() as transaction:
-            for table in tables:
-                if table.name in source.files:
-                    transaction.files[table.name] = source.files[table.name]._replace(folders=source.folders(table))
+            for name, (folders, buckets, plain) in source.files.items():
+                located = [source.location(folder) for folder in folders]
+                transaction.files[name] = Files(located, buckets, plain and source.location(plain))
         return self
 
     def unused_folders(self, table: Table) -> list[str]:

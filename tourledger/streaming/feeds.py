@@ -7,12 +7,12 @@ from tourledger.ingest.normalize import normalize_event_rows, normalize_ranking_
 from tourledger.ingest.players import fill_bios_in_fetch_order, register_first_sightings
 from tourledger.operators.merge import keep_last
 from tourledger.operators.partitioning import spread
-from tourledger.sources.store import Store, Transaction
+from tourledger.sources.store import Batch, Store, Transaction
 from tourledger.sources.tables import FEED_ORDER, TRACED_PLAYERS, TRACED_RANKINGS, TRACED_TOURNAMENTS, Table
 from tourledger.streaming.runtime import merge_stream
 
 
-def keep_newest_fetch(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+def keep_newest_fetch(transaction: Transaction, table: Table, rows: DataFrame) -> Batch:
     """Merge feed rows so that each key keeps its newest fetch. Returns the newest of the rows for each key."""
     return transaction.put(table, keep_last(rows.select(*table.columns), table.key, FEED_ORDER), order=FEED_ORDER)
 

@@ -29,13 +29,15 @@ TABLES = (JOB_OUTCOMES, _SEEN_LINES)
 
 
 def _merge(transaction: Transaction, batch: DataFrame) -> None:
-    batch = checkpoint(batch)
+    arrived = transaction.batch(JOB_OUTCOMES, batch)
+    batch = arrived.rows
     lines = batch.where("side = 'line'").select(*JOB_LINES.columns).distinct()
-    new_lines = record_unseen(transaction, _SEEN_LINES, with_payload(lines))
-    saved = checkpoint(transaction.matching(JOB_OUTCOMES, batch, ["job_id"]).select(*_RUN))
+    new_lines = record_unseen(transaction, _SEEN_LINES, with_payload(lines)).rows
+    saved = checkpoint(transaction.matching(JOB_OUTCOMES, arrived, ["job_id"]).select(*_RUN))
     runs = keep_last(saved.union(batch.where("side = 'run'").select(*_RUN)), ["job_id"], ["completed_at", "exit_code"])
-    changed = checkpoint(lookup(runs, saved.join(new_lines, "job_id", "left_anti"), list(_RUN), "left_anti"))
-    transaction.put(JOB_OUTCOMES, job_outcomes(changed, transaction.matching(_SEEN_LINES, changed, ["job_id"])))
+    without_new_lines = saved.join(new_lines, "job_id", "left_anti")
+    changed = transaction.batch(_SEEN_LINES, lookup(runs, without_new_lines, list(_RUN), "left_anti"))
+    transaction.put(JOB_OUTCOMES, job_outcomes(changed.rows, transaction.matching(_SEEN_LINES, changed, ["job_id"])))
 
 
 def follow_jobs(runs: DataFrame, lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -59,9 +59,9 @@ def _marked(transaction: Transaction, events: DataFrame) -> DataFrame:
     """The rows of `TITLE_MARKERS` for some events, from their winners' rankings in the years that they reach."""
     titles = events.where("player_id IS NOT NULL AND day IS NOT NULL")
     reached = titles.select("player_id", F.explode(F.array("day", F.date_add("day", MARKER_DAYS))).alias("day"))
-    ranks = transaction.matching(_RANKS, reached, ["player_id"]).where("player_rank IS NOT NULL")
+    ranks = transaction.matching(_RANKS, transaction.batch(_RANKS, reached), ["player_id"])
     week = F.when(F.datediff("after.day", "day") <= MARKER_DAYS, F.col("after"))
-    joined = asof_join(titles, ranks.drop(*FEED_ORDER), ["player_id"], "day")
+    joined = asof_join(titles, ranks.where("player_rank IS NOT NULL").drop(*FEED_ORDER), ["player_id"], "day")
     return joined.select(*_TITLE, *(week[name].alias(name) for name in _WEEK))
 
 
@@ -71,8 +71,9 @@ def _merge(transaction: Transaction, batch: DataFrame) -> None:
     saves = [partial(keep_newest_fetch, transaction, table, rows) for table, rows in sides]
     new_events, new_ranks = side_by_side(transaction.spark, saves)
     fetched = transaction.matching(_EVENTS, new_events, _EVENTS.key)
-    affected = checkpoint(fetched.union(_awaiting(transaction.read(_EVENTS), new_ranks)).distinct())
-    transaction.put(TITLE_MARKERS, _marked(transaction, affected), removing=affected)
+    awaiting = _awaiting(transaction.read(_EVENTS), new_ranks.rows)
+    affected = transaction.batch(TITLE_MARKERS, fetched.union(awaiting).distinct())
+    transaction.put(TITLE_MARKERS, _marked(transaction, affected.rows), removing=affected)
 
 
 def mark_titles(

@@ -6,9 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tourledger.scratch import checkpoint, checkpoint_and_count
 from tourledger.sources.files import Folder
-from tourledger.sources.store import Store, Transaction
+from tourledger.sources.store import Batch, Store, Transaction
 from tourledger.sources.tables import Table
 
 Merge = Callable[[Transaction, DataFrame], None]
@@ -30,13 +29,13 @@ def replay_table(spark: SparkSession, table: Table, folder: str, batches: int =
     return read_files(spark, table, path, max(round(Folder(spark, path).file_count() / batches), 1))
 
 
-def record_unseen(transaction: Transaction, seen: Table, rows: DataFrame) -> DataFrame:
+def record_unseen(transaction: Transaction, seen: Table, rows: DataFrame) -> Batch:
     """Of some distinct rows, add those that weren't delivered before to a table of seen rows, and return them."""
-    rows = checkpoint(rows.select(*seen.columns))
-    repeats = transaction.matching(seen, rows, seen.key)
-    fresh, fresh_count = checkpoint_and_count(rows.join(repeats, list(seen.key), "left_anti"))
-    if fresh_count:
-        transaction.append(seen, fresh)
+    delivered = transaction.batch(seen, rows.select(*seen.columns))
+    repeats = transaction.matching(seen, delivered, seen.key)
+    fresh = transaction.batch(seen, delivered.rows.join(repeats, list(seen.key), "left_anti"))
+    if fresh.size:
+        transaction.append(seen, fresh.rows)
     return fresh
 
 

@@ -13,7 +13,7 @@ from tourledger.functions.urls import client_key
 from tourledger.operators.joins import broadcast_if_small, lookup, union_all
 from tourledger.operators.throttle import RateLimit, admit_requests
 from tourledger.scratch import checkpoint
-from tourledger.sources.store import Store, Transaction
+from tourledger.sources.store import Batch, Store, Transaction
 from tourledger.sources.tables import PLAYERS, Layout, Table
 from tourledger.streaming.runtime import merge_stream, record_unseen
 
@@ -67,19 +67,20 @@ _SEEN_VISITS = Table(
 TABLES = (THROTTLE_DECISIONS, CHART_VIEWS, VISITOR_SESSIONS, _SEEN_MENTIONS, _SEEN_VISITS)
 
 
-def _client_starts(requests: DataFrame) -> DataFrame:
-    """Each client with the `start` of its requests."""
-    return checkpoint(requests.groupBy("client_key").agg(F.min("requested_at").alias("start")))
+def _client_starts(transaction: Transaction, table: Table, requests: DataFrame, reach: timedelta) -> Batch:
+    """Each client with the `start` of its requests, dated as a row of the table from `reach` before that."""
+    (moment,), start = table.layout.sort_by, F.min("requested_at")
+    starts = requests.groupBy("client_key").agg(start.alias("start"), (start - reach).alias(moment))
+    return transaction.batch(table, starts)
 
 
-def _saved_since(transaction: Transaction, table: Table, starts: DataFrame, reach: timedelta) -> DataFrame:
-    """The saved rows of some clients, each from `reach` before its own `start` on. Earlier days aren't opened."""
-    (moment,), since = table.layout.sort_by, F.col("start") - reach
-    earliest = transaction.touched_by(table, starts.withColumn(moment, since))
-    first_day = {bucket: day for day, bucket in sorted(earliest, reverse=True)}
+def _saved_since(transaction: Transaction, table: Table, starts: Batch) -> DataFrame:
+    """The saved rows of some clients, each from its own row of `_client_starts` on. Earlier days aren't opened."""
+    (moment,) = table.layout.sort_by
+    first_day = {bucket: day for day, bucket in sorted(starts.partitions, reverse=True)}
     wanted = {(day, bucket) for day, bucket in transaction.partitions(table) if day >= first_day.get(bucket, math.inf)}
-    saved = lookup(transaction.read(table, wanted), broadcast_if_small(starts, earliest.total()), ["client_key"])
-    return saved.where(F.col(moment) >= since)
+    clients = broadcast_if_small(starts.rows.withColumnRenamed(moment, "since"), starts.size)
+    return lookup(transaction.read(table, wanted), clients, ["client_key"]).where(F.col(moment) >= F.col("since"))
 
 
 def throttle_admin_requests(
@@ -93,10 +94,12 @@ def throttle_admin_requests(
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
         batch = checkpoint(batch)
-        starts, is_open = _client_starts(batch), F.col("requested_at") >= F.col("start")
-        saved = _saved_since(transaction, THROTTLE_DECISIONS, starts, rule.window).where(is_open | F.col("admitted"))
-        together = lookup(batch, starts, ["client_key"]).union(saved.select(*_REQUEST, "start")).distinct()
-        transaction.put(THROTTLE_DECISIONS, admit_requests(together, rule).where(is_open))
+        starts = _client_starts(transaction, THROTTLE_DECISIONS, batch, rule.window)
+        is_open = F.col("requested_at") >= F.col("start")
+        saved = _saved_since(transaction, THROTTLE_DECISIONS, starts).where(is_open | F.col("admitted"))
+        together = union_all([lookup(batch, starts.rows.drop("requested_at"), ["client_key"]), saved])
+        decided = admit_requests(together.select(*_REQUEST, "start").distinct(), rule)
+        transaction.put(THROTTLE_DECISIONS, decided.where(is_open))
 
     path = F.col("url_path")
     guarded = requests.where(path.startswith(ADMIN_PREFIX) & (path != DASHBOARD_PATH))
@@ -162,9 +165,10 @@ def group_visitor_sessions(
         raise ValueError("the gap must be positive")
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
-        fresh = record_unseen(transaction, _SEEN_VISITS, batch.distinct())
-        reopened = checkpoint(_saved_since(transaction, VISITOR_SESSIONS, _client_starts(fresh), gap))
-        sessions = _join_sessions(union_all([reopened, _session_pieces(fresh, gap)]), gap)
+        fresh = record_unseen(transaction, _SEEN_VISITS, batch.distinct()).rows
+        starts = _client_starts(transaction, VISITOR_SESSIONS, fresh, gap)
+        reopened = transaction.batch(VISITOR_SESSIONS, _saved_since(transaction, VISITOR_SESSIONS, starts))
+        sessions = _join_sessions(union_all([reopened.rows, _session_pieces(fresh, gap)]), gap)
         transaction.put(VISITOR_SESSIONS, sessions, removing=reopened)
 
     public = requests.where(~F.col("url_path").startswith(ADMIN_PREFIX)).withColumn("client_key", client_key())
