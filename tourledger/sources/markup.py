@@ -50,6 +50,11 @@ _IMPLIED_ENDS = {
 _END_BARRIERS = dict.fromkeys(_BLOCKS, _TABLE_PARTS) | dict.fromkeys(_TABLE_PARTS, ["table"])
 _END_BARRIERS["li"] = _TABLE_PARTS | {"ul", "ol"}
 
+# The start tags that this worker has read lately, by their spelling.
+_KNOWN_TAGS: dict[str, _Tag] = {}
+_MOST_KNOWN_TAGS = 10_000
+_LONGEST_KNOWN_TAG = 200
+
 Selector = tuple[tuple[str, ...], ...]
 
 
@@ -58,6 +63,18 @@ def selector(text: str) -> Selector:
     return tuple(tuple(re.findall(r"[.#]?[^.#]+", step)) for step in text.split())
 
 
+class _Tag:
+    """A start tag, with the `marks` that selectors test: its name, its classes and its id."""
+
+    __slots__ = ("attributes", "marks", "name")
+
+    def __init__(self, name: str, attributes: dict[str, str | None]):
+        self.name, self.attributes = name, attributes
+        self.marks = [name, *(f".{word}" for word in _CLASS_NAME.findall(attributes.get("class") or ""))]
+        if attributes.get("id"):
+            self.marks.append(f"#{attributes['id']}")
+
+
 class _Page(HTMLParser):
     """A page's elements and texts as nodes, numbered from 0, the root. An element holds those up to its end."""
 
@@ -69,23 +86,26 @@ class _Page(HTMLParser):
         self._marked, self._matches = defaultdict(list), {}
         self._open, self._depths = [], defaultdict(list)
         self._script_escapes = 0
-        self._start("", {})
+        self._start(_Tag("", {}))
         # The parser is never closed: like a browser it then drops a cut-off tag, instead of rereading it as text.
         self.feed(html + "<")
         self._end_from(0)
 
-    def _start(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _start(self, tag: _Tag) -> None:
+        if tag.name in _IMPLIED_ENDS:
+            self._end(*_IMPLIED_ENDS[tag.name])
+            if tag.name == "tr" and self._open[-1][0] == "table":
+                self._start(_Tag("tbody", {}))
         node = len(self.texts)
         self.texts.append("")
-        self._marked[tag].append(node)
-        self._depths[tag].append(len(self._open))
-        self._open.append((tag, node))
-        if attributes:
-            self.attributes[node] = attributes
-            for name in _CLASS_NAME.findall(attributes.get("class") or ""):
-                self._marked[f".{name}"].append(node)
-            if attributes.get("id"):
-                self._marked[f"#{attributes['id']}"].append(node)
+        self.attributes[node] = tag.attributes
+        for mark in tag.marks:
+            self._marked[mark].append(node)
+        if tag.name in _VOID:
+            self.ends[node] = node + 1
+        else:
+            self._depths[tag.name].append(len(self._open))
+            self._open.append((tag.name, node))
 
     def _end_from(self, depth: int) -> None:
         while len(self._open) > depth:
@@ -94,23 +114,43 @@ class _Page(HTMLParser):
             self.ends[node] = len(self.texts)
 
     def _innermost(self, tags: Iterable[str]) -> int:
-        return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)
+        innermost = 0
+        for depths in filter(None, map(self._depths.get, tags)):
+            innermost = max(innermost, depths[-1])
+        return innermost
 
     def _end(self, tags: Iterable[str], barriers: Iterable[str]) -> None:
         if (depth := self._innermost(tags)) and depth >= self._innermost(barriers):
             self._end_from(depth)
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Nobody asks for line numbers."""
+        return j
+
+    def parse_starttag(self, i: int) -> int:
+        """A site's pages repeat the same few tags, so each spelling is taken apart only once."""
+        end = self.rawdata.find(">", i, i + _LONGEST_KNOWN_TAG) + 1
+        if (tag := _KNOWN_TAGS.get(self.rawdata[i:end])) is None:
+            return super().parse_starttag(i)
+        self._start(tag)
+        return end
+
+    def parse_endtag(self, i: int) -> int:
+        """Nearly every end tag is the plain one of the innermost element."""
+        expected = f"</{self._open[-1][0]}>"
+        if self.cdata_elem or len(self._open) == 1 or not self.rawdata.startswith(expected, i):
+            return super().parse_endtag(i)
+        self._end_from(len(self._open) - 1)
+        return i + len(expected)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _IMPLIED_ENDS:
-            self._end(*_IMPLIED_ENDS[tag])
-            if tag == "tr" and self._open[-1][0] == "table":
-                self._start("tbody", {})
-        if attrs and _BARE_AMPERSAND.search(spelled := self.get_starttag_text()):
-            self._start(tag, _Page(_BARE_AMPERSAND.sub("&amp;", spelled)).attributes.get(1, {}))
-        else:
-            self._start(tag, dict(reversed(attrs)))
-        if tag in _VOID:
-            self._end_from(len(self._open) - 1)
+        spelled = self.get_starttag_text()
+        respelled, changes = _BARE_AMPERSAND.subn("&amp;", spelled)
+        self._start(parsed := _Tag(tag, _Page(respelled).attributes.get(1, {}) if changes else dict(reversed(attrs))))
+        if tag not in _TEXT_ONLY and not spelled.endswith("/>") and len(spelled) <= _LONGEST_KNOWN_TAG:
+            if len(_KNOWN_TAGS) >= _MOST_KNOWN_TAGS:
+                _KNOWN_TAGS.clear()
+            _KNOWN_TAGS[spelled] = parsed
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         """A closing slash counts only in SVG and MathML."""
