@@ -26,7 +26,7 @@ from tourledger.llm.tasks import Memo, WorkerLocal, as_objects, from_texts, offs
 # How the public 50k vocabularies cut a text into pieces that no token crosses.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 340_000
+_REMEMBERED_PIECES = 170_000
 _REMEMBERED_PAIRS = 340_000
 
 

@@ -2,7 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ class WorkerLocal:
         """This worker's copy of the model."""
         slot = self._slot.value
         if "model" not in slot:
-            slot["model"] = pickle.loads(slot["packed"])
+            slot["model"] = pickle.loads(slot.pop("packed"))
         return slot["model"]
 
 
@@ -46,8 +46,10 @@ class Memo(dict):
     def __missing__(self, key):
         value = self._compute(key)
         if len(self) >= self._capacity:
-            for _ in range(self._capacity // 4 + 1):
-                self.popitem()
+            # Deleting entries instead would leave gaps, for which the dictionary then grows.
+            oldest = dict(islice(self.items(), self._capacity * 3 // 4))
+            self.clear()
+            self.update(oldest)
         if not isinstance(key, str) or len(key) <= _LONGEST_REMEMBERED_TEXT:
             self[key] = value
         return value
