@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, collected
 from tests.llm.brute_force import near_copy_groups
 from tests.llm.texts import ODD_ROWS, column, documents, edited, prose
+from tourledger.llm import near_copies
 from tourledger.llm.near_copies import Similarity, drop_near_copies, group_near_copies
 from tourledger.llm.sketches import parity_bits, similarity_sketches
 
@@ -49,6 +50,18 @@ def test_links_are_found_that_no_bucket_centre_shows(spark):
     assert_same_rows(group_near_copies(documents(spark, rows), few_wide_buckets), near_copy_groups(rows, 90))
 
 
+def test_pages_from_one_template_are_never_paired(spark, monkeypatch):
+    template, seekers, sought = prose(0, 150), near_copies._seekers, []
+
+    def counting(*arguments):
+        sought.append(seekers(*arguments).count())
+        return seekers(*arguments)
+
+    monkeypatch.setattr(near_copies, "_seekers", counting)
+    rows = [(no, " ".join([template, *(f"field{no}x{at}" for at in range(18 + no % 4))])) for no in range(300)]
+    assert all(column(group_near_copies(documents(spark, rows), Similarity(85)), "kept")) and sought == [0]
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{no}" for no in range(24)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:21])), (3, " ".join(words[4:]))]

@@ -140,18 +140,28 @@ def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(listed.withColumn("reach", F.col("reach") - F.col("rank")).drop("rank"), "rarest-shingles")
 
 
-def _bridges(rarest: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (a, b) from different `groups` that no exact bound rules out, with the least `distance` they have.
+def _seekers(rarest: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each holder of a shingle, as `one`, with every `size` among the other holders that could be linked to it.
 
-    Only nodes outside a shingle's largest group look for partners, so that group is never paired with itself.
+    Only nodes outside the shingle's `largest` group seek, so that group is never paired with itself.
+    Nor is a crowd whose members all have too much text of their own, as pages from one template do.
     """
     tallies = rarest.groupBy("shingle", "group").count()
     largest = tallies.groupBy("shingle").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
     outsiders = lookup(rarest, largest, ["shingle"]).where(F.col("group") != F.col("largest"))
-    one, other = F.col("one"), F.col("other")
-    met = outsiders.select("shingle", F.struct("*").alias("one")).join(
-        rarest.select("shingle", F.struct("*").alias("other")), "shingle"
+    sizes, one = rarest.groupBy("shingle", "size").agg(F.max("reach").alias("reach")), F.col("one")
+    return (
+        lookup(outsiders.select("shingle", F.struct("*").alias("one")), sizes, ["shingle"])
+        .where(similarity.links(F.least(one["reach"], "reach"), one["size"] + F.col("size")))
+        .drop("reach")
     )
+
+
+def _bridges(rarest: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (a, b) from different `groups` that no exact bound rules out, with the least `distance` they have."""
+    one, other = F.col("one"), F.col("other")
+    partners = rarest.select("shingle", "size", F.struct("*").alias("other"))
+    met = _seekers(rarest, similarity).join(partners, ["shingle", "size"])
     size_sum = one["size"] + other["size"]
     distance = sum(F.bit_count(one["parity"][word].bitwiseXOR(other["parity"][word])) for word in range(PARITY_WORDS))
     possible = met.where(
