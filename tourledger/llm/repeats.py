@@ -36,6 +36,9 @@ from tourledger.scratch import materialize
 # A long text is scanned in blocks of this many windows, which also bounds the size of a stretch.
 _BLOCK_WINDOWS = 32 * 1024
 
+# An entry of a run is far larger than the byte that it stands for, so a run is cut into more ranges than parts.
+_RANGES_PER_PART = 16
+
 _STRETCHES = pa.schema(
     {"row_key": pa.binary(), "anchor": pa.int64(), "start": pa.int32(), "size": pa.int32(), "periodic": pa.bool_()}
 )
@@ -148,12 +151,12 @@ class _Shard:
         return run[np.argsort(run["digest"])]
 
     def runs(self) -> Iterator[dict]:
-        """The run of each split anchor, cut into as many even ranges of digests as the anchor has parts."""
+        """The run of each split anchor, cut into even ranges of digests, which are as many for all its parts."""
         for part, (first, stop) in zip(self._parts, pairwise(offsets([len(part.places) for part in self._parts]))):
             if part.parts == 1:
                 continue
-            run = self._sorted_run(first, stop)
-            range_nos = np.frombuffer(run["digest"].astype("S4"), ">u4").astype(np.int64) * part.parts >> 32
+            run, ranges = self._sorted_run(first, stop), part.parts * _RANGES_PER_PART
+            range_nos = np.frombuffer(run["digest"].astype("S4"), ">u4").astype(np.int64) * ranges >> 32
             present = np.unique(range_nos)
             for range_no, piece in zip(present.tolist(), np.split(run, np.searchsorted(range_nos, present[1:]))):
                 yield {"anchor": part.anchor, "range_no": range_no, "run": piece.tobytes()}
