@@ -1,6 +1,8 @@
 import os
 import random
+import sys
 import time
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -12,10 +14,11 @@ from tests.helpers import assert_same_rows, collected, plan_of
 from tests.llm.brute_force import sha256
 from tests.llm.texts import ODD_ROWS, documents
 from tourledger.llm import bpe, queries
+from tourledger.llm.splitting import SPLIT_PATTERN
 
 
 def _library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def _encoded(codec: bpe.BytePairCodec, texts: list[str]) -> list[list[int]]:
@@ -33,11 +36,18 @@ def library():
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aelnst' \n\t\x1c\x85 é字0."))
+@given(text=st.text(st.characters(exclude_categories=["Cs"])) | st.text("aelnst' \n\t\x1c\x85 é字0."))
 def test_ids_are_those_of_merging(codec, library, text):
     assert _encoded(codec, [text]) == [library.encode_ordinary(text)]
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(codec, library):
+    # An apostrophe starts a contraction after a letter or number, and joins any other sign before it.
+    probes = (f"{chr(point)}'s" for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF)
+    texts = ["".join(some) for some in batched(probes, 1000)]
+    assert [text for text in texts if _encoded(codec, [text]) != [library.encode_ordinary(text)]] == []
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_any_ranks_work_even_those_that_no_training_gives(seed):
     draw = random.Random(seed)

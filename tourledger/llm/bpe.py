@@ -16,15 +16,12 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourledger.llm.columns import with_fields
-from tourledger.llm.tasks import Memo, WorkerLocal, as_objects, from_texts, offsets
-
-# How the public 50k vocabularies cut a text into pieces that no token crosses.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tourledger.llm.splitting import Splitter
+from tourledger.llm.tasks import Memo, WorkerLocal, from_texts, offsets
 
 _REMEMBERED_PIECES = 170_000
 _REMEMBERED_PAIRS = 340_000
@@ -39,10 +36,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class BytePairCodec:
     """A vocabulary of ranks. Tokens are spelled in Latin-1, a character per byte, as the automaton matches text."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], splitter: Splitter = Splitter()):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._pattern = regex.compile(pattern)
+        self._splitter = splitter
         self._size = max(ranks.values()) + 1
         tokens = {rank: token for token, rank in ranks.items()}
         self._bytes = pa.array(map(tokens.get, range(self._size)), pa.binary())
@@ -128,7 +125,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Special tokens don't exist: their strings are ordinary text."""
-        packed = [b"".join(map(self._encoded.__getitem__, self._pattern.findall(text))) for text in as_objects(texts)]
+        packed = [b"".join(map(self._encoded.__getitem__, pieces)) for pieces in self._splitter.split(texts)]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(offsets([len(text_ids) // ids.itemsize for text_ids in packed]), ids)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tourledger.llm import bpe, decontamination, lines, near_copies, quality_model, quality_rules, repeats, toxicity
 from tourledger.llm.columns import text_or_empty
 from tourledger.llm.lexicon_learning import learn_lexicon
+from tourledger.llm.splitting import Splitter, too_new_for_tiktoken
 from tourledger.llm.token_counts import count_tokens, read_pieces
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -31,7 +32,8 @@ def _vocabulary_path(name: str, tokenizer_dir: str | None) -> str:
 
 def standard_codec(tokenizer_dir: str | None = None) -> bpe.BytePairCodec:
     """The multilingual byte-level vocabulary, from a folder that defaults to the variable `TOKENIZER_DIR`."""
-    return bpe.BytePairCodec(bpe.read_ranks(_vocabulary_path(RANK_FILE, tokenizer_dir)))
+    ranks = bpe.read_ranks(_vocabulary_path(RANK_FILE, tokenizer_dir))
+    return bpe.BytePairCodec(ranks, Splitter(unassigned=too_new_for_tiktoken()))
 
 
 def _in_fold(fold: int, folds: int) -> Column:
