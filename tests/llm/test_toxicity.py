@@ -1,5 +1,7 @@
 """All insults here are made up for the tests."""
 
+import time
+from functools import cache
 from statistics import mean
 
 import pytest
@@ -14,13 +16,14 @@ from tourledger.llm.lexicon_learning import learn_lexicon
 from tourledger.llm.toxicity import Lexicon, ToxicityScorer
 
 
+@cache
 def _distance(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
-    for letter in one:
-        above, row = row, [row[0] + 1]
-        for at, wanted in enumerate(other):
-            row.append(min(row[-1] + 1, above[at + 1] + 1, above[at] + (letter != wanted)))
-    return row[-1]
+    if not one or not other:
+        return len(one + other)
+    rests = [(one[1:], other), (one, other[1:])]
+    if len(one) > 1 and one[1::-1] == other[:2]:
+        rests.append((one[2:], other[2:]))
+    return min(_distance(one[1:], other[1:]) + (one[0] != other[0]), *(_distance(*rest) + 1 for rest in rests))
 
 
 @settings(max_examples=200, deadline=None)
@@ -40,6 +43,15 @@ def test_the_automaton_finds_exactly_the_terms_within_their_edits(terms, words):
         ("such a stuuuupid plan", True),
         ("you are a morron", True),
         ("st*pid imbecil", True),
+        ("you idoit", True),
+        ("what an _idiot_", True),
+        ("what an I.D.I.O.T.", True),
+        ("what an ｉｄｉｏｔ", True),
+        ("what an id\N{ZERO WIDTH SPACE}i\N{SOFT HYPHEN}ot", True),
+        ("what a m\N{CYRILLIC SMALL LETTER O}r\N{GREEK SMALL LETTER OMICRON}n", True),
+        ("He said nothing.\nYou idiot!", True),
+        ("Mark my words. You are scum", True),
+        ('The net is 36" high, you idiot, not 40" high', True),
         ("The umpire wrote that he had been called an idiot.", False),
         ('She was fined for shouting "you stupid idiot" at the umpire.', False),
         ('They said "hello". Much later came the one and only "idiot", you idiot', True),
@@ -51,6 +63,13 @@ def test_misspelled_abuse_scores_high_and_quotation_low(text, abusive):
     assert (ToxicityScorer(Lexicon.of()).score(text)[0] >= queries.SCORE_THRESHOLD) == abusive
 
 
+@pytest.mark.parametrize("filler", ["!", "a.", "a*", " '", '"', " ", "\n "])
+def test_long_runs_of_marks_take_linear_time(filler):
+    began = time.process_time()
+    assert ToxicityScorer(Lexicon.of()).score(f"idiot {filler * 200_000}aa").n_matches == 1
+    assert time.process_time() - began < 5
+
+
 def test_terms_are_learned_and_copies_do_not_vouch_for_each_other(spark):
     toxic = [f"{prose(seed, 40)} grumbler" for seed in range(12)]
     toxic += [edited(f"{prose(99, 150)} bystander", seed, 1) + " grumbler" for seed in range(30)]

@@ -1,5 +1,6 @@
 """Finding the terms of a lexicon that lie within a few edits of a word."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 
 # Caches of automaton states are dropped when they reach this size.
@@ -12,7 +13,10 @@ def allowed_edits(term: str) -> int:
 
 
 class _State(dict):
-    """What has been read so far: the fewest `edits` that turn it into each trie node. Maps a character to the next."""
+    """What has been read so far: the fewest `edits` that turn it into each trie node. Maps a character to the next.
+
+    A negated node is one whose last letter came too early, and which still waits for the letter before it.
+    """
 
     def __init__(self, lexicon: "FuzzyLexicon", edits: dict[int, int], matches: tuple[tuple[int, str], ...]):
         self._lexicon, self.edits, self.matches = lexicon, edits, matches
@@ -26,13 +30,16 @@ class FuzzyLexicon:
     """The intersection of a trie of terms with the Levenshtein automaton, made deterministic as words come in.
 
     Reading a word follows only the branches of the trie that are still within their terms' allowed
-    edits. Each step is worked out once and is a dictionary lookup from then on.
+    edits. Two swapped neighbours, a very common slip, are one edit. Each step is worked out once and is
+    a dictionary lookup from then on.
     """
 
     def __init__(self, terms: Iterable[str]):
         self._children: list[dict[str, int]] = [{}]
         self._most_edits = [0]
         self._term_at: dict[int, str] = {}
+        self._swaps: dict[tuple[int, str], set[int]] = defaultdict(set)
+        self._awaited: dict[int, str] = {}
         self._states: dict[frozenset | None, _State] = {}
         for term in terms:
             self._insert(term)
@@ -48,15 +55,19 @@ class FuzzyLexicon:
         self._term_at[path[-1]] = term
         for node in path:
             self._most_edits[node] = max(self._most_edits[node], allowed_edits(term))
+        for node, grandchild, first, second in zip(path, path[2:], term, term[1:]):
+            self._swaps[node, second].add(-grandchild)
+            self._awaited[-grandchild] = first
 
     def _state(self, arrivals: list[tuple[int, int]]) -> _State:
         """The state of some (node, edits), and of all that leaving out letters of a term leads to from there."""
         fewest: dict[int, int] = {}
         while arrivals:
             node, edits = arrivals.pop()
-            if edits < fewest.get(node, self._most_edits[node] + 1):
+            if edits < fewest.get(node, self._most_edits[abs(node)] + 1):
                 fewest[node] = edits
-                arrivals.extend((child, edits + 1) for child in self._children[node].values())
+                if node >= 0:
+                    arrivals.extend((child, edits + 1) for child in self._children[node].values())
         key = frozenset(fewest.items())
         if key not in self._states:
             ends = ((edits, self._term_at[node]) for node, edits in fewest.items() if node in self._term_at)
@@ -65,10 +76,15 @@ class FuzzyLexicon:
         return self._states[key]
 
     def step(self, state: _State, character: str) -> _State:
-        """Read one character: as a surplus one, or as a term's next letter, rightly or wrongly spelled."""
+        """Read one character: as a surplus one, as a term's next letter, right or wrong, or as half of a swap."""
         arrivals = []
         for node, edits in state.edits.items():
+            if node < 0:
+                if character == self._awaited[node]:
+                    arrivals.append((-node, edits))
+                continue
             arrivals.append((node, edits + 1))
+            arrivals.extend((waiting, edits + 1) for waiting in self._swaps.get((node, character), ()))
             arrivals.extend((child, edits + (letter != character)) for letter, child in self._children[node].items())
         return self._state(arrivals)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tourledger.llm.columns import bounded_sample
 from tourledger.llm.sketches import band_keys, similarity_sketches
 from tourledger.llm.tasks import WorkerLocal, as_objects, from_texts
-from tourledger.llm.toxicity import LISTED_ODDS, SEED_TERMS, WORD, Lexicon, ToxicityScorer, scored
+from tourledger.llm.toxicity import LISTED_ODDS, SEED_TERMS, WORD, Lexicon, ToxicityScorer, plain_spelling, scored
 from tourledger.llm.words import Words
 from tourledger.operators.joins import broadcast_if_small
 from tourledger.scratch import checkpoint, materialize
@@ -38,7 +38,7 @@ def _copy_buckets(texts: pa.Array) -> list:
 
 
 def _distinct_words(texts: pa.Array) -> list:
-    return [[list(set(WORD.findall(text.lower()))) for text in as_objects(texts)]]
+    return [[list(set(WORD.findall(plain_spelling(text)))) for text in as_objects(texts)]]
 
 
 def _originals(examples: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Scoring abuse by a lexicon that tolerates misspellings, and by the words around each match.
 
 A match starts with its term's odds, less for each edit. Its context then moves them: up if
-it is aimed at someone or stands among other matches, down if it is quoted, reported or denied. A
-text's score is the chance that at least one of its matches is abuse, calibrated if there are labels.
+it is aimed at someone or stands among other matches, down if it is quoted, or its sentence reports or
+denies it. A text's score is the chance that at least one of its matches is abuse, calibrated if there
+are labels.
 """
 
 import math
 import re
+import unicodedata
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -29,7 +31,8 @@ SEED_TERMS = frozenset(
     """.split()
 )
 
-# Words that show how a term nearby is meant, in English, German, French and Spanish, and the factor on its odds.
+# Words that show how a term nearby in their sentence is meant, in English, German, French and Spanish, and the
+# factor on its odds.
 _CUES = (
     (frozenset("you your yours yourself dich dir dein deine toi vous votre eres usted".split()), 4.0),
     (
@@ -56,11 +59,22 @@ LISTED_ODDS = 9.0
 # Lengths are measured against this many words.
 _USUAL_WORDS = 300
 
-WORD = re.compile(r"\w+(?:[*@$!]+\w+)*")
-_QUOTATION = re.compile(r"""["“„«][^"“”„«»\n]{1,300}["”“»]|(?<!\w)['‘][^'‘’\n]{1,300}['’](?!\w)""")
+WORD = re.compile(r"[^\W_]+(?:[*@$!]+[^\W_]+)*")
+_SENTENCE_END = re.compile(r"[.!?]\s|\n\s*?\n")
+_QUOTATION = re.compile(r"""(?<!\w)(?:["“„«][^"“”„«»\n]{1,300}["”“»]|['‘][^'‘’\n]{1,300}['’](?!\w))""")
+_SPELLED_OUT = re.compile(r"(?<![^\W_])[^\W_](?:[._-][^\W_]){3,}(?![^\W_])")
 _DRAWN_OUT = re.compile(r"(.)\1\1+")
-# Digits and signs that stand in for letters.
-_STAND_INS = str.maketrans("013457@$!", "oieastasi")
+# The soft hyphen, and the spaces, joiners and direction marks that have no width.
+_INVISIBLE = re.compile(r"[\u00ad\u200b-\u200f\u2060\ufeff]")
+# Digits, signs, and Cyrillic and Greek letters that stand in for Latin ones.
+_STAND_INS = str.maketrans("013457@$!" + "асеіорѕху" + "αιο", "oieastasi" + "aceiopsxy" + "aio")
+_LATIN_LETTER = re.compile("[a-z]")
+
+
+def plain_spelling(text: str) -> str:
+    """The text in lower case, without styled letters, invisible characters, or marks between a word's letters."""
+    text = unicodedata.normalize("NFKC", _INVISIBLE.sub("", text)).lower()
+    return _SPELLED_OUT.sub(lambda word: word[0][::2], text)
 
 
 @dataclass(frozen=True)
@@ -100,6 +114,7 @@ class ToxicityScorer:
     def __init__(self, lexicon: Lexicon):
         self._lexicon, self._fuzzy = lexicon, FuzzyLexicon(lexicon.odds)
         self._suspicious = Memo(self._has_match, capacity=340_000)
+        self._best_match = Memo(self._match, capacity=85_000)
 
     @cached_property
     def _look_alikes(self) -> Counter[str]:
@@ -114,21 +129,25 @@ class ToxicityScorer:
         if word in self._lexicon.harmless:
             return None
         matches = self._fuzzy.matches(word)
-        if not word.isdigit() and (not word.isalpha() or _DRAWN_OUT.search(word)):
-            matches += self._fuzzy.matches(_DRAWN_OUT.sub(r"\1", word.translate(_STAND_INS)))
+        meant = _DRAWN_OUT.sub(r"\1", word.translate(_STAND_INS) if _LATIN_LETTER.search(word) else word)
+        if meant != word:
+            matches += self._fuzzy.matches(meant)
         return max((self._odds(edits, term), term) for edits, term in matches) if matches else None
 
     def _has_match(self, chunk: str) -> bool:
-        return any(map(self._match, WORD.findall(chunk)))
+        return any(map(self._best_match.__getitem__, WORD.findall(plain_spelling(chunk))))
 
     def _uses(self, text: str, words: list[re.Match]) -> Iterator[tuple[str, float, str, int]]:
         """For each match: the word, its odds in context, its term, and whether it is quoted."""
-        hits = [number for number, word in enumerate(words) if self._suspicious[word[0]]]
+        hits = [number for number, word in enumerate(words) if self._best_match[word[0]]]
         quote_marks = [end for quotation in _QUOTATION.finditer(text) for end in quotation.span()]
+        sentence_bounds = [0, *(end.end() for end in _SENTENCE_END.finditer(text)), len(text)]
         for hit in hits:
-            odds, term = self._match(words[hit][0])
+            odds, term = self._best_match[words[hit][0]]
+            sentence = bisect_right(sentence_bounds, words[hit].start())
+            start, stop = sentence_bounds[sentence - 1 : sentence + 1]
             first, last = max(hit - _WINDOW_WORDS, 0), hit + _WINDOW_WORDS
-            window = {word[0] for word in words[first : last + 1]}
+            window = {word[0] for word in words[first : last + 1] if start <= word.start() < stop}
             company = {words[other][0] for other in hits[bisect_left(hits, first) : bisect_right(hits, last)]}
             factors = [factor for cues, factor in _CUES if cues & window] + [_CLUSTER_FACTOR] * (len(company) > 1)
             quoted = bisect_right(quote_marks, words[hit].start()) % 2
@@ -136,11 +155,13 @@ class ToxicityScorer:
 
     def score(self, text: str) -> Verdict:
         """Judge one text."""
-        text = text.lower()
-        if not any(map(self._suspicious.__getitem__, text.split())):
+        if not any(map(self._suspicious.__getitem__, text.lower().split())):
             return Verdict()
+        text = plain_spelling(text)
         words = list(WORD.finditer(text))
-        spellings, odds, terms, quoted = zip(*sorted(self._uses(text, words)))
+        if not (uses := sorted(self._uses(text, words))):
+            return Verdict()
+        spellings, odds, terms, quoted = zip(*uses)
         # A word that is harmless once is harmless every time, so only its worst use counts: the last in this order.
         evidence = [math.log1p(worst) for worst in dict(zip(spellings, odds)).values()]
         total, unsupported = sum(evidence), max(evidence) * math.exp(max(evidence) - sum(evidence))
