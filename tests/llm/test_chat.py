@@ -25,8 +25,12 @@ def _converted(spark, records: list, **options) -> list[dict]:
 def test_every_layout_gives_the_same_turns(spark):
     question = "Add\n\n1 and 2"
     parts = [{"text": "Add"}, {"image": "x"}, {"text": "1 and 2"}]
+    asked, answered = {"role": "user", "content": question}, {"role": "assistant", "text": "3"}
     records = {
         "messages": {"messages": [{"role": "user", "content": parts}, {"role": "assistant", "content": "3"}]},
+        "bare_messages": [asked, answered],
+        "conversation_messages": {"conversations": [asked, answered]},
+        "completion_messages": {"prompt": [asked], "completion": [answered]},
         "speakers": {"conversations": [{"from": "human", "value": question}, {"from": "gpt", "value": "3"}], "id": 7},
         "parts": {"contents": [{"role": "user", "parts": parts}, {"role": "model", "parts": [{"text": "3"}]}]},
         "history": {"history": [{"user": question, "assistant": "3"}]},
@@ -34,6 +38,7 @@ def test_every_layout_gives_the_same_turns(spark):
         "instruction_with_context": {"instruction": question, "context": "", "response": "3"},
         "completion": {"prompt": question, "completion": "3"},
         "prompt": {"prompt": question, "response": "3"},
+        "preference": {"prompt": question, "chosen": "3", "rejected": "4"},
         "question": {"question": question, "answer": 3},
     }
     rows = _converted(spark, list(records.values()))
@@ -50,6 +55,25 @@ def test_a_fingerprint_depends_on_paths_alone_and_selects_a_layout_of_ones_own(s
     assert first["turns"] == _turns(("system", "s"), ("user", "a"), ("assistant", ""))
 
 
+def test_a_record_whose_text_would_be_lost_gets_no_layout(spark):
+    records = [
+        {"messages": [{"role": "user", "body": "Hi"}]},
+        {"question": "Who won?", "answer": {"spans": ["Nobody"]}},
+        {"prompt": [{"role": "user", "content": "Hi"}], "completion": "Hello"},
+    ]
+    rows = _converted(spark, records)
+    assert [(row["layout"], row["turns"]) for row in rows] == [(None, None)] * 3
+    assert len({row["fingerprint"] for row in rows} - {None}) == 3
+
+
+def test_calls_of_tools_are_kept_as_json(spark):
+    call = {"name": "rank_of", "arguments": {"player": "Zoë"}}
+    messages = [{"role": "assistant", "content": None, "tool_calls": [call]}, {"role": "tool", "content": "7"}]
+    ((called, answered),) = (row["turns"] for row in _converted(spark, [{"messages": messages}]))
+    assert json.loads(called["text"]) == call and "Zoë" in called["text"]
+    assert answered == {"role": "tool", "text": "7"}
+
+
 def test_odd_records_never_fail(spark):
     unreadable = [None, "", "{", "[" * 100_000]
     gappy = {"messages": [{"role": "tool"}, {"content": "\ud800"}, None, 5]}

@@ -24,30 +24,44 @@ class TurnSource:
     """Where a turn is found. The values at the `text` paths are joined by blank lines.
 
     The turn has a fixed `role`, or the one at `role_path`. With a fixed role and no text it is left out.
+    Whatever is at the `as_json` paths, such as calls of tools, follows the text as JSON.
     """
 
     text: tuple[str, ...]
     role: str | None = None
     role_path: str | None = None
+    as_json: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A mapping for records that have all the `required` paths.
+    """A mapping for records that have a plain value at each of the `required` paths.
 
-    `turns` are read from the record, then `item_turns` from each item at the path `items`. `roles`
+    `turns` are read from the record, then `item_turns` from each item at the paths `items`. `roles`
     renames roles to `system`, `user` and `assistant`.
     """
 
     name: str
     required: tuple[str, ...]
     turns: tuple[TurnSource, ...] = ()
-    items: str | None = None
+    items: tuple[str, ...] = ()
     item_turns: tuple[TurnSource, ...] = ()
     roles: Mapping[str, str] = field(default_factory=dict)
 
+    def fits(self, paths: set[str]) -> bool:
+        """Whether records with these paths can be read. Items whose text lies elsewhere would come out empty."""
+        sources = [path for source in self.item_turns for path in source.text]
+        has_texts = (any(f"{items}.{path}" in paths for path in sources) for items in self.items)
+        return paths.issuperset(self.required) and all(has_texts)
+
 
 _SYSTEM = TurnSource(("system", "system_prompt"), role="system")
+_MESSAGE = TurnSource(("content", "content[]", "content[].text", "text"), role_path="role", as_json=("tool_calls[]",))
+
+
+def message_layout(name: str, *lists: str) -> Layout:
+    """A layout of one or more lists of messages, each message with a `role` that stays as it is."""
+    return Layout(name, tuple(f"{items}.role" for items in lists), (_SYSTEM,), lists, (_MESSAGE,))
 
 
 def exchange_layout(name: str, prompt: tuple[str, ...], reply: str) -> Layout:
@@ -58,25 +72,22 @@ def exchange_layout(name: str, prompt: tuple[str, ...], reply: str) -> Layout:
 
 # The first layout that fits is taken.
 LAYOUTS = (
-    Layout(
-        "messages",
-        required=("messages[].role",),
-        turns=(_SYSTEM,),
-        items="messages[]",
-        item_turns=(TurnSource(("content", "content[].text"), role_path="role"),),
-    ),
+    message_layout("messages", "messages[]"),
+    message_layout("bare_messages", "[]"),
+    message_layout("conversation_messages", "conversations[]"),
+    message_layout("completion_messages", "prompt[]", "completion[]"),
     Layout(
         "speakers",
         required=("conversations[].from",),
         turns=(_SYSTEM,),
-        items="conversations[]",
+        items=("conversations[]",),
         item_turns=(TurnSource(("value",), role_path="from"),),
         roles={"human": "user", "gpt": "assistant", "bot": "assistant"},
     ),
     Layout(
         "parts",
-        required=("contents[].role", "contents[].parts"),
-        items="contents[]",
+        required=("contents[].role",),
+        items=("contents[]",),
         item_turns=(TurnSource(("parts[].text",), role_path="role"),),
         roles={"model": "assistant"},
     ),
@@ -84,50 +95,52 @@ LAYOUTS = (
         "history",
         required=("history[].user", "history[].assistant"),
         turns=(_SYSTEM,),
-        items="history[]",
+        items=("history[]",),
         item_turns=(TurnSource(("user",), role="user"), TurnSource(("assistant",), role="assistant")),
     ),
     exchange_layout("instruction", ("instruction", "input"), "output"),
     exchange_layout("instruction_with_context", ("instruction", "context"), "response"),
     exchange_layout("completion", ("prompt",), "completion"),
     exchange_layout("prompt", ("prompt",), "response"),
+    exchange_layout("preference", ("prompt",), "chosen"),
     exchange_layout("question", ("question",), "answer"),
 )
 
 
 def field_paths(value, prefix: str = "") -> Iterator[str]:
-    """The paths of all fields that aren't null, so that a table with the columns of many layouts works too."""
+    """The paths of all plain values. Nulls have none, so that a table with the columns of many layouts works too."""
     if isinstance(value, list):
         for item in value:
             yield from field_paths(item, f"{prefix}[]")
     elif isinstance(value, dict):
         for name, inner in value.items():
-            if inner is not None:
-                yield (path := f"{prefix}.{name}" if prefix else name)
-                yield from field_paths(inner, path)
+            yield from field_paths(inner, f"{prefix}.{name}" if prefix else name)
+    elif value is not None:
+        yield prefix
 
 
 def _values_at(record, path: str) -> list:
     values = [record]
     for step in path.split("."):
-        values = [value.get(step.removesuffix("[]")) for value in values if isinstance(value, dict)]
+        if name := step.removesuffix("[]"):
+            values = [value.get(name) for value in values if isinstance(value, dict)]
         if step.endswith("[]"):
             values = [item for value in values if isinstance(value, list) for item in value]
     return values
 
 
-def _texts_at(record, paths: Sequence[str]) -> list[str]:
-    """Strings as they are, but for half surrogate pairs, and numbers and booleans as JSON spells them."""
-    values = (value for path in paths for value in _values_at(record, path) if isinstance(value, str | int | float))
-    texts = (value if isinstance(value, str) else json.dumps(value) for value in values)
+def _texts_at(record, paths: Sequence[str], kinds: tuple[type, ...] = (str, int, float)) -> list[str]:
+    """Strings as they are, but for half surrogate pairs, and values of the other kinds as JSON spells them."""
+    values = (value for path in paths for value in _values_at(record, path) if isinstance(value, kinds))
+    texts = (value if isinstance(value, str) else json.dumps(value, ensure_ascii=False) for value in values)
     return [text.encode(errors="replace").decode() for text in texts]
 
 
-def _turns(record: dict, layout: Layout) -> Iterator[tuple[str, str]]:
-    items = _values_at(record, layout.items) if layout.items else []
+def _turns(record: dict | list, layout: Layout) -> Iterator[tuple[str, str]]:
+    items = [item for path in layout.items for item in _values_at(record, path)]
     for holder, sources in [(record, layout.turns), *((item, layout.item_turns) for item in items)]:
         for source in sources:
-            texts = _texts_at(holder, source.text)
+            texts = _texts_at(holder, source.text) + _texts_at(holder, source.as_json, (str, dict, list))
             if texts or source.role_path:
                 role = source.role or "".join(_texts_at(holder, [source.role_path]))
                 yield layout.roles.get(role, role), "\n\n".join(filter(None, texts))
@@ -144,7 +157,7 @@ def _convert(records: pa.Array, layouts: Sequence[Layout]) -> Iterator[tuple]:
             continue
         fingerprint = xxhash.xxh3_64_hexdigest(json.dumps(sorted(paths)).encode())
         if fingerprint not in chosen:
-            chosen[fingerprint] = next((layout for layout in layouts if paths.issuperset(layout.required)), None)
+            chosen[fingerprint] = next((layout for layout in layouts if layout.fits(paths)), None)
         layout = chosen[fingerprint]
         yield (fingerprint, layout.name, list(_turns(record, layout))) if layout else (fingerprint, None, None)
 
