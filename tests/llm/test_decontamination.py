@@ -107,3 +107,18 @@ def test_the_query_flags_the_documents_that_hold_an_item(spark, sample_dir, samp
     assert plan_of(result).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(result)
     flagged = {row["doc_id"] for row in collected(result) if row["contaminated"]}
     assert flagged and flagged == {doc_id for doc_id, text in sample_docs if any(item in text for item in items)}
+
+
+@pytest.mark.parametrize(
+    ("question", "answer", "copy"),
+    [
+        ("Où se joua la finale", "à Orléans", "Ou\u0300 se joua la ﬁnale? A\u0300 Orle\u0301ans"),
+        ("Who won the longest final", "nobody did", "Who won the long\xadest fi\xadnal? No\xadbody did"),
+        ("谁赢得了去年的决赛？", "一位年轻选手", "据报道谁赢得了去年的决赛一位年轻选手获胜"),
+    ],
+)
+def test_a_leak_is_found_however_it_is_encoded_or_spaced(question, answer, copy):
+    # The items are made up for the test.
+    finder = LeakFinder(pa.table({"item_id": [1], "question": [question], "answer": [answer]}), LeakRule())
+    leaked, clean = finder.leaks(pa.array([f"{prose(1, 50)} {copy}", f"{prose(1, 50)} 去年的比赛有很多年轻观众"]))
+    assert [(item_id, *overlaps) for item_id, _, *overlaps in leaked] == [(1, 1.0, 1.0)] and clean == []

@@ -25,10 +25,16 @@ from tourledger.scratch import checkpoint
 _LEAKS = "array<struct<item_id: long, bm25: double, question_overlap: double, answer_overlap: double>>"
 _MIN_STRIDE_WORDS = 64
 
+# Invisible characters go, punctuation separates words, and a Han character stands alone.
+_RESPELLINGS = ((r"\p{Cf}", ""), (r"[^\p{L}\p{M}\p{N} ]", " "), (r"\p{Han}", r" \0 "))
+
 
 @dataclass(frozen=True)
 class LeakRule:
-    """When a passage gives an item away. Case, punctuation and spacing are ignored.
+    """When a passage gives an item away.
+
+    Case, punctuation, spacing, soft hyphens and the way a letter is encoded are ignored. Chinese and
+    Japanese have no spaces, so each Han character is a word.
 
     A word of the item is *found* if it lies in a run of `run_words` words that the passage has too; a
     shorter question or answer is also found if it is there whole. The item leaks if `min_overlap` of
@@ -57,7 +63,10 @@ class LeakRule:
 
 
 def _plain_words(texts: pa.Array) -> Words:
-    return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N} ]", " "))
+    texts = pc.utf8_lower(pc.utf8_normalize(texts, "NFKD"))
+    for pattern, replacement in _RESPELLINGS:
+        texts = pc.replace_substring_regex(texts, pattern, replacement)
+    return Words.of(texts)
 
 
 @dataclass(frozen=True)
