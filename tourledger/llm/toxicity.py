@@ -62,19 +62,21 @@ _USUAL_WORDS = 300
 WORD = re.compile(r"[^\W_]+(?:[*@$!]+[^\W_]+)*")
 _SENTENCE_END = re.compile(r"[.!?]\s|\n\s*?\n")
 _QUOTATION = re.compile(r"""(?<!\w)(?:["“„«][^"“”„«»\n]{1,300}["”“»]|['‘][^'‘’\n]{1,300}['’](?!\w))""")
-_SPELLED_OUT = re.compile(r"(?<![^\W_])[^\W_](?:[._-][^\W_]){3,}(?![^\W_])")
+# All but the first letter of a word like "w.o.r.d". Starting at a mark lets the search skip ordinary letters.
+_SPELLED_OUT = re.compile(r"[._-](?<=(?<![^\W_])[^\W_].)[^\W_](?:[._-][^\W_]){2,}(?![^\W_])")
 _DRAWN_OUT = re.compile(r"(.)\1\1+")
 # The soft hyphen, and the spaces, joiners and direction marks that have no width.
 _INVISIBLE = re.compile(r"[\u00ad\u200b-\u200f\u2060\ufeff]")
 # Digits, signs, and Cyrillic and Greek letters that stand in for Latin ones.
 _STAND_INS = str.maketrans("013457@$!" + "асеіорѕху" + "αιο", "oieastasi" + "aceiopsxy" + "aio")
+_DISGUISE = re.compile(f"[{''.join(map(chr, _STAND_INS))}]|{_DRAWN_OUT.pattern}")
 _LATIN_LETTER = re.compile("[a-z]")
 
 
 def plain_spelling(text: str) -> str:
     """The text in lower case, without styled letters, invisible characters, or marks between a word's letters."""
     text = unicodedata.normalize("NFKC", _INVISIBLE.sub("", text)).lower()
-    return _SPELLED_OUT.sub(lambda word: word[0][::2], text)
+    return _SPELLED_OUT.sub(lambda rest: rest[0][1::2], text)
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,6 @@ class ToxicityScorer:
     def __init__(self, lexicon: Lexicon):
         self._lexicon, self._fuzzy = lexicon, FuzzyLexicon(lexicon.odds)
         self._suspicious = Memo(self._has_match, capacity=340_000)
-        self._best_match = Memo(self._match, capacity=85_000)
 
     @cached_property
     def _look_alikes(self) -> Counter[str]:
@@ -129,21 +130,26 @@ class ToxicityScorer:
         if word in self._lexicon.harmless:
             return None
         matches = self._fuzzy.matches(word)
-        meant = _DRAWN_OUT.sub(r"\1", word.translate(_STAND_INS) if _LATIN_LETTER.search(word) else word)
-        if meant != word:
-            matches += self._fuzzy.matches(meant)
+        if _DISGUISE.search(word):
+            meant = word.translate(_STAND_INS) if _LATIN_LETTER.search(word) else word
+            matches += self._fuzzy.matches(_DRAWN_OUT.sub(r"\1", meant))
         return max((self._odds(edits, term), term) for edits, term in matches) if matches else None
 
     def _has_match(self, chunk: str) -> bool:
-        return any(map(self._best_match.__getitem__, WORD.findall(plain_spelling(chunk))))
+        """Nearly every chunk is one plain word, or a word that is known already and a mark after it."""
+        if chunk.isalpha() and unicodedata.is_normalized("NFKC", chunk):
+            return self._match(chunk) is not None
+        if (bare := chunk.rstrip(".,;:?")) != chunk:
+            return self._suspicious[bare]
+        return any(map(self._match, WORD.findall(plain_spelling(chunk))))
 
     def _uses(self, text: str, words: list[re.Match]) -> Iterator[tuple[str, float, str, int]]:
         """For each match: the word, its odds in context, its term, and whether it is quoted."""
-        hits = [number for number, word in enumerate(words) if self._best_match[word[0]]]
+        hits = [number for number, word in enumerate(words) if self._suspicious[word[0]] and self._match(word[0])]
         quote_marks = [end for quotation in _QUOTATION.finditer(text) for end in quotation.span()]
         sentence_bounds = [0, *(end.end() for end in _SENTENCE_END.finditer(text)), len(text)]
         for hit in hits:
-            odds, term = self._best_match[words[hit][0]]
+            odds, term = self._match(words[hit][0])
             sentence = bisect_right(sentence_bounds, words[hit].start())
             start, stop = sentence_bounds[sentence - 1 : sentence + 1]
             first, last = max(hit - _WINDOW_WORDS, 0), hit + _WINDOW_WORDS
