@@ -282,3 +282,18 @@ def test_a_job_that_will_not_wait_fails_on_a_busy_store(command, store, folders)
     with store.locked():
         code, line = command("refresh", "players", '{"num_players": 1}', "--data", folders["odd"], "--wait", "0")
     assert code == 1 and "another job" in line["error"]
+
+
+def test_each_chunk_of_a_refresh_scans_only_its_own_weeks(spark, store, folders, settings, monkeypatch):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    append, pushed = Transaction.append, []
+
+    def recording(transaction, table, rows):
+        pushed.append(plan_of(rows).partition("PushedFilters")[2].partition("ReadSchema")[0])
+        append(transaction, table, rows)
+
+    monkeypatch.setattr(Transaction, "append", recording)
+    pages = tables.RANKING_PAGES.load(spark, folders["sample"])
+    result = refresh.refresh_rankings(store, pages, ["singles"], max_weeks=3, chunk_weeks=1)
+    weeks = sorted((week for _, week in result.loaded), reverse=True)
+    assert len(weeks) > 1 and all(week in filters for week, filters in zip(weeks, pushed, strict=True))

@@ -179,11 +179,10 @@ def refresh_rankings(
             logger.warning("%d weeks gave no rows and stay missing: %s", len(failed), describe(failed))
 
         players = save_ranked_players(store, rows)
+        winners = TRACED_RANKINGS.conform(keep_last(normalize_ranking_rows(rows, ROW_ORDER), RANKINGS.key, ROW_ORDER))
         for chunk in _newest_first_chunks(loaded, chunk_weeks):
-            typed = normalize_ranking_rows(rows.where(one_of(LIST_KEY, chunk)), ROW_ORDER)
-            winners = keep_last(typed, RANKINGS.key, ROW_ORDER)
             with store.transaction() as transaction:
-                transaction.append(TRACED_RANKINGS, TRACED_RANKINGS.conform(winners))
+                transaction.append(TRACED_RANKINGS, winners.where(one_of(LIST_KEY, chunk)))
             logger.info("saved %s", describe(chunk))
     logger.info("loaded %d weeks", len(loaded))
     return RankingsRefresh(offers, loaded, failed, players)
