@@ -8,10 +8,9 @@ simply has no items.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tourledger.functions.columns import counted_from_one
 from tourledger.functions.text import SPACE, blank_to_null, first_match, trimmed
@@ -50,7 +49,7 @@ class PageKind:
     landmark: Selector
     item: Selector
     read_item: Callable[[Element], dict | None]
-    item_type: pa.StructType
+    item_type: StructType
 
 
 def _read_week_option(option: Element) -> dict:
@@ -83,11 +82,12 @@ def _read_bio_item(item: Element) -> dict | None:
     return {"label": spans[0].text, "text": spans[1].text} if len(spans) >= 2 else None
 
 
-def _record(*texts: str, **nested: pa.DataType) -> pa.StructType:
-    return pa.struct(dict.fromkeys(texts, pa.string()) | nested)
+def _record(*texts: str, **nested: DataType) -> StructType:
+    fields = dict.fromkeys(texts, StringType()) | nested
+    return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
-_WINNERS_TYPE = pa.list_(_record("label", links=pa.list_(_record("text", "href"))))
+_WINNERS_TYPE = ArrayType(_record("label", links=ArrayType(_record("text", "href"))))
 
 INDEX_PAGE = PageKind(_WEEK_OPTION, _WEEK_OPTION, _read_week_option, _record("value", "text"))
 RANKING_PAGE = PageKind(_RANKING_ROW, _RANKING_ROW, _read_ranking_row, _record(*_RANKING_CELLS, "player_href"))
@@ -98,20 +98,16 @@ BIO_PAGE = PageKind(_BIO_PANEL, _BIO_ITEM, _read_bio_item, _record("label", "tex
 def with_items(pages: DataFrame, kind: PageKind) -> DataFrame:
     """Replace `html` by `items`: the raw items in document order, null if the fetch failed."""
 
+    # Without Arrow a worker gets a hundred pages at a time. With it, it would hold ten thousand and all their items.
+    @F.udf(returnType=ArrayType(kind.item_type), useArrow=False)
     def read_page(html: str | None) -> list[dict] | None:
         page = parse(html or "")
         if not page.first(kind.landmark):
             return None
         return [item for item in map(kind.read_item, page.select(kind.item)) if item]
 
-    items_type = pa.list_(kind.item_type)
-
-    @F.arrow_udf(from_arrow_type(items_type))
-    def read_pages(htmls: pa.Array) -> pa.Array:
-        return pa.array([read_page(html.as_py()) for html in htmls], items_type)
-
     # Marked non-deterministic only so that a later filter on the items never reads a page twice.
-    return spread(pages, "page_id").withColumn("items", read_pages.asNondeterministic()("html")).drop("html")
+    return spread(pages, "page_id").withColumn("items", read_page.asNondeterministic()("html")).drop("html")
 
 
 def with_offered_weeks(ranking_pages: DataFrame) -> DataFrame:
