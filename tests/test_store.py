@@ -220,3 +220,21 @@ def test_the_inventory_describes_the_files_on_disk(spark, store, folders):
 
 def test_a_missing_folder_has_no_files(spark, tmp_path):
     assert list_data_files(spark, [str(tmp_path / "nowhere")]).isEmpty()
+
+
+def test_a_change_is_joined_only_with_the_stored_rows_of_its_own_weeks(spark, store, monkeypatch):
+    def rows(weeks: list, points: int) -> list[dict]:
+        return [{"ranking_type": "singles", "week_date": week, "player_id": "a", "points": points} for week in weeks]
+
+    def counting(stored, *arguments):
+        joined.append(stored.count())
+        return lookup(stored, *arguments)
+
+    lookup, joined = store_module.lookup, []
+    changed, others = ["2021-01-01", None], [f"2021-02-{day}" for day in range(10, 20)]
+    monkeypatch.setattr(store_module, "lookup", counting)
+    with store.transaction() as transaction:
+        transaction.overwrite(RANKINGS, frame(spark, RANKINGS, rows(changed + others, 1)))
+        transaction.put(RANKINGS, frame(spark, RANKINGS, rows(changed, 2)), order=["points"])
+    assert joined == [2, 2]
+    assert_same_rows(store.read(RANKINGS), frame(spark, RANKINGS, rows(changed, 2) + rows(others, 1)))

@@ -50,11 +50,21 @@ class Files(NamedTuple):
 
 
 class Batch(NamedTuple):
-    """Rows that are computed once and for all, the partitions of a table that they belong in, and their number."""
+    """Rows that are computed once and for all, the partitions of a table that they belong in, and their number.
+
+    `periods` are their values in the layout's period column, other than null; None if it has no such column.
+    """
 
     rows: DataFrame
     partitions: frozenset[Key]
     size: int
+    periods: frozenset[str] | None = None
+
+    def union(self, other: Batch) -> Batch:
+        """The rows of both batches."""
+        periods = None if None in (self.periods, other.periods) else self.periods | other.periods
+        rows = union_all([self.rows, other.rows])
+        return Batch(rows, self.partitions | other.partitions, self.size + other.size, periods)
 
 
 def _partition_of(folder: str) -> Key:
@@ -120,8 +130,12 @@ class Snapshot:
     def batch(self, table: Table, rows: DataFrame) -> Batch:
         """Checkpoint rows, and in the same job see where they belong. The table's layout bounds what is collected."""
         seen, partition = Observation(), F.struct(*table.layout.partition_columns(self._buckets(table)).values())
-        rows = checkpoint(rows.observe(seen, F.collect_set(partition).alias("partitions"), F.count("*").alias("size")))
-        return Batch(rows, frozenset(map(tuple, seen.get["partitions"])), seen.get["size"])
+        figures = [F.collect_set(partition).alias("partitions"), F.count("*").alias("size")]
+        if period := table.layout.period:
+            figures.append(F.collect_set(period).alias("periods"))
+        rows = checkpoint(rows.observe(seen, *figures))
+        periods = frozenset(seen.get["periods"]) if period else None
+        return Batch(rows, frozenset(map(tuple, seen.get["partitions"])), seen.get["size"], periods)
 
     def folders(self, table: Table, partitions: Collection[Key] = WHOLE_TABLE) -> list[str]:
         """The folders that reading these partitions opens; none if they were never written."""
@@ -143,9 +157,17 @@ class Snapshot:
         return self.scan(table, partitions).drop(*table.layout.names)
 
     def matching(self, table: Table, batch: Batch, key: Sequence[str], how: str = "left_semi") -> DataFrame:
-        """Of the stored rows in a batch's partitions, those that equal one of its rows in `key`; or else the rest."""
+        """Of the stored rows in a batch's partitions, those that equal one of its rows in `key`; or else the rest.
+
+        Rows of other periods can't match, so they pass the join by and a large batch doesn't have them shuffled.
+        """
         wanted = broadcast_if_small(batch.rows.select(*key), batch.size)
-        return lookup(self.read(table, batch.partitions), wanted, key, how)
+        stored, period = self.read(table, batch.partitions), table.layout.period
+        if period not in key or batch.periods is None:
+            return lookup(stored, wanted, key, how)
+        may_match = F.isnull(period) | one_of([period], [(value,) for value in batch.periods])
+        found = lookup(stored.where(may_match), wanted, key, how)
+        return found.union(stored.where(~may_match)) if how == "left_anti" else found
 
 
 class Transaction(Snapshot):
@@ -179,10 +201,8 @@ class Transaction(Snapshot):
 
         With `order`, a stored row that is greater in it stays. The stored rows in `removing` go.
         """
-        changes = added = self.batch(table, rows)
-        if removing:
-            both = union_all([added.rows, removing.rows])
-            changes = Batch(both, added.partitions | removing.partitions, added.size + removing.size)
+        added = self.batch(table, rows)
+        changes = added.union(removing) if removing else added
         if changes.size:
             winners = added.rows.select(*table.columns)
             if order:

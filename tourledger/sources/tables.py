@@ -16,12 +16,14 @@ class Layout:
 
     A partition is what a change rewrites, and the buckets keep that small even in a hot week. None of
     the expressions may be null, or change for a row that keeps its key. Files are sorted by `sort_by`,
-    so that Parquet statistics serve filters on those columns.
+    so that Parquet statistics serve filters on those columns. `period` is a key column whose values the
+    calendar bounds; a change is compared only with the stored rows of its own periods.
     """
 
     bucket_by: str
     split_by: dict[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
+    period: str | None = None
 
     @property
     def names(self) -> list[str]:
@@ -114,6 +116,7 @@ RANKINGS = Table(
             "year": "coalesce(try_cast(left(week_date, 4) AS int), 0)",
         },
         sort_by=("week_date",),
+        period="week_date",
     ),
 )
 
