@@ -21,7 +21,7 @@ from tourledger.functions.dates import season_of
 from tourledger.operators.joins import lookup
 from tourledger.operators.merge import keep_last
 from tourledger.operators.ordering import accumulate, number_rows, sum_before, top_per_group
-from tourledger.operators.partitioning import spread
+from tourledger.operators.partitioning import in_bounded_tasks, spread
 
 DEFAULT_LISTING_ROWS = 1000
 MAX_LISTING_ROWS = 5000
@@ -136,9 +136,11 @@ def rerank_by_points(rankings: DataFrame) -> DataFrame:
 def country_strength(rankings: DataFrame, players: DataFrame) -> DataFrame:
     """Each country's depth, points and best player on every list; unknown countries count as one."""
     ranked = spread(rankings.where("player_id IS NOT NULL AND player_rank IS NOT NULL"), "player_id")
+    countries, row_count = players.select("player_id", "country"), rankings.count()
+    ranked, countries = (in_bounded_tasks(rows, row_count, "player_id") for rows in (ranked, countries))
     list_points = F.sum(F.col("total_points").cast("double")).over(Window.partitionBy("week_date", "ranking_type"))
     return (
-        ranked.join(players.select("player_id", "country"), "player_id", "left")
+        ranked.join(countries, "player_id", "left")
         .groupBy("country", "week_date", "ranking_type")
         .agg(
             F.count("*").alias("player_count"),

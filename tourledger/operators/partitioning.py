@@ -1,5 +1,6 @@
 """Spreading rows over tasks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ from tourledger.scratch import materialize
 _MIN_SPLIT_BYTES = 4 * 1024**2
 _MIN_TASK_BYTES = 64 * 1024
 
+# Sorting this many narrow rows takes a task less than a hundred megabytes.
+ROWS_PER_TASK = 500_000
+
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Give every core a share, by a key without hot values, before work that is expensive per row.
@@ -25,6 +29,18 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(tasks, *key) if tasks > 1 and estimated_bytes < cores * _MIN_SPLIT_BYTES else rows
 
 
+def in_bounded_tasks(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
+    """Deal up to `row_count` rows out by a key without hot values, at most about `ROWS_PER_TASK` to a task.
+
+    Spark sizes tasks by compressed bytes, which for narrow, repetitive rows leaves each of them many
+    millions to sort. Joins and windows by the key use this shuffle in place of their own.
+    """
+    if row_count <= ROWS_PER_TASK:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(row_count / ROWS_PER_TASK / cores), *key)
+
+
 def split_into_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort the rows into ranges of about equal size, however few values the leading columns have.
 
