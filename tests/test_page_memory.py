@@ -38,3 +38,7 @@ def test_archive_pages_are_read_a_few_at_a_time(spark):
 def test_index_and_player_pages_are_read_a_few_at_a_time(spark):
     assert share_held_at_once(spark, pages.INDEX_PAGE, "<select id=dateWeek-filter><option>") < 0.5
     assert share_held_at_once(spark, pages.BIO_PAGE, "<div class=pd_content><li>") < 0.5
+
+
+def test_ranking_pages_are_read_a_few_at_a_time(spark):
+    assert share_held_at_once(spark, pages.RANKING_PAGE, "<table class=desktop-table><tr class=lower-row><td>") < 0.5
