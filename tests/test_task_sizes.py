@@ -34,3 +34,7 @@ def tasks_by_player(plan: str) -> int:
 
 def test_countries_are_summed_up_in_bounded_tasks(checked_plan):
     assert tasks_by_player(checked_plan("country_strength")) >= TASKS
+
+
+def test_rank_gains_are_found_in_bounded_tasks(checked_plan):
+    assert tasks_by_player(checked_plan("weekly_rank_movers")) >= TASKS

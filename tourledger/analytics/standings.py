@@ -92,7 +92,7 @@ def weekly_rank_movers(rankings: DataFrame, count: int = 10) -> DataFrame:
     ranked = with_list_numbers(rankings.where("player_id IS NOT NULL AND player_rank IS NOT NULL"), rankings)
     gain = F.col("rank_gain")
     moves = (
-        _with_rank_gain(ranked, "list_no")
+        _with_rank_gain(in_bounded_tasks(ranked, rankings.count(), *CAREER_KEY), "list_no")
         .where(gain != 0)
         .withColumn("direction", F.when(gain > 0, "up").otherwise("down"))
     )
