@@ -38,3 +38,7 @@ def test_countries_are_summed_up_in_bounded_tasks(checked_plan):
 
 def test_rank_gains_are_found_in_bounded_tasks(checked_plan):
     assert tasks_by_player(checked_plan("weekly_rank_movers")) >= TASKS
+
+
+def test_requested_histories_are_ordered_in_bounded_tasks(checked_plan):
+    assert tasks_by_player(checked_plan("requested_histories")) >= TASKS

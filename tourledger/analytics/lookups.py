@@ -12,6 +12,7 @@ from tourledger.domain import check_limit
 from tourledger.functions import bios
 from tourledger.operators.joins import union_all
 from tourledger.operators.ordering import place_in
+from tourledger.operators.partitioning import in_bounded_tasks
 from tourledger.operators.text_joins import substring_join
 from tourledger.scratch import materialize
 
@@ -90,8 +91,10 @@ def player_histories(rankings: DataFrame, ranking_type: str, player_ids: Sequenc
 def requested_histories(requests: DataFrame, rankings: DataFrame) -> DataFrame:
     """Like `player_histories`, for everyone named in rows of (ranking_type, player_ids), each once."""
     careers = requests.select(F.explode_outer("player_ids").alias("player_id"), "ranking_type").distinct()
-    rows = rankings.join(careers, careers.columns, "left_semi")
-    return rows.select(*rankings.columns, place_in(career_order("week_date")))
+    key, row_count = careers.columns, rankings.count()
+    stored, asked = (in_bounded_tasks(rows, row_count, *key) for rows in (rankings, careers))
+    # The careers are distinct. A semi join would be moved ahead of that shuffle, and sort in tasks of any size.
+    return stored.join(asked, key).select(*rankings.columns, place_in(career_order("week_date")))
 
 
 def search_term_matches(searches: DataFrame, players: DataFrame) -> DataFrame:
