@@ -42,3 +42,10 @@ def test_rank_gains_are_found_in_bounded_tasks(checked_plan):
 
 def test_requested_histories_are_ordered_in_bounded_tasks(checked_plan):
     assert tasks_by_player(checked_plan("requested_histories")) >= TASKS
+
+
+def test_ages_are_counted_in_bounded_tasks(checked_plan, monkeypatch):
+    histograms = []
+    monkeypatch.setattr("tourledger.analytics.careers.checkpoint", lambda rows: histograms.append(rows) or rows)
+    checked_plan("rank_by_age_curve")
+    assert tasks_by_player(plan_of(*histograms)) >= TASKS

@@ -16,7 +16,7 @@ from tourledger.domain import CAREER_KEY
 from tourledger.functions.dates import age_in_years, season_of
 from tourledger.functions.strict_json import to_json_with_nulls
 from tourledger.operators.ordering import accumulate, exact_quantile
-from tourledger.operators.partitioning import spread
+from tourledger.operators.partitioning import in_bounded_tasks, spread
 from tourledger.scratch import checkpoint
 from tourledger.sources.tables import RANKINGS
 
@@ -127,10 +127,10 @@ def rank_by_age_curve(rankings: DataFrame, players: DataFrame) -> DataFrame:
 
     All figures come from one histogram of ranks, so no age's rows are ever sorted together.
     """
-    group = ["ranking_type", "age_years"]
+    group, row_count = ["ranking_type", "age_years"], rankings.count()
+    ranked = in_bounded_tasks(dated_rows(rankings, ["player_id", "player_rank"]), row_count, "player_id")
     histogram = (
-        dated_rows(rankings, ["player_rank"])
-        .join(birthdays(players), "player_id")
+        ranked.join(in_bounded_tasks(birthdays(players), row_count, "player_id"), "player_id")
         .where("day >= born_on")
         .withColumn("age_years", F.floor(age_in_years("born_on", "day")))
         .withColumn("first_at_age", ~F.equal_null("age_years", F.lag("age_years").over(career_order("age_years"))))
