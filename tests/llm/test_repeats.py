@@ -59,3 +59,11 @@ def test_the_query_matches_brute_force(spark, sample_dir, sample_docs):
         for row in without_repeats(sample_docs, 400)
     ]
     assert_same_rows(queries.repeated_passages(spark, sample_dir), expected)
+
+
+def test_a_passage_is_judged_by_its_bytes_and_not_by_its_words(spark):
+    short, long = (" ".join(f"{mark}{no:03}" for no in range(words)) for mark, words in (("a", 60), ("b", 81)))
+    texts = [f"({short})", f"[{short}]", f"({long})", f"[{long}]"]
+    result = remove_repeats(documents(spark, list(enumerate(texts))))
+    assert (len(short), len(long)) == (299, 404)
+    assert column(result, "kept_bytes") == [texts[0].encode(), texts[1].encode(), b"()", b"[]"]
