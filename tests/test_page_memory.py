@@ -11,7 +11,9 @@ from tourledger.sources import pages
 PAGE_COUNT, PAGE_BYTES = 1500, 20_000
 
 
-def share_held_at_once(spark, kind: pages.PageKind, markup: str) -> float:
+def share_held_at_once(
+    spark, kind: pages.PageKind, markup: str, page_count: int = PAGE_COUNT, page_bytes: int = PAGE_BYTES
+) -> float:
     """The most that a worker has allocated while it reads an item, as a share of all its task's pages."""
     field = kind.item_type.names[0]
 
@@ -19,16 +21,16 @@ def share_held_at_once(spark, kind: pages.PageKind, markup: str) -> float:
         if not tracemalloc.is_tracing():
             tracemalloc.start()
         held = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes()
-        if item.text == str(PAGE_COUNT - 1):
+        if item.text == str(page_count - 1):
             tracemalloc.stop()
         return {field: str(held)}
 
-    html = F.concat(F.lit(f"<!--{'x' * PAGE_BYTES}-->{markup}"), F.col("id").cast("string"))
-    fetched = spark.range(PAGE_COUNT, numPartitions=1).select(F.lit(0).alias("page_id"), html.alias("html"))
+    html = F.concat(F.lit(f"<!--{'x' * page_bytes}-->{markup}"), F.col("id").cast("string"))
+    fetched = spark.range(page_count, numPartitions=1).select(F.lit(0).alias("page_id"), html.alias("html"))
     read = pages.with_items(fetched, replace(kind, read_item=allocated))
     held = [int(page.items[0][field]) for page in read.collect()]
-    assert len(held) == PAGE_COUNT
-    return max(held) / (PAGE_COUNT * PAGE_BYTES)
+    assert len(held) == page_count
+    return max(held) / (page_count * page_bytes)
 
 
 def test_archive_pages_are_read_a_few_at_a_time(spark):
@@ -42,3 +44,8 @@ def test_index_and_player_pages_are_read_a_few_at_a_time(spark):
 
 def test_ranking_pages_are_read_a_few_at_a_time(spark):
     assert share_held_at_once(spark, pages.RANKING_PAGE, "<table class=desktop-table><tr class=lower-row><td>") < 0.5
+
+
+def test_a_short_task_of_large_pages_is_not_held_whole(spark):
+    markup = "<table class=desktop-table><tr class=lower-row><td>"
+    assert share_held_at_once(spark, pages.RANKING_PAGE, markup, page_count=200, page_bytes=500_000) < 0.3

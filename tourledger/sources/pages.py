@@ -98,7 +98,8 @@ BIO_PAGE = PageKind(_BIO_PANEL, _BIO_ITEM, _read_bio_item, _record("label", "tex
 def with_items(pages: DataFrame, kind: PageKind) -> DataFrame:
     """Replace `html` by `items`: the raw items in document order, null if the fetch failed."""
 
-    # Without Arrow a worker gets a hundred pages at a time. With it, it would hold ten thousand and all their items.
+    # Without Arrow a worker gets ten pages at a time under the recommended settings, and otherwise a hundred.
+    # With it, it would hold ten thousand and all their items.
     @F.udf(returnType=ArrayType(kind.item_type), useArrow=False)
     def read_page(html: str | None) -> list[dict] | None:
         page = parse(html or "")
