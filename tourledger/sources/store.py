@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tourledger.functions.keys import Key, describe, one_of
-from tourledger.operators.joins import broadcast_if_small, lookup, union_all
+from tourledger.operators.joins import broadcast_if_small, fits_broadcast, lookup, union_all
 from tourledger.operators.merge import keep_last
 from tourledger.scratch import checkpoint
 from tourledger.sources.files import Folder, Pointer
@@ -37,6 +37,9 @@ MAX_FOLDERS = 32
 # Partitions are named by the values of their columns, or of the first few of them.
 WHOLE_TABLE: frozenset[Key] = frozenset({()})
 
+# By Spark's default, a scan skips Parquet pages by the single values of an IN list up to this length.
+_MOST_SKIPPED_PERIODS = 10
+
 _VERSIONS = "_versions"
 _WRITE = "/write="
 
@@ -67,6 +70,11 @@ class Batch(NamedTuple):
         return Batch(rows, self.partitions | other.partitions, self.size + other.size, periods)
 
 
+def _needs_one_scan(batch: Batch) -> bool:
+    """Whether scanning a batch's periods apart from the others would read rows twice, and spare no shuffle."""
+    return fits_broadcast(batch.size) and len(batch.periods or ()) > _MOST_SKIPPED_PERIODS
+
+
 def _partition_of(folder: str) -> Key:
     values = (step.partition("=")[2] for step in folder.rpartition(_WRITE)[2].split("/")[1:])
     return tuple(int(value) if value.lstrip("-").isdigit() else value for value in values)
@@ -160,10 +168,11 @@ class Snapshot:
         """Of the stored rows in a batch's partitions, those that equal one of its rows in `key`; or else the rest.
 
         Rows of other periods can't match, so they pass the join by and a large batch doesn't have them shuffled.
+        That takes a second scan, which a broadcast batch of many periods does without.
         """
         wanted = broadcast_if_small(batch.rows.select(*key), batch.size)
         stored, period = self.read(table, batch.partitions), table.layout.period
-        if period not in key or batch.periods is None:
+        if period not in key or batch.periods is None or (how == "left_anti" and _needs_one_scan(batch)):
             return lookup(stored, wanted, key, how)
         may_match = F.isnull(period) | one_of([period], [(value,) for value in batch.periods])
         found = lookup(stored.where(may_match), wanted, key, how)
@@ -204,34 +213,43 @@ class Transaction(Snapshot):
         added = self.batch(table, rows)
         changes = added.union(removing) if removing else added
         if changes.size:
+            folders, _, plain = self._files(table)
+            # All of a plain table is about to be laid out, so the same scan serves the changed partitions and the rest.
+            widened = {"partitions": WHOLE_TABLE} if plain and not folders else {}
+            changes = changes._replace(**widened)
             winners = added.rows.select(*table.columns)
             if order:
-                winners = keep_last(self.matching(table, added, table.key).union(winners), table.key, order)
+                rivals = self.matching(table, added._replace(**widened), table.key)
+                winners = keep_last(rivals.union(winners), table.key, order)
             others = self.matching(table, changes, table.key, "left_anti")
-            self._replace(table, others.union(winners), changes.partitions)
+            # Spark can't split what one task sends to one writer, which from a single scan may be a whole partition.
+            shares = 2 if folders and _needs_one_scan(changes) else 1
+            self._replace(table, others.union(winners), changes.partitions, shares)
         return added
 
     def drop(self, table: Table) -> None:
         """Make the table absent. Its files stay for readers of earlier versions."""
         self.files.pop(table.name, None)
 
-    def _replace(self, table: Table, rows: DataFrame, partitions: Collection[Key]) -> list[str]:
+    def _replace(self, table: Table, rows: DataFrame, partitions: Collection[Key], shares: int = 1) -> list[str]:
         folders, _, plain = self._files(table)
         if plain:
             rest = self._read_plain(table).where(~one_of(table.layout.names, partitions))
             rows = union_all([rows, rest.drop(*table.layout.names)])
-        written = self._write(table, rows)
+        written = self._write(table, rows, shares)
         kept = [folder for folder in folders if not _is_within(folder, partitions)]
         self.files[table.name] = Files(kept + written, self._buckets(table))
         return written
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, shares: int = 1) -> list[str]:
+        """Write rows to new folders, dealing each partition out to the writers in that many even shares."""
         types, columns = dict(rows.dtypes), table.layout.names
         if wrong := [name for name, kind in table.columns.items() if types.get(name) != kind]:
             raise ValueError(f"rows for {table.name} lack or mistype {', '.join(wrong)}; conform them first")
         target = f"{table.name}{_WRITE}w{uuid.uuid4().hex}"
-        gathered = self._with_partition(table, rows).hint("rebalance", *columns)
-        ordered = gathered.sortWithinPartitions(*columns, *table.layout.sort_by)
+        share = {"_share": F.pmod(F.xxhash64(*table.key), F.lit(shares))} if shares > 1 else {}
+        gathered = self._with_partition(table, rows).withColumns(share).hint("rebalance", *columns, *share)
+        ordered = gathered.drop(*share).sortWithinPartitions(*columns, *table.layout.sort_by)
         ordered.write.partitionBy(*columns).parquet(self.location(target))
         return Folder(self.spark, self.root).paths(f"{target}/{table.layout.pattern}")
 
