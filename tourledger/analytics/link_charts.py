Shuffle only what shared link charts need

Symptom: shared_link_charts shuffled 186 MB for 64 MB of input.
Evidence: 49 MB were whole links, arrays included, sent once per mentioned player only to meet the players table. 60 MB were timeline rows, whose ranks and points were only tested for null.
Fix: Players are joined once, to the distinct lines that links ask for. Timelines carry a day and a flag per metric, hold only charted careers, and take one shuffle even when the careers are too many to broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 971 -> 714 s, shuffle 2.47 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.37 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 713 -> 405 MB; at 6 GB of input CPU 4104 -> 3030 s, shuffle 14.96 -> 8.05 GB, spill 0.08 -> 0.05 GB, read 2.39 -> 2.22 GB, longest task 77 -> 62 s, peak JVM execution memory of a task 1279 -> 1346 MB; with hot keys, at 1 GB of input CPU 1007 -> 789 s, shuffle 2.48 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.39 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 713 -> 405 MB.

@@ -14,12 +14,15 @@ from tourledger.analytics.charts import widened_range
 from tourledger.analytics.history import birthdays, career_order, dated_rows
 from tourledger.analytics.titles import titles
 from tourledger.domain import CAREER_KEY, DATE_RANGES, METRIC_COLUMNS, TOURNAMENT_TYPES
-from tourledger.functions.columns import first_case, sum_of, translated
+from tourledger.functions.columns import all_of, first_case, sum_of, translated
 from tourledger.functions.dates import range_start
-from tourledger.operators.joins import broadcast_if_small, lookup, union_all
-from tourledger.scratch import checkpoint_and_count
+from tourledger.operators.joins import broadcast_if_small, fits_broadcast, lookup, union_all
+from tourledger.scratch import checkpoint, checkpoint_and_count
 
+_LINK_COLUMNS = ("request_id", "axis", "date_range", "range_pinned")
 _LINE_KEY = ("metric", *CAREER_KEY)
+# In the order of `career_order`, so that joins by career share its shuffle and its sort.
+_CAREER = list(reversed(CAREER_KEY))
 _TYPE_BITS = {name: 1 << tier for tier, name in enumerate(TOURNAMENT_TYPES)}
 
 
@@ -27,29 +30,55 @@ def _has_any(types: str, wanted: Column | int) -> Column:
     return F.col(types).bitwiseAND(wanted) != 0
 
 
-def _timelines(rankings: DataFrame, tournaments: DataFrame, now: datetime) -> DataFrame:
-    """Every rankings row with, as of that week, the latest final won of each type and each metric's previous day."""
+def _of_metric(prefix: str) -> Column:
+    """Of the columns that exist once per metric, such as `has_rank` and `has_points`, that of the row's `metric`."""
+    return first_case((F.col("metric") == metric, F.col(f"{prefix}_{metric}")) for metric in METRIC_COLUMNS)
+
+
+def _charted_lines(asked: DataFrame, players: DataFrame) -> DataFrame:
+    """The lines that links ask for, with `born_on`, once for each of their player's `entries` among the players.
+
+    `birthdates` counts the entries that have a valid one.
+    """
+    player = Window.partitionBy("player_id")
+    counts = {"entries": F.count("*").over(player), "birthdates": F.count("born_on").over(player)}
+    return asked.select(*_LINE_KEY).distinct().join(birthdays(players).withColumns(counts), "player_id")
+
+
+def _by_charted_career(rows: DataFrame, charted: DataFrame, mention_count: int) -> DataFrame:
+    """The rows of charted careers, gathered by career in one shuffle whether those are broadcast or not."""
+    careers = broadcast_if_small(charted.select(*_CAREER).distinct(), mention_count)
+    # These rows compress so well that merging partitions by size would leave each task far more of them to sort.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if fits_broadcast(mention_count):
+        return rows.join(careers, _CAREER).repartition(tasks, *_CAREER)
+    return rows.repartition(tasks, *_CAREER).join(careers, _CAREER)
+
+
+def _timelines(
+    rankings: DataFrame, tournaments: DataFrame, charted: DataFrame, mention_count: int, now: datetime
+) -> DataFrame:
+    """Every charted week with, as of that week, the latest final won of each type and each metric's previous day."""
     day = F.col("day")
     finals = (
         titles(tournaments)
         .groupBy(*CAREER_KEY, day)
         .agg(F.bit_or(translated("tournament_type", _TYPE_BITS)).alias("types"))
     )
-    weeks = dated_rows(rankings, ["player_id"], range_start("All", now))
+    has_values = (F.isnotnull(column).alias(f"has_{metric}") for metric, column in METRIC_COLUMNS.items())
+    weeks = dated_rows(rankings, ["player_id"], range_start("All", now)).select(*CAREER_KEY, day, *has_values)
     earlier = career_order(day, F.isnull("types")).rowsBetween(Window.unboundedPreceding, -1)
     latest_day_with = {
         **{f"last_{name}": _has_any("types", bit) for name, bit in _TYPE_BITS.items()},
-        **{f"previous_{metric}": F.isnotnull(column) for metric, column in METRIC_COLUMNS.items()},
+        **{f"previous_{metric}": F.col(f"has_{metric}") for metric in METRIC_COLUMNS},
     }
-    return (
-        union_all([weeks, finals])
-        .repartition("player_id")
-        .withColumns({name: F.max(F.when(holds, day)).over(earlier) for name, holds in latest_day_with.items()})
+    return _by_charted_career(union_all([weeks, finals]), charted, mention_count).withColumns(
+        {name: F.max(F.when(holds, day)).over(earlier) for name, holds in latest_day_with.items()}
     )
 
 
-def _point_kinds(rankings: DataFrame, births: DataFrame, tournaments: DataFrame, now: datetime) -> DataFrame:
-    """For each line, its `kinds` of point with the number of `weeks` of each.
+def _point_kinds(timelines: DataFrame, charted: DataFrame, now: datetime) -> DataFrame:
+    """Each charted line with its `kinds` of point and the number of `weeks` of each.
 
     A kind is the narrowest date range that holds the point (`range_no`), whether the player was
     `born`, the types won `on_the_day`, and those won `since_previous` point. The latter show only
@@ -63,25 +92,23 @@ def _point_kinds(rankings: DataFrame, births: DataFrame, tournaments: DataFrame,
     def types_won_after(moment: Column) -> Column:
         return sum_of(F.when(F.col(f"last_{name}") > moment, bit).otherwise(0) for name, bit in _TYPE_BITS.items())
 
-    lines = (
-        field for metric, column in METRIC_COLUMNS.items() for field in (F.lit(metric), column, f"previous_{metric}")
-    )
     kind = {
         "range_no": range_no(day),
         "born": day >= F.col("born_on"),
         "on_the_day": types_won_after(F.date_sub(day, 1)),
         "previous_range_no": F.when(F.col("since_previous") > 0, range_no(previous)),
     }
+    line = [*reversed(_LINE_KEY), "entries", "birthdates"]
+    weeks = timelines.withColumnsRenamed({name: f"_{name}" for name in _CAREER})
+    is_point = all_of([*(F.col(name) == F.col(f"_{name}") for name in _CAREER), _of_metric("has")])
     return (
-        _timelines(rankings, tournaments, now)
-        .join(births, "player_id")
-        .select("*", F.stack(F.lit(len(METRIC_COLUMNS)), *lines).alias("metric", "value", "previous"))
-        .where("value IS NOT NULL")
+        charted.join(weeks, is_point, "left")
+        .withColumn("previous", _of_metric("previous"))
         .withColumn("since_previous", types_won_after(previous))
         .withColumns(kind)
-        .groupBy(*_LINE_KEY, "since_previous", *kind)
-        .agg(F.count("*").alias("weeks"))
-        .groupBy(*reversed(_LINE_KEY))
+        .groupBy(*line, "since_previous", *kind)
+        .agg((F.count(day) * F.col("entries")).alias("weeks"))
+        .groupBy(*line)
         .agg(F.collect_list(F.struct("since_previous", *kind, "weeks")).alias("kinds"))
     )
 
@@ -111,24 +138,23 @@ def resolve_link_charts(
     The age axis falls back to dates if no selected player has a birthdate, and an empty range widens
     unless the link pins it.
     """
-    births = birthdays(players)
     wanted_bits = (F.when(F.array_contains("title_types", name), bit).otherwise(0) for name, bit in _TYPE_BITS.items())
     asked, mention_count = checkpoint_and_count(
         links.withColumn("wanted", sum_of(wanted_bits))
         .withColumn("player_id", F.explode_outer(F.array_distinct("player_ids")))
-        .join(births.withColumn("known", F.lit(True)), "player_id", "left")
+        .select(*_LINK_COLUMNS, "wanted", *_LINE_KEY)
     )
-    charted = broadcast_if_small(asked.where("known").select(*CAREER_KEY).distinct(), mention_count)
-    lines = _point_kinds(rankings.join(charted, list(CAREER_KEY), "left_semi"), births, tournaments, now)
+    charted = checkpoint(_charted_lines(asked, players))
+    lines = _point_kinds(_timelines(rankings, tournaments, charted, mention_count, now), charted, now)
     once_per_player = F.zeroifnull("kind_no") == 0
     totals = (
         lookup(asked, lines, _LINE_KEY, "left")
         .select("*", F.posexplode_outer("kinds").alias("kind_no", "kind"))
         .select("*", "kind.*")
-        .groupBy("request_id", "axis", "date_range", "range_pinned")
+        .groupBy(*_LINK_COLUMNS)
         .agg(
-            F.count_if(once_per_player & F.col("known")).alias("selected_count"),
-            F.count_if(once_per_player & F.isnotnull("born_on")).alias("with_birthdate"),
+            F.zeroifnull(F.sum(F.when(once_per_player, F.col("entries")))).alias("selected_count"),
+            F.zeroifnull(F.sum(F.when(once_per_player, F.col("birthdates")))).alias("with_birthdate"),
             *_counts_by_view(F.col("wanted")),
         )
     )
