@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tourledger.sources import markup
 from tourledger.sources.markup import parse, selector
 
 
@@ -70,3 +71,30 @@ FRAGMENTS = [
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join))
 def test_no_markup_raises(html):
     parse(html).text.encode()
+
+
+def test_familiar_markup_is_read_without_going_back_to_the_standard_parser(monkeypatch):
+    row = "<tr class='row row'><td>1 &lt; 2<br><td><b>3</b></td></tr>"
+    parse(f"<table>{row}")
+    returns = []
+    monkeypatch.setattr(markup._Page, "updatepos", lambda page, i, j: returns.append(j) or j)
+    page = parse(f"<table>{row * 500}</table>")
+    assert [element.text for element in page.select(selector("tbody .row"))] == ["1 < 23"] * 500
+    assert len(returns) < 10
+
+
+PIECES = [
+    *(f"<{slash}{name}>" for name in "table tr td ul li a b B br svg script template".split() for slash in ("", "/")),
+    *("<b class='x x'>", "<a href='>'>", "<b/>", "</>", "<>", "<", ">", "<!--", "-->", "&amp", "&#1;", "\0", "text"),
+    f"<b title={'x' * 200}>",
+]
+
+
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(PIECES), max_size=40).map("".join))
+def test_familiar_markup_reads_as_it_does_through_the_standard_parser(html):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(markup._Page, "_read_familiar", lambda page, i: i)
+        standard = parse(html).page
+    page = parse(html).page
+    assert (page.texts, page.ends, page.attributes) == (standard.texts, standard.ends, standard.attributes)

Read familiar markup with fewer calls per element

Symptom: page_fetch_outcomes took 3,352 CPU seconds a GB on tables ten times sf0.1, 2,413 of them in Python.
Evidence: A profile puts most of the Python time in the standard parser's loop, which makes several calls for each tag and text, even for tags already known.
Fix: Runs of known start tags, matching end tags and text are read in one loop, and selectors take slices of their matches. All other markup still goes through the standard parser.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1015 -> 776 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 5199 -> 3913 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 135 -> 102 s, peak JVM execution memory of a task 193 -> 193 MB; with hot keys, at 1 GB of input CPU 975 -> 881 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -11,6 +11,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable
+from html import unescape
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -56,6 +57,8 @@ _END_BARRIERS["li"] = _TABLE_PARTS | {"ul", "ol"}
 _KNOWN_TAGS: dict[str, _Tag] = {}
 _MOST_KNOWN_TAGS = 10_000
 _LONGEST_KNOWN_TAG = 200
+# A tag that is short enough to be known, and the text after it. Where there is none, the match is empty.
+_TAG_AND_TEXT = re.compile(rf"(<[^>]{{0,{_LONGEST_KNOWN_TAG - 2}}}+>)([^<]*+)|")
 
 Selector = tuple[tuple[str, ...], ...]
 
@@ -68,11 +71,11 @@ def selector(text: str) -> Selector:
 class _Tag:
     """A start tag, with the `marks` that selectors test: its name, its classes and its id."""
 
-    __slots__ = ("attributes", "marks", "name")
+    __slots__ = ("attributes", "end_tag", "marks", "name")
 
     def __init__(self, name: str, attributes: dict[str, str | None]):
-        self.name, self.attributes = name, attributes
-        self.marks = [name, *(f".{word}" for word in _CLASS_NAME.findall(attributes.get("class") or ""))]
+        self.name, self.attributes, self.end_tag = name, attributes, name and f"</{name}>"
+        self.marks = [name, *{f".{word}" for word in _CLASS_NAME.findall(attributes.get("class") or "")}]
         if attributes.get("id"):
             self.marks.append(f"#{attributes['id']}")
 
@@ -107,18 +110,19 @@ class _Page(HTMLParser):
             self.ends[node] = node + 1
         else:
             self._depths[tag.name].append(len(self._open))
-            self._open.append((tag.name, node))
+            self._open.append((tag.name, node, tag.end_tag))
 
     def _end_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            tag, node = self._open.pop()
+            tag, node, _ = self._open.pop()
             self._depths[tag].pop()
             self.ends[node] = len(self.texts)
 
     def _innermost(self, tags: Iterable[str]) -> int:
         innermost = 0
-        for depths in filter(None, map(self._depths.get, tags)):
-            innermost = max(innermost, depths[-1])
+        for tag in tags:
+            if (depths := self._depths.get(tag)) and depths[-1] > innermost:
+                innermost = depths[-1]
         return innermost
 
     def _end(self, tags: Iterable[str], barriers: Iterable[str]) -> None:
@@ -129,13 +133,32 @@ class _Page(HTMLParser):
         """Nobody asks for line numbers."""
         return j
 
+    def _read_familiar(self, i: int) -> int:
+        """Read on for as long as there are only known start tags, matching end tags and text; returns how far.
+
+        That is nearly all of a page, and the standard parser's loop spends several calls on each such piece.
+        No known tag begins a text-only element, so none of this text needs the care of `handle_data`.
+        """
+        texts, ends, opened, depths = self.texts, self.ends, self._open, self._depths
+        for piece in _TAG_AND_TEXT.finditer(self.rawdata, i):
+            spelled, text = piece.groups()
+            if spelled == opened[-1][2]:
+                name, node, _ = opened.pop()
+                depths[name].pop()
+                ends[node] = len(texts)
+            elif tag := _KNOWN_TAGS.get(spelled):
+                self._start(tag)
+            else:
+                break
+            if text:
+                texts.append(unescape(text) if "&" in text else text)
+        return piece.start()
+
     def parse_starttag(self, i: int) -> int:
         """A site's pages repeat the same few tags, so each spelling is taken apart only once."""
-        end = self.rawdata.find(">", i, i + _LONGEST_KNOWN_TAG) + 1
-        if (tag := _KNOWN_TAGS.get(self.rawdata[i:end])) is None:
-            return super().parse_starttag(i) if _TAG_END.search(self.rawdata, i) else -1
-        self._start(tag)
-        return end
+        if (end := self._read_familiar(i)) > i:
+            return end
+        return super().parse_starttag(i) if _TAG_END.search(self.rawdata, i) else -1
 
     def parse_endtag(self, i: int) -> int:
         """Nearly every end tag is the plain one of the innermost element."""
@@ -185,16 +208,26 @@ class _Page(HTMLParser):
         if not self._script_escapes:
             super().clear_cdata_mode()
 
+    def text(self, node: int) -> str:
+        """All text inside an element."""
+        return "".join(self.texts[node : self.ends[node]])
+
     def matches(self, steps: Selector) -> list[int]:
         """All elements that match a selector, in order; worked out once for the page."""
-        if steps not in self._matches:
-            found = sorted(set.intersection(*(set(self._marked[mark]) for mark in steps[-1])))
-            bounds = [] if len(steps) > 1 else [0]
-            for ancestor in self.matches(steps[:-1]) if len(steps) > 1 else ():
-                if not bounds or ancestor >= bounds[-1]:
-                    bounds += [ancestor + 1, self.ends[ancestor]]
-            self._matches[steps] = [node for node in found if bisect_right(bounds, node) % 2]
-        return self._matches[steps]
+        if (found := self._matches.get(steps)) is not None:
+            return found
+        found, *others = (self._marked[mark] for mark in steps[-1])
+        if others:
+            found = sorted(set(found).intersection(*others))
+        if len(steps) > 1:
+            inside, end = [], 0
+            for ancestor in self.matches(steps[:-1]):
+                if ancestor >= end:
+                    end = self.ends[ancestor]
+                    inside += found[bisect_right(found, ancestor) : bisect_left(found, end)]
+            found = inside
+        self._matches[steps] = found
+        return found
 
 
 class Element(NamedTuple):
@@ -206,7 +239,7 @@ class Element(NamedTuple):
     @property
     def text(self) -> str:
         """All text inside the element, untrimmed."""
-        return "".join(self.page.texts[self.node : self.page.ends[self.node]])
+        return self.page.text(self.node)
 
     def attribute(self, name: str) -> str | None:
         """The decoded value of an attribute; of repeated ones the first."""
@@ -238,8 +271,8 @@ class Element(NamedTuple):
 
     def text_of(self, steps: Selector) -> str | None:
         """The text of the first match."""
-        found = self.first(steps)
-        return found and found.text
+        nodes, start, stop = self._matches(steps)
+        return self.page.text(nodes[start]) if start < stop else None
 
     def href_of(self, steps: Selector) -> str | None:
         """The href of the first match."""
